@@ -1,0 +1,243 @@
+"""Models learnt from the retail vault, each reported beside the simple answer it has to beat.
+
+Members are summed into cells of equal inputs before fitting, so an optimizer's many passes read
+the cells and the vault is read once.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strongroom.functions.measures import sums, total_or_zero
+from strongroom.operators.ranking import number_rows
+from strongroom.retail.model import CALENDAR, LOCATION, PRODUCT, SEGMENT, SHIP_MODE
+from strongroom.sources.scratch import materialize
+from strongroom.vault.tables import VaultTables
+
+OFFER = [*PRODUCT.columns, "segment", "ship_mode", "discount"]
+OFFER_HASHES = [hub.hash_key for hub in (PRODUCT, SEGMENT, SHIP_MODE)]
+
+# Costs beyond so many times the list price are typing errors, and count as this much.
+MAX_COST_SHARE = 3
+# With so many members a month, a postal code's history loses half its weight with every month.
+# Fewer members are noisier and are averaged over longer.
+HALF_WEIGHT_MEMBERS = 50
+# The forecast's scale is tuned on so many months before the target, in steps of 5% up to 125%.
+TUNING_MONTHS = 3
+SCALES = "transform(sequence(0, 25), step -> step * 0.05D)"
+
+
+@dataclass(frozen=True)
+class Prediction:
+    """A model's answers, and one row of ``tested_rows``, ``model_error`` and ``baseline_error``."""
+
+    answers: DataFrame
+    errors: DataFrame
+
+
+def loss_risk(vault: VaultTables, staged: DataFrame) -> Prediction:
+    """The chance of a loss for each offer staged for a month after the vault's latest.
+
+    A logistic regression on product, segment, ship mode and discount. Staged profits serve only to
+    measure the mean squared error, against always answering the vault's share of losses.
+    """
+    outcomes = [F.expr("count(profit) AS known"), F.expr("count_if(profit < 0) AS losses")]
+    links = vault.link_totals(*outcomes, by=["discount"], where="profit IS NOT NULL")
+    links = vault.resolve(links, PRODUCT, SEGMENT, SHIP_MODE)
+    history = materialize(links.groupBy(OFFER).agg(*sums("known", "losses")))
+    known, losses = (value or 0 for value in history.agg(*sums("known", "losses")).first())
+    share = losses / known if known else 0.5
+
+    offers = staged.where(F.col("report_period") > _latest_period(vault))
+    offers = offers.groupBy(OFFER).agg(F.count("*").alias("staged_rows"), *outcomes)
+    if 0 < losses < known:
+        cases = history.selectExpr("*", "stack(2, 1D, losses, 0D, known - losses) AS (label, weight)")
+        model = LogisticRegression(
+            weightCol="weight", regParam=1 / known, standardization=False, maxIter=40, tol=1e-4
+        )
+        # A product tells less about a loss when the discount is unknown, so it is learnt apart.
+        levels = ["category, sub_category, discount IS NULL", "discount IS NULL", "segment", "ship_mode"]
+        tenths = "least(greatest(coalesce(discount, 0), 0), 1) * 10"
+        scored = _fit_and_apply(model, cases, offers, levels, [tenths])
+        scored = scored.withColumn("loss_probability", vector_to_array(F.col("probability"))[1])
+    else:
+        scored = offers.withColumn("loss_probability", F.lit(share))
+    scored = materialize(scored.select(*offers.columns, "loss_probability"))
+
+    def squared_error(chance: str) -> str:
+        errors = f"losses * pow(1 - {chance}, 2) + (known - losses) * pow({chance}, 2)"
+        return f"try_divide(sum({errors}), sum(known))"
+
+    errors = _errors(scored, "sum(known)", *map(squared_error, ["loss_probability", f"{share}D"]))
+    return Prediction(scored.drop("known", "losses"), errors)
+
+
+def impute_profit(vault: VaultTables) -> Prediction:
+    """Estimates of the missing profits, and as a test of those in the vault's latest month.
+
+    Profit is sales less cost, and cost is a share of the list price. A ridge regression learns
+    that share from product, segment and ship mode. The error is the mean absolute one, against
+    answering sales times the overall margin.
+    """
+    members = vault.resolve(vault.active_members("sales IS NOT NULL"), CALENDAR)
+    is_latest = F.coalesce(F.col("report_period") == _latest_period(vault), F.lit(False))
+    members = members.withColumns(
+        {
+            "is_holdout": is_latest & F.col("profit").isNotNull(),
+            "list_price": F.expr("if(discount < 1, sales / (1D - discount), NULL)"),
+            "cost_share": F.expr("try_divide(sales - profit, list_price)"),
+        }
+    )
+    bounded_share = f"least(greatest(cost_share, 0), {MAX_COST_SHARE})"
+    cells = materialize(
+        members.where("profit IS NOT NULL AND NOT is_holdout")
+        .groupBy(OFFER_HASHES)
+        .agg(
+            F.expr(f"avg(nvl2(cost_share, {bounded_share}, NULL)) AS label"),
+            F.expr("count(cost_share) AS weight"),
+            F.expr("sum(nvl2(cost_share, discount, NULL)) AS discounts"),
+            F.expr("sum(if(quantity > 0, list_price, NULL)) AS listed"),
+            F.expr("sum(if(quantity > 0 AND discount < 1, quantity, NULL)) AS units"),
+            *sums("sales", "profit"),
+        )
+    )
+    weight, margin, usual_discount = cells.selectExpr(
+        "coalesce(sum(weight), 0)",
+        "coalesce(try_divide(1D * sum(profit), sum(sales)), 0)",
+        "coalesce(try_divide(1D * sum(discounts), sum(weight)), 0)",
+    ).first()
+
+    targets = materialize(members.where("profit IS NULL OR is_holdout").drop("cost_share"))
+    shares = targets.select(OFFER_HASHES).distinct()
+    if weight:
+        model = LinearRegression(weightCol="weight", regParam=0.1 / weight, standardization=False)
+        shares = _fit_and_apply(model, cells, shares, OFFER_HASHES, [])
+    else:
+        shares = shares.withColumn("prediction", F.lit(1 - margin))
+    prices = cells.groupBy(PRODUCT.hash_key).agg(F.expr("sum(listed) / sum(units) AS unit_price"))
+    # Without a discount the usual one is assumed; goods given away are valued by their quantity.
+    list_price = f"""coalesce(
+        list_price,
+        if(discount IS NULL, sales / (1 - {usual_discount}D), coalesce(quantity, 1) * unit_price),
+        sales)"""
+    estimates = materialize(
+        targets.join(shares.select(*OFFER_HASHES, "prediction"), OFFER_HASHES)
+        .join(prices, PRODUCT.hash_key, "left")
+        .selectExpr(
+            *(vault.model.link_hash, "sub_id", "valid_from", "is_holdout", "sales", "profit"),
+            f"sales - prediction * {list_price} AS estimated_profit",
+        )
+    )
+    errors = _errors(
+        estimates.where("is_holdout"),
+        "count(*)",
+        "avg(abs(estimated_profit - profit))",
+        f"avg(abs(sales * {margin}D - profit))",
+    )
+    return Prediction(estimates.drop("sales", "profit"), errors)
+
+
+def forecast_sales(vault: VaultTables) -> Prediction:
+    """Each postal code's sales in the vault's latest month, forecast from the months before.
+
+    The forecast is a scaled, exponentially weighted mean. The scale is the one that would have
+    erred least in the preceding months, found apart for codes that had just fallen silent. The
+    error is the total absolute one, against repeating the previous month.
+    """
+    months = number_rows(vault.hub(CALENDAR), [], [F.desc("report_period")], "age")
+    months = months.selectExpr(CALENDAR.hash_key, "age - 1 AS age")
+    links = vault.link_totals(F.count("*").alias("members"), *sums("sales"), where="sales IS NOT NULL")
+    history = (
+        vault.resolve(links.join(months, CALENDAR.hash_key), LOCATION, how="inner")
+        .groupBy("postal_code", "age")
+        .agg(*sums("members", "sales"))
+    )
+    levels = materialize(_smoothed_levels(history))
+    scales = (
+        levels.where("origin > 0")
+        .selectExpr("*", f"explode({SCALES}) AS scale")
+        .groupBy("was_silent", "scale")
+        .agg(F.expr("sum(abs(scale * level - actual_sales)) AS error"))
+        .groupBy("was_silent")
+        .agg(F.expr("min_by(scale, struct(error, abs(scale - 1))) AS scale"))
+    )
+    answers = (
+        levels.where("origin = 0")
+        # Two rows at most: one for each value of was_silent.
+        .join(F.broadcast(materialize(scales)), "was_silent", "left")
+        .withColumn("report_period", _latest_period(vault))
+        .withColumn("forecast_sales", F.expr("coalesce(scale, 1) * level"))
+        .select("postal_code", "report_period", "previous_sales", "actual_sales", "forecast_sales")
+    )
+    errors = (f"sum(abs({name} - actual_sales))" for name in ("forecast_sales", "previous_sales"))
+    return Prediction(answers, _errors(answers, "count(*)", *errors))
+
+
+def _smoothed_levels(history: DataFrame) -> DataFrame:
+    """Each code's weighted mean before each ``origin``: the target month (0) or a tuning month.
+
+    Ages count months of the calendar hub, so a month that it lacks is skipped, while one that it
+    has counts as 0 for a code without sales there.
+    """
+    past = "OVER (PARTITION BY postal_code, origin)"
+    usual_members = f"avg(if(lag > 0, members, NULL)) {past}"
+    return (
+        history.selectExpr("*", f"explode(sequence(0, least(age, {TUNING_MONTHS}))) AS origin")
+        .selectExpr("*", "age - origin AS lag")
+        .selectExpr("*", f"1 / (1 + {usual_members} / {HALF_WEIGHT_MEMBERS}) AS decay")
+        .where("decay IS NOT NULL")
+        .groupBy("postal_code", "origin", "decay")
+        .agg(
+            total_or_zero("if(lag = 0, sales, NULL)").alias("actual_sales"),
+            total_or_zero("if(lag = 1, sales, NULL)").alias("previous_sales"),
+            F.expr("count_if(lag = 1) = 0 AS was_silent"),
+            F.expr("sum(if(lag > 0, sales * pow(decay, lag - 1), 0)) AS weighted"),
+            F.expr("(1 - pow(decay, max(lag))) / (1 - decay) AS weights"),
+        )
+        .withColumn("level", F.expr("greatest(weighted / weights, 0)"))
+    )
+
+
+def _latest_period(vault: VaultTables) -> Column:
+    return vault.hub(CALENDAR).agg(F.max("report_period")).scalar()
+
+
+def _fit_and_apply(
+    model: Estimator,
+    cases: DataFrame,
+    rows: DataFrame,
+    levels: Sequence[str],
+    numbers: Sequence[str],
+) -> DataFrame:
+    """Fit a model to weighted cases and apply it to rows.
+
+    ``levels`` and ``numbers`` are SQL for its categorical and numeric inputs. Null is a level like
+    any other, and a level that no case has adds nothing to the answer.
+    """
+    inputs = {f"level_{n}": f"to_json(struct({level}))" for n, level in enumerate(levels)}
+    indexes, vectors = ([f"{name}_{step}" for name in inputs] for step in ("index", "vector"))
+    values = {f"number_{n}": f"CAST({number} AS DOUBLE)" for n, number in enumerate(numbers)}
+    stages = [
+        StringIndexer(inputCols=list(inputs), outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors),
+        VectorAssembler(inputCols=[*vectors, *values], outputCol="features"),
+        model,
+    ]
+    columns = {name: F.expr(sql) for name, sql in (inputs | values).items()}
+    fitted = Pipeline(stages=stages).fit(cases.where("weight > 0").withColumns(columns))
+    return fitted.transform(rows.withColumns(columns))
+
+
+def _errors(rows: DataFrame, tested: str, model: str, baseline: str) -> DataFrame:
+    return rows.selectExpr(
+        f"{tested} AS tested_rows",
+        f"CAST({model} AS DOUBLE) AS model_error",
+        f"CAST({baseline} AS DOUBLE) AS baseline_error",
+    )
