@@ -52,9 +52,9 @@ def hash_diff(payload: Sequence[str]) -> Column:
     return F.expr(f"unhex(md5({_joined(parts)}))")
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A fast 64-bit hash of a row, in which null equals null and differs from every value."""
-    return F.expr(_row_hash(columns, 0))
+    return F.expr(_row_hash(columns, seed))
 
 
 def set_fingerprint(columns: Sequence[str]) -> Column:

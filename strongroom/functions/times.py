@@ -1,17 +1,28 @@
 """Calendar months and instants."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The valid_to of a satellite row that is still open.
 END_OF_TIME = "TIMESTAMP_LTZ '9999-12-31 23:59:59Z'"
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+def as_utc(value: datetime) -> datetime:
+    """The instant in UTC. A value without a zone is UTC, whatever the machine's zone is."""
+    return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
+
+
+def micros(value: datetime) -> int:
+    """Microseconds since 1970, as Spark stores a timestamp."""
+    return (as_utc(value) - EPOCH) // timedelta(microseconds=1)
 
 
 def instant(value: datetime) -> Column:
-    """A timestamp literal. A value without a zone is UTC, whatever the machine's zone is."""
-    return F.lit(value if value.tzinfo else value.replace(tzinfo=UTC))
+    """A timestamp literal."""
+    return F.lit(as_utc(value))
 
 
 def month_number(date: str) -> Column:

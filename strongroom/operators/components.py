@@ -16,7 +16,7 @@ from strongroom.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(a, b)``, each ``node`` that has a neighbour, and a node naming its ``component``.
+    """For edges ``(a, b)``, each ``node`` with a neighbour, and a node naming its ``component``.
 
     The graph is contracted until its remaining edges are counted to fit into one task.
     """

@@ -71,12 +71,18 @@ def _number_pattern(field: StructField) -> str:
 
 
 def _first_fault(schema: StructType) -> str:
+    """SQL for a line's ``array(reason, column_name)``; null if the line is well-formed."""
     limits = {f.name: f.metadata["max_length"] for f in schema if "max_length" in f.metadata}
     numbers = [f for f in schema if not isinstance(f.dataType, StringType)]
-    faults = [
-        *((f"length(`{name}`) > {limit}", "too_long", name) for name, limit in limits.items()),
-        *((f"`{f.name}` NOT RLIKE r'{_number_pattern(f)}'", "not_a_number", f.name) for f in numbers),
-        *((f"`{f.name}` IS NOT NULL AND {_typed(f)} IS NULL", "out_of_range", f.name) for f in numbers),
-    ]
-    cases = " ".join(f"WHEN {test} THEN array('{why}', '{name}')" for test, why, name in faults)
-    return f"CASE WHEN NOT array_size(_fields) <=> {len(schema)} THEN array('fields', NULL) {cases} END"
+    tests = {
+        "too_long": {name: f"length(`{name}`) > {limit}" for name, limit in limits.items()},
+        "not_a_number": {f.name: f"`{f.name}` NOT RLIKE r'{_number_pattern(f)}'" for f in numbers},
+        "out_of_range": {f.name: f"`{f.name}` != '' AND {_typed(f)} IS NULL" for f in numbers},
+    }
+    faults = " ".join(
+        f"WHEN {test} THEN array('{reason}', '{name}')"
+        for reason, by_column in tests.items()
+        for name, test in by_column.items()
+    )
+    has_all_fields = f"array_size(_fields) <=> {len(schema)}"
+    return f"CASE WHEN NOT {has_all_fields} THEN array('fields', NULL) {faults} END"

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from strongroom.sources.scratch import materialize
 
 
-def similar_pairs(rows: DataFrame, within: Sequence[str], text: str, max_distance: int) -> DataFrame:
+def similar_pairs(
+    rows: DataFrame, within: Sequence[str], text: str, max_distance: int
+) -> DataFrame:
     """All pairs of rows of one group whose ``text`` is at most ``max_distance`` edits apart.
 
     Returns each pair once, in either order, as the structs ``a`` and ``b`` and their ``distance``.
@@ -37,9 +39,9 @@ def similar_pairs(rows: DataFrame, within: Sequence[str], text: str, max_distanc
         .select("id_a", "id_b")
         .distinct()
     )
+    whole_rows = numbered.select("_id", F.struct(rows.columns))
     for side in "ab":
-        whole = numbered.select(F.col("_id").alias(f"id_{side}"), F.struct(rows.columns).alias(side))
-        pairs = pairs.join(whole, f"id_{side}")
+        pairs = pairs.join(whole_rows.toDF(f"id_{side}", side), f"id_{side}")
     return (
         pairs.where(" AND ".join(f"a.{name} <=> b.{name}" for name in within))
         .selectExpr("a", "b", f"levenshtein(a.{text}, b.{text}) AS distance")

@@ -1,12 +1,17 @@
 """Hash keys of staged rows, and the rows that hubs and links lack."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.display import as_hex
 from strongroom.model import LOAD_COLUMNS, Hub, VaultModel
+from strongroom.operators.combine import stacked
+from strongroom.operators.ranking import first_per_key
+
+# Names a business key where the keys of several hubs are stacked.
+HUB_KEY = ["hub_name", "hub_hash"]
 
 
 def has_null(columns: Sequence[str]) -> Column:
@@ -33,13 +38,10 @@ def keyed_rows(rows: DataFrame, model: VaultModel) -> DataFrame:
     return hashed.withColumn(model.link_hash, F.expr(f"coalesce({model.link_hash}, X'')"))
 
 
-def hub_keys(rows: DataFrame, model: VaultModel, hub: Hub, *by: str) -> DataFrame:
-    """One hub's business keys without nulls, each with its hash and ``count`` of rows.
-
-    Keys are hashed after they are grouped, so once each. ``by`` names more columns to group by.
-    """
-    keys = rows.where(~has_null(hub.columns)).groupBy(*hub.columns, *by).count()
-    return keys.withColumn(hub.hash_key, F.unhex(model.hashing.key_hex(hub.columns)))
+def with_shard(rows: DataFrame, model: VaultModel) -> DataFrame:
+    """Add the partition of link and satellite that rows with hub hashes belong in."""
+    shard = as_hex(model.shard_by.hash_key) if model.shard_by else F.lit(None).cast("string")
+    return rows.withColumn("shard", shard)
 
 
 def with_expected_link_hash(link: DataFrame, model: VaultModel, name: str) -> DataFrame:
@@ -49,10 +51,10 @@ def with_expected_link_hash(link: DataFrame, model: VaultModel, name: str) -> Da
     return link.withColumns(hexes).withColumn(name, expected).drop(*hexes)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
-    """The first row of each key. Spark drops the others in each task before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+def hub_references(link: DataFrame, model: VaultModel, *keep: str) -> DataFrame:
+    """Each link row once for every hub, with that hub's ``HUB_KEY``."""
+    pairs = ", ".join(f"'{hub.name}', {hub.hash_key}" for hub in model.hubs)
+    return link.selectExpr(f"stack({len(model.hubs)}, {pairs}) AS (hub_name, hub_hash)", *keep)
 
 
 def absent_rows(offered: DataFrame, stored: DataFrame, key: str, *order: str) -> DataFrame:
@@ -60,45 +62,63 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: str, *order: str) ->
     return first_per_key(offered, [key], *order).join(stored.select(key), key, "left_anti")
 
 
-def new_hub_rows(keys: DataFrame, stored: DataFrame, hub: Hub) -> DataFrame:
-    """One row for each hash that the hub lacks: from its earliest load, and of that the least key."""
-    offered = keys.select(hub.hash_key, *hub.columns, *LOAD_COLUMNS).distinct()
-    return absent_rows(offered, stored, hub.hash_key, "s_load_dts", *hub.columns)
-
-
-def new_link_rows(keys: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
-    """One row for each link hash that the link lacks, stamped by its earliest load."""
-    offered = keys.select(model.link_hash, *model.hub_hashes, *LOAD_COLUMNS)
+def new_link_rows(rows: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
+    """A row for each link hash of the stamped rows that the link lacks, from its earliest load."""
+    combinations = rows.groupBy(*model.key_columns, "s_load_source").agg(_earliest_load())
+    offered = keyed_rows(combinations, model)
+    offered = offered.select(model.link_hash, *model.hub_hashes, *LOAD_COLUMNS)
     return absent_rows(offered, stored, model.link_hash, "s_load_dts")
 
 
-def colliding_keys(keys: DataFrame, stored: DataFrame, hub: Hub) -> DataFrame:
-    """The business keys whose hash belongs to another key, each with its first ``s_load_dts``.
+def offered_keys(rows: DataFrame, model: VaultModel, hubs: Sequence[Hub]) -> DataFrame:
+    """The hubs' distinct business keys in stamped rows, with each source's earliest load of them.
 
-    A hash belongs to its stored key, or else to the key that ``new_hub_rows`` picks. Both keys
-    are returned as arrays of text, ``dropped_key`` and ``kept_key``.
+    One scan and one shuffle serve all hubs, and keys are hashed after they are grouped. A row has
+    ``HUB_KEY``, the load columns and all hubs' key columns, of which the other hubs' are null. A
+    key with a null is left out.
     """
-    columns = [hub.hash_key, *hub.columns, "s_load_dts"]
-    claims = (
-        keys.selectExpr(*columns, "false AS is_stored")
-        .unionByName(stored.selectExpr(*columns, "true AS is_stored"))
-        .groupBy(hub.hash_key, *hub.columns)
-        .agg(F.expr("min(s_load_dts) AS s_load_dts"), F.expr("max(is_stored) AS is_stored"))
+    key_columns = [name for hub in hubs for name in hub.columns]
+    sets = [[*hub.columns, "s_load_source"] for hub in hubs]
+    keys = rows.groupingSets(sets, *key_columns, "s_load_source").agg(_earliest_load())
+    names = " ".join(f"WHEN `{hub.columns[0]}` IS NOT NULL THEN '{hub.name}'" for hub in hubs)
+    hub_hash = F.unhex(F.coalesce(*(model.hashing.key_hex(hub.columns) for hub in hubs)))
+    named = keys.withColumns({"hub_name": F.expr(f"CASE {names} END"), "hub_hash": hub_hash})
+    return named.where("hub_hash IS NOT NULL")
+
+
+def stored_keys(hubs: Mapping[Hub, DataFrame]) -> DataFrame:
+    """The rows of several hubs, stacked like ``offered_keys``."""
+    return stacked(
+        rows.selectExpr(
+            f"'{hub.name}' AS hub_name", f"{hub.hash_key} AS hub_hash", *hub.columns, *LOAD_COLUMNS
+        )
+        for hub, rows in hubs.items()
     )
-    by_right = Window.partitionBy(hub.hash_key).orderBy(
-        F.desc("is_stored"), "s_load_dts", *hub.columns
+
+
+def unstored_keys(rows: DataFrame, model: VaultModel, hubs: Mapping[Hub, DataFrame]) -> DataFrame:
+    """The ``offered_keys`` that the stored ``hubs`` don't hold, each from its earliest load.
+
+    A hash belongs to its stored key, or else to the least key of the earliest load that offers it.
+    That key ``is_new`` and gets a hub row. Any other collides and is dropped; for reports, it is
+    given as the array of texts ``dropped_key``, beside the ``kept_key``.
+    """
+    key_columns = [name for hub in hubs for name in hub.columns]
+    offered = offered_keys(rows, model, list(hubs)).selectExpr("*", "false AS is_stored")
+    claims = offered.unionByName(stored_keys(hubs).selectExpr("*", "true AS is_stored"))
+
+    ranking = ", ".join(["is_stored DESC", "s_load_dts", *key_columns])
+    by_right = f"OVER (PARTITION BY hub_name, hub_hash ORDER BY {ranking})"
+    key = f"array_compact(array({', '.join(f'string({name})' for name in key_columns)}))"
+    settled = claims.selectExpr(
+        "* EXCEPT (is_stored)",
+        f"row_number() {by_right} = 1 AND NOT is_stored AS is_new",
+        f"{key} AS dropped_key",
+        f"first({key}) {by_right} AS kept_key",
     )
-    key = F.array(*(F.expr(f"CAST(`{name}` AS STRING)") for name in hub.columns))
-    return claims.select(
-        F.lit(hub.name).alias("hub_name"),
-        F.col(hub.hash_key).alias("hash_key"),
-        key.alias("dropped_key"),
-        F.first(key).over(by_right).alias("kept_key"),
-        "s_load_dts",
-    ).where("dropped_key != kept_key")
+    unstored = settled.where("is_new OR dropped_key != kept_key")
+    return first_per_key(unstored, [*HUB_KEY, "dropped_key"], "s_load_dts")
 
 
-def hub_references(link: DataFrame, model: VaultModel, *keep: str) -> DataFrame:
-    """Each link row once for every hub, as ``hub_name`` and ``hub_hash``."""
-    pairs = ", ".join(f"'{hub.name}', {hub.hash_key}" for hub in model.hubs)
-    return link.selectExpr(f"stack({len(model.hubs)}, {pairs}) AS (hub_name, hub_hash)", *keep)
+def _earliest_load() -> Column:
+    return F.min("s_load_dts").alias("s_load_dts")

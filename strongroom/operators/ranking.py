@@ -14,22 +14,32 @@ from strongroom.session import rows_per_task, shuffle_partitions
 from strongroom.sources.scratch import materialize
 
 # So many of the largest groups are cut. Any other holds under 1/10,000 of the rows, which is no
-# more than one task's share on a large cluster, and takes the plain window.
+# more than one task's share on a large cluster, and takes the plain window. Both ways are exact.
 MAX_SPLIT_GROUPS = 10_000
+# Sizes are estimated from so many rows for each task's worth. A group of twice that size is then
+# overlooked with a chance below one in a billion, and would only take longer.
+SAMPLED_PER_TASK = 64
 
 type Order = Sequence[Column | str]
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first row of each key. Spark drops the others in each task before it shuffles."""
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, sizes: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size_bound: int | None = None
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``. Without keys, all rows are one group.
 
-    Rows that tie get different numbers, and are spread over tasks too. ``sizes`` has the keys and
-    each group's ``count``; pass it if it is at hand, to save a scan.
+    Rows that tie get different numbers, and are spread over tasks too. If no group can have more
+    rows than a known ``size_bound``, pass it: a small one saves the search for large groups.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
-    is_large = _in_large_group(rows, keys, sizes)
+    all_small = size_bound is not None and size_bound <= rows_per_task(rows.sparkSession)
+    is_large = None if all_small else _in_large_group(rows, keys)
     if is_large is None:
         return rows.withColumn(name, number)
 
@@ -60,7 +70,7 @@ def running_totals(
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
-    is_large = _in_large_group(rows, keys, None)
+    is_large = _in_large_group(rows, keys)
     if is_large is None:
         return accumulate(rows, *keys)
 
@@ -87,15 +97,20 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
-def _in_large_group(
-    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None
-) -> Column | None:
-    """A test for rows of groups too large for one task, or None if there are no such groups."""
+def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for rows of groups too large for one task, or None if there are no such groups.
+
+    The test only picks which of two exact ways a group takes, and every row takes one. So groups
+    may be sized from a sample, which needs no shuffle of all keys, and be recognised by a hash.
+    """
     group = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
-    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    limit = rows_per_task(rows.sparkSession)
+    fraction = min(SAMPLED_PER_TASK / limit, 1.0)
     largest = (
-        sizes.where(f"count > {rows_per_task(rows.sparkSession)}")
-        .selectExpr(f"{group} AS id", "count")
+        rows.sample(fraction, seed=0)
+        .groupBy(F.expr(f"{group} AS id"))
+        .count()
+        .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .limit(MAX_SPLIT_GROUPS)
         .collect()
@@ -106,11 +121,19 @@ def _in_large_group(
 
 
 def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    # The partition of origin lets equal rows fall into different ranges. Unlike a random salt, it
-    # is the same when a lost task runs again.
+    """Partition rows by ranges of their order, and add the number of each row's ``_range``.
+
+    The rows are first dealt out evenly. Spark then samples the ranges' bounds from that shuffle
+    instead of computing the input again, and the pile that a row was dealt to breaks ties, so
+    that even equal rows fall into different ranges. Unlike a random salt, a row's pile is the
+    same when a lost task runs again.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     return (
-        rows.withColumn("_range", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_range")
+        rows.repartition(partitions)
+        .withColumn("_pile", F.spark_partition_id())
+        .repartitionByRange(partitions, *keys, *order, "_pile")
+        .drop("_pile")
         .withColumn("_range", F.spark_partition_id())
     )
 

@@ -12,19 +12,26 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_diff, set_fingerprint
 from strongroom.functions.times import END_OF_TIME
-from strongroom.model import VaultModel
+from strongroom.model import LOAD_COLUMNS, VaultModel
+from strongroom.operators.keys import keyed_rows
 from strongroom.operators.ranking import number_rows
 from strongroom.session import rows_per_task
 
 
-def number_members(rows: DataFrame, model: VaultModel, sizes: DataFrame | None = None) -> DataFrame:
+def delivered_members(rows: DataFrame, model: VaultModel) -> DataFrame:
+    """The numbered members that stamped rows make. Rows with a null key column make none."""
+    payload = keyed_rows(rows, model).select(model.link_hash, *model.payload, *LOAD_COLUMNS)
+    return number_members(payload, model)
+
+
+def number_members(rows: DataFrame, model: VaultModel, size_bound: int | None = None) -> DataFrame:
     """Give rows with a link hash and ``s_load_dts`` their ``sub_id`` and ``hash_diff``.
 
     Each load numbers its rows of a link from 1 by payload, ascending with nulls last. Equal rows
-    are separate members. ``sizes`` is as in ``number_rows``.
+    are separate members. ``size_bound`` is as in ``number_rows``.
     """
     order = [F.asc_nulls_last(name) for name in model.payload]
-    numbered = number_rows(rows, [model.link_hash, "s_load_dts"], order, "sub_id", sizes)
+    numbered = number_rows(rows, [model.link_hash, "s_load_dts"], order, "sub_id", size_bound)
     return numbered.withColumns(
         {"sub_id": F.expr("CAST(sub_id AS INT)"), "hash_diff": hash_diff(model.payload)}
     )
@@ -60,18 +67,25 @@ def sub_id_span() -> Column:
     return F.expr("struct(min(sub_id) AS low, max(sub_id) AS high) AS sub_ids")
 
 
+def with_slice(members: DataFrame) -> DataFrame:
+    """Add the ``_slice`` of ``sub_id`` values that each member is in.
+
+    A version holds each ``sub_id`` once, so a slice of it is small enough for one task.
+    """
+    return members.withColumn("_slice", F.expr(f"sub_id DIV {rows_per_task(members.sparkSession)}"))
+
+
 def join_members(
     members: DataFrame, summaries: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join members to summaries of their link or version, without a hot join key.
 
-    A version holds each ``sub_id`` once, so a slice of ``sub_id`` values is of bounded size.
     Each summary is repeated for the slices within its ``sub_ids``: once, for all but huge links.
     """
     size = rows_per_task(members.sparkSession)
     slices = F.expr(f"explode(sequence(sub_ids.low DIV {size}, sub_ids.high DIV {size}))")
     return (
-        members.withColumn("_slice", F.expr(f"sub_id DIV {size}"))
+        with_slice(members)
         .join(summaries.withColumn("_slice", slices).drop("sub_ids"), [*on, "_slice"], how)
         .drop("_slice")
     )

@@ -1,12 +1,14 @@
 """Summaries of fixed size that stand in for a shuffle of all distinct values."""
 
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import row_hash
 from strongroom.operators.ranking import number_rows
+from strongroom.sources.records import to_records
 from strongroom.sources.scratch import materialize
 
 # 2 ** 14 HyperLogLog registers: 0.8% standard error.
@@ -15,8 +17,9 @@ HLL_LOG_SIZE = 14
 KLL_SIZE = 8192
 # Counters that keys share in the search for heavy ones.
 COUNTERS = 1 << 15
-# MinHash bins: at most 0.008 standard error of a similarity.
-BINS = 4096
+# 2 ** 12 hashes in a theta sketch: a similarity is exact up to so many rows, and beyond them has a
+# standard error of at most 0.008.
+THETA_LOG_SIZE = 12
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -36,36 +39,39 @@ def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
     )
 
 
-def heavy_candidates(rows: DataFrame, key: Sequence[Column], share: float) -> tuple[DataFrame, int]:
+def heavy_candidates(
+    rows: DataFrame, key: Sequence[Column], share: Fraction
+) -> tuple[DataFrame, int]:
     """The rows whose key may hold ``share`` of all rows, and the number of all rows.
 
     Keys are counted in a fixed number of shared counters. A heavy key makes its counter heavy, so
     none is missed, and at most ``1 / share`` counters are. What remains is few enough to count.
     """
     counter = F.pmod(F.xxhash64(*key), F.lit(COUNTERS))
-    counts = rows.groupBy(counter.alias("counter")).count().toArrow().to_pydict()
-    total = sum(counts["count"])
-    heavy = [c for c, n in zip(counts["counter"], counts["count"], strict=True) if n >= share * total]
+    counters = to_records(rows.groupBy(counter.alias("counter")).count())
+    total = sum(record["count"] for record in counters)
+    least = share * total
+    heavy = [record["counter"] for record in counters if record["count"] >= least]
     return rows.where(counter.isin(heavy)), total
 
 
 def pairwise_similarity(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """For all groups ``a < b``, the estimated Jaccard ``similarity`` of their distinct rows.
 
-    Rows are hashed once and each group keeps the least hash per bin (Li, Owen and Zhang, "One
-    permutation hashing", 2012). Only these signatures are paired, one result row for each pair.
+    One scan reduces each group to a theta sketch, its least row hashes. Rows are never paired:
+    only the sketches are, once for each row of the result.
     """
-    signatures = materialize(
-        rows.select(group, row_hash(columns).alias("hash"))
-        .groupBy(group, F.expr(f"pmod(hash, {BINS}) AS bin"))
-        .agg(F.min("hash").alias("least"))
-        .groupBy(group)
-        .agg(F.collect_list("bin").alias("bins"), F.collect_list("least").alias("leasts"))
+    sketch = F.theta_sketch_agg(row_hash(columns), THETA_LOG_SIZE).alias("sketch")
+    sketches = number_rows(materialize(rows.groupBy(group).agg(sketch)), [], [group], "number")
+    pairs = (
+        sketches.where("number > 1")
+        .selectExpr("number AS number_b", "explode(sequence(1, number - 1)) AS number_a")
+        .repartition("number_a", "number_b")
+        .join(sketches.toDF("a", "sketch_a", "number_a"), "number_a")
+        .join(sketches.toDF("b", "sketch_b", "number_b"), "number_b")
     )
-    numbered = number_rows(signatures, [], [group], "number")
-    later = numbered.where("number > 1").withColumn("number", F.expr("explode(sequence(1, number - 1))"))
-    pairs = numbered.toDF("a", "bins_a", "leasts_a", "number").join(
-        later.toDF("b", "bins_b", "leasts_b", "number").repartition("number"), "number"
-    )
-    agreeing = "size(array_intersect(leasts_a, leasts_b))"
-    return pairs.selectExpr("a", "b", f"{agreeing} / size(array_union(bins_a, bins_b)) AS similarity")
+    # Adding up the union from its three parts makes the similarity of equal groups exactly 1.
+    both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    only_a = F.theta_sketch_estimate(F.theta_difference("sketch_a", "sketch_b"))
+    only_b = F.theta_sketch_estimate(F.theta_difference("sketch_b", "sketch_a"))
+    return pairs.select("a", "b", (both / (both + only_a + only_b)).alias("similarity"))

@@ -43,7 +43,7 @@ def delivery_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write when each link appeared and when a full reload dropped it, which the satellite misses."""
+    """Write when each link appeared and when a full reload dropped it, unseen by the satellite."""
     data = RetailData(spark, data_dir)
     intervals = deliveries.link_effectivity(data.staged, data.deliveries, RETAIL)
     return readable(new_warehouse(spark, "link_effectivity").publish(LINK_STATUS, intervals))

@@ -56,6 +56,11 @@ def check_stored_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(audit.wrong_hashes(RetailData(spark, data_dir).vault))
 
 
+def check_member_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members numbered with gaps or out of order, so that an equal reload counts as a change."""
+    return readable(audit.misnumbered_members(RetailData(spark, data_dir).vault))
+
+
 def check_validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of one member position that overlap in time, so that time travel counts them twice."""
     return readable(audit.validity_overlaps(RetailData(spark, data_dir).vault))

@@ -93,6 +93,14 @@ CHECK_STORED_HASHES = f"""
         UNION ALL {_RECOMPUTED_KEYS})
     WHERE stored_hash != expected_hash"""
 
+CHECK_MEMBER_NUMBERS = f"""
+    SELECT {LINK_HEX}, sub_id, valid_from, is_active,
+        row_number() OVER (
+            PARTITION BY hk_lnk_sales_agg, valid_from
+            ORDER BY sales NULLS LAST, quantity NULLS LAST, discount NULLS LAST, profit NULLS LAST,
+                sub_id) AS expected_sub_id
+    FROM sat_sales_agg_metrics QUALIFY sub_id != expected_sub_id"""
+
 CHECK_VALIDITY_OVERLAPS = f"""
     SELECT {LINK_HEX}, sub_id, earlier_from, later_from,
         (epoch_us(first_end) - epoch_us(later_from)) // 1000000 AS overlap_seconds
@@ -112,16 +120,18 @@ CHECK_LOST_MEMBERS = f"""
         QUALIFY valid_from = max(valid_from) OVER position)
     GROUP BY ALL HAVING lost_positions > 0"""
 
+_UNRESOLVED = " OR ".join(f"{name} IS NULL" for name in KEY_COLUMNS)
 _OVERFLOWS = " OR ".join(f"abs({total}) >= 1000000000000" for total in PROFIT_TOTALS.values())
 
 CHECK_MART_BLOCKERS = f"""
     SELECT report_period, sum(n)::BIGINT AS members, sum(given)::BIGINT AS full_discount_members,
-        sum(unresolved)::BIGINT AS unresolved_members, sum(incomplete)::BIGINT AS incomplete_members,
+        sum(unresolved)::BIGINT AS unresolved_members,
+        sum(incomplete)::BIGINT AS incomplete_members,
         count(*) FILTER (overflows) AS overflow_groups,
         full_discount_members = 0 AND overflow_groups = 0 AS can_publish
     FROM (
         SELECT report_period, count(*) AS n, count(sales) FILTER (discount = 1) AS given,
-            count(*) FILTER ({" OR ".join(f"{name} IS NULL" for name in KEY_COLUMNS)}) AS unresolved,
+            count(*) FILTER ({_UNRESOLVED}) AS unresolved,
             count(*) FILTER (sales + quantity + discount + profit IS NULL) AS incomplete,
             {_OVERFLOWS} AS overflows
         FROM ({ACTIVE_MEMBERS}) GROUP BY {GRAIN})

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.functions.display import readable
 from strongroom.plans.workspace import copied_vault, empty_vault
 from strongroom.retail.dataset import RetailData
+from strongroom.retail.model import DEFAULT_SOURCE
 from strongroom.vault.audit import inventory
 from strongroom.vault.loader import BadKeys
 
 FIRST_LOAD = datetime(2025, 12, 1, tzinfo=UTC)
-DEFAULT_SOURCE = "SRC1"
 
 
 def vault_first_load(
@@ -50,7 +50,7 @@ def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries into an empty vault, holding back only rows with null or ambiguous keys."""
+    """Load the deliveries into an empty vault, holding back rows with null or ambiguous keys."""
     data = RetailData(spark, data_dir)
     vault = empty_vault(spark, "vault_load_quarantine")
     vault.load_deliveries(data.staged, data.deliveries, BadKeys.QUARANTINE)

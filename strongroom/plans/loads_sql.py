@@ -1,6 +1,7 @@
 """Expected results of the whole-vault loads, in DuckDB SQL."""
 
 from strongroom.plans.shared_sql import (
+    FIRST_LOAD,
     HUB_KEYS,
     NO_SATELLITE,
     STORED_SATELLITE,
@@ -14,16 +15,20 @@ from strongroom.plans.shared_sql import (
     union_all,
 )
 
-_KEY_TABLES = {f"hub_{hub}": f"hk_{hub}" for hub in HUB_KEYS} | {"lnk_sales_agg": "hk_lnk_sales_agg"}
+_KEY_TABLES = {
+    **{f"hub_{hub}": f"hk_{hub}" for hub in HUB_KEYS},
+    "lnk_sales_agg": "hk_lnk_sales_agg",
+}
 _KEY_ROWS = union_all(
     f"SELECT DISTINCT '{table}', {own}, 0, NULL FROM staged" for table, own in _KEY_TABLES.items()
 )
 
 VAULT_FIRST_LOAD = f"""
     WITH staged AS (FROM ({hashed()}) WHERE hk_lnk_sales_agg IS NOT NULL)
-    SELECT *, TIMESTAMPTZ '2025-12-01 00:00:00+00' AS s_load_dts, 'SRC1' AS s_load_source
+    SELECT *, {FIRST_LOAD}
     FROM (
-        SELECT 'sat_sales_agg_metrics' AS table_name, hk_lnk_sales_agg AS hash_key, sub_id, hash_diff
+        SELECT 'sat_sales_agg_metrics' AS table_name, hk_lnk_sales_agg AS hash_key,
+            sub_id, hash_diff
         FROM ({numbered("FROM staged", load="true")})
         UNION ALL {_KEY_ROWS})"""
 

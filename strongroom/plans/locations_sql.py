@@ -42,7 +42,8 @@ LOCATION_AREAS = f"""
         SELECT a.hk_location AS near, b.hk_location AS far
         FROM places a JOIN places b USING (postal_code)
         UNION
-        SELECT a.hk_location, b.hk_location FROM places a JOIN places b USING (country, state, city)),
+        SELECT a.hk_location, b.hk_location
+        FROM places a JOIN places b USING (country, state, city)),
     reached AS (
         SELECT hk_location, hk_location AS other FROM places
         UNION

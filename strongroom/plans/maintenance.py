@@ -1,4 +1,4 @@
-"""Jobs that roll back, archive, rekey and export a copy of the stored vault."""
+"""Jobs that roll back, repair, archive, rekey and export a copy of the stored vault."""
 
 from datetime import UTC, datetime
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.display import readable
 from strongroom.functions.measures import total
-from strongroom.plans.table_loads import SATELLITE_COLUMNS
 from strongroom.plans.workspace import copied_vault, new_warehouse
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import RETAIL
-from strongroom.vault.maintenance import KEY_MAP, archive_closed, rekey, roll_back, tier_manifest
+from strongroom.retail.model import RETAIL, SATELLITE_COLUMNS
+from strongroom.vault.maintenance import archive_closed, end_overlaps, roll_back, tier_manifest
+from strongroom.vault.rekeying import KEY_MAP, rekey
 from strongroom.vault.star_schema import export_star
 
 ROLLBACK_CUTOFF = datetime(2025, 1, 15, tzinfo=UTC)
@@ -27,6 +27,14 @@ def vault_rollback(
     return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
 
 
+def sat_repair_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End the rows that run on into the next of their position, and return the satellite."""
+    data = RetailData(spark, data_dir)
+    vault = copied_vault(data, "sat_repair_overlaps", only=[RETAIL.satellite_table])
+    end_overlaps(vault)
+    return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
+
+
 def sat_archive(spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE) -> DataFrame:
     """Archive the members that closed ``before`` an instant, and count both tiers by load month."""
     vault = copied_vault(RetailData(spark, data_dir), "sat_archive", only=[RETAIL.satellite_table])

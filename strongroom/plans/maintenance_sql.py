@@ -13,6 +13,7 @@ from strongroom.plans.shared_sql import (
 )
 
 _CUTOFF = "TIMESTAMPTZ '2025-01-15 00:00:00+00'"
+_ARCHIVE_BEFORE = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
 
 VAULT_ROLLBACK = f"""
     WITH kept AS (FROM ({STORED_SATELLITE}) WHERE s_load_dts <= {_CUTOFF}),
@@ -27,9 +28,22 @@ VAULT_ROLLBACK = f"""
         SELECT * REPLACE (coalesce(ended, {OPEN_END}) AS valid_to, ended IS NULL AS is_active)
         FROM followed WHERE valid_to IS NULL OR valid_to > {_CUTOFF})"""
 
+SAT_REPAIR_OVERLAPS = f"""
+    WITH before AS ({STORED_SATELLITE}),
+    overlapped AS (
+        SELECT *, (
+            SELECT min(valid_from) FROM before n
+            WHERE n.hk_lnk_sales_agg = b.hk_lnk_sales_agg AND n.sub_id = b.sub_id
+                AND n.valid_from > b.valid_from
+                AND (b.valid_to IS NULL OR n.valid_from < b.valid_to)) AS ended
+        FROM before b)
+    SELECT {SATELLITE_COLUMNS} FROM (
+        SELECT * REPLACE (
+            coalesce(ended, valid_to) AS valid_to, is_active AND ended IS NULL AS is_active)
+        FROM overlapped)"""
+
 SAT_ARCHIVE = f"""
-    SELECT
-        if(NOT is_active AND valid_to < TIMESTAMPTZ '2025-06-01 00:00:00+00', 'archive', 'live') AS tier,
+    SELECT if(NOT is_active AND valid_to < {_ARCHIVE_BEFORE}, 'archive', 'live') AS tier,
         date_trunc('month', timezone('UTC', s_load_dts))::DATE AS load_month,
         count(*) AS row_count, count(DISTINCT hk_lnk_sales_agg) AS link_hashes,
         count(*) FILTER (is_active) AS active_rows, {money("sum(sales)")} AS sales
@@ -42,7 +56,8 @@ def _new_hash(hub: str) -> str:
 
 
 _HUB_MAPS = union_all(
-    f"SELECT 'hub_{hub}', {hex_of(f'hk_{hub}')}, {_new_hash(hub)} FROM hub_{hub}" for hub in HUB_KEYS
+    f"SELECT 'hub_{hub}', {hex_of(f'hk_{hub}')}, {_new_hash(hub)} FROM hub_{hub}"
+    for hub in HUB_KEYS
 )
 
 VAULT_REKEY = f"""

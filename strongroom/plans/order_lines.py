@@ -8,9 +8,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from strongroom.functions.display import readable
 from strongroom.model import Hub, Link, Satellite, VaultModel
-from strongroom.plans.loads import DEFAULT_SOURCE, FIRST_LOAD
+from strongroom.plans.loads import FIRST_LOAD
 from strongroom.plans.workspace import empty_vault
-from strongroom.retail.model import STAGING_LAYER
+from strongroom.retail.model import DEFAULT_SOURCE, STAGING_LAYER
 from strongroom.sources.dataset import Dataset
 from strongroom.sources.table import Table, column
 from strongroom.vault.audit import inventory

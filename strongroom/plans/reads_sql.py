@@ -18,7 +18,8 @@ from strongroom.plans.shared_sql import (
 
 _MEMBER = f"hk_lnk_sales_agg, sub_id, valid_from, {MEASURES}"
 _USES = union_all(
-    f"SELECT '{hub}' AS hub_name, {hex_of(f'hk_{hub}')} AS hub_hash, hk_lnk_sales_agg FROM lnk_sales_agg"
+    f"""SELECT '{hub}' AS hub_name, {hex_of(f"hk_{hub}")} AS hub_hash, hk_lnk_sales_agg
+    FROM lnk_sales_agg"""
     for hub in HUB_KEYS
 )
 _MATCHES = f"""
@@ -50,7 +51,8 @@ ACTIVE_MEMBER_MEASURES = f"""
     FROM ({ACTIVE_MEMBERS})"""
 
 SAT_CURRENT = f"""
-    SELECT {_MEMBER}, hash_diff, s_load_dts, s_load_source FROM ({STORED_SATELLITE}) WHERE is_active"""
+    SELECT {_MEMBER}, hash_diff, s_load_dts, s_load_source
+    FROM ({STORED_SATELLITE}) WHERE is_active"""
 
 SAT_LATEST_LOAD = f"""
     SELECT {_MEMBER}, hash_diff, is_active, s_load_dts FROM ({STORED_SATELLITE})
@@ -87,8 +89,10 @@ PIT_TABLE = f"""
     FROM versions LEFT JOIN live USING (snapshot_id, hk_lnk_sales_agg)"""
 
 KEY_TOTALS_AS_OF = f"""
-    SELECT request_id, count(DISTINCT hk_lnk_sales_agg) AS links, count(hk_lnk_sales_agg) AS members,
+    SELECT request_id, count(DISTINCT hk_lnk_sales_agg) AS links,
+        count(hk_lnk_sales_agg) AS members,
         {money("sum(sales)")} AS sales, {money("sum(profit)")} AS profit
     FROM key_requests
-    LEFT JOIN ({in_force(f"SELECT request_id, as_of, hk_lnk_sales_agg {_MATCHES}")}) USING (request_id)
+    LEFT JOIN ({in_force(f"SELECT request_id, as_of, hk_lnk_sales_agg {_MATCHES}")})
+        USING (request_id)
     GROUP BY request_id"""

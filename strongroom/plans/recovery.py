@@ -11,17 +11,21 @@ from strongroom.retail.model import RETAIL
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.audit import inventory
-from strongroom.vault.loader import Vault, log_table
+from strongroom.vault.load_log import log_table
+from strongroom.vault.loader import Vault
 
 
 class DrillStop(Exception):
     """The planned stop of a recovery drill."""
 
 
-def stop_before_satellite(table: Table) -> None:
-    """Let a load write its hubs and link, but neither its satellite nor its log."""
-    if table in (RETAIL.satellite_table, log_table(RETAIL)):
-        raise DrillStop(table.name)
+class StoppingWarehouse(Warehouse):
+    """Lets a load write its hubs and link, but neither its satellite nor its log."""
+
+    def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        if table in (RETAIL.satellite_table, log_table(RETAIL)):
+            raise DrillStop(table.name)
+        return super().write_files(table, rows)
 
 
 def vault_load_restart(spark: SparkSession, data_dir: str, stop_in: int = 3) -> DataFrame:
@@ -36,7 +40,7 @@ def vault_load_restart(spark: SparkSession, data_dir: str, stop_in: int = 3) ->
     root = first_run.warehouse.root
     first_run.load_deliveries(data.staged, in_order.limit(stop_in - 1))
     with suppress(DrillStop):
-        stopping = Vault(Warehouse(spark, root, before_write=stop_before_satellite), RETAIL)
+        stopping = Vault(StoppingWarehouse(spark, root), RETAIL)
         stopping.load_deliveries(data.staged, data.deliveries, per_commit=1)
 
     second_run = Vault(Warehouse(spark, root), RETAIL)

@@ -8,7 +8,7 @@ from strongroom.retail.dataset import RetailData
 
 
 def profit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit, cost, sales and discount for every slice of month, category, segment and ship mode."""
+    """Profit, cost, sales and discount for all slices by month, category, segment and ship mode."""
     return reports.profit_cube(RetailData(spark, data_dir).vault)
 
 
@@ -22,6 +22,11 @@ def profit_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.month_trend(RetailData(spark, data_dir).vault)
 
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly change in profit, split into volume, price, discount and cost."""
+    return reports.profit_bridge(RetailData(spark, data_dir).vault)
+
+
 def top_loss_makers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of postal code and product that lose most in each month and country."""
     return reports.top_loss_makers(RetailData(spark, data_dir).vault)

@@ -2,6 +2,7 @@
 
 from strongroom.plans.shared_sql import (
     ACTIVE_MEMBERS,
+    DISCOUNT_UNITS,
     LINK_HEX,
     money,
     nearest,
@@ -53,6 +54,23 @@ PROFIT_MONTH_TREND = f"""
         AND o.category IS NOT DISTINCT FROM m.category AND o.start <= m.start
     GROUP BY m.postal_code, m.category, m.start, m.sales, m.profit"""
 
+PROFIT_BRIDGE = f"""
+    WITH months AS (
+        SELECT category, sub_category, {_MONTH} AS start, sum(quantity) AS units,
+            sum(profit) AS earned, sum(sales - profit) AS spent,
+            sum({DISCOUNT_UNITS})::DECIMAL(27, 0) * 0.0000000001 AS given,
+            sum(sales) + given AS listed
+        FROM ({ACTIVE_MEMBERS})
+        WHERE sales + quantity + profit IS NOT NULL AND discount < 1
+        GROUP BY category, sub_category, start HAVING units > 0)
+    SELECT category, sub_category, m.start AS report_period, {money("b.earned")} AS previous_profit,
+        b.earned * (m.units / b.units - 1) AS volume_effect,
+        m.listed - b.listed * (m.units / b.units) AS price_effect,
+        b.given * (m.units / b.units) - m.given AS discount_effect,
+        b.spent * (m.units / b.units) - m.spent AS cost_effect, {money("m.earned")} AS profit
+    FROM months m JOIN months b USING (category, sub_category)
+    WHERE b.start = m.start - INTERVAL 1 MONTH"""
+
 TOP_LOSS_MAKERS = f"""
     SELECT report_period, country,
         (row_number() OVER (
@@ -101,7 +119,8 @@ LIKE_FOR_LIKE_GROWTH = f"""
         {_store_sales("past", "present IS NOT NULL")} AS continuing_prior_sales,
         {_store_sales("present", "past IS NULL")} AS new_sales,
         {_store_sales("past", "present IS NULL")} AS lost_sales,
-        if(continuing_prior_sales > 0, continuing_sales / continuing_prior_sales, NULL) AS sales_ratio
+        if(continuing_prior_sales > 0, continuing_sales / continuing_prior_sales, NULL)
+            AS sales_ratio
     FROM stores WHERE start IN (SELECT start FROM a INTERSECT SELECT start FROM b)
     GROUP BY start, country, region"""
 
@@ -136,14 +155,18 @@ def _fitted(name: str, value: str) -> str:
     return f"if(count(DISTINCT discount) < 2, NULL, if(abs({value}) < 1e-9, 0, {value})) AS {name}"
 
 
+_R_SQUARED = "if(count(DISTINCT quantity) > 1, regr_r2(quantity, discount), NULL)"
+
 DISCOUNT_SENSITIVITY = f"""
     SELECT category, sub_category, segment, count(*) AS members,
         {_fitted("slope", "regr_slope(quantity, discount)")},
         {_fitted("intercept", "regr_intercept(quantity, discount)")},
-        {_fitted("r_squared", "if(count(DISTINCT quantity) > 1, regr_r2(quantity, discount), NULL)")}
+        {_fitted("r_squared", _R_SQUARED)}
     FROM ({ACTIVE_MEMBERS}) WHERE quantity > 0 AND discount IS NOT NULL GROUP BY ALL"""
 
-_PRICE_UNITS = nearest(f"{whole('sales', 10_000)} * 100", f"{whole('1 - discount', 100)} * quantity")
+_PRICE_UNITS = nearest(
+    f"{whole('sales', 10_000)} * 100", f"{whole('1 - discount', 100)} * quantity"
+)
 
 UNIT_PRICE_OUTLIERS = f"""
     WITH prices AS (

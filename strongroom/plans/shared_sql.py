@@ -18,7 +18,17 @@ KEYS = ", ".join(KEY_COLUMNS)
 HUB_HASHES = ", ".join(f"hk_{hub}" for hub in HUB_KEYS)
 MEASURES = "sales, quantity, discount, profit"
 GRAIN = "report_period, postal_code, category, sub_category, segment, ship_mode"
-TEXT_FIELDS = "ship_mode segment country city state postal_code region category sub_category".split()
+TEXT_FIELDS = [
+    "ship_mode",
+    "segment",
+    "country",
+    "city",
+    "state",
+    "postal_code",
+    "region",
+    "category",
+    "sub_category",
+]
 NUMBER_FIELDS = {
     "sales": "DECIMAL(16, 4)",
     "quantity": "INTEGER",
@@ -26,6 +36,7 @@ NUMBER_FIELDS = {
     "profit": "DECIMAL(16, 4)",
 }
 OPEN_END = "TIMESTAMPTZ '9999-12-31 23:59:59+00'"
+FIRST_LOAD = "TIMESTAMPTZ '2025-12-01 00:00:00+00' AS s_load_dts, 'SRC1' AS s_load_source"
 
 
 def union_all(selects: Iterable[str]) -> str:
@@ -203,11 +214,13 @@ _FAULTS = " ".join(
 )
 
 PARSED_LINES = f"""
-    WITH split AS (SELECT *, regexp_extract(raw_line, '{_LINE}', {_FIELDS}) AS f FROM delivery_lines),
+    WITH split AS (
+        SELECT *, regexp_extract(raw_line, '{_LINE}', {_FIELDS}) AS f FROM delivery_lines),
     texts AS (SELECT * EXCLUDE (f), {_UNQUOTED} FROM split),
     judged AS (
         SELECT *, line_no != 1 AND raw_line != '' AS is_data,
             CASE WHEN NOT regexp_full_match(raw_line, '{_LINE}') THEN ['fields', NULL]
                 {_FAULTS} END AS fault
         FROM texts)
-    SELECT * REPLACE ({", ".join(f"{sql} AS {name}" for name, sql in _TYPED.items())}) FROM judged"""
+    SELECT * REPLACE ({", ".join(f"{sql} AS {name}" for name, sql in _TYPED.items())})
+    FROM judged"""

@@ -7,7 +7,15 @@ from strongroom.model import LOAD_COLUMNS, Hub
 from strongroom.operators.combine import stacked
 from strongroom.plans.workspace import copied_vault, empty_vault, new_warehouse
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import CALENDAR, LOCATION, PRODUCT, RETAIL, SEGMENT, SHIP_MODE
+from strongroom.retail.model import (
+    CALENDAR,
+    LOCATION,
+    PRODUCT,
+    RETAIL,
+    SATELLITE_COLUMNS,
+    SEGMENT,
+    SHIP_MODE,
+)
 from strongroom.vault.sender_order import history_table, load_in_sender_order, on_time
 from strongroom.vault.single_table import (
     load_hubs,
@@ -17,15 +25,6 @@ from strongroom.vault.single_table import (
 )
 from strongroom.vault.tables import VaultTables
 
-SATELLITE_COLUMNS = [
-    *RETAIL.member_key,
-    *RETAIL.payload,
-    "hash_diff",
-    "valid_to",
-    "is_active",
-    *LOAD_COLUMNS,
-]
-
 
 def hub_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location hub after unseen store locations are added to it."""
@@ -62,7 +61,7 @@ def link_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite after all deliveries, with a new version only where a link's members changed."""
+    """The satellite after all deliveries, with a new version only where members changed."""
     data = RetailData(spark, data_dir)
     vault = copied_vault(data, "sat_reload", only=[RETAIL.satellite_table])
     load_satellite(vault, data.stamped)
@@ -77,7 +76,7 @@ def sat_reload_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_out_of_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Satellite history in the order of export: written on time, then amended by late deliveries."""
+    """Satellite history in order of export: written on time, then amended by late deliveries."""
     data = RetailData(spark, data_dir)
     vault = empty_vault(spark, "sat_out_of_order_load")
     load_in_sender_order(vault, data.staged, on_time(data.deliveries))

@@ -85,7 +85,8 @@ SAT_OUT_OF_ORDER_LOAD = f"""
             lag(content) OVER (PARTITION BY hk_lnk_sales_agg ORDER BY valid_from, load_ts)),
     versions AS (
         SELECT *,
-            lead(valid_from) OVER (PARTITION BY hk_lnk_sales_agg ORDER BY valid_from, load_ts) AS ended
+            lead(valid_from) OVER (PARTITION BY hk_lnk_sales_agg ORDER BY valid_from, load_ts)
+                AS ended
         FROM changes)
     SELECT hk_lnk_sales_agg, delivery_id, sub_id, hash_diff, valid_from,
         {utc_text(f"coalesce(ended, {OPEN_END})")} AS valid_to, ended IS NULL AS is_active

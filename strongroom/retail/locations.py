@@ -18,18 +18,20 @@ CITY = ["country", "state", "city"]
 
 
 def same_as(locations: DataFrame) -> DataFrame:
-    """Map locations that differ only in case, spacing, Unicode form or leading zeros to the oldest."""
+    """Map locations differing only in case, spaces, Unicode form or leading zeros to the oldest."""
     values = {name: cleaned(name) for name in LOCATION.columns}
     values["postal_code"] = F.regexp_replace(values["postal_code"], "^0+", "")
     figures = {"master": ("min", "struct(s_load_dts, hk_location)"), "group_size": ("sum", "1")}
     groups = with_group_figures(
         locations.withColumns(values), LOCATION.columns, "hk_location", figures
     )
-    return groups.selectExpr("hk_location", "master.hk_location AS master_hk_location", "group_size")
+    return groups.selectExpr(
+        "hk_location", "master.hk_location AS master_hk_location", "group_size"
+    )
 
 
 def near_matches(locations: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Pairs of city names in one state that are a few edits apart, and their shared postal codes."""
+    """Pairs of one state's city names that are a few edits apart, and their shared postal codes."""
     codes = locations.select(*CITY, "postal_code").distinct()
     cities = codes.groupBy(CITY).agg(F.count("*").alias("codes")).withColumn("name", folded("city"))
     pairs = similar_pairs(cities, ["country", "state"], "name", max_distance).selectExpr(
@@ -62,7 +64,8 @@ def areas(locations: DataFrame) -> DataFrame:
     codes = locations.groupBy("postal_code").agg(
         F.min("hk_location").alias("least_hash"), F.count("*").alias("locations")
     )
-    codes = relabel(codes.selectExpr("*", "postal_code AS area"), "area", connected_components(edges))
+    components = connected_components(edges)
+    codes = relabel(codes.selectExpr("*", "postal_code AS area"), "area", components)
     figures = {
         "area_id": ("min", "least_hash"),
         "area_locations": ("sum", "locations"),

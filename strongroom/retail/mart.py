@@ -15,9 +15,11 @@ from strongroom.operators.intervals import at_snapshots
 from strongroom.operators.keys import has_null
 from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, csv_fields
 from strongroom.session import run_together
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
-from strongroom.vault.loader import REWRITTEN, Vault, log_table
+from strongroom.vault.load_log import REWRITTEN, log_table
+from strongroom.vault.loader import Vault
 from strongroom.vault.tables import VaultTables
 from strongroom.vault.time_travel import spans_in_force
 
@@ -159,7 +161,7 @@ def _rounded(totals: DataFrame, *by: str) -> DataFrame:
 def _publish(
     tx: Transaction, totals: DataFrame, months: Sequence[date] | None, strict: bool
 ) -> None:
-    totals = tx.cache(totals)
+    totals = materialize(totals)
     issues = totals.selectExpr(*GRAIN, "full_discount_members", f"{OVERFLOWS} AS overflows")
     issues = issues.where("full_discount_members > 0 OR size(overflows) > 0")
     if strict and (example := issues.first()):
@@ -168,5 +170,8 @@ def _publish(
         is_stale = F.col("report_period").isin(months).eqNullSafe(True)
         issues = issues.unionByName(tx.read(MART_ISSUES).where(~is_stale))
     mart = _rounded(totals).hint("rebalance", "report_period")
-    writes = [partial(tx.replace, PROFIT_MART, mart, months), partial(tx.replace, MART_ISSUES, issues)]
+    writes = [
+        partial(tx.replace, PROFIT_MART, mart, months),
+        partial(tx.replace, MART_ISSUES, issues),
+    ]
     run_together(tx.spark, writes)

@@ -13,11 +13,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from strongroom.model import Hub, Link, Satellite, VaultModel
+from strongroom.model import LOAD_COLUMNS, Hub, Link, Satellite, VaultModel
 from strongroom.sources.table import Table, column
 
 STAGING_LAYER = "stg"
 MART_LAYER = "cdm"
+DEFAULT_SOURCE = "SRC1"
 
 MONEY = DecimalType(16, 4)
 MAX_TEXT_LENGTH = 100
@@ -79,6 +80,14 @@ RETAIL = VaultModel(
 )
 
 SALES_COLUMNS = [*CSV_SCHEMA.names, REPORT_PERIOD.name]
+SATELLITE_COLUMNS = [
+    *RETAIL.member_key,
+    *RETAIL.payload,
+    "hash_diff",
+    "valid_to",
+    "is_active",
+    *LOAD_COLUMNS,
+]
 
 STAGED_SALES = Table(
     STAGING_LAYER,

@@ -1,11 +1,17 @@
 """The whole warehouse in one run: CSV files to staging, staging to vault, vault to mart."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strongroom.functions.times import micros
+from strongroom.operators.staging import stamp_period
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.mart import PROFIT_MART, refresh_mart
-from strongroom.retail.model import DELIVERIES, RETAIL
+from strongroom.retail.model import CSV_SCHEMA, DEFAULT_SOURCE, DELIVERIES, RETAIL
 from strongroom.retail.staging import STAGED_LINES, stage_files
+from strongroom.sources.csv_files import read_csv
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import BadKeys, Vault
 
@@ -21,8 +27,8 @@ def run_warehouse(
     """Take all new deliveries through the three layers, and return the profit mart.
 
     ``input_dir`` holds ``deliveries.parquet`` and the CSV files under ``landing``. List a delivery
-    once all its files have landed. Each layer picks up from its own stored state, so the run can
-    be repeated, or started again after it stopped anywhere.
+    once all its files have landed. Bad lines go to quarantine. Each layer picks up from its own
+    stored state, so the run can be repeated, or started again after it stopped anywhere.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     # The copy keeps all layers on one list while the sender goes on adding to theirs.
@@ -32,3 +38,28 @@ def run_warehouse(
     vault.load_deliveries(warehouse.read(STAGED_LINES), deliveries, bad_keys)
     refresh_mart(vault)
     return warehouse.read(PROFIT_MART)
+
+
+def load_export(
+    spark: SparkSession,
+    csv_path: str,
+    warehouse_dir: str,
+    month: date,
+    load_ts: datetime,
+    source: str = DEFAULT_SOURCE,
+) -> DataFrame:
+    """Take one month's CSV export through the three layers, and return the profit mart.
+
+    This is the way in without a list of deliveries. It is as strict as a database: a bad value
+    stages nothing, a null key loads nothing, and a discount of 1 or an overflow leaves the mart as
+    it was. The export is known by its ``load_ts``, so a rerun with the same one adds nothing.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    delivery_id = micros(load_ts)
+    rows = stamp_period(read_csv(spark, csv_path, CSV_SCHEMA), month)
+    rows = rows.withColumn("delivery_id", F.lit(delivery_id))
+    staged = warehouse.publish(STAGED_LINES, rows, partitions=[delivery_id])
+    vault = Vault(warehouse, RETAIL)
+    vault.load(staged, load_ts, source, BadKeys.FAIL)
+    refresh_mart(vault, strict=True)
+    return warehouse.read(PROFIT_MART)

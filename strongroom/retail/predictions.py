@@ -58,12 +58,15 @@ def loss_risk(vault: VaultTables, staged: DataFrame) -> Prediction:
     offers = staged.where(F.col("report_period") > _latest_period(vault))
     offers = offers.groupBy(OFFER).agg(F.count("*").alias("staged_rows"), *outcomes)
     if 0 < losses < known:
-        cases = history.selectExpr("*", "stack(2, 1D, losses, 0D, known - losses) AS (label, weight)")
+        cases = history.selectExpr(
+            "*", "stack(2, 1D, losses, 0D, known - losses) AS (label, weight)"
+        )
         model = LogisticRegression(
             weightCol="weight", regParam=1 / known, standardization=False, maxIter=40, tol=1e-4
         )
         # A product tells less about a loss when the discount is unknown, so it is learnt apart.
-        levels = ["category, sub_category, discount IS NULL", "discount IS NULL", "segment", "ship_mode"]
+        product = "category, sub_category, discount IS NULL"
+        levels = [product, "discount IS NULL", "segment", "ship_mode"]
         tenths = "least(greatest(coalesce(discount, 0), 0), 1) * 10"
         scored = _fit_and_apply(model, cases, offers, levels, [tenths])
         scored = scored.withColumn("loss_probability", vector_to_array(F.col("probability"))[1])
@@ -153,7 +156,9 @@ def forecast_sales(vault: VaultTables) -> Prediction:
     """
     months = number_rows(vault.hub(CALENDAR), [], [F.desc("report_period")], "age")
     months = months.selectExpr(CALENDAR.hash_key, "age - 1 AS age")
-    links = vault.link_totals(F.count("*").alias("members"), *sums("sales"), where="sales IS NOT NULL")
+    links = vault.link_totals(
+        F.count("*").alias("members"), *sums("sales"), where="sales IS NOT NULL"
+    )
     history = (
         vault.resolve(links.join(months, CALENDAR.hash_key), LOCATION, how="inner")
         .groupBy("postal_code", "age")

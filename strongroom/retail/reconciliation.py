@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.measures import total_or_zero
 from strongroom.operators.combine import stacked
-from strongroom.operators.keys import first_per_key, has_null, keyed_rows
+from strongroom.operators.keys import has_null, keyed_rows
+from strongroom.operators.ranking import first_per_key
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.model import CALENDAR, RETAIL
 from strongroom.sources.scratch import materialize
@@ -37,7 +38,7 @@ def restatements(staged: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def reconcile(staged: DataFrame, deliveries: DataFrame, vault: VaultTables) -> DataFrame:
-    """Each link's latest delivery beside its active members, for the months that both sides hold."""
+    """Each link's latest delivery beside its active members, in the months that both sides hold."""
     link_hash, calendar = vault.model.link_hash, vault.hub(CALENDAR)
     in_vault_months = staged.join(calendar, "report_period", "left_semi")
     versions = (

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import (
+    AMOUNT_DISCOUNT,
     PROFIT_MEASURES,
     TOTAL,
     profit_sums,
@@ -38,7 +39,8 @@ def profit_cube(vault: VaultTables) -> DataFrame:
     slices = ["report_period", "category", "segment", "ship_mode"]
     figures = sums("members", *PROFIT_MEASURES)
     links = vault.link_totals(F.expr(MEMBERS), *profit_sums())
-    finest = vault.resolve(links, CALENDAR, PRODUCT, SEGMENT, SHIP_MODE).groupBy(slices).agg(*figures)
+    links = vault.resolve(links, CALENDAR, PRODUCT, SEGMENT, SHIP_MODE)
+    finest = links.groupBy(slices).agg(*figures)
     cube = finest.cube(slices).agg(F.grouping_id().cast("int").alias("rolled_up"), *figures)
     return cube.select("rolled_up", *slices, "members", *rounded_measures(TOTAL))
 
@@ -111,6 +113,49 @@ def loss_streaks(vault: VaultTables) -> DataFrame:
     )
 
 
+def profit_bridge(vault: VaultTables) -> DataFrame:
+    """Why each product's profit differs from the calendar month before.
+
+    ``volume_effect`` is what the change in units would have made at last month's profit per unit.
+    The effects of list price, discount and cost per unit make up the rest. Only members with all
+    measures and a list price count, and only months in which more units were sold than returned.
+    """
+    figures = ["quantity", "list_sales", *PROFIT_MEASURES]
+    links = vault.link_totals(
+        *sums("quantity"),
+        F.expr(f"sum(sales + {AMOUNT_DISCOUNT}) AS list_sales"),
+        *profit_sums(),
+        where="sales IS NOT NULL AND profit IS NOT NULL AND quantity IS NOT NULL AND discount < 1",
+    )
+    months = (
+        vault.resolve(links, PRODUCT, CALENDAR, how="inner")
+        .groupBy(*PRODUCT.columns, month_number("report_period").alias("month"))
+        .agg(*sums(*figures))
+        .where("quantity > 0")
+    )
+    before = F.lag(F.struct("month", *figures))
+    before = before.over(Window.partitionBy(PRODUCT.columns).orderBy("month"))
+    growth = ratio("quantity", "before.quantity")
+
+    def beyond_growth(name: str) -> Column:
+        return F.col(name) - F.col(f"before.{name}") * growth
+
+    return (
+        months.withColumn("before", before)
+        .where("before.month = month - 1")
+        .select(
+            *PRODUCT.columns,
+            month_start("month").alias("report_period"),
+            F.col("before.profit").cast(TOTAL).alias("previous_profit"),
+            (F.col("before.profit") * (growth - 1)).alias("volume_effect"),
+            beyond_growth("list_sales").alias("price_effect"),
+            (-beyond_growth("amount_discount")).alias("discount_effect"),
+            (-beyond_growth("cost_price")).alias("cost_effect"),
+            F.col("profit").cast(TOTAL),
+        )
+    )
+
+
 def top_loss_makers(vault: VaultTables, top: int = 10) -> DataFrame:
     """The pairs of postal code and product that lose most in each month and country."""
     within, offer = ["report_period", "country"], ["postal_code", *PRODUCT.columns]
@@ -233,7 +278,7 @@ def discount_sensitivity(vault: VaultTables) -> DataFrame:
         "intercept": "(y - x * try_divide(sxy, sxx)) / members",
         "r_squared": "try_divide(sxy * sxy, sxx * syy)",
     }
-    shown = (f"if(abs({value}) < {NEGLIGIBLE}, 0, {value}) AS {name}" for name, value in fit.items())
+    shown = (f"if(abs({sql}) < {NEGLIGIBLE}, 0, {sql}) AS {name}" for name, sql in fit.items())
     return spreads.selectExpr(*group, "members", *shown)
 
 

@@ -1,5 +1,8 @@
 """Estimates of how many keys, how heavy a key and how large a sale a load has to expect."""
 
+from fractions import Fraction
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ KEY_SUMMARIES = Table(
     CONTROL_LAYER, "key_summaries", "Sketches of the links and locations of each delivery and month"
 )
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-HOT_SHARE = 0.002
+HOT_SHARE = Fraction(1, 500)
 
 
 def key_summaries(staged: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def key_counts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def hot_links(staged: DataFrame, share: float = HOT_SHARE) -> DataFrame:
+def hot_links(staged: DataFrame, share: Fraction = HOT_SHARE) -> DataFrame:
     """The link hashes with at least ``share`` of the rows that have whole keys."""
     complete = staged.where(~has_null(RETAIL.key_columns))
     candidates, total = heavy_candidates(complete, _link_texts(), share)
@@ -53,7 +56,7 @@ def hot_links(staged: DataFrame, share: float = HOT_SHARE) -> DataFrame:
         keyed_rows(candidates.groupBy(RETAIL.key_columns).count(), RETAIL)
         .groupBy(RETAIL.link_hash)
         .agg(F.sum("count").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= share * total)
+        .where(F.col("estimated_rows") >= ceil(share * total))
         .withColumn("total_rows", F.lit(total).cast("long"))
     )
 
@@ -64,14 +67,14 @@ def sales_quantiles(vault: VaultTables) -> DataFrame:
     units = 10**MONEY.scale
     estimates = quantile_estimates(F.expr(f"CAST(sales * {units} AS BIGINT)"), QUANTILES.values())
     amounts = (
-        f"CAST(CAST(estimates[{n}] AS DECIMAL(20, 0)) / {units} AS {MONEY.simpleString()}) AS {name}"
+        F.expr(f"CAST(estimates[{n}] AS DECIMAL(20, 0)) / {units}").cast(MONEY).alias(name)
         for n, name in enumerate(QUANTILES)
     )
     return (
         vault.resolve(vault.active_members("sales IS NOT NULL"), CALENDAR, PRODUCT)
         .groupBy("report_period", "category")
         .agg(F.count("*").alias("members"), estimates.alias("estimates"))
-        .selectExpr("report_period", "category", "members", *amounts)
+        .select("report_period", "category", "members", *amounts)
     )
 
 

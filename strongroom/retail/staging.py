@@ -11,10 +11,18 @@ from strongroom.functions.measures import sums
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.combine import stacked
 from strongroom.operators.csv_lines import IS_ACCEPTED, IS_DATA, IS_REJECTED, parse_lines
-from strongroom.retail.model import CSV_SCHEMA, DELIVERY_ID, FILE_ID, LINE_NO, RAW_LINE, STAGED_SALES
+from strongroom.retail.model import (
+    CSV_SCHEMA,
+    DELIVERY_ID,
+    FILE_ID,
+    LINE_NO,
+    RAW_LINE,
+    STAGED_SALES,
+)
 from strongroom.session import run_together
 from strongroom.sources.csv_files import PART, list_parts, number_lines, scan_lines, with_position
-from strongroom.sources.records import from_records, to_records
+from strongroom.sources.records import from_records, partition_values, to_records
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
 
@@ -91,7 +99,7 @@ def stage_files(
         refused = []
         if strict:
             bad = tx.replace(REFUSED_LINES, lines.where(IS_REJECTED))
-            refused = sorted(row[0] for row in bad.select("delivery_id").distinct().collect())
+            refused = sorted(partition_values(bad, "delivery_id"))
             lines = lines.where(~F.col("delivery_id").isin(refused))
         write_lines(tx, lines, deliveries)
         done = (part for part in parts if part["delivery_id"] not in refused)
@@ -101,7 +109,7 @@ def stage_files(
 
 def parse_files(tx: Transaction, scanned: DataFrame) -> DataFrame:
     """Parse and number the lines of whole files, reading them once."""
-    return number_lines(tx.cache(parse_lines(with_position(scanned), CSV_SCHEMA)))
+    return number_lines(materialize(parse_lines(with_position(scanned), CSV_SCHEMA)))
 
 
 def write_lines(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:

@@ -54,11 +54,12 @@ def cluster_stores(vault: VaultTables, k: int = 5) -> tuple[DataFrame, DataFrame
 
 
 def _mixes(vault: VaultTables, categories: list[str]) -> DataFrame:
-    links = vault.resolve(vault.link_totals(*sums("sales"), where="sales > 0"), PRODUCT, how="inner")
+    links = vault.link_totals(*sums("sales"), where="sales > 0")
     # Whole numbers are exact as doubles, so equal mixes become equal points.
     share = "double(coalesce(by_category[name], 0) * 10000) / double(sales * 10000)"
     return (
-        links.groupBy("hk_location", "category")
+        vault.resolve(links, PRODUCT, how="inner")
+        .groupBy("hk_location", "category")
         .agg(total("sales").alias("sales"))
         .groupBy("hk_location")
         .agg(

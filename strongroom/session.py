@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,23 +10,29 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.strongroom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-SETTINGS = {
+# Results depend on these, so they are always set.
+REQUIRED_SETTINGS = {
     # Months, weeks and the end of time are defined in UTC.
     "spark.sql.session.timeZone": "UTC",
     # Other Parquet readers misread the year 9999 in the default INT96 encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lookup joins leave it to adaptive execution to split a hot key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+# Only speed depends on these, so a value that the session has already stays.
+PREFERRED_SETTINGS = {
+    # Lookup joins leave it to adaptive execution to split a hot key, whatever follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Hash keys have no useful order, so partitions measured to be this small aren't sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``SETTINGS`` to a running session. Opening a dataset or warehouse calls this."""
-    for key, value in SETTINGS.items():
+    """Apply the settings above to a running session. Opening a dataset or warehouse calls this."""
+    for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
@@ -46,5 +53,5 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(action) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in actions]
     return [future.result() for future in futures]

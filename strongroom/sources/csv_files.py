@@ -1,19 +1,32 @@
-"""Delivered CSV files as numbered lines. Files of any size are read in parallel splits.
+"""CSV files as typed rows or as numbered lines. Files of any size are read in parallel splits.
 
-A file lands as ``delivery_id=<n>/file_id=<n>.csv``. A large one may be sent in parts instead, one
-to a folder, as ``delivery_id=<n>/file_id=<n>/first_line=<n>/<any name>``.
+A delivered file lands as ``delivery_id=<n>/file_id=<n>.csv``. A large one may be sent in parts
+instead, one to a folder, as ``delivery_id=<n>/file_id=<n>/first_line=<n>/<any name>``.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
+from strongroom.operators.staging import conform_types
 from strongroom.sources.scratch import materialize
 
 PART = ["delivery_id", "file_id", "first_line"]
 PART_PATH = r"/delivery_id=(-?\d+)/file_id=(-?\d+)(?:\.[^/]+|/first_line=(-?\d+)/[^/]+)$"
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file or folder with headers, as the schema's columns in their order.
+
+    Any line or value that doesn't fit fails the job. To keep the good lines and report the others,
+    read the files with ``scan_lines`` instead.
+    """
+    texts = StructType([StructField(name, StringType()) for name in schema.names])
+    rows = spark.read.csv(path, schema=texts, header=True, escape='"', mode="FAILFAST")
+    return conform_types(rows, schema)
+
+
 def list_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``PART`` of every landed file, without reading any."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -29,7 +42,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 
 
 def with_position(lines: DataFrame) -> DataFrame:
-    """Record the order of ``scan_lines``. Persist the result before ``number_lines`` reads it."""
+    """Record the order of ``scan_lines``. Materialize the result for ``number_lines``."""
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
@@ -55,9 +68,10 @@ def _with_part(files: DataFrame) -> DataFrame:
     def number(group: int) -> str:
         return f"try_cast(regexp_extract(path, r'{PART_PATH}', {group}) AS BIGINT)"
 
+    misnamed = "raise_error('not named as a delivered file: ' || path)"
     return files.selectExpr(
         "*",
-        f"coalesce({number(1)}, raise_error('not named as a delivered file: ' || path)) AS delivery_id",
+        f"coalesce({number(1)}, {misnamed}) AS delivery_id",
         f"{number(2)} AS file_id",
         f"coalesce({number(3)}, 1) AS first_line",
     )

@@ -9,7 +9,7 @@ class FileSystem:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -37,3 +37,7 @@ class FileSystem:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{folder}/{name}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run made for its intermediate rows."""
+        self._fs.delete(self._path(folder), True)

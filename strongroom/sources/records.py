@@ -21,3 +21,8 @@ def to_records(rows: DataFrame) -> list[Record]:
 def from_records(spark: SparkSession, records: Iterable[Record], schema: StructType) -> DataFrame:
     table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def partition_values(rows: DataFrame, name: str) -> list[Any]:
+    """The distinct values of a partition column: one for each folder that the rows go to."""
+    return [record[name] for record in to_records(rows.select(name).distinct())]

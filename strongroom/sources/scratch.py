@@ -1,20 +1,27 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.sources.filesystem import FileSystem
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that unset; it is then given a temporary folder.
+    Only a session on a single machine may leave that unset; it is then given a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="strongroom-"))
         shared = context.getCheckpointDir()
@@ -29,4 +36,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``materialize`` made within it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            FileSystem(spark, path).remove(path)

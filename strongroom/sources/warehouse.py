@@ -1,13 +1,14 @@
 """A folder of Parquet tables in which changes to several tables appear together or not at all.
 
-Every write goes to a new folder, ``<layer>/<table>/write=<id>``. A transaction ends by adding one
-numbered manifest to ``_commits``, which lists the folders that make up each table, and readers
-open only those. Nothing is overwritten or removed, so a run may stop anywhere without harm.
+Spark writes the rows of every change to a new folder, ``<layer>/<table>/write=<id>``. A transaction
+ends by adding one numbered manifest to ``_commits``, which lists the folders that make up each
+table, and readers open only those. No table file is ever overwritten or removed, so a run may stop
+anywhere without harm.
 """
 
 import json
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 from uuid import uuid4
@@ -17,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from strongroom.session import configure
 from strongroom.sources.filesystem import FileSystem
+from strongroom.sources.scratch import scratch_scope
 from strongroom.sources.table import Table
 
 COMMITS = "_commits"
 # Spark's folder name for a null partition value. An unpartitioned table lies wholly in it.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Values of a table's partition column, or None for the whole table.
 type Partitions = Iterable[object] | None
 
 
@@ -49,7 +52,10 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """All tables of a warehouse as one commit left them."""
+    """All tables of a warehouse as one commit left them.
+
+    ``marks`` are named numbers that are committed with the rows, such as a stream's last batch.
+    """
 
     spark: SparkSession
     root: str
@@ -59,13 +65,26 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         """The table, or some of its partitions. A declared table is empty until it is written."""
-        if table.name in self.tables:
-            stored = self.tables[table.name]
-            return self.scan(table, StructType.fromJson(stored.schema), stored.folders_of(partitions))
+        if stored := self.tables.get(table.name):
+            schema = StructType.fromJson(stored.schema)
+            return self.scan(table, schema, stored.folders_of(partitions))
         if not table.columns:
             raise KeyError(f"table {table.name} has not been written to {self.root}")
         return self.scan(table, table.schema, [])
 
+    def declarations(self) -> list[Table]:
+        """Every table that the warehouse holds, with the columns that it was written with."""
+        return [
+            Table(
+                stored.layer,
+                name,
+                stored.description,
+                tuple(StructType.fromJson(stored.schema)),
+                stored.partition_by,
+            )
+            for name, stored in sorted(self.tables.items())
+        ]
+
     def has_files(self, table: Table, partitions: Partitions = None) -> bool:
         return table.name in self.tables and bool(self.tables[table.name].folders_of(partitions))
 
@@ -89,23 +108,17 @@ class Transaction:
     wrote, read back from their files.
     """
 
-    def __init__(self, warehouse: "Warehouse", cleanup: ExitStack):
+    def __init__(self, warehouse: "Warehouse"):
         self.spark = warehouse.spark
-        self.before = before = warehouse.snapshot()
-        self.version = before.version + 1
-        self.tables = dict(before.tables)
-        self.marks = dict(before.marks)
+        self.before = warehouse.snapshot()
+        self.version = self.before.version + 1
+        self.tables = dict(self.before.tables)
+        self.marks = dict(self.before.marks)
         self._warehouse = warehouse
-        self._cleanup = cleanup
 
     def read(self, table: Table, partitions: Partitions = None) -> DataFrame:
         return self.before.read(table, partitions)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Persist rows that several writes need, until the transaction ends."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
-
     def create(self, table: Table) -> None:
         """Register a declared table, unless it exists."""
         self.tables.setdefault(table.name, _entry(table, table.schema, {}))
@@ -114,7 +127,10 @@ class Transaction:
         return self.replace(table, rows, partitions=())
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
-        """Put the rows in place of the whole table, or of the named partitions."""
+        """Put the rows in place of the whole table, or of the named partitions.
+
+        Rows that fall into other partitions than the named ones are added to those.
+        """
         return self._swap(table, rows, lambda written: partitions)
 
     def replace_their_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -125,7 +141,7 @@ class Transaction:
         self, table: Table, rows: DataFrame, replaced: Callable[[Iterable[str]], Partitions]
     ) -> DataFrame:
         schema = (table.schema if table.columns else rows.schema).toNullable()
-        written = self._write(table, rows.to(schema))
+        written = self._warehouse.write_files(table, rows.to(schema))
         kept = {}
         if stored := self.tables.get(table.name):
             dropped = set(stored.folders_of(replaced(written.values())))
@@ -133,34 +149,14 @@ class Transaction:
         self.tables[table.name] = _entry(table, schema, kept | written)
         return self.before.scan(table, schema, list(written))
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        self._warehouse.before_write(table)
-        folder = f"write=w{uuid4().hex}"
-        path = f"{self.before.location(table)}/{folder}"
-        rows.write.parquet(path, partitionBy=table.partition_by)
-        if table.partition_by is None:
-            return {folder: NULL_PARTITION}
-        names = self._warehouse.files.names(path)
-        return {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in names}
-
 
 class Warehouse:
-    """The tables under ``root``, for any number of readers and one writer at a time.
-
-    ``before_write`` is told of each table that is about to be written, and can stop the
-    transaction by raising.
-    """
+    """The tables under ``root``, for any number of readers and one writer at a time."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        before_write: Callable[[Table], None] = lambda table: None,
-    ):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = str(root).rstrip("/")
         self.files = FileSystem(spark, self.root)
-        self.before_write = before_write
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; version 0 has no tables."""
@@ -175,20 +171,39 @@ class Warehouse:
         return self.snapshot().read(table, partitions)
 
     def publish(self, table: Table, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
-        """Replace one table, or some of its partitions, and return the table as read back."""
+        """Replace one table, or some of its partitions, and return the rows as read back."""
         with self.transaction() as tx:
-            tx.replace(table, rows, partitions)
-        return self.read(table)
+            return tx.replace(table, rows, partitions)
+
+    def register_views(self) -> None:
+        """Let Spark SQL query each table by its name, as of the latest commit."""
+        snapshot = self.snapshot()
+        for table in snapshot.declarations():
+            snapshot.read(table).createOrReplaceTempView(table.name)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the writes of the block if it ends without an error."""
-        with ExitStack() as cleanup:
-            tx = Transaction(self, cleanup)
+        """Commit the writes of the block if it ends without an error.
+
+        Rows that are materialized within the block last only until it ends.
+        """
+        with scratch_scope(self.spark):
+            tx = Transaction(self)
             yield tx
             if (tx.tables, tx.marks) != (tx.before.tables, tx.before.marks):
                 self._commit(tx)
 
+    def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks yet; return the new folders and their partitions."""
+        # The letter keeps Spark from taking an id like 1e999 for a number.
+        folder = f"write=w{uuid4().hex}"
+        path = f"{self.root}/{table.layer}/{table.name}/{folder}"
+        rows.write.parquet(path, partitionBy=table.partition_by)
+        if table.partition_by is None:
+            return {folder: NULL_PARTITION}
+        names = self.files.names(path)
+        return {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in names}
+
     def _commit(self, tx: Transaction) -> None:
         tables = {name: asdict(entry) for name, entry in tx.tables.items()}
         manifest = json.dumps({"version": tx.version, "tables": tables, "marks": tx.marks})

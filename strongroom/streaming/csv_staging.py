@@ -9,6 +9,7 @@ from strongroom.operators.csv_lines import parse_lines
 from strongroom.retail.model import CSV_SCHEMA
 from strongroom.retail.staging import parse_files, write_lines
 from strongroom.sources.csv_files import scan_lines
+from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Transaction, Warehouse
 from strongroom.streaming.sink import start_transactions
 
@@ -37,6 +38,6 @@ def stream_lines(
     """Stage lines that a shipper has numbered, and that may so arrive in any order and batching."""
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
-        write_lines(tx, tx.cache(parse_lines(batch, CSV_SCHEMA)), deliveries())
+        write_lines(tx, materialize(parse_lines(batch, CSV_SCHEMA)), deliveries())
 
     return start_transactions(lines, warehouse, "csv_lines", stage, every)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from strongroom.functions.measures import PROFIT_MEASURES, profit_sums, sums
+from strongroom.functions.measures import PROFIT_MEASURES, row_measures, sums
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS
-from strongroom.operators.keys import first_per_key, has_null
+from strongroom.operators.keys import has_null
+from strongroom.operators.ranking import first_per_key
 from strongroom.operators.staging import stamp_deliveries
-from strongroom.retail.mart import GRAIN, PROFIT_MART, mart_rows
+from strongroom.retail.mart import PROFIT_MART, mart_rows
 from strongroom.retail.model import RETAIL
 from strongroom.session import run_together
+from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
 from strongroom.streaming.sink import start_transactions
@@ -56,17 +58,16 @@ def stream_mart(
 
 
 def _upsert(tx: Transaction, rows: DataFrame) -> None:
-    version = [*RETAIL.key_columns, "s_load_dts"]
-    arrived = tx.cache(rows.groupBy(version).agg(*profit_sums()))
-    months = [row.report_period for row in arrived.select("report_period").distinct().collect()]
+    """Fold the rows into ``LATEST_TOTALS``, and replace the months of the mart that they touch."""
+    months = partition_values(rows, "report_period")
     if not months:
         return
-    # One shuffle by the mart's grain serves the merge, the choice of the newest and the mart.
-    both = tx.read(LATEST_TOTALS, months).unionByName(arrived).repartition(*GRAIN)
-    versions = both.groupBy(version).agg(*sums(*PROFIT_MEASURES))
-    latest = tx.cache(first_per_key(versions, RETAIL.key_columns, F.desc("s_load_dts")))
-    writes = (
-        partial(tx.replace, table, result.hint("rebalance", "report_period"), months)
-        for table, result in ((LATEST_TOTALS, latest), (PROFIT_MART, mart_rows(latest)))
+    stored = tx.read(LATEST_TOTALS, months)
+    versions = (
+        stored.unionByName(rows.withColumns(row_measures()).select(stored.columns))
+        .groupBy(*RETAIL.key_columns, "s_load_dts")
+        .agg(*sums(*PROFIT_MEASURES))
     )
-    run_together(tx.spark, writes)
+    latest = first_per_key(versions, RETAIL.key_columns, F.desc("s_load_dts"))
+    latest = tx.replace(LATEST_TOTALS, latest.hint("rebalance", "report_period"), months)
+    tx.replace(PROFIT_MART, mart_rows(latest).hint("rebalance", "report_period"), months)

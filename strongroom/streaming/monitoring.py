@@ -1,14 +1,19 @@
 """Weekly control totals of the incoming feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampType
 
+from strongroom.functions.measures import sums
 from strongroom.functions.times import month_number
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.keys import has_null
+from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.model import RETAIL
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.sink import start_batches
@@ -32,25 +37,38 @@ WEEKLY_TOTALS = Table(
 
 
 def stream_weekly_totals(
-    staged: DataFrame, deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
+    staged: DataFrame,
+    deliveries: Callable[[], DataFrame],
+    warehouse: Warehouse,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``WEEKLY_TOTALS`` current for the rows of listed deliveries.
+    """Keep ``WEEKLY_TOTALS`` current for the rows of the deliveries that ``deliveries`` lists.
 
-    The state is one row per week and source, so it needs no watermark and no row is ever too late.
+    The state is one row per delivery and month, so it needs no watermark and no row is ever too
+    late. It meets the current list after each batch, so a delivery may be listed after its rows.
     """
-    delay = month_number("load_ts") - month_number("report_period")
-    totals = (
-        staged.join(deliveries.select("delivery_id", "load_ts", "load_source"), "delivery_id")
-        .groupBy(F.date_trunc("week", "load_ts").alias("week_start"), "load_source")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(has_null(RETAIL.key_columns)).alias("null_key_rows"),
-            F.count_if(delay >= LATE_AFTER_MONTHS).alias("late_rows"),
-            F.sum("sales").alias("sales"),
-        )
+    totals = staged.groupBy("delivery_id", "report_period").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(has_null(RETAIL.key_columns)).alias("null_key_rows"),
+        F.sum("sales").alias("sales"),
     )
 
-    def publish(weeks: DataFrame, _: int) -> None:
-        warehouse.publish(WEEKLY_TOTALS, weeks)
+    def publish(state: DataFrame, _: int) -> None:
+        with warehouse.transaction() as tx:
+            # Spark saves only the state that is read, and a join to an empty list would read none.
+            stamped = stamp_deliveries(materialize(state), deliveries())
+            tx.replace(WEEKLY_TOTALS, _by_week(stamped))
 
     return start_batches(totals, warehouse, WEEKLY_TOTALS.name, publish, every, "complete")
+
+
+def _by_week(totals: DataFrame) -> DataFrame:
+    is_late = month_number("s_load_dts") - month_number("report_period") >= LATE_AFTER_MONTHS
+    return (
+        totals.withColumn("late_rows", F.when(is_late, F.col("row_count")).otherwise(0))
+        .groupBy(
+            F.date_trunc("week", "s_load_dts").alias("week_start"),
+            F.col("s_load_source").alias("load_source"),
+        )
+        .agg(*sums("row_count", "null_key_rows", "late_rows", "sales"))
+    )

@@ -55,12 +55,18 @@ def start_transactions(
 
     The batch's number is committed with its rows, so a batch that Spark replays is skipped.
     """
-    mark = f"stream_{name}"
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as tx:
-            if batch_id > tx.marks.get(mark, -1):
+            if is_first_attempt(tx, name, batch_id):
                 write(tx, batch)
-                tx.marks[mark] = batch_id
 
     return start_batches(stream, warehouse, name, write_once, every)
+
+
+def is_first_attempt(tx: Transaction, stream: str, batch_id: int) -> bool:
+    """Whether no commit has recorded this batch of the stream yet. This transaction's will."""
+    mark = f"stream_{stream}"
+    recorded = tx.marks.get(mark, -1)
+    tx.marks[mark] = max(recorded, batch_id)
+    return batch_id > recorded

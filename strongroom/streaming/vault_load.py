@@ -4,20 +4,23 @@ from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, VaultModel
-from strongroom.operators.keys import absent_rows, keyed_rows
-from strongroom.sources.scratch import materialize
+from strongroom.operators.keys import absent_rows, keyed_rows, with_shard
+from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
-from strongroom.streaming.sink import start_batches, start_transactions
+from strongroom.streaming.sink import is_first_attempt, start_batches, start_transactions
+from strongroom.vault.intake import shards_of
 from strongroom.vault.loader import BadKeys, Vault
-from strongroom.vault.merge import with_shard
+from strongroom.vault.merge import by_shard
+from strongroom.vault.tables import VaultTables
 
 
-class SplitDeliveryError(RuntimeError):
-    """More rows arrived for a delivery that has been loaded."""
+class ArrivalError(RuntimeError):
+    """Rows arrived for a delivery that isn't listed, or that has been loaded without them."""
 
 
 def stream_deliveries(
@@ -27,20 +30,31 @@ def stream_deliveries(
     bad_keys: BadKeys = BadKeys.REJECT_DELIVERY,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Load a stream of deliveries that land whole, listed and in ``load_ts`` order.
+    """Load a stream of deliveries that land whole and in ``load_ts`` order.
 
-    ``deliveries`` reads their current list. A batch may hold several deliveries; each is a load of
-    its own. The load log is the only state, and makes a replayed batch do nothing.
+    A batch may hold several deliveries; each is a load of its own, and the load log makes a
+    replayed one do nothing. ``deliveries`` reads their current list. Rows of an unlisted delivery
+    stop the stream, which reads them again once it is restarted.
     """
+    name = f"load_{vault.model.link.name}"
 
-    def load(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.groupBy("delivery_id").count())
-        logged = vault.log().selectExpr("load_id AS delivery_id", "staged_rows")
-        if split := arrived.join(logged, "delivery_id").where("count != staged_rows").first():
-            raise SplitDeliveryError(f"delivery {split.delivery_id} did not arrive whole")
-        vault.load_deliveries(batch, deliveries().join(arrived, "delivery_id", "left_semi"), bad_keys)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        arrived = partition_values(batch, "delivery_id")
+        listed = deliveries().where(F.col("delivery_id").isin(arrived))
+        # Only a batch that has been admitted before may find its deliveries in the log.
+        with vault.warehouse.transaction() as tx:
+            if is_first_attempt(tx, name, batch_id):
+                _admit(arrived, listed, vault.log())
+        vault.load_deliveries(batch, listed, bad_keys)
 
-    return start_batches(staged, vault.warehouse, f"load_{vault.model.link.name}", load, every)
+    return start_batches(staged, vault.warehouse, name, load, every)
+
+
+def _admit(arrived: list[int], listed: DataFrame, log: DataFrame) -> None:
+    if unlisted := set(arrived) - {row.delivery_id for row in listed.collect()}:
+        raise ArrivalError(f"delivery {min(unlisted)} is not listed")
+    if loaded := log.where(F.col("load_id").isin(arrived)).first():
+        raise ArrivalError(f"delivery {loaded.load_id} did not arrive whole")
 
 
 def new_links_table(model: VaultModel) -> Table:
@@ -57,23 +71,25 @@ def new_links_table(model: VaultModel) -> Table:
 
 def stream_new_links(
     staged: DataFrame,
-    link: DataFrame,
-    model: VaultModel,
+    vault: Callable[[], VaultTables],
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each streamed link hash that ``link`` lacks to ``new_links_table``, once ever.
+    """Append each streamed link hash that the vault lacks to ``new_links_table``, once ever.
 
-    The table itself remembers what was emitted. Streaming deduplication would keep the same hashes
-    in state for ever, and send every row of a hot link to one task.
+    ``vault`` reads the current tables. The output itself remembers what was emitted, and a batch
+    is compared only with the shards that it touches. Streaming deduplication would keep the same
+    hashes in state for ever, and send every row of a hot link to one task.
     """
-    table = new_links_table(model)
+    model = vault().model
+    table, link_hash = new_links_table(model), model.link_hash
 
     def emit(tx: Transaction, batch: DataFrame) -> None:
+        shards = shards_of(batch, model)
         keys = with_shard(keyed_rows(batch.select(model.key_columns).distinct(), model), model)
-        keys = tx.cache(keys.select(*dict.fromkeys([*table.schema.names, "shard"])))
-        shards = [row.shard for row in keys.select("shard").distinct().collect()]
-        known = link.select(model.link_hash).union(tx.read(table, shards).select(model.link_hash))
-        tx.append(table, absent_rows(keys, known, model.link_hash, "shard").hint("rebalance", "shard"))
+        stored, emitted = vault().in_shards(shards).link, tx.read(table, shards)
+        known = stored.select(link_hash).union(emitted.select(link_hash))
+        new_links = absent_rows(keys.select(table.schema.names), known, link_hash, link_hash)
+        tx.append(table, by_shard(new_links, shards))
 
     return start_transactions(staged, warehouse, table.name, emit, every)

@@ -12,7 +12,8 @@ from strongroom.model import LOAD_COLUMNS
 from strongroom.operators.combine import stacked
 from strongroom.operators.constraints import KeyCheck
 from strongroom.operators.intervals import overlapping_pairs
-from strongroom.operators.keys import hub_keys, hub_references, with_expected_link_hash
+from strongroom.operators.keys import has_null, hub_references, with_expected_link_hash
+from strongroom.operators.ranking import number_rows
 from strongroom.vault.tables import VaultTables
 
 
@@ -50,7 +51,13 @@ def hash_collisions(vault: VaultTables, staged: DataFrame) -> DataFrame:
     found = []
     for hub in vault.model.composite_hubs:
         key = [hub.hash_key, *hub.columns]
-        offered = hub_keys(staged, vault.model, hub).selectExpr(*key, "false AS stored", "count")
+        offered = (
+            staged.where(~has_null(hub.columns))
+            .groupBy(hub.columns)
+            .count()
+            .withColumn(hub.hash_key, F.unhex(vault.model.hashing.key_hex(hub.columns)))
+            .selectExpr(*key, "false AS stored", "count")
+        )
         found.append(
             offered.union(vault.hub(hub).selectExpr(*key, "true", "0L"))
             .groupBy(*key)
@@ -120,6 +127,19 @@ def wrong_hashes(vault: VaultTables) -> DataFrame:
     return stacked(found)
 
 
+def misnumbered_members(vault: VaultTables) -> DataFrame:
+    """The members whose ``sub_id`` isn't the one that a load of their version's rows would give.
+
+    A gap shows where a legacy reload left members out. Delivering exactly the stored rows of such
+    a link again counts as a change.
+    """
+    model = vault.model
+    members = vault.satellite.select(*model.member_key, *model.payload, "is_active")
+    order = [*map(F.asc_nulls_last, model.payload), "sub_id"]
+    numbered = number_rows(members, [model.link_hash, "valid_from"], order, "expected_sub_id")
+    return numbered.where("sub_id != expected_sub_id").drop(*model.payload)
+
+
 def validity_overlaps(vault: VaultTables) -> DataFrame:
     """The pairs of rows of one member position that are valid at the same time."""
     position = [vault.model.link_hash, "sub_id"]

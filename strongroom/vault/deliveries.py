@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import bag_fingerprint, hash_diff, set_fingerprint
+from strongroom.functions.hashing import bag_fingerprint, hash_diff, row_hash, set_fingerprint
 from strongroom.model import VaultModel
 from strongroom.operators.keys import keyed_rows
 from strongroom.sources.scratch import materialize
@@ -89,15 +89,20 @@ def change_feed(staged: DataFrame, deliveries: DataFrame, model: VaultModel) ->
 
 
 def resends(staged: DataFrame, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each delivery with rows, the earliest one before it with the same rows equally often."""
+    """For each delivery with rows, the earliest one before it with the same rows equally often.
+
+    Rows are shuffled as 128-bit hashes, which tell them apart as surely as the vault's keys do.
+    """
+    halves = {"low": row_hash(columns, seed=1), "high": row_hash(columns, seed=2)}
     contents = (
-        staged.groupBy("delivery_id", *columns)
+        staged.withColumns(halves)
+        .groupBy("delivery_id", *halves)
         .count()
         .groupBy("delivery_id")
         .agg(
             F.sum("count").alias("staged_rows"),
             F.count("*").alias("distinct_rows"),
-            set_fingerprint([*columns, "count"]).alias("content"),
+            set_fingerprint([*halves, "count"]).alias("content"),
         )
         .join(deliveries.select("delivery_id", "load_ts"), "delivery_id")
     )

@@ -1,39 +1,38 @@
 """Loading staged rows into a vault: validated first, all-or-nothing, logged and safe to rerun."""
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from strongroom.functions.hashing import key_text
-from strongroom.functions.times import instant
-from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, Hub, VaultModel
-from strongroom.operators.keys import keyed_rows, with_expected_link_hash, with_hash_keys
+from strongroom.functions.times import as_utc, micros
+from strongroom.model import VaultModel
+from strongroom.operators.keys import with_expected_link_hash, with_shard
 from strongroom.session import run_together
 from strongroom.sources.records import Record, from_records, to_records
-from strongroom.sources.table import Table, column
+from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
-from strongroom.vault import merge
-from strongroom.vault.quarantine import (
-    HASH_COLLISION,
-    NULL_KEY,
-    ambiguous_hashes,
-    quarantine_table,
-    with_reason,
+from strongroom.vault.intake import Intake
+from strongroom.vault.load_log import (
+    LOAD_SCHEMA,
+    REWRITTEN,
+    Counts,
+    latest_load_mark,
+    log_loads,
+    log_table,
 )
+from strongroom.vault.merge import by_shard, merge_hubs, merge_link, merge_satellite
+from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
 from strongroom.vault.tables import VaultTables
 
-DELIVERIES_PER_COMMIT = 64
-# Marks the last commit that changed the vault in another way than by a logged load.
-REWRITTEN = "vault_rewritten"
+logger = logging.getLogger(__name__)
 
-LOAD_SCHEMA = StructType([column("load_id", LongType(), "The loaded delivery"), *LOAD_FIELDS])
-ROW_COUNTERS = {NULL_KEY: "null_key_rows", HASH_COLLISION: "collision_rows", None: "loaded_rows"}
+DELIVERIES_PER_COMMIT = 64
 
 
 class BadKeys(Enum):
@@ -57,22 +56,6 @@ class LoadOrderError(ValueError):
     """A load isn't later than those already in the vault, so it would corrupt their history."""
 
 
-def log_table(model: VaultModel) -> Table:
-    counters = (column(name, LongType(), comment) for name, comment in _counters(model).items())
-    return Table(
-        CONTROL_LAYER,
-        f"load_log_{model.link.name}",
-        "Finished loads and what each one changed",
-        (
-            *LOAD_SCHEMA,
-            column("status", StringType(), "loaded, rejected or empty"),
-            *counters,
-            column("shard_keys", ArrayType(StringType()), "Keys of the sharding hub it loaded"),
-            column("commit", LongType(), "The warehouse version that made the load visible"),
-        ),
-    )
-
-
 class Vault:
     """One model's tables in a warehouse."""
 
@@ -85,39 +68,22 @@ class Vault:
         return VaultTables(self.model, self.warehouse.snapshot().read)
 
     def log(self) -> DataFrame:
+        """One row for each finished load, with what it changed."""
         return self.warehouse.read(log_table(self.model))
 
     def create(self) -> None:
         """Register the typed, described tables. Those that exist are left as they are."""
         with self.warehouse.transaction() as tx:
-            for table in (*self.model.tables, log_table(self.model)):
-                tx.create(table)
-
-    def import_tables(self, source: VaultTables, only: Sequence[Table] | None = None) -> None:
-        """Replace all tables, or ``only`` some, by copies of an existing vault's."""
-        model = self.model
-        copies = {table: source.read(table) for table in only or model.tables}
-        if model.shard_by is not None and model.link_table in copies:
-            # An edited link row may name another shard than deliveries of its hash go to.
-            link = merge.with_shard(with_expected_link_hash(source.link, model, "_due"), model)
-            link = link.withColumn("shard", F.expr(f"if({model.link_hash} = _due, shard, NULL)"))
-            copies[model.link_table] = link.hint("rebalance", "shard")
-            if model.satellite_table in copies:
-                shards = link.select(model.link_hash, "shard")
-                members = source.satellite.join(shards, model.link_hash, "left")
-                copies[model.satellite_table] = members.hint("rebalance", "shard")
-        with self.warehouse.transaction() as tx:
-            run_together(tx.spark, (partial(tx.replace, *copy) for copy in copies.items()))
-            tx.marks[REWRITTEN] = tx.version
+            self._create(tx)
 
     def load(
         self, rows: DataFrame, load_ts: datetime, source: str, bad_keys: BadKeys = BadKeys.FAIL
     ) -> None:
         """Load all rows as one load, known by its time. A rerun does nothing."""
-        self.model.check_source(rows.schema)
-        load_id = F.unix_micros(instant(load_ts))
-        loads = rows.sparkSession.range(1).select(load_id, instant(load_ts), F.lit(source))
-        self._load_pending(rows.withColumn("load_id", load_id), loads, bad_keys)
+        load = {"load_id": micros(load_ts), "s_load_dts": as_utc(load_ts), "s_load_source": source}
+        loads = from_records(rows.sparkSession, [load], LOAD_SCHEMA)
+        rows = rows.withColumn("load_id", F.lit(load["load_id"]).cast("long"))
+        self._load_pending(rows, loads, bad_keys, DELIVERIES_PER_COMMIT)
 
     def load_deliveries(
         self,
@@ -131,157 +97,104 @@ class Vault:
         Up to ``per_commit`` deliveries are merged in one pass and become visible together, so a
         backlog costs one shuffle of its rows and not one of the vault for each delivery.
         """
-        self.model.check_source(staged.schema)
-        loads = deliveries.select("delivery_id", "load_ts", "load_source")
-        self._load_pending(
-            staged.withColumn("load_id", F.col("delivery_id")), loads, bad_keys, per_commit
-        )
+        loads = deliveries.select("delivery_id", "load_ts", "load_source").toDF(*LOAD_SCHEMA.names)
+        rows = staged.withColumn("load_id", F.col("delivery_id"))
+        self._load_pending(rows, loads, bad_keys, per_commit)
+
+    def import_tables(self, source: VaultTables, only: Sequence[Table] | None = None) -> None:
+        """Replace all tables, or ``only`` some, by copies of an existing vault's."""
+        model = self.model
+        copies = {table: source.read(table) for table in only or model.tables}
+        if model.shard_by is not None and model.link_table in copies:
+            # An edited link row may name another shard than deliveries of its hash go to.
+            link = with_shard(with_expected_link_hash(source.link, model, "_due"), model)
+            link = link.withColumn("shard", F.expr(f"if({model.link_hash} = _due, shard, NULL)"))
+            copies[model.link_table] = by_shard(link)
+            if model.satellite_table in copies:
+                shards = link.select(model.link_hash, "shard")
+                members = source.satellite.join(shards, model.link_hash, "left")
+                copies[model.satellite_table] = by_shard(members)
+        self.overwrite(copies)
+
+    def overwrite(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace whole tables in one commit, as a migration does.
+
+        Marts are built anew afterwards, and further loads must be later than the new satellite's.
+        """
+        satellite = self.model.satellite_table
+        with self.warehouse.transaction() as tx:
+            actions = [partial(tx.replace, table, rows) for table, rows in contents.items()]
+            written = dict(zip(contents, run_together(tx.spark, actions), strict=True))
+            tx.marks[REWRITTEN] = tx.version
+            if satellite in written:
+                times = written[satellite].selectExpr("unix_micros(s_load_dts) AS micros")
+                tx.marks.pop(latest_load_mark(self.model), None)
+                if latest := times.orderBy(F.desc("micros")).first():
+                    tx.marks[latest_load_mark(self.model)] = latest.micros
+
+    def _create(self, tx: Transaction) -> None:
+        for table in (*self.model.tables, log_table(self.model)):
+            tx.create(table)
 
     def _load_pending(
-        self,
-        rows: DataFrame,
-        loads: DataFrame,
-        bad_keys: BadKeys,
-        per_commit: int = DELIVERIES_PER_COMMIT,
+        self, rows: DataFrame, loads: DataFrame, bad_keys: BadKeys, per_commit: int
     ) -> None:
-        loads = loads.toDF(*LOAD_SCHEMA.names)
+        self.model.check_source(rows.schema)
         while True:
             with self.warehouse.transaction() as tx:
                 pending = loads.join(tx.read(log_table(self.model)), "load_id", "left_anti")
                 batch = to_records(pending.orderBy("s_load_dts").limit(per_commit))
                 if batch:
-                    self._check_order(tx, [load["s_load_dts"] for load in batch])
-                    _Batch(tx, self.model, rows, batch, bad_keys).run()
+                    self._load_batch(tx, rows, batch, bad_keys)
             if len(batch) < per_commit:
                 return
 
-    def _check_order(self, tx: Transaction, times: list[datetime]) -> None:
+    def _load_batch(
+        self, tx: Transaction, rows: DataFrame, loads: list[Record], bad_keys: BadKeys
+    ) -> None:
+        """Validate, merge and log some loads, which are given in the order of their times."""
+        self._advance_clock(tx, [load["s_load_dts"] for load in loads])
+        self._create(tx)
+        rows = rows.where(F.col("load_id").isin([load["load_id"] for load in loads]))
+        # The broadcast has one row for each load of this commit.
+        rows = rows.join(F.broadcast(from_records(tx.spark, loads, LOAD_SCHEMA)), "load_id")
+        ambiguous = ambiguous_keys(tx, self.model, rows) if bad_keys is BadKeys.QUARANTINE else None
+        intake = Intake.screen(self.model, rows, ambiguous)
+
+        faulty = intake.faulty_loads
+        if faulty and bad_keys is BadKeys.FAIL:
+            raise NullKeyError(f"null key columns in the load of {min(faulty)}")
+        rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else set()
+        changes = self._write(tx, intake.without(rejected))
+        log_loads(tx, loads, intake, rejected, changes)
+        logger.info("merged %d loads, of which %d had bad keys", len(loads), len(faulty))
+
+    def _advance_clock(self, tx: Transaction, times: list[datetime]) -> None:
+        mark = latest_load_mark(self.model)
         if len(set(times)) < len(times):
             raise LoadOrderError("two loads have the same time")
-        log = log_table(self.model)
-        if tx.before.has_files(log):
-            if not tx.read(log).where(F.col("s_load_dts") >= instant(times[0])).isEmpty():
-                raise LoadOrderError(f"the vault already has a load at or after {times[0]}")
+        if mark in tx.marks and tx.marks[mark] >= micros(times[0]):
+            raise LoadOrderError(f"the vault already has a load at or after {times[0]}")
+        tx.marks[mark] = micros(times[-1])
 
+    def _write(self, tx: Transaction, intake: Intake) -> Counts:
+        """Write all tables at once. No table's new rows depend on another's.
 
-class _Batch:
-    """Some loads that are validated, merged and logged in one transaction."""
+        Hubs and link read only the key columns, which Parquet holds as small dictionary codes.
+        Reading them again costs less than writing out a hashed copy of the rows to share.
+        """
 
-    def __init__(
-        self,
-        tx: Transaction,
-        model: VaultModel,
-        rows: DataFrame,
-        loads: list[Record],
-        bad_keys: BadKeys,
-    ):
-        self.tx, self.model, self.loads, self.bad_keys = tx, model, loads, bad_keys
-        # One row for each load of the commit.
-        stamps = F.broadcast(from_records(tx.spark, loads, LOAD_SCHEMA))
-        rows = rows.where(F.col("load_id").isin([load["load_id"] for load in loads]))
-        self.rows = rows.join(stamps, "load_id")
-        keys = tx.cache(merge.key_combinations(self.rows, model))
-        self.ambiguous = None
-        if bad_keys is BadKeys.QUARANTINE:
-            self.ambiguous = ambiguous_hashes(tx, model, keys)
-        self.keys = with_reason(keys, model, self.ambiguous)
-        self.counts: dict[datetime, Counter] = {load["s_load_dts"]: Counter() for load in loads}
-
-    def run(self) -> None:
-        parts = self._parts()
-        faulty = {part["s_load_dts"] for part in parts if part["reason"]}
-        if faulty and self.bad_keys is BadKeys.FAIL:
-            raise NullKeyError(f"null key columns in the load of {min(faulty)}")
-        rejected = faulty if self.bad_keys is BadKeys.REJECT_DELIVERY else set()
-        parts = [part for part in parts if part["reason"] or part["s_load_dts"] not in rejected]
-        for part in parts:
-            self.counts[part["s_load_dts"]][ROW_COUNTERS[part["reason"]]] += part["rows"]
-
-        sound = [part for part in parts if not part["reason"]]
-        writes = self._merges(sound) if sound else []
-        if self.bad_keys in (BadKeys.SET_ASIDE, BadKeys.QUARANTINE):
-            writes.append(partial(self._quarantine, faulty))
-        run_together(self.tx.spark, writes)
-        self._log(sound, rejected)
-
-    def _parts(self) -> list[Record]:
-        """Count rows by load, shard and reason: a few records for each partition to be written."""
-        hub = self.model.shard_by
-        shard_key = key_text(hub.columns) if hub else F.col("shard")
-        parts = to_records(
-            self.keys.groupBy("s_load_dts", "reason", "shard", shard_key.alias("shard_key")).agg(
-                F.sum("count").alias("rows")
-            )
-        )
-        for part in parts:
-            self.counts[part["s_load_dts"]]["staged_rows"] += part["rows"]
-        return parts
-
-    def _merges(self, sound: list[Record]) -> list:
-        shards = [part["shard"] for part in sound]
-        accepted = F.col("s_load_dts").isin({part["s_load_dts"] for part in sound})
-        is_loaded = accepted & F.expr("reason IS NULL")
-        keys = self.keys.where(is_loaded)
-        rows = with_reason(keyed_rows(self.rows, self.model), self.model, self.ambiguous)
-        return [
-            partial(self._merge_satellite, rows.where(is_loaded), keys, shards),
-            partial(self._merge_link, keys, shards),
-            *(partial(self._merge_hub, hub, keys) for hub in self.model.hubs),
-            partial(merge.report_collisions, self.tx, dict.fromkeys(self.model.composite_hubs, keys)),
-        ]
-
-    def _merge_hub(self, hub: Hub, keys: DataFrame) -> None:
-        self._count(merge.merge_hub(self.tx, hub, keys), {f"{hub.table.name}_added": "1"})
-
-    def _merge_link(self, keys: DataFrame, shards: list[str | None]) -> None:
-        self._count(merge.merge_link(self.tx, self.model, keys, shards), {"links_added": "1"})
-
-    def _merge_satellite(self, rows: DataFrame, keys: DataFrame, shards: list[str | None]) -> None:
-        changes = merge.merge_satellite(self.tx, self.model, rows, keys, shards)
-        self._count(changes, {"members_added": "added", "members_closed": "closed"})
-
-    def _count(self, rows: DataFrame, terms: dict[str, str]) -> None:
-        totals = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-        for record in to_records(rows.groupBy("s_load_dts").agg(*totals)):
-            self.counts[record.pop("s_load_dts")].update(record)
-
-    def _quarantine(self, faulty: set[datetime]) -> None:
-        rows = with_hash_keys(self.rows.where(F.col("s_load_dts").isin(faulty)), self.model)
-        held = with_reason(rows, self.model, self.ambiguous).where("reason IS NOT NULL")
-        self.tx.append(quarantine_table(self.model), held.select(*self.rows.columns, "reason"))
-
-    def _log(self, sound: list[Record], rejected: set[datetime]) -> None:
-        shard_keys = defaultdict(list)
-        for part in sound if self.model.shard_by else ():
-            shard_keys[part["s_load_dts"]].append(part["shard_key"])
-
-        def entry(load: Record) -> Record:
-            time = load["s_load_dts"]
-            counts = {name: self.counts[time][name] for name in _counters(self.model)}
-            status = "loaded" if counts["staged_rows"] else "empty"
-            return {
-                **load,
-                **counts,
-                "status": "rejected" if time in rejected else status,
-                "shard_keys": sorted(shard_keys[time]),
-                "commit": self.tx.version,
-            }
-
-        log = log_table(self.model)
-        entries = from_records(self.tx.spark, map(entry, self.loads), log.schema)
-        self.tx.append(log, entries.coalesce(1))
-        for table in self.model.tables:
-            self.tx.create(table)
-
-
-def _counters(model: VaultModel) -> dict[str, str]:
-    return {
-        "staged_rows": "Rows that the load was given",
-        "null_key_rows": "Rows with a null key column",
-        "collision_rows": "Rows quarantined for an ambiguous hash",
-        "loaded_rows": "Rows that were merged into the vault",
-        **{f"{hub.table.name}_added": f"New rows of {hub.table.name}" for hub in model.hubs},
-        "links_added": "New rows of the link",
-        "members_added": "New rows of the satellite",
-        "members_closed": "Members that the load replaced",
-    }
+        def set_aside() -> Counts:
+            tx.append(quarantine_table(self.model), intake.held_rows)
+            return Counter()
+
+        writes = []
+        if intake.sound_portions:
+            writes += [
+                partial(merge_satellite, tx, intake),
+                partial(merge_link, tx, intake),
+                partial(merge_hubs, tx, self.model, intake.sound_rows, self.model.hubs),
+            ]
+        if intake.faulty_loads:
+            writes.append(set_aside)
+        return sum(run_together(tx.spark, writes), Counter())

@@ -1,40 +1,22 @@
-"""Rolling a vault back, archiving its old history and moving it to other hash keys."""
+"""Changing a vault's history: undoing loads, ending overlaps and archiving what closed long ago."""
 
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
-
-from strongroom.functions.hashing import SHA256, HashScheme
-from strongroom.functions.times import END_OF_TIME, instant
-from strongroom.model import CONTROL_LAYER, VaultModel
-from strongroom.operators.combine import stacked
-from strongroom.operators.keys import with_expected_link_hash
-from strongroom.operators.satellite import with_next_version
+
+from strongroom.functions.times import END_OF_TIME, instant, micros
+from strongroom.model import VaultModel
+from strongroom.operators.satellite import close_members, with_next_version
 from strongroom.session import run_together
-from strongroom.sources.scratch import materialize
-from strongroom.sources.table import Table, column
-from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.loader import REWRITTEN, Vault, log_table
-from strongroom.vault.merge import HASH_COLLISIONS, with_shard
+from strongroom.sources.records import partition_values
+from strongroom.sources.table import Table
+from strongroom.vault.load_log import REWRITTEN, latest_load_mark, log_table
+from strongroom.vault.loader import Vault
+from strongroom.vault.merge import HASH_COLLISIONS, by_shard
 from strongroom.vault.quarantine import quarantine_table
-from strongroom.vault.tables import VaultTables
-
-KEY_MAP = Table(
-    CONTROL_LAYER,
-    "key_map",
-    "The new hash of every hub and link row of the vault that was rekeyed",
-    (
-        column("table_name", StringType(), "The hub or link"),
-        column("old_hash", BinaryType(), "The row's hash before"),
-        column("new_hash", BinaryType(), "Its hash now; null for a link that lacks a hub row"),
-    ),
-)
-UNKEYED_LINKS = Table(CONTROL_LAYER, "unkeyed_links", "Links that got no new key, as they were")
-UNKEYED_MEMBERS = Table(CONTROL_LAYER, "unkeyed_members", "Members that got no new key, as they were")
 
 
 def archive_table(model: VaultModel) -> Table:
@@ -48,39 +30,61 @@ def roll_back(vault: Vault, cutoff: datetime) -> None:
     The loads also leave the log and the quarantine, so their deliveries can be loaded again.
     Archived members that the cutoff affects return to the satellite first.
     """
-    model, satellite, archive = vault.model, vault.model.satellite_table, archive_table(vault.model)
+    model = vault.model
+    satellite, archive = model.satellite_table, archive_table(model)
+    stamped = [*model.tables, archive, log_table(model), quarantine_table(model), HASH_COLLISIONS]
     remains = F.col("s_load_dts") <= instant(cutoff)
-    ended = F.coalesce(F.col("valid_to") <= instant(cutoff), F.lit(False))
+    had_ended = F.coalesce(F.col("valid_to") <= instant(cutoff), F.lit(False))
+    validity = {
+        "valid_to": F.expr(f"if(_had_ended, valid_to, coalesce(next_from, {END_OF_TIME}))"),
+        "is_active": F.expr("if(_had_ended, is_active, next_from IS NULL)"),
+    }
     with vault.warehouse.transaction() as tx:
-        tables = [*model.tables, archive, log_table(model), quarantine_table(model), HASH_COLLISIONS]
-        kept = {t: tx.read(t).where(remains) for t in tables if tx.before.has_files(t)}
+        kept = {t: tx.read(t).where(remains) for t in stamped if tx.before.has_files(t)}
         members = tx.read(satellite).where(remains)
         if archive in kept:
-            members = members.unionByName(kept[archive].where(~ended))
-            kept[archive] = kept[archive].where(ended)
-        versioned = with_next_version(members, model.link_hash, kept.get(archive))
-        kept[satellite] = versioned.withColumn("_ended", ended).withColumns(
-            {
-                "valid_to": F.expr(f"if(_ended, valid_to, coalesce(next_from, {END_OF_TIME}))"),
-                "is_active": F.expr("if(_ended, is_active, next_from IS NULL)"),
-            }
-        )
-        if model.shard_by:
-            kept[satellite] = kept[satellite].hint("rebalance", "shard")
-        run_together(tx.spark, (partial(tx.replace, *entry) for entry in kept.items()))
+            members = members.unionByName(kept[archive].where(~had_ended))
+            kept[archive] = kept[archive].where(had_ended)
+        members = with_next_version(members, model.link_hash, kept.get(archive))
+        members = members.withColumn("_had_ended", had_ended).withColumns(validity)
+        kept[satellite] = by_shard(members)
+
+        run_together(tx.spark, (partial(tx.replace, *write) for write in kept.items()))
+        tx.marks[REWRITTEN] = tx.version
+        if (mark := latest_load_mark(model)) in tx.marks:
+            tx.marks[mark] = min(tx.marks[mark], micros(cutoff))
+
+
+def end_overlaps(vault: Vault) -> None:
+    """End every satellite row no later than the next row of its member position begins.
+
+    The legacy reload rule moved the end of rows that were closed already, so that time travel
+    counts a position twice. Rows that overlap no other stay as they are.
+    """
+    satellite = vault.model.satellite_table
+    in_time = Window.partitionBy(vault.model.link_hash, "sub_id").orderBy("valid_from")
+    with vault.warehouse.transaction() as tx:
+        rows = tx.read(satellite).withColumn("next_from", F.lead("valid_from").over(in_time))
+        ended = close_members(rows, "if(valid_to <= next_from, NULL, next_from)")
+        tx.replace(satellite, by_shard(ended))
         tx.marks[REWRITTEN] = tx.version
 
 
 def archive_closed(vault: Vault, before: datetime) -> None:
-    """Move the inactive members that ended before an instant to the archive, in one commit."""
+    """Move the inactive members that ended before an instant to the archive, in one commit.
+
+    Only the shards that lose members are rewritten.
+    """
     live, archive = vault.model.satellite_table, archive_table(vault.model)
     is_old = ~F.col("is_active") & F.coalesce(F.col("valid_to") < instant(before), F.lit(False))
     with vault.warehouse.transaction() as tx:
-        moved = tx.append(archive, tx.read(live).where(is_old))
-        shards = None
-        if vault.model.shard_by:
-            shards = [row.shard for row in moved.select("shard").distinct().collect()]
-        tx.replace(live, tx.read(live, shards).where(~is_old), shards)
+        old = tx.read(live).where(is_old)
+        shards = partition_values(old, "shard") if vault.model.shard_by else None
+        moves = [
+            partial(tx.append, archive, old),
+            partial(tx.replace, live, tx.read(live, shards).where(~is_old), shards),
+        ]
+        run_together(tx.spark, moves)
 
 
 def full_history(vault: Vault) -> DataFrame:
@@ -104,42 +108,3 @@ def tier_manifest(vault: Vault, *totals: Column) -> DataFrame:
             *totals,
         )
     )
-
-
-def rekey(source: VaultTables, target: Warehouse, hashing: HashScheme = SHA256) -> Vault:
-    """Write the vault under new hashes of its stored business keys, with ``KEY_MAP``.
-
-    A link that lacks a hub row has no business key to hash. Such links, their members and members
-    without a link are kept aside. The returned vault goes on loading under the new scheme.
-    """
-    model = replace(source.model, hashing=hashing)
-    link_hash = model.link_hash
-    writes, maps, link = {}, [], source.link
-    for hub in model.hubs:
-        rows = source.hub(hub).withColumn("new_hash", F.unhex(hashing.key_hex(hub.columns)))
-        writes[hub.table] = _adopt_new_hash(rows, hub.hash_key)
-        maps.append(_key_map(rows, hub.table, hub.hash_key))
-        link = link.join(rows.select(hub.hash_key, "new_hash"), hub.hash_key, "left")
-        link = _adopt_new_hash(link, hub.hash_key)
-    link = materialize(with_shard(with_expected_link_hash(link, model, "new_hash"), model))
-    maps.append(_key_map(link, model.link_table, link_hash))
-
-    keyed = link.where("new_hash IS NOT NULL")
-    members = source.satellite.join(keyed.select(link_hash, "new_hash", "shard"), link_hash)
-    for table, rows in ((model.link_table, keyed), (model.satellite_table, members)):
-        writes[table] = _adopt_new_hash(rows, link_hash).hint("rebalance", "shard")
-    writes[UNKEYED_LINKS] = source.link.join(keyed, link_hash, "left_anti")
-    writes[UNKEYED_MEMBERS] = source.satellite.join(keyed, link_hash, "left_anti")
-    writes[KEY_MAP] = stacked(maps)
-    with target.transaction() as tx:
-        run_together(tx.spark, (partial(tx.replace, *write) for write in writes.items()))
-        tx.marks[REWRITTEN] = tx.version
-    return Vault(target, model)
-
-
-def _adopt_new_hash(rows: DataFrame, hash_key: str) -> DataFrame:
-    return rows.drop(hash_key).withColumnRenamed("new_hash", hash_key)
-
-
-def _key_map(rows: DataFrame, table: Table, hash_key: str) -> DataFrame:
-    return rows.selectExpr(f"'{table.name}' AS table_name", f"{hash_key} AS old_hash", "new_hash")

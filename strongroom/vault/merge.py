@@ -3,26 +3,34 @@
 A sharded link and satellite lie in one partition for each hash of the sharding hub. Imported rows
 whose shard can't be proven lie in the null partition, which every merge reads too. A member is
 always in its link row's partition or in the null one.
+
+Each merge returns the numbers of rows that it added or closed, for the load log.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from strongroom.functions.display import as_hex
 from strongroom.model import CONTROL_LAYER, LOAD_COLUMNS, LOAD_FIELDS, Hub, VaultModel
-from strongroom.operators.combine import stacked
-from strongroom.operators.keys import colliding_keys, new_hub_rows, new_link_rows, with_hash_keys
+from strongroom.operators.keys import keyed_rows, new_link_rows, unstored_keys, with_shard
 from strongroom.operators.satellite import (
     apply_versions,
     changed_versions,
     number_members,
     open_members,
+    with_slice,
 )
+from strongroom.session import run_together
+from strongroom.sources.records import to_records
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction
+from strongroom.vault.intake import Intake
+from strongroom.vault.load_log import Counts
 
 HASH_COLLISIONS = Table(
     CONTROL_LAYER,
@@ -30,84 +38,95 @@ HASH_COLLISIONS = Table(
     "Business keys that got no hub row because another key has their hash",
     (
         column("hub_name", StringType(), "The hub"),
-        column("hash_key", BinaryType(), "The shared hash"),
+        column("hub_hash", BinaryType(), "The shared hash"),
         column("dropped_key", ArrayType(StringType()), "The key without a row of its own"),
         column("kept_key", ArrayType(StringType()), "The key that the hub holds under the hash"),
-        LOAD_FIELDS[0],
+        *LOAD_FIELDS,
     ),
 )
 
 
-def with_shard(rows: DataFrame, model: VaultModel) -> DataFrame:
-    """Add the partition that rows with hub hashes belong in."""
-    shard = as_hex(model.shard_by.hash_key) if model.shard_by else F.lit(None).cast("string")
-    return rows.withColumn("shard", shard)
-
-
-def key_combinations(rows: DataFrame, model: VaultModel) -> DataFrame:
-    """Each load's distinct key values, with their ``count`` of rows, hashes and shard.
-
-    Validation, hubs and link all work from this, so only the satellite reads the rows again.
-    """
-    combinations = rows.groupBy(*LOAD_COLUMNS, *model.key_columns).count()
-    return with_shard(with_hash_keys(combinations, model), model)
-
-
-def merge_hub(tx: Transaction, hub: Hub, keys: DataFrame) -> DataFrame:
-    """Insert the hashes that the hub lacks, and return the new rows."""
-    return tx.append(hub.table, new_hub_rows(keys, tx.read(hub.table), hub))
-
-
-def report_collisions(tx: Transaction, keys_by_hub: dict[Hub, DataFrame]) -> None:
-    """Record the keys that these hubs drop, unless they are on record."""
-    found = [colliding_keys(keys, tx.read(hub.table), hub) for hub, keys in keys_by_hub.items()]
-    if found:
-        known = tx.read(HASH_COLLISIONS)
-        fresh = stacked(found).join(known, ["hub_name", "dropped_key"], "left_anti")
-        tx.append(HASH_COLLISIONS, fresh)
-
-
-def merge_link(
-    tx: Transaction, model: VaultModel, keys: DataFrame, shards: Sequence[str | None]
-) -> DataFrame:
-    """Insert the link hashes that the link lacks, and return the new rows."""
-    stored = tx.read(model.link_table, [*shards, None])
-    added = with_shard(new_link_rows(keys, stored, model), model)
-    return tx.append(model.link_table, _gathered(added, shards))
-
-
-def merge_satellite(
-    tx: Transaction,
-    model: VaultModel,
-    rows: DataFrame,
-    keys: DataFrame,
-    shards: Sequence[str | None],
-) -> DataFrame:
+def merge_hubs(tx: Transaction, model: VaultModel, rows: DataFrame, hubs: Sequence[Hub]) -> Counts:
+    """Insert the hashes that the hubs lack, and report keys that collide in ``HASH_COLLISIONS``."""
+    unstored = materialize(unstored_keys(rows, model, {hub: tx.read(hub.table) for hub in hubs}))
+    is_added = {hub: f"is_new AND hub_name = '{hub.name}'" for hub in hubs}
+    counts = _count_by_load(
+        unstored,
+        keys_dropped="count_if(NOT is_new)",
+        **{f"hub_{hub.name}_added": f"count_if({is_added[hub]})" for hub in hubs},
+    )
+    occurring = {name for _, name in counts}
+
+    writes = {
+        hub.table: unstored.where(is_added[hub]).withColumnRenamed("hub_hash", hub.hash_key)
+        for hub in hubs
+        if f"hub_{hub.name}_added" in occurring
+    }
+    if "keys_dropped" in occurring:
+        dropped, known = unstored.where("NOT is_new"), tx.read(HASH_COLLISIONS)
+        writes[HASH_COLLISIONS] = dropped.join(known, ["hub_name", "dropped_key"], "left_anti")
+    run_together(tx.spark, (partial(tx.append, *write) for write in writes.items()))
+    return counts
+
+
+def merge_link(tx: Transaction, intake: Intake) -> Counts:
+    """Insert the link hashes that the link lacks."""
+    model = intake.model
+    stored = tx.read(model.link_table, [*intake.shards, None])
+    new_rows = with_shard(new_link_rows(intake.sound_rows, stored, model), model)
+    added = tx.append(model.link_table, by_shard(new_rows, intake.shards))
+    return _count_by_load(added, links_added="count(*)")
+
+
+def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     """Add the versions that differ from their link's active members, and close those.
 
-    ``rows`` have their hash keys, and ``keys`` are their ``key_combinations``. ``shards`` names
-    a shard once for each load that delivers it. Returns rows whose ``added`` and ``closed`` add
-    up, for each ``s_load_dts``, to the members that the load added and closed.
+    A shard is rewritten only if members are closed in it. A reload that changes nothing writes
+    nothing, and a month that comes for the first time is appended without any comparison.
     """
+    model = intake.model
     table, link_hash = model.satellite_table, model.link_hash
-    payload = _placed(tx, model, rows).select(link_hash, "shard", *model.payload, *LOAD_COLUMNS)
-    members = number_members(payload, model, sizes=keys)
-
-    if _all_links_are_new(tx, model, keys, shards):
-        tx.append(table, _gathered(open_members(members), shards))
-        return keys.selectExpr("s_load_dts", "count AS added", "0L AS closed")
-
-    partitions = [*shards, None]
-    members, stored = tx.cache(members), tx.read(table, partitions)
-    versions = tx.cache(changed_versions(members, stored, link_hash))
-    merged = apply_versions(members, stored, versions, link_hash)
-    tx.replace(table, _gathered(merged, shards), partitions)
-    return versions.selectExpr("s_load_dts", "members AS added", "members_closed AS closed")
+    payload = _placed_rows(tx, intake).select(link_hash, "shard", *model.payload, *LOAD_COLUMNS)
+    members = number_members(payload, model, size_bound=max(p.rows for p in intake.sound_portions))
+
+    if _all_links_are_new(tx, intake):
+        tx.append(table, by_shard(open_members(members), intake.shards))
+        counts = Counter()
+        for portion in intake.sound_portions:
+            counts[portion.s_load_dts, "members_added"] += portion.rows
+        return counts
+
+    members = materialize(members)
+    stored = tx.read(table, [*intake.shards, None])
+    versions = materialize(changed_versions(members, stored, link_hash))
+    counts = _count_by_load(
+        versions, members_added="sum(members)", members_closed="sum(members_closed)"
+    )
+    if counts:
+        closing = {p.shard for p in intake.sound_portions if counts[p.s_load_dts, "members_closed"]}
+        rewritten = [*closing, None] if closing else []
+        merged = apply_versions(members, tx.read(table, rewritten), versions, link_hash)
+        tx.replace(table, by_shard(merged, intake.shards), rewritten)
+    return counts
+
+
+def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> DataFrame:
+    """Arrange rows for writing, so that not every task writes a small file into every shard.
+
+    Spark splits a large shard into files of even size, and a huge link is split by its members.
+    Rows that are known to go to a single one of the ``shards`` stay where they are.
+    """
+    if "shard" not in rows.columns or (shards is not None and len(shards) <= 1):
+        return rows
+    if "sub_id" in rows.columns:
+        return with_slice(rows).hint("rebalance", "shard", "_slice").drop("_slice")
+    return rows.hint("rebalance", "shard")
 
 
-def _placed(tx: Transaction, model: VaultModel, rows: DataFrame) -> DataFrame:
-    """Add the shard, keeping members with their link row if that lies in the null partition."""
-    rows = with_shard(rows, model)
+def _placed_rows(tx: Transaction, intake: Intake) -> DataFrame:
+    """The sound rows with their hashes and shard, which is null if their link row lies there."""
+    model = intake.model
+    rows = with_shard(keyed_rows(intake.sound_rows, model), model)
     if model.shard_by is None or not tx.before.has_files(model.link_table, [None]):
         return rows
     unplaced = tx.read(model.link_table, [None]).selectExpr(model.link_hash, "true AS _unplaced")
@@ -115,18 +134,28 @@ def _placed(tx: Transaction, model: VaultModel, rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard", F.expr("if(_unplaced, NULL, shard)"))
 
 
-def _all_links_are_new(
-    tx: Transaction, model: VaultModel, keys: DataFrame, shards: Sequence[str | None]
-) -> bool:
+def _all_links_are_new(tx: Transaction, intake: Intake) -> bool:
     """Whether there is nothing to compare, as when a month is delivered for the first time."""
-    table = model.satellite_table
-    if len(set(shards)) < len(shards) or tx.before.has_files(table, shards):
+    table = intake.model.satellite_table
+    has_reloads = len(intake.sound_portions) > len(intake.shards)
+    if has_reloads or tx.before.has_files(table, intake.shards):
         return False
     if not tx.before.has_files(table, [None]):
         return True
-    return keys.join(tx.read(table, [None]), model.link_hash, "left_semi").isEmpty()
-
-
-def _gathered(rows: DataFrame, shards: Sequence[str | None]) -> DataFrame:
-    """Keep every task from writing a small file for each shard. Large shards are still split."""
-    return rows.hint("rebalance", "shard") if len(set(shards)) > 1 else rows
+    delivered = keyed_rows(intake.sound_rows, intake.model)
+    return delivered.join(tx.read(table, [None]), intake.model.link_hash, "left_semi").isEmpty()
+
+
+def _count_by_load(rows: DataFrame, **aggregates: str) -> Counts:
+    """The named SQL aggregates for each ``s_load_dts``, leaving out those that are 0."""
+    totals = rows.groupBy("s_load_dts").agg(
+        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    )
+    return Counter(
+        {
+            (record["s_load_dts"], name): record[name]
+            for record in to_records(totals)
+            for name in aggregates
+            if record[name]
+        }
+    )

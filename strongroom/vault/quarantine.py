@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.model import CONTROL_LAYER, VaultModel
-from strongroom.operators.combine import stacked
-from strongroom.operators.keys import has_null, hub_keys
+from strongroom.model import CONTROL_LAYER, LOAD_COLUMNS, VaultModel
+from strongroom.operators.keys import HUB_KEY, has_null, offered_keys, stored_keys
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction
@@ -19,39 +18,46 @@ def quarantine_table(model: VaultModel) -> Table:
     return Table(CONTROL_LAYER, f"quarantine_{model.link.name}", description)
 
 
-def ambiguous_hashes(tx: Transaction, model: VaultModel, keys: DataFrame) -> DataFrame | None:
-    """The hub hashes that stand for several business keys, and the load since which they do.
+def ambiguous_keys(tx: Transaction, model: VaultModel, rows: DataFrame) -> DataFrame | None:
+    """The business keys that share their hash with another, and the load ``since`` which they do.
 
-    Every key seen before is in its hub or in quarantine, so earlier loads needn't be read again.
+    Every key of an earlier load is in its hub or in quarantine, so those loads needn't be read
+    again. Returns None for a model whose keys can't collide.
     """
-    complete = keys.where(~has_null(model.key_columns))
-    found = []
-    for hub in model.composite_hubs:
-        sightings = [complete, tx.read(hub.table)]
-        if tx.before.has_files(quarantine_table(model)):
-            held = tx.read(quarantine_table(model)).where(f"reason = '{HASH_COLLISION}'")
-            sightings.append(hub_keys(held, model, hub, "s_load_dts"))
-        columns = [hub.hash_key, *hub.columns]
-        arrival = F.row_number().over(Window.partitionBy(hub.hash_key).orderBy("since"))
-        found.append(
-            stacked(rows.select(*columns, "s_load_dts") for rows in sightings)
-            .groupBy(*columns)
-            .agg(F.min("s_load_dts").alias("since"))
-            .withColumn("arrival", arrival)
-            .where("arrival = 2")
-            .selectExpr(f"'{hub.name}' AS hub_name", f"{hub.hash_key} AS hash_key", "since")
-        )
-    return materialize(stacked(found)) if found else None
+    hubs = model.composite_hubs
+    if not hubs:
+        return None
+    key_columns = [name for hub in hubs for name in hub.columns]
+    seen = rows.where(~has_null(model.key_columns)).select(*key_columns, *LOAD_COLUMNS)
+    if tx.before.has_files(quarantine_table(model)):
+        held = tx.read(quarantine_table(model)).where(F.col("reason") == HASH_COLLISION)
+        seen = seen.union(held.select(seen.columns))
+
+    arrivals = (
+        offered_keys(seen, model, hubs)
+        .unionByName(stored_keys({hub: tx.read(hub.table) for hub in hubs}))
+        .repartition(*HUB_KEY)
+        .groupBy(*HUB_KEY, *key_columns)
+        .agg(F.min("s_load_dts").alias("arrival"))
+    )
+    sharing = (
+        Window.partitionBy(HUB_KEY)
+        .orderBy("arrival")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    shared = arrivals.withColumn("since", F.nth_value("arrival", 2).over(sharing))
+    return materialize(shared.where("since IS NOT NULL"))
 
 
 def with_reason(rows: DataFrame, model: VaultModel, ambiguous: DataFrame | None) -> DataFrame:
-    """Add to stamped rows with hash keys the ``reason`` to hold them back; null if there is none."""
+    """Add to stamped rows the ``reason`` to hold them back; null if there is none."""
     columns = rows.columns
     reason = F.when(has_null(model.key_columns), NULL_KEY)
-    for hub in model.composite_hubs if ambiguous is not None else ():
-        since = ambiguous.where(f"hub_name = '{hub.name}'").selectExpr(
-            f"hash_key AS {hub.hash_key}", f"since AS _{hub.name}_since"
-        )
-        rows = rows.join(since, hub.hash_key, "left")
-        reason = reason.when(F.expr(f"s_load_dts >= _{hub.name}_since"), HASH_COLLISION)
+    if ambiguous is not None:
+        for hub in model.composite_hubs:
+            since = f"_{hub.name}_since"
+            keys = ambiguous.where(F.col("hub_name") == hub.name)
+            keys = keys.select(*hub.columns, F.col("since").alias(since))
+            rows = rows.join(keys, hub.columns, "left")
+            reason = reason.when(F.col("s_load_dts") >= F.col(since), HASH_COLLISION)
     return rows.select(*columns, reason.alias("reason"))

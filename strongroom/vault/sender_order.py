@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import set_fingerprint
 from strongroom.functions.times import END_OF_TIME
 from strongroom.model import CONTROL_LAYER, VAULT_LAYER, VaultModel
-from strongroom.operators.keys import keyed_rows
+from strongroom.operators.keys import keyed_rows, with_shard
 from strongroom.operators.satellite import join_members, number_members, sub_id_span
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.session import run_together
+from strongroom.sources.records import partition_values
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction
 from strongroom.vault.loader import Vault
-from strongroom.vault.merge import with_shard
+from strongroom.vault.merge import by_shard
 
 EXPORTED_AT = "coalesce(extracted_at, load_ts)"
 DELIVERY_COLUMNS = ["delivery_id", "valid_from", "s_load_dts"]
@@ -68,20 +70,20 @@ def load_in_sender_order(vault: Vault, staged: DataFrame, deliveries: DataFrame)
 def _merge(tx: Transaction, model: VaultModel, rows: DataFrame) -> None:
     version = [model.link_hash, "shard", *DELIVERY_COLUMNS]
     payload = with_shard(keyed_rows(rows, model), model).select(*version, *model.payload)
-    members = tx.cache(number_members(payload, model))
+    members = materialize(number_members(payload, model))
     fingerprint = set_fingerprint(["sub_id", "hash_diff"]).alias("fingerprint")
     sightings = members.groupBy(*version).agg(fingerprint, sub_id_span())
-    sightings = tx.append(sightings_table(model), sightings.hint("rebalance", "shard"))
-    shards = [row.shard for row in sightings.select("shard").distinct().collect()]
+    sightings = tx.append(sightings_table(model), by_shard(sightings))
+    shards = partition_values(sightings, "shard")
 
-    member_columns = [model.link_hash, "delivery_id AS donor", "sub_id", *model.payload, "hash_diff"]
-    pool = members.selectExpr(*member_columns)
+    pool_columns = [model.link_hash, "delivery_id AS donor", "sub_id", *model.payload, "hash_diff"]
+    pool = members.selectExpr(*pool_columns)
     if tx.before.has_files(history_table(model), shards):
         sightings = sightings.unionByName(tx.read(sightings_table(model), shards))
-        pool = pool.union(tx.read(history_table(model), shards).selectExpr(*member_columns))
+        pool = pool.union(tx.read(history_table(model), shards).selectExpr(*pool_columns))
     versions = _versions(sightings, model.link_hash)
     history = join_members(pool, versions, [model.link_hash, "donor"]).drop("donor")
-    tx.replace(history_table(model), history.hint("rebalance", "shard"), shards)
+    tx.replace(history_table(model), by_shard(history, shards), shards)
 
 
 def _versions(sightings: DataFrame, link_hash: str) -> DataFrame:

@@ -7,17 +7,18 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strongroom.model import CONTROL_LAYER, LOAD_COLUMNS, Hub, VaultModel
-from strongroom.operators.keys import has_null, hub_keys, keyed_rows
+from strongroom.functions.times import micros
+from strongroom.model import CONTROL_LAYER, Hub, VaultModel
 from strongroom.operators.legacy_reload import legacy_reload
-from strongroom.operators.satellite import number_members
+from strongroom.operators.satellite import delivered_members
 from strongroom.session import run_together
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
-from strongroom.vault import merge
-from strongroom.vault.loader import REWRITTEN, Vault
+from strongroom.vault.intake import Intake
+from strongroom.vault.load_log import REWRITTEN, Counts, latest_load_mark
+from strongroom.vault.loader import Vault
+from strongroom.vault.merge import merge_hubs, merge_link, merge_satellite
 from strongroom.vault.tables import VaultTables
 
 
@@ -34,59 +35,45 @@ def legacy_table(model: VaultModel) -> Table:
 
 
 def load_hubs(vault: Vault, rows: DataFrame, hubs: Sequence[Hub]) -> None:
-    """Add unseen keys to these hubs. Each hub skips only the rows in which its own key has a null."""
-    keys = {hub: hub_keys(rows, vault.model, hub, *LOAD_COLUMNS) for hub in hubs}
+    """Add unseen keys to these hubs. Each skips only the rows in which its own key has a null."""
     with vault.warehouse.transaction() as tx:
-        may_collide = {hub: tx.cache(keys[hub]) for hub in vault.model.composite_hubs if hub in keys}
-        merges = [partial(merge.merge_hub, tx, hub, keys[hub]) for hub in hubs]
-        run_together(tx.spark, [*merges, partial(merge.report_collisions, tx, may_collide)])
+        merge_hubs(tx, vault.model, rows, hubs)
         tx.marks[REWRITTEN] = tx.version
 
 
 def load_link(vault: Vault, rows: DataFrame) -> None:
     """Add unseen key combinations to the link, whether or not the hubs hold their keys."""
-
-    def merge_link(tx: Transaction) -> None:
-        merge.merge_link(tx, vault.model, *_keys_and_shards(tx, vault.model, rows))
-
-    _merge_beside_null_keys(vault, rows, merge_link)
+    with vault.warehouse.transaction() as tx:
+        _merge_beside_null_keys(tx, Intake.screen(vault.model, rows), merge_link)
 
 
 def load_satellite(vault: Vault, rows: DataFrame) -> None:
-    """Version the satellite by the loads that are later than every load it holds."""
-    model = vault.model
-
-    def merge_satellite(tx: Transaction) -> None:
-        stored = tx.read(model.satellite_table)
-        latest = stored.agg(F.expr("unix_micros(max(s_load_dts))")).first()[0]
-        due = rows if latest is None else rows.where(f"unix_micros(s_load_dts) > {latest}")
-        keys, shards = _keys_and_shards(tx, model, due)
-        if shards:
-            merge.merge_satellite(tx, model, keyed_rows(due, model), keys, shards)
-
-    _merge_beside_null_keys(vault, rows, merge_satellite)
+    """Version the satellite by the loads that are later than the last one it has seen."""
+    mark = latest_load_mark(vault.model)
+    with vault.warehouse.transaction() as tx:
+        if mark in tx.marks:
+            rows = rows.where(f"unix_micros(s_load_dts) > {tx.marks[mark]}")
+        intake = Intake.screen(vault.model, rows)
+        if intake.portions:
+            _merge_beside_null_keys(tx, intake, merge_satellite)
+            tx.marks[mark] = micros(max(portion.s_load_dts for portion in intake.portions))
 
 
 def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFrame) -> DataFrame:
     """Write what the legacy rule makes of the source's satellite, as a table of its own."""
     model = source.model
-    payload = keyed_rows(rows, model).select(model.link_hash, *model.payload, *LOAD_COLUMNS)
-    reloaded = legacy_reload(number_members(payload, model), source.satellite, model.link_hash)
-    return target.publish(legacy_table(model), reloaded)
-
-
-def _keys_and_shards(
-    tx: Transaction, model: VaultModel, rows: DataFrame
-) -> tuple[DataFrame, list[str | None]]:
-    keys = tx.cache(merge.key_combinations(rows.where(~has_null(model.key_columns)), model))
-    return keys, [row.shard for row in keys.select("s_load_dts", "shard").distinct().collect()]
+    with target.transaction() as tx:
+        members = delivered_members(rows, model)
+        reloaded = legacy_reload(members, source.satellite, model.link_hash)
+        return tx.replace(legacy_table(model), reloaded)
 
 
 def _merge_beside_null_keys(
-    vault: Vault, rows: DataFrame, merge_table: Callable[[Transaction], None]
+    tx: Transaction, intake: Intake, merge: Callable[[Transaction, Intake], Counts]
 ) -> None:
-    null_keys = rows.where(has_null(vault.model.key_columns))
-    with vault.warehouse.transaction() as tx:
-        set_aside = partial(tx.replace_their_partitions, null_key_table(vault.model), null_keys)
-        run_together(tx.spark, [partial(merge_table, tx), set_aside])
-        tx.marks[REWRITTEN] = tx.version
+    writes = [partial(merge, tx, intake)] if intake.sound_portions else []
+    if intake.faulty_loads:
+        null_keys = intake.held_rows.drop("reason")
+        writes.append(partial(tx.replace_their_partitions, null_key_table(intake.model), null_keys))
+    run_together(tx.spark, writes)
+    tx.marks[REWRITTEN] = tx.version

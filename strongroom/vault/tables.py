@@ -1,9 +1,11 @@
 """Reading a vault: from hashes back to business keys, and from links to their members."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strongroom.model import Hub, VaultModel
 from strongroom.operators.satellite import current_members
@@ -32,8 +34,17 @@ class VaultTables:
     def satellite(self) -> DataFrame:
         return self.read(self.model.satellite_table).drop("shard")
 
+    def in_shards(self, shards: Sequence[str | None]) -> Self:
+        """The vault less the partitions of link and satellite that belong to other shards."""
+        may_belong = F.col("shard").isin(list(shards)) | F.col("shard").isNull()
+
+        def read(table: Table) -> DataFrame:
+            return self.read(table).where(may_belong) if table.partition_by else self.read(table)
+
+        return replace(self, read=read)
+
     def resolve(self, rows: DataFrame, *hubs: Hub, how: str = "left") -> DataFrame:
-        """Add the hubs' business keys by stored hash; by default null where a hub row is missing."""
+        """Add the hubs' business keys by stored hash; by default null for a missing hub row."""
         for hub in hubs:
             rows = rows.join(self.hub(hub).select(hub.hash_key, *hub.columns), hub.hash_key, how)
         return rows

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import TOTAL, sums
-from strongroom.model import VAULT_LAYER
+from strongroom.model import VAULT_LAYER, VaultModel
 from strongroom.operators.intervals import at_snapshots
-from strongroom.operators.keys import hub_references
+from strongroom.operators.keys import HUB_KEY, hub_references
 from strongroom.operators.ranking import running_totals
+from strongroom.sources.records import partition_values
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.tables import VaultTables
 
-HUB_KEY = ["hub_name", "hub_hash"]
-
 
 def members_as_of(satellite: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each snapshot, all rows whose stored validity covers it, overlapping ones included."""
@@ -61,22 +60,22 @@ def point_in_time(vault: VaultTables, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def point_in_time_table(model: VaultModel) -> Table:
+    description = "The satellite version that applied to each link at each snapshot"
+    return Table(VAULT_LAYER, f"pit_{model.link.name}", description, partition_by="snapshot_id")
+
+
 def write_point_in_time(vault: VaultTables, snapshots: DataFrame, target: Warehouse) -> DataFrame:
-    """Add or replace these snapshots in the point-in-time table, and return all of the table."""
-    table = Table(
-        VAULT_LAYER,
-        f"pit_{vault.model.link.name}",
-        "The satellite version that applied to each link at each snapshot",
-        partition_by="snapshot_id",
-    )
-    partitions = [row.snapshot_id for row in snapshots.select("snapshot_id").collect()]
+    """Add or replace these snapshots in the point-in-time table, and return their rows."""
+    table = point_in_time_table(vault.model)
     rows = point_in_time(vault, snapshots).hint("rebalance", "snapshot_id")
-    return target.publish(table, rows, partitions)
+    return target.publish(table, rows, partition_values(snapshots, "snapshot_id"))
 
 
 def hashed_requests(vault: VaultTables, requests: DataFrame) -> DataFrame:
     """Lookups with the ``hub_hash`` of their ``key_values``; null if these aren't a whole key."""
-    return requests.withColumn("hub_hash", F.unhex(vault.model.hashing.listed_key_hex("key_values")))
+    key_hex = vault.model.hashing.listed_key_hex("key_values")
+    return requests.withColumn("hub_hash", F.unhex(key_hex))
 
 
 def links_of_keys(vault: VaultTables, requests: DataFrame) -> DataFrame:
