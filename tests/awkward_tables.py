@@ -210,7 +210,8 @@ class _Maker:
             starts = sorted(self.rng.sample(STORED_TIMES, self.rng.choice([0, 1, 1, 2, 4])))
             for start in starts:
                 end, is_active = self.rng.choice(ends), start == starts[-1] or self._sometimes(0.2)
-                load = self._load() if self._sometimes(0.2) else self._load() | {"s_load_dts": start}
+                load = {"s_load_dts": start, "s_load_source": "OLD"}
+                load = self._load() if self._sometimes(0.2) else load
                 members = self.rng.choice(self.contents[keys])
                 for sub_id, member in enumerate(members, -4 if self._sometimes(0.05) else 1):
                     row = {
@@ -252,7 +253,8 @@ class _Maker:
         while self._sometimes(0.35):
             fields[self.rng.randrange(6, 13)] = self.rng.choice(BAD_FIELDS)
         line = ",".join(fields)
-        spoilt = ["", " ", ",".join(CSV_SCHEMA.names), line[:-5], line + ",", line.replace(",", ";")]
+        header = ",".join(CSV_SCHEMA.names)
+        spoilt = ["", " ", header, line[:-5], line + ",", line.replace(",", ";")]
         return self.rng.choice(spoilt) if self._sometimes(0.1) else line
 
     def lines(self, deliveries: list[dict]) -> list[dict]:
@@ -279,5 +281,5 @@ class _Maker:
             "l_linestatus": (pa.string(), ["F", "~", None]),
         }
         return pa.table(
-            {name: pa.array(self.rng.choices(v, k=300), kind) for name, (kind, v) in columns.items()}
+            {name: pa.array(self.rng.choices(v, k=300), t) for name, (t, v) in columns.items()}
         )

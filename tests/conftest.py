@@ -5,8 +5,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from strongroom.retail.model import RETAIL
 from strongroom.session import ROWS_PER_TASK, configure
 from strongroom.sources.warehouse import Warehouse
+from strongroom.vault.loader import Vault
 from tests.awkward_tables import write_tables
 from tests.support import settings
 
@@ -35,6 +37,11 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def vault(warehouse: Warehouse) -> Vault:
+    return Vault(warehouse, RETAIL)
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a handful of rows too many for one task, so that hot keys are split as at scale."""

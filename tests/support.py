@@ -1,4 +1,4 @@
-"""Comparing results, and finding the tables that the tests read."""
+"""Comparing results, finding the tables that the tests read, and making writes fail."""
 
 import math
 import os
@@ -10,6 +10,32 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.sources.table import Table
+from strongroom.sources.warehouse import Warehouse
+
+
+class Crash(Exception):
+    """A failure that a test has arranged."""
+
+
+class CrashingWarehouse(Warehouse):
+    """Opens a warehouse's folder, and fails just after it has written one table's files."""
+
+    def __init__(self, warehouse: Warehouse, after: Table):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.after = after
+
+    def write_files(self, table: Table, rows: DataFrame) -> dict[str, str]:
+        folders = super().write_files(table, rows)
+        if table.name == self.after.name:
+            raise Crash(table.name)
+        return folders
+
+
+def folders(warehouse: Warehouse, table: Table, partitions: list | None = None) -> set[str]:
+    """The folders that a table consists of. They change whenever its rows are rewritten."""
+    return set(warehouse.snapshot().tables[table.name].folders_of(partitions))
+
 
 def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -50,7 +76,7 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns, types and rows, in any order. Only doubles may differ, in their last digits."""
+    """Equal columns, types and rows, in any order. Doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"

@@ -1,35 +1,40 @@
 """Every job with an exact result gives the rows of the plain SQL that is kept beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from strongroom.plans.catalog import all_jobs
+from strongroom.session import ROWS_PER_TASK
 from tests.support import assert_same_rows, data_dir, settings, sql_result
 
-exact_jobs = pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        pytest.param(job, getattr(import_module(f"{job.__module__}_sql"), name.upper()), id=name)
-        for name, job in all_jobs().items()
-        if find_spec(f"{job.__module__}_sql")
-    ],
-)
+EXACT_JOBS = {name: job for name, job in all_jobs().items() if find_spec(f"{job.__module__}_sql")}
+# With these, small tables get the plans of huge ones: hot keys are split and joins are shuffled.
+AS_IF_HUGE = {ROWS_PER_TASK: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@exact_jobs
-def test_on_the_sample_warehouse(spark, job, sql):
-    folder = data_dir("sf0.001")
-    assert_same_rows(job(spark, folder), sql_result(folder, sql))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark, awkward_dir, empty_dir):
+    """A folder, and the coming results of the selected jobs on it. Four jobs run at a time."""
+    folder, values = {
+        "sample": (data_dir("sf0.01"), {}),
+        "awkward": (awkward_dir, AS_IF_HUGE),
+        "empty": (empty_dir, {}),
+    }[request.param]
+    chosen = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
+    names = [params["name"] for params in chosen if params["runs"] == request.param]
 
+    def run(name):
+        return EXACT_JOBS[name](spark, folder).toArrow()
 
-@exact_jobs
-def test_on_awkward_rows_with_the_plans_of_a_large_cluster(spark, tiny_tasks, awkward_dir, job, sql):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(job(spark, awkward_dir), sql_result(awkward_dir, sql))
+    with settings(spark, values), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in names}
 
 
-@exact_jobs
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_same_rows(job(spark, empty_dir), sql_result(empty_dir, sql))
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_gives_the_rows_of_its_sql(runs, name):
+    folder, results = runs
+    sql = getattr(import_module(f"{EXACT_JOBS[name].__module__}_sql"), name.upper())
+    assert_same_rows(results[name].result(), sql_result(folder, sql))
