@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.display import as_hex
+from strongroom.functions.hashing import key_text
 from strongroom.model import LOAD_COLUMNS, Hub, VaultModel
 from strongroom.operators.combine import stacked
 from strongroom.operators.ranking import first_per_key
@@ -38,6 +39,11 @@ def keyed_rows(rows: DataFrame, model: VaultModel) -> DataFrame:
     return hashed.withColumn(model.link_hash, F.expr(f"coalesce({model.link_hash}, X'')"))
 
 
+def link_tag(model: VaultModel) -> Column:
+    """A 64-bit hash that is equal for all rows of a link, at a tenth of the link hash's cost."""
+    return F.xxhash64(*(key_text(hub.columns) for hub in model.hubs))
+
+
 def with_shard(rows: DataFrame, model: VaultModel) -> DataFrame:
     """Add the partition of link and satellite that rows with hub hashes belong in."""
     shard = as_hex(model.shard_by.hash_key) if model.shard_by else F.lit(None).cast("string")
@@ -62,9 +68,13 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: str, *order: str) ->
     return first_per_key(offered, [key], *order).join(stored.select(key), key, "left_anti")
 
 
-def new_link_rows(rows: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
-    """A row for each link hash of the stamped rows that the link lacks, from its earliest load."""
-    combinations = rows.groupBy(*model.key_columns, "s_load_source").agg(_earliest_load())
+def key_combinations(rows: DataFrame, model: VaultModel) -> DataFrame:
+    """The distinct values of all key columns in stamped rows, with each source's earliest load."""
+    return rows.groupBy(*model.key_columns, "s_load_source").agg(_earliest_load())
+
+
+def new_link_rows(combinations: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
+    """A row for each hash of ``key_combinations`` that the link lacks, from its earliest load."""
     offered = keyed_rows(combinations, model)
     offered = offered.select(model.link_hash, *model.hub_hashes, *LOAD_COLUMNS)
     return absent_rows(offered, stored, model.link_hash, "s_load_dts")

@@ -8,7 +8,6 @@ loaded this way; regular loads use ``changed_versions``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.operators.combine import stacked
 from strongroom.operators.satellite import (
     close_members,
     join_members,
@@ -42,17 +41,31 @@ def legacy_reload(members: DataFrame, stored: DataFrame, link_hash: str) -> Data
     passes is the most loads of any one link, not the number of deliveries.
     """
     members = materialize(members)
-    turn = F.row_number().over(Window.partitionBy(link_hash).orderBy("s_load_dts"))
-    versions = materialize(
-        members.groupBy(link_hash, "s_load_dts").agg(sub_id_span()).withColumn("turn", turn)
+    schedule = materialize(_schedule(members, link_hash))
+    turns = schedule.agg(F.max("turn")).first()[0] or 0
+    scheduled = materialize(join_members(members, schedule, [link_hash, "s_load_dts"]))
+
+    compared = [link_hash, "sub_id", "hash_diff", "s_load_dts", "turns"]
+    delivered_links = schedule.where("turn = 1").select(link_hash, "turns")
+    written = materialize(stored.join(delivered_links, link_hash).select(compared))
+    satellite = close_delivered(stored, schedule, link_hash)
+    for turn in range(1, turns + 1):
+        due, before = scheduled.where(f"turn = {turn}"), written.where(f"turns >= {turn}")
+        added = materialize(member_delta(due, before, link_hash))
+        written = written.union(added.select(compared))
+        opened = open_members(added, closed_at="nullif(last_load, s_load_dts)")
+        satellite = satellite.union(opened.select(stored.columns))
+    return satellite
+
+
+def _schedule(members: DataFrame, link_hash: str) -> DataFrame:
+    """Each load of each link, with its ``turn`` and the link's ``turns`` and ``last_load``."""
+    of_link = Window.partitionBy(link_hash)
+    versions = members.groupBy(link_hash, "s_load_dts").agg(sub_id_span())
+    return versions.withColumns(
+        {
+            "turn": F.row_number().over(of_link.orderBy("s_load_dts")),
+            "turns": F.count("*").over(of_link),
+            "last_load": F.max("s_load_dts").over(of_link),
+        }
     )
-    turns = versions.agg(F.max("turn")).first()[0] or 0
-
-    parts = [stored]
-    for number in range(1, turns + 1):
-        due = versions.where(f"turn = {number}")
-        delivered = join_members(members, due, [link_hash, "s_load_dts"], "left_semi")
-        known = stacked(parts).join(due, link_hash, "left_semi")
-        added = open_members(member_delta(delivered, known, link_hash))
-        parts.append(materialize(added.select(stored.columns)))
-    return close_delivered(stacked(parts), versions, link_hash)

@@ -30,16 +30,23 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, size_bound: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    name: str,
+    *,
+    size_bound: int | None = None,
+    known_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ``order``. Without keys, all rows are one group.
 
-    Rows that tie get different numbers, and are spread over tasks too. If no group can have more
-    rows than a known ``size_bound``, pass it: a small one saves the search for large groups.
+    Rows that tie get different numbers, and are spread over tasks too. Two hints make the search
+    for large groups cheaper: a ``size_bound`` that no group exceeds, and columns ``known_by`` that
+    are constant within each group and cost less to compute than its keys.
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     all_small = size_bound is not None and size_bound <= rows_per_task(rows.sparkSession)
-    is_large = None if all_small else _in_large_group(rows, keys)
+    is_large = None if all_small else _in_large_group(rows, known_by or keys)
     if is_large is None:
         return rows.withColumn(name, number)
 

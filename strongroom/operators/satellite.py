@@ -13,26 +13,30 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hash_diff, set_fingerprint
 from strongroom.functions.times import END_OF_TIME
 from strongroom.model import LOAD_COLUMNS, VaultModel
-from strongroom.operators.keys import keyed_rows
+from strongroom.operators.keys import keyed_rows, link_tag, with_shard
 from strongroom.operators.ranking import number_rows
 from strongroom.session import rows_per_task
 
 
-def delivered_members(rows: DataFrame, model: VaultModel) -> DataFrame:
-    """The numbered members that stamped rows make. Rows with a null key column make none."""
-    payload = keyed_rows(rows, model).select(model.link_hash, *model.payload, *LOAD_COLUMNS)
-    return number_members(payload, model)
-
-
-def number_members(rows: DataFrame, model: VaultModel, size_bound: int | None = None) -> DataFrame:
-    """Give rows with a link hash and ``s_load_dts`` their ``sub_id`` and ``hash_diff``.
+def delivered_members(
+    rows: DataFrame, model: VaultModel, *keep: str, size_bound: int | None = None
+) -> DataFrame:
+    """Turn stamped rows into members, with link hash, shard, ``sub_id`` and ``hash_diff``.
 
     Each load numbers its rows of a link from 1 by payload, ascending with nulls last. Equal rows
-    are separate members. ``size_bound`` is as in ``number_rows``.
+    are separate members, and rows with a null key column are none. Members have their payload,
+    load columns and those in ``keep``. ``size_bound`` is as in ``number_rows``.
     """
-    order = [F.asc_nulls_last(name) for name in model.payload]
-    numbered = number_rows(rows, [model.link_hash, "s_load_dts"], order, "sub_id", size_bound)
-    return numbered.withColumns(
+    hashed = with_shard(keyed_rows(rows, model), model).withColumn("_tag", link_tag(model))
+    numbered = number_rows(
+        hashed.select(model.link_hash, "_tag", "shard", *model.payload, *LOAD_COLUMNS, *keep),
+        keys=[model.link_hash, "s_load_dts"],
+        order=[F.asc_nulls_last(name) for name in model.payload],
+        name="sub_id",
+        size_bound=size_bound,
+        known_by=["_tag", "s_load_dts"],
+    )
+    return numbered.drop("_tag").withColumns(
         {"sub_id": F.expr("CAST(sub_id AS INT)"), "hash_diff": hash_diff(model.payload)}
     )
 

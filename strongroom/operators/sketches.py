@@ -39,15 +39,13 @@ def quantile_estimates(value: Column, shares: Iterable[float]) -> Column:
     )
 
 
-def heavy_candidates(
-    rows: DataFrame, key: Sequence[Column], share: Fraction
-) -> tuple[DataFrame, int]:
+def heavy_candidates(rows: DataFrame, key: Column, share: Fraction) -> tuple[DataFrame, int]:
     """The rows whose key may hold ``share`` of all rows, and the number of all rows.
 
     Keys are counted in a fixed number of shared counters. A heavy key makes its counter heavy, so
     none is missed, and at most ``1 / share`` counters are. What remains is few enough to count.
     """
-    counter = F.pmod(F.xxhash64(*key), F.lit(COUNTERS))
+    counter = F.pmod(F.xxhash64(key), F.lit(COUNTERS))
     counters = to_records(rows.groupBy(counter.alias("counter")).count())
     total = sum(record["count"] for record in counters)
     least = share * total

@@ -3,12 +3,12 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import key_text
 from strongroom.model import CONTROL_LAYER
-from strongroom.operators.keys import has_null, keyed_rows
+from strongroom.operators.keys import has_null, keyed_rows, link_tag
 from strongroom.operators.sketches import (
     distinct_estimate,
     distinct_sketch,
@@ -33,7 +33,7 @@ def key_summaries(staged: DataFrame) -> DataFrame:
         .groupBy("delivery_id", "report_period")
         .agg(
             F.count("*").alias("staged_rows"),
-            distinct_sketch(F.xxhash64(*_link_texts())).alias("links"),
+            distinct_sketch(link_tag(RETAIL)).alias("links"),
             distinct_sketch(F.xxhash64(key_text(LOCATION.columns))).alias("locations"),
         )
     )
@@ -51,7 +51,7 @@ def key_counts(summaries: DataFrame) -> DataFrame:
 def hot_links(staged: DataFrame, share: Fraction = HOT_SHARE) -> DataFrame:
     """The link hashes with at least ``share`` of the rows that have whole keys."""
     complete = staged.where(~has_null(RETAIL.key_columns))
-    candidates, total = heavy_candidates(complete, _link_texts(), share)
+    candidates, total = heavy_candidates(complete, link_tag(RETAIL), share)
     return (
         keyed_rows(candidates.groupBy(RETAIL.key_columns).count(), RETAIL)
         .groupBy(RETAIL.link_hash)
@@ -76,8 +76,3 @@ def sales_quantiles(vault: VaultTables) -> DataFrame:
         .agg(F.count("*").alias("members"), estimates.alias("estimates"))
         .select("report_period", "category", "members", *amounts)
     )
-
-
-def _link_texts() -> list[Column]:
-    """What a link hash is made of. Equal texts give equal hashes, at a fraction of the cost."""
-    return [key_text(hub.columns) for hub in RETAIL.hubs]

@@ -1,6 +1,7 @@
 """Keeping the profit mart current straight from a stream of staged rows."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -52,16 +53,14 @@ def stream_mart(
     def write(tx: Transaction, batch: DataFrame) -> None:
         rows = stamp_deliveries(batch, deliveries())
         set_aside = partial(tx.append, null_key_table(RETAIL), rows.where(is_unusable))
-        run_together(tx.spark, [partial(_upsert, tx, rows.where(~is_unusable)), set_aside])
+        months = partition_values(batch.where("report_period IS NOT NULL"), "report_period")
+        run_together(tx.spark, [partial(_upsert, tx, rows.where(~is_unusable), months), set_aside])
 
     return start_transactions(staged, warehouse, PROFIT_MART.name, write, every)
 
 
-def _upsert(tx: Transaction, rows: DataFrame) -> None:
-    """Fold the rows into ``LATEST_TOTALS``, and replace the months of the mart that they touch."""
-    months = partition_values(rows, "report_period")
-    if not months:
-        return
+def _upsert(tx: Transaction, rows: DataFrame, months: list[date]) -> None:
+    """Fold the rows into ``LATEST_TOTALS``, and replace their ``months`` of the mart."""
     stored = tx.read(LATEST_TOTALS, months)
     versions = (
         stored.unionByName(rows.withColumns(row_measures()).select(stored.columns))

@@ -26,7 +26,7 @@ from strongroom.vault.load_log import (
     log_loads,
     log_table,
 )
-from strongroom.vault.merge import by_shard, merge_hubs, merge_link, merge_satellite
+from strongroom.vault.merge import by_shard, merge_keys, merge_satellite
 from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
 from strongroom.vault.tables import VaultTables
 
@@ -180,8 +180,8 @@ class Vault:
     def _write(self, tx: Transaction, intake: Intake) -> Counts:
         """Write all tables at once. No table's new rows depend on another's.
 
-        Hubs and link read only the key columns, which Parquet holds as small dictionary codes.
-        Reading them again costs less than writing out a hashed copy of the rows to share.
+        Keys and satellite each scan the rows. Parquet holds key columns as small dictionary codes,
+        so reading them twice costs less than writing out a hashed copy of the rows to share.
         """
 
         def set_aside() -> Counts:
@@ -190,11 +190,7 @@ class Vault:
 
         writes = []
         if intake.sound_portions:
-            writes += [
-                partial(merge_satellite, tx, intake),
-                partial(merge_link, tx, intake),
-                partial(merge_hubs, tx, self.model, intake.sound_rows, self.model.hubs),
-            ]
+            writes += [partial(merge, tx, intake) for merge in (merge_satellite, merge_keys)]
         if intake.faulty_loads:
             writes.append(set_aside)
         return sum(run_together(tx.spark, writes), Counter())

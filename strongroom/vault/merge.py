@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from strongroom.model import CONTROL_LAYER, LOAD_COLUMNS, LOAD_FIELDS, Hub, VaultModel
-from strongroom.operators.keys import keyed_rows, new_link_rows, unstored_keys, with_shard
+from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, Hub, VaultModel
+from strongroom.operators.keys import (
+    key_combinations,
+    keyed_rows,
+    new_link_rows,
+    unstored_keys,
+    with_shard,
+)
 from strongroom.operators.satellite import (
     apply_versions,
     changed_versions,
-    number_members,
+    delivered_members,
     open_members,
     with_slice,
 )
@@ -69,15 +75,27 @@ def merge_hubs(tx: Transaction, model: VaultModel, rows: DataFrame, hubs: Sequen
     return counts
 
 
-def merge_link(tx: Transaction, intake: Intake) -> Counts:
-    """Insert the link hashes that the link lacks."""
-    model = intake.model
-    stored = tx.read(model.link_table, [*intake.shards, None])
-    new_rows = with_shard(new_link_rows(intake.sound_rows, stored, model), model)
-    added = tx.append(model.link_table, by_shard(new_rows, intake.shards))
+def merge_link(
+    tx: Transaction, model: VaultModel, combinations: DataFrame, shards: Collection[str | None]
+) -> Counts:
+    """Insert the link hashes of ``key_combinations`` that the link lacks."""
+    stored = tx.read(model.link_table, [*shards, None])
+    new_rows = with_shard(new_link_rows(combinations, stored, model), model)
+    added = tx.append(model.link_table, by_shard(new_rows, shards))
     return _count_by_load(added, links_added="count(*)")
 
 
+def merge_keys(tx: Transaction, intake: Intake) -> Counts:
+    """Merge all hubs and the link, from one scan of the rows' key columns."""
+    model = intake.model
+    combinations = materialize(key_combinations(intake.sound_rows, model))
+    merges = [
+        partial(merge_hubs, tx, model, combinations, model.hubs),
+        partial(merge_link, tx, model, combinations, intake.shards),
+    ]
+    return sum(run_together(tx.spark, merges), Counter())
+
+
 def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     """Add the versions that differ from their link's active members, and close those.
 
@@ -86,8 +104,7 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     """
     model = intake.model
     table, link_hash = model.satellite_table, model.link_hash
-    payload = _placed_rows(tx, intake).select(link_hash, "shard", *model.payload, *LOAD_COLUMNS)
-    members = number_members(payload, model, size_bound=max(p.rows for p in intake.sound_portions))
+    members = _placed_members(tx, intake)
 
     if _all_links_are_new(tx, intake):
         tx.append(table, by_shard(open_members(members), intake.shards))
@@ -123,15 +140,15 @@ def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> D
     return rows.hint("rebalance", "shard")
 
 
-def _placed_rows(tx: Transaction, intake: Intake) -> DataFrame:
-    """The sound rows with their hashes and shard, which is null if their link row lies there."""
-    model = intake.model
-    rows = with_shard(keyed_rows(intake.sound_rows, model), model)
+def _placed_members(tx: Transaction, intake: Intake) -> DataFrame:
+    """The delivered members, with a null shard for those whose link row lies in that partition."""
+    model, largest = intake.model, max(portion.rows for portion in intake.sound_portions)
+    members = delivered_members(intake.sound_rows, model, size_bound=largest)
     if model.shard_by is None or not tx.before.has_files(model.link_table, [None]):
-        return rows
+        return members
     unplaced = tx.read(model.link_table, [None]).selectExpr(model.link_hash, "true AS _unplaced")
-    rows = rows.join(unplaced, model.link_hash, "left")
-    return rows.withColumn("shard", F.expr("if(_unplaced, NULL, shard)"))
+    members = members.join(unplaced, model.link_hash, "left")
+    return members.withColumn("shard", F.expr("if(_unplaced, NULL, shard)")).drop("_unplaced")
 
 
 def _all_links_are_new(tx: Transaction, intake: Intake) -> bool:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import set_fingerprint
 from strongroom.functions.times import END_OF_TIME
 from strongroom.model import CONTROL_LAYER, VAULT_LAYER, VaultModel
-from strongroom.operators.keys import keyed_rows, with_shard
-from strongroom.operators.satellite import join_members, number_members, sub_id_span
+from strongroom.operators.satellite import delivered_members, join_members, sub_id_span
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.session import run_together
 from strongroom.sources.records import partition_values
@@ -69,8 +68,7 @@ def load_in_sender_order(vault: Vault, staged: DataFrame, deliveries: DataFrame)
 
 def _merge(tx: Transaction, model: VaultModel, rows: DataFrame) -> None:
     version = [model.link_hash, "shard", *DELIVERY_COLUMNS]
-    payload = with_shard(keyed_rows(rows, model), model).select(*version, *model.payload)
-    members = materialize(number_members(payload, model))
+    members = materialize(delivered_members(rows, model, "delivery_id", "valid_from"))
     fingerprint = set_fingerprint(["sub_id", "hash_diff"]).alias("fingerprint")
     sightings = members.groupBy(*version).agg(fingerprint, sub_id_span())
     sightings = tx.append(sightings_table(model), by_shard(sightings))

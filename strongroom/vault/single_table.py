@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from strongroom.functions.times import micros
 from strongroom.model import CONTROL_LAYER, Hub, VaultModel
+from strongroom.operators.keys import key_combinations
 from strongroom.operators.legacy_reload import legacy_reload
 from strongroom.operators.satellite import delivered_members
 from strongroom.session import run_together
@@ -44,7 +45,10 @@ def load_hubs(vault: Vault, rows: DataFrame, hubs: Sequence[Hub]) -> None:
 def load_link(vault: Vault, rows: DataFrame) -> None:
     """Add unseen key combinations to the link, whether or not the hubs hold their keys."""
     with vault.warehouse.transaction() as tx:
-        _merge_beside_null_keys(tx, Intake.screen(vault.model, rows), merge_link)
+        intake = Intake.screen(vault.model, rows)
+        combinations = key_combinations(intake.sound_rows, vault.model)
+        merge = partial(merge_link, tx, vault.model, combinations, intake.shards)
+        _merge_beside_null_keys(tx, intake, merge)
 
 
 def load_satellite(vault: Vault, rows: DataFrame) -> None:
@@ -55,7 +59,7 @@ def load_satellite(vault: Vault, rows: DataFrame) -> None:
             rows = rows.where(f"unix_micros(s_load_dts) > {tx.marks[mark]}")
         intake = Intake.screen(vault.model, rows)
         if intake.portions:
-            _merge_beside_null_keys(tx, intake, merge_satellite)
+            _merge_beside_null_keys(tx, intake, partial(merge_satellite, tx, intake))
             tx.marks[mark] = micros(max(portion.s_load_dts for portion in intake.portions))
 
 
@@ -63,15 +67,13 @@ def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFram
     """Write what the legacy rule makes of the source's satellite, as a table of its own."""
     model = source.model
     with target.transaction() as tx:
-        members = delivered_members(rows, model)
+        members = delivered_members(rows, model).drop("shard")
         reloaded = legacy_reload(members, source.satellite, model.link_hash)
         return tx.replace(legacy_table(model), reloaded)
 
 
-def _merge_beside_null_keys(
-    tx: Transaction, intake: Intake, merge: Callable[[Transaction, Intake], Counts]
-) -> None:
-    writes = [partial(merge, tx, intake)] if intake.sound_portions else []
+def _merge_beside_null_keys(tx: Transaction, intake: Intake, merge: Callable[[], Counts]) -> None:
+    writes = [merge] if intake.sound_portions else []
     if intake.faulty_loads:
         null_keys = intake.held_rows.drop("reason")
         writes.append(partial(tx.replace_their_partitions, null_key_table(intake.model), null_keys))
