@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import PROFIT_MEASURES, sums
-from strongroom.plans.catalog import all_jobs
+from strongroom.plans.catalog import Job, all_jobs
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.mart import refresh_mart
 from strongroom.retail.model import DEFAULT_SOURCE, RETAIL
@@ -20,19 +21,22 @@ from strongroom.vault.loader import BadKeys, Vault
 from strongroom.vault.maintenance import archive_closed, roll_back
 
 SHOWN_ROWS = 40
+INSTANT = {"type": datetime.fromisoformat, "metavar": "INSTANT"}
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show its result or write it to ``--output``."""
+    """Run one command, and show its result or write it to ``--result``."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("strongroom").config("spark.ui.enabled", False)
-    result = args.command(spark.getOrCreate(), args)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("strongroom").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName("strongroom").config("spark.ui.enabled", False)
+    result = args.command(builder.getOrCreate(), args)
     if result is None:
         return
-    if args.output:
-        result.write.parquet(args.output)
+    if args.result:
+        result.write.parquet(args.result)
     else:
         result.show(SHOWN_ROWS, truncate=False)
 
@@ -45,7 +49,7 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the new deliveries of an input folder through staging, vault and mart."""
-    return _by_month(run_warehouse(spark, args.input, args.warehouse, BadKeys(args.bad_keys)))
+    return _by_month(run_warehouse(spark, args.input, args.warehouse, args.bad_keys))
 
 
 def _import_vault(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,7 +67,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made report, check or trial load over a warehouse or a folder of tables."""
-    return args.job(spark, args.data_dir)
+    options = {parameter.name: getattr(args, parameter.name) for parameter in _options_of(args.job)}
+    return args.job(spark, args.data_dir, **options)
 
 
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -98,11 +103,29 @@ def _month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after ``spark`` and ``data_dir``."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Add an option whose type is that of its default."""
+    by_type = {
+        bool: {"action": "store_true"},
+        int: {"type": int},
+        date: {"type": _month, "metavar": "YYYY-MM"},
+        datetime: INSTANT,
+        BadKeys: {"type": BadKeys, "metavar": "|".join(policy.value for policy in BadKeys)},
+    }
+    flag = "--" + name.replace("_", "-")
+    parser.add_argument(flag, default=default, **by_type.get(type(default), {}))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="strongroom", description=__doc__, epilog="Instants without a zone are UTC."
     )
-    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--result", help="write the whole result to this new Parquet folder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
@@ -112,26 +135,24 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional)
         return options
 
-    instant = {"type": datetime.fromisoformat, "metavar": "INSTANT"}
     load_csv = add("load-csv", _load_csv, "csv", "warehouse")
     load_csv.add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
     load_csv.add_argument("--source", default=DEFAULT_SOURCE, help="the sending system")
-    load_csv.add_argument("--load-ts", help="the time to stamp; now by default", **instant)
-    add("run", _run, "input", "warehouse").add_argument(
-        "--bad-keys",
-        choices=[policy.value for policy in BadKeys],
-        default=BadKeys.REJECT_DELIVERY.value,
-    )
+    load_csv.add_argument("--load-ts", help="the time to stamp; now by default", **INSTANT)
+    _add_option(add("run", _run, "input", "warehouse"), "bad_keys", BadKeys.REJECT_DELIVERY)
     add("import-vault", _import_vault, "input", "warehouse")
     add("sql", _sql, "warehouse", "query")
-    add("roll-back", _roll_back, "warehouse").add_argument("--to", required=True, **instant)
-    add("archive", _archive, "warehouse").add_argument("--before", required=True, **instant)
+    add("roll-back", _roll_back, "warehouse").add_argument("--to", required=True, **INSTANT)
+    add("archive", _archive, "warehouse").add_argument("--before", required=True, **INSTANT)
     add("compact", _compact, "warehouse")
 
     jobs = add("job", _job).add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job)
-        options = jobs.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        options = jobs.add_parser(name, help=summary, description=description)
         options.add_argument("data_dir")
         options.set_defaults(job=job)
+        for parameter in _options_of(job):
+            _add_option(options, parameter.name, parameter.default)
     return parser

@@ -46,10 +46,15 @@ def key_text(columns: Sequence[str]) -> Column:
     return F.expr(_joined([_text(name) for name in columns]))
 
 
-def hash_diff(payload: Sequence[str]) -> Column:
-    """The binary MD5 of a payload, with a null as empty text and decimals at their full scale."""
+def payload_hex(payload: Sequence[str]) -> Column:
+    """The hex MD5 of a payload, with a null as empty text and decimals at their full scale."""
     parts = [f"coalesce({_text(name)}, '')" for name in payload]
-    return F.expr(f"unhex(md5({_joined(parts)}))")
+    return F.expr(f"md5({_joined(parts)})")
+
+
+def hash_diff(payload: Sequence[str]) -> Column:
+    """``payload_hex`` in the binary form that the satellite stores."""
+    return F.unhex(payload_hex(payload))
 
 
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:

@@ -51,6 +51,15 @@ def rounded_measures(money_type: str) -> list[Column]:
     return [F.expr(f"try_cast({name} AS {money_type}) AS {name}") for name in PROFIT_MEASURES]
 
 
+def overflowing_measures(money_type: str) -> Column:
+    """The names of the sums that ``rounded_measures`` leaves null as too large; null if none is."""
+    names = (
+        f"if({name} IS NOT NULL AND try_cast({name} AS {money_type}) IS NULL, '{name}', NULL)"
+        for name in PROFIT_MEASURES
+    )
+    return F.expr(f"nullif(concat_ws(', ', {', '.join(names)}), '')")
+
+
 def ratio(dividend: str, divisor: str) -> Column:
     """A quotient as a double; null if the divisor is 0."""
     return F.expr(f"try_divide(CAST({dividend} AS DOUBLE), CAST({divisor} AS DOUBLE))")

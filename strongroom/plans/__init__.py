@@ -1,8 +1,9 @@
 """Ready-made jobs, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 ``data_dir`` is a folder of ``NAME.parquet`` tables or a warehouse, and is only read. A job that
-writes does so in a new warehouse under the session's checkpoint folder. Results show hashes as
-lower-case hex.
+writes also takes an ``output_dir``: the warehouse for its tables, in which a rerun picks up where
+the last run left off. Without one, it makes a new warehouse under the session's checkpoint folder.
 
-Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
+Results show hashes as lower-case hex, and ``valid_to`` as UTC text because it can lie in the year
+9999. Each ``*_sql`` module states the results of its neighbour in DuckDB SQL, for the tests.
 """

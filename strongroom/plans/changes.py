@@ -1,10 +1,14 @@
-"""Jobs that tell what the staged deliveries change, against each other and against the vault."""
+"""Jobs that tell what the staged deliveries change, against each other and against the vault.
+
+Deliveries count in the order of their arrival. Unlisted ones are left out, and so are rows with a
+null key column, except in the search for resends.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
 from strongroom.model import VAULT_LAYER
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import MART_LAYER, RETAIL, SALES_COLUMNS
 from strongroom.retail.reconciliation import reconcile, restatements
@@ -23,39 +27,67 @@ LINK_STATUS = Table(
 
 
 def delivery_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many links each delivery brings new, unchanged, changed or reverted, or leaves out."""
+    """How many links each delivery brings new, unchanged or changed, to judge a reload at a glance.
+
+    It also counts the changes that only go back to an earlier state, and the links of the same
+    month that the delivery leaves out.
+    """
     data = RetailData(spark, data_dir)
     return deliveries.change_summary(data.staged, data.deliveries, RETAIL)
 
 
-def member_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the sales that each delivery adds and removes, free of renumbering noise."""
+def member_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the sales that each delivery adds and removes, for consumers that want only changes.
+
+    Sales are compared by their measures, so one new sale doesn't show as a renumbering of all the
+    others. Each delivery is a partition of the feed.
+    """
     data = RetailData(spark, data_dir)
-    feed = deliveries.change_feed(data.staged, data.deliveries, RETAIL)
-    warehouse = new_warehouse(spark, "member_change_feed")
-    return readable(warehouse.publish(CHANGE_FEED, feed.hint("rebalance", "delivery_id")))
+    with output_warehouse(spark, output_dir).transaction() as tx:
+        feed = deliveries.change_feed(data.staged, data.deliveries, RETAIL)
+        return readable(tx.replace(CHANGE_FEED, feed.hint("rebalance", "delivery_id")))
 
 
 def delivery_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which deliveries merely repeat an earlier one, so that their load can be skipped."""
+    """Which deliveries merely repeat an earlier one, so that their load can be skipped.
+
+    ``resend_of`` names the first delivery with the same rows, each as often, in whatever order.
+    """
     data = RetailData(spark, data_dir)
     return deliveries.resends(data.staged, data.deliveries, SALES_COLUMNS)
 
 
-def link_effectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write when each link appeared and when a full reload dropped it, unseen by the satellite."""
+def link_effectivity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a status table beside the link that shows deletions, which the satellite never sees.
+
+    A link takes effect with a delivery that holds it, and ends with the next full delivery of its
+    month that doesn't. It may take effect again later.
+    """
     data = RetailData(spark, data_dir)
-    intervals = deliveries.link_effectivity(data.staged, data.deliveries, RETAIL)
-    return readable(new_warehouse(spark, "link_effectivity").publish(LINK_STATUS, intervals))
+    with output_warehouse(spark, output_dir).transaction() as tx:
+        intervals = deliveries.link_effectivity(data.staged, data.deliveries, RETAIL)
+        return readable(tx.replace(LINK_STATUS, intervals))
 
 
 def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each reload changed the sales and profit already reported, by month and postal code."""
+    """For finance: how each reload moved sales and profit that had already been reported.
+
+    Figures before and after are given by month and postal code, wherever they differ. Only key
+    combinations that were delivered before count.
+    """
     data = RetailData(spark, data_dir)
     return restatements(data.staged, data.deliveries)
 
 
 def stage_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link's current figures in the vault beside those of its newest delivery."""
+    """Where the vault has drifted from the source, in the months that both hold.
+
+    Each link's active rows, sales and profit stand beside those of its newest delivery, with a
+    ``status`` that says whether they agree or one side lacks the link.
+    """
     data = RetailData(spark, data_dir)
     return readable(reconcile(data.staged, data.deliveries, data.vault))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.functions.display import readable
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.constraints import KeyCheck, key_summary, null_counts, repeated_keys
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.mart import mart_blockers
 from strongroom.retail.model import RETAIL, STAGED_SALES
@@ -16,7 +16,10 @@ REPEATED_KEYS = Table(CONTROL_LAYER, "repeated_keys", "Key values that occur mor
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in each key column of each staged delivery, and whether the delivery can be loaded."""
+    """Count the nulls in each key column of each staged delivery, before a load rejects it.
+
+    ``delivery_ok`` is true where all ten columns have none. Empty text isn't null.
+    """
     counts = null_counts(RetailData(spark, data_dir).staged, "delivery_id", RETAIL.key_columns)
     return counts.selectExpr(
         "delivery_id",
@@ -27,8 +30,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the repeated values of the vault's and staging's keys, and sum them up by key."""
+def check_unique(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Verify the vault's primary and business keys, which Parquet doesn't enforce.
+
+    It also measures the repeats that are expected: of member positions, and of staging's keys and
+    whole rows. Every repeated value is written to ``repeated_keys``. Returns one summary per key.
+    """
     data = RetailData(spark, data_dir)
     staged = data.staged
     checks = [
@@ -36,23 +43,35 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         KeyCheck(STAGED_SALES.name, "grain", staged, ["delivery_id", *RETAIL.key_columns]),
         KeyCheck(STAGED_SALES.name, "row", staged, staged.columns),
     ]
-    repeated = new_warehouse(spark, "check_unique").publish(REPEATED_KEYS, repeated_keys(checks))
+    repeated = output_warehouse(spark, output_dir).publish(REPEATED_KEYS, repeated_keys(checks))
     return key_summary(checks, repeated)
 
 
 def check_hash_collision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different business keys, staged or stored, that one hub hash would silently merge."""
+    """Different locations or products, staged or stored, that one hash would silently merge.
+
+    This happens when a value contains the separator, or when a hub row was renamed by hand. Each
+    such key is listed with its staged rows and whether it is the one that the hub holds.
+    """
     data = RetailData(spark, data_dir)
     return readable(audit.hash_collisions(data.vault, data.staged))
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links without a hub row, members without a link and links without members."""
+    """Links without a hub row, members without a link and links without members.
+
+    No foreign key guards these references. Each broken hash is listed with the rows that it
+    affects and the load that first wrote one.
+    """
     return readable(audit.orphans(RetailData(spark, data_dir).vault))
 
 
 def check_stored_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vault rows whose hash doesn't fit their values, as after a manual edit."""
+    """Vault rows whose stored hash isn't the one that their values give, with both hashes.
+
+    A few point to manual edits. Many mean that the vault was loaded under other hashing rules,
+    and that loading into it would duplicate its keys.
+    """
     return readable(audit.wrong_hashes(RetailData(spark, data_dir).vault))
 
 
@@ -62,15 +81,25 @@ def check_member_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of one member position that overlap in time, so that time travel counts them twice."""
+    """Rows of one member position that overlap in time, so that time travel counts it twice.
+
+    Every overlapping pair is listed, with the two starts and the length of the overlap.
+    """
     return readable(audit.validity_overlaps(RetailData(spark, data_dir).vault))
 
 
 def check_lost_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links with members that were closed and never put back, and the sales that this hides."""
+    """Links with member positions that were closed and never put back, as legacy reloads did.
+
+    The last sales and profit of those positions tell how much is missing from the mart.
+    """
     return readable(audit.lost_members(RetailData(spark, data_dir).vault, ["sales", "profit"]))
 
 
 def check_mart_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, whether a strict mart build would succeed and how complete it would be."""
+    """The gate before publishing: for each month, whether a strict mart build would succeed.
+
+    Sales at discount 1 and sums that overflow block it. Members with a missing hub row or a null
+    measure are counted too, as they leave the figures incomplete.
+    """
     return mart_blockers(RetailData(spark, data_dir).vault)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
 from strongroom.operators.sketches import pairwise_similarity
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import CSV_SCHEMA
 from strongroom.retail.sizing import (
@@ -16,23 +16,38 @@ from strongroom.retail.sizing import (
 )
 
 
-def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a summary of each delivery, and from these estimate links and locations per month."""
+def approx_key_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate the distinct links and locations of each staged month, to size its load.
+
+    A sketch of each delivery and month is stored, and the estimates come from merging these. The
+    row with a null month is for all months together.
+    """
     summaries = key_summaries(RetailData(spark, data_dir).staged)
-    return key_counts(new_warehouse(spark, "approx_key_counts").publish(KEY_SUMMARIES, summaries))
+    return key_counts(output_warehouse(spark, output_dir).publish(KEY_SUMMARIES, summaries))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of sale amounts per month and category."""
+    """The size of a usual and of a large sale in each month and category, without sorting sales.
+
+    The median and the 90th and 99th percentiles are real amounts at nearly the right rank.
+    """
     return sales_quantiles(RetailData(spark, data_dir).vault)
 
 
 def approx_hot_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged links that are heavy enough to skew a load."""
+    """The staged links that hold 0.2% of all rows or more, and so would skew a plain join.
+
+    A first pass with shared counters rules out nearly all links. Only the rest are counted.
+    """
     return readable(hot_links(RetailData(spark, data_dir).staged))
 
 
 def approx_delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much every two deliveries share, whatever month they are stamped with."""
+    """The estimated share of rows that every two deliveries have in common, from 0 to 1.
+
+    The month is left out of the comparison, so that a file sent again under the wrong one shows.
+    """
     pairs = pairwise_similarity(RetailData(spark, data_dir).staged, "delivery_id", CSV_SCHEMA.names)
     return pairs.toDF("delivery_a", "delivery_b", "similarity")

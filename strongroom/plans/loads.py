@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
-from strongroom.plans.workspace import copied_vault, empty_vault
+from strongroom.plans.workspace import copied_vault, output_vault
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import DEFAULT_SOURCE
 from strongroom.vault.audit import inventory
@@ -15,25 +15,34 @@ FIRST_LOAD = datetime(2025, 12, 1, tzinfo=UTC)
 
 
 def vault_first_load(
-    spark: SparkSession, data_dir: str, load_ts: datetime = FIRST_LOAD, source: str = DEFAULT_SOURCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_ts: datetime = FIRST_LOAD,
+    source: str = DEFAULT_SOURCE,
+    bad_keys: BadKeys = BadKeys.SET_ASIDE,
 ) -> DataFrame:
-    """Fill an empty vault from all of staging in one load, and list every row that it wrote.
+    """Create a vault and fill it from all of staging, whatever the delivery, in one commit.
 
-    Rows with a null key column are set aside.
+    Rows with a null key column are set aside; with ``BadKeys.FAIL`` they refuse the whole load.
+    Returns one row for each row of the seven tables as they are read back.
     """
-    vault = empty_vault(spark, "vault_first_load")
-    vault.load(RetailData(spark, data_dir).staged, load_ts, source, BadKeys.SET_ASIDE)
+    vault = output_vault(spark, output_dir)
+    vault.load(RetailData(spark, data_dir).staged, load_ts, source, bad_keys)
     return readable(inventory(vault.tables()))
 
 
-def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the listed deliveries into a copy of the stored vault, and tell what each changed.
+def vault_incremental_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the listed deliveries into a copy of the stored vault, in the order of their arrival.
 
-    A delivery with a null key column is rejected whole.
+    A delivery with a null key column is rejected whole, and keys that share a hash are reported in
+    ``hash_collisions``. Returns the load log: each delivery's status and what it added and closed.
     """
     data = RetailData(spark, data_dir)
-    vault = copied_vault(data, "vault_incremental_load")
-    vault.load_deliveries(data.staged, data.deliveries)
+    vault = copied_vault(data, output_dir)
+    vault.load_deliveries(data.staged, data.deliveries, BadKeys.REJECT_DELIVERY)
     return vault.log().selectExpr(
         "load_id AS delivery_id",
         "status",
@@ -49,10 +58,16 @@ def vault_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def vault_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries into an empty vault, holding back rows with null or ambiguous keys."""
+def vault_load_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the deliveries into a new vault, so that a few bad rows don't hold up a whole month.
+
+    Rows with a null key, or with a hash that has come to stand for several keys, go to quarantine
+    with their reason. Returns, for each delivery, where its rows went and what they added.
+    """
     data = RetailData(spark, data_dir)
-    vault = empty_vault(spark, "vault_load_quarantine")
+    vault = output_vault(spark, output_dir)
     vault.load_deliveries(data.staged, data.deliveries, BadKeys.QUARANTINE)
     return vault.log().selectExpr(
         "load_id AS delivery_id",

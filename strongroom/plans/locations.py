@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
 from strongroom.model import VAULT_LAYER
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail import locations
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import LOCATION
@@ -13,27 +13,45 @@ from strongroom.sources.table import Table
 SAME_AS = Table(VAULT_LAYER, "sal_location", "Same-as link from each location to its master")
 
 
-def location_same_as(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a same-as link that maps all spellings of a location to one master."""
+def location_same_as(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a same-as link that lets reports merge the spellings of a store; the hub isn't changed.
+
+    Locations that differ only in case, spacing, Unicode form or leading zeros of the postal code
+    all point to the one that was loaded first.
+    """
     masters = locations.same_as(RetailData(spark, data_dir).vault.hub(LOCATION))
-    return readable(new_warehouse(spark, "location_same_as").publish(SAME_AS, masters))
+    return readable(output_warehouse(spark, output_dir).publish(SAME_AS, masters))
+
 
+def location_near_matches(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """All pairs of city names in one state that are a few edits apart, for a steward to review.
 
-def location_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """City names within one state that are at most two edits apart, and so likely misspelt."""
-    return locations.near_matches(RetailData(spark, data_dir).vault.hub(LOCATION))
+    Postal codes that both names have are a strong sign that one is a misspelling.
+    """
+    return locations.near_matches(RetailData(spark, data_dir).vault.hub(LOCATION), max_distance)
 
 
 def location_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest areas on which reports by city and by postal code agree."""
+    """Put each location into the smallest area on which reports by city and by postal code agree.
+
+    Locations that share a city or a postal code are in one area, by chains of any length.
+    """
     return readable(locations.areas(RetailData(spark, data_dir).vault.hub(LOCATION)))
 
 
 def postal_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postal codes under which the mart merges several locations, with their sales."""
+    """The postal codes under which the mart merges several locations.
+
+    The sales of all of them beside those of the largest show how much the merger blurs.
+    """
     return readable(locations.postal_code_conflicts(RetailData(spark, data_dir).vault))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of months in which a store that had started reporting delivered nothing."""
+    """The runs of months in which a store that had started reporting delivered nothing.
+
+    A gap that reaches the vault's latest month ``is_ongoing``: the store has closed or is overdue.
+    """
     return readable(locations.reporting_gaps(RetailData(spark, data_dir).vault))

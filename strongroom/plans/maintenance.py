@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.display import readable
 from strongroom.functions.measures import total
-from strongroom.plans.workspace import copied_vault, new_warehouse
+from strongroom.plans.workspace import copied_vault, output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import RETAIL, SATELLITE_COLUMNS
 from strongroom.vault.maintenance import archive_closed, end_overlaps, roll_back, tier_manifest
@@ -19,40 +19,70 @@ ARCHIVE_BEFORE = datetime(2025, 6, 1, tzinfo=UTC)
 
 
 def vault_rollback(
-    spark: SparkSession, data_dir: str, cutoff: datetime = ROLLBACK_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime = ROLLBACK_CUTOFF,
 ) -> DataFrame:
-    """Undo all loads after ``cutoff`` in all tables, and return the satellite."""
-    vault = copied_vault(RetailData(spark, data_dir), "vault_rollback")
+    """Undo all loads after ``cutoff``, as after a bad delivery, and return the satellite.
+
+    All seven tables lose those loads' rows in one commit, and the versions that they closed are
+    active again.
+    """
+    vault = copied_vault(RetailData(spark, data_dir), output_dir)
     roll_back(vault, cutoff)
     return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
 
 
-def sat_repair_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End the rows that run on into the next of their position, and return the satellite."""
-    data = RetailData(spark, data_dir)
-    vault = copied_vault(data, "sat_repair_overlaps", only=[RETAIL.satellite_table])
+def sat_repair_overlaps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """End the rows that run on into the next of their position, and return the satellite.
+
+    Afterwards time travel counts no member position twice.
+    """
+    vault = copied_vault(RetailData(spark, data_dir), output_dir, [RETAIL.satellite_table])
     end_overlaps(vault)
     return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
 
 
-def sat_archive(spark: SparkSession, data_dir: str, before: datetime = ARCHIVE_BEFORE) -> DataFrame:
-    """Archive the members that closed ``before`` an instant, and count both tiers by load month."""
-    vault = copied_vault(RetailData(spark, data_dir), "sat_archive", only=[RETAIL.satellite_table])
+def sat_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: datetime = ARCHIVE_BEFORE,
+) -> DataFrame:
+    """Move the members that closed ``before`` an instant to an archive, so that reads scan less.
+
+    Returns control totals of the live and archived rows by month of loading, counted from the
+    written tables, to show that every row is in exactly one of them.
+    """
+    vault = copied_vault(RetailData(spark, data_dir), output_dir, [RETAIL.satellite_table])
     archive_closed(vault, before)
     return tier_manifest(vault, total("sales").alias("sales"))
 
 
-def vault_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the vault under unambiguous SHA-256 keys, and return the map from old to new."""
-    rekeyed = rekey(RetailData(spark, data_dir).vault, new_warehouse(spark, "vault_rekey"))
+def vault_rekey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the vault under SHA-256 keys with an escaped separator, which can't collide by it.
+
+    Links that lack a hub row get no new key and go to quarantine with their members. Returns the
+    map from old to new hashes, for other systems that have stored the old ones.
+    """
+    rekeyed = rekey(RetailData(spark, data_dir).vault, output_warehouse(spark, output_dir))
     return readable(rekeyed.warehouse.read(KEY_MAP))
 
 
-def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write five dimensions with integer keys and a fact table for BI tools; return the facts."""
+def star_schema_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write five dimensions and a fact table for BI tools that want small integer keys.
+
+    Dimensions are numbered in the order of their business keys, with 0 for unknown. Returns the
+    facts: the totals of each link's active members.
+    """
     facts = export_star(
         RetailData(spark, data_dir).vault,
-        new_warehouse(spark, "star_schema_export"),
+        output_warehouse(spark, output_dir),
         F.count("*").alias("members"),
         total("sales").alias("sales"),
         F.sum("quantity").alias("quantity"),

@@ -1,36 +1,56 @@
-"""Jobs that compute, rebuild and refresh the profit mart."""
+"""Jobs that compute, rebuild and refresh the profit mart.
+
+The mart has profit, cost, sales and discount amount for each month, postal code, product, segment
+and ship mode. A link that lacks a hub row counts under null for that hub's columns.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.plans.workspace import copied_vault, new_warehouse
+from strongroom.plans.workspace import copied_vault, output_warehouse
 from strongroom.retail import mart
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import SNAPSHOT_TIMES
 
 
 def mart_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit mart as a view over the stored vault, to be filtered without writing anything."""
+    """The mart as a view over the vault's active members, to be filtered without writing it."""
     return mart.profit_mart(RetailData(spark, data_dir).vault)
 
 
-def mart_rebuild(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Write the whole profit mart from the stored vault, with a report of its incomplete rows."""
+def mart_rebuild(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace the whole mart table for BI tools, and return it as read back.
+
+    Members at discount 1 and sums too large for their column are reported in tables beside it. If
+    ``strict``, either stops the build and nothing is published.
+    """
     vault = RetailData(spark, data_dir).vault
-    return mart.rebuild_mart(vault, new_warehouse(spark, "mart_rebuild"), strict)
+    return mart.rebuild_mart(vault, output_warehouse(spark, output_dir), strict)
 
 
-def mart_refresh_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly run: build the mart, load the deliveries and recompute only their months."""
+def mart_refresh_periods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The monthly run on a copy of the vault: load the deliveries, and recompute only their months.
+
+    The files of other months aren't touched, so the cost follows the deliveries and not the
+    history. Returns the whole mart, with the rows that this run ``refreshed`` marked.
+    """
     data = RetailData(spark, data_dir)
-    vault = copied_vault(data, "mart_refresh_periods")
+    vault = copied_vault(data, output_dir)
     mart.refresh_mart(vault)
     vault.load_deliveries(data.staged, data.deliveries)
-    refreshed = F.col("report_period").isin(mart.refresh_mart(vault)).eqNullSafe(True)
-    return vault.warehouse.read(mart.PROFIT_MART).withColumn("refreshed", refreshed)
+    months = mart.refresh_mart(vault)
+    refreshed = F.col("report_period").isin(months).eqNullSafe(True)
+    return mart.read_mart(vault.warehouse).withColumn("refreshed", refreshed)
 
 
 def mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit mart as it would have been built at each snapshot, for audits."""
+    """The mart as it would have been built at each snapshot, to show auditors what was reported.
+
+    Each link counts with the version that was in force then. Business keys are spelt as today.
+    """
     data = RetailData(spark, data_dir)
     return mart.profit_mart_as_of(data.vault, data.read(SNAPSHOT_TIMES))

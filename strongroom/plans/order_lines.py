@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 from strongroom.functions.display import readable
 from strongroom.model import Hub, Link, Satellite, VaultModel
 from strongroom.plans.loads import FIRST_LOAD
-from strongroom.plans.workspace import empty_vault
+from strongroom.plans.workspace import output_vault
 from strongroom.retail.model import DEFAULT_SOURCE, STAGING_LAYER
 from strongroom.sources.dataset import Dataset
 from strongroom.sources.table import Table, column
@@ -42,11 +42,19 @@ ORDER_LINES = VaultModel(
 
 
 def vault_load_second_model(
-    spark: SparkSession, data_dir: str, load_ts: datetime = FIRST_LOAD, source: str = DEFAULT_SOURCE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    load_ts: datetime = FIRST_LOAD,
+    source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
-    """Load the order lines into an empty vault with three large hubs, and list every row of it."""
+    """Load the order lines into a new vault whose three hubs are all large.
+
+    The loader checks the lines against ``ORDER_LINES``, sets aside those with a null key, and
+    writes the five tables in one commit. Returns one row for each row of these.
+    """
     lines = Dataset(spark, data_dir).read(LINE_ITEMS)
     lines = lines.withColumn("l_shipdate", F.to_date("l_shipdate"))
-    vault = empty_vault(spark, "vault_load_second_model", ORDER_LINES)
+    vault = output_vault(spark, output_dir, ORDER_LINES)
     vault.load(lines, load_ts, source, BadKeys.SET_ASIDE)
     return readable(inventory(vault.tables()), "table_name", "hash_key", "sub_id", "hash_diff")

@@ -1,55 +1,86 @@
 """Jobs that learn from the stored vault. Each writes its model or its error beside its answers."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
 from strongroom.model import CONTROL_LAYER
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
+from strongroom.retail.learning.forecast import forecast_sales
+from strongroom.retail.learning.imputation import impute_profit
+from strongroom.retail.learning.loss_risk import loss_risk
+from strongroom.retail.learning.prediction import Prediction
+from strongroom.retail.learning.store_types import CLUSTER_MIXES, cluster_stores
 from strongroom.retail.model import MART_LAYER
-from strongroom.retail.predictions import Prediction, forecast_sales, impute_profit, loss_risk
-from strongroom.retail.store_types import CLUSTER_MIXES, cluster_stores
 from strongroom.session import run_together
 from strongroom.sources.table import Table
+from strongroom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+STORE_TYPES = Table(MART_LAYER, "store_types", "The cluster of each store, by its sales mix")
 LOSS_RISKS = Table(MART_LAYER, "loss_risks", "The chance that a newly delivered offer loses money")
 IMPUTED_PROFITS = Table(MART_LAYER, "imputed_profits", "Estimates of missing and held-out profits")
 SALES_FORECASTS = Table(MART_LAYER, "sales_forecasts", "Each postal code's sales one month ahead")
-MODEL_ERRORS = Table(CONTROL_LAYER, "model_errors", "A model's error beside the simple answer's")
 
 
-def location_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five types of store by their sales mix, with each type's mean mix written to a table."""
-    stores, mixes = cluster_stores(RetailData(spark, data_dir).vault)
-    new_warehouse(spark, "location_mix_clusters").publish(CLUSTER_MIXES, mixes.coalesce(1))
-    return readable(stores)
+def location_mix_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 5
+) -> DataFrame:
+    """Sort stores into a few types by each category's share in their sales, to plan assortments.
 
+    Returns each store's type and its squared distance from the type's mean mix. The mean mixes
+    are written to ``cluster_mixes``.
+    """
+    with output_warehouse(spark, output_dir).transaction() as tx:
+        stores, mixes = cluster_stores(RetailData(spark, data_dir).vault, clusters)
+        tx.replace(CLUSTER_MIXES, mixes.coalesce(1))
+        return readable(tx.replace(STORE_TYPES, stores))
 
-def loss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which offers lose money, and score those in deliveries for new months."""
+
+def loss_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn which offers lose money, and score those in deliveries for months after the vault's.
+
+    An offer is a product, segment, ship mode and discount: what is known before the sale. Offers
+    that the vault has never seen are scored too.
+    """
     data = RetailData(spark, data_dir)
-    return _publish(spark, LOSS_RISKS, loss_risk(data.vault, data.staged))
+    predict = partial(loss_risk, data.vault, data.staged)
+    return _publish(output_warehouse(spark, output_dir), LOSS_RISKS, predict)
+
+
+def profit_imputation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate the missing profits, without which the mart understates both profit and cost.
 
+    The known profits of the newest month are held out and estimated too, as a test. The estimates
+    get a table of their own, so the satellite keeps only what was delivered.
+    """
+    predict = partial(impute_profit, RetailData(spark, data_dir).vault)
+    return readable(_publish(output_warehouse(spark, output_dir), IMPUTED_PROFITS, predict))
 
-def profit_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the missing profits, and test the estimates on the newest month."""
-    prediction = impute_profit(RetailData(spark, data_dir).vault)
-    return readable(_publish(spark, IMPUTED_PROFITS, prediction))
 
+def sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast each postal code's sales in the vault's newest month from the months before it.
 
-def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each postal code's sales in the newest month from the months before it."""
-    return _publish(spark, SALES_FORECASTS, forecast_sales(RetailData(spark, data_dir).vault))
+    The actual and the previous month's sales stand beside each forecast, to show how far a
+    forecast of the coming month could be trusted.
+    """
+    predict = partial(forecast_sales, RetailData(spark, data_dir).vault)
+    return _publish(output_warehouse(spark, output_dir), SALES_FORECASTS, predict)
 
 
-def _publish(spark: SparkSession, table: Table, prediction: Prediction) -> DataFrame:
-    with new_warehouse(spark, table.name).transaction() as tx:
-        writes = ((table, prediction.answers), (MODEL_ERRORS, prediction.errors))
-        answers, errors = run_together(spark, (partial(tx.replace, *write) for write in writes))
+def _publish(warehouse: Warehouse, table: Table, predict: Callable[[], Prediction]) -> DataFrame:
+    """Write the answers to ``table``, and their error to ``<table>_errors`` and the log."""
+    error_table = Table(CONTROL_LAYER, f"{table.name}_errors", "Errors of model and simple answer")
+    with warehouse.transaction() as tx:
+        prediction = predict()
+        writes = ((table, prediction.answers), (error_table, prediction.errors))
+        answers, errors = run_together(tx.spark, (partial(tx.replace, *write) for write in writes))
     logger.info("%s: %s", table.name, errors.first().asDict())
     return answers

@@ -5,29 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.functions.display import readable
 from strongroom.functions.measures import row_measures
 from strongroom.operators.satellite import current_members, derived_history, latest_load
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import KEY_REQUESTS, RETAIL, SNAPSHOT_TIMES
-from strongroom.vault import time_travel
+from strongroom.vault import lookups, time_travel
 
 MEMBER_COLUMNS = [*RETAIL.member_key, *RETAIL.payload]
 
 
 def link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every link with its business keys; null where a hub row is missing."""
+    """Every link with the business keys that its hashes stand for, so that people can read it.
+
+    A link whose hub row is missing stays, with nulls in that hub's columns.
+    """
     vault = RetailData(spark, data_dir).vault
     return readable(vault.resolve(vault.link, *RETAIL.hubs), RETAIL.link_hash, *RETAIL.key_columns)
 
 
 def link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links that touch the requested business keys of any hub."""
+    """The links that hold the business keys that analysts asked for, in any hub.
+
+    A link comes once for each hub in which it was asked for, with the number of those requests.
+    Requests for unknown hubs or with incomplete keys match nothing.
+    """
     data = RetailData(spark, data_dir)
-    links = time_travel.links_of_keys(data.vault, data.read(KEY_REQUESTS))
+    links = lookups.links_of_keys(data.vault, data.read(KEY_REQUESTS))
     return readable(links, "hub_name", RETAIL.link_hash, "hub_hash", "requests")
 
 
+def key_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every lookup with its key's links, members, sales and profit at its own instant.
+
+    All requests are answered in one pass over the vault, however many ask for the same key. One
+    that matches nothing gets counts of 0 and null sums.
+    """
+    data = RetailData(spark, data_dir)
+    return lookups.key_totals(data.vault, data.read(KEY_REQUESTS), ["sales", "profit"])
+
+
 def active_member_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail behind the mart: each active member with its cost and discount amount."""
+    """The detail behind the mart: each active member of a stored link, with its cost and discount.
+
+    The discount amount has the ten places with which it enters the mart, and is null at discount 1.
+    """
     measures = row_measures()
     members = RetailData(spark, data_dir).vault.active_members().withColumns(measures)
     return readable(members, *MEMBER_COLUMNS, *measures)
@@ -40,13 +60,20 @@ def sat_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each link's most recent load wrote to the satellite."""
+    """The rows that each link's most recent load wrote to the satellite, active or not.
+
+    These are what the legacy reload rule compares a delivery with.
+    """
     latest = latest_load(RetailData(spark, data_dir).vault.satellite, RETAIL.link_hash)
     return readable(latest, *MEMBER_COLUMNS, "hash_diff", "is_active", "s_load_dts")
 
 
 def sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite with gap-free validity derived from its versions, ignoring the stored one."""
+    """The satellite with validity derived from its versions, for when the stored one is in doubt.
+
+    Each version lasts until the link's next begins, so intervals have neither gaps nor overlaps,
+    and only the last version is active.
+    """
     history = derived_history(RetailData(spark, data_dir).vault.satellite, RETAIL.link_hash)
     return readable(
         history, *RETAIL.member_key, "version_no", *RETAIL.payload, "valid_to", "is_active"
@@ -54,20 +81,22 @@ def sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sat_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each snapshot, the satellite rows whose stored validity covers it."""
+    """Time travel: for each snapshot, the satellite rows whose stored validity covers it.
+
+    A row counts from the instant it opens, and no longer at the instant it closes. Where stored
+    intervals overlap, all their rows are returned.
+    """
     data = RetailData(spark, data_dir)
     members = time_travel.members_as_of(data.vault.satellite, data.read(SNAPSHOT_TIMES))
     return readable(members, "snapshot_id", *MEMBER_COLUMNS)
 
 
-def pit_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the point-in-time table: which version of each link applied at each snapshot."""
-    data = RetailData(spark, data_dir)
-    target = new_warehouse(spark, "pit_table")
-    return readable(time_travel.write_point_in_time(data.vault, data.read(SNAPSHOT_TIMES), target))
-
+def pit_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the point-in-time table, which turns time travel into a plain join on equal keys.
 
-def key_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested business key's links, members, sales and profit at the requested instant."""
+    For each snapshot and link loaded by then, it names the version in force and counts its live
+    members. Each snapshot is a partition that can be added or replaced alone.
+    """
     data = RetailData(spark, data_dir)
-    return time_travel.key_totals(data.vault, data.read(KEY_REQUESTS), ["sales", "profit"])
+    target = output_warehouse(spark, output_dir)
+    return readable(time_travel.write_point_in_time(data.vault, data.read(SNAPSHOT_TIMES), target))

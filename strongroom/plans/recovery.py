@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.plans.workspace import empty_vault
+from strongroom.plans.workspace import output_vault
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import RETAIL
 from strongroom.sources.table import Table
@@ -28,15 +28,18 @@ class StoppingWarehouse(Warehouse):
         return super().write_files(table, rows)
 
 
-def vault_load_restart(spark: SparkSession, data_dir: str, stop_in: int = 3) -> DataFrame:
-    """Load an empty vault, stopping within delivery number ``stop_in``, and finish in a new run.
+def vault_load_restart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_in: int = 3
+) -> DataFrame:
+    """Load a new vault, stopping within delivery number ``stop_in``, and finish in a new run.
 
-    Returns the rows that readers then see, counted by table and load. They equal those of a run
-    that was never stopped.
+    The new run knows only what is stored. Returns the rows that readers then see, counted by table
+    and load. They equal those of a run that was never stopped, which proves recovery on the storage
+    that the drill ran on.
     """
     data = RetailData(spark, data_dir)
     in_order = data.deliveries.orderBy("load_ts")
-    first_run = empty_vault(spark, "vault_load_restart")
+    first_run = output_vault(spark, output_dir)
     root = first_run.warehouse.root
     first_run.load_deliveries(data.staged, in_order.limit(stop_in - 1))
     with suppress(DrillStop):

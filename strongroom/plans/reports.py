@@ -1,62 +1,96 @@
-"""BI reports over the stored vault."""
+"""BI reports over the active members of the stored vault."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
-from strongroom.retail import reports
+from strongroom.retail import pricing, reports, trends
 from strongroom.retail.dataset import RetailData
 
 
 def profit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit, cost, sales and discount for all slices by month, category, segment and ship mode."""
+    """The mart's figures for all slices by month, category, segment and ship mode.
+
+    A dashboard can look up any subtotal instead of adding rounded rows. ``rolled_up`` tells a
+    column that is summed over from one that is null because its hub row is missing.
+    """
     return reports.profit_cube(RetailData(spark, data_dir).vault)
 
 
 def profit_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales and profit by country, region, state and city."""
+    """Monthly sales and profit by country, region, state and city, none of which the mart has.
+
+    ``geo_level`` runs from 0 for the whole month to 4 for a city, and each row has its share in
+    the sales of the level above.
+    """
     return reports.geo_rollup(RetailData(spark, data_dir).vault)
 
 
+def top_loss_makers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Where to act first: the postal codes and products that lose most in a month and country."""
+    return reports.top_loss_makers(RetailData(spark, data_dir).vault, top)
+
+
+def postal_code_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All postal codes with positive sales, ranked to show how few of them carry the business.
+
+    Class A brings the first 80% of sales, class B the next 15%, and class C the rest.
+    """
+    return reports.postal_code_pareto(RetailData(spark, data_dir).vault)
+
+
 def profit_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each postal code's profit per category against last month, last year and the year to date."""
-    return reports.month_trend(RetailData(spark, data_dir).vault)
+    """Each postal code's monthly profit per category, beside the figures to judge it by.
 
+    These are the month before, the same month last year, the year to date and the last three
+    months. They go by the calendar, so a month without sales isn't replaced by an older one.
+    """
+    return trends.month_trend(RetailData(spark, data_dir).vault)
 
-def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's monthly change in profit, split into volume, price, discount and cost."""
-    return reports.profit_bridge(RetailData(spark, data_dir).vault)
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each product's profit moved from one month to the next.
 
-def top_loss_makers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten pairs of postal code and product that lose most in each month and country."""
-    return reports.top_loss_makers(RetailData(spark, data_dir).vault)
+    The change is split into the effects of volume, list price, discount and cost, which add up
+    to it.
+    """
+    return trends.profit_bridge(RetailData(spark, data_dir).vault)
 
 
 def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For how long each postal code kept losing money on a category."""
-    return reports.loss_streaks(RetailData(spark, data_dir).vault)
+    """For how long each postal code kept losing money on a category, to tell habits from mishaps.
+
+    Each unbroken run of loss-making calendar months comes with its total and its worst month.
+    """
+    return trends.loss_streaks(RetailData(spark, data_dir).vault)
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-on-year sales of each region, split into continuing, new and lost stores."""
-    return reports.like_for_like(RetailData(spark, data_dir).vault)
+    """Each region's sales against the same month last year, so that openings don't pass as growth.
 
-
-def postal_code_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All postal codes ranked by sales and sorted into A, B and C classes."""
-    return reports.postal_code_pareto(RetailData(spark, data_dir).vault)
+    Stores that traded in both months give the ratio. New and lost stores are shown apart.
+    """
+    return trends.like_for_like(RetailData(spark, data_dir).vault)
 
 
 def discount_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product's margin falls as the discount rises, and where it stops earning."""
-    return reports.discount_margins(RetailData(spark, data_dir).vault)
+    """Each product's margin at every discount, to set a limit for promotions.
+
+    ``past_break_even`` marks the discounts from which all higher ones lose money too.
+    """
+    return pricing.discount_margins(RetailData(spark, data_dir).vault)
 
 
 def discount_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many more units a sale has as the discount rises, by product and segment."""
-    return reports.discount_sensitivity(RetailData(spark, data_dir).vault)
+    """Whether discounts sell more: a straight line of units on discount, by product and segment.
+
+    A group that was only ever sold at one discount has no line.
+    """
+    return pricing.discount_sensitivity(RetailData(spark, data_dir).vault)
+
 
+def unit_price_outliers(spark: SparkSession, data_dir: str, factor: int = 4) -> DataFrame:
+    """Members whose list price per unit suggests a typing error, such as a slipped decimal point.
 
-def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members priced far from their product's median, as by a slipped decimal point."""
-    return readable(reports.unit_price_outliers(RetailData(spark, data_dir).vault))
+    They are more than ``factor`` times above or below the exact median of their product.
+    """
+    return readable(pricing.unit_price_outliers(RetailData(spark, data_dir).vault, factor))

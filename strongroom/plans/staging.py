@@ -3,35 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
-from strongroom.functions.hashing import hash_diff
+from strongroom.functions.hashing import payload_hex
 from strongroom.model import LOAD_COLUMNS
 from strongroom.operators.constraints import profile
 from strongroom.operators.csv_lines import IS_REJECTED, parse_lines
 from strongroom.operators.keys import with_hex_keys
 from strongroom.operators.staging import stamp_deliveries
-from strongroom.plans.workspace import new_warehouse
+from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import CSV_SCHEMA, DELIVERY_LINES, RETAIL
 from strongroom.retail.staging import REJECTED_LINES
 
 
-def stage_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the delivered lines that staging refuses, each with its reason and column."""
+def stage_csv_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Quarantine the delivered lines that staging refuses, so that the sender can correct them.
+
+    Each bad line keeps its text and place, and gets its first fault and the column that has it.
+    Headers and empty lines are no faults, and neither are empty fields.
+    """
     lines = parse_lines(RetailData(spark, data_dir).read(DELIVERY_LINES), CSV_SCHEMA)
-    warehouse = new_warehouse(spark, "stage_csv_rejects")
-    return warehouse.publish(REJECTED_LINES, lines.where(IS_REJECTED))
+    return output_warehouse(spark, output_dir).publish(REJECTED_LINES, lines.where(IS_REJECTED))
 
 
 def stage_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged row's hub hashes, link hash, change hash and load stamp."""
+    """Every staged row's hub hashes, link hash, change hash and load stamp.
+
+    This shows where in the vault each row would go. No row is left out: a null key gives null
+    hashes, and an unlisted delivery a null stamp.
+    """
     data = RetailData(spark, data_dir)
     rows = stamp_deliveries(data.staged, data.deliveries, keep_unlisted=True)
-    hashed = with_hex_keys(rows, RETAIL).withColumn("hash_diff", hash_diff(RETAIL.payload))
+    hashed = with_hex_keys(rows, RETAIL).withColumn("hash_diff", payload_hex(RETAIL.payload))
     return readable(
         hashed, "delivery_id", *RETAIL.hub_hashes, RETAIL.link_hash, "hash_diff", *LOAD_COLUMNS
     )
 
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and extremes of each delivery's columns, to spot a broken export."""
+    """Nulls, exact distinct values and extremes of each column of each staged delivery.
+
+    A broken export stands out against its neighbours before it is loaded. Text columns also show
+    their longest value and how many values are padded with spaces, which would make new keys.
+    """
     return profile(RetailData(spark, data_dir).staged, by="delivery_id")

@@ -1,11 +1,15 @@
-"""Jobs that load hubs, link or satellite alone, each into a copy of the stored table."""
+"""Jobs that load hubs, link or satellite alone, each into a copy of the stored table.
+
+They take the staged rows of listed deliveries. A new row carries the time and source of the first
+delivery that brought it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
 from strongroom.model import LOAD_COLUMNS, Hub
 from strongroom.operators.combine import stacked
-from strongroom.plans.workspace import copied_vault, empty_vault, new_warehouse
+from strongroom.plans.workspace import copied_vault, output_vault, output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import (
     CALENDAR,
@@ -26,20 +30,35 @@ from strongroom.vault.single_table import (
 from strongroom.vault.tables import VaultTables
 
 
-def hub_location_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location hub after unseen store locations are added to it."""
-    return readable(_load_hubs(spark, data_dir, "hub_location_load", LOCATION).hub(LOCATION))
+def hub_location_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add unseen stores to the location hub, the one that grows with the business, and return it.
+
+    A location whose hash belongs to another spelling gets no row and goes to ``hash_collisions``.
+    """
+    return readable(_load_hubs(spark, data_dir, output_dir, LOCATION).hub(LOCATION))
+
+
+def hub_product_category_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add unseen pairs of category and sub-category to the product hub, and return it.
 
+    A pair whose hash belongs to another pair gets no row and goes to ``hash_collisions``.
+    """
+    return readable(_load_hubs(spark, data_dir, output_dir, PRODUCT).hub(PRODUCT))
 
-def hub_product_category_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product hub after unseen pairs of category and sub-category are added to it."""
-    return readable(_load_hubs(spark, data_dir, "hub_product_category_load", PRODUCT).hub(PRODUCT))
 
+def hub_single_keys_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add unseen segments, ship modes and months to their hubs, from one scan of staging.
 
-def hub_single_keys_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segment, ship mode and calendar hubs after unseen keys are added to them."""
+    Returns the three hubs stacked, with each key as text.
+    """
     hubs = (SEGMENT, SHIP_MODE, CALENDAR)
-    loaded = _load_hubs(spark, data_dir, "hub_single_keys_load", *hubs)
+    loaded = _load_hubs(spark, data_dir, output_dir, *hubs)
     rows = (
         loaded.hub(hub).selectExpr(
             f"'{hub.name}' AS hub_name",
@@ -52,41 +71,63 @@ def hub_single_keys_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(stacked(rows))
 
 
-def link_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link after unseen combinations of the five business keys are added to it."""
+def link_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add unseen combinations of the five business keys to the link, and return it.
+
+    Hashes are computed from the staged values, so the link needn't wait for the hubs. Rows with a
+    null key column are set aside.
+    """
     data = RetailData(spark, data_dir)
-    vault = copied_vault(data, "link_load", only=[RETAIL.link_table])
+    vault = copied_vault(data, output_dir, [RETAIL.link_table])
     load_link(vault, data.stamped)
     return readable(vault.tables().link)
 
 
-def sat_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite after all deliveries, with a new version only where members changed."""
+def sat_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Version the satellite by all deliveries, and return it with its history.
+
+    Where a link's delivered members differ from its active ones, all of those are closed and all
+    of these opened. So an equal reload changes nothing. Rows with a null key column are set aside.
+    """
     data = RetailData(spark, data_dir)
-    vault = copied_vault(data, "sat_reload", only=[RETAIL.satellite_table])
+    vault = copied_vault(data, output_dir, [RETAIL.satellite_table])
     load_satellite(vault, data.stamped)
     return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
 
 
-def sat_reload_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The satellite after all deliveries under the legacy rule, which loses unchanged members."""
+def sat_reload_literal(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write, apart from the regular satellite, what the legacy reload rule makes of it.
+
+    That rule closes every row of a delivered link and puts back only members that changed, so it
+    loses the unchanged ones. The result is for comparing a migrated warehouse with the old one.
+    """
     data = RetailData(spark, data_dir)
-    target = new_warehouse(spark, "sat_reload_literal")
+    target = output_warehouse(spark, output_dir)
     return readable(load_legacy_satellite(target, data.vault, data.stamped), *SATELLITE_COLUMNS)
 
 
-def sat_out_of_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Satellite history in order of export: written on time, then amended by late deliveries."""
+def sat_out_of_order_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Build satellite history in the order of export, so that a late old export overrides nothing.
+
+    The deliveries that came on time are written first, and the late ones are then merged into
+    their places. Returns every version's members with the delivery that started it.
+    """
     data = RetailData(spark, data_dir)
-    vault = empty_vault(spark, "sat_out_of_order_load")
+    vault = output_vault(spark, output_dir)
     load_in_sender_order(vault, data.staged, on_time(data.deliveries))
     load_in_sender_order(vault, data.staged, data.deliveries)
     columns = ["delivery_id", "sub_id", "hash_diff", "valid_from", "valid_to", "is_active"]
     return readable(vault.warehouse.read(history_table(RETAIL)), RETAIL.link_hash, *columns)
 
 
-def _load_hubs(spark: SparkSession, data_dir: str, job: str, *hubs: Hub) -> VaultTables:
+def _load_hubs(
+    spark: SparkSession, data_dir: str, output_dir: str | None, *hubs: Hub
+) -> VaultTables:
     data = RetailData(spark, data_dir)
-    vault = copied_vault(data, job, only=[hub.table for hub in hubs])
+    vault = copied_vault(data, output_dir, [hub.table for hub in hubs])
     load_hubs(vault, data.stamped, hubs)
     return vault.tables()

@@ -1,4 +1,4 @@
-"""Fresh warehouses for jobs that write, so that their input is never changed."""
+"""Where jobs write, so that their input is never changed."""
 
 from collections.abc import Sequence
 
@@ -13,19 +13,24 @@ from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import Vault
 
 
-def new_warehouse(spark: SparkSession, job: str) -> Warehouse:
-    """An empty warehouse in the shared checkpoint folder, named after the job."""
-    return Warehouse(spark, scratch_folder(spark, job))
+def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in ``output_dir``, or else a new one in the shared checkpoint folder."""
+    return Warehouse(spark, output_dir or scratch_folder(spark, "warehouse"))
 
 
-def empty_vault(spark: SparkSession, job: str, model: VaultModel = RETAIL) -> Vault:
-    vault = Vault(new_warehouse(spark, job), model)
+def output_vault(spark: SparkSession, output_dir: str | None, model: VaultModel = RETAIL) -> Vault:
+    """The vault in the ``output_warehouse``, created empty if it isn't there yet."""
+    vault = Vault(output_warehouse(spark, output_dir), model)
     vault.create()
     return vault
 
 
-def copied_vault(data: RetailData, job: str, only: Sequence[Table] | None = None) -> Vault:
-    """A new vault with a written copy of the stored one, or of ``only`` some of its tables."""
-    vault = Vault(new_warehouse(data.spark, job), RETAIL)
-    vault.import_tables(data.vault, only)
+def copied_vault(
+    data: RetailData, output_dir: str | None, tables: Sequence[Table] = RETAIL.tables
+) -> Vault:
+    """The vault in the ``output_warehouse``, with copies of the stored ``tables`` it lacked."""
+    vault = Vault(output_warehouse(data.spark, output_dir), RETAIL)
+    present = vault.warehouse.snapshot().tables
+    if missing := [table for table in tables if table.name not in present]:
+        vault.import_tables(data.vault, missing)
     return vault

@@ -27,7 +27,7 @@ CLUSTER_MIXES = Table(
 )
 
 
-def cluster_stores(vault: VaultTables, k: int = 5) -> tuple[DataFrame, DataFrame]:
+def cluster_stores(vault: VaultTables, k: int) -> tuple[DataFrame, DataFrame]:
     """Group locations into k types by each category's share in their positive sales.
 
     Returns the locations with their cluster, and the rows of ``CLUSTER_MIXES``. The search starts

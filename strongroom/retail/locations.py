@@ -10,7 +10,7 @@ from strongroom.operators.combine import with_group_figures
 from strongroom.operators.components import connected_components, relabel
 from strongroom.operators.edit_distance import similar_pairs
 from strongroom.retail.model import CALENDAR, LOCATION
-from strongroom.retail.reports import location_sales
+from strongroom.retail.totals import location_sales
 from strongroom.sources.scratch import materialize
 from strongroom.vault.tables import VaultTables
 
@@ -30,7 +30,7 @@ def same_as(locations: DataFrame) -> DataFrame:
     )
 
 
-def near_matches(locations: DataFrame, max_distance: int = 2) -> DataFrame:
+def near_matches(locations: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of one state's city names that are a few edits apart, and their shared postal codes."""
     codes = locations.select(*CITY, "postal_code").distinct()
     cities = codes.groupBy(CITY).agg(F.count("*").alias("codes")).withColumn("name", folded("city"))

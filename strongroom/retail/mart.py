@@ -1,20 +1,29 @@
 """The profit mart: profit, cost, sales and discount by month, place, product, segment and mode."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import StringType
 
 from strongroom.functions.display import as_hex
-from strongroom.functions.measures import PROFIT_MEASURES, profit_sums, rounded_measures, sums
+from strongroom.functions.measures import (
+    PROFIT_MEASURES,
+    overflowing_measures,
+    profit_sums,
+    rounded_measures,
+    sums,
+)
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.intervals import at_snapshots
 from strongroom.operators.keys import has_null
-from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, csv_fields
+from strongroom.operators.satellite import current_members
+from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, RETAIL, csv_fields
 from strongroom.session import run_together
+from strongroom.sources.records import partition_values
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
@@ -23,11 +32,14 @@ from strongroom.vault.loader import Vault
 from strongroom.vault.tables import VaultTables
 from strongroom.vault.time_travel import spans_in_force
 
+logger = logging.getLogger(__name__)
+
 GRAIN_FIELDS = (
     REPORT_PERIOD,
     *csv_fields("postal_code", "category", "sub_category", "segment", "ship_mode"),
 )
 GRAIN = [field.name for field in GRAIN_FIELDS]
+OVERFLOWS = column("overflows", StringType(), "The measures left null as too large, if any")
 
 PROFIT_MART = Table(
     MART_LAYER,
@@ -39,62 +51,68 @@ PROFIT_MART = Table(
         column("cost_price", MONEY, "Sales less profit, over the sales that state both"),
         column("sales", MONEY, "Revenue, net of discount"),
         column("amount_discount", MONEY, "List price less sales"),
+        OVERFLOWS,
     ),
     partition_by="report_period",
 )
-MART_ISSUES = Table(
+MART_OVERFLOWS = Table(
+    CONTROL_LAYER,
+    "profit_overflows",
+    "Rows of the profit mart with a sum that is too large for its column",
+    (*GRAIN_FIELDS, OVERFLOWS),
+)
+FULL_DISCOUNTS = Table(
     CONTROL_LAYER,
-    "profit_issues",
-    "Rows of the profit mart whose figures are incomplete",
+    "profit_full_discounts",
+    "Members at discount 1, which have no list price and so add no discount amount to the mart",
     (
-        *GRAIN_FIELDS,
-        column("full_discount_members", LongType(), "Sales at discount 1, which has no list price"),
-        column("overflows", ArrayType(StringType()), "Measures left null as too large"),
+        REPORT_PERIOD,
+        *(RETAIL.satellite_table.schema[name] for name in (*RETAIL.member_key, "sales")),
     ),
 )
+IS_FULL_DISCOUNT = "discount = 1 AND sales IS NOT NULL"
 # Marks the commit up to which the mart reflects the vault beside it.
 MART_BUILT = "profit_mart_built"
 
-FULL_DISCOUNTS = "count_if(discount = 1 AND sales IS NOT NULL) AS full_discount_members"
-OVERFLOWS = "array_compact(array({}))".format(
-    ", ".join(
-        f"if({name} IS NOT NULL AND try_cast({name} AS {MONEY.simpleString()}) IS NULL,"
-        f" '{name}', NULL)"
-        for name in PROFIT_MEASURES
-    )
-)
-
 
 class MartBlockedError(ArithmeticError):
     """A strict build met a division by zero or an overflow, and published nothing."""
 
 
-def mart_rows(totals: DataFrame, *by: str) -> DataFrame:
-    """Add up unrounded ``profit_sums`` to the mart's grain, and only then round them."""
-    return _rounded(totals.groupBy(*by, *GRAIN).agg(*sums(*PROFIT_MEASURES)), *by)
-
-
 def profit_mart(vault: VaultTables) -> DataFrame:
     """The mart over the vault's active members."""
-    return _rounded(_totals(vault))
+    return _current_rows(vault).drop(OVERFLOWS.name)
 
 
 def profit_mart_as_of(vault: VaultTables, snapshots: DataFrame) -> DataFrame:
     """The mart over the members in force at each snapshot, with today's business keys."""
     spans = vault.with_hub_hashes(spans_in_force(vault, *profit_sums()))
-    spans = vault.resolve(spans, *vault.model.hubs)
-    return mart_rows(at_snapshots(spans, snapshots, "valid_from", "until"), "snapshot_id")
+    spans = at_snapshots(vault.resolve(spans, *vault.model.hubs), snapshots, "valid_from", "until")
+    return mart_rows(spans, "snapshot_id").drop(OVERFLOWS.name)
+
+
+def mart_rows(totals: DataFrame, *by: str) -> DataFrame:
+    """Add up unrounded ``profit_sums`` to the mart's grain, and only then round them."""
+    money = MONEY.simpleString()
+    overflows = overflowing_measures(money).alias(OVERFLOWS.name)
+    groups = totals.groupBy(*by, *GRAIN).agg(*sums(*PROFIT_MEASURES))
+    return groups.select(*by, *GRAIN, *rounded_measures(money), overflows)
+
+
+def read_mart(warehouse: Warehouse) -> DataFrame:
+    """The keys and figures of the published mart."""
+    return warehouse.read(PROFIT_MART).drop(OVERFLOWS.name)
 
 
 def rebuild_mart(vault: VaultTables, target: Warehouse, strict: bool = False) -> DataFrame:
-    """Replace the whole mart and ``MART_ISSUES``, and return the mart as read back.
+    """Replace the whole mart, ``FULL_DISCOUNTS`` and ``MART_OVERFLOWS``; return the mart.
 
-    If ``strict``, any issue raises ``MartBlockedError`` and the old mart stays.
+    If ``strict``, a row in either report raises ``MartBlockedError`` and the old mart stays.
     """
     with target.transaction() as tx:
-        _publish(tx, _totals(vault), None, strict)
+        _publish(tx, vault, None, strict)
         tx.marks.pop(MART_BUILT, None)
-    return target.read(PROFIT_MART)
+    return read_mart(target)
 
 
 def refresh_mart(vault: Vault, strict: bool = False) -> list[date] | None:
@@ -105,19 +123,13 @@ def refresh_mart(vault: Vault, strict: bool = False) -> list[date] | None:
     whole mart had to be built: the first time, or after a change that wasn't a logged load.
     """
     with vault.warehouse.transaction() as tx:
-        built = tx.marks.get(MART_BUILT)
-        if built is None or built < tx.marks.get(REWRITTEN, 0):
-            months, totals = None, _totals(VaultTables(vault.model, tx.read))
-        else:
-            loads = tx.read(log_table(vault.model)).where(f"commit > {built}")
-            keys = loads.select(F.explode("shard_keys")).distinct().collect()
-            months = sorted(date.fromisoformat(row[0]) for row in keys)
-            if not months:
-                return []
-            totals = _totals_of_months(tx, vault, months)
-        _publish(tx, totals, months, strict)
-        tx.marks[MART_BUILT] = tx.version
-        return months
+        months = _stale_months(tx, vault)
+        if months != []:
+            read = partial(tx.read, partitions=_shards(tx, months))
+            _publish(tx, VaultTables(vault.model, read), months, strict)
+            tx.marks[MART_BUILT] = tx.version
+    logger.info("refreshed the profit mart for %s", "all months" if months is None else months)
+    return months
 
 
 def mart_blockers(vault: VaultTables) -> DataFrame:
@@ -126,52 +138,69 @@ def mart_blockers(vault: VaultTables) -> DataFrame:
     links = vault.link_totals(
         *profit_sums(),
         F.count("*").alias("members"),
-        F.expr(FULL_DISCOUNTS),
+        F.count_if(F.expr(IS_FULL_DISCOUNT)).alias("full_discount_members"),
         F.count_if(has_null(vault.model.payload)).alias("incomplete_members"),
     )
     unresolved = F.when(has_null(vault.model.key_columns), F.col("members")).otherwise(0)
+    overflow_groups = F.count(overflowing_measures(MONEY.simpleString()))
     return (
         vault.resolve(links, *vault.model.hubs)
         .withColumn("unresolved_members", unresolved)
         .groupBy(GRAIN)
         .agg(*sums(*counts, *PROFIT_MEASURES))
         .groupBy("report_period")
-        .agg(*sums(*counts), F.expr(f"count_if(size({OVERFLOWS}) > 0) AS overflow_groups"))
+        .agg(*sums(*counts), overflow_groups.alias("overflow_groups"))
         .withColumn("can_publish", F.expr("full_discount_members = 0 AND overflow_groups = 0"))
     )
 
 
-def _totals(vault: VaultTables) -> DataFrame:
-    links = vault.link_totals(*profit_sums(), F.expr(FULL_DISCOUNTS))
-    links = vault.resolve(links, *vault.model.hubs)
-    return links.groupBy(GRAIN).agg(*sums(*PROFIT_MEASURES, "full_discount_members"))
+def _current_rows(vault: VaultTables) -> DataFrame:
+    return mart_rows(vault.resolve(vault.link_totals(*profit_sums()), *vault.model.hubs))
 
 
-def _totals_of_months(tx: Transaction, vault: Vault, months: Sequence[date]) -> DataFrame:
-    is_stale = F.col("report_period").isin(months)
-    hashes = tx.read(CALENDAR.table).where(is_stale).select(as_hex(CALENDAR.hash_key))
-    shards = [*(row[0] for row in hashes.collect()), None]
-    return _totals(VaultTables(vault.model, partial(tx.read, partitions=shards))).where(is_stale)
+def _full_discount_members(vault: VaultTables) -> DataFrame:
+    members = current_members(vault.satellite).where(IS_FULL_DISCOUNT)
+    # Once Spark knows how few they are, it finds their links without shuffling the link.
+    members = materialize(members.select(*vault.model.member_key, "sales"))
+    return vault.resolve(vault.with_hub_hashes(members), CALENDAR)
 
 
-def _rounded(totals: DataFrame, *by: str) -> DataFrame:
-    return totals.select(*by, *GRAIN, *rounded_measures(MONEY.simpleString()))
+def _stale_months(tx: Transaction, vault: Vault) -> list[date] | None:
+    built = tx.marks.get(MART_BUILT)
+    if built is None or built < tx.marks.get(REWRITTEN, 0):
+        return None
+    loads = tx.read(log_table(vault.model)).where(F.col("commit") > built)
+    months = partition_values(loads.select(F.explode("shard_keys").alias("month")), "month")
+    return sorted(map(date.fromisoformat, months))
+
+
+def _shards(tx: Transaction, months: Sequence[date] | None) -> list[str | None] | None:
+    """The partitions that may hold rows of these months. Hubs lie in the null one."""
+    if months is None:
+        return None
+    calendar = tx.read(CALENDAR.table).where(F.col("report_period").isin(months))
+    shards = calendar.select(as_hex(CALENDAR.hash_key).alias("shard"))
+    return [*partition_values(shards, "shard"), None]
 
 
 def _publish(
-    tx: Transaction, totals: DataFrame, months: Sequence[date] | None, strict: bool
+    tx: Transaction, vault: VaultTables, months: Sequence[date] | None, strict: bool
 ) -> None:
-    totals = materialize(totals)
-    issues = totals.selectExpr(*GRAIN, "full_discount_members", f"{OVERFLOWS} AS overflows")
-    issues = issues.where("full_discount_members > 0 OR size(overflows) > 0")
-    if strict and (example := issues.first()):
-        raise MartBlockedError(f"the profit mart can't be computed in full, as in {example}")
-    if months is not None:
-        is_stale = F.col("report_period").isin(months).eqNullSafe(True)
-        issues = issues.unionByName(tx.read(MART_ISSUES).where(~is_stale))
-    mart = _rounded(totals).hint("rebalance", "report_period")
-    writes = [
-        partial(tx.replace, PROFIT_MART, mart, months),
-        partial(tx.replace, MART_ISSUES, issues),
-    ]
-    run_together(tx.spark, writes)
+    """Replace some months, or all, in the mart and its two reports."""
+    is_due = F.lit(True) if months is None else F.col("report_period").isin(months)
+
+    def report(table: Table, found: DataFrame) -> None:
+        kept = tx.read(table).where(~is_due.eqNullSafe(True))
+        written = tx.replace(table, kept.union(found.where(is_due).select(kept.columns)))
+        if strict and (example := written.where(is_due).first()):
+            raise MartBlockedError(f"{table.name} would list {example}")
+
+    def write_figures() -> None:
+        rows = _current_rows(vault).where(is_due).hint("rebalance", "report_period")
+        written = tx.replace(PROFIT_MART, rows, months)
+        report(MART_OVERFLOWS, written.where(F.col(OVERFLOWS.name).isNotNull()))
+
+    def write_full_discounts() -> None:
+        report(FULL_DISCOUNTS, _full_discount_members(vault))
+
+    run_together(tx.spark, [write_figures, write_full_discounts])

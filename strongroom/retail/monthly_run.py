@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.times import micros
 from strongroom.operators.staging import stamp_period
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.mart import PROFIT_MART, refresh_mart
+from strongroom.retail.mart import read_mart, refresh_mart
 from strongroom.retail.model import CSV_SCHEMA, DEFAULT_SOURCE, DELIVERIES, RETAIL
 from strongroom.retail.staging import STAGED_LINES, stage_files
 from strongroom.sources.csv_files import read_csv
@@ -37,7 +37,7 @@ def run_warehouse(
     vault = Vault(warehouse, RETAIL)
     vault.load_deliveries(warehouse.read(STAGED_LINES), deliveries, bad_keys)
     refresh_mart(vault)
-    return warehouse.read(PROFIT_MART)
+    return read_mart(warehouse)
 
 
 def load_export(
@@ -62,4 +62,4 @@ def load_export(
     vault = Vault(warehouse, RETAIL)
     vault.load(staged, load_ts, source, BadKeys.FAIL)
     refresh_mart(vault, strict=True)
-    return warehouse.read(PROFIT_MART)
+    return read_mart(warehouse)

@@ -1,14 +1,9 @@
-"""BI reports over the active members of the retail vault.
+"""Cubes, rollups and rankings over the active members of the retail vault."""
 
-All but the outlier list start from ``link_totals``, so members are summed before any join. Their
-windows run over months or discount levels of one group, never over members or stores.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import (
-    AMOUNT_DISCOUNT,
     PROFIT_MEASURES,
     TOTAL,
     profit_sums,
@@ -16,19 +11,15 @@ from strongroom.functions.measures import (
     rounded_measures,
     sums,
     total,
-    total_or_zero,
 )
-from strongroom.functions.times import month_number, month_start
-from strongroom.operators.ranking import lower_median, running_totals
+from strongroom.operators.ranking import running_totals
 from strongroom.retail.model import CALENDAR, LOCATION, PRODUCT, SEGMENT, SHIP_MODE
+from strongroom.retail.totals import location_sales, member_count, sales_and_profit, store_totals
 from strongroom.sources.scratch import materialize
 from strongroom.vault.tables import VaultTables
 
-MEMBERS = "count(*) AS members"
 # A postal code is in a class while the codes ranked before it hold less than this share of sales.
 ABC_SHARES = {"A": "0.80", "B": "0.95"}
-# Fitted values nearer to zero than this are reported as zero.
-NEGLIGIBLE = 1e-9
 
 
 def profit_cube(vault: VaultTables) -> DataFrame:
@@ -38,7 +29,7 @@ def profit_cube(vault: VaultTables) -> DataFrame:
     """
     slices = ["report_period", "category", "segment", "ship_mode"]
     figures = sums("members", *PROFIT_MEASURES)
-    links = vault.link_totals(F.expr(MEMBERS), *profit_sums())
+    links = vault.link_totals(member_count(), *profit_sums())
     links = vault.resolve(links, CALENDAR, PRODUCT, SEGMENT, SHIP_MODE)
     finest = links.groupBy(slices).agg(*figures)
     cube = finest.cube(slices).agg(F.grouping_id().cast("int").alias("rolled_up"), *figures)
@@ -48,13 +39,13 @@ def profit_cube(vault: VaultTables) -> DataFrame:
 def geo_rollup(vault: VaultTables) -> DataFrame:
     """Monthly figures from the whole down to cities, each with its share of the level above."""
     path = ["country", "region", "state", "city"]
-    stores = vault.resolve(_store_totals(vault, "left"), LOCATION)
+    stores = vault.resolve(store_totals(vault, "left"), LOCATION)
     levels = [["report_period", *path[:depth]] for depth in range(len(path) + 1)]
     rollup = materialize(
         stores.groupingSets(levels, "report_period", *path).agg(
             F.expr(f"{len(path)} - bit_count(grouping_id()) AS geo_level"),
             F.count("*").alias("locations"),
-            *_sales_and_profit(),
+            *sales_and_profit(),
         )
     )
     parent_path = [f"if(geo_level > {n}, {name}, NULL) AS {name}" for n, name in enumerate(path, 1)]
@@ -70,102 +61,16 @@ def geo_rollup(vault: VaultTables) -> DataFrame:
     )
 
 
-def month_trend(vault: VaultTables) -> DataFrame:
-    """Monthly profit per postal code and category, beside earlier months and running sums."""
-    series = ["postal_code", "category"]
-    months = _monthly_totals(vault, series, "left")
-    in_time = Window.partitionBy(series).orderBy("month")
-
-    def profit_between(first: int, last: int) -> Column:
-        return F.sum("profit").over(in_time.rangeBetween(first, last)).cast(TOTAL)
-
-    this_year = Window.partitionBy(*series, F.year(month_start("month"))).orderBy("month")
-    return months.select(
-        *series,
-        month_start("month").alias("report_period"),
-        "sales",
-        "profit",
-        profit_between(-1, -1).alias("previous_month_profit"),
-        profit_between(-12, -12).alias("previous_year_profit"),
-        F.sum("profit").over(this_year).cast(TOTAL).alias("ytd_profit"),
-        profit_between(-2, 0).alias("trailing_profit"),
-    )
-
-
-def loss_streaks(vault: VaultTables) -> DataFrame:
-    """The runs of consecutive calendar months in which a postal code lost money on a category."""
-    series = ["postal_code", "category"]
-    losses = _monthly_totals(vault, series, "inner").where("profit < 0")
-    run = F.col("month") - F.row_number().over(Window.partitionBy(series).orderBy("month"))
-    losses = losses.withColumn("run", run)
-    by_depth = Window.partitionBy(*series, "run").orderBy("profit", "month")
-    return (
-        losses.withColumn("worst", F.first("month").over(by_depth))
-        .groupBy(*series, "run")
-        .agg(
-            month_start("min(month)").alias("first_month"),
-            month_start("max(month)").alias("last_month"),
-            F.count("*").cast("int").alias("months"),
-            total("profit").alias("profit"),
-            month_start("min(worst)").alias("worst_month"),
-        )
-        .drop("run")
-    )
-
-
-def profit_bridge(vault: VaultTables) -> DataFrame:
-    """Why each product's profit differs from the calendar month before.
-
-    ``volume_effect`` is what the change in units would have made at last month's profit per unit.
-    The effects of list price, discount and cost per unit make up the rest. Only members with all
-    measures and a list price count, and only months in which more units were sold than returned.
-    """
-    figures = ["quantity", "list_sales", *PROFIT_MEASURES]
-    links = vault.link_totals(
-        *sums("quantity"),
-        F.expr(f"sum(sales + {AMOUNT_DISCOUNT}) AS list_sales"),
-        *profit_sums(),
-        where="sales IS NOT NULL AND profit IS NOT NULL AND quantity IS NOT NULL AND discount < 1",
-    )
-    months = (
-        vault.resolve(links, PRODUCT, CALENDAR, how="inner")
-        .groupBy(*PRODUCT.columns, month_number("report_period").alias("month"))
-        .agg(*sums(*figures))
-        .where("quantity > 0")
-    )
-    before = F.lag(F.struct("month", *figures))
-    before = before.over(Window.partitionBy(PRODUCT.columns).orderBy("month"))
-    growth = ratio("quantity", "before.quantity")
-
-    def beyond_growth(name: str) -> Column:
-        return F.col(name) - F.col(f"before.{name}") * growth
-
-    return (
-        months.withColumn("before", before)
-        .where("before.month = month - 1")
-        .select(
-            *PRODUCT.columns,
-            month_start("month").alias("report_period"),
-            F.col("before.profit").cast(TOTAL).alias("previous_profit"),
-            (F.col("before.profit") * (growth - 1)).alias("volume_effect"),
-            beyond_growth("list_sales").alias("price_effect"),
-            (-beyond_growth("amount_discount")).alias("discount_effect"),
-            (-beyond_growth("cost_price")).alias("cost_effect"),
-            F.col("profit").cast(TOTAL),
-        )
-    )
-
-
-def top_loss_makers(vault: VaultTables, top: int = 10) -> DataFrame:
+def top_loss_makers(vault: VaultTables, top: int) -> DataFrame:
     """The pairs of postal code and product that lose most in each month and country."""
     within, offer = ["report_period", "country"], ["postal_code", *PRODUCT.columns]
-    links = vault.link_totals(F.expr(MEMBERS), *sums("sales", "profit"))
+    links = vault.link_totals(member_count(), *sums("sales", "profit"))
     by_loss = Window.partitionBy(within).orderBy("profit", *map(F.asc_nulls_last, offer))
     # Spark keeps only the top of each group in every task before it shuffles for this window.
     return (
         vault.resolve(links, LOCATION, PRODUCT, CALENDAR)
         .groupBy(*within, *offer)
-        .agg(*sums("members"), *_sales_and_profit())
+        .agg(*sums("members"), *sales_and_profit())
         .where("profit < 0")
         .withColumn("loss_rank", F.row_number().over(by_loss))
         .where(f"loss_rank <= {top}")
@@ -173,44 +78,6 @@ def top_loss_makers(vault: VaultTables, top: int = 10) -> DataFrame:
     )
 
 
-def like_for_like(vault: VaultTables) -> DataFrame:
-    """Sales against those twelve months before, split into continuing, new and lost stores."""
-    sightings = (
-        _store_totals(vault, "inner")
-        .withColumn("traded", month_number("report_period"))
-        .selectExpr("*", "stack(2, traded, true, traded + 12, false) AS (month, is_now)")
-    )
-    stores = sightings.groupBy(LOCATION.hash_key, "month").agg(
-        F.expr("sum(if(is_now, coalesce(sales, 0), NULL)) AS now"),
-        F.expr("sum(if(is_now, NULL, coalesce(sales, 0))) AS prior"),
-    )
-    regions = materialize(
-        vault.resolve(stores, LOCATION, how="inner")
-        .groupBy("month", "country", "region")
-        .agg(
-            F.expr("count(now, prior) AS continuing_stores"),
-            total_or_zero("nvl2(prior, now, NULL)").alias("continuing_sales"),
-            total_or_zero("nvl2(now, prior, NULL)").alias("continuing_prior_sales"),
-            total_or_zero("nvl2(prior, NULL, now)").alias("new_sales"),
-            total_or_zero("nvl2(now, NULL, prior)").alias("lost_sales"),
-            F.expr("count(now) AS stores_now"),
-            F.expr("count(prior) AS stores_prior"),
-        )
-    )
-    comparable = (
-        regions.groupBy("month")
-        .agg(*sums("stores_now", "stores_prior"))
-        .where("stores_now > 0 AND stores_prior > 0")
-    )
-    return (
-        regions.join(comparable, "month", "left_semi")
-        .select(month_start("month").alias("report_period"), "*")
-        .withColumn("growth", ratio("continuing_sales", "continuing_prior_sales"))
-        .withColumn("sales_ratio", F.expr("if(continuing_prior_sales > 0, growth, NULL)"))
-        .drop("month", "stores_now", "stores_prior", "growth")
-    )
-
-
 def postal_code_pareto(vault: VaultTables) -> DataFrame:
     """All postal codes with positive sales, ranked and classed by their cumulative share."""
     codes = materialize(
@@ -231,90 +98,3 @@ def postal_code_pareto(vault: VaultTables) -> DataFrame:
         .withColumn("abc_class", F.expr(f"CASE {classes} ELSE 'C' END"))
         .drop("all_sales")
     )
-
-
-def discount_margins(vault: VaultTables) -> DataFrame:
-    """Each product's margin at every discount, and whether it only loses from there upwards."""
-    links = vault.link_totals(
-        F.expr(MEMBERS),
-        F.expr("count_if(profit < 0) AS loss_members"),
-        *sums("sales", "profit"),
-        by=["discount"],
-        where="sales IS NOT NULL AND discount IS NOT NULL AND profit IS NOT NULL",
-    )
-    from_the_top = Window.partitionBy(PRODUCT.columns).orderBy(F.desc("discount"))
-    return (
-        vault.resolve(links, PRODUCT)
-        .groupBy(*PRODUCT.columns, "discount")
-        .agg(*sums("members", "loss_members"), *_sales_and_profit())
-        .withColumn("margin", ratio("profit", "sales"))
-        .withColumn("past_break_even", F.max("profit").over(from_the_top) < 0)
-    )
-
-
-def discount_sensitivity(vault: VaultTables) -> DataFrame:
-    """The least-squares line of quantity on discount for each product and segment.
-
-    With the discount in percent all moments are integers. They are summed exactly, so constant
-    inputs are recognised without a tolerance and the fit doesn't depend on the order of the rows.
-    """
-    group = [*PRODUCT.columns, "segment"]
-    x, y = "CAST(discount * 100 AS BIGINT)", "CAST(quantity AS BIGINT)"
-    terms = {"x": x, "y": y, "xx": f"{x} * {x}", "xy": f"{x} * {y}", "yy": f"{y} * {y}"}
-    links = vault.link_totals(
-        F.expr(MEMBERS),
-        *(F.expr(f"sum(CAST({term} AS DECIMAL(20, 0))) AS {name}") for name, term in terms.items()),
-        where="quantity > 0 AND discount IS NOT NULL",
-    )
-    moments = vault.resolve(links, PRODUCT, SEGMENT).groupBy(group).agg(*sums("members", *terms))
-    spreads = moments.selectExpr(
-        "*",
-        "CAST(members * xx - x * x AS DOUBLE) AS sxx",
-        "CAST(members * xy - x * y AS DOUBLE) AS sxy",
-        "CAST(members * yy - y * y AS DOUBLE) AS syy",
-    )
-    fit = {
-        "slope": "100 * try_divide(sxy, sxx)",
-        "intercept": "(y - x * try_divide(sxy, sxx)) / members",
-        "r_squared": "try_divide(sxy * sxy, sxx * syy)",
-    }
-    shown = (f"if(abs({sql}) < {NEGLIGIBLE}, 0, {sql}) AS {name}" for name, sql in fit.items())
-    return spreads.selectExpr(*group, "members", *shown)
-
-
-def unit_price_outliers(vault: VaultTables, factor: int = 4) -> DataFrame:
-    """The members whose list price per unit is over ``factor`` times off their product's median."""
-    product = PRODUCT.hash_key
-    members = vault.active_members("sales > 0 AND quantity > 0 AND discount < 1")
-    price = "CAST(sales / ((1 - discount) * quantity) AS DECIMAL(18, 4)) AS unit_price"
-    prices = materialize(
-        members.selectExpr(vault.model.link_hash, "sub_id", "valid_from", product, price)
-    )
-    medians = materialize(lower_median(prices, [product], "unit_price", "median_price"))
-    return (
-        prices.join(medians, product)
-        .where(f"unit_price > {factor} * median_price OR {factor} * unit_price < median_price")
-        .select(*prices.columns, "median_price")
-    )
-
-
-def location_sales(vault: VaultTables) -> DataFrame:
-    """The sales of each location hash that has active members."""
-    links = vault.link_totals(*sums("sales"))
-    return links.groupBy(LOCATION.hash_key).agg(total("sales").alias("sales"))
-
-
-def _sales_and_profit() -> list[Column]:
-    return [total_or_zero(name).alias(name) for name in ("sales", "profit")]
-
-
-def _store_totals(vault: VaultTables, how: str) -> DataFrame:
-    links = vault.resolve(vault.link_totals(*sums("sales", "profit")), CALENDAR, how=how)
-    return links.groupBy("report_period", LOCATION.hash_key).agg(*sums("sales", "profit"))
-
-
-def _monthly_totals(vault: VaultTables, series: list[str], how: str) -> DataFrame:
-    links = vault.resolve(vault.link_totals(*sums("sales", "profit")), CALENDAR, how="inner")
-    links = vault.resolve(links, LOCATION, PRODUCT, how=how)
-    month = month_number("report_period").alias("month")
-    return links.groupBy(*series, month).agg(*_sales_and_profit())

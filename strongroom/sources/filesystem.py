@@ -20,6 +20,11 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, by name, that matches a glob pattern. The others stay in the JVM."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -7,6 +7,7 @@ anywhere without harm.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -21,6 +22,8 @@ from strongroom.sources.filesystem import FileSystem
 from strongroom.sources.scratch import scratch_scope
 from strongroom.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 # Spark's folder name for a null partition value. An unpartitioned table lies wholly in it.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -160,10 +163,10 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest committed state; version 0 has no tables."""
-        commits = self.files.names(f"{self.root}/{COMMITS}")
-        if not commits:
+        latest = self.files.last_match(f"{self.root}/{COMMITS}/*.json")
+        if latest is None:
             return Snapshot(self.spark, self.root, 0, {}, {})
-        manifest = json.loads(self.files.read_text(f"{self.root}/{COMMITS}/{commits[-1]}"))
+        manifest = json.loads(self.files.read_text(latest))
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, self.root, manifest["version"], tables, manifest["marks"])
 
@@ -211,6 +214,8 @@ class Warehouse:
             self.files.create_whole(f"{self.root}/{COMMITS}", f"{tx.version:012}.json", manifest)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} changed during the transaction") from error
+        changed = [name for name, entry in tx.tables.items() if entry != tx.before.tables.get(name)]
+        logger.info("commit %d of %s changed %s", tx.version, self.root, changed)
 
 
 def _entry(table: Table, schema: StructType, folders: dict[str, str]) -> StoredTable:

@@ -13,6 +13,7 @@ from strongroom.model import CONTROL_LAYER
 from strongroom.operators.keys import has_null
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.model import RETAIL
+from strongroom.session import settings
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Warehouse
@@ -20,6 +21,8 @@ from strongroom.streaming.sink import start_batches
 
 # A month is due in the month after it, so a row is late from the second month on.
 LATE_AFTER_MONTHS = 2
+# The state is small, and would otherwise get a store for each of a large cluster's partitions.
+STATE_PARTITIONS = 4
 
 WEEKLY_TOTALS = Table(
     CONTROL_LAYER,
@@ -59,7 +62,8 @@ def stream_weekly_totals(
             stamped = stamp_deliveries(materialize(state), deliveries())
             tx.replace(WEEKLY_TOTALS, _by_week(stamped))
 
-    return start_batches(totals, warehouse, WEEKLY_TOTALS.name, publish, every, "complete")
+    with settings(staged.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start_batches(totals, warehouse, WEEKLY_TOTALS.name, publish, every, "complete")
 
 
 def _by_week(totals: DataFrame) -> DataFrame:

@@ -10,10 +10,13 @@ from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
 
 
-def landing_stream(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that land anywhere under a folder, with a table's declared schema."""
+def landing_stream(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
+    """The Parquet files that land anywhere under a folder, with a table's declared schema.
+
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` works off a backlog in portions.
+    """
     reader = configure(spark).readStream.schema(table.schema)
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+    return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
 def start_batches(

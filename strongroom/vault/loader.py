@@ -167,7 +167,8 @@ class Vault:
         rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else set()
         changes = self._write(tx, intake.without(rejected))
         log_loads(tx, loads, intake, rejected, changes)
-        logger.info("merged %d loads, of which %d had bad keys", len(loads), len(faulty))
+        for time in sorted(faulty):
+            logger.info("the load of %s has bad keys; the policy is %s", time, bad_keys.value)
 
     def _advance_clock(self, tx: Transaction, times: list[datetime]) -> None:
         mark = latest_load_mark(self.model)

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from strongroom.retail.model import RETAIL
-from strongroom.session import ROWS_PER_TASK, configure
+from strongroom.session import ROWS_PER_TASK, configure, settings
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import Vault
 from tests.awkward_tables import write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

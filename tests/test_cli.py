@@ -4,7 +4,7 @@ import pytest
 
 from strongroom.cli import main
 from strongroom.plans.marts_sql import MART_REBUILD
-from strongroom.retail.mart import PROFIT_MART
+from strongroom.retail.mart import read_mart
 from tests.sales import EXPORT, HEADER, csv_line
 from tests.support import assert_same_rows, data_dir, sql_result, tuples
 
@@ -21,7 +21,7 @@ def test_load_query_and_maintain_a_warehouse(spark, warehouse, tmp_path, capsys)
         assert "2025-11-01" in shown
     assert "341.0000" in run("sql", root, total)
 
-    run("--output", tmp_path / "pareto", "job", "postal_code_pareto", root)
+    run("--result", tmp_path / "pareto", "job", "postal_code_pareto", root)
     ranking = tuples(spark.read.parquet(str(tmp_path / "pareto")), "sales_rank", "postal_code")
     assert ranking == [(1, "05401"), (2, "97301")]
 
@@ -33,7 +33,14 @@ def test_load_query_and_maintain_a_warehouse(spark, warehouse, tmp_path, capsys)
 
 def test_import_an_existing_vault(warehouse):
     main(["import-vault", data_dir("sf0.001"), warehouse.root])
-    assert_same_rows(warehouse.read(PROFIT_MART), sql_result(data_dir("sf0.001"), MART_REBUILD))
+    assert_same_rows(read_mart(warehouse), sql_result(data_dir("sf0.001"), MART_REBUILD))
+
+
+def test_a_job_takes_its_parameters_as_options(vault):
+    options = ["--output-dir", vault.warehouse.root, "--cutoff", "2024-06-01"]
+    main(["job", "vault_rollback", data_dir("sf0.001"), *options])
+    (latest,) = max(tuples(vault.tables().link, "s_load_dts"))
+    assert (latest.year, latest.month) == (2024, 5)
 
 
 def test_help_lists_the_jobs(capsys):

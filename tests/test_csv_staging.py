@@ -16,10 +16,11 @@ from strongroom.retail.staging import (
     STAGED_LINES,
     stage_files,
 )
+from strongroom.session import settings
 from strongroom.sources.csv_files import read_csv
 from strongroom.sources.records import from_records
 from tests.sales import HEADER, NOVEMBER, OCTOBER, csv_line, listed
-from tests.support import settings, tuples
+from tests.support import tuples
 
 GOOD_FIELDS = [
     ("city", '"Salem, ""Old"" Town"', 'Salem, "Old" Town'),

@@ -3,38 +3,56 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import signature
 
 import pytest
 
 from strongroom.plans.catalog import all_jobs
-from strongroom.session import ROWS_PER_TASK
-from tests.support import assert_same_rows, data_dir, settings, sql_result
+from strongroom.session import ROWS_PER_TASK, settings
+from tests.support import assert_same_rows, data_dir, sql_result
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if find_spec(f"{job.__module__}_sql")}
+WRITING_JOBS = [n for n, job in EXACT_JOBS.items() if "output_dir" in signature(job).parameters]
 # With these, small tables get the plans of huge ones: hot keys are split and joins are shuffled.
 AS_IF_HUGE = {ROWS_PER_TASK: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, awkward_dir, empty_dir):
-    """A folder, and the coming results of the selected jobs on it. Four jobs run at a time."""
+def runs(request, spark, awkward_dir, empty_dir, tmp_path_factory):
+    """A folder, and the coming results of the selected jobs on it. Four jobs run at a time.
+
+    A job that writes is run twice into one warehouse, and gives both results.
+    """
     folder, values = {
         "sample": (data_dir("sf0.01"), {}),
         "awkward": (awkward_dir, AS_IF_HUGE),
         "empty": (empty_dir, {}),
     }[request.param]
     chosen = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
-    names = [params["name"] for params in chosen if params["runs"] == request.param]
+    names = {params["name"] for params in chosen if params["runs"] == request.param}
+    outputs = tmp_path_factory.mktemp("outputs")
 
     def run(name):
-        return EXACT_JOBS[name](spark, folder).toArrow()
+        job = EXACT_JOBS[name]
+        if name not in WRITING_JOBS:
+            return [job(spark, folder).toArrow()]
+        return [job(spark, folder, str(outputs / name)).toArrow() for _ in range(2)]
 
     with settings(spark, values), ThreadPoolExecutor(4) as pool:
-        yield folder, {name: pool.submit(run, name) for name in names}
+        yield folder, {name: pool.submit(run, name) for name in EXACT_JOBS if name in names}
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_gives_the_rows_of_its_sql(runs, name):
     folder, results = runs
     sql = getattr(import_module(f"{EXACT_JOBS[name].__module__}_sql"), name.upper())
-    assert_same_rows(results[name].result(), sql_result(folder, sql))
+    assert_same_rows(results[name].result()[0], sql_result(folder, sql))
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_a_rerun_changes_no_row(runs, name):
+    first, again = runs[1][name].result()
+    if name == "mart_refresh_periods":
+        assert not any(again["refreshed"].to_pylist())
+        first, again = first.drop_columns("refreshed"), again.drop_columns("refreshed")
+    assert_same_rows(again, first)

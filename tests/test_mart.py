@@ -6,10 +6,12 @@ import pytest
 
 from strongroom import Vault, Warehouse
 from strongroom.retail.mart import (
-    MART_ISSUES,
+    FULL_DISCOUNTS,
+    MART_OVERFLOWS,
     PROFIT_MART,
     MartBlockedError,
     profit_mart,
+    read_mart,
     rebuild_mart,
     refresh_mart,
 )
@@ -71,11 +73,9 @@ def test_a_lenient_build_reports_what_it_could_not_compute(vault):
         ("free", 10, None),
         ("huge", None, 0),
     ]
-    issues = vault.warehouse.read(MART_ISSUES)
-    assert tuples(issues, "postal_code", "full_discount_members", "overflows") == [
-        ("free", 1, []),
-        ("huge", 0, ["sales"]),
-    ]
+    given_away, too_large = map(vault.warehouse.read, (FULL_DISCOUNTS, MART_OVERFLOWS))
+    assert tuples(given_away.drop(RETAIL.link_hash)) == [(NOVEMBER, 1, arrival(2), 10)]
+    assert tuples(too_large, "postal_code", "overflows") == [("huge", "sales")]
 
 
 @pytest.mark.parametrize("blocker", [GIVEN_AWAY, TOO_LARGE], ids=["division", "overflow"])
@@ -87,7 +87,7 @@ def test_a_blocked_or_failed_build_leaves_the_old_mart(vault, blocker):
         rebuild_mart(vault.tables(), vault.warehouse, strict=True)
     with pytest.raises(Crash):
         rebuild_mart(vault.tables(), CrashingWarehouse(vault.warehouse, after=PROFIT_MART))
-    assert tuples(vault.warehouse.read(PROFIT_MART)) == before
+    assert tuples(read_mart(vault.warehouse)) == before
 
 
 def test_a_refresh_replaces_only_the_loaded_months_and_equals_a_rebuild(vault):
@@ -99,8 +99,8 @@ def test_a_refresh_replaces_only_the_loaded_months_and_equals_a_rebuild(vault):
     assert refresh_mart(vault) == [NOVEMBER]
     assert refresh_mart(vault) == []
     assert folders(vault.warehouse, PROFIT_MART, [OCTOBER]) == october
-    assert_same_rows(vault.warehouse.read(PROFIT_MART), profit_mart(vault.tables()))
-    assert tuples(vault.warehouse.read(MART_ISSUES), "report_period") == [(OCTOBER,)]
+    assert_same_rows(read_mart(vault.warehouse), profit_mart(vault.tables()))
+    assert tuples(vault.warehouse.read(FULL_DISCOUNTS), "report_period") == [(OCTOBER,)]
 
 
 def test_a_refresh_drops_a_group_that_has_vanished(spark, vault, tmp_path):

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from strongroom.plans import predictions as jobs
 from strongroom.plans.shared_sql import ACTIVE_MEMBERS, LINK_HEX
 from strongroom.retail.dataset import RetailData
+from strongroom.retail.learning.forecast import forecast_sales
+from strongroom.retail.learning.imputation import impute_profit
+from strongroom.retail.learning.loss_risk import OFFER, loss_risk
 from strongroom.retail.model import CALENDAR, RETAIL
-from strongroom.retail.predictions import OFFER, forecast_sales, impute_profit, loss_risk
 from tests.support import data_dir, sql_result
 
 LATEST = "(SELECT max(report_period) FROM hub_calendar)"

@@ -10,10 +10,10 @@ from strongroom.operators.staging import stamp_load
 from strongroom.plans import checks, locations, marts, reads, reports
 from strongroom.plans.catalog import all_jobs
 from strongroom.retail.model import RETAIL
-from strongroom.session import ROWS_PER_TASK
+from strongroom.session import ROWS_PER_TASK, settings
 from strongroom.sources.scratch import materialize
 from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale, staged
-from tests.support import data_dir, settings
+from tests.support import data_dir
 
 ROWS = 24_000
 READING_MODULES = {module.__name__ for module in (checks, locations, reads, reports)}
