@@ -14,9 +14,11 @@ from strongroom.plans.catalog import Job, all_jobs
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.mart import refresh_mart
 from strongroom.retail.model import DEFAULT_SOURCE, RETAIL
-from strongroom.retail.monthly_run import load_export, run_warehouse
+from strongroom.retail.monthly_run import LANDING, load_export, run_warehouse
 from strongroom.sources.housekeeping import compact, unused_folders
+from strongroom.sources.views import publish_views, register_views
 from strongroom.sources.warehouse import Warehouse
+from strongroom.streaming.csv_staging import stream_files
 from strongroom.vault.loader import BadKeys, Vault
 from strongroom.vault.maintenance import archive_closed, roll_back
 
@@ -52,6 +54,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _by_month(run_warehouse(spark, args.input, args.warehouse, args.bad_keys))
 
 
+def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the CSV files of an input folder as they land, so that a run finds them staged."""
+    stream_files(
+        f"{args.input}/{LANDING}",
+        lambda: RetailData(spark, args.input).deliveries,
+        Warehouse(spark, args.warehouse),
+        args.every,
+    ).awaitTermination()
+
+
 def _import_vault(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy an existing vault's seven NAME.parquet tables into a warehouse, and build the mart."""
     vault = _vault(spark, args)
@@ -61,7 +73,10 @@ def _import_vault(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over a warehouse's tables."""
-    Warehouse(spark, args.warehouse).register_views()
+    warehouse = Warehouse(spark, args.warehouse)
+    register_views(warehouse)
+    if args.publish:
+        publish_views(warehouse)
     return spark.sql(args.query)
 
 
@@ -141,7 +156,12 @@ def _parser() -> argparse.ArgumentParser:
     load_csv.add_argument("--load-ts", help="the time to stamp; now by default", **INSTANT)
     _add_option(add("run", _run, "input", "warehouse"), "bad_keys", BadKeys.REJECT_DELIVERY)
     add("import-vault", _import_vault, "input", "warehouse")
-    add("sql", _sql, "warehouse", "query")
+    add("stream-csv", _stream_csv, "input", "warehouse").add_argument(
+        "--every", help="keep running and look for files at this interval, such as '5 minutes'"
+    )
+    add("sql", _sql, "warehouse", "query").add_argument(
+        "--publish", action="store_true", help="first enter the tables in the catalog, by layer"
+    )
     add("roll-back", _roll_back, "warehouse").add_argument("--to", required=True, **INSTANT)
     add("archive", _archive, "warehouse").add_argument("--before", required=True, **INSTANT)
     add("compact", _compact, "warehouse")

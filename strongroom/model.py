@@ -25,6 +25,8 @@ LOAD_FIELDS = (
 )
 LOAD_COLUMNS = [field.name for field in LOAD_FIELDS]
 SHARD_FIELD = column("shard", StringType(), "Hex hash of the sharding hub; null if not known")
+# What a load adds to its source's rows, and keeps beside them in quarantine.
+RESERVED_COLUMNS = {*LOAD_COLUMNS, "load_id", "reason", "shard"}
 
 
 class ModelError(ValueError):
@@ -97,6 +99,8 @@ class VaultModel:
         names = Counter([*self.key_columns, *self.hub_hashes, *self.satellite_table.schema.names])
         if repeated := sorted(name for name, uses in names.items() if uses > 1):
             raise ModelError(f"columns declared more than once: {', '.join(repeated)}")
+        if unusable := [name for name in names if not (name.isascii() and name.isidentifier())]:
+            raise ModelError(f"not plain column names: {', '.join(unusable)}")
 
     def check_source(self, schema: StructType) -> None:
         """Raise ``ModelError`` unless the source has every declared column with its exact type.
@@ -110,6 +114,7 @@ class VaultModel:
             for field in declared
             if found.get(field.name) != (expected := field.dataType.simpleString())
         ]
+        problems += [f"{name} is reserved" for name in found if name in RESERVED_COLUMNS]
         if problems:
             raise ModelError(f"the source doesn't fit {self.link.name}: {'; '.join(problems)}")
 

@@ -6,6 +6,8 @@ and the totals of the ranges before it are added afterwards.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +21,20 @@ MAX_SPLIT_GROUPS = 10_000
 # Sizes are estimated from so many rows for each task's worth. A group of twice that size is then
 # overlooked with a chance below one in a billion, and would only take longer.
 SAMPLED_PER_TASK = 64
+# Ranges come out uneven, so each task's worth of rows is cut into several.
+RANGES_PER_TASK = 4
 
 type Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class _LargeGroups:
+    """A test for the rows of groups too large for one task, and the ``ranges`` to cut them into."""
+
+    contain: Column
+    ranges: int
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The first row of each key. Spark drops the others in each task before it shuffles."""
     position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
@@ -46,12 +58,12 @@ def number_rows(
     """
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     all_small = size_bound is not None and size_bound <= rows_per_task(rows.sparkSession)
-    is_large = None if all_small else _in_large_group(rows, known_by or keys)
-    if is_large is None:
+    groups = None if all_small else _large_groups(rows, known_by or keys)
+    if groups is None:
         return rows.withColumn(name, number)
 
     ranges = materialize(
-        _cut_into_ranges(rows.where(is_large), keys, order)
+        _cut_into_ranges(rows, groups, keys, order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_position", F.monotonically_increasing_id())
     )
@@ -61,7 +73,7 @@ def number_rows(
     shift = _sum_of_earlier_ranges("_rows", keys) - F.col("_first") + 1
     large = _join_ranges(ranges, extents, keys, {"_shift": shift})
     large = large.select(*rows.columns, F.expr("_position + _shift").alias(name))
-    return rows.where(~is_large).withColumn(name, number).unionByName(large)
+    return rows.where(~groups.contain).withColumn(name, number).unionByName(large)
 
 
 def running_totals(
@@ -77,19 +89,20 @@ def running_totals(
         so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
 
-    is_large = _in_large_group(rows, keys)
-    if is_large is None:
+    groups = _large_groups(rows, keys)
+    if groups is None:
         return accumulate(rows, *keys)
 
-    ranges = materialize(_cut_into_ranges(rows.where(is_large), keys, order))
+    ranges = materialize(_cut_into_ranges(rows, groups, keys, order))
     extents = ranges.groupBy("_range", *keys).agg(
         *(F.sum(term).alias(name) for name, term in terms.items())
     )
     carried = {f"_carried_{name}": _sum_of_earlier_ranges(name, keys) for name in terms}
-    spread = ranges.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    spread = ranges.repartitionById(groups.ranges, "_range")
     large = _join_ranges(accumulate(spread, "_range", *keys), extents, keys, carried)
     large = large.withColumns({name: F.expr(f"{name} + _carried_{name}") for name in terms})
-    return accumulate(rows.where(~is_large), *keys).unionByName(large.drop("_range", *carried))
+    small = accumulate(rows.where(~groups.contain), *keys)
+    return small.unionByName(large.drop("_range", *carried))
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -104,10 +117,10 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
-def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for rows of groups too large for one task, or None if there are no such groups.
+def _large_groups(rows: DataFrame, keys: Sequence[str]) -> _LargeGroups | None:
+    """The groups that are too large for one task, or None if there are none.
 
-    The test only picks which of two exact ways a group takes, and every row takes one. So groups
+    This only picks which of two exact ways a group takes, and every row takes one. So groups
     may be sized from a sample, which needs no shuffle of all keys, and be recognised by a hash.
     """
     group = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
@@ -124,22 +137,28 @@ def _in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     if not largest:
         return None
-    return F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})")
+    tasks = ceil(sum(row["count"] for row in largest) / (limit * fraction))
+    return _LargeGroups(
+        contain=F.expr(f"{group} IN ({', '.join(f'{row.id}L' for row in largest)})"),
+        ranges=min(RANGES_PER_TASK * tasks, shuffle_partitions(rows.sparkSession)),
+    )
 
 
-def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Partition rows by ranges of their order, and add the number of each row's ``_range``.
+def _cut_into_ranges(
+    rows: DataFrame, groups: _LargeGroups, keys: Sequence[str], order: Order
+) -> DataFrame:
+    """The rows of large groups, partitioned by ranges of their order and with their ``_range``.
 
     The rows are first dealt out evenly. Spark then samples the ranges' bounds from that shuffle
     instead of computing the input again, and the pile that a row was dealt to breaks ties, so
     that even equal rows fall into different ranges. Unlike a random salt, a row's pile is the
     same when a lost task runs again.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
     return (
-        rows.repartition(partitions)
+        rows.where(groups.contain)
+        .repartition(groups.ranges)
         .withColumn("_pile", F.spark_partition_id())
-        .repartitionByRange(partitions, *keys, *order, "_pile")
+        .repartitionByRange(groups.ranges, *keys, *order, "_pile")
         .drop("_pile")
         .withColumn("_range", F.spark_partition_id())
     )

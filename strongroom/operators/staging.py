@@ -33,6 +33,12 @@ def stamp_period(rows: DataFrame, day: date) -> DataFrame:
     return rows.withColumn("report_period", F.lit(day.replace(day=1)))
 
 
+def stamp_months(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Set each row's ``report_period`` to that of its own delivery; null if that isn't listed."""
+    months = deliveries.select("delivery_id", "report_period")
+    return rows.drop("report_period").join(months, "delivery_id", "left")
+
+
 def stamp_load(rows: DataFrame, load_ts: datetime, source: str) -> DataFrame:
     """Give all rows one load time and source."""
     return rows.withColumns({"s_load_dts": instant(load_ts), "s_load_source": F.lit(source)})

@@ -1,6 +1,7 @@
 """A recovery drill: stop a load between two table writes on purpose, then start it again."""
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,28 @@ def vault_load_restart(
     that the drill ran on.
     """
     data = RetailData(spark, data_dir)
-    in_order = data.deliveries.orderBy("load_ts")
     first_run = output_vault(spark, output_dir)
-    root = first_run.warehouse.root
-    first_run.load_deliveries(data.staged, in_order.limit(stop_in - 1))
-    with suppress(DrillStop):
-        stopping = Vault(StoppingWarehouse(spark, root), RETAIL)
+    warehouse = first_run.warehouse
+    first_run.load_deliveries(data.staged, data.deliveries.orderBy("load_ts").limit(stop_in - 1))
+    with _without_effect(warehouse, "the stopped load"), suppress(DrillStop):
+        stopping = Vault(StoppingWarehouse(spark, warehouse.root), RETAIL)
         stopping.load_deliveries(data.staged, data.deliveries, per_commit=1)
 
-    second_run = Vault(Warehouse(spark, root), RETAIL)
+    second_run = Vault(Warehouse(spark, warehouse.root), RETAIL)
     second_run.load_deliveries(data.staged, data.deliveries)
+    with _without_effect(warehouse, "a further run"):
+        second_run.load_deliveries(data.staged, data.deliveries)
     return (
         inventory(second_run.tables())
         .groupBy("table_name", "s_load_dts", "s_load_source")
         .agg(F.count("*").alias("row_count"), F.count_distinct("hash_key").alias("distinct_hashes"))
     )
+
+
+@contextmanager
+def _without_effect(warehouse: Warehouse, step: str) -> Iterator[None]:
+    """Fail the drill if readers see other tables after the block than before it."""
+    before = warehouse.snapshot().tables
+    yield
+    if warehouse.snapshot().tables != before:
+        raise RuntimeError(f"{step} changed the tables of {warehouse.root}")

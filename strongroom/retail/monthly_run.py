@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import micros
-from strongroom.operators.staging import stamp_period
+from strongroom.operators.staging import stamp_months, stamp_period
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.mart import read_mart, refresh_mart
 from strongroom.retail.model import CSV_SCHEMA, DEFAULT_SOURCE, DELIVERIES, RETAIL
@@ -35,7 +35,9 @@ def run_warehouse(
     deliveries = warehouse.publish(DELIVERIES, RetailData(spark, input_dir).deliveries)
     stage_files(warehouse, f"{input_dir}/{LANDING}", deliveries, listed_only=True)
     vault = Vault(warehouse, RETAIL)
-    vault.load_deliveries(warehouse.read(STAGED_LINES), deliveries, bad_keys)
+    # A stream may have staged a delivery before it was listed, and so without its month.
+    staged = stamp_months(warehouse.read(STAGED_LINES), deliveries)
+    vault.load_deliveries(staged, deliveries, bad_keys)
     refresh_mart(vault)
     return read_mart(warehouse)
 

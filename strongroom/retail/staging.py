@@ -11,6 +11,7 @@ from strongroom.functions.measures import sums
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.combine import stacked
 from strongroom.operators.csv_lines import IS_ACCEPTED, IS_DATA, IS_REJECTED, parse_lines
+from strongroom.operators.staging import stamp_months
 from strongroom.retail.model import (
     CSV_SCHEMA,
     DELIVERY_ID,
@@ -91,11 +92,12 @@ def stage_files(
         pending = list_parts(tx.spark, folder).join(tx.read(STAGED_PARTS), PART, "left_anti")
         if listed_only:
             pending = pending.join(deliveries, "delivery_id", "left_semi")
+        # One record for each new file, as in the listing that Spark itself keeps of a scan.
         parts = to_records(pending)
         if not parts:
             return []
 
-        lines = parse_files(tx, scan_lines(tx.spark.read, [part["path"] for part in parts]))
+        lines = parse_files(scan_lines(tx.spark.read, [part["path"] for part in parts]))
         refused = []
         if strict:
             bad = tx.replace(REFUSED_LINES, lines.where(IS_REJECTED))
@@ -107,18 +109,14 @@ def stage_files(
         return refused
 
 
-def parse_files(tx: Transaction, scanned: DataFrame) -> DataFrame:
+def parse_files(scanned: DataFrame) -> DataFrame:
     """Parse and number the lines of whole files, reading them once."""
     return number_lines(materialize(parse_lines(with_position(scanned), CSV_SCHEMA)))
 
 
 def write_lines(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
-    """Send each parsed data line to staging or to quarantine, and update the files' records.
-
-    A row gets the month of its own delivery; null if that isn't listed.
-    """
-    months = deliveries.select("delivery_id", "report_period")
-    accepted = lines.where(IS_ACCEPTED).join(months, "delivery_id", "left")
+    """Send each parsed data line to staging or to quarantine, and update the files' records."""
+    accepted = stamp_months(lines.where(IS_ACCEPTED), deliveries)
     writes = [
         partial(tx.append, STAGED_LINES, accepted),
         partial(tx.append, REJECTED_LINES, lines.where(IS_REJECTED)),

@@ -47,7 +47,7 @@ def with_position(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Replace path, split and position by ``delivery_id``, ``file_id`` and ``line_no``.
+    """Replace path, split and position by the file's ``PART`` and the ``line_no``.
 
     Lines are counted per split, and only these counts are put in order: a line's number is its
     place in its split plus the lines of the splits before.
@@ -61,7 +61,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     numbered = lines.join(materialize(splits), ["path", "split"])
     numbered = numbered.withColumn("line_no", F.expr("first_line + position + shift"))
-    return numbered.drop("path", "split", "position", "first_line", "shift")
+    return numbered.drop("path", "split", "position", "shift")
 
 
 def _with_part(files: DataFrame) -> DataFrame:

@@ -149,7 +149,8 @@ class Transaction:
         if stored := self.tables.get(table.name):
             dropped = set(stored.folders_of(replaced(written.values())))
             kept = {name: value for name, value in stored.folders.items() if name not in dropped}
-        self.tables[table.name] = _entry(table, schema, kept | written)
+        whole = _widened(stored, schema) if kept else schema
+        self.tables[table.name] = _entry(table, whole, kept | written)
         return self.before.scan(table, schema, list(written))
 
 
@@ -178,12 +179,6 @@ class Warehouse:
         with self.transaction() as tx:
             return tx.replace(table, rows, partitions)
 
-    def register_views(self) -> None:
-        """Let Spark SQL query each table by its name, as of the latest commit."""
-        snapshot = self.snapshot()
-        for table in snapshot.declarations():
-            snapshot.read(table).createOrReplaceTempView(table.name)
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the writes of the block if it ends without an error.
@@ -218,6 +213,16 @@ class Warehouse:
         logger.info("commit %d of %s changed %s", tx.version, self.root, changed)
 
 
+def _widened(stored: StoredTable, added: StructType) -> StructType:
+    """A table's columns once rows with these are added. New columns are null in the old rows."""
+    fields = {field.name: field for field in StructType.fromJson(stored.schema)}
+    for field in added:
+        known = fields.setdefault(field.name, field)
+        if known.dataType != field.dataType:
+            raise TypeError(f"{field.name} is stored as {known.dataType}, not {field.dataType}")
+    return StructType(list(fields.values()))
+
+
 def _entry(table: Table, schema: StructType, folders: dict[str, str]) -> StoredTable:
     return StoredTable(
         table.layer, table.description, schema.jsonValue(), table.partition_by, folders

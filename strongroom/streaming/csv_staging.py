@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.operators.csv_lines import parse_lines
 from strongroom.retail.model import CSV_SCHEMA
-from strongroom.retail.staging import parse_files, write_lines
-from strongroom.sources.csv_files import scan_lines
+from strongroom.retail.staging import STAGED_PARTS, parse_files, write_lines
+from strongroom.sources.csv_files import PART, scan_lines
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Transaction, Warehouse
 from strongroom.streaming.sink import start_transactions
@@ -20,10 +20,15 @@ def stream_files(
     warehouse: Warehouse,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Stage the CSV files that land in a folder. ``deliveries`` reads the current list of them."""
+    """Stage the CSV files that land in a folder. ``deliveries`` reads the current list of them.
+
+    The stream shares ``STAGED_PARTS`` with ``stage_files``, so the two can take turns on a folder.
+    """
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
-        write_lines(tx, parse_files(tx, batch), deliveries())
+        lines = parse_files(batch).join(tx.read(STAGED_PARTS), PART, "left_anti")
+        write_lines(tx, lines, deliveries())
+        tx.append(STAGED_PARTS, lines.select(PART).distinct())
 
     files = scan_lines(warehouse.spark.readStream, folder)
     return start_transactions(files, warehouse, "csv_files", stage, every)

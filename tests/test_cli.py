@@ -5,7 +5,7 @@ import pytest
 from strongroom.cli import main
 from strongroom.plans.marts_sql import MART_REBUILD
 from strongroom.retail.mart import read_mart
-from tests.sales import EXPORT, HEADER, csv_line
+from tests.sales import EXPORT, HEADER, NOVEMBER, csv_line, listed
 from tests.support import assert_same_rows, data_dir, sql_result, tuples
 
 
@@ -31,6 +31,25 @@ def test_load_query_and_maintain_a_warehouse(spark, warehouse, tmp_path, capsys)
     assert "510.0000" in run("sql", root, total)
 
 
+def test_the_stream_and_the_run_take_turns_on_one_input_folder(spark, warehouse, tmp_path):
+    def land(number: int) -> None:
+        path = tmp_path / "landing" / f"delivery_id={number}" / f"file_id={number}.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text(f"{HEADER}\n{csv_line(postal_code=number)}\n")
+
+    def run(command: str, delivery_ids: list[int]) -> None:
+        listed(spark, delivery_ids).write.parquet(f"{tmp_path}/deliveries.parquet", "overwrite")
+        main([command, str(tmp_path), warehouse.root])
+
+    land(1)
+    run("run", [1])
+    land(2)
+    run("stream-csv", [1])
+    run("run", [1, 2])
+    mart = tuples(read_mart(warehouse), "postal_code", "report_period", "sales")
+    assert mart == [("1", NOVEMBER, 10), ("2", NOVEMBER, 10)]
+
+
 def test_import_an_existing_vault(warehouse):
     main(["import-vault", data_dir("sf0.001"), warehouse.root])
     assert_same_rows(read_mart(warehouse), sql_result(data_dir("sf0.001"), MART_REBUILD))

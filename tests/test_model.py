@@ -25,11 +25,14 @@ def test_a_model_that_contradicts_itself_is_refused():
         replace(VISITS, satellite=Satellite("visit", "Visits", CUSTOMER.key))
     with pytest.raises(ModelError, match="no hub other"):
         replace(VISITS, shard_by=replace(SHOP, name="other"))
+    with pytest.raises(ModelError, match="not plain column names: hk_lnk_a visit"):
+        replace(VISITS, link=replace(VISITS.link, name="a visit"))
 
 
 def test_a_source_that_does_not_fit_is_refused_before_any_write(spark, warehouse):
-    rows = spark.sql("SELECT 1 AS customer_no, 5 AS minutes")
-    with pytest.raises(ModelError, match="customer_no is int, not bigint; shop_name is missing"):
+    rows = spark.sql("SELECT 1 AS customer_no, 5 AS minutes, 'sale' AS reason")
+    problems = "customer_no is int, not bigint; shop_name is missing.*; reason is reserved"
+    with pytest.raises(ModelError, match=problems):
         Vault(warehouse, VISITS).load(rows, arrival(1), "tills")
     assert warehouse.snapshot().version == 0
 

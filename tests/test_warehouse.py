@@ -10,6 +10,7 @@ from strongroom import Dataset, Table, column
 from strongroom.session import PREFERRED_SETTINGS, configure, run_together, settings
 from strongroom.sources.housekeeping import compact, unused_folders
 from strongroom.sources.scratch import materialize
+from strongroom.sources.views import publish_views, register_views
 from strongroom.sources.warehouse import ConcurrentWriteError
 from tests.support import Crash, CrashingWarehouse, folders, tuples
 
@@ -74,11 +75,34 @@ def test_named_partitions_are_replaced_even_by_nothing(warehouse, numbers):
 
 def test_a_warehouse_can_be_read_as_a_dataset_and_in_sql(spark, warehouse, numbers):
     warehouse.publish(PARTED, numbers("(1, 'a')"))
-    warehouse.register_views()
+    register_views(warehouse)
     assert tuples(Dataset(spark, warehouse.root).read(PARTED)) == [(1, "a")]
     assert tuples(spark.sql("SELECT n FROM parted WHERE part = 'a'")) == [(1,)]
 
 
+def test_published_views_show_committed_rows_and_descriptions(spark, warehouse, numbers):
+    described = replace(PARTED, description="The store's numbers")
+    warehouse.publish(described, numbers("(1, 'old'), (2, 'a,b}'), (3, NULL)"))
+    with warehouse.transaction() as tx:
+        tx.replace(described, numbers("(4, 'new')"), partitions=["old"])
+        tx.create(PLAIN)
+    publish_views(warehouse)
+    assert tuples(spark.table("test.parted")) == [(2, "a,b}"), (3, None), (4, "new")]
+    assert spark.table("test.plain").isEmpty()
+    assert spark.catalog.getTable("test.parted").description == "The store's numbers"
+    assert spark.catalog.listColumns("test.plain")[0].description == "A number"
+
+
+def test_appended_rows_may_add_columns_but_not_change_types(spark, warehouse):
+    table = Table("test", "undeclared", "Takes the columns of its rows")
+    with warehouse.transaction() as tx:
+        tx.append(table, spark.sql("SELECT 1 AS n, 'a' AS first"))
+        tx.append(table, spark.sql("SELECT 'b' AS second, 2 AS n"))
+    assert tuples(warehouse.read(table)) == [(1, "a", None), (2, None, "b")]
+    with pytest.raises(TypeError, match="n is stored as"), warehouse.transaction() as tx:
+        tx.append(table, spark.sql("SELECT 'three' AS n"))
+
+
 def test_intermediate_rows_lie_in_the_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert all(shared in path.parents for path in files_of(materialize(spark.range(3))))
