@@ -12,6 +12,8 @@ from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import MART_LAYER, RETAIL, SALES_COLUMNS
 from strongroom.retail.reconciliation import reconcile, restatements
+from strongroom.sources.layout import arranged
+from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table
 from strongroom.vault import deliveries
 
@@ -45,9 +47,10 @@ def member_change_feed(
     others. Each delivery is a partition of the feed.
     """
     data = RetailData(spark, data_dir)
+    ids = partition_values(data.staged, "delivery_id")
     with output_warehouse(spark, output_dir).transaction() as tx:
         feed = deliveries.change_feed(data.staged, data.deliveries, RETAIL)
-        return readable(tx.replace(CHANGE_FEED, feed.hint("rebalance", "delivery_id")))
+        return readable(tx.replace(CHANGE_FEED, arranged(feed, "delivery_id", partitions=ids)))
 
 
 def delivery_resends(spark: SparkSession, data_dir: str) -> DataFrame:

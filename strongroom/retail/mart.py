@@ -23,6 +23,7 @@ from strongroom.operators.keys import has_null
 from strongroom.operators.satellite import current_members
 from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, RETAIL, csv_fields
 from strongroom.session import run_together
+from strongroom.sources.layout import arranged
 from strongroom.sources.records import partition_values
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
@@ -196,7 +197,7 @@ def _publish(
             raise MartBlockedError(f"{table.name} would list {example}")
 
     def write_figures() -> None:
-        rows = _current_rows(vault).where(is_due).hint("rebalance", "report_period")
+        rows = arranged(_current_rows(vault).where(is_due), "report_period", partitions=months)
         written = tx.replace(PROFIT_MART, rows, months)
         report(MART_OVERFLOWS, written.where(F.col(OVERFLOWS.name).isNotNull()))
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from strongroom.sources.layout import arranged
 from strongroom.sources.warehouse import Warehouse
 
 
@@ -17,7 +18,7 @@ def compact(warehouse: Warehouse, min_writes: int = 2) -> list[str]:
             writes = Counter(tx.before.tables[table.name].folders.values())
             if scattered := [value for value, count in writes.items() if count >= min_writes]:
                 by = [table.partition_by] if table.partition_by else []
-                rows = tx.read(table, scattered).hint("rebalance", *by)
+                rows = arranged(tx.read(table, scattered), *by)
                 tx.replace(table, rows.sortWithinPartitions(*by, rows.columns[0]), scattered)
                 compacted.append(table.name)
     return compacted

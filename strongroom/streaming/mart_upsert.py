@@ -17,6 +17,7 @@ from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.mart import PROFIT_MART, mart_rows
 from strongroom.retail.model import RETAIL
 from strongroom.session import run_together
+from strongroom.sources.layout import arranged
 from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
@@ -68,5 +69,5 @@ def _upsert(tx: Transaction, rows: DataFrame, months: list[date]) -> None:
         .agg(*sums(*PROFIT_MEASURES))
     )
     latest = first_per_key(versions, RETAIL.key_columns, F.desc("s_load_dts"))
-    latest = tx.replace(LATEST_TOTALS, latest.hint("rebalance", "report_period"), months)
-    tx.replace(PROFIT_MART, mart_rows(latest).hint("rebalance", "report_period"), months)
+    latest = tx.replace(LATEST_TOTALS, arranged(latest, "report_period", partitions=months), months)
+    tx.replace(PROFIT_MART, arranged(mart_rows(latest), "report_period", partitions=months), months)

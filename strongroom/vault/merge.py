@@ -31,6 +31,7 @@ from strongroom.operators.satellite import (
     with_slice,
 )
 from strongroom.session import run_together
+from strongroom.sources.layout import arranged
 from strongroom.sources.records import to_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
@@ -128,16 +129,12 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
 
 
 def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> DataFrame:
-    """Arrange rows for writing, so that not every task writes a small file into every shard.
-
-    Spark splits a large shard into files of even size, and a huge link is split by its members.
-    Rows that are known to go to a single one of the ``shards`` stay where they are.
-    """
-    if "shard" not in rows.columns or (shards is not None and len(shards) <= 1):
+    """Link or satellite rows ``arranged`` for their ``shards``. A huge link is split by members."""
+    if "shard" not in rows.columns:
         return rows
     if "sub_id" in rows.columns:
-        return with_slice(rows).hint("rebalance", "shard", "_slice").drop("_slice")
-    return rows.hint("rebalance", "shard")
+        return arranged(with_slice(rows), "shard", "_slice", partitions=shards).drop("_slice")
+    return arranged(rows, "shard", partitions=shards)
 
 
 def _placed_members(tx: Transaction, intake: Intake) -> DataFrame:

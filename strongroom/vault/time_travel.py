@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.model import VAULT_LAYER, VaultModel
 from strongroom.operators.intervals import at_snapshots
+from strongroom.sources.layout import arranged
 from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
@@ -61,6 +62,6 @@ def point_in_time_table(model: VaultModel) -> Table:
 
 def write_point_in_time(vault: VaultTables, snapshots: DataFrame, target: Warehouse) -> DataFrame:
     """Add or replace these snapshots in the point-in-time table, and return their rows."""
-    table = point_in_time_table(vault.model)
-    rows = point_in_time(vault, snapshots).hint("rebalance", "snapshot_id")
-    return target.publish(table, rows, partition_values(snapshots, "snapshot_id"))
+    ids = partition_values(snapshots, "snapshot_id")
+    rows = arranged(point_in_time(vault, snapshots), "snapshot_id", partitions=ids)
+    return target.publish(point_in_time_table(vault.model), rows, partitions=ids)
