@@ -5,15 +5,23 @@ or column was at fault. Senders need exactly that, so lines are checked with col
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
 # A field is enclosed in quotes with inner quotes doubled, or has neither commas nor quotes.
 # Possessive quantifiers keep matching linear for fields of any length.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 LINE = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
+# An empty field is null, and so passes as a number too.
+INTEGER = r"\A(?:[+-]?[0-9]++)?\z"
+DECIMAL = r"\A(?:[+-]?[0-9]++(?:\.[0-9]++)?)?\z"
+
+# The texts of a line's fields without their quotes; null if the line is quoted wrongly.
+SPLIT_LINE = f"""
+    CASE WHEN NOT contains(raw_line, '"') THEN split(raw_line, ',')
+         WHEN raw_line RLIKE r'{LINE}' THEN transform(
+             regexp_extract_all(raw_line || ',', r'({FIELD}),'),
+             f -> if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f))
+    END"""
 
 IS_DATA = "(line_no != 1 AND NOT is_blank)"
 IS_ACCEPTED = f"({IS_DATA} AND reason IS NULL)"
@@ -26,21 +34,15 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     An empty field is null, nothing is trimmed, and numbers are rounded to their scale. Adds
     ``is_blank``, and for a bad line ``reason`` and the leftmost ``column_name`` with that fault.
     The reason is the first that applies of ``fields``, ``too_long``, ``not_a_number`` and
-    ``out_of_range``. Only bad lines keep their ``raw_line``.
+    ``out_of_range``. A bad line has no values, and only a bad line keeps its ``raw_line``.
     """
-    kept = [name for name in lines.columns if name != "raw_line"]
-    split = f"""
-        CASE WHEN NOT contains(raw_line, '"') THEN split(raw_line, ',')
-             WHEN raw_line RLIKE r'{LINE}' THEN regexp_extract_all(raw_line || ',', r'({FIELD}),')
-        END"""
-    # Filters aren't pushed through a generator, so each line is split once, not once per check.
-    fields = lines.selectExpr("*", f"explode(array({split})) AS _fields")
-    texts = fields.selectExpr(
-        "*", *(f"{_unquoted(i)} AS `{name}`" for i, name in enumerate(schema.names))
+    split = _with_column_once(lines, "_fields", SPLIT_LINE)
+    texts = split.selectExpr(
+        "*", *(f"get(_fields, {n}) AS `{name}`" for n, name in enumerate(schema.names))
     )
-    return texts.withColumn("_fault", F.expr(_first_fault(schema))).selectExpr(
-        *kept,
-        *(f"{_typed(field)} AS `{field.name}`" for field in schema),
+    return _with_column_once(texts, "_fault", _first_fault(schema)).selectExpr(
+        *(name for name in lines.columns if name != "raw_line"),
+        *(f"if(_fault IS NULL, {_typed(field)}, NULL) AS `{field.name}`" for field in schema),
         "raw_line = '' AS is_blank",
         "_fault[0] AS reason",
         "_fault[1] AS column_name",
@@ -48,18 +50,17 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def _unquoted(position: int) -> str:
-    field = f"get(_fields, {position})"
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""
-        CASE WHEN {field} IN ('', '""') THEN NULL
-             WHEN startswith({field}, '"') THEN {inner}
-             ELSE {field}
-        END"""
+def _with_column_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column that is computed once for each row, however many filters use it.
+
+    Spark would copy a plain expression into each of them, until the generated method is too long
+    for the JVM to compile. It moves nothing through a generator.
+    """
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
 def _typed(field: StructField) -> str:
-    return f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+    return f"try_cast(nullif(`{field.name}`, '') AS {field.dataType.simpleString()})"
 
 
 def _number_pattern(field: StructField) -> str:
