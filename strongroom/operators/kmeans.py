@@ -4,7 +4,7 @@ Spark ML's k-means starts only from random centres and may return fewer clusters
 for. Here each iteration is one aggregation, and only the k centres leave the executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Iteration ends when at most this share of the points is nearer to another centre than their own.
@@ -22,28 +22,28 @@ def kmeans(points: DataFrame, k: int) -> tuple[DataFrame, list[list[float]]]:
     means by id. There are k clusters unless there are fewer distinct points. ``points`` is read in
     every iteration, so materialize it.
     """
-    label = "start"
-    centres, _ = _means(points, label, "false")
+    grouping = start = points.selectExpr("*", "start AS label", "false AS has_moved")
+    centres, _ = _means(grouping)
     while centres:
-        grown = _filled(points, centres, k)
-        distances = _distances(grown, k)
-        nearest = f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)"
-        moved, unsettled = _means(points, nearest, f"{distances}[{label}] > array_min({distances})")
-        if len(grown) == len(centres) and unsettled <= UNSETTLED_SHARE:
+        filled = _filled(points, centres, k)
+        next_centres, moved_share = _means(_regrouped(grouping, filled, k))
+        if filled == centres and moved_share <= UNSETTLED_SHARE:
             break
-        label, centres = nearest, moved
+        # New labels don't depend on the old ones, so the plan needn't grow with the iterations.
+        grouping, centres = _regrouped(start, filled, k), next_centres
 
-    ids = f"CAST(array({', '.join(map(str, sorted(centres)))}) AS ARRAY<INT>)"
-    clustered = points.withColumn("_label", F.expr(label)).selectExpr(
+    labels = sorted(centres)
+    position = F.array_position(F.lit(labels).cast("array<int>"), F.col("label"))
+    clustered = grouping.select(
         *points.columns,
-        f"CAST(array_position({ids}, _label) - 1 AS INT) AS cluster_id",
-        f"{_distances(centres, k)}[_label] AS distance",
+        (position - 1).cast("int").alias("cluster_id"),
+        F.get(_distances(centres, k), "label").alias("distance"),
     )
-    return clustered, [centres[key] for key in sorted(centres)]
+    return clustered, [centres[label] for label in labels]
 
 
-def _distances(centres: Centres, k: int) -> str:
-    """SQL for the point's squared distance to each centre; null for a cluster without one."""
+def _distances(centres: Centres, k: int) -> Column:
+    """The point's squared distance to each label's centre; null for a label without one."""
 
     def distance(centre: list[float] | None) -> str:
         if centre is None:
@@ -52,31 +52,40 @@ def _distances(centres: Centres, k: int) -> str:
         squares = f"zip_with(point, {literal}, (x, c) -> (x - c) * (x - c))"
         return f"aggregate({squares}, 0D, (sum, square) -> sum + square)"
 
-    return f"array({', '.join(distance(centres.get(key)) for key in range(k))})"
+    return F.expr(f"array({', '.join(distance(centres.get(label)) for label in range(k))})")
 
 
-def _means(points: DataFrame, label: str, is_unsettled: str) -> tuple[Centres, float]:
-    """The mean point of each label, and the share of the points that are unsettled."""
+def _regrouped(grouping: DataFrame, centres: Centres, k: int) -> DataFrame:
+    """Give each point the ``label`` of its nearest centre, and note whether it ``has_moved``."""
+    return grouping.withColumn("distances", _distances(centres, k)).withColumns(
+        {
+            "label": F.expr("CAST(array_position(distances, array_min(distances)) - 1 AS INT)"),
+            "has_moved": F.expr("distances[label] > array_min(distances)"),
+        }
+    )
+
+
+def _means(grouping: DataFrame) -> tuple[Centres, float]:
+    """The mean point of each label, and the share of the points that have moved."""
     cells = (
-        points.selectExpr("point", f"{label} AS label", f"{is_unsettled} AS is_unsettled")
-        .selectExpr("label", "is_unsettled", "posexplode(point) AS (axis, value)")
+        grouping.selectExpr("label", "has_moved", "posexplode(point) AS (axis, value)")
         .groupBy("label", "axis")
-        .agg(F.avg("value"), F.count_if("is_unsettled"), F.count("*"))
+        .agg(*map(F.expr, ["avg(value) AS mean", "count_if(has_moved) AS moved", "count(*) AS n"]))
         .collect()
     )
     centres: Centres = {}
-    for key, _, mean, *_ in sorted(cells):
-        centres.setdefault(key, []).append(mean)
-    return centres, sum(cell[3] for cell in cells) / max(sum(cell[4] for cell in cells), 1)
+    for cell in sorted(cells):
+        centres.setdefault(cell.label, []).append(cell.mean)
+    return centres, sum(cell.moved for cell in cells) / max(sum(cell.n for cell in cells), 1)
 
 
 def _filled(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Give each cluster without a centre the point that is farthest from all centres."""
+    """Give each label without a centre the point that is farthest from all centres."""
     centres = dict(centres)
-    for key in sorted(set(range(k)) - set(centres)):
-        gaps = points.selectExpr(f"array_min({_distances(centres, k)}) AS gap", "point")
+    for label in sorted(set(range(k)) - set(centres)):
+        gaps = points.select(F.array_min(_distances(centres, k)).alias("gap"), "point")
         farthest = gaps.orderBy(F.desc("gap"), "point").first()
         if farthest.gap <= NOISE:
             break
-        centres[key] = farthest.point
+        centres[label] = farthest.point
     return centres

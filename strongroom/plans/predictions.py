@@ -1,4 +1,4 @@
-"""Jobs that learn from the stored vault. Each writes its model or its error beside its answers."""
+"""Jobs that learn from the stored vault. Tested models write their error beside their answers."""
 
 import logging
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from strongroom.functions.display import readable
 from strongroom.model import CONTROL_LAYER
 from strongroom.plans.workspace import output_warehouse
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.learning.forecast import forecast_sales
+from strongroom.retail.learning.forecast import forecast_next_month, forecast_sales
 from strongroom.retail.learning.imputation import impute_profit
 from strongroom.retail.learning.loss_risk import loss_risk
 from strongroom.retail.learning.prediction import Prediction
@@ -75,6 +75,14 @@ def sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publish(output_warehouse(spark, output_dir), SALES_FORECASTS, predict)
 
 
+def sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each postal code's expected sales in the month that hasn't been delivered yet, for planning.
+
+    It is the method that ``sales_forecast`` tests, applied to all months of the vault.
+    """
+    return forecast_next_month(RetailData(spark, data_dir).vault)
+
+
 def _publish(warehouse: Warehouse, table: Table, predict: Callable[[], Prediction]) -> DataFrame:
     """Write the answers to ``table``, and their error to ``<table>_errors`` and the log."""
     error_table = Table(CONTROL_LAYER, f"{table.name}_errors", "Errors of model and simple answer")

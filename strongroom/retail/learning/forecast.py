@@ -7,6 +7,7 @@ from strongroom.functions.measures import sums, total_or_zero
 from strongroom.operators.ranking import number_rows
 from strongroom.retail.learning.prediction import Prediction, error_report, latest_period
 from strongroom.retail.model import CALENDAR, LOCATION
+from strongroom.retail.totals import member_count
 from strongroom.sources.scratch import materialize
 from strongroom.vault.tables import VaultTables
 
@@ -21,22 +22,49 @@ SCALES = "transform(sequence(0, 25), step -> step * 0.05D)"
 def forecast_sales(vault: VaultTables) -> Prediction:
     """Each postal code's sales in the vault's latest month, forecast from the months before.
 
-    The forecast is a scaled, exponentially weighted mean. The scale is the one that would have
-    erred least in the preceding months, found apart for codes that had just fallen silent. The
-    error is the total absolute one, against repeating the previous month.
+    The error is the total absolute one, against repeating the previous month.
     """
-    months = number_rows(vault.hub(CALENDAR), [], [F.desc("report_period")], "age")
-    months = months.selectExpr(CALENDAR.hash_key, "age - 1 AS age")
-    links = vault.link_totals(
-        F.count("*").alias("members"), *sums("sales"), where="sales IS NOT NULL"
+    answers = _forecasts(_history(vault, months_ahead=0)).select(
+        "postal_code",
+        latest_period(vault).alias("report_period"),
+        "previous_sales",
+        "actual_sales",
+        "forecast_sales",
     )
-    history = (
+    errors = (f"sum(abs({name} - actual_sales))" for name in ("forecast_sales", "previous_sales"))
+    return Prediction(answers, error_report(answers, "count(*)", *errors))
+
+
+def forecast_next_month(vault: VaultTables) -> DataFrame:
+    """Each postal code's sales in the month after the vault's latest, forecast in the same way."""
+    return _forecasts(_history(vault, months_ahead=1)).select(
+        "postal_code",
+        F.add_months(latest_period(vault), 1).alias("report_period"),
+        "previous_sales",
+        "forecast_sales",
+    )
+
+
+def _history(vault: VaultTables, months_ahead: int) -> DataFrame:
+    """Each code's members and sales by ``age``: how many months they lie before the target."""
+    months = number_rows(vault.hub(CALENDAR), [], [F.desc("report_period")], "recency")
+    months = months.selectExpr(CALENDAR.hash_key, f"recency - 1 + {months_ahead} AS age")
+    links = vault.link_totals(member_count(), *sums("sales"), where="sales IS NOT NULL")
+    return (
         vault.resolve(links.join(months, CALENDAR.hash_key), LOCATION, how="inner")
         .groupBy("postal_code", "age")
         .agg(*sums("members", "sales"))
     )
+
+
+def _forecasts(history: DataFrame) -> DataFrame:
+    """Each code's smoothed level before the target, times a tuned scale, as ``forecast_sales``.
+
+    The scale is the one that would have erred least in the preceding months. It is found apart
+    for codes that had just fallen silent, which may have closed.
+    """
     levels = materialize(_smoothed_levels(history))
-    scales = (
+    scales = materialize(
         levels.where("origin > 0")
         .selectExpr("*", f"explode({SCALES}) AS scale")
         .groupBy("was_silent", "scale")
@@ -44,16 +72,8 @@ def forecast_sales(vault: VaultTables) -> Prediction:
         .groupBy("was_silent")
         .agg(F.expr("min_by(scale, struct(error, abs(scale - 1))) AS scale"))
     )
-    answers = (
-        levels.where("origin = 0")
-        # Two rows at most: one for each value of was_silent.
-        .join(F.broadcast(materialize(scales)), "was_silent", "left")
-        .withColumn("report_period", latest_period(vault))
-        .withColumn("forecast_sales", F.expr("coalesce(scale, 1) * level"))
-        .select("postal_code", "report_period", "previous_sales", "actual_sales", "forecast_sales")
-    )
-    errors = (f"sum(abs({name} - actual_sales))" for name in ("forecast_sales", "previous_sales"))
-    return Prediction(answers, error_report(answers, "count(*)", *errors))
+    scaled = levels.where("origin = 0").join(scales, "was_silent", "left")
+    return scaled.withColumn("forecast_sales", F.expr("coalesce(scale, 1) * level"))
 
 
 def _smoothed_levels(history: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Models beat the simple answers on held-out rows, never see those rows, and answer odd input."""
 
 from dataclasses import replace
-from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -11,17 +10,19 @@ from pyspark.sql import functions as F
 from strongroom.plans import predictions as jobs
 from strongroom.plans.shared_sql import ACTIVE_MEMBERS, LINK_HEX
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.learning.forecast import forecast_sales
+from strongroom.retail.learning.forecast import forecast_next_month, forecast_sales
 from strongroom.retail.learning.imputation import impute_profit
 from strongroom.retail.learning.loss_risk import OFFER, loss_risk
+from strongroom.retail.learning.prediction import latest_period
 from strongroom.retail.model import CALENDAR, RETAIL
-from tests.support import data_dir, sql_result
+from tests.support import assert_same_rows, data_dir, sql_result
 
 LATEST = "(SELECT max(report_period) FROM hub_calendar)"
 ANSWERS = {
     jobs.loss_risk_model: "loss_probability BETWEEN 0 AND 1",
     jobs.profit_imputation: "abs(estimated_profit) < double('inf')",
     jobs.sales_forecast: "forecast_sales >= 0 AND forecast_sales < double('inf')",
+    jobs.sales_outlook: "forecast_sales >= 0 AND forecast_sales < double('inf')",
 }
 
 
@@ -36,9 +37,8 @@ def frame(folder: str, sql: str) -> pd.DataFrame:
 
 def with_latest_month_changed(vault, measure: str):
     """The vault with one measure of its held-out month multiplied by -3."""
-    latest: date = vault.hub(CALENDAR).agg(F.max("report_period")).first()[0]
     members = vault.resolve(vault.with_hub_hashes(vault.satellite), CALENDAR)
-    factor = F.when(F.col("report_period") == latest, -3).otherwise(1)
+    factor = F.when(F.col("report_period") == latest_period(vault), -3).otherwise(1)
     changed = members.withColumn(measure, F.col(measure) * factor).to(vault.satellite.schema)
     return replace(vault, read=lambda t: changed if t == RETAIL.satellite_table else vault.read(t))
 
@@ -102,6 +102,14 @@ def test_forecasts_beat_the_previous_month_without_seeing_the_target(spark, samp
     assert model_error < (true.previous_sales - true.actual_sales).abs().sum()
 
 
+def test_the_outlook_of_a_month_ago_is_the_forecast_that_is_tested_today(spark, sample):
+    vault = RetailData(spark, sample).vault
+    calendar = vault.hub(CALENDAR).where(F.col("report_period") < latest_period(vault))
+    earlier = replace(vault, read=lambda t: calendar if t == CALENDAR.table else vault.read(t))
+    tested = forecast_sales(vault).answers.drop("actual_sales")
+    assert_same_rows(forecast_next_month(earlier), tested)
+
+
 @pytest.mark.parametrize("job", ANSWERS, ids=lambda job: job.__name__)
 def test_models_give_usable_answers_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, job):
     answers = job(spark, awkward_dir)
