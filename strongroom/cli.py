@@ -20,7 +20,8 @@ from strongroom.sources.views import publish_views, register_views
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.csv_staging import stream_files
 from strongroom.vault.loader import BadKeys, Vault
-from strongroom.vault.maintenance import archive_closed, roll_back
+from strongroom.vault.maintenance import archive_closed
+from strongroom.vault.rollback import roll_back
 
 SHOWN_ROWS = 40
 INSTANT = {"type": datetime.fromisoformat, "metavar": "INSTANT"}

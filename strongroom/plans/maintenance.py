@@ -10,8 +10,9 @@ from strongroom.functions.measures import total
 from strongroom.plans.workspace import copied_vault, output_warehouse
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import RETAIL, SATELLITE_COLUMNS
-from strongroom.vault.maintenance import archive_closed, end_overlaps, roll_back, tier_manifest
+from strongroom.vault.maintenance import archive_closed, end_overlaps, tier_manifest
 from strongroom.vault.rekeying import KEY_MAP, rekey
+from strongroom.vault.rollback import roll_back
 from strongroom.vault.star_schema import export_star
 
 ROLLBACK_CUTOFF = datetime(2025, 1, 15, tzinfo=UTC)

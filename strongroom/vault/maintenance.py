@@ -1,4 +1,4 @@
-"""Changing a vault's history: undoing loads, ending overlaps and archiving what closed long ago."""
+"""Tidying a satellite's history: ending overlaps, and archiving what closed long ago."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -7,16 +7,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.functions.times import END_OF_TIME, instant, micros
+from strongroom.functions.times import instant
 from strongroom.model import VaultModel
-from strongroom.operators.satellite import close_members, with_next_version
+from strongroom.operators.satellite import close_members
 from strongroom.session import run_together
 from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table
-from strongroom.vault.load_log import REWRITTEN, latest_load_mark, log_table
+from strongroom.vault.load_log import REWRITTEN
 from strongroom.vault.loader import Vault
-from strongroom.vault.merge import HASH_COLLISIONS, by_shard
-from strongroom.vault.quarantine import quarantine_table
+from strongroom.vault.merge import by_shard
 
 
 def archive_table(model: VaultModel) -> Table:
@@ -24,37 +23,6 @@ def archive_table(model: VaultModel) -> Table:
     return replace(live, name=f"{live.name}_archive", description="Members that closed long ago")
 
 
-def roll_back(vault: Vault, cutoff: datetime) -> None:
-    """Undo every load after ``cutoff`` in one commit, and reopen the versions that they closed.
-
-    The loads also leave the log and the quarantine, so their deliveries can be loaded again.
-    Archived members that the cutoff affects return to the satellite first.
-    """
-    model = vault.model
-    satellite, archive = model.satellite_table, archive_table(model)
-    stamped = [*model.tables, archive, log_table(model), quarantine_table(model), HASH_COLLISIONS]
-    remains = F.col("s_load_dts") <= instant(cutoff)
-    had_ended = F.coalesce(F.col("valid_to") <= instant(cutoff), F.lit(False))
-    validity = {
-        "valid_to": F.expr(f"if(_had_ended, valid_to, coalesce(next_from, {END_OF_TIME}))"),
-        "is_active": F.expr("if(_had_ended, is_active, next_from IS NULL)"),
-    }
-    with vault.warehouse.transaction() as tx:
-        kept = {t: tx.read(t).where(remains) for t in stamped if tx.before.has_files(t)}
-        members = tx.read(satellite).where(remains)
-        if archive in kept:
-            members = members.unionByName(kept[archive].where(~had_ended))
-            kept[archive] = kept[archive].where(had_ended)
-        members = with_next_version(members, model.link_hash, kept.get(archive))
-        members = members.withColumn("_had_ended", had_ended).withColumns(validity)
-        kept[satellite] = by_shard(members)
-
-        run_together(tx.spark, (partial(tx.replace, *write) for write in kept.items()))
-        tx.marks[REWRITTEN] = tx.version
-        if (mark := latest_load_mark(model)) in tx.marks:
-            tx.marks[mark] = min(tx.marks[mark], micros(cutoff))
-
-
 def end_overlaps(vault: Vault) -> None:
     """End every satellite row no later than the next row of its member position begins.
 

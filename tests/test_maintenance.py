@@ -10,17 +10,12 @@ from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import LOCATION, PRODUCT, RETAIL, SNAPSHOT_TIMES
 from strongroom.sources.records import from_records
 from strongroom.vault import audit
-from strongroom.vault.maintenance import (
-    archive_closed,
-    archive_table,
-    end_overlaps,
-    full_history,
-    roll_back,
-)
+from strongroom.vault.maintenance import archive_closed, archive_table, end_overlaps, full_history
 from strongroom.vault.rekeying import UNKEYED_LINKS, UNKEYED_MEMBERS, rekey
+from strongroom.vault.rollback import roll_back
 from strongroom.vault.star_schema import dimension_table, export_star
 from strongroom.vault.time_travel import point_in_time_table, write_point_in_time
-from tests.sales import arrival, deliver, sale
+from tests.sales import OCTOBER, arrival, deliver, sale
 from tests.support import Crash, CrashingWarehouse, folders, tuples
 
 HISTORY = [sale(1), sale(2, sales=20), sale(3, sales=30), sale(3, city="Keizer", segment="Home")]
@@ -46,6 +41,16 @@ def test_a_rollback_restores_the_earlier_vault_and_lets_deliveries_load_again(va
     assert all_rows(vault) == later
 
 
+def test_a_rollback_leaves_the_files_of_other_months(vault):
+    deliver(vault, [sale(0, report_period=OCTOBER)])
+    tables = (RETAIL.link_table, RETAIL.satellite_table)
+    october = {table: folders(vault.warehouse, table) for table in tables}
+    deliver(vault, HISTORY)
+    roll_back(vault, arrival(1))
+    assert all(october[table] < folders(vault.warehouse, table) for table in tables)
+    assert tuples(vault.tables().satellite, "sales", "is_active") == [(10, True), (10, True)]
+
+
 def test_archiving_neither_loses_nor_doubles_rows(vault):
     deliver(vault, HISTORY)
     for table in (archive_table(RETAIL), RETAIL.satellite_table):

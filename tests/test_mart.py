@@ -18,7 +18,7 @@ from strongroom.retail.mart import (
 from strongroom.retail.model import RETAIL
 from strongroom.retail.monthly_run import LANDING, load_export, run_warehouse
 from strongroom.retail.staging import REJECTED_LINES, STAGED_LINES
-from strongroom.vault.maintenance import roll_back
+from strongroom.vault.rollback import roll_back
 from tests.sales import EXPORT, HEADER, NOVEMBER, OCTOBER, arrival, csv_line, deliver, listed, sale
 from tests.support import Crash, CrashingWarehouse, assert_same_rows, folders, tuples
 
