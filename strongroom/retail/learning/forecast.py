@@ -17,6 +17,9 @@ HALF_WEIGHT_MEMBERS = 50
 # The forecast's scale is tuned on so many months before the target, in steps of 5% up to 125%.
 TUNING_MONTHS = 3
 SCALES = "transform(sequence(0, 25), step -> step * 0.05D)"
+# A small code's usual month lies well below its mean one. A busy code's doesn't, so the scale
+# applies to it the less, the faster its history decays.
+SCALED_LEVEL = "level * if(was_silent, scale, 1 + (scale - 1) * decay)"
 
 
 def forecast_sales(vault: VaultTables) -> Prediction:
@@ -61,19 +64,20 @@ def _forecasts(history: DataFrame) -> DataFrame:
     """Each code's smoothed level before the target, times a tuned scale, as ``forecast_sales``.
 
     The scale is the one that would have erred least in the preceding months. It is found apart
-    for codes that had just fallen silent, which may have closed.
+    for codes that had just fallen silent, which may have closed. Errors count relative to the root
+    of the level, so that one giant's freak month can't set the scale for everyone.
     """
     levels = materialize(_smoothed_levels(history))
     scales = materialize(
-        levels.where("origin > 0")
+        levels.where("origin > 0 AND level > 0")
         .selectExpr("*", f"explode({SCALES}) AS scale")
         .groupBy("was_silent", "scale")
-        .agg(F.expr("sum(abs(scale * level - actual_sales)) AS error"))
+        .agg(F.expr(f"sum(abs({SCALED_LEVEL} - actual_sales) / sqrt(level)) AS error"))
         .groupBy("was_silent")
         .agg(F.expr("min_by(scale, struct(error, abs(scale - 1))) AS scale"))
     )
-    scaled = levels.where("origin = 0").join(scales, "was_silent", "left")
-    return scaled.withColumn("forecast_sales", F.expr("coalesce(scale, 1) * level"))
+    scaled = levels.where("origin = 0").join(scales, "was_silent", "left").fillna({"scale": 1})
+    return scaled.withColumn("forecast_sales", F.expr(SCALED_LEVEL))
 
 
 def _smoothed_levels(history: DataFrame) -> DataFrame:

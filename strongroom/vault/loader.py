@@ -26,7 +26,7 @@ from strongroom.vault.load_log import (
     log_loads,
     log_table,
 )
-from strongroom.vault.merge import by_shard, merge_keys, merge_satellite
+from strongroom.vault.merge import HASH_COLLISIONS, by_shard, merge_keys, merge_satellite
 from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
 from strongroom.vault.tables import VaultTables
 
@@ -135,7 +135,7 @@ class Vault:
                     tx.marks[latest_load_mark(self.model)] = latest.micros
 
     def _create(self, tx: Transaction) -> None:
-        for table in (*self.model.tables, log_table(self.model)):
+        for table in (*self.model.tables, log_table(self.model), HASH_COLLISIONS):
             tx.create(table)
 
     def _load_pending(

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strongroom.plans import predictions as jobs
@@ -35,14 +36,18 @@ def frame(folder: str, sql: str) -> pd.DataFrame:
     return sql_result(folder, sql).to_pandas()
 
 
-def with_latest_month_changed(vault, measure: str):
-    """The vault with one measure of its held-out month multiplied by -3."""
+def with_scaled_members(vault, measure: str, factor: int, chosen: Column):
+    """The vault with one measure of the chosen members multiplied."""
     members = vault.resolve(vault.with_hub_hashes(vault.satellite), CALENDAR)
-    factor = F.when(F.col("report_period") == latest_period(vault), -3).otherwise(1)
-    changed = members.withColumn(measure, F.col(measure) * factor).to(vault.satellite.schema)
+    scaled = F.col(measure) * F.when(chosen, factor).otherwise(1)
+    changed = members.withColumn(measure, scaled).to(vault.satellite.schema)
     return replace(vault, read=lambda t: changed if t == RETAIL.satellite_table else vault.read(t))
 
 
+def with_latest_month_changed(vault, measure: str):
+    return with_scaled_members(vault, measure, -3, F.col("report_period") == latest_period(vault))
+
+
 def test_loss_risks_beat_the_constant_share_without_seeing_staged_measures(spark, sample):
     data = RetailData(spark, sample)
     blind = data.staged.withColumns(dict.fromkeys(["sales", "quantity", "profit"], F.lit(1)))
@@ -102,6 +107,18 @@ def test_forecasts_beat_the_previous_month_without_seeing_the_target(spark, samp
     assert model_error < (true.previous_sales - true.actual_sales).abs().sum()
 
 
+def test_a_freak_month_of_the_busiest_store_does_not_spoil_the_other_forecasts(spark, sample):
+    vault = RetailData(spark, sample).vault
+    busiest = vault.active_members().agg(F.mode("hk_location")).first()[0]
+    is_freak = F.col("report_period") == F.add_months(latest_period(vault), -3)
+    spoilt = with_scaled_members(vault, "sales", 50, is_freak & (F.col("hk_location") == busiest))
+    usual, disturbed = (
+        forecast_sales(tables).answers.agg(F.median("forecast_sales")).first()[0]
+        for tables in (vault, spoilt)
+    )
+    assert disturbed == pytest.approx(usual, rel=0.15)
+
+
 def test_the_outlook_of_a_month_ago_is_the_forecast_that_is_tested_today(spark, sample):
     vault = RetailData(spark, sample).vault
     calendar = vault.hub(CALENDAR).where(F.col("report_period") < latest_period(vault))
