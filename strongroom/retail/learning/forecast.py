@@ -64,15 +64,15 @@ def _forecasts(history: DataFrame) -> DataFrame:
     """Each code's smoothed level before the target, times a tuned scale, as ``forecast_sales``.
 
     The scale is the one that would have erred least in the preceding months. It is found apart
-    for codes that had just fallen silent, which may have closed. Errors count relative to the root
-    of the level, so that one giant's freak month can't set the scale for everyone.
+    for codes that had just fallen silent, which may have closed. Errors count relative to the level,
+    so every code has one vote and a giant's freak month can't set the scale for all.
     """
     levels = materialize(_smoothed_levels(history))
     scales = materialize(
         levels.where("origin > 0 AND level > 0")
         .selectExpr("*", f"explode({SCALES}) AS scale")
         .groupBy("was_silent", "scale")
-        .agg(F.expr(f"sum(abs({SCALED_LEVEL} - actual_sales) / sqrt(level)) AS error"))
+        .agg(F.expr(f"sum(abs({SCALED_LEVEL} - actual_sales) / level) AS error"))
         .groupBy("was_silent")
         .agg(F.expr("min_by(scale, struct(error, abs(scale - 1))) AS scale"))
     )
