@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.errors import StrongroomError
 from strongroom.functions.measures import PROFIT_MEASURES, sums
 from strongroom.plans.catalog import Job, all_jobs
 from strongroom.retail.dataset import RetailData
@@ -35,7 +36,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("strongroom").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("strongroom").config("spark.ui.enabled", False)
-    result = args.command(builder.getOrCreate(), args)
+    try:
+        result = args.command(builder.getOrCreate(), args)
+    except StrongroomError as error:
+        raise SystemExit(f"strongroom: {error}") from error
     if result is None:
         return
     if args.result:

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from strongroom.errors import ModelError
 from strongroom.functions.hashing import MD5, HashScheme
 from strongroom.sources.table import Table, column
 
@@ -29,10 +30,6 @@ SHARD_FIELD = column("shard", StringType(), "Hex hash of the sharding hub; null
 RESERVED_COLUMNS = {*LOAD_COLUMNS, "load_id", "reason", "shard"}
 
 
-class ModelError(ValueError):
-    """A model contradicts itself or doesn't fit its source."""
-
-
 @dataclass(frozen=True)
 class Hub:
     """A business key. The order of its columns is the order in which they are hashed."""

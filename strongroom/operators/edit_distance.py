@@ -16,8 +16,10 @@ def similar_pairs(
     Returns each pair once, in either order, as the structs ``a`` and ``b`` and their ``distance``.
 
     Two texts that close become equal when at most that many code points are deleted from each. So
-    rows meet only on such a shortened text, and every candidate pair is already within twice the
-    distance. A text of length n has about n ** max_distance / max_distance! of them, which suits
+    rows meet only on such a shortened text, however large their group is. Many rows can share one
+    only if many of them are true matches, so the candidates grow with the result.
+
+    A text of length n has about n ** max_distance / max_distance! shortened forms, which suits
     names and keys rather than prose.
     """
     numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))

@@ -64,8 +64,8 @@ def _forecasts(history: DataFrame) -> DataFrame:
     """Each code's smoothed level before the target, times a tuned scale, as ``forecast_sales``.
 
     The scale is the one that would have erred least in the preceding months. It is found apart
-    for codes that had just fallen silent, which may have closed. Errors count relative to the level,
-    so every code has one vote and a giant's freak month can't set the scale for all.
+    for codes that had just fallen silent, which may have closed. Errors count relative to the
+    level, so every code has one vote and a giant's freak month can't set the scale for all.
     """
     levels = materialize(_smoothed_levels(history))
     scales = materialize(

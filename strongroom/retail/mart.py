@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from strongroom.errors import MartBlockedError
 from strongroom.functions.display import as_hex
 from strongroom.functions.measures import (
     PROFIT_MEASURES,
@@ -76,10 +77,6 @@ IS_FULL_DISCOUNT = "discount = 1 AND sales IS NOT NULL"
 MART_BUILT = "profit_mart_built"
 
 
-class MartBlockedError(ArithmeticError):
-    """A strict build met a division by zero or an overflow, and published nothing."""
-
-
 def profit_mart(vault: VaultTables) -> DataFrame:
     """The mart over the vault's active members."""
     return _current_rows(vault).drop(OVERFLOWS.name)
@@ -188,10 +185,12 @@ def _publish(
     tx: Transaction, vault: VaultTables, months: Sequence[date] | None, strict: bool
 ) -> None:
     """Replace some months, or all, in the mart and its two reports."""
-    is_due = F.lit(True) if months is None else F.col("report_period").isin(months)
+    is_due = F.lit(True)
+    if months is not None:
+        is_due = F.col("report_period").isNotNull() & F.col("report_period").isin(months)
 
     def report(table: Table, found: DataFrame) -> None:
-        kept = tx.read(table).where(~is_due.eqNullSafe(True))
+        kept = tx.read(table).where(~is_due)
         written = tx.replace(table, kept.union(found.where(is_due).select(kept.columns)))
         if strict and (example := written.where(is_due).first()):
             raise MartBlockedError(f"{table.name} would list {example}")

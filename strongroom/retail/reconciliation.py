@@ -10,6 +10,7 @@ from strongroom.operators.ranking import first_per_key
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.model import CALENDAR, RETAIL
 from strongroom.sources.scratch import materialize
+from strongroom.vault.intake import shards_of
 from strongroom.vault.tables import VaultTables
 
 MEASURES = ("sales", "profit")
@@ -48,7 +49,8 @@ def reconcile(staged: DataFrame, deliveries: DataFrame, vault: VaultTables) -> D
     )
     latest = materialize(first_per_key(versions, [link_hash], F.desc("s_load_dts")))
     months = calendar.join(latest.select("report_period").distinct(), "report_period", "left_semi")
-    stored = vault.link_totals(*map(F.expr, FIGURES)).join(months, CALENDAR.hash_key, "left_semi")
+    stored = vault.in_shards(shards_of(latest, vault.model)).link_totals(*map(F.expr, FIGURES))
+    stored = stored.join(months, CALENDAR.hash_key, "left_semi")
 
     sides = {"staged": latest, "stored": stored}
     status = """

@@ -3,7 +3,7 @@
 import re
 
 from strongroom.sources.table import Table
-from strongroom.sources.warehouse import Snapshot, Warehouse
+from strongroom.sources.warehouse import NULL_PARTITION, Warehouse
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -24,23 +24,32 @@ def publish_views(warehouse: Warehouse) -> None:
             f"`{field.name}` COMMENT {_literal(field.metadata.get('comment', ''))}"
             for field in table.columns
         )
+        location = warehouse.files.qualified(snapshot.location(table))
+        query = _query(table, location, snapshot.tables[table.name].folders)
         warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{table.layer}`")
         warehouse.spark.sql(
             f"CREATE OR REPLACE VIEW `{table.layer}`.`{table.name}` ({columns})"
-            f" COMMENT {_literal(table.description)} AS {_query(snapshot, table)}"
+            f" COMMENT {_literal(table.description)} AS {query}"
         )
 
 
-def _query(snapshot: Snapshot, table: Table) -> str:
+def _query(table: Table, location: str, folders: dict[str, str]) -> str:
     """SQL for the rows in just the committed folders of a table."""
     types = {field.name: field.dataType.simpleString() for field in table.columns}
-    folders = snapshot.tables[table.name].folders
     if not folders:
         return f"SELECT {', '.join(f'NULL::{t} AS `{n}`' for n, t in types.items())} WHERE false"
-    location = snapshot.location(table)
-    choices = ",".join(re.sub(r"[,}]", r"\\\g<0>", folder) for folder in folders)
-    files = f"parquet.`{location}/{{{choices}}}` WITH (basePath = {_literal(location)})"
-    return f"SELECT {', '.join(f'`{n}`::{t} AS `{n}`' for n, t in types.items())} FROM {files}"
+
+    def is_in(folder: str, value: str) -> str:
+        write = folder.partition("/")[0].removeprefix("write=")
+        if table.partition_by is None:
+            return f"write = '{write}'"
+        literal = "NULL" if value == NULL_PARTITION else _literal(value)
+        return f"write = '{write}' AND `{table.partition_by}`::STRING <=> {literal}"
+
+    return f"""
+        SELECT {", ".join(f"`{name}`::{kind} AS `{name}`" for name, kind in types.items())}
+        FROM parquet.`{location}` WITH (mergeSchema = {table.partition_by is None})
+        WHERE {" OR ".join(is_in(*entry) for entry in folders.items())}"""
 
 
 def _literal(text: str) -> str:

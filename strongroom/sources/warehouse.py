@@ -17,6 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from strongroom.errors import ConcurrentWriteError
 from strongroom.session import configure
 from strongroom.sources.filesystem import FileSystem
 from strongroom.sources.scratch import scratch_scope
@@ -32,10 +33,6 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 type Partitions = Iterable[object] | None
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first; nothing of this transaction is visible."""
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A table's entry in a manifest. ``folders`` maps each folder to its partition value."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strongroom.errors import ArrivalError
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, VaultModel
 from strongroom.operators.keys import absent_rows, keyed_rows, with_shard
 from strongroom.sources.records import partition_values
@@ -19,10 +20,6 @@ from strongroom.vault.merge import by_shard
 from strongroom.vault.tables import VaultTables
 
 
-class ArrivalError(RuntimeError):
-    """Rows arrived for a delivery that isn't listed, or that has been loaded without them."""
-
-
 def stream_deliveries(
     staged: DataFrame,
     deliveries: Callable[[], DataFrame],

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.errors import LoadOrderError, NullKeyError
 from strongroom.functions.times import as_utc, micros
 from strongroom.model import VaultModel
 from strongroom.operators.keys import with_expected_link_hash, with_shard
@@ -48,14 +49,6 @@ class BadKeys(Enum):
     """Like ``SET_ASIDE``, also for rows with a hash that stands for several business keys."""
 
 
-class NullKeyError(ValueError):
-    """A strict load met a null in a key column."""
-
-
-class LoadOrderError(ValueError):
-    """A load isn't later than those already in the vault, so it would corrupt their history."""
-
-
 class Vault:
     """One model's tables in a warehouse."""
 

@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .getOrCreate()

@@ -28,7 +28,13 @@ def test_load_query_and_maintain_a_warehouse(spark, warehouse, tmp_path, capsys)
     run("archive", root, "--before", "2026-01-01")
     run("roll-back", root, "--to", "2025-12-01T12:00")
     assert "cdm/profit/write=" in run("compact", root)
-    assert "510.0000" in run("sql", root, total)
+    assert "510.0000" in run("sql", root, "SELECT sum(sales) FROM cdm.profit", "--publish")
+
+
+def test_a_refused_load_ends_with_its_reason(warehouse, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER}\n{csv_line(city='')}\n")
+    with pytest.raises(SystemExit, match="strongroom: null key columns"):
+        main(["load-csv", str(tmp_path / "export.csv"), warehouse.root, "--month", "2025-11"])
 
 
 def test_the_stream_and_the_run_take_turns_on_one_input_folder(spark, warehouse, tmp_path):

@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strongroom import BadKeys, Vault, Warehouse
+from strongroom.errors import LoadOrderError, NullKeyError
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import LOCATION, PRODUCT, RETAIL
 from strongroom.vault import audit
 from strongroom.vault.load_log import log_table
-from strongroom.vault.loader import LoadOrderError, NullKeyError
 from strongroom.vault.merge import HASH_COLLISIONS
 from strongroom.vault.quarantine import quarantine_table
 from tests.sales import NOVEMBER, OCTOBER, OPEN_END, arrival, deliver, listed, sale, staged

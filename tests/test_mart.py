@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 
 from strongroom import Vault, Warehouse
+from strongroom.errors import MartBlockedError
 from strongroom.retail.mart import (
     FULL_DISCOUNTS,
     MART_OVERFLOWS,
     PROFIT_MART,
-    MartBlockedError,
     profit_mart,
     read_mart,
     rebuild_mart,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from strongroom import Hub, Link, Satellite, Vault, VaultModel, column
-from strongroom.model import ModelError
+from strongroom.errors import ModelError
 from tests.sales import arrival
 from tests.support import tuples
 

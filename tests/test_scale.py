@@ -1,19 +1,21 @@
 """What has to hold for the jobs to run on huge, skewed tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 from pyspark.sql import functions as F
 
 from strongroom.operators.satellite import delivered_members, latest_load, open_members
 from strongroom.operators.staging import stamp_load
-from strongroom.plans import checks, locations, marts, reads, reports
+from strongroom.plans import checks, locations, marts, reads, reports, table_loads
 from strongroom.plans.catalog import all_jobs
+from strongroom.plans.table_loads_sql import SAT_RELOAD
 from strongroom.retail.model import RETAIL
 from strongroom.session import ROWS_PER_TASK, settings
 from strongroom.sources.scratch import materialize
 from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale, staged
-from tests.support import data_dir
+from tests.support import assert_same_rows, data_dir, sql_result
 
 ROWS = 24_000
 READING_MODULES = {module.__name__ for module in (checks, locations, reads, reports)}
@@ -60,6 +62,17 @@ def test_members_of_one_link_meet_its_summary_in_many_tasks(hot_members):
     assert largest_task_share(latest_load(satellite, RETAIL.link_hash)) < 0.25
 
 
+def test_a_reload_with_split_links_survives_lost_shuffle_files(spark, tiny_tasks, awkward_dir):
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    with ThreadPoolExecutor(1) as pool:
+        reload = pool.submit(table_loads.sat_reload, spark, awkward_dir)
+        for _ in range(30):
+            wait([reload], timeout=0.3)
+            shuffles.removeOutputsOnExecutor(executor)
+    assert_same_rows(reload.result(), sql_result(awkward_dir, SAT_RELOAD))
+
+
 @pytest.mark.parametrize("job", [*READING_JOBS, marts.mart_as_of], ids=lambda job: job.__name__)
 def test_no_plan_pairs_all_rows_or_calls_python_for_each(spark, plan, job):
     text = plan(job(spark, data_dir("sf0.001")))

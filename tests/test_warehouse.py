@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql.types import LongType, StringType
 
 from strongroom import Dataset, Table, column
+from strongroom.errors import ConcurrentWriteError
 from strongroom.session import PREFERRED_SETTINGS, configure, run_together, settings
 from strongroom.sources.housekeeping import compact, unused_folders
 from strongroom.sources.scratch import materialize
 from strongroom.sources.views import publish_views, register_views
-from strongroom.sources.warehouse import ConcurrentWriteError
 from tests.support import Crash, CrashingWarehouse, folders, tuples
 
 COLUMNS = (column("n", LongType(), "A number"), column("part", StringType(), "Its partition"))
