@@ -71,8 +71,9 @@ def _stream_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_vault(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy an existing vault's seven NAME.parquet tables into a warehouse, and build the mart."""
-    vault = _vault(spark, args)
-    vault.import_tables(RetailData(spark, args.input).vault)
+    source = RetailData(spark, args.input).vault
+    vault = Vault(Warehouse(spark, args.warehouse), source.model)
+    vault.import_tables(source)
     refresh_mart(vault)
 
 
@@ -111,7 +112,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _vault(spark: SparkSession, args: argparse.Namespace) -> Vault:
-    return Vault(Warehouse(spark, args.warehouse), RETAIL)
+    return Vault.open(Warehouse(spark, args.warehouse), RETAIL)
 
 
 def _by_month(mart: DataFrame) -> DataFrame:

@@ -14,11 +14,13 @@ SEPARATOR = "~"
 class HashScheme:
     """How keys become hashes.
 
-    ``digest`` is SQL that turns the text in place of ``{}`` into lower-case hex. Unless the scheme
-    ``escapes`` the separator, the keys ``('a~b', 'c')`` and ``('a', 'b~c')`` share a hash.
+    ``digest`` is SQL that turns the text in place of ``{}`` into so many ``bits`` of lower-case
+    hex. Unless the scheme ``escapes`` the separator, the keys ``('a~b', 'c')`` and ``('a', 'b~c')``
+    share a hash.
     """
 
     digest: str
+    bits: int
     escapes: bool
 
     def key_hex(self, columns: Sequence[str]) -> Column:
@@ -37,8 +39,9 @@ class HashScheme:
         return F.when(is_whole, F.expr(self.digest.format(f"array_join({parts}, '{SEPARATOR}')")))
 
 
-MD5 = HashScheme("md5({})", escapes=False)
-SHA256 = HashScheme("sha2({}, 256)", escapes=True)
+MD5 = HashScheme("md5({})", bits=128, escapes=False)
+SHA256 = HashScheme("sha2({}, 256)", bits=256, escapes=True)
+SCHEMES_BY_BITS = {scheme.bits: scheme for scheme in (MD5, SHA256)}
 
 
 def key_text(columns: Sequence[str]) -> Column:

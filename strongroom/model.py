@@ -1,7 +1,9 @@
 """The declaration of a vault: hubs, the link between them and its multi-active satellite."""
 
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql.types import (
     BinaryType,
@@ -14,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from strongroom.errors import ModelError
-from strongroom.functions.hashing import MD5, HashScheme
+from strongroom.functions.hashing import MD5, SCHEMES_BY_BITS, HashScheme
 from strongroom.sources.table import Table, column
 
 VAULT_LAYER = "dds"
@@ -115,6 +117,15 @@ class VaultModel:
         if problems:
             raise ModelError(f"the source doesn't fit {self.link.name}: {'; '.join(problems)}")
 
+    def as_stored(self, marks: Mapping[str, int]) -> Self:
+        """The model with the hash scheme that a warehouse with these marks holds it in."""
+        bits = marks.get(self.hashing_mark, self.hashing.bits)
+        return self if bits == self.hashing.bits else replace(self, hashing=SCHEMES_BY_BITS[bits])
+
+    @property
+    def hashing_mark(self) -> str:
+        return f"hash_bits_{self.link.name}"
+
     @property
     def hubs(self) -> tuple[Hub, ...]:
         return self.link.hubs

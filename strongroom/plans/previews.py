@@ -53,7 +53,7 @@ def sat_initial_load(
 def sat_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored satellite after the legacy rule has closed every row of each delivered link."""
     data = RetailData(spark, data_dir)
-    delivered = keyed_rows(data.stamped, RETAIL)
+    delivered = keyed_rows(data.stamped, data.vault.model)
     closed = close_delivered(data.vault.satellite, delivered, RETAIL.link_hash)
     return readable(closed, *SATELLITE_COLUMNS)
 
@@ -61,6 +61,6 @@ def sat_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def sat_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's members that the latest stored load of their link doesn't have."""
     data = RetailData(spark, data_dir)
-    members = delivered_members(data.stamped, RETAIL)
+    members = delivered_members(data.stamped, data.vault.model)
     delta = member_delta(members, data.vault.satellite, RETAIL.link_hash)
     return readable(delta, *DELIVERED_COLUMNS)

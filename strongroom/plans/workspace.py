@@ -20,7 +20,7 @@ def output_warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
 
 def output_vault(spark: SparkSession, output_dir: str | None, model: VaultModel = RETAIL) -> Vault:
     """The vault in the ``output_warehouse``, created empty if it isn't there yet."""
-    vault = Vault(output_warehouse(spark, output_dir), model)
+    vault = Vault.open(output_warehouse(spark, output_dir), model)
     vault.create()
     return vault
 
@@ -29,7 +29,7 @@ def copied_vault(
     data: RetailData, output_dir: str | None, tables: Sequence[Table] = RETAIL.tables
 ) -> Vault:
     """The vault in the ``output_warehouse``, with copies of the stored ``tables`` it lacked."""
-    vault = Vault(output_warehouse(data.spark, output_dir), RETAIL)
+    vault = Vault(output_warehouse(data.spark, output_dir), data.vault.model)
     present = vault.warehouse.snapshot().tables
     if missing := [table for table in tables if table.name not in present]:
         vault.import_tables(data.vault, missing)

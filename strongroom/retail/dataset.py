@@ -13,7 +13,7 @@ class RetailData(Dataset):
 
     @property
     def vault(self) -> VaultTables:
-        return VaultTables(RETAIL, self.read)
+        return VaultTables(RETAIL.as_stored(self.snapshot.marks), self.read)
 
     @property
     def staged(self) -> DataFrame:

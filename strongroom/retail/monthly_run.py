@@ -34,7 +34,7 @@ def run_warehouse(
     # The copy keeps all layers on one list while the sender goes on adding to theirs.
     deliveries = warehouse.publish(DELIVERIES, RetailData(spark, input_dir).deliveries)
     stage_files(warehouse, f"{input_dir}/{LANDING}", deliveries, listed_only=True)
-    vault = Vault(warehouse, RETAIL)
+    vault = Vault.open(warehouse, RETAIL)
     # A stream may have staged a delivery before it was listed, and so without its month.
     staged = stamp_months(warehouse.read(STAGED_LINES), deliveries)
     vault.load_deliveries(staged, deliveries, bad_keys)
@@ -61,7 +61,7 @@ def load_export(
     rows = stamp_period(read_csv(spark, csv_path, CSV_SCHEMA), month)
     rows = rows.withColumn("delivery_id", F.lit(delivery_id))
     staged = warehouse.publish(STAGED_LINES, rows, partitions=[delivery_id])
-    vault = Vault(warehouse, RETAIL)
+    vault = Vault.open(warehouse, RETAIL)
     vault.load(staged, load_ts, source, BadKeys.FAIL)
     refresh_mart(vault, strict=True)
     return read_mart(warehouse)

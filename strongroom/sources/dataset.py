@@ -11,11 +11,11 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._snapshot = Warehouse(spark, folder).snapshot()
+        self.snapshot = Warehouse(spark, folder).snapshot()
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns, or all that it has if it declares none."""
-        if table.name in self._snapshot.tables:
-            return self._snapshot.read(table).select(table.schema.names or "*")
+        if table.name in self.snapshot.tables:
+            return self.snapshot.read(table).select(table.schema.names or "*")
         reader = self.spark.read.schema(table.schema) if table.columns else self.spark.read
-        return reader.parquet(f"{self._snapshot.root}/{table.name}.parquet")
+        return reader.parquet(f"{self.snapshot.root}/{table.name}.parquet")

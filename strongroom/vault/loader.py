@@ -2,15 +2,17 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from enum import Enum
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.errors import LoadOrderError, NullKeyError
+from strongroom.errors import LoadOrderError, ModelError, NullKeyError
 from strongroom.functions.times import as_utc, micros
 from strongroom.model import VaultModel
 from strongroom.operators.keys import with_expected_link_hash, with_shard
@@ -56,6 +58,20 @@ class Vault:
         self.warehouse = warehouse
         self.model = model
 
+    @classmethod
+    def open(cls, warehouse: Warehouse, model: VaultModel) -> Self:
+        """The vault under the hash scheme that it is stored in, which a rekeying may have set."""
+        return cls(warehouse, model.as_stored(warehouse.snapshot().marks))
+
+    @contextmanager
+    def loading(self) -> Iterator[Transaction]:
+        """A transaction for adding rows. It is refused if they would be hashed unlike the rest."""
+        bits = self.model.hashing.bits
+        with self.warehouse.transaction() as tx:
+            if (stored := tx.marks.setdefault(self.model.hashing_mark, bits)) != bits:
+                raise ModelError(f"the vault has hashes of {stored} bits, not {bits}")
+            yield tx
+
     def tables(self) -> VaultTables:
         """All tables as of the latest commit. Later commits don't change what it reads."""
         return VaultTables(self.model, self.warehouse.snapshot().read)
@@ -99,6 +115,8 @@ class Vault:
     def import_tables(self, source: VaultTables, only: Sequence[Table] | None = None) -> None:
         """Replace all tables, or ``only`` some, by copies of an existing vault's."""
         model = self.model
+        if source.model.hashing != model.hashing:
+            raise ModelError("the source has another hash scheme; rekey it instead")
         copies = {table: source.read(table) for table in only or model.tables}
         if model.shard_by is not None and model.link_table in copies:
             # An edited link row may name another shard than deliveries of its hash go to.
@@ -121,6 +139,7 @@ class Vault:
             actions = [partial(tx.replace, table, rows) for table, rows in contents.items()]
             written = dict(zip(contents, run_together(tx.spark, actions), strict=True))
             tx.marks[REWRITTEN] = tx.version
+            tx.marks[self.model.hashing_mark] = self.model.hashing.bits
             if satellite in written:
                 times = written[satellite].selectExpr("unix_micros(s_load_dts) AS micros")
                 tx.marks.pop(latest_load_mark(self.model), None)
@@ -135,7 +154,7 @@ class Vault:
         self, rows: DataFrame, loads: DataFrame, bad_keys: BadKeys, per_commit: int
     ) -> None:
         while True:
-            with self.warehouse.transaction() as tx:
+            with self.loading() as tx:
                 pending = loads.join(tx.read(log_table(self.model)), "load_id", "left_anti")
                 batch = to_records(pending.orderBy("s_load_dts").limit(per_commit))
                 if batch:

@@ -56,7 +56,7 @@ def load_in_sender_order(vault: Vault, staged: DataFrame, deliveries: DataFrame)
     a null key column are skipped.
     """
     model = vault.model
-    with vault.warehouse.transaction() as tx:
+    with vault.loading() as tx:
         if tx.before.has_files(merged_table(model)):
             deliveries = deliveries.join(tx.read(merged_table(model)), "delivery_id", "left_anti")
             if deliveries.isEmpty():

@@ -37,14 +37,14 @@ def legacy_table(model: VaultModel) -> Table:
 
 def load_hubs(vault: Vault, rows: DataFrame, hubs: Sequence[Hub]) -> None:
     """Add unseen keys to these hubs. Each skips only the rows in which its own key has a null."""
-    with vault.warehouse.transaction() as tx:
+    with vault.loading() as tx:
         merge_hubs(tx, vault.model, rows, hubs)
         tx.marks[REWRITTEN] = tx.version
 
 
 def load_link(vault: Vault, rows: DataFrame) -> None:
     """Add unseen key combinations to the link, whether or not the hubs hold their keys."""
-    with vault.warehouse.transaction() as tx:
+    with vault.loading() as tx:
         intake = Intake.screen(vault.model, rows)
         combinations = key_combinations(intake.sound_rows, vault.model)
         merge = partial(merge_link, tx, vault.model, combinations, intake.shards)
@@ -54,7 +54,7 @@ def load_link(vault: Vault, rows: DataFrame) -> None:
 def load_satellite(vault: Vault, rows: DataFrame) -> None:
     """Version the satellite by the loads that are later than the last one it has seen."""
     mark = latest_load_mark(vault.model)
-    with vault.warehouse.transaction() as tx:
+    with vault.loading() as tx:
         if mark in tx.marks:
             rows = rows.where(f"unix_micros(s_load_dts) > {tx.marks[mark]}")
         intake = Intake.screen(vault.model, rows)

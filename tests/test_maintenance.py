@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strongroom import Vault, Warehouse
+from strongroom.errors import ModelError
+from strongroom.plans.checks import check_stored_hashes
 from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import LOCATION, PRODUCT, RETAIL, SNAPSHOT_TIMES
 from strongroom.sources.records import from_records
@@ -100,6 +102,16 @@ def test_a_rekeyed_vault_goes_on_loading_without_collisions(spark, vault, tmp_pa
     assert members == [("a", arrival(1)), ("a~b", arrival(2))]
 
 
+def test_a_rekeyed_warehouse_remembers_its_hash_scheme(spark, vault, tmp_path):
+    deliver(vault, [sale(1)])
+    target = rekey(vault.tables(), Warehouse(spark, str(tmp_path / "new"))).warehouse
+    with pytest.raises(ModelError, match="256 bits, not 128"):
+        deliver(Vault(target, RETAIL), [sale(2)])
+    deliver(Vault.open(target, RETAIL), [sale(2)])
+    assert target.read(RETAIL.link_table).count() == 1
+    assert check_stored_hashes(spark, target.root).isEmpty()
+
+
 def test_every_key_of_the_fact_table_is_in_its_dimension(spark, warehouse, awkward_dir):
     stored = RetailData(spark, awkward_dir).vault
     facts = export_star(stored, warehouse, F.count("*").alias("members"))
