@@ -5,28 +5,24 @@ of the nodes whatever the graph's shape, so even long chains take logarithmicall
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.session import rows_per_task
 from strongroom.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each ``node`` with a neighbour, and a node naming its ``component``.
 
-    The graph is contracted until its remaining edges are counted to fit into one task.
+    The graph is contracted until no edge is left, and the merges are then followed backwards.
     """
     edges, contractions = _distinct_edges(edges), []
-    while edges.count() > rows_per_task(edges.sparkSession):
+    while edges.count():
         merged = materialize(_contract(edges, seed=len(contractions)))
         contractions.append(merged)
         edges = _distinct_edges(relabel(relabel(edges, "a", merged), "b", merged))
 
-    labels = materialize(_label_remainder(edges))
+    labels = contractions.pop() if contractions else edges.toDF("node", "component")
     for merged in reversed(contractions):
         labels = materialize(relabel(merged, "component", labels))
     return labels
@@ -52,24 +48,3 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(
         F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component")
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors needn't have this package installed.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
-        for batch in batches:
-            node_type = batch.schema.field("a").type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if parent:
-            columns = [list(parent), [root(node) for node in parent]]
-            yield pa.record_batch([pa.array(c, node_type) for c in columns], ["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "component").schema)
