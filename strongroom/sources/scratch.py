@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from lost executors."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +18,23 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that unset; it is then given a temporary folder.
+    Only a session on a single machine may leave that unset. The path then lies in a temporary
+    folder that goes when the process ends, and the session's own settings stay as they are.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="strongroom-"))
-        shared = context.getCheckpointDir()
+        shared = Path(_temporary_folder().name).as_uri()
     return f"{shared.rstrip('/')}/strongroom/{context.applicationId}/{label}-{uuid4().hex}"
 
 
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="strongroom-", ignore_cleanup_errors=True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows once and read them back.
 
@@ -52,3 +59,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for path in made:
             FileSystem(spark, path).remove(path)
+
+
+def outcome_of(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a job's result, and remove all that the job materialized on its way there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, job())
