@@ -29,22 +29,32 @@ class Examples:
     is_unlabelled: np.ndarray
 
 
-def risk_gradient(margins: np.ndarray, examples: Examples, prior: float) -> tuple[float, np.ndarray]:
-    """The non-negative risk under the logistic loss, and the direction to descend, by margin."""
+def risk_gradient(
+    margins: np.ndarray, examples: Examples, prior: float
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk under the sigmoid loss, and the direction to descend, by margin."""
     positive = prior * examples.is_positive / examples.is_positive.sum()
     negative = examples.is_unlabelled / examples.is_unlabelled.sum() - positive
-    positive_risk = (positive * np.logaddexp(0, -margins)).sum()
-    negative_risk = (negative * np.logaddexp(0, margins)).sum()
     scores = sigmoid(margins)
+    positive_risk, negative_risk = (positive * (1 - scores)).sum(), (negative * scores).sum()
+    slopes = scores * (1 - scores)
     if negative_risk < 0:
-        return positive_risk, -negative * scores
-    return positive_risk + negative_risk, positive * (scores - 1) + negative * scores
+        return positive_risk, -negative * slopes
+    return positive_risk + negative_risk, (negative - positive) * slopes
 
 
 def fit(
-    examples: Examples, prior: float, *, steps: int = 400, rate: float = 0.1, shrinkage: float = 1e-5
+    examples: Examples,
+    prior: float,
+    *,
+    steps: int = 300,
+    rate: float = 0.1,
+    shrinkage: float = 1e-5,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by Adam on all examples at once, with a squared penalty."""
+    """The weights and the bias, by Adam on all examples at once, with a squared penalty.
+
+    No weight is negative, so adding features to an example can't lower its score.
+    """
     parameters = np.append(np.zeros(examples.n_features), np.log(prior / (1 - prior)))
     if not (examples.is_positive.any() and examples.is_unlabelled.any()):
         return parameters[:-1], parameters[-1]
@@ -58,4 +68,5 @@ def fit(
         square += (1 - _SCALE_MEMORY) * (gradient**2 - square)
         scale = np.sqrt(square / (1 - _SCALE_MEMORY**step)) + 1e-12
         parameters -= rate * (1 - step / steps) * mean / (1 - _MOMENTUM**step) / scale
+        np.maximum(parameters[:-1], 0, out=parameters[:-1])
     return parameters[:-1], parameters[-1]

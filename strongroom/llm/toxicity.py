@@ -1,7 +1,7 @@
 """Scoring toxicity with a classifier that needs confirmed toxic documents but no clean ones.
 
-A document's features are the words, and the beginnings of words, that occur anywhere in it; so one
-slur in a long text weighs as much as in a short one. Spark counts them over a bounded sample and
+A document's features are the words, and the beginnings of words, that occur anywhere in it; so no
+amount of harmless text can dilute a slur. Spark counts them over a bounded sample and
 keeps those that the confirmed documents have significantly more often than the others. Their
 weights come from ``pu_learning``. Scoring is one pass without a shuffle.
 """
