@@ -104,7 +104,7 @@ class KneserNeyModel:
         discounts = dict.fromkeys(tables, _FALLBACK_DISCOUNTS)
         rare = counts.groupBy("kind").agg(*(F.sum(F.col("rare")[i]) for i in range(4)))
         discounts |= {n: estimate_discounts(np.array(sums)) for n, *sums in rare.collect()}
-        unigrams = _unigram_probabilities(unigram_counts, vocabulary.unknown_types)
+        unigrams = _unigram_probabilities(unigram_counts)
         return KneserNeyModel(vocabulary, layout, counts.drop("rare"), discounts, unigrams)
 
     def perplexities(
@@ -118,7 +118,7 @@ class KneserNeyModel:
         """
         texts, waves = id_and_text(docs), min(waves, self.layout.shards)
         router = _Router(self.vocabulary, self.layout, self._lanes(texts, words_per_task), waves)
-        scorer = _Scorer(self.layout, self.discounts, self.unigrams, shuffle_partitions(docs.sparkSession))
+        scorer = _Scorer(self.layout, self.discounts, self.unigrams, self.vocabulary.unknown_types, shuffle_partitions(docs.sparkSession))
         sums = []
         for wave in range(waves):
             requests = texts.mapInArrow(partial(router.send_words, wave=wave), _PACKED)
@@ -155,13 +155,11 @@ class KneserNeyModel:
         return lanes
 
 
-def _unigram_probabilities(counts: np.ndarray, unknown_types: int) -> np.ndarray:
+def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
     taken = estimate_discounts(count_rare(counts))[np.minimum(counts, 3)]
     uniform = (np.arange(len(counts)) != BEGIN) / (len(counts) - 1)
     total = counts.sum()
-    probabilities = (counts - taken + taken.sum() * uniform) / total if total else uniform
-    probabilities[UNKNOWN] /= unknown_types + 1
-    return probabilities
+    return (counts - taken + taken.sum() * uniform) / total if total else uniform
 
 
 @dataclass(frozen=True)
@@ -198,6 +196,7 @@ class _Scorer:
     layout: NgramLayout
     discounts: dict[int, np.ndarray]
     unigrams: np.ndarray
+    unknown_types: int
     buckets: int
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +213,8 @@ class _Scorer:
                 doc_ids, *ngrams = unpack(block["records"], self.layout.order + 1)
                 keys, inverse = np.unique(self.layout.keys(ngrams), return_inverse=True)
                 costs = -np.log(self._probabilities(orders, self.layout.order, keys))
-                yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int)[inverse], ngrams[0])
+                costs = costs[inverse] + (ngrams[0] == UNKNOWN) * np.log1p(self.unknown_types)
+                yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int), ngrams[0])
 
     def _probabilities(self, orders: dict[int, _Order], order: int, keys: np.ndarray) -> np.ndarray:
         if order == 1:
