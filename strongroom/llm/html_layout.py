@@ -14,7 +14,8 @@ INDENT, COLUMN_GAP = "  ", 2
 MAX_COLUMN_WIDTH = 120
 # A table that alignment would make this many times longer is written cell by cell instead.
 MAX_TABLE_GROWTH = 100
-_MAX_COLUMN_SPAN = 1000
+# Bounds on spans that keep a hostile table cheap. They affect only where a cell's text stands.
+_MAX_COLUMN_SPAN, _COLUMNS_WITH_ROW_SPANS = 1000, 200
 
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
@@ -170,7 +171,8 @@ def _placed_cells(group: Box) -> list[list[_Cell]]:
             while taken_until.get(column, (0, 0))[0] > number:
                 column = taken_until[column][1]
             end = column + min(max(_integer(box, "colspan", 1), 1), _MAX_COLUMN_SPAN)
-            taken_until[column] = number + (_integer(box, "rowspan", 1) or len(boxes)), end
+            if column < _COLUMNS_WITH_ROW_SPANS:
+                taken_until[column] = number + (_integer(box, "rowspan", 1) or len(boxes)), end
             if lines := [line.expandtabs() for line in _lines_of(box.children, None)]:
                 cells.append(_Cell(lines, column, end, _alignment(box) or _alignment(row)))
             column = end

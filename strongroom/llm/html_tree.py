@@ -86,7 +86,7 @@ def parse(html: str) -> Box:
         builder.start(tag, attributes)
         if tag in PREFORMATTED and html.startswith("\n", at):
             at += 1
-        if tag in RAW_TEXT or tag == "plaintext":
+        if (tag in RAW_TEXT or tag == "plaintext") and builder.is_open(tag):
             end_tag = tag in RAW_TEXT and _RAW_ENDS[tag].search(html, at)
             raw = html[at : end_tag.start() if end_tag else None]
             builder.text(_decoded(raw) if tag == "textarea" else raw)
@@ -127,6 +127,9 @@ class _TreeBuilder:
         self._places: dict[str, list[int]] = defaultdict(list)
         self._boxes = [0]
 
+    def is_open(self, tag: str) -> bool:
+        return bool(self._places[tag])
+
     def text(self, text: str) -> None:
         top = self._stack[-1]
         if top.is_visible and text:
