@@ -1,91 +1,92 @@
 """Lloyd's k-means from a given grouping, so that the result is repeatable and no worse than it.
 
 Spark ML's k-means starts only from random centres and may return fewer clusters than were asked
-for. Here each iteration is one aggregation, and only the k centres leave the executors.
+for. Here points and centres are sparse tables that are joined on their axes, so there may be any
+number of axes. Only a few numbers for each centre leave the executors.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.sources.scratch import materialize
+
 # Iteration ends when at most this share of the points is nearer to another centre than their own.
 UNSETTLED_SHARE = 0.005
 # Squared distances up to this are noise from averaging equal points.
 NOISE = 1e-24
 
-type Centres = dict[int, list[float]]
-
 
-def kmeans(points: DataFrame, k: int) -> tuple[DataFrame, list[list[float]]]:
-    """Improve the grouping ``start`` (numbers below k) of the equally long arrays ``point``.
+def kmeans(cells: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Improve a grouping of points, given as rows ``point, label, axis, value`` without zeros.
 
-    Returns the rows with ``cluster_id`` and squared ``distance`` to their cluster's mean, and the
-    means by id. There are k clusters unless there are fewer distinct points. ``points`` is read in
-    every iteration, so materialize it.
+    Labels are numbers below k. Returns ``point, cluster_id, distance``, the last squared and to
+    the cluster's mean, and the means as ``cluster_id, axis, mean``. There are k clusters unless
+    there are fewer distinct points.
     """
-    grouping = start = points.selectExpr("*", "start AS label", "false AS has_moved")
-    centres, _ = _means(grouping)
-    while centres:
-        filled = _filled(points, centres, k)
-        next_centres, moved_share = _means(_regrouped(grouping, filled, k))
-        if filled == centres and moved_share <= UNSETTLED_SHARE:
+    cells = materialize(cells.select("point", "label", "axis", "value"))
+    while True:
+        means = materialize(_means(cells))
+        extents = _extents(means)
+        labels = sorted(extents)
+        points = _measured(cells, means, extents, k)
+        centres = means
+        for label in sorted(set(range(k)) - set(labels)):
+            gaps = points.select("point", F.array_min("distances").alias("gap"))
+            farthest = gaps.orderBy(F.desc("gap"), "point").first()
+            if farthest is None or farthest.gap <= NOISE:
+                break
+            seed = cells.where(F.col("point") == farthest.point)
+            centres = centres.union(seed.select(F.lit(label), "axis", "value"))
+            points = _measured(cells, centres, _extents(centres), k)
+
+        has_moved = F.expr("distances[label] > array_min(distances)")
+        moved_share = points.agg(F.avg(has_moved.cast("int"))).first()[0] or 0
+        if centres is means and moved_share <= UNSETTLED_SHARE:
             break
-        # New labels don't depend on the old ones, so the plan needn't grow with the iterations.
-        grouping, centres = _regrouped(start, filled, k), next_centres
+        nearest = "int(array_position(distances, array_min(distances)) - 1) AS label"
+        cells = points.selectExpr("point", nearest, "inline(cells)")
 
-    labels = sorted(centres)
     position = F.array_position(F.lit(labels).cast("array<int>"), F.col("label"))
-    clustered = grouping.select(
-        *points.columns,
-        (position - 1).cast("int").alias("cluster_id"),
-        F.get(_distances(centres, k), "label").alias("distance"),
+    cluster_id = (position - 1).cast("int").alias("cluster_id")
+    return (
+        points.select("point", cluster_id, F.expr("distances[label] AS distance")),
+        means.select(cluster_id, "axis", "mean"),
     )
-    return clustered, [centres[label] for label in labels]
 
 
-def _distances(centres: Centres, k: int) -> Column:
-    """The point's squared distance to each label's centre; null for a label without one."""
+def _means(cells: DataFrame) -> DataFrame:
+    sizes = cells.groupBy("label").agg(F.count_distinct("point").alias("size"))
+    totals = cells.groupBy("label", "axis").agg(F.sum("value").alias("total"))
+    return totals.join(sizes, "label").selectExpr("label", "axis", "total / size AS mean")
 
-    def distance(centre: list[float] | None) -> str:
-        if centre is None:
-            return "CAST(NULL AS DOUBLE)"
-        literal = f"array({', '.join(f'{value!r}D' for value in centre)})"
-        squares = f"zip_with(point, {literal}, (x, c) -> (x - c) * (x - c))"
-        return f"aggregate({squares}, 0D, (sum, square) -> sum + square)"
 
-    return F.expr(f"array({', '.join(distance(centres.get(label)) for label in range(k))})")
+def _extents(centres: DataFrame) -> dict[int, tuple[int, float]]:
+    """Each centre's number of axes and squared length."""
+    extents = centres.groupBy("label").agg(F.count("*"), F.expr("sum(mean * mean)"))
+    return {label: (axes, length) for label, axes, length in extents.collect()}
 
 
-def _regrouped(grouping: DataFrame, centres: Centres, k: int) -> DataFrame:
-    """Give each point the ``label`` of its nearest centre, and note whether it ``has_moved``."""
-    return grouping.withColumn("distances", _distances(centres, k)).withColumns(
-        {
-            "label": F.expr("CAST(array_position(distances, array_min(distances)) - 1 AS INT)"),
-            "has_moved": F.expr("distances[label] > array_min(distances)"),
-        }
-    )
+def _measured(
+    cells: DataFrame, centres: DataFrame, extents: dict[int, tuple[int, float]], k: int
+) -> DataFrame:
+    """Each point with its label, ``cells`` and ``distances`` by label; null without a centre."""
 
+    def distance(label: int) -> str:
+        if label not in extents:
+            return "CAST(NULL AS DOUBLE)"
+        (axes, length), mean = extents[label], f"mean_{label}"
+        rest = f"greatest({length!r}D - sum(pow(nvl({mean}, 0), 2)), 0)"
+        elsewhere = f"if(count({mean}) = {axes}, 0, {rest})"
+        return f"sum(pow(value - nvl({mean}, 0), 2)) + {elsewhere}"
 
-def _means(grouping: DataFrame) -> tuple[Centres, float]:
-    """The mean point of each label, and the share of the points that have moved."""
-    cells = (
-        grouping.selectExpr("label", "has_moved", "posexplode(point) AS (axis, value)")
-        .groupBy("label", "axis")
-        .agg(*map(F.expr, ["avg(value) AS mean", "count_if(has_moved) AS moved", "count(*) AS n"]))
-        .collect()
+    by_axis = centres.groupBy("axis").agg(
+        *(F.expr(f"max(if(label = {label}, mean, NULL)) AS mean_{label}") for label in range(k))
+    )
+    return materialize(
+        cells.join(by_axis, "axis", "left")
+        .groupBy("point", "label")
+        .agg(
+            F.expr("collect_list(struct(axis, value)) AS cells"),
+            F.expr(f"array({', '.join(map(distance, range(k)))}) AS distances"),
+        )
     )
-    centres: Centres = {}
-    for cell in sorted(cells):
-        centres.setdefault(cell.label, []).append(cell.mean)
-    return centres, sum(cell.moved for cell in cells) / max(sum(cell.n for cell in cells), 1)
-
-
-def _filled(points: DataFrame, centres: Centres, k: int) -> Centres:
-    """Give each label without a centre the point that is farthest from all centres."""
-    centres = dict(centres)
-    for label in sorted(set(range(k)) - set(centres)):
-        gaps = points.select(F.array_min(_distances(centres, k)).alias("gap"), "point")
-        farthest = gaps.orderBy(F.desc("gap"), "point").first()
-        if farthest.gap <= NOISE:
-            break
-        centres[label] = farthest.point
-    return centres

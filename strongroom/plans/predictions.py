@@ -38,7 +38,7 @@ def location_mix_clusters(
     """
     with output_warehouse(spark, output_dir).transaction() as tx:
         stores, mixes = cluster_stores(RetailData(spark, data_dir).vault, clusters)
-        tx.replace(CLUSTER_MIXES, mixes.coalesce(1))
+        tx.replace(CLUSTER_MIXES, mixes)
         return readable(tx.replace(STORE_TYPES, stores))
 
 

@@ -1,24 +1,21 @@
 """Clustering stores by what they sell."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from strongroom.functions.measures import sums, total
+from strongroom.functions.measures import TOTAL, sums, total
 from strongroom.operators.kmeans import kmeans
+from strongroom.operators.ranking import first_per_key
 from strongroom.retail.model import MART_LAYER, PRODUCT, csv_fields
-from strongroom.sources.records import from_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.vault.tables import VaultTables
 
-# Each category is an axis of the centres, which every task is sent.
-MAX_CATEGORIES = 10_000
-
 CLUSTER_MIXES = Table(
     MART_LAYER,
     "cluster_mixes",
-    "The mean sales mix of each type of store",
+    "The mean sales mix of each type of store, without the categories that it doesn't sell",
     (
         column("cluster_id", IntegerType(), "The type of store"),
         *csv_fields("category"),
@@ -33,40 +30,28 @@ def cluster_stores(vault: VaultTables, k: int) -> tuple[DataFrame, DataFrame]:
     Returns the locations with their cluster, and the rows of ``CLUSTER_MIXES``. The search starts
     from grouping by largest category, with the commonest k - 1 apart and the rest pooled.
     """
-    names = vault.hub(PRODUCT).select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"a sales mix can have at most {MAX_CATEGORIES} categories")
-    categories = sorted(row.category for row in names)
-
-    mixes = materialize(_mixes(vault, categories))
-    commonest = mixes.groupBy("largest").count().orderBy(F.desc("count"), "largest").take(k - 1)
-    start = F.array_position(F.lit([row.largest for row in commonest]), F.col("largest"))
-    stores, centres = kmeans(mixes.withColumn("start", start.cast("int")), k)
-    means = (
-        {"cluster_id": cluster_id, "category": category, "share": share}
-        for cluster_id, centre in enumerate(centres)
-        for category, share in zip(categories, centre, strict=True)
-    )
+    mixes = materialize(_mixes(vault))
+    stores = materialize(first_per_key(mixes, ["point"], F.desc("category_sales"), "axis"))
+    commonest = stores.groupBy("axis").count().orderBy(F.desc("count"), "axis").take(k - 1)
+    apart = F.lit([row.axis for row in commonest]).cast("array<string>")
+    label = F.array_position(apart, F.col("axis")).cast("int")
+    start = stores.select("point", label.alias("label"))
+    clusters, means = kmeans(mixes.join(start, "point"), k)
+    typed = stores.join(clusters, "point")
     return (
-        stores.select("hk_location", "sales", "cluster_id", "distance"),
-        from_records(mixes.sparkSession, means, CLUSTER_MIXES.schema),
+        typed.selectExpr("point AS hk_location", "sales", "cluster_id", "distance"),
+        means.toDF(*CLUSTER_MIXES.schema.names),
     )
 
 
-def _mixes(vault: VaultTables, categories: list[str]) -> DataFrame:
+def _mixes(vault: VaultTables) -> DataFrame:
+    """Each location as a ``point``, with its share of sales as the ``value`` on each category."""
     links = vault.link_totals(*sums("sales"), where="sales > 0")
-    # Whole numbers are exact as doubles, so equal mixes become equal points.
-    share = "double(coalesce(by_category[name], 0) * 10000) / double(sales * 10000)"
     return (
         vault.resolve(links, PRODUCT, how="inner")
-        .groupBy("hk_location", "category")
-        .agg(total("sales").alias("sales"))
-        .groupBy("hk_location")
-        .agg(
-            total("sales").alias("sales"),
-            F.expr("map_from_entries(collect_list(struct(category, sales))) AS by_category"),
-        )
-        .withColumn("names", F.lit(categories).cast("array<string>"))
-        .selectExpr("hk_location", "sales", f"transform(names, name -> {share}) AS point")
-        .withColumn("largest", F.expr("array_position(point, array_max(point))"))
+        .groupBy(F.col("hk_location").alias("point"), F.col("category").alias("axis"))
+        .agg(total("sales").alias("category_sales"))
+        .withColumn("sales", F.sum("category_sales").over(Window.partitionBy("point")).cast(TOTAL))
+        # Whole numbers are exact as doubles, so equal mixes become equal points.
+        .withColumn("value", F.expr("double(category_sales * 10000) / double(sales * 10000)"))
     )

@@ -105,7 +105,7 @@ def test_overlapping_pairs(spark, rng):
     ]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, tiny_tasks, rng):
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, rng):
     chain = rng.sample(range(100), 100)
     edges = [
         *zip(chain, chain[1:], strict=False),
@@ -140,12 +140,14 @@ def test_no_similar_pair_is_missed(spark, rng, limit):
 
 @pytest.mark.parametrize(("distinct", "clusters"), [(0, 0), (2, 2), (60, 4)])
 def test_kmeans_fills_its_clusters_and_settles(spark, rng, distinct, clusters):
-    points = [([rng.random(), rng.random()], 0) for _ in range(distinct)] * 3
-    rows, centres = kmeans(spark.createDataFrame(points, "point array<double>, start int"), 4)
-    rows = rows.collect()
-    assert {row.cluster_id for row in rows} == set(range(clusters))
-    for row in rows:
-        own = np.mean([other.point for other in rows if other.cluster_id == row.cluster_id], axis=0)
-        assert centres[row.cluster_id] == pytest.approx(own)
-        nearest = min(((np.array(centres) - row.point) ** 2).sum(axis=1))
-        assert row.distance == pytest.approx(nearest)
+    points = np.array([[rng.random(), rng.random() * (n % 2)] for n in range(distinct)] * 3)
+    cells = [(n, 0, axis, float(value)) for (n, axis), value in np.ndenumerate(points) if value]
+    table = spark.createDataFrame(cells, "point long, label int, axis long, value double")
+    rows, means = map(tuples, kmeans(table, 4))
+    labels, centres = np.array([label for _, label, _ in rows]), np.zeros((clusters, 2))
+    for label, axis, mean in means:
+        centres[label, axis] = mean
+    assert set(labels) == set(range(clusters))
+    for point, label, distance in rows:
+        assert centres[label] == pytest.approx(points[labels == label].mean(axis=0))
+        assert distance == pytest.approx(min(((centres - points[point]) ** 2).sum(axis=1)))

@@ -16,7 +16,8 @@ from strongroom.retail.learning.imputation import impute_profit
 from strongroom.retail.learning.loss_risk import OFFER, loss_risk
 from strongroom.retail.learning.prediction import latest_period
 from strongroom.retail.model import CALENDAR, RETAIL
-from tests.support import assert_same_rows, data_dir, sql_result
+from tests.sales import deliver, sale
+from tests.support import assert_same_rows, data_dir, sql_result, tuples
 
 LATEST = "(SELECT max(report_period) FROM hub_calendar)"
 ANSWERS = {
@@ -163,3 +164,9 @@ def test_store_clusters_are_settled_and_beat_grouping_by_largest_category(spark,
 
 def test_there_are_no_store_clusters_without_sales(spark, empty_dir):
     assert jobs.location_mix_clusters(spark, empty_dir).isEmpty()
+
+
+def test_stores_cluster_over_any_number_of_categories(spark, vault):
+    deliver(vault, [sale(city=f"store {n % 6 // 2}", category=f"kind {n}") for n in range(10_001)])
+    found = jobs.location_mix_clusters(spark, vault.warehouse.root)
+    assert tuples(found, "cluster_id", "distance") == [(0, 0), (1, 0), (2, 0)]
