@@ -25,7 +25,7 @@ def compact(warehouse: Warehouse, min_writes: int = 2) -> list[str]:
 
 
 def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The folders of writes that were wholly replaced or never committed.
+    """The folders of writes, or of single partitions in them, that no commit uses any more.
 
     The library leaves removing them to the operator, who knows when no reader of an older commit
     and no writer is running.
@@ -34,6 +34,12 @@ def unused_folders(warehouse: Warehouse) -> list[str]:
     unused = []
     for table in snapshot.declarations():
         location = snapshot.location(table)
-        used = {folder.partition("/")[0] for folder in snapshot.tables[table.name].folders}
-        unused += [f"{location}/{n}" for n in warehouse.files.names(location) if n not in used]
+        used = snapshot.tables[table.name].folders
+        used_writes = {folder.partition("/")[0] for folder in used}
+        for write in warehouse.files.names(location):
+            folders = [write]
+            if table.partition_by and write in used_writes:
+                partitions = warehouse.files.names(f"{location}/{write}")
+                folders = [f"{write}/{name}" for name in partitions]
+            unused += [f"{location}/{folder}" for folder in folders if folder not in used]
     return unused

@@ -141,5 +141,6 @@ def test_compaction_merges_scattered_partitions_and_keeps_the_rows(warehouse, nu
 
     unused = set(map(Path, unused_folders(warehouse)))
     in_use = files_of(warehouse.read(PARTED)) + files_of(warehouse.read(PLAIN))
-    assert len(unused) == 3
+    assert len(unused) == 5
+    assert sum(path.name.startswith("part=") for path in unused) == 2
     assert all(unused.isdisjoint(path.parents) for path in in_use)
