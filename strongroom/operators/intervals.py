@@ -19,21 +19,47 @@ def at_snapshots(rows: DataFrame, snapshots: DataFrame, start: str, end: str = "
     Snapshots without an ``as_of`` match nothing.
     """
     end = f"CAST({end} AS TIMESTAMP)"
-    covered = f"{start} <= as_of AND coalesce(as_of < {end}, true)"
     timed = snapshots.where("as_of IS NOT NULL").selectExpr(
         "snapshot_id", "as_of", "unix_micros(as_of) AS _micros"
     )
-    few = timed.select("snapshot_id", "_micros").take(MAX_INLINE_SNAPSHOTS + 1)
-    if len(few) > MAX_INLINE_SNAPSHOTS:
-        return _join_by_bucket(rows, timed, start, end).where(covered)
+    few = sorted(timed.select("_micros", "snapshot_id").take(MAX_INLINE_SNAPSHOTS + 1))
+    are_many = len(few) > MAX_INLINE_SNAPSHOTS
+    times = [micros for micros, _ in few]
+    bounds = timed.agg(F.min("_micros"), F.max("_micros")).first() if are_many else times or [0]
+    first, last = bounds[0], bounds[-1]
 
-    literals = ", ".join(f"({key}L, timestamp_micros({micros}L))" for key, micros in few)
+    # This reaches the scan, which can then skip whole files.
+    rows = rows.where(f"{start} <= {_time(last)} AND ({end} IS NULL OR {end} > {_time(first)})")
+    if are_many:
+        covered = f"{start} <= as_of AND coalesce(as_of < {end}, true)"
+        return _join_by_bucket(rows, timed, start, end, first, last).where(covered)
+
+    literals = ", ".join(f"({key}L, {_time(micros)})" for micros, key in few)
     listed = f"CAST(array({literals}) AS ARRAY<STRUCT<snapshot_id: BIGINT, as_of: TIMESTAMP>>)"
-    return rows.selectExpr("*", f"inline({listed})").where(covered)
+    placed = rows.selectExpr(
+        "*", f"{_count_before(start, times)} AS _low", f"{_count_before(end, times)} AS _high"
+    ).where("_high > _low")
+    own = f"inline(slice({listed}, _low + 1, greatest(_high - _low, 0)))"
+    return placed.selectExpr("*", own).drop("_low", "_high")
+
+
+def _time(micros: int) -> str:
+    return f"timestamp_micros({micros}L)"
+
+
+def _count_before(instant: str, times: Sequence[int], offset: int = 0) -> str:
+    """A binary search in SQL: how many of the sorted times precede the instant; all, if null."""
+    if not times:
+        return str(offset)
+    middle = len(times) // 2
+    lower = _count_before(instant, times[:middle], offset)
+    upper = _count_before(instant, times[middle + 1 :], offset + middle + 1)
+    return f"if({instant} <= {_time(times[middle])}, {lower}, {upper})"
 
 
-def _join_by_bucket(rows: DataFrame, timed: DataFrame, start: str, end: str) -> DataFrame:
-    first, last = timed.agg(F.min("_micros"), F.max("_micros")).first()
+def _join_by_bucket(
+    rows: DataFrame, timed: DataFrame, start: str, end: str, first: int, last: int
+) -> DataFrame:
     width = (last - first) // TIME_BUCKETS + 1
 
     def bucket(micros: str) -> str:
