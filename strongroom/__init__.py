@@ -1,6 +1,6 @@
 """Strongroom: Data Vault 2.0 warehouses on PySpark, from delivered files to BI marts."""
 
-from strongroom.model import Hub, Link, Satellite, VaultModel
+from strongroom.model import Hub, HubSatellite, Link, Satellite, VaultModel
 from strongroom.session import configure
 from strongroom.sources.dataset import Dataset
 from strongroom.sources.table import Table, column
@@ -12,6 +12,7 @@ __all__ = [
     "BadKeys",
     "Dataset",
     "Hub",
+    "HubSatellite",
     "Link",
     "Satellite",
     "Table",

@@ -1,6 +1,7 @@
 """The command line: loading, querying and maintaining a retail warehouse."""
 
 import argparse
+import csv
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.errors import StrongroomError
+from strongroom.functions.display import readable
 from strongroom.functions.measures import PROFIT_MEASURES, sums
 from strongroom.plans.catalog import Job, all_jobs
-from strongroom.retail.dataset import RetailData
+from strongroom.retail.dataset import BusinessKey, RetailData
+from strongroom.retail.imports import trace_imports
 from strongroom.retail.mart import refresh_mart
 from strongroom.retail.model import DEFAULT_SOURCE, RETAIL
 from strongroom.retail.monthly_run import LANDING, load_export, run_warehouse
 from strongroom.sources.housekeeping import compact, unused_folders
-from strongroom.sources.views import publish_views, register_views
+from strongroom.sources.views import publish_views, register_views, renew_views
 from strongroom.sources.warehouse import Warehouse
 from strongroom.streaming.csv_staging import stream_files
 from strongroom.vault.loader import BadKeys, Vault
 from strongroom.vault.maintenance import archive_closed
+from strongroom.vault.rekeying import rekey_in_place
 from strongroom.vault.rollback import roll_back
 
 SHOWN_ROWS = 40
@@ -51,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take one month's CSV export through staging, vault and mart."""
     load_ts = args.load_ts or datetime.now(UTC)
-    return _by_month(load_export(spark, args.csv, args.warehouse, args.month, load_ts, args.source))
+    export = args.csv, args.warehouse, args.month, load_ts, args.source
+    return _by_month(load_export(spark, *export, args.lenient))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,19 +100,33 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
     """Undo all loads after an instant, and rebuild the mart."""
     vault = _vault(spark, args)
-    roll_back(vault, args.to)
+    roll_back(vault, args.to, args.for_good)
     refresh_mart(vault)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move satellite rows that closed before an instant to the archive."""
-    archive_closed(_vault(spark, args), args.before)
+    vault = _vault(spark, args)
+    archive_closed(vault, args.before)
+    renew_views(vault.warehouse)
+
+
+def _rekey(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the vault to SHA-256 keys, which later loads follow."""
+    refresh_mart(rekey_in_place(_vault(spark, args)))
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the figures of some keys' links after each delivery, and which one they stem from."""
+    data = RetailData(spark, args.warehouse)
+    return readable(trace_imports(data, data.requests(args.keys)))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge small files, and print the folders that no table uses any more."""
     warehouse = Warehouse(spark, args.warehouse)
     compact(warehouse)
+    renew_views(warehouse)
     print(*unused_folders(warehouse), sep="\n")
 
 
@@ -129,17 +148,24 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    """Add an option whose type is that of its default."""
-    by_type = {
+def _key(text: str) -> BusinessKey:
+    return next(csv.reader([text]))
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+    """Add an option for a parameter with this type annotation."""
+    month = {"type": _month, "metavar": "YYYY-MM"}
+    by_kind = {
         bool: {"action": "store_true"},
         int: {"type": int},
-        date: {"type": _month, "metavar": "YYYY-MM"},
+        date: month,
         datetime: INSTANT,
         BadKeys: {"type": BadKeys, "metavar": "|".join(policy.value for policy in BadKeys)},
+        Sequence[date]: {"nargs": "+", **month},
+        Sequence[datetime]: {"nargs": "+", **INSTANT},
+        Sequence[BusinessKey]: {"nargs": "+", "type": _key, "metavar": "HUB,VALUE,..."},
     }
-    flag = "--" + name.replace("_", "-")
-    parser.add_argument(flag, default=default, **by_type.get(type(default), {}))
+    parser.add_argument("--" + name.replace("_", "-"), default=default, **by_kind.get(kind, {}))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,15 +186,21 @@ def _parser() -> argparse.ArgumentParser:
     load_csv.add_argument("--month", type=_month, required=True, metavar="YYYY-MM")
     load_csv.add_argument("--source", default=DEFAULT_SOURCE, help="the sending system")
     load_csv.add_argument("--load-ts", help="the time to stamp; now by default", **INSTANT)
-    _add_option(add("run", _run, "input", "warehouse"), "bad_keys", BadKeys.REJECT_DELIVERY)
+    load_csv.add_argument("--lenient", action="store_true", help="quarantine bad lines and go on")
+    run = add("run", _run, "input", "warehouse")
+    _add_option(run, "bad_keys", BadKeys, BadKeys.REJECT_DELIVERY)
     add("import-vault", _import_vault, "input", "warehouse")
     add("stream-csv", _stream_csv, "input", "warehouse").add_argument(
         "--every", help="keep running and look for files at this interval, such as '5 minutes'"
     )
     add("sql", _sql, "warehouse", "query").add_argument(
-        "--publish", action="store_true", help="first enter the tables in the catalog, by layer"
+        "--publish", action="store_true", help="keep the tables in the catalog from now on"
     )
-    add("roll-back", _roll_back, "warehouse").add_argument("--to", required=True, **INSTANT)
+    _add_option(add("trace", _trace, "warehouse"), "keys", Sequence[BusinessKey], ())
+    undo = add("roll-back", _roll_back, "warehouse")
+    undo.add_argument("--to", required=True, **INSTANT)
+    undo.add_argument("--for-good", action="store_true", help="never load those deliveries again")
+    add("rekey", _rekey, "warehouse")
     add("archive", _archive, "warehouse").add_argument("--before", required=True, **INSTANT)
     add("compact", _compact, "warehouse")
 
@@ -180,5 +212,5 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("data_dir")
         options.set_defaults(job=job)
         for parameter in _options_of(job):
-            _add_option(options, parameter.name, parameter.default)
+            _add_option(options, parameter.name, parameter.annotation, parameter.default)
     return parser

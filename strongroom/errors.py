@@ -9,6 +9,10 @@ class ModelError(StrongroomError):
     """A model contradicts itself or doesn't fit its source."""
 
 
+class MissingTableError(StrongroomError):
+    """A job's input folder lacks a table that it reads."""
+
+
 class NullKeyError(StrongroomError):
     """A strict load met a null in a key column."""
 

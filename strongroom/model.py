@@ -1,4 +1,4 @@
-"""The declaration of a vault: hubs, the link between them and its multi-active satellite."""
+"""The declaration of a vault: hubs, the link between them, and the satellites of both."""
 
 from collections import Counter
 from collections.abc import Mapping
@@ -27,6 +27,12 @@ LOAD_FIELDS = (
     column("s_load_source", StringType(), "The system that the row came from"),
 )
 LOAD_COLUMNS = [field.name for field in LOAD_FIELDS]
+VERSION_FIELDS = (
+    column("hash_diff", BinaryType(), "Hash of the payload"),
+    column("valid_from", TimestampType(), "Start of validity"),
+    column("valid_to", TimestampType(), "Exclusive end of validity; year 9999 while open"),
+    column("is_active", BooleanType(), "Whether the row is current"),
+)
 SHARD_FIELD = column("shard", StringType(), "Hex hash of the sharding hub; null if not known")
 # What a load adds to its source's rows, and keeps beside them in quarantine.
 RESERVED_COLUMNS = {*LOAD_COLUMNS, "load_id", "reason", "shard"}
@@ -76,6 +82,25 @@ class Satellite:
     payload: tuple[StructField, ...]
 
 
+@dataclass(frozen=True)
+class HubSatellite:
+    """A hub's versioned attributes. A version is one row."""
+
+    name: str
+    description: str
+    hub: Hub
+    attributes: tuple[StructField, ...]
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.attributes]
+
+    @property
+    def table(self) -> Table:
+        columns = (self.hub.hash_field, *self.attributes, *VERSION_FIELDS, *LOAD_FIELDS)
+        return Table(VAULT_LAYER, f"sat_{self.name}", self.description, columns)
+
+
 @dataclass(frozen=True)
 class VaultModel:
     """What one source contributes to a vault. Models in the same warehouse may share hubs.
@@ -89,12 +114,16 @@ class VaultModel:
     satellite: Satellite
     hashing: HashScheme = MD5
     shard_by: Hub | None = None
+    hub_satellites: tuple[HubSatellite, ...] = ()
 
     def __post_init__(self) -> None:
         if not (self.hubs and self.payload and all(hub.key for hub in self.hubs)):
             raise ModelError("a model needs hubs, key columns in each hub and a payload")
         if self.shard_by is not None and self.shard_by not in self.hubs:
             raise ModelError(f"the link has no hub {self.shard_by.name} to be sharded by")
+        for satellite in self.hub_satellites:
+            if satellite.hub not in self.hubs or not satellite.attributes:
+                raise ModelError(f"{satellite.name} needs attributes and one of the link's hubs")
         names = Counter([*self.key_columns, *self.hub_hashes, *self.satellite_table.schema.names])
         if repeated := sorted(name for name, uses in names.items() if uses > 1):
             raise ModelError(f"columns declared more than once: {', '.join(repeated)}")
@@ -168,14 +197,17 @@ class VaultModel:
             self.satellite.description,
             column("sub_id", IntegerType(), "Position of the member within its version"),
             *self.satellite.payload,
-            column("hash_diff", BinaryType(), "Hash of the payload"),
-            column("valid_from", TimestampType(), "Start of validity"),
-            column("valid_to", TimestampType(), "Exclusive end of validity; year 9999 while open"),
-            column("is_active", BooleanType(), "Whether the member is current"),
+            *VERSION_FIELDS,
         )
 
+    @property
+    def archive_table(self) -> Table:
+        live = self.satellite_table
+        return replace(live, name=f"{live.name}_archive", description="Long-closed members")
+
     @property
     def tables(self) -> list[Table]:
+        """The tables that every load writes."""
         return [*(hub.table for hub in self.hubs), self.link_table, self.satellite_table]
 
     def _table_by_link(self, name: str, description: str, *own: StructField) -> Table:

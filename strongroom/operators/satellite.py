@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hash_diff, set_fingerprint
+from strongroom.functions.measures import sums
 from strongroom.functions.times import END_OF_TIME
 from strongroom.model import LOAD_COLUMNS, VaultModel
 from strongroom.operators.keys import keyed_rows, link_tag, with_shard
@@ -99,23 +100,26 @@ def changed_versions(members: DataFrame, stored: DataFrame, link_hash: str) -> D
     """The delivered versions whose set of ``(sub_id, hash_diff)`` differs from the one before.
 
     ``members`` may hold any number of loads. The version before a link's first load is its active
-    members in ``stored``. Each row has the link hash and ``s_load_dts``, and:
+    members in ``stored``, of which only those of delivered links are looked at. Each row has the
+    link hash, ``s_load_dts`` and ``shard``, and:
 
     - ``members`` and ``sub_ids``: the size and span of the version;
     - ``closed_at``: the load that replaces it in turn, if any;
     - ``members_closed``: the size of the version that it replaces;
-    - ``stored_sub_ids``: the span of that version, if it is the stored one.
+    - ``stored_sub_ids`` and ``stored_shards``: where that version lies, if it is the stored one.
     """
     fingerprint = set_fingerprint(["sub_id", "hash_diff"]).alias("fingerprint")
-    delivered = members.groupBy(link_hash, "s_load_dts").agg(
+    delivered = members.groupBy(link_hash, "s_load_dts", "shard").agg(
         fingerprint, sub_id_span(), F.expr("count(*) AS members")
     )
+    is_placed = "shard IS NOT NULL" if "shard" in stored.columns else "false"
     active = (
         current_members(stored)
+        .join(members.select(link_hash).distinct(), link_hash, "left_semi")
         .groupBy(link_hash, "sub_id", "hash_diff")
-        .count()
+        .agg(F.expr("count(*) AS count"), F.expr(f"count_if({is_placed}) AS placed"))
         .groupBy(link_hash)
-        .agg(fingerprint, sub_id_span(), F.expr("sum(count) AS members"))
+        .agg(fingerprint, sub_id_span(), F.expr("sum(count) AS members"), *sums("placed"))
     )
     in_time = f"OVER (PARTITION BY {link_hash} ORDER BY s_load_dts NULLS FIRST)"
     return (
@@ -125,27 +129,40 @@ def changed_versions(members: DataFrame, stored: DataFrame, link_hash: str) -> D
         .selectExpr(
             link_hash,
             "s_load_dts",
+            "shard",
             "members",
             "sub_ids",
             f"lead(s_load_dts) {in_time} AS closed_at",
             f"lag(members, 1, 0) {in_time} AS members_closed",
             f"lag(if(s_load_dts IS NULL, sub_ids, NULL)) {in_time} AS stored_sub_ids",
+            f"lag(placed) {in_time} AS placed",
         )
         .where("s_load_dts IS NOT NULL")
+        # A stored member lies in its link's shard or in the null one.
+        .withColumn(
+            "stored_shards",
+            F.expr("array(if(placed > 0, shard, NULL), if(placed < members_closed, NULL, shard))"),
+        )
+        .drop("placed")
     )
 
 
 def apply_versions(
     members: DataFrame, stored: DataFrame, versions: DataFrame, link_hash: str
 ) -> DataFrame:
-    """The satellite after ``changed_versions``: replaced members closed, and new ones added."""
+    """The satellite after ``changed_versions``: replaced members closed, and new ones added.
+
+    A changed link's rows move out of the null shard, so that its next change needn't touch that.
+    """
     opened = versions.select(link_hash, "s_load_dts", "closed_at", "sub_ids")
     added = open_members(join_members(members, opened, [link_hash, "s_load_dts"]), "closed_at")
     replaced = versions.where("stored_sub_ids IS NOT NULL").selectExpr(
-        link_hash, "s_load_dts AS closed_at", "stored_sub_ids AS sub_ids"
+        link_hash, "s_load_dts AS closed_at", "stored_sub_ids AS sub_ids", "shard AS home"
     )
     kept = join_members(stored, replaced, [link_hash], "left")
     kept = close_members(kept, "if(is_active, closed_at, NULL)")
+    if "shard" in stored.columns:
+        kept = kept.withColumn("shard", F.coalesce("shard", "home"))
     return kept.select(stored.columns).unionByName(added.select(stored.columns))
 
 

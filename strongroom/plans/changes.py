@@ -35,7 +35,7 @@ def delivery_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     month that the delivery leaves out.
     """
     data = RetailData(spark, data_dir)
-    return deliveries.change_summary(data.staged, data.deliveries, RETAIL)
+    return deliveries.change_summary(data.staged, data.deliveries, data.vault.model)
 
 
 def member_change_feed(
@@ -49,7 +49,7 @@ def member_change_feed(
     data = RetailData(spark, data_dir)
     ids = partition_values(data.staged, "delivery_id")
     with output_warehouse(spark, output_dir).transaction() as tx:
-        feed = deliveries.change_feed(data.staged, data.deliveries, RETAIL)
+        feed = deliveries.change_feed(data.staged, data.deliveries, data.vault.model)
         return readable(tx.replace(CHANGE_FEED, arranged(feed, "delivery_id", partitions=ids)))
 
 
@@ -72,7 +72,7 @@ def link_effectivity(
     """
     data = RetailData(spark, data_dir)
     with output_warehouse(spark, output_dir).transaction() as tx:
-        intervals = deliveries.link_effectivity(data.staged, data.deliveries, RETAIL)
+        intervals = deliveries.link_effectivity(data.staged, data.deliveries, data.vault.model)
         return readable(tx.replace(LINK_STATUS, intervals))
 
 

@@ -41,7 +41,8 @@ def approx_hot_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A first pass with shared counters rules out nearly all links. Only the rest are counted.
     """
-    return readable(hot_links(RetailData(spark, data_dir).staged))
+    data = RetailData(spark, data_dir)
+    return readable(hot_links(data.staged, data.vault.model))
 
 
 def approx_delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

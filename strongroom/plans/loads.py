@@ -3,12 +3,15 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strongroom.functions.display import readable
+from strongroom.model import LOAD_COLUMNS
 from strongroom.plans.workspace import copied_vault, output_vault
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import DEFAULT_SOURCE
+from strongroom.retail.model import DEFAULT_SOURCE, LOCATION, STORE_DETAILS, STORE_RECORDS
 from strongroom.vault.audit import inventory
+from strongroom.vault.hub_satellite import load_hub_satellite
 from strongroom.vault.loader import BadKeys
 
 FIRST_LOAD = datetime(2025, 12, 1, tzinfo=UTC)
@@ -78,3 +81,26 @@ def vault_load_quarantine(
         "links_added",
         "members_added",
     )
+
+
+def vault_second_satellite(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the store register's history to a copy of the vault, as a satellite of the location hub.
+
+    The register's past is loaded first, and its latest export is then merged in as the next one
+    would be. Stores that have no sales yet get their hub row. Returns every version, with the time
+    at which the hub learnt of its store.
+    """
+    data = RetailData(spark, data_dir)
+    vault = copied_vault(data, output_dir)
+    stamps = {"load_ts": "s_load_dts", "load_source": "s_load_source"}
+    records = data.read(STORE_RECORDS).withColumnsRenamed(stamps)
+    time = F.unix_micros("s_load_dts")
+    for exports in (records.where(time < records.agg(F.max(time)).first()[0]), records):
+        load_hub_satellite(vault, STORE_DETAILS, exports, edit="record_id")
+
+    hub = vault.tables().hub(LOCATION).selectExpr(LOCATION.hash_key, "s_load_dts AS hub_load_dts")
+    versions = vault.warehouse.read(STORE_DETAILS.table).join(hub, LOCATION.hash_key)
+    columns = [*STORE_DETAILS.columns, "hash_diff", "valid_to", "is_active", *LOAD_COLUMNS]
+    return readable(versions, LOCATION.hash_key, "valid_from", *columns, "hub_load_dts")

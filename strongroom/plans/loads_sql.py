@@ -4,15 +4,20 @@ from strongroom.plans.shared_sql import (
     FIRST_LOAD,
     HUB_KEYS,
     NO_SATELLITE,
+    OPEN_END,
     STORED_SATELLITE,
+    STORE_RECORDS,
     accepted,
     hashed,
+    hex_of,
     listed,
+    md5_of,
     merged_hub,
     merged_link,
     numbered,
     reloaded_satellite,
     union_all,
+    utc_text,
 )
 
 _KEY_TABLES = {
@@ -89,3 +94,24 @@ VAULT_LOAD_QUARANTINE = f"""
         {_added("FROM link")} AS links_added,
         {_added("FROM satellite")} AS members_added
     FROM deliveries d"""
+
+_ATTRIBUTES = ["store_name", "store_format", "floor_area", "opened_on"]
+
+VAULT_SECOND_SATELLITE = f"""
+    WITH counting AS (
+        SELECT *, {md5_of(f"coalesce({name}::VARCHAR, '')" for name in _ATTRIBUTES)} AS hash_diff
+        FROM ({STORE_RECORDS})
+        QUALIFY record_id = max(record_id) OVER (PARTITION BY hk_location, load_ts)),
+    changes AS (
+        FROM counting QUALIFY hash_diff IS DISTINCT FROM
+            lag(hash_diff) OVER (PARTITION BY hk_location ORDER BY load_ts)),
+    versions AS (
+        SELECT *, lead(load_ts) OVER store AS ended, min(load_ts) OVER store AS first_seen
+        FROM changes WINDOW store AS (PARTITION BY hk_location ORDER BY load_ts))
+    SELECT hk_location, load_ts AS valid_from, {", ".join(_ATTRIBUTES)}, hash_diff,
+        {utc_text(f"coalesce(ended, {OPEN_END})")} AS valid_to, ended IS NULL AS is_active,
+        load_ts AS s_load_dts, load_source AS s_load_source,
+        coalesce(stored, first_seen) AS hub_load_dts
+    FROM versions LEFT JOIN (
+        SELECT {hex_of("hk_location")} AS hk_location, s_load_dts AS stored FROM hub_location
+    ) USING (hk_location)"""

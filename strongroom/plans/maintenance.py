@@ -1,22 +1,31 @@
 """Jobs that roll back, repair, archive, rekey and export a copy of the stored vault."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.display import readable
 from strongroom.functions.measures import total
-from strongroom.plans.workspace import copied_vault, output_warehouse
+from strongroom.functions.times import instant
+from strongroom.operators.staging import stamp_deliveries
+from strongroom.plans.workspace import copied_vault, output_vault, output_warehouse
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import RETAIL, SATELLITE_COLUMNS
+from strongroom.retail.model import PAST_DELIVERIES, PAST_SALES, RETAIL, SATELLITE_COLUMNS
+from strongroom.sources.warehouse import Warehouse
+from strongroom.vault.loader import BadKeys, Vault
 from strongroom.vault.maintenance import archive_closed, end_overlaps, tier_manifest
-from strongroom.vault.rekeying import KEY_MAP, rekey
+from strongroom.vault.rekeying import KEY_MAP, rekey, rekey_in_place
+from strongroom.vault.restoring import repair_log_table, restore_lost_members
 from strongroom.vault.rollback import roll_back
 from strongroom.vault.star_schema import export_star
 
 ROLLBACK_CUTOFF = datetime(2025, 1, 15, tzinfo=UTC)
 ARCHIVE_BEFORE = datetime(2025, 6, 1, tzinfo=UTC)
+MAINTENANCE_PAUSE = datetime(2025, 11, 20, tzinfo=UTC)
+MAINTENANCE_CUTOFF = datetime(2025, 11, 10, tzinfo=UTC)
+STAGES_DONE = "lifecycle_stages_done"
 
 
 def vault_rollback(
@@ -32,7 +41,7 @@ def vault_rollback(
     """
     vault = copied_vault(RetailData(spark, data_dir), output_dir)
     roll_back(vault, cutoff)
-    return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
+    return readable(vault.tables().history, *SATELLITE_COLUMNS)
 
 
 def sat_repair_overlaps(
@@ -44,7 +53,23 @@ def sat_repair_overlaps(
     """
     vault = copied_vault(RetailData(spark, data_dir), output_dir, [RETAIL.satellite_table])
     end_overlaps(vault)
-    return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
+    return readable(vault.tables().history, *SATELLITE_COLUMNS)
+
+
+def sat_restore_members(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Reopen the members that legacy reloads lost, as far as the old deliveries prove them.
+
+    Returns the satellite. The last member of each position that had no active one has an
+    ``outcome``: restored, removed by the source, or unknown for lack of evidence.
+    """
+    data = RetailData(spark, data_dir)
+    vault = copied_vault(data, output_dir, [RETAIL.satellite_table])
+    restore_lost_members(vault, stamp_deliveries(data.read(PAST_SALES), data.read(PAST_DELIVERIES)))
+    log = vault.warehouse.read(repair_log_table(RETAIL))
+    members = vault.tables().history.join(log, RETAIL.member_key, "left")
+    return readable(members, *SATELLITE_COLUMNS, "outcome")
 
 
 def sat_archive(
@@ -66,13 +91,45 @@ def sat_archive(
 def vault_rekey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the vault under SHA-256 keys with an escaped separator, which can't collide by it.
 
-    Links that lack a hub row get no new key and go to quarantine with their members. Returns the
-    map from old to new hashes, for other systems that have stored the old ones.
+    Links that lack a hub row get no new key and go to quarantine with their members. Archive and
+    logs come along. Returns the map from old to new hashes, for systems that store the old ones.
     """
     rekeyed = rekey(RetailData(spark, data_dir).vault, output_warehouse(spark, output_dir))
     return readable(rekeyed.warehouse.read(KEY_MAP))
 
 
+def vault_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pause_at: datetime = MAINTENANCE_PAUSE,
+    undo_after: datetime = MAINTENANCE_CUTOFF,
+) -> DataFrame:
+    """Rehearse a maintenance window on a new warehouse, and return its whole history afterwards.
+
+    The deliveries before ``pause_at`` are loaded. All closed members are archived, the vault is
+    rekeyed, and the loads after ``undo_after`` are undone for good. Then loading goes on. Each
+    stage opens the warehouse anew, and a rerun starts with the first that hasn't finished.
+    """
+    data, root = RetailData(spark, data_dir), output_vault(spark, output_dir).warehouse.root
+    load = partial(Vault.load_deliveries, staged=data.staged, bad_keys=BadKeys.SET_ASIDE)
+    stages = [
+        partial(load, deliveries=data.deliveries.where(F.col("load_ts") < instant(pause_at))),
+        partial(archive_closed, before=pause_at),
+        rekey_in_place,
+        partial(roll_back, cutoff=undo_after, for_good=True),
+        partial(load, deliveries=data.deliveries),
+    ]
+    for number, stage in enumerate(stages, 1):
+        warehouse = Warehouse(spark, root)
+        if warehouse.snapshot().marks.get(STAGES_DONE, 0) < number:
+            stage(Vault.open(warehouse, RETAIL))
+            with warehouse.transaction() as tx:
+                tx.marks[STAGES_DONE] = number
+    history = RetailData(spark, root).vault.history
+    return readable(history, *RETAIL.member_key, *RETAIL.payload, "valid_to", "is_active")
+
+
 def star_schema_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

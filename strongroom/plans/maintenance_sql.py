@@ -1,19 +1,32 @@
 """Expected results of the maintenance jobs, in DuckDB SQL."""
 
 from strongroom.plans.shared_sql import (
+    HUB_HASHES,
     HUB_KEYS,
     LINK_HEX,
     LINKS,
+    MEASURES,
+    NO_SATELLITE,
+    NUMBER_FIELDS,
     OPEN_END,
     SATELLITE_COLUMNS,
     STORED_SATELLITE,
+    USABLE,
+    first_hub_rows,
+    hashed,
     hex_of,
     money,
+    numbered,
+    reloaded_satellite,
     union_all,
+    utc_text,
 )
 
 _CUTOFF = "TIMESTAMPTZ '2025-01-15 00:00:00+00'"
 _ARCHIVE_BEFORE = "TIMESTAMPTZ '2025-06-01 00:00:00+00'"
+_PAUSE = "TIMESTAMPTZ '2025-11-20 00:00:00+00'"
+_UNDONE_AFTER = "TIMESTAMPTZ '2025-11-10 00:00:00+00'"
+_SAME_MEASURES = " AND ".join(f"e.{name} IS NOT DISTINCT FROM s.{name}" for name in NUMBER_FIELDS)
 
 VAULT_ROLLBACK = f"""
     WITH kept AS (FROM ({STORED_SATELLITE}) WHERE s_load_dts <= {_CUTOFF}),
@@ -42,6 +55,32 @@ SAT_REPAIR_OVERLAPS = f"""
             coalesce(ended, valid_to) AS valid_to, is_active AND ended IS NULL AS is_active)
         FROM overlapped)"""
 
+SAT_RESTORE_MEMBERS = f"""
+    WITH stored AS ({STORED_SATELLITE}),
+    past AS (
+        SELECT h.*, load_ts
+        FROM ({hashed("FROM past_agg_sales")}) h JOIN past_deliveries USING (delivery_id)
+        WHERE hk_lnk_sales_agg IS NOT NULL
+        QUALIFY load_ts = max(load_ts) OVER (PARTITION BY hk_lnk_sales_agg)),
+    evidence AS ({numbered("FROM past")}),
+    judged AS (
+        SELECT s.*, CASE
+            WHEN EXISTS (
+                FROM stored o WHERE o.hk_lnk_sales_agg = s.hk_lnk_sales_agg AND o.sub_id = s.sub_id
+                    AND (o.is_active OR o.valid_from > s.valid_from)) THEN NULL
+            WHEN load_ts IS NULL OR valid_to > load_ts THEN 'unknown'
+            WHEN EXISTS (
+                FROM evidence e WHERE e.hk_lnk_sales_agg = s.hk_lnk_sales_agg
+                    AND e.sub_id = s.sub_id AND {_SAME_MEASURES}) THEN 'restored'
+            ELSE 'removed' END AS outcome
+        FROM stored s
+        LEFT JOIN (SELECT DISTINCT hk_lnk_sales_agg, load_ts FROM past) USING (hk_lnk_sales_agg))
+    SELECT {SATELLITE_COLUMNS}, outcome FROM (
+        SELECT * REPLACE (
+            if(outcome = 'restored', {OPEN_END}, valid_to) AS valid_to,
+            if(outcome = 'restored', true, is_active) AS is_active)
+        FROM judged)"""
+
 SAT_ARCHIVE = f"""
     SELECT if(NOT is_active AND valid_to < {_ARCHIVE_BEFORE}, 'archive', 'live') AS tier,
         date_trunc('month', timezone('UTC', s_load_dts))::DATE AS load_month,
@@ -66,6 +105,23 @@ VAULT_REKEY = f"""
     FROM ({LINKS})
     UNION ALL {_HUB_MAPS}"""
 
+_NEW_LINK_HASH = f"""sha256({" || '~' || ".join(map(_new_hash, HUB_KEYS))}) AS hk_lnk_sales_agg"""
+_FIRST_KEYS = " ".join(
+    f"JOIN ({first_hub_rows(hub, 'FROM early')}) USING (hk_{hub})" for hub in HUB_KEYS
+)
+_CARRIED = f"delivery_id, load_ts, load_source, {MEASURES}, hash_diff"
+
+VAULT_LIFECYCLE = f"""
+    WITH early AS ({USABLE} AND load_ts <= {_UNDONE_AFTER}),
+    remaining AS (
+        SELECT {_NEW_LINK_HASH}, {_CARRIED}
+        FROM (SELECT {HUB_HASHES}, {_CARRIED} FROM early) {_FIRST_KEYS}
+        UNION ALL
+        SELECT {_NEW_LINK_HASH}, {_CARRIED} FROM ({USABLE} AND load_ts >= {_PAUSE}))
+    SELECT hk_lnk_sales_agg, sub_id, valid_from, {MEASURES},
+        {utc_text("valid_to")} AS valid_to, is_active
+    FROM ({reloaded_satellite("FROM remaining", NO_SATELLITE)})"""
+
 _DIMENSIONS = " ".join(
     f"""LEFT JOIN (
         SELECT hk_{hub}, row_number() OVER (ORDER BY {", ".join(key)}) AS {hub}_no FROM hub_{hub})

@@ -4,18 +4,23 @@ The mart has profit, cost, sales and discount amount for each month, postal code
 and ship mode. A link that lacks a hub row counts under null for that hub's columns.
 """
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strongroom.plans.workspace import copied_vault, output_warehouse
 from strongroom.retail import mart
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import SNAPSHOT_TIMES
+from strongroom.retail.publishing import PUBLISHED_TOTALS, run_month_by_month
+
 
+def mart_profit(spark: SparkSession, data_dir: str, months: Sequence[date] = ()) -> DataFrame:
+    """The mart as a view over the vault's active members, without writing it.
 
-def mart_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart as a view over the vault's active members, to be filtered without writing it."""
-    return mart.profit_mart(RetailData(spark, data_dir).vault)
+    Given ``months``, only their files are read.
+    """
+    return mart.profit_mart(RetailData(spark, data_dir).vault_of(months))
 
 
 def mart_rebuild(
@@ -35,22 +40,34 @@ def mart_refresh_periods(
 ) -> DataFrame:
     """The monthly run on a copy of the vault: load the deliveries, and recompute only their months.
 
-    The files of other months aren't touched, so the cost follows the deliveries and not the
-    history. Returns the whole mart, with the rows that this run ``refreshed`` marked.
+    Months whose links gain a missing hub row are recomputed too, so the mart equals a rebuild. The
+    files of other months aren't touched, and the cost follows the deliveries and not the history.
+    Returns the whole mart, with the rows that this run ``refreshed`` marked.
     """
     data = RetailData(spark, data_dir)
     vault = copied_vault(data, output_dir)
     mart.refresh_mart(vault)
     vault.load_deliveries(data.staged, data.deliveries)
-    months = mart.refresh_mart(vault)
-    refreshed = F.col("report_period").isin(months).eqNullSafe(True)
+    refreshed = mart.in_months(mart.refresh_mart(vault))
     return mart.read_mart(vault.warehouse).withColumn("refreshed", refreshed)
 
 
-def mart_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a copy of the vault in the catalog, and load the deliveries in one run per month.
+
+    BI tools read the mart as ``cdm.profit`` throughout. Returns the monthly totals that a reader
+    of that name saw after each run.
+    """
+    data = RetailData(spark, data_dir)
+    vault = copied_vault(data, output_dir)
+    run_month_by_month(vault, data.staged, data.deliveries)
+    return vault.warehouse.read(PUBLISHED_TOTALS)
+
+
+def mart_as_of(spark: SparkSession, data_dir: str, as_of: Sequence[datetime] = ()) -> DataFrame:
     """The mart as it would have been built at each snapshot, to show auditors what was reported.
 
     Each link counts with the version that was in force then. Business keys are spelt as today.
     """
     data = RetailData(spark, data_dir)
-    return mart.profit_mart_as_of(data.vault, data.read(SNAPSHOT_TIMES))
+    return mart.profit_mart_as_of(data.vault, data.snapshots(as_of))

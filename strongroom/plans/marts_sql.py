@@ -5,13 +5,16 @@ from strongroom.plans.shared_sql import (
     ACTIVE_MEMBERS,
     GRAIN,
     HUB_KEYS,
+    LINK_HEX,
     LINKS,
     MEASURES,
     STORED_SATELLITE,
     accepted,
+    hex_of,
     mart,
     merged_hub,
     merged_link,
+    money,
     reloaded_satellite,
 )
 
@@ -28,10 +31,48 @@ _MERGED_MEMBERS = f"""
     JOIN ({merged_link("FROM taken")}) USING (hk_lnk_sales_agg) {_MERGED_HUBS}
     WHERE is_active"""
 
+_GAINS_A_HUB_ROW = " OR ".join(
+    f"({key[0]} IS NULL AND {hex_of(f'hk_{hub}')} IN (SELECT hk_{hub} FROM taken))"
+    for hub, key in HUB_KEYS.items()
+)
+
 MART_REFRESH_PERIODS = f"""
-    WITH taken AS ({accepted()})
-    SELECT *, true AS refreshed FROM ({mart(_MERGED_MEMBERS)}) SEMI JOIN taken USING (report_period)
-    UNION ALL
-    SELECT *, false FROM ({MART_PROFIT}) ANTI JOIN taken USING (report_period)"""
+    WITH taken AS ({accepted()}),
+    touched AS (
+        SELECT hk_lnk_sales_agg FROM taken
+        UNION SELECT {LINK_HEX} FROM ({LINKS}) WHERE {_GAINS_A_HUB_ROW}),
+    periods AS (
+        SELECT {LINK_HEX}, report_period FROM ({LINKS})
+        UNION SELECT hk_lnk_sales_agg, report_period
+        FROM ({merged_link("FROM taken")}) {_MERGED_HUBS}),
+    stale AS (SELECT DISTINCT report_period FROM periods SEMI JOIN touched USING (hk_lnk_sales_agg))
+    SELECT *,
+        EXISTS (FROM stale s WHERE s.report_period IS NOT DISTINCT FROM m.report_period)
+            AS refreshed
+    FROM ({mart(_MERGED_MEMBERS)}) m"""
+
+_HUBS_BY_THEN = " ".join(
+    f"""LEFT JOIN ({merged_hub(hub, "FROM taken")}) h_{hub}
+        ON h_{hub}.hk_{hub} = l.hk_{hub} AND h_{hub}.s_load_dts <= ended"""
+    for hub in HUB_KEYS
+)
+_MEMBERS_BY_RUN = f"""
+    SELECT run_month, {GRAIN}, {MEASURES}
+    FROM runs JOIN ({reloaded_satellite("FROM taken", STORED_SATELLITE)}) s
+        ON s.s_load_dts <= ended AND (s.is_active OR s.closed_by > ended)
+    JOIN ({merged_link("FROM taken")}) l
+        ON l.hk_lnk_sales_agg = s.hk_lnk_sales_agg AND l.s_load_dts <= ended
+    {_HUBS_BY_THEN}"""
+
+MART_PUBLISH = f"""
+    WITH taken AS ({accepted()}),
+    runs AS (
+        SELECT date_trunc('month', timezone('UTC', load_ts))::DATE AS run_month,
+            max(load_ts) AS ended
+        FROM deliveries SEMI JOIN stg_agg_sales USING (delivery_id) GROUP BY ALL)
+    SELECT run_month, report_period, count(*) AS mart_rows,
+        count(*) FILTER ({GRAIN.replace(",", " IS NULL OR")} IS NULL) AS unresolved_rows,
+        {money("sum(sales)")} AS sales, {money("sum(profit)")} AS profit
+    FROM ({mart(_MEMBERS_BY_RUN, by=f"run_month, {GRAIN}")}) GROUP BY ALL"""
 
 MART_AS_OF = mart(in_force(f"FROM snapshot_times, ({LINKS})"), by=f"snapshot_id, {GRAIN}")

@@ -32,29 +32,31 @@ def stage_period_stamp(
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business keys that deliveries offer each hub, and when each source first sent them."""
-    keys = offered_keys(RetailData(spark, data_dir).stamped, RETAIL, RETAIL.hubs)
+    data = RetailData(spark, data_dir)
+    keys = offered_keys(data.stamped, data.vault.model, RETAIL.hubs)
     return readable(keys, *HUB_KEY, *RETAIL.key_columns, *LOAD_COLUMNS)
 
 
 def sat_member_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's rows with the position and change hash that they get within their link."""
-    members = delivered_members(RetailData(spark, data_dir).stamped, RETAIL)
-    return readable(members, *DELIVERED_COLUMNS)
+    data = RetailData(spark, data_dir)
+    return readable(delivered_members(data.stamped, data.vault.model), *DELIVERED_COLUMNS)
 
 
 def sat_initial_load(
     spark: SparkSession, data_dir: str, load_ts: datetime = FIRST_LOAD, source: str = DEFAULT_SOURCE
 ) -> DataFrame:
     """The open members that one load of all staging puts into an empty satellite."""
-    rows = stamp_load(RetailData(spark, data_dir).staged, load_ts, source)
-    return readable(open_members(delivered_members(rows, RETAIL)), *SATELLITE_COLUMNS)
+    data = RetailData(spark, data_dir)
+    rows = stamp_load(data.staged, load_ts, source)
+    return readable(open_members(delivered_members(rows, data.vault.model)), *SATELLITE_COLUMNS)
 
 
 def sat_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored satellite after the legacy rule has closed every row of each delivered link."""
     data = RetailData(spark, data_dir)
     delivered = keyed_rows(data.stamped, data.vault.model)
-    closed = close_delivered(data.vault.satellite, delivered, RETAIL.link_hash)
+    closed = close_delivered(data.vault.history, delivered, RETAIL.link_hash)
     return readable(closed, *SATELLITE_COLUMNS)
 
 
@@ -62,5 +64,5 @@ def sat_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's members that the latest stored load of their link doesn't have."""
     data = RetailData(spark, data_dir)
     members = delivered_members(data.stamped, data.vault.model)
-    delta = member_delta(members, data.vault.satellite, RETAIL.link_hash)
+    delta = member_delta(members, data.vault.history, RETAIL.link_hash)
     return readable(delta, *DELIVERED_COLUMNS)

@@ -1,4 +1,11 @@
-"""Jobs that read the stored vault, as it is now or as it was."""
+"""Jobs that read the stored vault, as it is now or as it was.
+
+Instants and keys can be given as ``as_of`` and ``keys``. Without them, a job answers all that the
+tables ``snapshot_times`` and ``key_requests`` hold. The past includes archived members.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +13,8 @@ from strongroom.functions.display import readable
 from strongroom.functions.measures import row_measures
 from strongroom.operators.satellite import current_members, derived_history, latest_load
 from strongroom.plans.workspace import output_warehouse
-from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import KEY_REQUESTS, RETAIL, SNAPSHOT_TIMES
+from strongroom.retail.dataset import BusinessKey, RetailData
+from strongroom.retail.model import RETAIL
 from strongroom.vault import lookups, time_travel
 
 MEMBER_COLUMNS = [*RETAIL.member_key, *RETAIL.payload]
@@ -22,25 +29,30 @@ def link_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable(vault.resolve(vault.link, *RETAIL.hubs), RETAIL.link_hash, *RETAIL.key_columns)
 
 
-def link_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_lookup(spark: SparkSession, data_dir: str, keys: Sequence[BusinessKey] = ()) -> DataFrame:
     """The links that hold the business keys that analysts asked for, in any hub.
 
     A link comes once for each hub in which it was asked for, with the number of those requests.
     Requests for unknown hubs or with incomplete keys match nothing.
     """
     data = RetailData(spark, data_dir)
-    links = lookups.links_of_keys(data.vault, data.read(KEY_REQUESTS))
+    links = lookups.links_of_keys(data.vault, data.requests(keys))
     return readable(links, "hub_name", RETAIL.link_hash, "hub_hash", "requests")
 
 
-def key_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_totals_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[BusinessKey] = (),
+    as_of: Sequence[datetime] = (),
+) -> DataFrame:
     """Answer every lookup with its key's links, members, sales and profit at its own instant.
 
     All requests are answered in one pass over the vault, however many ask for the same key. One
     that matches nothing gets counts of 0 and null sums.
     """
     data = RetailData(spark, data_dir)
-    return lookups.key_totals(data.vault, data.read(KEY_REQUESTS), ["sales", "profit"])
+    return lookups.key_totals(data.vault, data.requests(keys, as_of), ["sales", "profit"])
 
 
 def active_member_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +76,7 @@ def sat_latest_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These are what the legacy reload rule compares a delivery with.
     """
-    latest = latest_load(RetailData(spark, data_dir).vault.satellite, RETAIL.link_hash)
+    latest = latest_load(RetailData(spark, data_dir).vault.history, RETAIL.link_hash)
     return readable(latest, *MEMBER_COLUMNS, "hash_diff", "is_active", "s_load_dts")
 
 
@@ -74,24 +86,29 @@ def sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Each version lasts until the link's next begins, so intervals have neither gaps nor overlaps,
     and only the last version is active.
     """
-    history = derived_history(RetailData(spark, data_dir).vault.satellite, RETAIL.link_hash)
+    history = derived_history(RetailData(spark, data_dir).vault.history, RETAIL.link_hash)
     return readable(
         history, *RETAIL.member_key, "version_no", *RETAIL.payload, "valid_to", "is_active"
     )
 
 
-def sat_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def sat_as_of(spark: SparkSession, data_dir: str, as_of: Sequence[datetime] = ()) -> DataFrame:
     """Time travel: for each snapshot, the satellite rows whose stored validity covers it.
 
     A row counts from the instant it opens, and no longer at the instant it closes. Where stored
     intervals overlap, all their rows are returned.
     """
     data = RetailData(spark, data_dir)
-    members = time_travel.members_as_of(data.vault.satellite, data.read(SNAPSHOT_TIMES))
+    members = time_travel.members_as_of(data.vault.history, data.snapshots(as_of))
     return readable(members, "snapshot_id", *MEMBER_COLUMNS)
 
 
-def pit_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pit_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: Sequence[datetime] = (),
+) -> DataFrame:
     """Write the point-in-time table, which turns time travel into a plain join on equal keys.
 
     For each snapshot and link loaded by then, it names the version in force and counts its live
@@ -99,4 +116,4 @@ def pit_table(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """
     data = RetailData(spark, data_dir)
     target = output_warehouse(spark, output_dir)
-    return readable(time_travel.write_point_in_time(data.vault, data.read(SNAPSHOT_TIMES), target))
+    return readable(time_travel.write_point_in_time(data.vault, data.snapshots(as_of), target))

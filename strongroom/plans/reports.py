@@ -1,33 +1,54 @@
-"""BI reports over the active members of the stored vault."""
+"""BI reports over the active members of the stored vault.
+
+A report that takes ``months`` covers only those, and opens no file of any other.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.display import readable
-from strongroom.retail import pricing, reports, trends
+from strongroom.retail import pricing, reports, stores, trends
 from strongroom.retail.dataset import RetailData
+from strongroom.retail.model import STORE_RECORDS
 
 
-def profit_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_cube(spark: SparkSession, data_dir: str, months: Sequence[date] = ()) -> DataFrame:
     """The mart's figures for all slices by month, category, segment and ship mode.
 
     A dashboard can look up any subtotal instead of adding rounded rows. ``rolled_up`` tells a
     column that is summed over from one that is null because its hub row is missing.
     """
-    return reports.profit_cube(RetailData(spark, data_dir).vault)
+    return reports.profit_cube(RetailData(spark, data_dir).vault_of(months))
 
 
-def profit_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_geo_rollup(spark: SparkSession, data_dir: str, months: Sequence[date] = ()) -> DataFrame:
     """Monthly sales and profit by country, region, state and city, none of which the mart has.
 
     ``geo_level`` runs from 0 for the whole month to 4 for a city, and each row has its share in
     the sales of the level above.
     """
-    return reports.geo_rollup(RetailData(spark, data_dir).vault)
+    return reports.geo_rollup(RetailData(spark, data_dir).vault_of(months))
+
+
+def profit_by_store_format(
+    spark: SparkSession, data_dir: str, months: Sequence[date] = ()
+) -> DataFrame:
+    """Monthly sales, profit and sales per square metre by the kind of store, from the register.
+
+    Stores are grouped by their format at the end of that month and by their present one, so that
+    converted stores stand apart. Sales per area cover only the stores whose area was known.
+    """
+    data = RetailData(spark, data_dir)
+    return stores.profit_by_format(data.vault_of(months), data.read(STORE_RECORDS))
 
 
-def top_loss_makers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def top_loss_makers(
+    spark: SparkSession, data_dir: str, top: int = 10, months: Sequence[date] = ()
+) -> DataFrame:
     """Where to act first: the postal codes and products that lose most in a month and country."""
-    return reports.top_loss_makers(RetailData(spark, data_dir).vault, top)
+    return reports.top_loss_makers(RetailData(spark, data_dir).vault_of(months), top)
 
 
 def postal_code_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from strongroom.plans.shared_sql import (
     ACTIVE_MEMBERS,
     DISCOUNT_UNITS,
     LINK_HEX,
+    STORE_RECORDS,
+    hex_of,
     money,
     nearest,
     profit_totals,
@@ -179,3 +181,25 @@ UNIT_PRICE_OUTLIERS = f"""
         FROM prices GROUP BY ALL)
     SELECT prices.*, median_price FROM prices JOIN medians USING (hk_product_category)
     WHERE unit_price > 4 * {money("median_price")} OR 4 * {money("unit_price")} < median_price"""
+
+PROFIT_BY_STORE_FORMAT = f"""
+    WITH records AS (
+        SELECT *, row_number() OVER (ORDER BY load_ts, record_id) AS place FROM ({STORE_RECORDS})),
+    sold AS (
+        SELECT report_period, {hex_of("hk_location")} AS store,
+            sum(coalesce(sales, 0)) AS sales, sum(coalesce(profit, 0)) AS profit
+        FROM ({ACTIVE_MEMBERS}) WHERE report_period IS NOT NULL GROUP BY ALL),
+    placed AS (
+        SELECT *, (SELECT max(place) FROM records WHERE hk_location = store) AS last_place, (
+            SELECT max(place) FROM records WHERE hk_location = store AND timezone('UTC', load_ts)
+                < date_trunc('month', report_period) + INTERVAL 1 MONTH) AS past_place
+        FROM sold)
+    SELECT report_period, nullif(past.store_format, '') AS format_then,
+        nullif(present.store_format, '') AS format_now, count(DISTINCT store) AS stores,
+        {money("sum(sales)")} AS sales, {money("sum(profit)")} AS profit,
+        sum(if(past.floor_area > 0, past.floor_area, 0))::DECIMAL(28, 1) AS floor_area,
+        (sum(sales) FILTER (past.floor_area > 0))::DOUBLE
+            / (sum(past.floor_area) FILTER (past.floor_area > 0))::DOUBLE AS sales_per_area
+    FROM placed LEFT JOIN records past ON past.place = past_place
+    LEFT JOIN records present ON present.place = last_place
+    GROUP BY ALL"""

@@ -100,6 +100,9 @@ ACTIVE_MEMBERS = f"""
     SELECT * FROM sat_sales_agg_metrics JOIN ({LINKS}) USING (hk_lnk_sales_agg) WHERE is_active"""
 STORED_SATELLITE = f"""
     SELECT * REPLACE ({LINK_HEX}, {hex_of("hash_diff")} AS hash_diff) FROM sat_sales_agg_metrics"""
+STORE_RECORDS = f"""
+    SELECT *, {md5_of(HUB_KEYS["location"])} AS hk_location
+    FROM store_records WHERE hk_location IS NOT NULL"""
 NO_SATELLITE = f"{STORED_SATELLITE} WHERE false"
 SATELLITE_COLUMNS = f"""
     hk_lnk_sales_agg, sub_id, valid_from, {MEASURES}, hash_diff,

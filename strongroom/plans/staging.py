@@ -35,7 +35,8 @@ def stage_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = RetailData(spark, data_dir)
     rows = stamp_deliveries(data.staged, data.deliveries, keep_unlisted=True)
-    hashed = with_hex_keys(rows, RETAIL).withColumn("hash_diff", payload_hex(RETAIL.payload))
+    hashed = with_hex_keys(rows, data.vault.model)
+    hashed = hashed.withColumn("hash_diff", payload_hex(RETAIL.payload))
     return readable(
         hashed, "delivery_id", *RETAIL.hub_hashes, RETAIL.link_hash, "hash_diff", *LOAD_COLUMNS
     )

@@ -87,12 +87,13 @@ def sat_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Version the satellite by all deliveries, and return it with its history.
 
     Where a link's delivered members differ from its active ones, all of those are closed and all
-    of these opened. So an equal reload changes nothing. Rows with a null key column are set aside.
+    of these opened. So an equal reload changes nothing. Rows with a null key column are set aside,
+    and so is a delivery that is older than one which the satellite already holds.
     """
     data = RetailData(spark, data_dir)
     vault = copied_vault(data, output_dir, [RETAIL.satellite_table])
     load_satellite(vault, data.stamped)
-    return readable(vault.tables().satellite, *SATELLITE_COLUMNS)
+    return readable(vault.tables().history, *SATELLITE_COLUMNS)
 
 
 def sat_reload_literal(

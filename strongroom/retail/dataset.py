@@ -1,19 +1,52 @@
 """The retail warehouse's input tables, by name."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from itertools import product
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from strongroom.functions.times import as_utc
 from strongroom.operators.staging import stamp_deliveries
-from strongroom.retail.model import DELIVERIES, RETAIL, STAGED_SALES
+from strongroom.retail.model import DELIVERIES, KEY_REQUESTS, RETAIL, SNAPSHOT_TIMES, STAGED_SALES
 from strongroom.sources.dataset import Dataset
+from strongroom.sources.records import from_records
 from strongroom.vault.tables import VaultTables
 
+# The name of a hub, followed by the values of one of its keys as text.
+type BusinessKey = Sequence[str]
+
 
 class RetailData(Dataset):
     """A folder with staged sales, their deliveries and a stored vault."""
 
     @property
     def vault(self) -> VaultTables:
-        return VaultTables(RETAIL.as_stored(self.snapshot.marks), self.read)
+        return VaultTables(RETAIL.as_stored(self.snapshot.marks), self.read, self.has)
+
+    def vault_of(self, months: Sequence[date]) -> VaultTables:
+        """The vault's links of these reported months, or all if none is named."""
+        is_wanted = F.col("report_period").isin(list(months))
+        return self.vault.of_shard_keys(is_wanted) if months else self.vault
+
+    def snapshots(self, as_of: Sequence[datetime]) -> DataFrame:
+        """These instants, numbered from 1; if none is named, the table ``snapshot_times``."""
+        if not as_of:
+            return self.read(SNAPSHOT_TIMES)
+        rows = ({"snapshot_id": n, "as_of": as_utc(time)} for n, time in enumerate(as_of, 1))
+        return from_records(self.spark, rows, SNAPSHOT_TIMES.schema)
+
+    def requests(self, keys: Sequence[BusinessKey], as_of: Sequence[datetime] = ()) -> DataFrame:
+        """Each key at each instant, or now; if no key is named, the table ``key_requests``."""
+        if not keys:
+            return self.read(KEY_REQUESTS)
+        asked = enumerate(product(keys, as_of or [datetime.now(UTC)]), 1)
+        rows = (
+            {"request_id": n, "hub_name": hub_name, "key_values": values, "as_of": as_utc(time)}
+            for n, ((hub_name, *values), time) in asked
+        )
+        return from_records(self.spark, rows, KEY_REQUESTS.schema)
 
     @property
     def staged(self) -> DataFrame:

@@ -1,13 +1,13 @@
 """The profit mart: profit, cost, sales and discount by month, place, product, segment and mode."""
 
 import logging
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from strongroom.errors import MartBlockedError
 from strongroom.functions.display import as_hex
@@ -18,17 +18,19 @@ from strongroom.functions.measures import (
     rounded_measures,
     sums,
 )
-from strongroom.model import CONTROL_LAYER
+from strongroom.model import CONTROL_LAYER, SHARD_FIELD
 from strongroom.operators.intervals import at_snapshots
-from strongroom.operators.keys import has_null
+from strongroom.operators.keys import HUB_KEY, has_null, hub_references, with_shard
 from strongroom.operators.satellite import current_members
 from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, RETAIL, csv_fields
 from strongroom.session import run_together
 from strongroom.sources.layout import arranged
-from strongroom.sources.records import partition_values
+from strongroom.sources.records import partition_values, to_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
+from strongroom.sources.views import renew_views
 from strongroom.sources.warehouse import Transaction, Warehouse
+from strongroom.vault.audit import hub_hashes
 from strongroom.vault.load_log import REWRITTEN, log_table
 from strongroom.vault.loader import Vault
 from strongroom.vault.tables import VaultTables
@@ -72,10 +74,23 @@ FULL_DISCOUNTS = Table(
         *(RETAIL.satellite_table.schema[name] for name in (*RETAIL.member_key, "sales")),
     ),
 )
+AWAITED_KEYS = Table(
+    CONTROL_LAYER,
+    "profit_awaited_keys",
+    "Hub rows that links lack; a month of the mart changes when one of its own arrives",
+    (
+        column("hub_name", StringType(), "The hub"),
+        column("hub_hash", BinaryType(), "The hash that it has no row for"),
+        SHARD_FIELD,
+    ),
+)
 IS_FULL_DISCOUNT = "discount = 1 AND sales IS NOT NULL"
 # Marks the commit up to which the mart reflects the vault beside it.
 MART_BUILT = "profit_mart_built"
 
+# Reported months. None among them stands for the links that lack a calendar row.
+type Months = list[date | None]
+
 
 def profit_mart(vault: VaultTables) -> DataFrame:
     """The mart over the vault's active members."""
@@ -110,26 +125,43 @@ def rebuild_mart(vault: VaultTables, target: Warehouse, strict: bool = False) ->
     with target.transaction() as tx:
         _publish(tx, vault, None, strict)
         tx.marks.pop(MART_BUILT, None)
+    renew_views(target)
     return read_mart(target)
 
 
-def refresh_mart(vault: Vault, strict: bool = False) -> list[date] | None:
-    """Bring the mart beside a vault up to date, and return the months that were recomputed.
+def refresh_mart(vault: Vault, strict: bool = False) -> Months | None:
+    """Bring the mart beside a vault, and its published views, up to date. Returns the stale months.
 
-    The load log tells which months are stale, so none is missed if a run stopped between loading
-    and refreshing. Only their shards are read and only their files replaced. Returns None if the
-    whole mart had to be built: the first time, or after a change that wasn't a logged load.
+    These are the months of links that were delivered, or that have gained a missing hub row. Both
+    are told by stored tables, so none is missed if a run stopped between loading and refreshing.
+    Only their shards are read and only their files replaced. Returns None if the whole mart had to
+    be built: the first time, or after a change that wasn't a logged load.
     """
     with vault.warehouse.transaction() as tx:
-        months = _stale_months(tx, vault)
+        tables = VaultTables(vault.model, tx.read, tx.before.has_files)
+        if tx.marks.get(MART_BUILT, -1) < tx.marks.get(REWRITTEN, 0):
+            months = None
+            keys = hub_references(with_shard(tables.link, vault.model), vault.model, "shard")
+        else:
+            months, keys = _stale_months(tx, tables), tx.read(AWAITED_KEYS)
+            if months:
+                tables = replace(tables, read=partial(tx.read, partitions=_shards(tx, months)))
         if months != []:
-            read = partial(tx.read, partitions=_shards(tx, months))
-            _publish(tx, VaultTables(vault.model, read), months, strict)
+            awaited = keys.distinct().join(hub_hashes(tables), HUB_KEY, "left_anti")
+            publish = partial(_publish, tx, tables, months, strict)
+            run_together(tx.spark, [publish, partial(tx.replace, AWAITED_KEYS, awaited)])
             tx.marks[MART_BUILT] = tx.version
+    renew_views(vault.warehouse)
     logger.info("refreshed the profit mart for %s", "all months" if months is None else months)
     return months
 
 
+def in_months(months: Months) -> Column:
+    """Whether ``report_period`` is one of the months; never null."""
+    named = F.col("report_period").isin([month for month in months if month is not None])
+    return F.when(F.col("report_period").isNull(), None in months).otherwise(named)
+
+
 def mart_blockers(vault: VaultTables) -> DataFrame:
     """Per month, what would make a strict build fail or leave its figures incomplete."""
     counts = ["members", "full_discount_members", "unresolved_members", "incomplete_members"]
@@ -163,31 +195,31 @@ def _full_discount_members(vault: VaultTables) -> DataFrame:
     return vault.resolve(vault.with_hub_hashes(members), CALENDAR)
 
 
-def _stale_months(tx: Transaction, vault: Vault) -> list[date] | None:
-    built = tx.marks.get(MART_BUILT)
-    if built is None or built < tx.marks.get(REWRITTEN, 0):
-        return None
-    loads = tx.read(log_table(vault.model)).where(F.col("commit") > built)
-    months = partition_values(loads.select(F.explode("shard_keys").alias("month")), "month")
-    return sorted(map(date.fromisoformat, months))
+def _stale_months(tx: Transaction, vault: VaultTables) -> Months:
+    log = log_table(vault.model)
+    loads = tx.read(log).to(log.schema).where(F.col("commit") > tx.marks[MART_BUILT])
+    arrived = tx.read(AWAITED_KEYS).join(hub_hashes(vault), HUB_KEY)
+    # Links that gain their calendar row also leave the null month.
+    gained = f"explode(array(shard, if(hub_name = '{CALENDAR.name}', NULL, shard)))"
+    shards = loads.selectExpr("explode(shards) AS shard").union(arrived.selectExpr(gained))
+    months = partition_values(shards.join(_calendar(tx), "shard", "left"), "report_period")
+    return sorted(months, key=lambda month: month or date.max)
+
+
+def _calendar(tx: Transaction) -> DataFrame:
+    return tx.read(CALENDAR.table).select(as_hex(CALENDAR.hash_key).alias("shard"), "report_period")
 
 
-def _shards(tx: Transaction, months: Sequence[date] | None) -> list[str | None] | None:
+def _shards(tx: Transaction, months: Months) -> list[str | None]:
     """The partitions that may hold rows of these months. Hubs lie in the null one."""
-    if months is None:
-        return None
-    calendar = tx.read(CALENDAR.table).where(F.col("report_period").isin(months))
-    shards = calendar.select(as_hex(CALENDAR.hash_key).alias("shard"))
-    return [*partition_values(shards, "shard"), None]
+    month_of = {row["shard"]: row["report_period"] for row in to_records(_calendar(tx))}
+    stored = set(tx.before.tables[RETAIL.link_table.name].folders.values())
+    return [*(shard for shard in stored if month_of.get(shard) in months), None]
 
 
-def _publish(
-    tx: Transaction, vault: VaultTables, months: Sequence[date] | None, strict: bool
-) -> None:
+def _publish(tx: Transaction, vault: VaultTables, months: Months | None, strict: bool) -> None:
     """Replace some months, or all, in the mart and its two reports."""
-    is_due = F.lit(True)
-    if months is not None:
-        is_due = F.col("report_period").isNotNull() & F.col("report_period").isin(months)
+    is_due = F.lit(True) if months is None else in_months(months)
 
     def report(table: Table, found: DataFrame) -> None:
         kept = tx.read(table).where(~is_due)

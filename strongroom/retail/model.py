@@ -1,5 +1,7 @@
 """The retail vault, and the tables around it."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -13,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from strongroom.model import LOAD_COLUMNS, Hub, Link, Satellite, VaultModel
+from strongroom.model import LOAD_COLUMNS, Hub, HubSatellite, Link, Satellite, VaultModel
 from strongroom.sources.table import Table, column
 
 STAGING_LAYER = "stg"
@@ -65,6 +67,18 @@ SEGMENT = Hub("segment", "Customer segments", csv_fields("segment"))
 SHIP_MODE = Hub("ship_mode", "Delivery classes", csv_fields("ship_mode"))
 CALENDAR = Hub("calendar", "Reported months", (REPORT_PERIOD,))
 
+STORE_DETAILS = HubSatellite(
+    "location_details",
+    "Versions of what the store register says of each location",
+    LOCATION,
+    (
+        column("store_name", StringType(), "Name of the store"),
+        column("store_format", StringType(), "Kind of store"),
+        column("floor_area", DecimalType(8, 1), "Sales floor in square metres"),
+        column("opened_on", DateType(), "Day of opening"),
+    ),
+)
+
 RETAIL = VaultModel(
     link=Link(
         "sales_agg",
@@ -77,6 +91,7 @@ RETAIL = VaultModel(
         csv_fields("sales", "quantity", "discount", "profit"),
     ),
     shard_by=CALENDAR,
+    hub_satellites=(STORE_DETAILS,),
 )
 
 SALES_COLUMNS = [*CSV_SCHEMA.names, REPORT_PERIOD.name]
@@ -108,6 +123,24 @@ DELIVERIES = Table(
         column("load_ts", TimestampType(), "Its arrival, which loads stamp on its rows; unique"),
     ),
 )
+PAST_SALES = replace(
+    STAGED_SALES, name="past_agg_sales", description="What was kept of the loaded deliveries' rows"
+)
+PAST_DELIVERIES = replace(
+    DELIVERIES, name="past_deliveries", description="The deliveries behind an imported vault"
+)
+STORE_RECORDS = Table(
+    STAGING_LAYER,
+    "store_records",
+    "Exports of the store register; the records with one load_ts are one export",
+    (
+        column("record_id", LongType(), "Within an export, the greater is the later edit"),
+        DELIVERIES.schema["load_ts"],
+        DELIVERIES.schema["load_source"],
+        *LOCATION.key,
+        *STORE_DETAILS.attributes,
+    ),
+)
 DELIVERY_LINES = Table(
     STAGING_LAYER,
     "delivery_lines",

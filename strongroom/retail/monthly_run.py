@@ -3,15 +3,12 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strongroom.functions.times import micros
-from strongroom.operators.staging import stamp_months, stamp_period
 from strongroom.retail.dataset import RetailData
+from strongroom.retail.imports import import_export
 from strongroom.retail.mart import read_mart, refresh_mart
-from strongroom.retail.model import CSV_SCHEMA, DEFAULT_SOURCE, DELIVERIES, RETAIL
+from strongroom.retail.model import DEFAULT_SOURCE, DELIVERIES, RETAIL
 from strongroom.retail.staging import STAGED_LINES, stage_files
-from strongroom.sources.csv_files import read_csv
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import BadKeys, Vault
 
@@ -32,12 +29,12 @@ def run_warehouse(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     # The copy keeps all layers on one list while the sender goes on adding to theirs.
-    deliveries = warehouse.publish(DELIVERIES, RetailData(spark, input_dir).deliveries)
+    listed = RetailData(spark, input_dir).deliveries
+    earlier = warehouse.read(DELIVERIES).join(listed, "delivery_id", "left_anti")
+    deliveries = warehouse.publish(DELIVERIES, listed.unionByName(earlier))
     stage_files(warehouse, f"{input_dir}/{LANDING}", deliveries, listed_only=True)
     vault = Vault.open(warehouse, RETAIL)
-    # A stream may have staged a delivery before it was listed, and so without its month.
-    staged = stamp_months(warehouse.read(STAGED_LINES), deliveries)
-    vault.load_deliveries(staged, deliveries, bad_keys)
+    vault.load_deliveries(warehouse.read(STAGED_LINES), deliveries, bad_keys)
     refresh_mart(vault)
     return read_mart(warehouse)
 
@@ -49,19 +46,15 @@ def load_export(
     month: date,
     load_ts: datetime,
     source: str = DEFAULT_SOURCE,
+    lenient: bool = False,
 ) -> DataFrame:
     """Take one month's CSV export through the three layers, and return the profit mart.
 
-    This is the way in without a list of deliveries. It is as strict as a database: a bad value
-    stages nothing, a null key loads nothing, and a discount of 1 or an overflow leaves the mart as
+    This is the way in without a sender's list. Unless ``lenient``, it is as strict as a database:
+    a bad value or a null key writes nothing, and a discount of 1 or an overflow leaves the mart as
     it was. The export is known by its ``load_ts``, so a rerun with the same one adds nothing.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    delivery_id = micros(load_ts)
-    rows = stamp_period(read_csv(spark, csv_path, CSV_SCHEMA), month)
-    rows = rows.withColumn("delivery_id", F.lit(delivery_id))
-    staged = warehouse.publish(STAGED_LINES, rows, partitions=[delivery_id])
-    vault = Vault.open(warehouse, RETAIL)
-    vault.load(staged, load_ts, source, BadKeys.FAIL)
-    refresh_mart(vault, strict=True)
-    return read_mart(warehouse)
+    vault = Vault.open(Warehouse(spark, warehouse_dir), RETAIL)
+    import_export(vault, csv_path, month, load_ts, source, lenient)
+    refresh_mart(vault, strict=not lenient)
+    return read_mart(vault.warehouse)

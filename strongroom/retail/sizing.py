@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import key_text
-from strongroom.model import CONTROL_LAYER
+from strongroom.model import CONTROL_LAYER, VaultModel
 from strongroom.operators.keys import has_null, keyed_rows, link_tag
 from strongroom.operators.sketches import (
     distinct_estimate,
@@ -48,13 +48,13 @@ def key_counts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def hot_links(staged: DataFrame, share: Fraction = HOT_SHARE) -> DataFrame:
+def hot_links(staged: DataFrame, model: VaultModel, share: Fraction = HOT_SHARE) -> DataFrame:
     """The link hashes with at least ``share`` of the rows that have whole keys."""
-    complete = staged.where(~has_null(RETAIL.key_columns))
-    candidates, total = heavy_candidates(complete, link_tag(RETAIL), share)
+    complete = staged.where(~has_null(model.key_columns))
+    candidates, total = heavy_candidates(complete, link_tag(model), share)
     return (
-        keyed_rows(candidates.groupBy(RETAIL.key_columns).count(), RETAIL)
-        .groupBy(RETAIL.link_hash)
+        keyed_rows(candidates.groupBy(model.key_columns).count(), model)
+        .groupBy(model.link_hash)
         .agg(F.sum("count").alias("estimated_rows"))
         .where(F.col("estimated_rows") >= ceil(share * total))
         .withColumn("total_rows", F.lit(total).cast("long"))

@@ -22,7 +22,7 @@ from strongroom.retail.model import (
 )
 from strongroom.session import run_together
 from strongroom.sources.csv_files import PART, list_parts, number_lines, scan_lines, with_position
-from strongroom.sources.records import from_records, partition_values, to_records
+from strongroom.sources.records import partition_values, to_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
@@ -73,6 +73,12 @@ STAGED_PARTS = Table(
     "The landed files and parts of files that need not be read again",
     (DELIVERY_ID, FILE_ID, column("first_line", LongType(), "The line that the part starts at")),
 )
+UNLISTED_DELIVERIES = Table(
+    CONTROL_LAYER,
+    "unlisted_deliveries",
+    "Deliveries whose staged rows have no month yet, because they came before their listing",
+    (DELIVERY_ID,),
+)
 
 
 def stage_files(
@@ -89,40 +95,59 @@ def stage_files(
     delivery wait until ``deliveries`` lists it.
     """
     with warehouse.transaction() as tx:
+        stamp_newly_listed(tx, deliveries)
         pending = list_parts(tx.spark, folder).join(tx.read(STAGED_PARTS), PART, "left_anti")
         if listed_only:
             pending = pending.join(deliveries, "delivery_id", "left_semi")
-        # One record for each new file, as in the listing that Spark itself keeps of a scan.
-        parts = to_records(pending)
-        if not parts:
+        pending = materialize(pending)
+        # Spark's reader has to be told the paths, and keeps such a listing of any scan anyway.
+        paths = [part["path"] for part in to_records(pending.select("path"))]
+        if not paths:
             return []
 
-        lines = parse_files(scan_lines(tx.spark.read, [part["path"] for part in parts]))
+        lines = parse_files(scan_lines(tx.spark.read, paths))
         refused = []
         if strict:
             bad = tx.replace(REFUSED_LINES, lines.where(IS_REJECTED))
             refused = sorted(partition_values(bad, "delivery_id"))
             lines = lines.where(~F.col("delivery_id").isin(refused))
-        write_lines(tx, lines, deliveries)
-        done = (part for part in parts if part["delivery_id"] not in refused)
-        tx.append(STAGED_PARTS, from_records(tx.spark, done, STAGED_PARTS.schema).coalesce(1))
+        done = pending.where(~F.col("delivery_id").isin(refused))
+        writes = partial(write_lines, tx, lines, deliveries), partial(tx.append, STAGED_PARTS, done)
+        run_together(tx.spark, writes)
         return refused
 
 
-def parse_files(scanned: DataFrame) -> DataFrame:
+def stamp_newly_listed(tx: Transaction, deliveries: DataFrame) -> None:
+    """Give rows that were staged before their listing their month. Call it before staging more."""
+    if not tx.before.has_files(UNLISTED_DELIVERIES):
+        return
+    waiting = tx.read(UNLISTED_DELIVERIES)
+    if due := partition_values(waiting.join(deliveries, "delivery_id"), "delivery_id"):
+        tx.replace(STAGED_LINES, stamp_months(tx.read(STAGED_LINES, due), deliveries), due)
+        tx.replace(UNLISTED_DELIVERIES, waiting.join(deliveries, "delivery_id", "left_anti"))
+
+
+def parse_files(scanned: DataFrame, delivery_id: int | None = None) -> DataFrame:
     """Parse and number the lines of whole files, reading them once."""
-    return number_lines(materialize(parse_lines(with_position(scanned), CSV_SCHEMA)))
+    return number_lines(materialize(parse_lines(with_position(scanned), CSV_SCHEMA)), delivery_id)
 
 
 def write_lines(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
     """Send each parsed data line to staging or to quarantine, and update the files' records."""
     accepted = stamp_months(lines.where(IS_ACCEPTED), deliveries)
+
+    def keep_records() -> None:
+        tx.replace(FILE_CONTROL, _file_records(lines, tx.read(FILE_CONTROL)))
+
+    def note_unlisted() -> None:
+        seen = tx.read(UNLISTED_DELIVERIES).union(lines.select("delivery_id")).distinct()
+        tx.replace(UNLISTED_DELIVERIES, seen.join(deliveries, "delivery_id", "left_anti"))
+
     writes = [
         partial(tx.append, STAGED_LINES, accepted),
         partial(tx.append, REJECTED_LINES, lines.where(IS_REJECTED)),
-        partial(tx.replace, FILE_CONTROL, _file_records(lines, tx.read(FILE_CONTROL))),
     ]
-    run_together(tx.spark, writes)
+    run_together(tx.spark, [*writes, keep_records, note_unlisted])
 
 
 def _file_records(lines: DataFrame, so_far: DataFrame) -> DataFrame:

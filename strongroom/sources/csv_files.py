@@ -46,15 +46,16 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, delivery_id: int | None = None) -> DataFrame:
     """Replace path, split and position by the file's ``PART`` and the ``line_no``.
 
     Lines are counted per split, and only these counts are put in order: a line's number is its
-    place in its split plus the lines of the splits before.
+    place in its split plus the lines of the splits before. Given their ``delivery_id``, files may
+    have any name; one that doesn't tell its ``file_id`` is known by a hash of its path.
     """
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        _with_part(lines.groupBy("path", "split").agg(F.count("*"), F.min("position")))
+        _with_part(lines.groupBy("path", "split").agg(F.count("*"), F.min("position")), delivery_id)
         .toDF("path", "split", "lines", "start", *PART)
         .withColumn("lines_before", F.sum("lines").over(earlier))
         .selectExpr("path", "split", *PART, "coalesce(lines_before, 0) - start AS shift")
@@ -64,14 +65,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.drop("path", "split", "position", "shift")
 
 
-def _with_part(files: DataFrame) -> DataFrame:
+def _with_part(files: DataFrame, delivery_id: int | None = None) -> DataFrame:
     def number(group: int) -> str:
         return f"try_cast(regexp_extract(path, r'{PART_PATH}', {group}) AS BIGINT)"
 
     misnamed = "raise_error('not named as a delivered file: ' || path)"
+    delivery = f"coalesce({number(1)}, {misnamed})" if delivery_id is None else f"{delivery_id}L"
     return files.selectExpr(
         "*",
-        f"coalesce({number(1)}, {misnamed}) AS delivery_id",
-        f"{number(2)} AS file_id",
+        f"{delivery} AS delivery_id",
+        f"coalesce({number(2)}, xxhash64(path)) AS file_id",
         f"coalesce({number(3)}, 1) AS first_line",
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.errors import MissingTableError
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Warehouse
 
@@ -11,11 +12,19 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.snapshot = Warehouse(spark, folder).snapshot()
+        warehouse = Warehouse(spark, folder)
+        self.snapshot = warehouse.snapshot()
+        self._names = set(warehouse.files.names(warehouse.root))
+
+    def has(self, table: Table) -> bool:
+        return self.snapshot.has_files(table) or f"{table.name}.parquet" in self._names
 
     def read(self, table: Table) -> DataFrame:
         """The table's declared columns, or all that it has if it declares none."""
         if table.name in self.snapshot.tables:
-            return self.snapshot.read(table).select(table.schema.names or "*")
+            rows = self.snapshot.read(table)
+            return rows.to(table.schema) if table.columns else rows
+        if not self.has(table):
+            raise MissingTableError(f"{self.snapshot.root} has no table {table.name}")
         reader = self.spark.read.schema(table.schema) if table.columns else self.spark.read
         return reader.parquet(f"{self.snapshot.root}/{table.name}.parquet")

@@ -1,9 +1,23 @@
-"""Giving a warehouse's tables names in Spark SQL. Views show the commit that they were made at."""
+"""Giving a warehouse's tables names in Spark SQL. A view shows one commit until it is renewed."""
 
 import re
+from functools import partial
+from hashlib import sha256
 
+from strongroom.session import run_together
 from strongroom.sources.table import Table
-from strongroom.sources.warehouse import NULL_PARTITION, Warehouse
+from strongroom.sources.warehouse import NULL_PARTITION, Snapshot, Warehouse
+
+LAYERS = {
+    "stg": "Staging: delivered rows, typed but otherwise as they came",
+    "dds": "Data Vault 2.0: keys in hubs, their combinations in links, history in satellites",
+    "cdm": "Marts for BI tools, derived from the vault",
+    "control": "Logs, rows set aside and problem reports",
+}
+# Marks a warehouse whose tables are in the catalog.
+PUBLISHED = "published"
+# The view property that tells which files and descriptions a view was made for.
+_STATE = "strongroom.state"
 
 
 def register_views(warehouse: Warehouse) -> None:
@@ -16,21 +30,41 @@ def register_views(warehouse: Warehouse) -> None:
 def publish_views(warehouse: Warehouse) -> None:
     """Enter each table in the catalog under its layer, such as ``cdm.profit``, for BI tools.
 
-    The views carry the descriptions of tables and columns. Publish again after a load.
+    Schemas, views and columns carry their descriptions. From now on, ``renew_views`` has effect.
     """
+    with warehouse.transaction() as tx:
+        tx.marks[PUBLISHED] = 1
+    renew_views(warehouse)
+
+
+def renew_views(warehouse: Warehouse) -> None:
+    """If the warehouse is published, point the views that are out of date at the latest commit."""
     snapshot = warehouse.snapshot()
-    for table in snapshot.declarations():
-        columns = ", ".join(
-            f"`{field.name}` COMMENT {_literal(field.metadata.get('comment', ''))}"
-            for field in table.columns
-        )
-        location = warehouse.files.qualified(snapshot.location(table))
-        query = _query(table, location, snapshot.tables[table.name].folders)
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{table.layer}`")
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW `{table.layer}`.`{table.name}` ({columns})"
-            f" COMMENT {_literal(table.description)} AS {query}"
-        )
+    if PUBLISHED not in snapshot.marks:
+        return
+    tables = snapshot.declarations()
+    for layer in sorted({table.layer for table in tables}):
+        description = _literal(LAYERS.get(layer, ""))
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` COMMENT {description}")
+    run_together(warehouse.spark, (partial(_renew, warehouse, snapshot, table) for table in tables))
+
+
+def _renew(warehouse: Warehouse, snapshot: Snapshot, table: Table) -> None:
+    spark, name = warehouse.spark, f"`{table.layer}`.`{table.name}`"
+    stored = snapshot.tables[table.name]
+    location = warehouse.files.qualified(snapshot.location(table))
+    state = sha256(f"{location} {stored}".encode()).hexdigest()
+    if spark.catalog.tableExists(name):
+        if spark.sql(f"SHOW TBLPROPERTIES {name} ('{_STATE}')").first()["value"] == state:
+            return
+    columns = ", ".join(
+        f"`{field.name}` COMMENT {_literal(field.metadata.get('comment', ''))}"
+        for field in table.columns
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {_literal(table.description)}"
+        f" TBLPROPERTIES ('{_STATE}' = '{state}') AS {_query(table, location, stored.folders)}"
+    )
 
 
 def _query(table: Table, location: str, folders: dict[str, str]) -> str:

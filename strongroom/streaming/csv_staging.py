@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.operators.csv_lines import parse_lines
 from strongroom.retail.model import CSV_SCHEMA
-from strongroom.retail.staging import STAGED_PARTS, parse_files, write_lines
+from strongroom.retail.staging import STAGED_PARTS, parse_files, stamp_newly_listed, write_lines
 from strongroom.sources.csv_files import PART, scan_lines
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Transaction, Warehouse
@@ -27,7 +27,7 @@ def stream_files(
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
         lines = parse_files(batch).join(tx.read(STAGED_PARTS), PART, "left_anti")
-        write_lines(tx, lines, deliveries())
+        _stage(tx, lines, deliveries())
         tx.append(STAGED_PARTS, lines.select(PART).distinct())
 
     files = scan_lines(warehouse.spark.readStream, folder)
@@ -43,6 +43,11 @@ def stream_lines(
     """Stage lines that a shipper has numbered, and that may so arrive in any order and batching."""
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
-        write_lines(tx, materialize(parse_lines(batch, CSV_SCHEMA)), deliveries())
+        _stage(tx, materialize(parse_lines(batch, CSV_SCHEMA)), deliveries())
 
     return start_transactions(lines, warehouse, "csv_lines", stage, every)
+
+
+def _stage(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
+    stamp_newly_listed(tx, deliveries)
+    write_lines(tx, lines, deliveries)

@@ -1,7 +1,6 @@
 """Keeping the profit mart current straight from a stream of staged rows."""
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,32 +8,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from strongroom.functions.measures import PROFIT_MEASURES, row_measures, sums
+from strongroom.functions.measures import PROFIT_MEASURES, profit_sums, sums
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS
 from strongroom.operators.keys import has_null
 from strongroom.operators.ranking import first_per_key
 from strongroom.operators.staging import stamp_deliveries
-from strongroom.retail.mart import PROFIT_MART, mart_rows
-from strongroom.retail.model import RETAIL
+from strongroom.retail.mart import GRAIN, PROFIT_MART, mart_rows
+from strongroom.retail.model import DELIVERY_ID, RETAIL
 from strongroom.session import run_together
 from strongroom.sources.layout import arranged
-from strongroom.sources.records import partition_values
+from strongroom.sources.records import to_records
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction, Warehouse
 from strongroom.streaming.sink import start_transactions
-from strongroom.vault.single_table import null_key_table
+from strongroom.vault.quarantine import null_key_table
 
+_KEY_FIELDS = [field for hub in RETAIL.hubs for field in hub.key]
+_SUM_FIELDS = [column(name, DecimalType(38, 10), "Unrounded sum") for name in PROFIT_MEASURES]
 LATEST_TOTALS = Table(
     CONTROL_LAYER,
     "latest_totals",
     "For each combination of keys, the totals of its newest delivery as far as it has arrived",
-    (
-        *(field for hub in RETAIL.hubs for field in hub.key),
-        LOAD_FIELDS[0],
-        *(column(name, DecimalType(38, 10), "Unrounded sum") for name in PROFIT_MEASURES),
-    ),
+    (*_KEY_FIELDS, LOAD_FIELDS[0], *_SUM_FIELDS),
     partition_by="report_period",
 )
+PARKED_TOTALS = Table(
+    CONTROL_LAYER,
+    "parked_totals",
+    "Totals of streamed rows that wait for their delivery to be listed",
+    (DELIVERY_ID, *_KEY_FIELDS, *_SUM_FIELDS),
+    partition_by="delivery_id",
+)
 
 
 def stream_mart(
@@ -46,28 +51,59 @@ def stream_mart(
     """Upsert the mart after each batch. Rows may come in any order, and deliveries in pieces.
 
     Only a combination's newest delivery counts: more rows of it are added, a newer one takes its
-    figures back, and an older one is ignored. ``deliveries`` reads the current list. Rows with a
-    null key column are set aside.
+    figures back, and an older one is ignored. ``deliveries`` reads the current list. The totals of
+    an unlisted delivery are parked until the first batch or start of the stream after its listing.
+    Rows with a null key column are set aside.
     """
     is_unusable = has_null(RETAIL.key_columns)
 
     def write(tx: Transaction, batch: DataFrame) -> None:
-        rows = stamp_deliveries(batch, deliveries())
-        set_aside = partial(tx.append, null_key_table(RETAIL), rows.where(is_unusable))
-        months = partition_values(batch.where("report_period IS NOT NULL"), "report_period")
-        run_together(tx.spark, [partial(_upsert, tx, rows.where(~is_unusable), months), set_aside])
+        listed = deliveries()
+        unusable = stamp_deliveries(batch.where(is_unusable), listed, keep_unlisted=True)
+        usable = batch.where(~is_unusable).groupBy("delivery_id", *RETAIL.key_columns)
+        take_in = partial(_take_in, tx, usable.agg(*profit_sums()), listed)
+        run_together(tx.spark, [take_in, partial(tx.append, null_key_table(RETAIL), unusable)])
 
+    with warehouse.transaction() as tx:
+        if tx.before.has_files(PARKED_TOTALS):
+            _take_in(tx, tx.read(PARKED_TOTALS, partitions=[]), deliveries())
     return start_transactions(staged, warehouse, PROFIT_MART.name, write, every)
 
 
-def _upsert(tx: Transaction, rows: DataFrame, months: list[date]) -> None:
-    """Fold the rows into ``LATEST_TOTALS``, and replace their ``months`` of the mart."""
-    stored = tx.read(LATEST_TOTALS, months)
+def regrouped(stored: DataFrame, totals: DataFrame) -> DataFrame:
+    """The new ``LATEST_TOTALS`` of just those rows of the mart that the ``totals`` belong to."""
     versions = (
-        stored.unionByName(rows.withColumns(row_measures()).select(stored.columns))
+        stored.join(totals.select(GRAIN), GRAIN, "left_semi")
+        .unionByName(totals.select(stored.columns))
         .groupBy(*RETAIL.key_columns, "s_load_dts")
         .agg(*sums(*PROFIT_MEASURES))
     )
-    latest = first_per_key(versions, RETAIL.key_columns, F.desc("s_load_dts"))
-    latest = tx.replace(LATEST_TOTALS, arranged(latest, "report_period", partitions=months), months)
-    tx.replace(PROFIT_MART, arranged(mart_rows(latest), "report_period", partitions=months), months)
+    return first_per_key(versions, RETAIL.key_columns, F.desc("s_load_dts"))
+
+
+def _take_in(tx: Transaction, arrived: DataFrame, listed: DataFrame) -> None:
+    """Park the totals of unlisted deliveries. Upsert the others, and those that have waited."""
+    released = tx.read(PARKED_TOTALS).join(listed, "delivery_id", "left_semi")
+    offered = arrived.unionByName(released)
+    totals = materialize(stamp_deliveries(offered, listed, keep_unlisted=True))
+    is_listed = F.col("s_load_dts").isNotNull()
+    portions = totals.select("delivery_id", "report_period", is_listed.alias("due"))
+    found = to_records(portions.distinct())
+    due = [part for part in found if part["due"]]
+    if len(due) < len(found) or tx.before.has_files(PARKED_TOTALS):
+        tx.replace(PARKED_TOTALS, totals.where(~is_listed), {part["delivery_id"] for part in due})
+    if not due:
+        return
+
+    months, totals = {part["report_period"] for part in due}, totals.where(is_listed)
+    latest = materialize(regrouped(tx.read(LATEST_TOTALS, months), totals))
+
+    def upsert(table: Table, rows: DataFrame) -> None:
+        # Parquet can't be edited, so a month's other rows are copied. While the batch is small
+        # enough for Spark to broadcast, they aren't shuffled.
+        others = tx.read(table, months).join(totals.select(GRAIN), GRAIN, "left_anti")
+        rows = arranged(rows, "report_period", partitions=months)
+        tx.replace(table, others.unionByName(rows), months)
+
+    changes = {LATEST_TOTALS: latest, PROFIT_MART: mart_rows(latest)}
+    run_together(tx.spark, (partial(upsert, *change) for change in changes.items()))

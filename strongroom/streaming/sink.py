@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.session import configure
 from strongroom.sources.table import Table
+from strongroom.sources.views import renew_views
 from strongroom.sources.warehouse import Transaction, Warehouse
 
 
@@ -36,6 +37,7 @@ def start_batches(
     def handle_configured(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         handle(batch, batch_id)
+        renew_views(warehouse)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -23,7 +23,7 @@ def inventory(vault: VaultTables) -> DataFrame:
     no_member = ["0 AS sub_id", "CAST(NULL AS BINARY) AS hash_diff"]
     own_hashes = [*model.hub_hashes, model.link_hash, model.link_hash]
     return stacked(
-        vault.read(table).selectExpr(
+        (vault.history if table == model.satellite_table else vault.read(table)).selectExpr(
             f"'{table.name}' AS table_name",
             f"{own_hash} AS hash_key",
             *(["sub_id", "hash_diff"] if table == model.satellite_table else no_member),
@@ -35,7 +35,7 @@ def inventory(vault: VaultTables) -> DataFrame:
 
 def declared_keys(vault: VaultTables) -> list[KeyCheck]:
     """The primary and business key of every table, and the satellite's member positions."""
-    model, link, satellite = vault.model, vault.link, vault.satellite
+    model, link, satellite = vault.model, vault.link, vault.history
     keyed = [(hub.table, vault.hub(hub), hub.hash_key, hub.columns) for hub in model.hubs]
     keyed.append((model.link_table, link, model.link_hash, model.hub_hashes))
     return [
@@ -70,23 +70,27 @@ def hash_collisions(vault: VaultTables, staged: DataFrame) -> DataFrame:
     return stacked(found).select("hub_name", "hash_key", *key_columns, "is_stored", "staged_rows")
 
 
+def hub_hashes(vault: VaultTables) -> DataFrame:
+    """The ``hub_name`` and ``hub_hash`` of every hub row."""
+    return stacked(
+        vault.hub(hub).selectExpr(f"'{hub.name}' AS hub_name", f"{hub.hash_key} AS hub_hash")
+        for hub in vault.model.hubs
+    )
+
+
 def orphans(vault: VaultTables) -> DataFrame:
     """Hashes that point at no row, and links without members, each with its ``problem``."""
     model, link_hash = vault.model, vault.model.link_hash
     tally = [F.count("*").alias("row_count"), F.min("s_load_dts").alias("first_load")]
-    held = stacked(
-        vault.hub(hub).selectExpr(f"'{hub.name}' AS hub_name", f"{hub.hash_key} AS hub_hash")
-        for hub in model.hubs
-    )
     missing_hubs = (
         hub_references(vault.link, model, "s_load_dts")
         .groupBy("hub_name", "hub_hash")
         .agg(*tally)
-        .join(held, ["hub_name", "hub_hash"], "left_anti")
+        .join(hub_hashes(vault), ["hub_name", "hub_hash"], "left_anti")
         .selectExpr("'missing_' || hub_name", "hub_hash", "row_count", "first_load")
     )
     unmatched_links = (
-        vault.satellite.groupBy(link_hash)
+        vault.history.groupBy(link_hash)
         .agg(*tally)
         .join(vault.link.select(link_hash, "s_load_dts"), link_hash, "full")
         .where("row_count IS NULL OR s_load_dts IS NULL")
@@ -113,7 +117,7 @@ def wrong_hashes(vault: VaultTables) -> DataFrame:
             "expected_hash",
         )
 
-    members = vault.satellite.withColumn("expected_hash", hash_diff(model.payload))
+    members = vault.history.withColumn("expected_hash", hash_diff(model.payload))
     links = with_expected_link_hash(vault.link, model, "expected_hash")
     position = ("sub_id", "valid_from")
     found = [
@@ -134,7 +138,7 @@ def misnumbered_members(vault: VaultTables) -> DataFrame:
     a link again counts as a change.
     """
     model = vault.model
-    members = vault.satellite.select(*model.member_key, *model.payload, "is_active")
+    members = vault.history.select(*model.member_key, *model.payload, "is_active")
     order = [*map(F.asc_nulls_last, model.payload), "sub_id"]
     numbered = number_rows(members, [model.link_hash, "valid_from"], order, "expected_sub_id")
     return numbered.where("sub_id != expected_sub_id").drop(*model.payload)
@@ -143,7 +147,7 @@ def misnumbered_members(vault: VaultTables) -> DataFrame:
 def validity_overlaps(vault: VaultTables) -> DataFrame:
     """The pairs of rows of one member position that are valid at the same time."""
     position = [vault.model.link_hash, "sub_id"]
-    rows = vault.satellite.withColumn("valid_to", F.expr(f"coalesce(valid_to, {END_OF_TIME})"))
+    rows = vault.history.withColumn("valid_to", F.expr(f"coalesce(valid_to, {END_OF_TIME})"))
     return overlapping_pairs(rows, position).selectExpr(
         *position,
         "earlier_from",
@@ -155,7 +159,7 @@ def validity_overlaps(vault: VaultTables) -> DataFrame:
 def lost_members(vault: VaultTables, measures: Sequence[str]) -> DataFrame:
     """The links with positions that have no active row, and the last ``measures`` of those."""
     link_hash = vault.model.link_hash
-    positions = vault.satellite.groupBy(link_hash, "sub_id").agg(
+    positions = vault.history.groupBy(link_hash, "sub_id").agg(
         F.expr("NOT bool_or(is_active) AS is_lost"),
         *(F.max_by(name, "valid_from").alias(name) for name in measures),
     )

@@ -1,7 +1,7 @@
 """The record of a vault's finished loads. It tells what each changed, and makes reruns safe."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -17,6 +17,9 @@ LOAD_SCHEMA = StructType([column("load_id", LongType(), "The loaded delivery"),
 HELD_COUNTERS = {NULL_KEY: "null_key_rows", HASH_COLLISION: "collision_rows"}
 # Marks the last commit that changed the vault in another way than by a logged load.
 REWRITTEN = "vault_rewritten"
+# The statuses of loads that left nothing in the vault: for a null key, for being offered after a
+# later load, and for having been rolled back for good.
+REJECTED, LATE, UNDONE = "rejected", "late", "undone"
 
 # Numbers of rows, by the time of their load and the name of their counter in the log.
 type Counts = Counter[tuple[datetime, str]]
@@ -35,22 +38,37 @@ def log_table(model: VaultModel) -> Table:
         "Finished loads and what each one changed",
         (
             *LOAD_SCHEMA,
-            column("status", StringType(), "loaded, rejected or empty"),
+            column("status", StringType(), "loaded, empty, rejected, late or undone"),
             *counters,
             column("shard_keys", ArrayType(StringType()), "Keys of the sharding hub it loaded"),
+            column("shards", ArrayType(StringType()), "The hashes that its links are stored under"),
             column("commit", LongType(), "The warehouse version that made the load visible"),
         ),
     )
 
 
+def satellite_log_table(satellite: Table) -> Table:
+    return Table(
+        CONTROL_LAYER,
+        f"load_log_{satellite.name}",
+        "Loads of this satellite alone",
+        (
+            *LOAD_FIELDS,
+            column("status", StringType(), "loaded or late"),
+            column("staged_rows", LongType(), "Rows that the load was given"),
+        ),
+    )
+
+
 def log_loads(
     tx: Transaction,
     loads: Sequence[Record],
     intake: Intake,
-    rejected: Collection[datetime],
+    refused: Mapping[datetime, str],
     changes: Counts,
+    shards: Collection[tuple[datetime, str]],
 ) -> None:
-    """Append one entry for each load, from what it brought and the ``changes`` that it made."""
+    """Append an entry for each load: what it brought, and its ``changes`` or its refusal."""
     counts = Counter(changes)
     shard_keys = {load["s_load_dts"]: [] for load in loads}
     for portion in intake.portions:
@@ -58,7 +76,7 @@ def log_loads(
         counts[time, "staged_rows"] += portion.rows
         if portion.reason:
             counts[time, HELD_COUNTERS[portion.reason]] += portion.rows
-        elif time not in rejected:
+        elif time not in refused:
             counts[time, "loaded_rows"] += portion.rows
             if portion.shard_key is not None:
                 shard_keys[time].append(portion.shard_key)
@@ -68,9 +86,10 @@ def log_loads(
         status = "loaded" if counts[time, "staged_rows"] else "empty"
         return {
             **load,
-            "status": "rejected" if time in rejected else status,
+            "status": refused.get(time, status),
             **{name: counts[time, name] for name in _counters(intake.model)},
             "shard_keys": sorted(shard_keys[time]),
+            "shards": sorted(shard for load_time, shard in shards if load_time == time),
             "commit": tx.version,
         }
 

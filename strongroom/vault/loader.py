@@ -15,21 +15,32 @@ from pyspark.sql import functions as F
 from strongroom.errors import LoadOrderError, ModelError, NullKeyError
 from strongroom.functions.times import as_utc, micros
 from strongroom.model import VaultModel
-from strongroom.operators.keys import with_expected_link_hash, with_shard
+from strongroom.operators.combine import stacked
+from strongroom.operators.keys import has_null, with_expected_link_hash, with_shard
 from strongroom.session import run_together
 from strongroom.sources.records import Record, from_records, to_records
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
+from strongroom.vault.bookkeeping import control_tables
 from strongroom.vault.intake import Intake
 from strongroom.vault.load_log import (
+    LATE,
     LOAD_SCHEMA,
+    REJECTED,
     REWRITTEN,
     Counts,
     latest_load_mark,
     log_loads,
     log_table,
+    satellite_log_table,
+)
+from strongroom.vault.merge import (
+    HASH_COLLISIONS,
+    by_shard,
+    merge_keys,
+    merge_satellite,
+    stored_shards,
 )
-from strongroom.vault.merge import HASH_COLLISIONS, by_shard, merge_keys, merge_satellite
 from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
 from strongroom.vault.tables import VaultTables
 
@@ -74,7 +85,8 @@ class Vault:
 
     def tables(self) -> VaultTables:
         """All tables as of the latest commit. Later commits don't change what it reads."""
-        return VaultTables(self.model, self.warehouse.snapshot().read)
+        snapshot = self.warehouse.snapshot()
+        return VaultTables(self.model, snapshot.read, snapshot.has_files)
 
     def log(self) -> DataFrame:
         """One row for each finished load, with what it changed."""
@@ -85,11 +97,19 @@ class Vault:
         with self.warehouse.transaction() as tx:
             self._create(tx)
 
+    def check_time(self, load_ts: datetime) -> None:
+        """Raise ``LoadOrderError`` unless ``load`` may use this time, or has used it already."""
+        latest = self.warehouse.snapshot().marks.get(latest_load_mark(self.model))
+        own_entry = self.log().where(F.col("load_id") == micros(load_ts))
+        if latest is not None and latest >= micros(load_ts) and own_entry.isEmpty():
+            raise LoadOrderError(f"the vault already has a load at or after {load_ts}")
+
     def load(
         self, rows: DataFrame, load_ts: datetime, source: str, bad_keys: BadKeys = BadKeys.FAIL
     ) -> None:
         """Load all rows as one load, known by its time. A rerun does nothing."""
         self.model.check_source(rows.schema)
+        self.check_time(load_ts)
         load = {"load_id": micros(load_ts), "s_load_dts": as_utc(load_ts), "s_load_source": source}
         loads = from_records(rows.sparkSession, [load], LOAD_SCHEMA)
         rows = rows.withColumn("load_id", F.lit(load["load_id"]).cast("long"))
@@ -105,7 +125,9 @@ class Vault:
         """Load the listed deliveries that the log lacks, as if one by one in ``load_ts`` order.
 
         Up to ``per_commit`` deliveries are merged in one pass and become visible together, so a
-        backlog costs one shuffle of its rows and not one of the vault for each delivery.
+        backlog costs one shuffle of its rows and not one of the vault for each delivery. A delivery
+        that is listed only after a later one was loaded would corrupt that one's history. It is
+        logged as late and holds up no other; list it again under a new id and time to load it.
         """
         self.model.check_source(staged.schema)
         loads = deliveries.select("delivery_id", "load_ts", "load_source").toDF(*LOAD_SCHEMA.names)
@@ -113,38 +135,57 @@ class Vault:
         self._load_pending(rows, loads, bad_keys, per_commit)
 
     def import_tables(self, source: VaultTables, only: Sequence[Table] | None = None) -> None:
-        """Replace all tables, or ``only`` some, by copies of an existing vault's."""
+        """Replace all tables, or ``only`` some, by copies of an existing vault's.
+
+        A hub brings its satellites along. The link's satellite brings its archive, and the logs
+        that tell which deliveries it holds.
+        """
         model = self.model
         if source.model.hashing != model.hashing:
             raise ModelError("the source has another hash scheme; rekey it instead")
         copies = {table: source.read(table) for table in only or model.tables}
+        optional = [each.table for each in model.hub_satellites if each.hub.table in copies]
+        if model.satellite_table in copies:
+            optional += [model.archive_table, *control_tables(model)]
+        copies |= {table: source.read(table) for table in optional if source.has(table)}
         if model.shard_by is not None and model.link_table in copies:
             # An edited link row may name another shard than deliveries of its hash go to.
             link = with_shard(with_expected_link_hash(source.link, model, "_due"), model)
             link = link.withColumn("shard", F.expr(f"if({model.link_hash} = _due, shard, NULL)"))
             copies[model.link_table] = by_shard(link)
-            if model.satellite_table in copies:
-                shards = link.select(model.link_hash, "shard")
-                members = source.satellite.join(shards, model.link_hash, "left")
-                copies[model.satellite_table] = by_shard(members)
+            shards = link.select(model.link_hash, "shard")
+            for tier in copies.keys() & {model.satellite_table, model.archive_table}:
+                members = copies[tier].drop("shard")
+                copies[tier] = by_shard(members.join(shards, model.link_hash, "left"))
         self.overwrite(copies)
 
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace whole tables in one commit, as a migration does.
 
-        Marts are built anew afterwards, and further loads must be later than the new satellite's.
+        Marts are built anew afterwards, and further loads must be later than those brought in.
         """
-        satellite = self.model.satellite_table
+        satellite, log = self.model.satellite_table, log_table(self.model)
         with self.warehouse.transaction() as tx:
+            if log in contents:
+                contents = {**contents, log: contents[log].withColumn("commit", F.lit(tx.version))}
             actions = [partial(tx.replace, table, rows) for table, rows in contents.items()]
             written = dict(zip(contents, run_together(tx.spark, actions), strict=True))
             tx.marks[REWRITTEN] = tx.version
             tx.marks[self.model.hashing_mark] = self.model.hashing.bits
             if satellite in written:
-                times = written[satellite].selectExpr("unix_micros(s_load_dts) AS micros")
-                tx.marks.pop(latest_load_mark(self.model), None)
-                if latest := times.orderBy(F.desc("micros")).first():
-                    tx.marks[latest_load_mark(self.model)] = latest.micros
+                self._reset_clock(tx, written)
+
+    def _reset_clock(self, tx: Transaction, written: Mapping[Table, DataFrame]) -> None:
+        """Note the latest load in these tables. One that changed nothing is only in a log."""
+        model, mark = self.model, latest_load_mark(self.model)
+        tiers = written.keys() & {model.satellite_table, model.archive_table}
+        logs = written.keys() & {log_table(model), satellite_log_table(model.satellite_table)}
+        dated = [written[table] for table in tiers]
+        dated += [written[table].where("status = 'loaded'") for table in logs]
+        times = stacked(rows.selectExpr("unix_micros(s_load_dts) AS micros") for rows in dated)
+        tx.marks.pop(mark, None)
+        if latest := times.orderBy(F.desc("micros")).first():
+            tx.marks[mark] = latest.micros
 
     def _create(self, tx: Transaction) -> None:
         for table in (*self.model.tables, log_table(self.model), HASH_COLLISIONS):
@@ -153,43 +194,63 @@ class Vault:
     def _load_pending(
         self, rows: DataFrame, loads: DataFrame, bad_keys: BadKeys, per_commit: int
     ) -> None:
+        is_screened = False
         while True:
             with self.loading() as tx:
                 pending = loads.join(tx.read(log_table(self.model)), "load_id", "left_anti")
-                batch = to_records(pending.orderBy("s_load_dts").limit(per_commit))
-                if batch:
-                    self._load_batch(tx, rows, batch, bad_keys)
-            if len(batch) < per_commit:
+                upcoming = to_records(pending.orderBy("s_load_dts").limit(per_commit + 1))
+                if len(upcoming) > per_commit and not is_screened:
+                    self._screen_backlog(rows, pending, bad_keys)
+                    is_screened = True
+                if upcoming:
+                    self._load_batch(tx, rows, upcoming[:per_commit], bad_keys)
+            if len(upcoming) <= per_commit:
                 return
 
+    def _screen_backlog(self, rows: DataFrame, pending: DataFrame, bad_keys: BadKeys) -> None:
+        """Raise before the first commit whatever a later one would."""
+        if not pending.groupBy("s_load_dts").count().where("count > 1").isEmpty():
+            raise LoadOrderError("two loads have the same time")
+        if bad_keys is BadKeys.FAIL:
+            faulty = rows.where(has_null(self.model.key_columns)).select("load_id").distinct()
+            for load in to_records(pending.join(faulty, "load_id").orderBy("s_load_dts").limit(1)):
+                raise NullKeyError(f"null key columns in the load of {load['s_load_dts']}")
+
     def _load_batch(
         self, tx: Transaction, rows: DataFrame, loads: list[Record], bad_keys: BadKeys
     ) -> None:
         """Validate, merge and log some loads, which are given in the order of their times."""
-        self._advance_clock(tx, [load["s_load_dts"] for load in loads])
+        late = self._advance_clock(tx, [load["s_load_dts"] for load in loads])
         self._create(tx)
         rows = rows.where(F.col("load_id").isin([load["load_id"] for load in loads]))
         # The broadcast has one row for each load of this commit.
         rows = rows.join(F.broadcast(from_records(tx.spark, loads, LOAD_SCHEMA)), "load_id")
-        ambiguous = ambiguous_keys(tx, self.model, rows) if bad_keys is BadKeys.QUARANTINE else None
+        ambiguous = None
+        if bad_keys is BadKeys.QUARANTINE:
+            ambiguous = ambiguous_keys(tx, self.model, rows.where(~F.col("s_load_dts").isin(late)))
         intake = Intake.screen(self.model, rows, ambiguous)
 
         faulty = intake.faulty_loads
         if faulty and bad_keys is BadKeys.FAIL:
             raise NullKeyError(f"null key columns in the load of {min(faulty)}")
-        rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else set()
-        changes = self._write(tx, intake.without(rejected))
-        log_loads(tx, loads, intake, rejected, changes)
+        rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else ()
+        refused = dict.fromkeys(rejected, REJECTED) | dict.fromkeys(late, LATE)
+        taken = intake.without(refused)
+        steps = [partial(self._write, tx, taken), partial(stored_shards, tx, taken)]
+        log_loads(tx, loads, intake, refused, *run_together(tx.spark, steps))
         for time in sorted(faulty):
             logger.info("the load of %s has bad keys; the policy is %s", time, bad_keys.value)
+        for time in late:
+            logger.warning("the load of %s is late: the vault already has a later one", time)
 
-    def _advance_clock(self, tx: Transaction, times: list[datetime]) -> None:
-        mark = latest_load_mark(self.model)
+    def _advance_clock(self, tx: Transaction, times: list[datetime]) -> list[datetime]:
+        """Note the last of these ascending times, and return those that the vault has passed."""
         if len(set(times)) < len(times):
             raise LoadOrderError("two loads have the same time")
-        if mark in tx.marks and tx.marks[mark] >= micros(times[0]):
-            raise LoadOrderError(f"the vault already has a load at or after {times[0]}")
-        tx.marks[mark] = micros(times[-1])
+        mark = latest_load_mark(self.model)
+        passed = tx.marks.get(mark, micros(times[0]) - 1)
+        tx.marks[mark] = max(passed, micros(times[-1]))
+        return [time for time in times if micros(time) <= passed]
 
     def _write(self, tx: Transaction, intake: Intake) -> Counts:
         """Write all tables at once. No table's new rows depend on another's.

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.functions.measures import TOTAL, sums
+from strongroom.operators.intervals import at_snapshots
 from strongroom.operators.keys import HUB_KEY, hub_references
 from strongroom.operators.ranking import running_totals
 from strongroom.sources.scratch import materialize
@@ -29,14 +30,15 @@ def links_of_keys(vault: VaultTables, requests: DataFrame) -> DataFrame:
 def key_totals(vault: VaultTables, requests: DataFrame, measures: Sequence[str]) -> DataFrame:
     """For each request, the links, members and sums of ``measures`` in force for its key.
 
-    Requests are never joined to links, of which a popular key has most. Every span adds its
-    figures when it starts and takes them back when it ends. These changes are summed per key and
-    instant, and a request reads their running total at its ``as_of``.
+    Only the links of requested keys are read, and single requests are never joined to them, since
+    a popular key has most. Every span adds its figures when it starts and takes them back when it
+    ends. These changes are summed per key and instant, and a request reads their running total.
     """
+    link_hash = vault.model.link_hash
     figures = ["links", "members", *measures, *(f"{name}_terms" for name in measures)]
-    changes = vault.with_hub_hashes(_link_changes(vault, measures, figures))
-    by_key = hub_references(changes, vault.model, "as_of", *figures)
-    by_key = by_key.groupBy(*HUB_KEY, "as_of").agg(*sums(*figures))
+    uses = materialize(links_of_keys(vault, requests.where("as_of IS NOT NULL")).drop("requests"))
+    changes = _link_changes(vault.of_links(uses), measures, figures)
+    by_key = changes.join(uses, link_hash).groupBy(*HUB_KEY, "as_of").agg(*sums(*figures))
 
     # A null as_of sorts before every change, so it reads zeros.
     probes = hashed_requests(vault, requests).select(*HUB_KEY, "as_of", "request_id")
@@ -54,6 +56,14 @@ def key_totals(vault: VaultTables, requests: DataFrame, measures: Sequence[str])
     )
 
 
+def versions_of_keys(
+    vault: VaultTables, requests: DataFrame, snapshots: DataFrame, *aggregates: Column
+) -> DataFrame:
+    """For each snapshot and link of a requested key: the version in force, and its aggregates."""
+    spans = spans_in_force(vault.of_links(links_of_keys(vault, requests)), *aggregates)
+    return at_snapshots(spans, snapshots, "valid_from", "until")
+
+
 def _link_changes(vault: VaultTables, measures: Sequence[str], figures: Sequence[str]) -> DataFrame:
     """What each link's ``figures`` gain or lose at each instant ``as_of``."""
     link_hash = vault.model.link_hash

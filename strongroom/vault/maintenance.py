@@ -1,6 +1,5 @@
 """Tidying a satellite's history: ending overlaps, and archiving what closed long ago."""
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -12,30 +11,24 @@ from strongroom.model import VaultModel
 from strongroom.operators.satellite import close_members
 from strongroom.session import run_together
 from strongroom.sources.records import partition_values
-from strongroom.sources.table import Table
+from strongroom.sources.warehouse import Partitions, Snapshot, Transaction
 from strongroom.vault.load_log import REWRITTEN
 from strongroom.vault.loader import Vault
 from strongroom.vault.merge import by_shard
 
 
-def archive_table(model: VaultModel) -> Table:
-    live = model.satellite_table
-    return replace(live, name=f"{live.name}_archive", description="Members that closed long ago")
-
-
 def end_overlaps(vault: Vault) -> None:
     """End every satellite row no later than the next row of its member position begins.
 
     The legacy reload rule moved the end of rows that were closed already, so that time travel
     counts a position twice. Rows that overlap no other stay as they are.
     """
-    satellite = vault.model.satellite_table
     in_time = Window.partitionBy(vault.model.link_hash, "sub_id").orderBy("valid_from")
     with vault.warehouse.transaction() as tx:
-        rows = tx.read(satellite).withColumn("next_from", F.lead("valid_from").over(in_time))
+        rows = both_tiers(tx.before, vault.model)
+        rows = rows.withColumn("next_from", F.lead("valid_from").over(in_time))
         ended = close_members(rows, "if(valid_to <= next_from, NULL, next_from)")
-        tx.replace(satellite, by_shard(ended))
-        tx.marks[REWRITTEN] = tx.version
+        replace_tiers(tx, vault.model, ended)
 
 
 def archive_closed(vault: Vault, before: datetime) -> None:
@@ -43,7 +36,7 @@ def archive_closed(vault: Vault, before: datetime) -> None:
 
     Only the shards that lose members are rewritten.
     """
-    live, archive = vault.model.satellite_table, archive_table(vault.model)
+    live, archive = vault.model.satellite_table, vault.model.archive_table
     is_old = ~F.col("is_active") & F.coalesce(F.col("valid_to") < instant(before), F.lit(False))
     with vault.warehouse.transaction() as tx:
         old = tx.read(live).where(is_old)
@@ -57,10 +50,27 @@ def archive_closed(vault: Vault, before: datetime) -> None:
 
 def full_history(vault: Vault) -> DataFrame:
     """Every member, with the ``tier`` that holds it: ``live`` or ``archive``."""
-    snapshot = vault.warehouse.snapshot()
-    live = snapshot.read(vault.model.satellite_table).withColumn("tier", F.lit("live"))
-    old = snapshot.read(archive_table(vault.model)).withColumn("tier", F.lit("archive"))
-    return live.unionByName(old).drop("shard")
+    return both_tiers(vault.warehouse.snapshot(), vault.model).drop("shard")
+
+
+def both_tiers(snapshot: Snapshot, model: VaultModel, shards: Partitions = None) -> DataFrame:
+    """The members in some shards, or in all, each with its ``tier``."""
+    live = snapshot.read(model.satellite_table, shards).withColumn("tier", F.lit("live"))
+    old = snapshot.read(model.archive_table, shards).withColumn("tier", F.lit("archive"))
+    return live.unionByName(old)
+
+
+def replace_tiers(
+    tx: Transaction, model: VaultModel, members: DataFrame, shards: Partitions = None
+) -> None:
+    """Write back what was read by ``both_tiers``. A member that is active again is live again."""
+    is_live = F.expr("tier = 'live' OR is_active")
+    tiers = {model.satellite_table: members.where(is_live)}
+    if tx.before.has_files(model.archive_table, shards):
+        tiers[model.archive_table] = members.where(~is_live)
+    writes = (partial(tx.replace, t, by_shard(rows, shards), shards) for t, rows in tiers.items())
+    run_together(tx.spark, writes)
+    tx.marks[REWRITTEN] = tx.version
 
 
 def tier_manifest(vault: Vault, *totals: Column) -> DataFrame:

@@ -9,6 +9,7 @@ Each merge returns the numbers of rows that it added or closed, for the load log
 
 from collections import Counter
 from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from strongroom.operators.satellite import (
 )
 from strongroom.session import run_together
 from strongroom.sources.layout import arranged
-from strongroom.sources.records import to_records
+from strongroom.sources.records import partition_values, to_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Transaction
@@ -117,17 +118,36 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     members = materialize(members)
     stored = tx.read(table, [*intake.shards, None])
     versions = materialize(changed_versions(members, stored, link_hash))
-    counts = _count_by_load(
-        versions, members_added="sum(members)", members_closed="sum(members_closed)"
+    tallies = {"members_added": "sum(members)", "members_closed": "sum(members_closed)"}
+    closing = versions.where("stored_sub_ids IS NOT NULL").selectExpr("explode(stored_shards) AS s")
+    counts, rewritten = run_together(
+        tx.spark,
+        [partial(_count_by_load, versions, **tallies), partial(partition_values, closing, "s")],
     )
     if counts:
-        closing = {p.shard for p in intake.sound_portions if counts[p.s_load_dts, "members_closed"]}
-        rewritten = [*closing, None] if closing else []
         merged = apply_versions(members, tx.read(table, rewritten), versions, link_hash)
         tx.replace(table, by_shard(merged, intake.shards), rewritten)
     return counts
 
 
+def stored_shards(tx: Transaction, intake: Intake) -> list[tuple[datetime, str]]:
+    """For each load, the sharding hub's hashes that the link rows of its delivered links have.
+
+    They are the delivered ones, but for imported link rows that were edited to name another.
+    """
+    model = intake.model
+    if model.shard_by is None:
+        return []
+    if not (intake.sound_portions and tx.before.has_files(model.link_table, [None])):
+        return [(portion.s_load_dts, portion.shard) for portion in intake.sound_portions]
+    edited = with_shard(tx.read(model.link_table, [None]), model)
+    edited = edited.selectExpr(model.link_hash, "shard AS named")
+    keys = intake.sound_rows.select(*model.key_columns, "s_load_dts").distinct()
+    links = with_shard(keyed_rows(keys, model), model).join(edited, model.link_hash, "left")
+    pairs = links.selectExpr("s_load_dts", "coalesce(named, shard) AS shard").distinct()
+    return [(pair["s_load_dts"], pair["shard"]) for pair in to_records(pairs)]
+
+
 def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> DataFrame:
     """Link or satellite rows ``arranged`` for their ``shards``. A huge link is split by members."""
     if "shard" not in rows.columns:

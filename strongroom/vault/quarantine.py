@@ -18,6 +18,16 @@ def quarantine_table(model: VaultModel) -> Table:
     return Table(CONTROL_LAYER, f"quarantine_{model.link.name}", description)
 
 
+def null_key_table(model: VaultModel) -> Table:
+    description = "Staged rows that were set aside because a key column is null"
+    return Table(CONTROL_LAYER, f"null_keys_{model.link.name}", description, (), "delivery_id")
+
+
+def set_aside_table(satellite: Table) -> Table:
+    description = "Rows that a load of this satellite alone couldn't take, with the reason"
+    return Table(CONTROL_LAYER, f"set_aside_{satellite.name}", description)
+
+
 def ambiguous_keys(tx: Transaction, model: VaultModel, rows: DataFrame) -> DataFrame | None:
     """The business keys that share their hash with another, and the load ``since`` which they do.
 

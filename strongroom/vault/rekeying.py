@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from strongroom.functions.hashing import SHA256, HashScheme
-from strongroom.model import CONTROL_LAYER
+from strongroom.model import CONTROL_LAYER, HubSatellite
 from strongroom.operators.combine import stacked
 from strongroom.operators.keys import with_expected_link_hash, with_shard
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Warehouse
-from strongroom.vault.load_log import log_table
+from strongroom.vault.bookkeeping import control_tables
 from strongroom.vault.loader import Vault
-from strongroom.vault.merge import by_shard
+from strongroom.vault.merge import HASH_COLLISIONS, by_shard
 from strongroom.vault.tables import VaultTables
 
 KEY_MAP = Table(
@@ -32,46 +32,65 @@ UNKEYED_LINKS = Table(CONTROL_LAYER, "unkeyed_links", "Links that got no new key
 UNKEYED_MEMBERS = Table(CONTROL_LAYER, "unkeyed_members", "Members that got no new key, unchanged")
 
 
-def rekey(
-    source: VaultTables,
-    target: Warehouse,
-    hashing: HashScheme = SHA256,
-    log: DataFrame | None = None,
-) -> Vault:
+def unkeyed_table(satellite: HubSatellite) -> Table:
+    description = "Versions without a hub row, which got no new key, unchanged"
+    return Table(CONTROL_LAYER, f"unkeyed_{satellite.name}", description)
+
+
+def rekey(source: VaultTables, target: Warehouse, hashing: HashScheme = SHA256) -> Vault:
     """Write the vault under new hashes of its stored business keys, with ``KEY_MAP``.
 
     A link that lacks a hub row has no business key to hash. Such links, their members and members
-    without a link go to quarantine. The returned vault goes on loading under the new scheme; given
-    the source's load ``log``, it also knows which deliveries are done.
+    without a link go to quarantine. Archive, logs and rows set aside come along, so the returned
+    vault goes on loading where the source left off. ``target`` may be the source's own warehouse.
     """
     model = replace(source.model, hashing=hashing)
     link_hash = model.link_hash
-    contents, maps, link = {}, [], source.link
+    contents = {table: source.read(table) for table in control_tables(model) if source.has(table)}
+    if HASH_COLLISIONS in contents:
+        kept_hash = F.unhex(hashing.listed_key_hex("kept_key"))
+        contents[HASH_COLLISIONS] = contents[HASH_COLLISIONS].withColumn("hub_hash", kept_hash)
+
+    maps, link = [], source.link
     for hub in model.hubs:
         rows = source.hub(hub).withColumn("new_hash", F.unhex(hashing.key_hex(hub.columns)))
         contents[hub.table] = _adopt_new_hash(rows, hub.hash_key)
         maps.append(_key_map(rows, hub.table, hub.hash_key))
-        link = link.join(rows.select(hub.hash_key, "new_hash"), hub.hash_key, "left")
-        link = _adopt_new_hash(link, hub.hash_key)
-    if log is not None:
-        contents[log_table(model)] = log.withColumn("commit", F.lit(0))
+        hashes = rows.select(hub.hash_key, "new_hash")
+        link = _adopt_new_hash(link.join(hashes, hub.hash_key, "left"), hub.hash_key)
+        for satellite in model.hub_satellites:
+            if satellite.hub == hub and source.has(satellite.table):
+                versions = source.read(satellite.table)
+                keyed_versions = versions.join(hashes, hub.hash_key)
+                contents[satellite.table] = _adopt_new_hash(keyed_versions, hub.hash_key)
+                unkeyed_versions = versions.join(hashes, hub.hash_key, "left_anti")
+                contents[unkeyed_table(satellite)] = unkeyed_versions
 
     vault = Vault(target, model)
     with scratch_scope(target.spark):
         link = materialize(with_shard(with_expected_link_hash(link, model, "new_hash"), model))
         keyed = link.where("new_hash IS NOT NULL")
-        members = source.satellite.join(keyed.select(link_hash, "new_hash", "shard"), link_hash)
+        hashes = keyed.select(link_hash, "new_hash", "shard")
+        for tier in (model.satellite_table, *filter(source.has, [model.archive_table])):
+            members = source.read(tier).drop("shard").join(hashes, link_hash)
+            contents[tier] = by_shard(_adopt_new_hash(members, link_hash))
         contents |= {
             model.link_table: by_shard(_adopt_new_hash(keyed, link_hash)),
-            model.satellite_table: by_shard(_adopt_new_hash(members, link_hash)),
             UNKEYED_LINKS: source.link.join(link.where("new_hash IS NULL"), link_hash, "left_semi"),
-            UNKEYED_MEMBERS: source.satellite.join(keyed, link_hash, "left_anti"),
+            UNKEYED_MEMBERS: source.history.join(keyed, link_hash, "left_anti"),
             KEY_MAP: stacked([*maps, _key_map(link, model.link_table, link_hash)]),
         }
         vault.overwrite(contents)
     return vault
 
 
+def rekey_in_place(vault: Vault, hashing: HashScheme = SHA256) -> Vault:
+    """Move a vault to the scheme in one commit of its own warehouse. A rerun does nothing."""
+    if vault.model.hashing == hashing:
+        return vault
+    return rekey(vault.tables(), vault.warehouse, hashing)
+
+
 def _adopt_new_hash(rows: DataFrame, hash_key: str) -> DataFrame:
     return rows.drop(hash_key).withColumnRenamed("new_hash", hash_key)
 

@@ -7,41 +7,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.times import END_OF_TIME, instant, micros
-from strongroom.model import VaultModel
+from strongroom.model import HubSatellite, VaultModel
 from strongroom.operators.satellite import with_next_version
 from strongroom.session import run_together
 from strongroom.sources.records import partition_values
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction
-from strongroom.vault.load_log import REWRITTEN, latest_load_mark, log_table
+from strongroom.vault.bookkeeping import control_tables
+from strongroom.vault.hub_satellite import chained, latest_export_mark
+from strongroom.vault.load_log import REWRITTEN, UNDONE, latest_load_mark, log_table
 from strongroom.vault.loader import Vault
-from strongroom.vault.maintenance import archive_table
-from strongroom.vault.merge import HASH_COLLISIONS, by_shard
-from strongroom.vault.quarantine import quarantine_table
+from strongroom.vault.merge import by_shard
 
 
-def roll_back(vault: Vault, cutoff: datetime) -> None:
+def roll_back(vault: Vault, cutoff: datetime, for_good: bool = False) -> None:
     """Undo every load after ``cutoff`` in one commit, and reopen the versions that they closed.
 
-    Only the partitions that change are rewritten. The loads also leave the log and the quarantine,
-    so their deliveries can be loaded again.
+    Only the partitions that change are rewritten. The loads also leave the quarantine and the log,
+    so their deliveries will be loaded again. If they are undone ``for_good``, the log keeps them
+    with that status, and no run repeats them.
     """
-    model = vault.model
-    insert_only = [
-        *(hub.table for hub in model.hubs),
-        model.link_table,
-        log_table(model),
-        quarantine_table(model),
-        HASH_COLLISIONS,
-    ]
+    model, log, at = vault.model, log_table(vault.model), instant(cutoff)
+    insert_only = {*(hub.table for hub in model.hubs), model.link_table, *control_tables(model)}
     with vault.warehouse.transaction() as tx:
-        steps = [partial(_remove_later_rows, tx, table, instant(cutoff)) for table in insert_only]
-        run_together(tx.spark, [partial(_restore_satellite, tx, model, instant(cutoff)), *steps])
+        steps = [
+            partial(_restore_satellite, tx, model, at),
+            partial(_amend_log, tx, log, at, for_good),
+            *(partial(_restore_attributes, tx, each, at) for each in model.hub_satellites),
+            *(partial(_remove_later_rows, tx, each, at) for each in insert_only - {log}),
+        ]
+        run_together(tx.spark, steps)
         tx.marks[REWRITTEN] = tx.version
-        if (mark := latest_load_mark(model)) in tx.marks:
+        clocks = {latest_load_mark(model), *map(latest_export_mark, model.hub_satellites)}
+        for mark in clocks & tx.marks.keys():
             tx.marks[mark] = min(tx.marks[mark], micros(cutoff))
 
 
+def _amend_log(tx: Transaction, log: Table, cutoff: Column, for_good: bool) -> None:
+    if not tx.before.has_files(log):
+        return
+    entries, is_later = tx.read(log), F.col("s_load_dts") > cutoff
+    if for_good:
+        entries = entries.withColumn("status", F.when(is_later, UNDONE).otherwise(F.col("status")))
+    tx.replace(log, entries.where(~is_later | (F.col("status") == UNDONE)))
+
+
+def _restore_attributes(tx: Transaction, satellite: HubSatellite, cutoff: Column) -> None:
+    if tx.before.has_files(satellite.table):
+        earlier = tx.read(satellite.table).where(F.col("s_load_dts") <= cutoff)
+        tx.replace(satellite.table, chained(earlier, satellite))
+
+
 def _remove_later_rows(tx: Transaction, table: Table, cutoff: Column) -> None:
     if not tx.before.has_files(table):
         return
@@ -57,7 +73,7 @@ def _restore_satellite(tx: Transaction, model: VaultModel, cutoff: Column) -> No
 
     Archived members that hadn't ended return to the satellite.
     """
-    live, archive = model.satellite_table, archive_table(model)
+    live, archive = model.satellite_table, model.archive_table
     flags = {
         "is_later": F.col("s_load_dts") > cutoff,
         "had_ended": F.coalesce(F.col("valid_to") <= cutoff, F.lit(False)),

@@ -8,26 +8,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from strongroom.functions.times import micros
-from strongroom.model import CONTROL_LAYER, Hub, VaultModel
+from strongroom.model import Hub, VaultModel
 from strongroom.operators.keys import key_combinations
 from strongroom.operators.legacy_reload import legacy_reload
 from strongroom.operators.satellite import delivered_members
 from strongroom.session import run_together
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
+from strongroom.vault.admission import admit_loads
 from strongroom.vault.intake import Intake
-from strongroom.vault.load_log import REWRITTEN, Counts, latest_load_mark
+from strongroom.vault.load_log import REWRITTEN, Counts, latest_load_mark, log_table
 from strongroom.vault.loader import Vault
 from strongroom.vault.merge import merge_hubs, merge_link, merge_satellite
+from strongroom.vault.quarantine import null_key_table
 from strongroom.vault.tables import VaultTables
 
 
-def null_key_table(model: VaultModel) -> Table:
-    description = "Staged rows that were set aside because a key column is null"
-    return Table(CONTROL_LAYER, f"null_keys_{model.link.name}", description, (), "delivery_id")
-
-
 def legacy_table(model: VaultModel) -> Table:
     regular = model.satellite_table
     columns = tuple(field for field in regular.columns if field.name != regular.partition_by)
@@ -52,15 +48,16 @@ def load_link(vault: Vault, rows: DataFrame) -> None:
 
 
 def load_satellite(vault: Vault, rows: DataFrame) -> None:
-    """Version the satellite by the loads that are later than the last one it has seen."""
-    mark = latest_load_mark(vault.model)
+    """Version the satellite by the loads that it hasn't seen.
+
+    A load that is older than one it has seen is logged as late, and its rows are set aside.
+    """
+    model, mark = vault.model, latest_load_mark(vault.model)
     with vault.loading() as tx:
-        if mark in tx.marks:
-            rows = rows.where(f"unix_micros(s_load_dts) > {tx.marks[mark]}")
-        intake = Intake.screen(vault.model, rows)
-        if intake.portions:
+        due = admit_loads(tx, rows, model.satellite_table, mark, log_table(model))
+        if due is not None:
+            intake = Intake.screen(model, due)
             _merge_beside_null_keys(tx, intake, partial(merge_satellite, tx, intake))
-            tx.marks[mark] = micros(max(portion.s_load_dts for portion in intake.portions))
 
 
 def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFram
     model = source.model
     with target.transaction() as tx:
         members = delivered_members(rows, model).drop("shard")
-        reloaded = legacy_reload(members, source.satellite, model.link_hash)
+        reloaded = legacy_reload(members, source.history, model.link_hash)
         return tx.replace(legacy_table(model), reloaded)
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from strongroom.model import Hub, VaultModel
 from strongroom.operators.satellite import current_members
+from strongroom.sources.records import partition_values
+from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table
 
 
 @dataclass(frozen=True)
 class VaultTables:
-    """A model's tables, wherever ``read`` finds them.
+    """A model's tables, wherever ``read`` finds them. ``has`` tells if an optional one is there.
 
     No join here forces a broadcast, since any hub can be large. Spark broadcasts a table whose
     files are small enough; otherwise it shuffles both sides and splits the hot keys.
@@ -22,6 +24,7 @@ class VaultTables:
 
     model: VaultModel
     read: Callable[[Table], DataFrame]
+    has: Callable[[Table], bool]
 
     def hub(self, hub: Hub) -> DataFrame:
         return self.read(hub.table)
@@ -32,14 +35,38 @@ class VaultTables:
 
     @property
     def satellite(self) -> DataFrame:
+        """The members that haven't been archived, which include all active ones."""
         return self.read(self.model.satellite_table).drop("shard")
 
+    @property
+    def history(self) -> DataFrame:
+        """All members, archived or not. Whatever asks about the past reads this."""
+        if not self.has(self.model.archive_table):
+            return self.satellite
+        return self.satellite.unionByName(self.read(self.model.archive_table).drop("shard"))
+
     def in_shards(self, shards: Sequence[str | None]) -> Self:
         """The vault less the partitions of link and satellite that belong to other shards."""
         may_belong = F.col("shard").isin(list(shards)) | F.col("shard").isNull()
+        return self._narrowed("shard", lambda rows: rows.where(may_belong))
+
+    def of_shard_keys(self, is_wanted: Column) -> Self:
+        """Only the links of some rows of the sharding hub. Other shards' files aren't opened."""
+        hash_key = self.model.shard_by.hash_key
+        keys = self.hub(self.model.shard_by).where(is_wanted)
+        hashes = partition_values(keys, hash_key)
+        sharded = self.in_shards([value.hex() for value in hashes])
+        return sharded._narrowed(hash_key, lambda rows: rows.where(F.col(hash_key).isin(hashes)))
+
+    def of_links(self, links: DataFrame) -> Self:
+        """Only these link hashes. If they are few, all other rows go before any shuffle."""
+        link_hash = self.model.link_hash
+        wanted = materialize(links.select(link_hash).distinct())
+        return self._narrowed(link_hash, lambda rows: rows.join(wanted, link_hash, "left_semi"))
 
+    def _narrowed(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> Self:
         def read(table: Table) -> DataFrame:
-            return self.read(table).where(may_belong) if table.partition_by else self.read(table)
+            return narrow(self.read(table)) if name in table.schema.names else self.read(table)
 
         return replace(self, read=read)
 

@@ -33,7 +33,7 @@ def spans_in_force(vault: VaultTables, *aggregates: Column) -> DataFrame:
         .orderBy(F.unix_micros("valid_from").desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    spans = vault.satellite.groupBy(link_hash, "valid_from", "valid_to").agg(*aggregates)
+    spans = vault.history.groupBy(link_hash, "valid_from", "valid_to").agg(*aggregates)
     return spans.withColumn("until", F.least("valid_to", F.min("valid_from").over(later_versions)))
 
 
