@@ -19,9 +19,12 @@ from strongroom.retail.model import (
     DELIVERIES,
     DELIVERY_LINES,
     KEY_REQUESTS,
+    PAST_DELIVERIES,
+    PAST_SALES,
     RETAIL,
     SNAPSHOT_TIMES,
     STAGED_SALES,
+    STORE_RECORDS,
 )
 
 OPEN = datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC)
@@ -109,6 +112,9 @@ def write_tables(folder: Path, seed: int, keep_rows: bool = True) -> str:
         **{hub.table: maker.hub(hub) for hub in RETAIL.hubs},
     }
     tables = {"lineitem": maker.line_items()}
+    past = maker.past_deliveries()
+    records |= {PAST_DELIVERIES: past, PAST_SALES: maker.staged(past)}
+    records[STORE_RECORDS] = maker.store_records()
     for table, rows in records.items():
         fields = [field for field in to_arrow_schema(table.schema) if field.name != "shard"]
         tables[table.name] = pa.Table.from_pylist(rows, schema=pa.schema(fields))
@@ -166,6 +172,38 @@ class _Maker:
             for n, delivery_id in enumerate(self.rng.sample(range(-2, 40), 16))
         ]
 
+    def past_deliveries(self) -> list[dict]:
+        times = [time + timedelta(seconds=nudge) for time in STORED_TIMES for nudge in (0, 1)]
+        return [
+            {
+                "delivery_id": delivery_id,
+                "report_period": self.rng.choice(KEYS["calendar"])[0],
+                "load_source": "OLD",
+                "is_full": True,
+                "load_ts": time,
+            }
+            for delivery_id, time in enumerate(self.rng.sample(times, len(times)))
+        ]
+
+    def store_records(self) -> list[dict]:
+        exports = [*STORED_TIMES, datetime(2025, 2, 1, tzinfo=UTC), FIRST_ARRIVAL]
+        descriptions = [
+            ("Corner", "small", Decimal("12.5"), date(2020, 2, 29)),
+            ("Corner", "Small", Decimal("0.0"), None),
+            ("a~b", "large", Decimal("9999999.9"), None),
+            (None, "", Decimal("-1.0"), None),
+            ("", None, Decimal("-1.0"), None),
+        ]
+        rows = []
+        for record_id in self.rng.sample(range(-5, 200), 120):
+            key = list(self.rng.choice(KEYS["location"][1:]))
+            if self._sometimes(0.1):
+                key[self.rng.randrange(len(key))] = None
+            stamp = record_id, self.rng.choice(exports), self.rng.choice(["REG", "OLD"])
+            values = *stamp, *key, *self.rng.choice(descriptions)
+            rows.append(dict(zip(STORE_RECORDS.schema.names, values, strict=True)))
+        return rows
+
     def staged(self, deliveries: list[dict]) -> list[dict]:
         rows = []
         empty, original, resend, *with_nulls = self.rng.sample(deliveries, 5)

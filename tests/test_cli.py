@@ -1,14 +1,55 @@
 """The command line, from a CSV export to reports and maintenance."""
 
+from itertools import count
+from pathlib import Path
+
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from strongroom import Warehouse
 from strongroom.cli import main
 from strongroom.plans.marts_sql import MART_REBUILD
 from strongroom.retail.mart import read_mart
-from tests.sales import EXPORT, HEADER, NOVEMBER, csv_line, listed
+from strongroom.retail.staging import STAGED_LINES
+from tests.sales import EXPORT, HEADER, NOVEMBER, arrival, csv_line, listed
 from tests.support import assert_same_rows, data_dir, sql_result, tuples
 
 
+class Sender:
+    """Lands and lists deliveries in an input folder, and runs commands on it."""
+
+    def __init__(self, spark: SparkSession, folder: Path, root: str):
+        self.spark, self.folder, self.root = spark, folder, root
+
+    def land(self, number: int, *lines: str) -> None:
+        path = self.folder / "landing" / f"delivery_id={number}" / f"file_id={number}.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join([HEADER, *lines]))
+
+    def run(self, command: str, delivery_ids: list[int]) -> None:
+        listed(self.spark, delivery_ids).write.parquet(
+            f"{self.folder}/deliveries.parquet", "overwrite"
+        )
+        main([command, str(self.folder), self.root])
+
+
+@pytest.fixture
+def sender(spark, warehouse, tmp_path) -> Sender:
+    return Sender(spark, tmp_path, warehouse.root)
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a command and returns its whole result."""
+    folders = (str(tmp_path / f"answer-{number}") for number in count())
+
+    def ask(*argv: object) -> DataFrame:
+        main(["--result", folder := next(folders), *map(str, argv)])
+        return spark.read.parquet(folder)
+
+    return ask
+
+
 def test_load_query_and_maintain_a_warehouse(spark, warehouse, tmp_path, capsys):
     def run(*argv: object) -> str:
         main([str(argument) for argument in argv])
@@ -37,23 +78,63 @@ def test_a_refused_load_ends_with_its_reason(warehouse, tmp_path):
         main(["load-csv", str(tmp_path / "export.csv"), warehouse.root, "--month", "2025-11"])
 
 
-def test_the_stream_and_the_run_take_turns_on_one_input_folder(spark, warehouse, tmp_path):
-    def land(number: int) -> None:
-        path = tmp_path / "landing" / f"delivery_id={number}" / f"file_id={number}.csv"
-        path.parent.mkdir(parents=True)
-        path.write_text(f"{HEADER}\n{csv_line(postal_code=number)}\n")
-
-    def run(command: str, delivery_ids: list[int]) -> None:
-        listed(spark, delivery_ids).write.parquet(f"{tmp_path}/deliveries.parquet", "overwrite")
-        main([command, str(tmp_path), warehouse.root])
-
-    land(1)
-    run("run", [1])
-    land(2)
-    run("stream-csv", [1])
-    run("run", [1, 2])
+def test_single_imports_can_be_audited_and_keep_the_published_mart_current(
+    spark, warehouse, tmp_path, answer
+):
+    root, key = warehouse.root, "location,US,West,Oregon,Salem,97301"
+    # The cut line is made up for the test.
+    for day, lines in ((1, csv_line(sales=1)), (2, f"{csv_line(sales=2)}\ncut,off"), (3, "")):
+        (path := tmp_path / f"export {day}.csv").write_text(f"{HEADER}\n{lines}\n")
+        options = ["--month", "2025-11", "--load-ts", str(arrival(day)), *["--lenient"] * (day > 1)]
+        main(["load-csv", str(path), root, *options])
+        if day == 1:
+            main(["sql", root, "SELECT 1", "--publish"])
+    assert tuples(spark.table("cdm.profit"), "sales") == [(2,)]
+    assert tuples(spark.table("control.rejected_lines"), "line_no", "raw_line") == [(3, "cut,off")]
+
+    assert tuples(answer("job", "sat_as_of", root, "--as-of", arrival(1)), "sales") == [(1,)]
+    assert tuples(answer("job", "link_lookup", root, "--keys", key), "requests") == [(1,)]
+    summary = answer("job", "delivery_change_summary", root)
+    assert tuples(summary, "new_links", "changed_links") == [(0, 1), (1, 0)]
+    traced = tuples(answer("trace", root, "--keys", key), "import_no", "version_import_no", "sales")
+    assert traced == [(1, 1, 1), (2, 2, 2), (3, 2, 2)]
+    with pytest.raises(SystemExit, match="has no table snapshot_times"):
+        main(["job", "sat_as_of", root])
+
+
+def test_the_stream_and_the_run_take_turns_on_one_input_folder(warehouse, sender, answer):
+    sender.land(1, csv_line(postal_code=1))
+    sender.run("run", [1])
+    sender.land(2, csv_line(postal_code=2))
+    sender.run("stream-csv", [1])
+    sender.run("run", [1, 2])
     mart = tuples(read_mart(warehouse), "postal_code", "report_period", "sales")
     assert mart == [("1", NOVEMBER, 10), ("2", NOVEMBER, 10)]
+    assert tuples(warehouse.read(STAGED_LINES), "report_period") == [(NOVEMBER,)] * 2
+    reconciled = answer("job", "stage_vault_reconciliation", warehouse.root)
+    assert tuples(reconciled, "status") == [("equal",)] * 2
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_runs_go_on_after_a_rekeying(spark, sender, answer, tmp_path, in_place):
+    sender.land(1, csv_line(), csv_line(postal_code=1))
+    sender.run("run", [1])
+    if in_place:
+        main(["rekey", sender.root])
+    else:
+        main(["job", "vault_rekey", sender.root, "--output-dir", str(tmp_path / "rekeyed")])
+        sender.root = str(tmp_path / "rekeyed")
+    sender.land(2, csv_line(sales=20))
+    sender.run("run", [1, 2])
+
+    mart = tuples(read_mart(Warehouse(spark, sender.root)), "postal_code", "sales")
+    assert mart == [("1", 10), ("97301", 20)]
+    jobs = ("link_resolve", "link_effectivity", "member_change_feed", "stage_hash_keys")
+    links, *others = (
+        set(tuples(answer("job", job, sender.root), "hk_lnk_sales_agg")) for job in jobs
+    )
+    assert [len(link_hash) for (link_hash,) in links] == [64, 64]
+    assert others == [links] * 3
 
 
 def test_import_an_existing_vault(warehouse):

@@ -12,6 +12,7 @@ from strongroom.retail.dataset import RetailData
 from strongroom.retail.model import LOCATION, PRODUCT, RETAIL
 from strongroom.vault import audit
 from strongroom.vault.load_log import log_table
+from strongroom.vault.loader import DELIVERIES_PER_COMMIT
 from strongroom.vault.merge import HASH_COLLISIONS
 from strongroom.vault.quarantine import quarantine_table
 from tests.sales import NOVEMBER, OCTOBER, OPEN_END, arrival, deliver, listed, sale, staged
@@ -44,9 +45,11 @@ def test_members_are_numbered_by_payload_with_nulls_last(vault):
     ]
 
 
-def test_a_strict_load_with_a_null_key_writes_nothing(vault, tmp_path):
+@pytest.mark.parametrize("backlog", [2, DELIVERIES_PER_COMMIT, DELIVERIES_PER_COMMIT + 1])
+def test_a_strict_load_with_a_null_key_writes_nothing(vault, tmp_path, backlog):
+    sales = [*map(sale, range(1, backlog)), sale(backlog, city=None)]
     with pytest.raises(NullKeyError):
-        deliver(vault, WITH_NULL_KEY, bad_keys=BadKeys.FAIL)
+        deliver(vault, sales, bad_keys=BadKeys.FAIL)
     assert list(tmp_path.iterdir()) == []
 
 
@@ -99,9 +102,21 @@ def test_a_load_must_be_later_than_those_before(spark, vault, tmp_path):
     copy.import_tables(vault.tables())
     for target in (vault, copy):
         with pytest.raises(LoadOrderError, match="already has a load"):
-            deliver(target, [sale(1)])
-    with pytest.raises(LoadOrderError, match="same time"):
-        vault.load_deliveries(staged(spark, []), listed(spark, [3, 4], load_ts=arrival(3)))
+            target.load(staged(spark, [sale()]), arrival(1), "SRC1")
+    twins = listed(spark, [3, 4], load_ts=arrival(3))
+    for per_commit in (1, 2):
+        with pytest.raises(LoadOrderError, match="same time"):
+            vault.load_deliveries(staged(spark, []), twins, per_commit=per_commit)
+
+
+def test_a_delivery_that_is_listed_late_is_logged_and_blocks_no_other(vault):
+    sales = [sale(1, city="Keizer"), sale(2), sale(3, sales=30)]
+    deliver(vault, sales[1:2])
+    for _ in range(2):
+        deliver(vault, sales)
+    log = tuples(vault.log(), "load_id", "status", "staged_rows", "loaded_rows")
+    assert log == [(1, "late", 1, 0), (2, "loaded", 1, 1), (3, "loaded", 1, 1)]
+    assert tuples(vault.tables().active_members(), "sales") == [(30,)]
 
 
 def test_a_load_rewrites_only_the_months_in_which_it_closes_members(vault):

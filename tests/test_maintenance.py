@@ -1,23 +1,29 @@
 """Rollback, repair, archive, rekeying and exports, in what their results alone don't show."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from strongroom import Vault, Warehouse
+from strongroom import BadKeys, Vault, Warehouse
 from strongroom.errors import ModelError
-from strongroom.plans.checks import check_stored_hashes
+from strongroom.operators.staging import stamp_deliveries
+from strongroom.plans import checks, maintenance, marts, reads
 from strongroom.retail.dataset import RetailData
-from strongroom.retail.model import LOCATION, PRODUCT, RETAIL, SNAPSHOT_TIMES
+from strongroom.retail.model import LOCATION, PRODUCT, RETAIL, SNAPSHOT_TIMES, STAGED_SALES
+from strongroom.session import run_together
 from strongroom.sources.records import from_records
 from strongroom.vault import audit
-from strongroom.vault.maintenance import archive_closed, archive_table, end_overlaps, full_history
+from strongroom.vault.maintenance import archive_closed, end_overlaps, full_history
+from strongroom.vault.quarantine import quarantine_table
 from strongroom.vault.rekeying import UNKEYED_LINKS, UNKEYED_MEMBERS, rekey
+from strongroom.vault.restoring import repair_log_table, restore_lost_members
 from strongroom.vault.rollback import roll_back
+from strongroom.vault.single_table import load_legacy_satellite
 from strongroom.vault.star_schema import dimension_table, export_star
 from strongroom.vault.time_travel import point_in_time_table, write_point_in_time
-from tests.sales import OCTOBER, arrival, deliver, sale
+from tests.sales import OCTOBER, OPEN_END, arrival, deliver, listed, sale, staged
 from tests.support import Crash, CrashingWarehouse, folders, tuples
 
 HISTORY = [sale(1), sale(2, sales=20), sale(3, sales=30), sale(3, city="Keizer", segment="Home")]
@@ -55,7 +61,7 @@ def test_a_rollback_leaves_the_files_of_other_months(vault):
 
 def test_archiving_neither_loses_nor_doubles_rows(vault):
     deliver(vault, HISTORY)
-    for table in (archive_table(RETAIL), RETAIL.satellite_table):
+    for table in (RETAIL.archive_table, RETAIL.satellite_table):
         with pytest.raises(Crash):
             archive_closed(Vault(CrashingWarehouse(vault.warehouse, table), RETAIL), arrival(3))
     assert tuples(full_history(vault), "tier") == [("live",)] * 4
@@ -73,6 +79,80 @@ def test_a_rollback_brings_an_archived_version_back(vault):
     assert history == [("archive", 10, False), ("live", 20, True)]
 
 
+def test_archiving_changes_no_answer_about_the_past(spark, vault):
+    then = [arrival(1), arrival(2)]
+    questions = [
+        *(partial(job, as_of=then) for job in (reads.sat_as_of, reads.pit_table, marts.mart_as_of)),
+        partial(reads.key_totals_as_of, keys=[("segment", "Consumer")], as_of=then),
+        partial(maintenance.vault_rollback, cutoff=arrival(1)),
+        *(reads.sat_history, checks.check_unique, checks.check_orphans, checks.check_lost_members),
+    ]
+
+    def answers() -> list[list[tuple]]:
+        asked = (partial(question, spark, vault.warehouse.root) for question in questions)
+        return list(map(tuples, run_together(spark, asked)))
+
+    deliver(vault, [*HISTORY, sale(1, sales=11)])
+    vault.warehouse.publish(STAGED_SALES, staged(spark, []))
+    before = answers()
+    assert before[3] == [(1, 1, 2, 21, 2), (2, 1, 1, 20, 1)]
+    archive_closed(vault, before=arrival(9))
+    assert vault.tables().satellite.where("NOT is_active").isEmpty()
+    assert answers() == before
+
+
+def test_a_load_that_is_undone_for_good_stays_undone(vault):
+    deliver(vault, HISTORY[:2])
+    roll_back(vault, arrival(1), for_good=True)
+    roll_back(vault, arrival(0))
+    deliver(vault, HISTORY[:3])
+    assert tuples(vault.log(), "load_id", "status") == [(1, "loaded"), (2, "undone"), (3, "loaded")]
+    assert tuples(vault.tables().history, "sales", "is_active") == [(10, False), (30, True)]
+
+
+def test_rekeying_carries_archive_log_and_quarantine_along(spark, vault, tmp_path):
+    deliver(vault, [*HISTORY, sale(2, city=None)], bad_keys=BadKeys.SET_ASIDE)
+    archive_closed(vault, before=arrival(3))
+    rekeyed = rekey(vault.tables(), Warehouse(spark, str(tmp_path / "new")))
+    kept = ["tier", "valid_from", "valid_to", "sales"]
+    assert tuples(full_history(rekeyed), *kept) == tuples(full_history(vault), *kept)
+    assert tuples(rekeyed.log(), "load_id") == [(1,), (2,), (3,)]
+    assert tuples(rekeyed.warehouse.read(quarantine_table(RETAIL)), "delivery_id") == [(2,)]
+    assert audit.orphans(rekeyed.tables()).isEmpty()
+
+
+def test_lost_members_reopen_together_even_from_the_archive(spark, vault):
+    first = [sale(1, sales=amount) for amount in (1, 2, 3)]
+    sales = [
+        *first,
+        sale(2, sales=1),
+        sale(2, sales=4),
+        sale(1, city="Keizer"),
+        sale(3, city="Keizer"),
+    ]
+    stamped = stamp_deliveries(staged(spark, sales), listed(spark, [1, 2, 3]))
+    damaged = load_legacy_satellite(vault.warehouse, vault.tables(), stamped)
+    vault.overwrite({RETAIL.satellite_table: damaged})
+    archive_closed(vault, before=arrival(9))
+
+    evidence = stamped.where("delivery_id < 3")
+    with pytest.raises(Crash):
+        restore_lost_members(
+            Vault(CrashingWarehouse(vault.warehouse, RETAIL.archive_table), RETAIL), evidence
+        )
+    assert tuples(vault.tables().satellite, "sales") == [(4,)]
+    for _ in range(2):
+        restore_lost_members(vault, evidence)
+    assert tuples(vault.tables().satellite, "sales", "valid_to") == [(1, OPEN_END), (4, OPEN_END)]
+    assert tuples(
+        vault.warehouse.read(repair_log_table(RETAIL)), "outcome", "sub_id", "former_valid_to"
+    ) == [
+        ("removed", 3, arrival(2)),
+        ("restored", 1, arrival(2)),
+        ("unknown", 1, arrival(3)),
+    ]
+
+
 def test_no_overlap_is_left_after_the_repair(spark, vault, awkward_dir):
     stored = RetailData(spark, awkward_dir).vault
     vault.import_tables(stored)
@@ -95,7 +175,7 @@ def test_rekeying_keeps_every_link_and_member_or_quarantines_it(spark, warehouse
 def test_a_rekeyed_vault_goes_on_loading_without_collisions(spark, vault, tmp_path):
     first = sale(1, category="a", sub_category="b~c")
     deliver(vault, [first])
-    rekeyed = rekey(vault.tables(), Warehouse(spark, str(tmp_path / "new")), log=vault.log())
+    rekeyed = rekey(vault.tables(), Warehouse(spark, str(tmp_path / "new")))
     deliver(rekeyed, [first, first | {"delivery_id": 2}, sale(2, category="a~b", sub_category="c")])
     tables = rekeyed.tables()
     members = tuples(tables.resolve(tables.active_members(), PRODUCT), "category", "valid_from")
@@ -109,7 +189,7 @@ def test_a_rekeyed_warehouse_remembers_its_hash_scheme(spark, vault, tmp_path):
         deliver(Vault(target, RETAIL), [sale(2)])
     deliver(Vault.open(target, RETAIL), [sale(2)])
     assert target.read(RETAIL.link_table).count() == 1
-    assert check_stored_hashes(spark, target.root).isEmpty()
+    assert checks.check_stored_hashes(spark, target.root).isEmpty()
 
 
 def test_every_key_of_the_fact_table_is_in_its_dimension(spark, warehouse, awkward_dir):

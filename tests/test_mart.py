@@ -15,9 +15,10 @@ from strongroom.retail.mart import (
     rebuild_mart,
     refresh_mart,
 )
-from strongroom.retail.model import RETAIL
+from strongroom.retail.model import CALENDAR, LOCATION, RETAIL
 from strongroom.retail.monthly_run import LANDING, load_export, run_warehouse
 from strongroom.retail.staging import REJECTED_LINES, STAGED_LINES
+from strongroom.sources.views import publish_views
 from strongroom.vault.rollback import roll_back
 from tests.sales import EXPORT, HEADER, NOVEMBER, OCTOBER, arrival, csv_line, deliver, listed, sale
 from tests.support import Crash, CrashingWarehouse, assert_same_rows, folders, tuples
@@ -114,6 +115,43 @@ def test_a_refresh_drops_a_group_that_has_vanished(spark, vault, tmp_path):
     assert tuples(damaged.warehouse.read(PROFIT_MART), "postal_code") == [("97301",)]
 
 
+def test_a_refresh_follows_a_missing_hub_row_into_other_months(vault):
+    september = OCTOBER.replace(month=9)
+    deliver(
+        vault, [sale(1, report_period=september, city="Keizer"), sale(1, report_period=OCTOBER)]
+    )
+    vault.overwrite({LOCATION.table: vault.tables().hub(LOCATION).where("city = 'Keizer'")})
+    refresh_mart(vault)
+    deliver(vault, [sale(2, report_period=NOVEMBER)])
+    assert refresh_mart(vault) == [OCTOBER, NOVEMBER]
+    assert refresh_mart(vault) == []
+    assert_same_rows(read_mart(vault.warehouse), profit_mart(vault.tables()))
+
+
+def test_a_refresh_moves_rows_out_of_the_null_month(vault):
+    deliver(vault, [sale(1, report_period=OCTOBER), sale(1, city="Keizer")])
+    vault.overwrite({CALENDAR.table: vault.tables().hub(CALENDAR).limit(0)})
+    refresh_mart(vault)
+    deliver(vault, [sale(2, sales=5)])
+    assert refresh_mart(vault) == [NOVEMBER, None]
+    assert tuples(
+        read_mart(vault.warehouse), "report_period", "sales"
+    ) == [(NOVEMBER, 15), (None, 10)]
+
+
+def test_readers_of_the_published_mart_see_only_finished_refreshes(spark, vault):
+    deliver(vault, [sale(1)])
+    refresh_mart(vault)
+    publish_views(vault.warehouse)
+    deliver(vault, [sale(2, sales=20)])
+    with pytest.raises(Crash):
+        refresh_mart(Vault(CrashingWarehouse(vault.warehouse, after=PROFIT_MART), RETAIL))
+    assert tuples(spark.table("cdm.profit"), "sales") == [(10,)]
+    refresh_mart(vault)
+    assert tuples(spark.table("cdm.profit"), "sales") == [(20,)]
+    assert spark.catalog.getDatabase("dds").description.startswith("Data Vault")
+
+
 def test_a_refresh_after_a_rollback_builds_the_whole_mart(vault):
     deliver(vault, [sale(1, report_period=OCTOBER), sale(2, report_period=NOVEMBER)])
     refresh_mart(vault)

@@ -4,9 +4,15 @@ import re
 from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.satellite import delivered_members, latest_load, open_members
+from strongroom.operators.satellite import (
+    changed_versions,
+    delivered_members,
+    latest_load,
+    open_members,
+)
 from strongroom.operators.staging import stamp_load
 from strongroom.plans import checks, locations, marts, reads, reports, table_loads
 from strongroom.plans.catalog import all_jobs
@@ -14,10 +20,19 @@ from strongroom.plans.table_loads_sql import SAT_RELOAD
 from strongroom.retail.model import RETAIL
 from strongroom.session import ROWS_PER_TASK, settings
 from strongroom.sources.scratch import materialize
+from strongroom.streaming.mart_upsert import LATEST_TOTALS, regrouped
+from strongroom.vault import lookups
+from strongroom.vault.tables import VaultTables
 from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale, staged
-from tests.support import assert_same_rows, data_dir, sql_result
+from tests.support import assert_same_rows, data_dir, sql_result, tuples
 
 ROWS = 24_000
+# Makes adaptive execution treat kilobytes as it would hundreds of megabytes.
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
 READING_MODULES = {module.__name__ for module in (checks, locations, reads, reports)}
 READING_JOBS = [job for job in all_jobs().values() if job.__module__ in READING_MODULES]
 
@@ -45,6 +60,15 @@ def hot_members(spark):
         yield delivered_members(stamp_load(rows, arrival(1), "SRC1"), RETAIL)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query, and count the rows in all its shuffles."""
+    rows.collect()
+    text = rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", text)
+    assert counts or "ShuffleQueryStage" not in text
+    return sum(int(float(count)) for count in counts)
+
+
 def largest_task_share(rows) -> float:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert len(tasks) == ROWS
@@ -62,6 +86,54 @@ def test_members_of_one_link_meet_its_summary_in_many_tasks(hot_members):
     assert largest_task_share(latest_load(satellite, RETAIL.link_hash)) < 0.25
 
 
+def test_members_of_one_link_meet_its_hub_hashes_in_many_tasks(spark, hot_members):
+    satellite = materialize(open_members(hot_members).repartition(8))
+    link = satellite.select(RETAIL.link_hash).distinct().to(RETAIL.link_table.schema)
+    stored = {RETAIL.satellite_table: satellite, RETAIL.link_table: materialize(link)}
+    with settings(spark, SMALL_SKEW):
+        members = VaultTables(RETAIL, stored.get, stored.__contains__).active_members()
+        assert largest_task_share(members) < 0.25
+
+
+def test_a_reload_aggregates_only_the_links_that_it_delivers(spark, vault):
+    deliver(vault, [sale(1, city=str(number)) for number in range(200)])
+    reload = stamp_load(staged(spark, [sale(city="7", sales=20)]), arrival(2), "SRC1")
+    members, stored = delivered_members(reload, RETAIL), vault.warehouse.read(
+        RETAIL.satellite_table
+    )
+    assert shuffled_rows(changed_versions(materialize(members), stored, RETAIL.link_hash)) < 10
+
+
+def test_a_micro_batch_regroups_only_its_own_rows_of_the_mart(spark):
+    def totals(codes) -> DataFrame:
+        rows = staged(spark, [sale(postal_code=str(code)) for code in codes])
+        return materialize(stamp_load(rows, arrival(1), "SRC1").to(LATEST_TOTALS.schema))
+
+    changed = regrouped(totals(range(200)), totals([7]))
+    assert shuffled_rows(changed) < 10
+    assert tuples(changed, "postal_code", "sales") == [("7", 20)]
+
+
+def test_a_lookup_aggregates_only_the_links_of_its_key(spark, vault, monkeypatch):
+    deliver(vault, [sale(1, city=str(number)) for number in range(200)])
+    sizes = []
+
+    def counting(rows: DataFrame) -> DataFrame:
+        sizes.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(lookups, "materialize", counting)
+    key = ("location", "US", "West", "Oregon", "7", "97301")
+    assert tuples(reads.key_totals_as_of(spark, vault.warehouse.root, [key])) == [(1, 1, 1, 10, 1)]
+    assert max(sizes) < 10
+
+
+def test_time_travel_pushes_its_bounds_into_the_scan(spark, plan):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan(reads.sat_as_of(spark, data_dir("sf0.001"), [arrival(1), arrival(2)]))
+    assert "LessThanOrEqual(valid_from" in text and "GreaterThan(valid_to" in text
+
+
 def test_a_reload_with_split_links_survives_lost_shuffle_files(spark, tiny_tasks, awkward_dir):
     shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     executor = spark.conf.get("spark.executor.id")
@@ -90,10 +162,12 @@ def test_the_mart_broadcasts_nothing_that_spark_has_not_found_small(spark, plan)
         assert "Broadcast" not in plan(marts.mart_profit(spark, data_dir("sf0.001")))
 
 
-def test_a_load_does_not_open_the_files_of_other_months(vault, tmp_path):
+def test_loads_and_monthly_reports_do_not_open_the_files_of_other_months(spark, vault, tmp_path):
     deliver(vault, [sale(1, report_period=OCTOBER)])
     for path in tmp_path.glob("warehouse/dds/*/*/shard=*/*.parquet"):
         # Made unreadable for the test.
         path.write_bytes(b"not parquet")
     deliver(vault, [sale(2, report_period=NOVEMBER), sale(3, report_period=NOVEMBER, sales=11)])
     assert vault.log().where("status = 'loaded'").count() == 3
+    for report in (marts.mart_profit, reports.profit_cube, reports.profit_geo_rollup):
+        assert set(tuples(report(spark, vault.warehouse.root, [NOVEMBER]), "sales")) == {(11,)}

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.staging import stamp_deliveries
 from strongroom.retail.model import LOCATION, RETAIL, SEGMENT
+from strongroom.vault.load_log import satellite_log_table
+from strongroom.vault.quarantine import null_key_table, set_aside_table
 from strongroom.vault.sender_order import history_table, load_in_sender_order
 from strongroom.vault.single_table import (
     load_hubs,
     load_legacy_satellite,
     load_link,
     load_satellite,
-    null_key_table,
 )
 from tests.sales import OPEN_END, arrival, listed, sale, staged
-from tests.support import tuples
+from tests.support import folders, tuples
 
 AMOUNTS = {"Z": 5, "A": 10, "B": 20, "C": 30}
 # A link's deliveries; its active members and stored rows by the regular rule, then the legacy one.
@@ -63,6 +64,33 @@ def test_the_regular_rule_replaces_whole_member_sets(vault, reloads):
         assert outcomes(vault.tables().satellite) == [regular for _, regular, _ in RELOADS]
 
 
+def test_a_late_delivery_is_reported_with_its_rows(spark, vault):
+    rows = stamped(spark, [sale(1, city="Keizer"), sale(2), sale(3, sales=30)])
+    load_satellite(vault, rows.where("delivery_id = 2"))
+    for _ in range(2):
+        load_satellite(vault, rows)
+    log, aside = (
+        vault.warehouse.read(of(RETAIL.satellite_table))
+        for of in (satellite_log_table, set_aside_table)
+    )
+    assert tuples(log.where("status = 'late'"), "s_load_dts", "staged_rows") == [(arrival(1), 1)]
+    assert tuples(aside, "city", "reason") == [("Keizer", "late")]
+    assert tuples(vault.tables().satellite, "sales", "is_active") == [(10, False), (30, True)]
+
+
+def test_a_changed_link_leaves_the_null_shard_which_then_keeps_its_files(spark, vault):
+    table = RETAIL.satellite_table
+    rows = stamped(spark, [sale(1), sale(1, city="Keizer"), sale(2, sales=20), sale(3, sales=30)])
+    load_satellite(vault, rows.where("delivery_id = 1"))
+    vault.overwrite({table: vault.tables().satellite})
+    load_satellite(vault, rows.where("delivery_id <= 2"))
+    assert vault.warehouse.read(table, [None]).count() == 1
+    unplaced = folders(vault.warehouse, table, [None])
+    load_satellite(vault, rows)
+    assert folders(vault.warehouse, table, [None]) == unplaced
+    assert tuples(vault.tables().satellite.where("is_active"), "sales") == [(10,), (30,)]
+
+
 def test_the_legacy_rule_loses_unchanged_members_in_a_table_of_its_own(vault, reloads):
     legacy = load_legacy_satellite(vault.warehouse, vault.tables(), reloads)
     assert outcomes(legacy) == [expected for *_, expected in RELOADS]

@@ -19,7 +19,7 @@ from strongroom.streaming.mart_upsert import stream_mart
 from strongroom.streaming.monitoring import WEEKLY_TOTALS, stream_weekly_totals
 from strongroom.streaming.sink import landing_stream
 from strongroom.streaming.vault_load import new_links_table, stream_deliveries, stream_new_links
-from strongroom.vault.single_table import null_key_table
+from strongroom.vault.quarantine import null_key_table
 from tests.sales import HEADER, NOVEMBER, OCTOBER, csv_line, deliver, listed, sale
 from tests.support import assert_same_rows, tuples
 
@@ -110,6 +110,20 @@ def test_the_mart_follows_the_newest_delivery_in_any_order_of_arrival(warehouse,
     assert tuples(warehouse.read(null_key_table(RETAIL)), "delivery_id") == [(4,)]
 
 
+def test_rows_that_come_before_their_listing_reach_the_mart_after_it(spark, warehouse):
+    ids = []
+    feed = Feed(warehouse, lambda rows: stream_mart(rows, lambda: listed(spark, ids), warehouse))
+    feed.send(sale(1, sales=500), sale(2, city="Keizer", sales=30), sale(3, sales=9000))
+    assert warehouse.read(PROFIT_MART).isEmpty()
+    ids.append(1)
+    feed.send(sale(1, sales=7))
+    assert tuples(warehouse.read(PROFIT_MART), "sales") == [(507,)]
+    ids.append(2)
+    feed.drain()
+    feed.replay_last_batch()
+    assert tuples(warehouse.read(PROFIT_MART), "sales") == [(537,)]
+
+
 def test_weekly_totals_count_every_row_once(warehouse, deliveries):
     feed = Feed(warehouse, lambda rows: stream_weekly_totals(rows, deliveries, warehouse))
     feed.send(sale(7), sale(6, city=None))
