@@ -1,8 +1,10 @@
 """DataFrame steps that the operators share: reading documents, settling results, safe joins."""
 
+import pickle
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.session import settings, shuffle_partitions
@@ -13,6 +15,19 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class Shared:
+    """A value of bounded size that is broadcast once, however many stages use it.
+
+    Spark would broadcast it anew, and keep a copy on every disk, for each function that holds it.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def get(self):
+        return pickle.loads(self._pickled.value)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The documents that have an id, as ``doc_id`` and a ``text`` that is never null."""
     return docs.select(

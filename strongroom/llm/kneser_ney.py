@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import find, mix, offsets_of, owners, runs, sum_by_key
-from strongroom.llm.frames import id_and_text, settle
+from strongroom.llm.frames import Shared, id_and_text, settle
 from strongroom.llm.ngram_counts import (
     BEGIN,
     END,
     FIRST_WORD,
     UNKNOWN,
     NgramLayout,
-    Vocabulary,
     count_ngrams,
     count_rare,
     count_vocabulary,
@@ -81,11 +80,11 @@ class KneserNeyModel:
     share the probability of the unknown word equally, with one more share for those never seen.
     """
 
-    vocabulary: Vocabulary
-    layout: NgramLayout
+    coding: Shared
+    shards: int
     counts: DataFrame
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
+    unigrams: Shared
 
     @staticmethod
     def train(
@@ -98,14 +97,16 @@ class KneserNeyModel:
         texts = id_and_text(trusted).select("text")
         vocabulary = count_vocabulary(texts, min(max_words, (1 << 63 // order) - FIRST_WORD))
         layout = NgramLayout.balanced(order, vocabulary.frequencies, words_per_shard)
-        tables, unigram_counts = count_ngrams(texts, vocabulary, layout)
+        coding = Shared(trusted.sparkSession, (vocabulary, layout))
+        tables, unigram_counts = count_ngrams(texts, coding)
         counts = stacked(table.withColumn("kind", F.lit(n).cast("long")) for n, table in tables.items())
 
         discounts = dict.fromkeys(tables, _FALLBACK_DISCOUNTS)
         rare = counts.groupBy("kind").agg(*(F.sum(F.col("rare")[i]) for i in range(4)))
         discounts |= {n: estimate_discounts(np.array(sums)) for n, *sums in rare.collect()}
         unigrams = _unigram_probabilities(unigram_counts)
-        return KneserNeyModel(vocabulary, layout, counts.drop("rare"), discounts, unigrams)
+        unigrams = Shared(trusted.sparkSession, unigrams)
+        return KneserNeyModel(coding, layout.shards, counts.drop("rare"), discounts, unigrams)
 
     def perplexities(
         self, docs: DataFrame, *, waves: int = 4, words_per_task: int = 4_000_000
@@ -116,9 +117,9 @@ class KneserNeyModel:
         of the words, so more waves need less disk. A shard that is asked for more than
         ``words_per_task`` words is copied to several lanes. Neither affects the result.
         """
-        texts, waves = id_and_text(docs), min(waves, self.layout.shards)
-        router = _Router(self.vocabulary, self.layout, self._lanes(texts, words_per_task), waves)
-        scorer = _Scorer(self.layout, self.discounts, self.unigrams, self.vocabulary.unknown_types, shuffle_partitions(docs.sparkSession))
+        texts, waves = id_and_text(docs), min(waves, self.shards)
+        router = _Router(self.coding, self._lanes(texts, words_per_task), waves)
+        scorer = _Scorer(self.coding, self.discounts, self.unigrams, shuffle_partitions(docs.sparkSession))
         sums = []
         for wave in range(waves):
             requests = texts.mapInArrow(partial(router.send_words, wave=wave), _PACKED)
@@ -138,9 +139,10 @@ class KneserNeyModel:
 
     def _lanes(self, texts: DataFrame, words_per_task: int) -> np.ndarray:
         """How many tasks each shard needs, estimated from a sample of the documents."""
-        vocabulary, layout = self.vocabulary, self.layout
+        coding = self.coding
 
         def count_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary, layout = coding.get()
             loads = np.zeros(layout.shards, np.int64)
             for block in blocks(batches):
                 _, ngrams = vocabulary.ngrams(block["text"], layout.order)
@@ -149,7 +151,7 @@ class KneserNeyModel:
 
         sample = texts.sample(1 / _LOAD_SAMPLE, seed=0)
         loads = sample.mapInArrow(count_requests, "shard long, load long").groupBy("shard").sum("load")
-        lanes = np.ones(layout.shards, np.int64)
+        lanes = np.ones(self.shards, np.int64)
         for shard, load in loads.where(F.col("sum(load)") > words_per_task).collect():
             lanes[shard] = -(-load // words_per_task)
         return lanes
@@ -164,16 +166,16 @@ def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Router:
-    vocabulary: Vocabulary
-    layout: NgramLayout
+    coding: Shared
     lanes: np.ndarray
     waves: int
 
     def send_words(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        vocabulary, layout = self.coding.get()
         first_lanes, is_due = offsets_of(self.lanes), np.arange(len(self.lanes)) % self.waves == wave
         for block in blocks(batches):
-            n_words, ngrams = self.vocabulary.ngrams(block["text"], self.layout.order)
-            shards = self.layout.shard_of(ngrams)
+            n_words, ngrams = vocabulary.ngrams(block["text"], layout.order)
+            shards = layout.shard_of(ngrams)
             due = np.flatnonzero(is_due[shards])
             shards, rows, doc_ids = shards[due], owners(n_words + 1)[due], block["doc_id"].to_numpy()
             spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
@@ -193,35 +195,29 @@ def _send_counts(batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterat
 
 @dataclass(frozen=True)
 class _Scorer:
-    layout: NgramLayout
+    coding: Shared
     discounts: dict[int, np.ndarray]
-    unigrams: np.ndarray
-    unknown_types: int
+    unigrams: Shared
     buckets: int
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A merge join: each lane's counts come first and are held, and its words stream past."""
+        (vocabulary, layout), unigrams = self.coding.get(), self.unigrams.get()
         held_lane, orders = None, {}
         for (lane, kind), slices in groupby(slices_by(batches, "lane", "kind"), itemgetter(0)):
             rows = map(itemgetter(1), slices)
             if lane != held_lane:
                 held_lane, orders = lane, {}
             if kind != _REQUESTS:
-                orders[kind] = _Order(*unpacked_counts(rows), self.discounts[kind], self.layout.bits)
+                orders[kind] = _Order(*unpacked_counts(rows), self.discounts[kind], layout.bits)
                 continue
             for block in blocks(rows, "records", limit=2 << 20):
-                doc_ids, *ngrams = unpack(block["records"], self.layout.order + 1)
-                keys, inverse = np.unique(self.layout.keys(ngrams), return_inverse=True)
-                costs = -np.log(self._probabilities(orders, self.layout.order, keys))
-                costs = costs[inverse] + (ngrams[0] == UNKNOWN) * np.log1p(self.unknown_types)
+                doc_ids, *ngrams = unpack(block["records"], layout.order + 1)
+                keys, inverse = np.unique(layout.keys(ngrams), return_inverse=True)
+                costs = -np.log(_interpolated(keys, layout, orders, unigrams))
+                costs = costs[inverse] + (ngrams[0] == UNKNOWN) * np.log1p(vocabulary.unknown_types)
                 yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int), ngrams[0])
 
-    def _probabilities(self, orders: dict[int, _Order], order: int, keys: np.ndarray) -> np.ndarray:
-        if order == 1:
-            return self.unigrams[keys]
-        lower = self._probabilities(orders, order - 1, self.layout.shortened(keys))
-        return orders[order].interpolate(keys, lower) if order in orders else lower
-
     def _sums(self, doc_ids: np.ndarray, costs: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
         starts, events = runs(doc_ids)
         doc_ids, ends = doc_ids[starts], np.add.reduceat(words == END, starts, dtype=int)
@@ -230,6 +226,19 @@ class _Scorer:
         return pa.record_batch(list(packed), ["bucket", "records"])
 
 
+def _interpolated(
+    keys: np.ndarray, layout: NgramLayout, orders: dict[int, _Order], unigrams: np.ndarray
+) -> np.ndarray:
+    """The probability of each n-gram's last word, built up from the unigram's."""
+    by_order = {layout.order: keys}
+    for order in range(layout.order - 1, 0, -1):
+        by_order[order] = layout.shortened(by_order[order + 1])
+    probabilities = unigrams[by_order[1]]
+    for order in sorted(orders):
+        probabilities = orders[order].interpolate(by_order[order], probabilities)
+    return probabilities
+
+
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "records", limit=4 << 20):
         doc_ids, *figures = unpack(block["records"], 4)

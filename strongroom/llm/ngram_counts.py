@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import KeyIndex, offsets_of, ranges, sum_by_key
-from strongroom.llm.frames import settle
+from strongroom.llm.frames import Shared, settle
 from strongroom.llm.packing import pack, slices_by, unpack
 from strongroom.llm.texts import WORDS_AND_PUNCTUATION, Words, blocks
 
@@ -117,21 +117,22 @@ def count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     return Vocabulary(kept["word"].to_numpy(), frequencies, int(types[is_left_out].sum()))
 
 
-def count_ngrams(
-    texts: DataFrame, vocabulary: Vocabulary, layout: NgramLayout
-) -> tuple[dict[int, DataFrame], np.ndarray]:
+def count_ngrams(texts: DataFrame, coding: Shared) -> tuple[dict[int, DataFrame], np.ndarray]:
     """Kneser-Ney counts: a sharded table for each order from 2, and the unigrams by id.
 
+    ``coding`` holds the ``Vocabulary`` and the ``NgramLayout``.
     The highest order counts occurrences. Lower ones count the different words that precede.
     A table row has packed ``records`` of keys and counts, and how many of those are 1, 2, 3 and 4.
     """
 
     def count_highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, layout = coding.get()
         ngrams = (vocabulary.ngrams(block["text"], layout.order)[1] for block in blocks(batches))
         for keys, counts in _counted(map(layout.keys, ngrams)):
             yield layout.packed(layout.order, keys, counts)
 
     def count_lower(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+        vocabulary, layout = coding.get()
         longer = (unpack(block["records"], 2)[0] for block in blocks(batches, "records"))
         for keys, counts in _counted(map(layout.shortened, longer)):
             if order > 1:
@@ -140,6 +141,7 @@ def count_ngrams(
                 shards, blobs = pack(keys * layout.shards // vocabulary.size, [keys, counts])
                 yield pa.record_batch({"shard": shards, "copies": np.ones_like(shards), "records": blobs})
 
+    vocabulary, layout = coding.get()
     tables = {layout.order: _merged(texts.mapInArrow(count_highest, _PARTIAL))}
     for order in range(layout.order - 1, 0, -1):
         tables[order] = _merged(tables[order + 1].mapInArrow(partial(count_lower, order=order), _PARTIAL))
