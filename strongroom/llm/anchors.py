@@ -41,14 +41,21 @@ class AnchorSearch:
 
     window: int
     crowd: int
-    shards: int
     last: bool
+    n_bytes: int
 
-    def verdicts(self, pieces: DataFrame) -> DataFrame:
+    @property
+    def shards(self) -> int:
+        """Enough that each can be held. An anchor serves about a quarter window's worth of bytes."""
+        segments = self.n_bytes // (1 if self.last else max(self.window // 4, 1))
+        return segments // _HELD_SEGMENTS + 1
+
+    def verdicts(self, pieces: DataFrame, max_tasks: int) -> DataFrame:
         """From ``doc_id, start, data`` to runs ``doc_id, start, windows, verdict, home``."""
+        tasks = min(self.shards, max_tasks)
         segments = pieces.mapInArrow(self._send_segments, _PACKED)
-        judged = _by_shard(segments).mapInArrow(self._judge_anchors, _PACKED)
-        return _by_shard(judged).mapInArrow(
+        judged = _by_shard(segments, tasks).mapInArrow(self._judge_anchors, _PACKED)
+        return _by_shard(judged, tasks).mapInArrow(
             _join_neighbours, "doc_id long, start long, windows long, verdict long, home long"
         )
 
@@ -193,8 +200,8 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch(list(_joined(segments)[:_DIGEST]), names)
 
 
-def _by_shard(packed: DataFrame) -> DataFrame:
-    return packed.repartition("shard").sortWithinPartitions("shard")
+def _by_shard(packed: DataFrame, tasks: int) -> DataFrame:
+    return packed.repartitionById(tasks, packed.shard.cast("int")).sortWithinPartitions("shard")
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:

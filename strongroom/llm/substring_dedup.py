@@ -24,7 +24,6 @@ from strongroom.llm.texts import blocks, cuts_by_size, flat_bytes
 from strongroom.operators.combine import stacked
 from strongroom.session import shuffle_partitions
 
-_SHARDS_PER_PARTITION = 4
 _HELD_BYTES = 16 << 20
 _SORTED_BYTES = 1 << 19
 _RESULT = """doc_id long, n_bytes long, n_removed long,
@@ -43,17 +42,18 @@ def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, crowd:
     if min_bytes < 1 or crowd < 1:
         raise ValueError("min_bytes and crowd must be at least 1")
     texts = id_and_text(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
-    shards = _SHARDS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
 
     repeats, unsearched = [], texts.withColumn("start", F.lit(0).cast("long"))
     for last in (False, True):
-        verdicts = settle(AnchorSearch(min_bytes, crowd, shards, last).verdicts(unsearched))
+        n_bytes = unsearched.agg(F.sum(F.length("data"))).first()[0] or 0
+        if last and not n_bytes:
+            break
+        search = AnchorSearch(min_bytes, crowd, last, n_bytes)
+        verdicts = settle(search.verdicts(unsearched, shuffle_partitions(docs.sparkSession)))
         pieces = settle(_cut_pieces(texts, verdicts.where(F.col("verdict") != REPEAT), min_bytes))
         repeats.append(verdicts.where(F.col("verdict") == REPEAT).drop("verdict", "home"))
         repeats.append(_repeats_in_homes(pieces.where(F.col("verdict") == COMPARE), min_bytes))
         unsearched = pieces.where(F.col("verdict") == REFINE)
-        if unsearched.isEmpty():
-            break
 
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("stop"))
     spans = settle(stacked(repeats).groupBy("doc_id").agg(F.collect_list(covered).alias("spans")))
