@@ -46,7 +46,7 @@ class AnchorSearch:
 
     @property
     def shards(self) -> int:
-        """Enough that each can be held. An anchor serves about a quarter window's worth of bytes."""
+        """Enough that each can be held. A segment has about a quarter window of windows."""
         segments = self.n_bytes // (1 if self.last else max(self.window // 4, 1))
         return segments // _HELD_SEGMENTS + 1
 
@@ -101,7 +101,8 @@ class AnchorSearch:
         for low in range(0, len(data) - self.window + 1, _HASHED_BYTES):
             high = low + _HASHED_BYTES
             hashes = _substring_hashes(data[low : high + self.window - 1], half)
-            firsts, ends = bounds[:-1].clip(low, high), (bounds[1:] - self.window + 1).clip(low, high)
+            firsts = bounds[:-1].clip(low, high)
+            ends = (bounds[1:] - self.window + 1).clip(low, high)
             counts = np.maximum(ends - firsts, 0)
             windows, rows = ranges(firsts - low, counts), owners(counts)
 

@@ -4,7 +4,8 @@ Spark sorts the turns, and a task flattens them as they stream past. A conversat
 sections by turn number before the shuffle, so an endless one is spread over tasks and output rows.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
@@ -18,10 +19,13 @@ from pyspark.sql.types import StructType
 from strongroom.llm.chat_parts import PART_FIELDS, Flattener, TokenRates, typed_part
 from strongroom.llm.chat_template import ChatTemplate
 
+type _RowStep = Callable[[Iterator[dict]], Iterator[dict]]
+
 _ROWS_AT_ONCE = 256
 _FORMATTED = """conv_id long, section long, piece long, n_turns long, text string,
     loss_spans array<struct<start: long, stop: long>>,
-    attachments array<struct<placeholder: string, start: long, type: string, uri: string, n_tokens: long>>,
+    attachments array<struct<
+        placeholder: string, start: long, type: string, uri: string, n_tokens: long>>,
     attachment_tokens long"""
 _READ_BACK = """conv_id long, n_turns long, turns_sha256 string, loss_chars long,
     loss_sha256 string, formatted_chars long, n_attachments long, attachment_tokens long"""
@@ -103,8 +107,7 @@ def read_back(formatted: DataFrame, *, template: ChatTemplate | None = None) ->
     def digest(rows: Iterator[dict]) -> Iterator[dict]:
         for conv_id, pieces in groupby(rows, itemgetter("conv_id")):
             turns, loss = sha256(), sha256()
-            counted = ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "attachment_tokens")
-            totals = dict.fromkeys(counted, 0)
+            totals = Counter(n_turns=0, loss_chars=0)
             for piece in pieces:
                 for role, content in template.read_turns(piece["text"]):
                     turns.update(f"{role}\n{content}\n".encode())
@@ -123,7 +126,7 @@ def read_back(formatted: DataFrame, *, template: ChatTemplate | None = None) ->
     return _map_rows(ordered, digest, _READ_BACK)
 
 
-def _map_rows(rows: DataFrame, step, columns: str) -> DataFrame:
+def _map_rows(rows: DataFrame, step: _RowStep, columns: str) -> DataFrame:
     """Apply a step to each partition's rows as dictionaries, which cross in Arrow batches."""
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)

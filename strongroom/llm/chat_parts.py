@@ -117,12 +117,14 @@ class Flattener:
         self._unwritten.append(part.text)
 
     def visit_image(self, part: Image) -> None:
-        across, down = (math.ceil(side / self.rates.patch_pixels) for side in (part.width, part.height))
+        across = math.ceil(part.width / self.rates.patch_pixels)
+        down = math.ceil(part.height / self.rates.patch_pixels)
         patches = min(across * down, self.rates.max_image_tokens)
         self._attach("image", part.uri, patches or self.rates.unsized_image_tokens)
 
     def visit_audio(self, part: Audio) -> None:
-        self._attach("audio", part.uri, math.ceil(part.seconds * self.rates.audio_tokens_per_second) or 1)
+        frames = math.ceil(part.seconds * self.rates.audio_tokens_per_second)
+        self._attach("audio", part.uri, frames or 1)
 
     def visit_document(self, part: Document) -> None:
         self._attach("document", part.uri, (part.pages or 1) * self.rates.tokens_per_page)
@@ -132,7 +134,13 @@ class Flattener:
         self._write(placeholder := f"{PLACEHOLDER_START}{kind}_{self._numbers[kind]}|>")
         start = self._length - len(placeholder)
         self.attachments.append(
-            {"placeholder": placeholder, "start": start, "type": kind, "uri": uri, "n_tokens": n_tokens}
+            {
+                "placeholder": placeholder,
+                "start": start,
+                "type": kind,
+                "uri": uri,
+                "n_tokens": n_tokens,
+            }
         )
 
     def _write(self, control: str) -> None:

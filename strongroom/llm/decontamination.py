@@ -48,7 +48,7 @@ def contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters, digits and non-ASCII
     characters, with A-Z lower-cased. An item shorter than ``window_words`` is one window, and one
-    without words matches nothing. With a ``min_containment`` of 1, a window must occur word for word.
+    without words matches nothing. At a ``min_containment`` of 1, a window must occur word for word.
 
     Returns ``doc_id, n_words, n_hit``, the hit ``spans`` as word offsets, the sorted ``item_ids``
     (a null one isn't listed), and ``contaminated``: whether any words, and at least ``min_share``
@@ -56,7 +56,7 @@ def contamination(
     small for the benchmark, more is shuffled but the result is the same.
     """
     if not (1 <= shingle_words <= window_words < _ABSENT and 0 < min_containment <= 1):
-        raise ValueError("needs 1 <= shingle_words <= window_words < 255 and a containment in (0, 1]")
+        raise ValueError("needs 1 <= shingle_words <= window_words < 255, and 0 < containment <= 1")
     windows = settle(_item_windows(benchmark, window_words, shingle_words, min_containment))
     sieve = _Sieve.of(windows, window_words, max_sieve_bits)
     schema = ", ".join(f"{name} long" for name in _SIGHTING.names[:-1]) + ", context string"
@@ -123,7 +123,8 @@ class _Sieve:
     @staticmethod
     def of(windows: DataFrame, window_words: int, max_bits: int) -> "_Sieve":
         shingles = windows.select(F.explode("shingles").alias("shingle"), "needed", "width")
-        distinct, widths = shingles.agg(F.approx_count_distinct("shingle"), F.collect_set("width")).first()
+        summary = shingles.agg(F.approx_count_distinct("shingle"), F.collect_set("width"))
+        distinct, widths = summary.first()
         bits = max(min((distinct * _SLOTS_PER_SHINGLE).bit_length(), max_bits), 1)
         both = f"array(shiftright(shingle, {64 - bits}), shingle)"
         entries = shingles.selectExpr(f"explode({both}) AS slot", "needed")
@@ -165,7 +166,8 @@ class _Sieve:
         first = np.maximum(at - reach, origin)
         context = words.phrases(first, np.minimum(at + self.window_words, words.offsets[row + 1]))
         figures = [doc_ids[row], words.counts[row], shingles[at], at - origin, before, after]
-        return pa.record_batch([*figures, first - origin, pa.array(context, pa.string())], _SIGHTING)
+        columns = [*figures, first - origin, pa.array(context, pa.string())]
+        return pa.record_batch(columns, _SIGHTING)
 
 
 def _dense_page(entries: pa.Table) -> pa.Table:
@@ -182,9 +184,8 @@ def _prefixes(windows: DataFrame, sightings: DataFrame) -> DataFrame:
         .groupBy("shingle")
         .agg(F.sum("count").alias("occurrences"), F.collect_list("salt").alias("salts"))
     )
-    tokens = windows.select(
-        "item_id", "words", "length", "width", "needed", F.posexplode("shingles").alias("offset", "shingle")
-    ).join(rarity, "shingle", "left")
+    tokens = windows.select("*", F.posexplode("shingles").alias("offset", "shingle"))
+    tokens = tokens.drop("shingles").join(rarity, "shingle", "left")
     rarest_first = Window.partitionBy("item_id", "words").orderBy(
         F.asc_nulls_first("occurrences"), "shingle", "offset"
     )
@@ -197,9 +198,10 @@ def _verified(pairs: DataFrame) -> DataFrame:
     fits = "position >= offset AND position - offset + length <= n_words"
     reachable = "least(passed_before, offset) + 1 + least(passed_after, length - width - offset)"
     bounded = pairs.where(f"{fits} AND {reachable} >= needed")
+    start = F.expr("position - offset - context_start + 1")
     aligned = bounded.withColumns(
         {
-            "found": F.expr("slice(split(context, ' '), position - offset - context_start + 1, length)"),
+            "found": F.slice(F.split("context", " "), start, F.col("length")),
             "wanted": F.split("words", " "),
         }
     )
@@ -211,7 +213,8 @@ def _verified(pairs: DataFrame) -> DataFrame:
 
 
 def _per_document(rows: DataFrame, min_share: Fraction) -> DataFrame:
-    covered = "flatten(transform(collect_set(stretch), s -> sequence(s.start, s.start + s.length - 1)))"
+    words_of = "s -> sequence(s.start, s.start + s.length - 1)"
+    covered = f"flatten(transform(collect_set(stretch), {words_of}))"
     totals = rows.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.sort_array(F.array_distinct(F.expr(covered))).alias("hit"),

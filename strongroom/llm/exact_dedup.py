@@ -24,17 +24,15 @@ def exact_duplicates(
 ) -> DataFrame:
     """Group the documents whose texts are equal once all matches of ``ignore`` are deleted.
 
-    Returns ``doc_id, keep_id, group_size, kept, digest`` for every document, and the ``n_rows`` that
-    repeat it. Of each group, the document with the most code points in its original text stays,
+    Returns ``doc_id, keep_id, group_size, kept, digest`` for every document, and the ``n_rows``
+    that hold it. Of each group, the document with the most code points in its original text stays,
     and of those the smallest id. ``digest`` is the SHA-256 of the normalised text. Null, empty and
     blank texts are one group. At most ``counters`` rows are ever broadcast.
     """
     normalised = F.regexp_replace("text", ignore, "") if ignore else F.col("text")
     digest = F.unhex(F.sha2(normalised, 256)).alias("digest")
-    rows = id_and_text(docs).groupBy("doc_id", digest).agg(
-        F.max(F.length("text")).alias("n_chars"), F.count("*").alias("n_rows")
-    )
-    rows = settle(rows)
+    sizes = F.max(F.length("text")).alias("n_chars"), F.count("*").alias("n_rows")
+    rows = settle(id_and_text(docs).groupBy("doc_id", digest).agg(*sizes))
     rank = F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")
 
     candidates = frequent_digests(rows, counters)
@@ -50,7 +48,8 @@ def exact_duplicates(
     light = rows.join(winners, "digest", "left_anti").withColumns(
         {"keep_id": F.min(rank).over(group)["doc_id"], "group_size": F.count("*").over(group)}
     )
-    return rows.join(winners, "digest").unionByName(light).selectExpr(
+    heavy = rows.join(winners, "digest")
+    return heavy.unionByName(light).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest", "n_rows"
     )
 

@@ -78,7 +78,8 @@ def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     ids = settle(listed.select("doc_id"))
-    return docs.join(F.broadcast(ids) if _fits_broadcast(ids) else ids, docs.doc_id == ids.doc_id, how)
+    ids = F.broadcast(ids) if _fits_broadcast(ids) else ids
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
 def _fits_broadcast(narrow_rows: DataFrame) -> bool:

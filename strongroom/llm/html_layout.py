@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from strongroom.llm.html_tree import CELLS, HEADINGS, LISTS, ROW_GROUPS, Box, Verbatim
@@ -19,7 +20,8 @@ _MAX_COLUMN_SPAN, _COLUMNS_WITH_ROW_SPANS = 1000, 200
 
 _SPACES = re.compile(r"[\t\n\f ]{2,}|[\t\n\f]")
 _INTEGER = re.compile(r"\s*([+-]?\d{1,9})", re.ASCII)
-_ROMAN = "m cm d cd c xc l xl x ix v iv i".split(), (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
+_ROMAN_NUMERALS = "m cm d cd c xc l xl x ix v iv i".split()
+_ROMAN_VALUES = (1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1)
 
 
 def render(root: Box) -> str:
@@ -53,7 +55,7 @@ class _Numbering:
                 number, letter = divmod(number - 1, 26)
                 label = chr(ord("a") + letter) + label
         elif self.style in ("i", "I") and 0 < number < 4000:
-            for numeral, value in zip(*_ROMAN, strict=True):
+            for numeral, value in zip(_ROMAN_NUMERALS, _ROMAN_VALUES, strict=True):
                 label, number = label + numeral * (number // value), number % value
         return f"{(label.upper() if self.style.isupper() else label) or number}. "
 
@@ -202,7 +204,8 @@ def _row_lines(row: list[_Cell], starts: dict[int, int]) -> list[str]:
         for number, line in enumerate(cell.lines):
             if line:
                 spare = max(room - (width := _width(line)), 0)
-                offset = starts[cell.first] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                shift = {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                offset = starts[cell.first] + shift
                 padding = max(offset - used[number], COLUMN_GAP if parts[number] else 0)
                 parts[number].append(" " * padding + line)
                 used[number] += padding + width
@@ -211,7 +214,7 @@ def _row_lines(row: list[_Cell], starts: dict[int, int]) -> list[str]:
 
 def _width(line: str) -> int:
     """Columns on a terminal: two for a wide character, and none for a combining one."""
-    if line.isascii() or max(line) < "̀":
+    if line.isascii() or max(line) < "\u0300":
         return len(line)
     wide = sum(unicodedata.east_asian_width(character) in "WF" for character in line)
     return len(line) + wide - sum(unicodedata.category(c) in ("Mn", "Me", "Cf") for c in line)
@@ -226,9 +229,9 @@ def _integer(box: Box, name: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _boxes(parent: Box, tags) -> list[Box]:
+def _boxes(parent: Box, tags: Collection[str]) -> list[Box]:
     return [child for child in parent.children if isinstance(child, Box) and child.tag in tags]
 
 
-def _others(parent: Box, tags) -> list:
-    return [child for child in parent.children if not (isinstance(child, Box) and child.tag in tags)]
+def _others(parent: Box, tags: Collection[str]) -> list:
+    return [each for each in parent.children if not (isinstance(each, Box) and each.tag in tags)]

@@ -34,6 +34,8 @@ def extract_text(pages: DataFrame, *, keep: Sequence[str] = ("page_id",)) -> Dat
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sources = ((html or b"").decode(errors="replace") for html in block["text"].to_pylist())
-            yield block.set_column(len(keep), "text", pa.array(map(visible_text, sources), pa.string()))
+            texts = pa.array(map(visible_text, sources), pa.string())
+            yield block.set_column(len(keep), "text", texts)
 
-    return rows.mapInArrow(extract, StructType([*rows.schema[:-1], StructField("text", StringType())]))
+    schema = StructType([*rows.schema[:-1], StructField("text", StringType())])
+    return rows.mapInArrow(extract, schema)

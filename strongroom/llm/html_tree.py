@@ -7,6 +7,7 @@ hidden ones lose their content at once, so the tree holds just the boxes that sh
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -71,7 +72,7 @@ class _Open:
 
 def parse(html: str) -> Box:
     """The tree of any string, in time proportional to its length."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
@@ -160,7 +161,8 @@ class _TreeBuilder:
             self._close_within((tag,), self._innermost(("table", "template")))
         elif tag in BOXES or tag in NEVER_SHOWN or tag in ("button", "object"):
             limits = SCOPE_LIMITS | LISTS if tag == "li" else SCOPE_LIMITS
-            closed = self._close_within(HEADINGS if tag in HEADINGS else (tag,), self._innermost(limits))
+            ended = HEADINGS if tag in HEADINGS else (tag,)
+            closed = self._close_within(ended, self._innermost(limits))
             if tag == "p" and not closed:
                 self._stack[-1].children.append(Box("p"))
         else:
@@ -187,7 +189,8 @@ class _TreeBuilder:
         if not parent:
             return False
         if tag in CELLS or tag == "tr":
-            parent = max(parent, self._innermost(ROW_GROUPS if tag == "tr" else ROW_GROUPS | {"tr"}))
+            holders = ROW_GROUPS if tag == "tr" else ROW_GROUPS | {"tr"}
+            parent = max(parent, self._innermost(holders))
         self._close_from(parent + 1)
         if (tag in CELLS or tag == "tr") and self._stack[-1].tag == "table":
             self._push("tbody", {})
@@ -207,15 +210,16 @@ class _TreeBuilder:
         if tag in BOXES:
             self._boxes.append(len(self._stack))
             own.depth += 1
-            own.children.append(box := Box(tag, attributes) if own.depth <= MAX_DEPTH else Box("div"))
+            box = Box(tag, attributes) if own.depth <= MAX_DEPTH else Box("div")
+            own.children.append(box)
             own.children = box.children if own.depth <= MAX_DEPTH else own.children
         self._places[tag].append(len(self._stack))
         self._stack.append(own)
 
-    def _innermost(self, tags) -> int:
+    def _innermost(self, tags: Collection[str]) -> int:
         return max((places[-1] for tag in tags if (places := self._places[tag])), default=0)
 
-    def _close_within(self, tags, limit: int) -> bool:
+    def _close_within(self, tags: Collection[str], limit: int) -> bool:
         """Close the innermost of these elements, unless it lies outside the one at ``limit``."""
         place = self._innermost(tags)
         if is_inside := place >= max(limit, 1):

@@ -31,7 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The SentencePiece model in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return PieceModel.read(os.path.join(folder, PIECE_MODEL_FILE))
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     model = ToxicityModel.train(docs.where(~held_out), labels.where("toxic = 1"), prior)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    scores = model.score(docs).select("doc_id", held_out.alias("held_out"), "score")
+    return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +61,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
-    found = contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    """How many of each document's words lie in 13-word windows of which benchmark items."""
+    docs = read_table(spark, data_dir, "documents")
+    found = contamination(docs, read_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -73,11 +75,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document with SentencePiece and decode it again."""
     docs, model = read_table(spark, data_dir, "documents"), read_piece_model(tokenizer_dir)
     return encode_documents(docs, model, outputs=("packed_ids", "decoded")).selectExpr(
-        "doc_id", "n_tokens", "sha2(packed_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -89,7 +96,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that have occurred before."""
     return remove_repeated_substrings(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
     )
 
 
@@ -115,5 +126,5 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Format rows ``conv_id, turn, role, text``, and digest what can be read back from the result."""
+    """Format rows ``conv_id, turn, role, text``, and digest what can be read back."""
     return read_back(format_conversations(with_text_parts(conversations)))

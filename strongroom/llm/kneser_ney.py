@@ -39,8 +39,10 @@ from strongroom.session import shuffle_partitions
 _UNITS_PER_NAT = 1 << 20
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _LOAD_SAMPLE = 50
+# A blob's kind is the order of its counts, or this, which sorts after them, for words to score.
 _REQUESTS = 99
 _PACKED = "lane long, kind long, records binary"
+_SUMS = "doc_id long, cost long, events long, ends long"
 
 
 def estimate_discounts(rare: np.ndarray) -> np.ndarray:
@@ -88,7 +90,11 @@ class KneserNeyModel:
 
     @staticmethod
     def train(
-        trusted: DataFrame, *, order: int = 3, max_words: int = 500_000, words_per_shard: int = 500_000
+        trusted: DataFrame,
+        *,
+        order: int = 3,
+        max_words: int = 500_000,
+        words_per_shard: int = 500_000,
     ) -> "KneserNeyModel":
         """Count all of ``trusted``. Keys have 63 bits, so a higher order allows fewer words:
         two million at 3, 32,000 at 4 and 4,000 at 5."""
@@ -99,7 +105,7 @@ class KneserNeyModel:
         layout = NgramLayout.balanced(order, vocabulary.frequencies, words_per_shard)
         coding = Shared(trusted.sparkSession, (vocabulary, layout))
         tables, unigram_counts = count_ngrams(texts, coding)
-        counts = stacked(table.withColumn("kind", F.lit(n).cast("long")) for n, table in tables.items())
+        counts = stacked(table.selectExpr("*", f"{n}L AS kind") for n, table in tables.items())
 
         discounts = dict.fromkeys(tables, _FALLBACK_DISCOUNTS)
         rare = counts.groupBy("kind").agg(*(F.sum(F.col("rare")[i]) for i in range(4)))
@@ -119,23 +125,25 @@ class KneserNeyModel:
         """
         texts, waves = id_and_text(docs), min(waves, self.shards)
         router = _Router(self.coding, self._lanes(texts, words_per_task), waves)
-        scorer = _Scorer(self.coding, self.discounts, self.unigrams, shuffle_partitions(docs.sparkSession))
+        buckets = shuffle_partitions(docs.sparkSession)
+        scorer = _Scorer(self.coding, self.discounts, self.unigrams, buckets)
+        copied = self.counts.withColumn(
+            "shard", F.expr("explode(sequence(shard, shard + copies - 1))")
+        )
         sums = []
         for wave in range(waves):
             requests = texts.mapInArrow(partial(router.send_words, wave=wave), _PACKED)
-            counts = self.counts.withColumn("shard", F.expr("explode(sequence(shard, shard + copies - 1))"))
-            counts = counts.where(F.col("shard") % waves == wave)
+            counts = copied.where(F.col("shard") % waves == wave)
             counts = counts.mapInArrow(partial(_send_counts, lanes=router.lanes), _PACKED)
             met = counts.union(requests).repartition("lane").sortWithinPartitions("lane", "kind")
             answers = met.mapInArrow(scorer.answer, "bucket long, records binary")
             answers = answers.repartition("bucket").sortWithinPartitions("bucket")
-            sums.append(settle(answers.mapInArrow(_add_up, "doc_id long, cost long, events long, ends long")))
+            sums.append(settle(answers.mapInArrow(_add_up, _SUMS)))
 
         # Every copy of a repeated row brings one end mark, and as much cost as any other copy.
-        return stacked(sums).groupBy("doc_id").agg(
-            F.expr("sum(events) div sum(ends) - 1 AS n_words"),
-            F.expr(f"exp(sum(cost) / sum(events) / {_UNITS_PER_NAT}) AS perplexity"),
-        )
+        n_words = F.expr("sum(events) div sum(ends) - 1 AS n_words")
+        perplexity = F.expr(f"exp(sum(cost) / sum(events) / {_UNITS_PER_NAT}) AS perplexity")
+        return stacked(sums).groupBy("doc_id").agg(n_words, perplexity)
 
     def _lanes(self, texts: DataFrame, words_per_task: int) -> np.ndarray:
         """How many tasks each shard needs, estimated from a sample of the documents."""
@@ -150,9 +158,10 @@ class KneserNeyModel:
             yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
         sample = texts.sample(1 / _LOAD_SAMPLE, seed=0)
-        loads = sample.mapInArrow(count_requests, "shard long, load long").groupBy("shard").sum("load")
+        loads = sample.mapInArrow(count_requests, "shard long, load long")
+        loads = loads.groupBy("shard").agg(F.sum("load").alias("load"))
         lanes = np.ones(self.shards, np.int64)
-        for shard, load in loads.where(F.col("sum(load)") > words_per_task).collect():
+        for shard, load in loads.where(F.col("load") > words_per_task).collect():
             lanes[shard] = -(-load // words_per_task)
         return lanes
 
@@ -172,18 +181,21 @@ class _Router:
 
     def send_words(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         vocabulary, layout = self.coding.get()
-        first_lanes, is_due = offsets_of(self.lanes), np.arange(len(self.lanes)) % self.waves == wave
+        first_lanes = offsets_of(self.lanes)
+        is_due = np.arange(len(self.lanes)) % self.waves == wave
         for block in blocks(batches):
             n_words, ngrams = vocabulary.ngrams(block["text"], layout.order)
             shards = layout.shard_of(ngrams)
             due = np.flatnonzero(is_due[shards])
-            shards, rows, doc_ids = shards[due], owners(n_words + 1)[due], block["doc_id"].to_numpy()
+            shards, rows = shards[due], owners(n_words + 1)[due]
+            doc_ids = block["doc_id"].to_numpy()
             spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
             lanes, blobs = pack(
                 first_lanes[shards] + spread[rows] % self.lanes[shards],
                 [doc_ids[rows], *(ids[due] for ids in ngrams)],
             )
-            yield pa.record_batch({"lane": lanes, "kind": np.full_like(lanes, _REQUESTS), "records": blobs})
+            kinds = np.full_like(lanes, _REQUESTS)
+            yield pa.record_batch({"lane": lanes, "kind": kinds, "records": blobs})
 
 
 def _send_counts(batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterator[pa.RecordBatch]:

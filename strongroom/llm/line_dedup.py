@@ -98,7 +98,8 @@ class LineIndex:
         """
         lines = hashed_lines(docs, self.min_chars) if lines is None else lines
         dropped = lookup_join(lines, self.frequent(), HASH, "doc_id")
-        dropped = dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gaps"))
+        gaps = F.sort_array(F.collect_set("line_no")).alias("gaps")
+        dropped = dropped.groupBy("doc_id").agg(gaps)
         split = (
             id_and_text(docs)
             .repartition("doc_id")

@@ -33,7 +33,8 @@ class Vocabulary:
     def __init__(self, hashes: np.ndarray, frequencies: np.ndarray, unknown_types: int):
         """``frequencies`` is by id, and ``unknown_types`` counts the words that were left out."""
         self._index = KeyIndex(hashes)
-        self.frequencies, self.unknown_types, self.size = frequencies, unknown_types, len(frequencies)
+        self.frequencies, self.unknown_types = frequencies, unknown_types
+        self.size = len(frequencies)
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each text's number of words; and for each word and end, the ids 0, 1, ... places back."""
@@ -41,7 +42,8 @@ class Vocabulary:
         found = self._index.find(words.hashes())
         bounds = offsets_of(words.counts + order)
         ids = np.full(bounds[-1], BEGIN)
-        ids[ranges(bounds[:-1] + order - 1, words.counts)] = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
+        places = ranges(bounds[:-1] + order - 1, words.counts)
+        ids[places] = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
         ids[bounds[1:] - 1] = END
         predicted = np.flatnonzero(ids != BEGIN)
         return words.counts, [ids[predicted - back] for back in range(order)]
@@ -64,9 +66,11 @@ class NgramLayout:
     def balanced(order: int, frequencies: np.ndarray, words_per_shard: int) -> "NgramLayout":
         """Lay the words' frequencies end to end, and cut that line into equal shards."""
         line = offsets_of(frequencies)
-        first, last = line[:-1] // words_per_shard, np.maximum(line[1:] - 1, line[:-1]) // words_per_shard
+        first = line[:-1] // words_per_shard
+        last = np.maximum(line[1:] - 1, line[:-1]) // words_per_shard
         splits = last - first + 1 if order > 2 else np.ones_like(first)
-        return NgramLayout(order, int(last[-1]) + 1, first.astype(np.int32), splits.astype(np.int32))
+        shards = int(last[-1]) + 1
+        return NgramLayout(order, shards, first.astype(np.int32), splits.astype(np.int32))
 
     @property
     def bits(self) -> int:
@@ -91,7 +95,7 @@ class NgramLayout:
     def packed(self, order: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Sorted counts as one blob for each shard and number of shards that need them."""
         mask = (1 << self.bits) - 1
-        ngrams = [keys & mask, *(keys >> self.bits * back & mask for back in range(order - 1, 0, -1))]
+        ngrams = [keys >> self.bits * field & mask for field in (0, *range(order - 1, 0, -1))]
         copies = self.splits[ngrams[1]].astype(np.int64) if order == 2 else 1
         routes, blobs = pack(self.shard_of(ngrams) + self.shards * (copies - 1), [keys, counts])
         return pa.record_batch(
@@ -139,12 +143,14 @@ def count_ngrams(texts: DataFrame, coding: Shared) -> tuple[dict[int, DataFrame]
                 yield layout.packed(order, keys, counts)
             else:
                 shards, blobs = pack(keys * layout.shards // vocabulary.size, [keys, counts])
-                yield pa.record_batch({"shard": shards, "copies": np.ones_like(shards), "records": blobs})
+                copies = np.ones_like(shards)
+                yield pa.record_batch({"shard": shards, "copies": copies, "records": blobs})
 
     vocabulary, layout = coding.get()
     tables = {layout.order: _merged(texts.mapInArrow(count_highest, _PARTIAL))}
     for order in range(layout.order - 1, 0, -1):
-        tables[order] = _merged(tables[order + 1].mapInArrow(partial(count_lower, order=order), _PARTIAL))
+        partials = tables[order + 1].mapInArrow(partial(count_lower, order=order), _PARTIAL)
+        tables[order] = _merged(partials)
 
     words, counts = unpack(tables.pop(1).select("records").toArrow()["records"].combine_chunks(), 2)
     unigrams = np.zeros(vocabulary.size, np.int64)
@@ -168,8 +174,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial frequencies of words; that of the null word is the number of texts."""
     for batch in batches:
         yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "frequency": [len(batch)]})
-        hashes = (Words.of(block["text"], WORDS_AND_PUNCTUATION).hashes() for block in blocks([batch]))
-        for words, counts in _counted(hashes):
+        cut = (Words.of(block["text"], WORDS_AND_PUNCTUATION) for block in blocks([batch]))
+        for words, counts in _counted(map(Words.hashes, cut)):
             yield pa.record_batch({"word": words.view(np.int64), "frequency": counts})
 
 
@@ -186,7 +192,9 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             own = slice(low, low + row_keys)
             _, blob = pack(np.zeros_like(keys[own]), [keys[own], counts[own]])
             rare = [count_rare(counts[own])]
-            yield pa.record_batch({"shard": [shard], "copies": [copies], "records": blob, "rare": rare})
+            yield pa.record_batch(
+                {"shard": [shard], "copies": [copies], "records": blob, "rare": rare}
+            )
 
 
 def unpacked_counts(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:

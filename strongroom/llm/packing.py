@@ -44,7 +44,9 @@ def unpack(blobs: pa.Array, width: int) -> list[np.ndarray]:
     return columns
 
 
-def slices_by(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+def slices_by(
+    batches: Iterable[pa.RecordBatch], *keys: str
+) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """Sorted rows in slices that have one value in each key column, with those values."""
     for batch in batches:
         columns = [batch[key].to_numpy() for key in keys]

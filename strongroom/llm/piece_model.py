@@ -89,7 +89,8 @@ class PieceModel:
         def surface(text: str, kind: int) -> bytes:
             if kind == _BYTE:
                 return bytes([int(text[1:-1], 16)])
-            return {_UNKNOWN: unknown, _CONTROL: b""}.get(kind, text.replace(SPACE_MARK, " ").encode())
+            spelt = text.replace(SPACE_MARK, " ").encode()
+            return {_UNKNOWN: unknown, _CONTROL: b""}.get(kind, spelt)
 
         self.surfaces = pa.array(map(surface, texts, kinds.tolist()), pa.large_binary())
         self.is_byte, self.is_control = kinds == _BYTE, kinds == _CONTROL
@@ -102,7 +103,7 @@ def _require_supported(
     requirements = {
         "use BPE": trainer.get(_ALGORITHM) == _BPE,
         "fall back on bytes": trainer.get(_BYTE_FALLBACK),
-        "map no characters": not (normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP)),
+        "map no characters": not any(s.get(_CHARACTER_MAP) for s in (normaliser, denormaliser)),
         "keep repeated spaces": not normaliser.get(_SQUEEZE_SPACES, True),
         "mark spaces": normaliser.get(_ESCAPE_SPACES, True) and SPACE_MARK in ids,
         "put spaces before words": not trainer.get(_SPACE_AS_SUFFIX),

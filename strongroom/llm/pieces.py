@@ -47,7 +47,8 @@ def encode_documents(
             offsets = ids.offsets.to_numpy().astype(np.int64)
             columns = {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets), "ids": ids}
             if "packed_ids" in outputs:
-                columns["packed_ids"] = binary_array(ids.values.to_numpy().astype("<u4"), 4 * offsets)
+                words = ids.values.to_numpy().astype("<u4")
+                columns["packed_ids"] = binary_array(words, words.itemsize * offsets)
             if "decoded" in outputs:
                 columns["decoded"] = decode(model, ids)
             yield pa.record_batch(columns).select(["doc_id", "n_tokens", *outputs])
@@ -67,7 +68,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
         for batch in batches:
             for start, end in cuts_by_size(_list_lengths(batch["ids"]), _DECODE_BLOCK_IDS):
                 block = batch.slice(start, end - start)
-                yield pa.record_batch({"doc_id": block["doc_id"], "text": decode(model, block["ids"])})
+                texts = decode(model, block["ids"])
+                yield pa.record_batch({"doc_id": block["doc_id"], "text": texts})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<long>"))
     return rows.where("doc_id IS NOT NULL").mapInArrow(decode_blocks, "doc_id long, text string")
@@ -78,7 +80,8 @@ def encode(model: PieceModel, texts: pa.Array, framed: bool = True) -> pa.ListAr
     data, bounds = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     if model.dummy_prefix:
         has_text = np.diff(bounds) > 0
-        data, bounds = np.insert(data, bounds[:-1][has_text], ord(" ")), bounds + offsets_of(has_text)
+        data = np.insert(data, bounds[:-1][has_text], ord(" "))
+        bounds = bounds + offsets_of(has_text)
 
     is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
@@ -148,7 +151,8 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.ListArray:
     for start, length in zip(starts[is_long], lengths[is_long], strict=True):
         _merge_by_heap(model, symbols[start : start + length])
     remains = symbols >= 0
-    return pa.ListArray.from_arrays(pa.array(offsets_of(remains)[bounds], pa.int32()), symbols[remains])
+    offsets = pa.array(offsets_of(remains)[bounds], pa.int32())
+    return pa.ListArray.from_arrays(offsets, symbols[remains])
 
 
 def _first_symbols(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -62,7 +62,10 @@ def _quantile_steps(histogram: DataFrame, quantile: float, min_docs: int) -> Dat
     language = Window.partitionBy("lang")
     steps = histogram.groupBy("lang", "step").agg(F.sum("count").alias("count"))
     running = steps.withColumns(
-        {"below": F.sum("count").over(language.orderBy("step")), "total": F.sum("count").over(language)}
+        {
+            "below": F.sum("count").over(language.orderBy("step")),
+            "total": F.sum("count").over(language),
+        }
     )
-    enough = running.where((F.col("below") >= F.col("total") * quantile) & (F.col("total") >= min_docs))
+    enough = running.where(f"below >= total * {quantile} AND total >= {min_docs}")
     return enough.groupBy("lang").agg(F.min("step").alias("top_step"))

@@ -7,7 +7,6 @@ See Lee and others, "Deduplicating training data makes language models better" (
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,9 @@ _RESULT = """doc_id long, n_bytes long, n_removed long,
     spans array<struct<start: long, stop: long>>, kept binary"""
 
 
-def remove_repeated_substrings(docs: DataFrame, *, min_bytes: int = 100, crowd: int = 64) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, *, min_bytes: int = 100, crowd: int = 64
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Strings may
@@ -66,11 +67,13 @@ def _cut_pieces(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "data"):
-            whole, rows = block["data"].to_pylist(), owners(block["runs"].value_lengths().to_numpy())
+            whole = block["data"].to_pylist()
+            rows = owners(block["runs"].value_lengths().to_numpy())
             start, windows, verdict, home = block["runs"].flatten().flatten()
             places = zip(rows.tolist(), start.to_pylist(), windows.to_pylist(), strict=True)
             data = [whole[row][first : first + count + window - 1] for row, first, count in places]
-            columns = [block["doc_id"].take(rows), start, verdict, home, pa.array(data, pa.binary())]
+            doc_ids = block["doc_id"].take(rows)
+            columns = [doc_ids, start, verdict, home, pa.array(data, pa.binary())]
             yield pa.record_batch(columns, ["doc_id", "start", "verdict", "home", "data"])
 
     runs_by_doc = wanted.groupBy("doc_id").agg(
@@ -94,10 +97,12 @@ def _repeats_in_homes(pieces: DataFrame, window: int) -> DataFrame:
             by_size = np.argsort(sizes)
             for low, high in cuts_by_size(sizes[by_size], _SORTED_BYTES):
                 homes = by_size[low:high]
-                yield _later_windows(held.take(ranges(starts[homes], counts[homes])), sizes[homes], window)
+                own_pieces = held.take(ranges(starts[homes], counts[homes]))
+                yield _later_windows(own_pieces, sizes[homes], window)
 
     by_home = pieces.drop("verdict").repartition(shuffle_partitions(pieces.sparkSession), "home")
-    return by_home.sortWithinPartitions("home").mapInArrow(search, "doc_id long, start long, windows long")
+    by_home = by_home.sortWithinPartitions("home")
+    return by_home.mapInArrow(search, "doc_id long, start long, windows long")
 
 
 def _whole_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

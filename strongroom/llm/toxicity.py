@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.measures import sums
 from strongroom.llm import pu_learning
 from strongroom.llm.arrays import KeyIndex, changes, mix, offsets_of, owners
 from strongroom.llm.frames import id_and_text, only_documents, settle
@@ -61,14 +62,15 @@ class ToxicityModel:
         return ToxicityModel(features, weights, float(bias))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with a ``score`` from 0 to 1. An empty text scores as a plain one does."""
+        """Each ``doc_id`` with a ``score`` from 0 to 1. An empty text has the least."""
         index, weights, bias = KeyIndex(self.features), self.weights, self.bias
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 rows, columns = _present(block["text"], index)
                 margins = np.bincount(rows, weights[columns], len(block)) + bias
-                yield pa.record_batch({"doc_id": block["doc_id"], "score": pu_learning.sigmoid(margins)})
+                scores = pu_learning.sigmoid(margins)
+                yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
         return id_and_text(docs).mapInArrow(score_blocks, "doc_id long, score double")
 
@@ -78,7 +80,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(texts, ALPHANUMERIC)
     rows, longer = owners(words.counts), np.flatnonzero(words.lengths > _STEM_BYTES)
     stems = eight_byte_words(words.data)[words.starts[longer]] << np.uint64(64 - 8 * _STEM_BYTES)
-    return np.concatenate([rows, rows[longer]]), np.concatenate([words.hashes(), mix(stems)]).view(int)
+    hashes = np.concatenate([words.hashes(), mix(stems)])
+    return np.concatenate([rows, rows[longer]]), hashes.view(np.int64)
 
 
 def _distinct_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,13 +114,14 @@ def _telling_features(sample: DataFrame, limit: int, min_evidence: float) -> np.
             rows, columns = _distinct_pairs(rows, columns)
             is_positive = block["is_positive"].to_numpy(zero_copy_only=False)[rows]
             confirmed = np.bincount(columns[is_positive], minlength=len(features))
-            yield pa.record_batch({"feature": features, "hits": confirmed, "total": np.bincount(columns)})
+            totals = np.bincount(columns)
+            yield pa.record_batch({"feature": features, "hits": confirmed, "total": totals})
 
     share = sample.agg(F.avg(F.col("is_positive").cast("int"))).first()[0]
     if share in (None, 0, 1):
         return np.empty(0, np.int64)
     counts = sample.mapInArrow(count_documents, "feature long, hits long, total long")
-    counts = counts.groupBy("feature").agg(F.sum("hits").alias("hits"), F.sum("total").alias("total"))
+    counts = counts.groupBy("feature").agg(*sums("hits", "total"))
     hits, total = F.col("hits"), F.col("total")
     misses = total - hits
     evidence = hits * F.log(hits / total / share) + F.coalesce(
@@ -136,7 +140,7 @@ def _examples(sample: DataFrame, features: np.ndarray) -> pu_learning.Examples:
             rows, columns = _present(block["text"], index)
             offsets = offsets_of(np.bincount(rows, minlength=len(block))).astype(np.int32)
             lists = pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
-            yield block.select(["doc_id", "is_positive", "is_unlabelled"]).append_column("has", lists)
+            yield block.drop_columns("text").append_column("has", lists)
 
     schema = "doc_id long, is_positive boolean, is_unlabelled boolean, has array<int>"
     table = sample.mapInArrow(list_features, schema).dropDuplicates(["doc_id"]).toArrow()
