@@ -51,8 +51,12 @@ class AnchorSearch:
         return segments // _HELD_SEGMENTS + 1
 
     def verdicts(self, pieces: DataFrame, max_tasks: int) -> DataFrame:
-        """From ``doc_id, start, data`` to runs ``doc_id, start, windows, verdict, home``."""
-        tasks = min(self.shards, max_tasks)
+        """From ``doc_id, start, data`` to runs ``doc_id, start, windows, verdict, home``.
+
+        Thinning depends on which segments meet first. So every task's input is sorted, and one
+        that runs again after a loss sends each shard just what it sent before.
+        """
+        tasks, pieces = min(self.shards, max_tasks), pieces.sortWithinPartitions("doc_id", "start")
         segments = pieces.mapInArrow(self._send_segments, _PACKED)
         judged = _by_shard(segments, tasks).mapInArrow(self._judge_anchors, _PACKED)
         return _by_shard(judged, tasks).mapInArrow(
@@ -202,7 +206,8 @@ def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _by_shard(packed: DataFrame, tasks: int) -> DataFrame:
-    return packed.repartitionById(tasks, packed.shard.cast("int")).sortWithinPartitions("shard")
+    dealt = packed.repartitionById(tasks, packed["shard"].cast("int"))
+    return dealt.sortWithinPartitions("shard", "segments")
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
