@@ -187,7 +187,10 @@ def _merged(partials: DataFrame) -> DataFrame:
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row_keys = _HELD_KEYS // 8
     for (shard, copies), slices in groupby(slices_by(batches, "shard", "copies"), itemgetter(0)):
-        keys, counts = sum_by_key(*unpacked_counts(map(itemgetter(1), slices)))
+        # A hot context's n-grams come from every task, so they are added up as they arrive.
+        keys = counts = np.empty(0, np.int64)
+        for block in blocks(map(itemgetter(1), slices), "records", limit=4 << 20):
+            keys, counts = sum_by_key(*np.hstack([(keys, counts), unpack(block["records"], 2)]))
         for low in range(0, len(keys), row_keys):
             own = slice(low, low + row_keys)
             _, blob = pack(np.zeros_like(keys[own]), [keys[own], counts[own]])
