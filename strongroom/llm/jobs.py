@@ -4,8 +4,6 @@ The folder has ``documents``, ``labels``, ``benchmark``, ``pages`` and ``convers
 ``NAME.parquet``. Digests let two runs be compared without storing the corpus again.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +11,13 @@ from strongroom.llm.chat import format_conversations, read_back, with_text_parts
 from strongroom.llm.decontamination import contamination
 from strongroom.llm.exact_dedup import exact_duplicates
 from strongroom.llm.html_text import extract_text
+from strongroom.llm.inputs import read_piece_model, read_table, trusted_ids
 from strongroom.llm.line_dedup import drop_frequent_lines
-from strongroom.llm.piece_model import PieceModel
 from strongroom.llm.pieces import encode_documents
 from strongroom.llm.quality import judge_quality
 from strongroom.llm.simhash import near_duplicates
 from strongroom.llm.substring_dedup import remove_repeated_substrings
 from strongroom.llm.toxicity import ToxicityModel
-from strongroom.session import configure
-
-PIECE_MODEL_FILE = "piece_bpe_32k.model"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
-    """The SentencePiece model in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return PieceModel.read(os.path.join(folder, PIECE_MODEL_FILE))
-
-
-def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that are labelled as good."""
-    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
