@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.llm.decontamination import contamination
 from strongroom.llm.exact_dedup import drop_exact_duplicates
 from strongroom.llm.frames import settle, without_documents
-from strongroom.llm.jobs import read_piece_model, read_table, trusted_ids
+from strongroom.llm.inputs import read_piece_model, read_table, trusted_ids
 from strongroom.llm.pieces import encode_documents
 from strongroom.llm.quality import judge_quality
 from strongroom.llm.simhash import near_duplicates
@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, with digests of them and of the text that they decode to."""
+    """Each document's SentencePiece ids, with digests of them and of their decoded text."""
     encoded = encode_documents(docs, read_piece_model(), outputs=("ids", "packed_ids", "decoded"))
     return encoded.selectExpr(
         "doc_id",
