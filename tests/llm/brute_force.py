@@ -31,7 +31,9 @@ def exact_copies(docs: dict) -> list[tuple]:
 
 def without_frequent_lines(docs: dict, min_docs: int = 10) -> list[tuple]:
     lines = {doc_id: (text or "").split("\n") for doc_id, text in docs.items()}
-    counts = Counter(key for own in lines.values() for key in {lowered(x).strip(SPACE) for x in own})
+    counts = Counter(
+        key for own in lines.values() for key in {lowered(x).strip(SPACE) for x in own}
+    )
     del counts[""]
     rows = []
     for doc_id, own in sorted(lines.items()):
@@ -50,7 +52,9 @@ def without_repeated_strings(docs: dict, size: int = 100) -> list[tuple]:
                 removed[start : start + size] = b"\1" * size
             seen.add(data[start : start + size])
         kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
-        rows.append((doc_id, len(data), sum(removed), len(re.findall(b"\1+", removed)), digest(kept)))
+        rows.append(
+            (doc_id, len(data), sum(removed), len(re.findall(b"\1+", removed)), digest(kept))
+        )
     return rows
 
 
@@ -73,7 +77,9 @@ def benchmark_overlap(docs: dict, items: dict, size: int = 13) -> list[tuple]:
                     hit.update(range(start, start + length))
                     found |= owners
         listed = digest(",".join(sorted(map(str, found))))
-        rows.append((doc_id, len(words), len(hit), len(found), listed, 20 * len(hit) >= len(words) > 0))
+        rows.append(
+            (doc_id, len(words), len(hit), len(found), listed, 20 * len(hit) >= len(words) > 0)
+        )
     return rows
 
 
@@ -93,7 +99,9 @@ def classes(prints: dict[int, int], distance: int = 2) -> dict[int, int]:
             labels.update(dict.fromkeys(frontier, first))
             near = {prints[i] for i in frontier}
             others = prints.keys() - labels.keys()
-            frontier = [i for i in others if any((prints[i] ^ p).bit_count() <= distance for p in near)]
+            frontier = [
+                i for i in others if any((prints[i] ^ p).bit_count() <= distance for p in near)
+            ]
     return labels
 
 
