@@ -28,12 +28,16 @@ def run_warehouse(
     stored state, so the run can be repeated, or started again after it stopped anywhere.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    # The copy keeps all layers on one list while the sender goes on adding to theirs.
-    listed = RetailData(spark, input_dir).deliveries
-    earlier = warehouse.read(DELIVERIES).join(listed, "delivery_id", "left_anti")
-    deliveries = warehouse.publish(DELIVERIES, listed.unionByName(earlier))
-    stage_files(warehouse, f"{input_dir}/{LANDING}", deliveries, listed_only=True)
     vault = Vault.open(warehouse, RETAIL)
+    with warehouse.transaction() as tx:
+        # The copy keeps all layers on one list while the sender goes on adding to theirs.
+        deliveries = tx.replace(DELIVERIES, RetailData(spark, input_dir).deliveries)
+        if tx.before.has_files(DELIVERIES):
+            # What has been loaded stays on record, such as single imports.
+            logged = vault.log().selectExpr("load_id AS delivery_id")
+            others = tx.read(DELIVERIES).join(deliveries, "delivery_id", "left_anti")
+            tx.append(DELIVERIES, others.join(logged, "delivery_id"))
+    stage_files(warehouse, f"{input_dir}/{LANDING}", deliveries, listed_only=True)
     vault.load_deliveries(warehouse.read(STAGED_LINES), deliveries, bad_keys)
     refresh_mart(vault)
     return read_mart(warehouse)

@@ -44,8 +44,9 @@ def renew_views(warehouse: Warehouse) -> None:
         return
     tables = snapshot.declarations()
     for layer in sorted({table.layer for table in tables}):
-        description = _literal(LAYERS.get(layer, ""))
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` COMMENT {description}")
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}`")
+        if layer in LAYERS:
+            warehouse.spark.sql(f"COMMENT ON SCHEMA `{layer}` IS {_literal(LAYERS[layer])}")
     run_together(warehouse.spark, (partial(_renew, warehouse, snapshot, table) for table in tables))
 
 

@@ -28,7 +28,9 @@ from strongroom.operators.satellite import (
     apply_versions,
     changed_versions,
     delivered_members,
+    join_members,
     open_members,
+    sub_id_span,
     with_slice,
 )
 from strongroom.session import run_together
@@ -125,7 +127,11 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
         [partial(_count_by_load, versions, **tallies), partial(partition_values, closing, "s")],
     )
     if counts:
-        merged = apply_versions(members, tx.read(table, rewritten), versions, link_hash)
+        kept = tx.read(table, rewritten)
+        if None in rewritten and model.shard_by is not None:
+            unplaced = _moved_home(tx.read(table, [None]), members, link_hash)
+            kept = tx.read(table, set(rewritten) - {None}).unionByName(unplaced)
+        merged = apply_versions(members, kept, versions, link_hash)
         tx.replace(table, by_shard(merged, intake.shards), rewritten)
     return counts
 
@@ -168,6 +174,13 @@ def _placed_members(tx: Transaction, intake: Intake) -> DataFrame:
     return members.withColumn("shard", F.expr("if(_unplaced, NULL, shard)")).drop("_unplaced")
 
 
+def _moved_home(unplaced: DataFrame, members: DataFrame, link_hash: str) -> DataFrame:
+    """Give delivered links' rows their shard, so that their next reload spares the null one."""
+    homes = members.groupBy(link_hash, F.col("shard").alias("_home")).agg(sub_id_span())
+    moved = join_members(unplaced, homes, [link_hash], "left")
+    return moved.withColumn("shard", F.col("_home")).drop("_home")
+
+
 def _all_links_are_new(tx: Transaction, intake: Intake) -> bool:
     """Whether there is nothing to compare, as when a month is delivered for the first time."""
     table = intake.model.satellite_table

@@ -15,6 +15,7 @@ from strongroom.vault.load_log import log_table
 from strongroom.vault.loader import DELIVERIES_PER_COMMIT
 from strongroom.vault.merge import HASH_COLLISIONS
 from strongroom.vault.quarantine import quarantine_table
+from strongroom.vault.rollback import roll_back
 from tests.sales import NOVEMBER, OCTOBER, OPEN_END, arrival, deliver, listed, sale, staged
 from tests.support import Crash, CrashingWarehouse, assert_same_rows, folders, tuples
 
@@ -118,6 +119,10 @@ def test_a_delivery_that_is_listed_late_is_logged_and_blocks_no_other(vault):
     assert log == [(1, "late", 1, 0), (2, "loaded", 1, 1), (3, "loaded", 1, 1)]
     assert tuples(vault.tables().active_members(), "sales") == [(30,)]
 
+    roll_back(vault, arrival(0))
+    deliver(vault, sales)
+    assert tuples(vault.tables().active_members(), "sales") == [(10,), (30,)]
+
 
 def test_a_load_rewrites_only_the_months_in_which_it_closes_members(vault):
     def satellite_folders():

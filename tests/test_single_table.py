@@ -78,9 +78,10 @@ def test_a_late_delivery_is_reported_with_its_rows(spark, vault):
     assert tuples(vault.tables().satellite, "sales", "is_active") == [(10, False), (30, True)]
 
 
-def test_a_changed_link_leaves_the_null_shard_which_then_keeps_its_files(spark, vault):
+def test_a_delivered_link_leaves_the_null_shard_which_then_keeps_its_files(spark, vault):
     table = RETAIL.satellite_table
-    rows = stamped(spark, [sale(1), sale(1, city="Keizer"), sale(2, sales=20), sale(3, sales=30)])
+    changed_later = [sale(1, city="Bend"), sale(2, city="Bend"), sale(3, city="Bend", sales=30)]
+    rows = stamped(spark, [sale(1), sale(1, city="Keizer"), sale(2, sales=20), *changed_later])
     load_satellite(vault, rows.where("delivery_id = 1"))
     vault.overwrite({table: vault.tables().satellite})
     load_satellite(vault, rows.where("delivery_id <= 2"))
@@ -88,7 +89,7 @@ def test_a_changed_link_leaves_the_null_shard_which_then_keeps_its_files(spark,
     unplaced = folders(vault.warehouse, table, [None])
     load_satellite(vault, rows)
     assert folders(vault.warehouse, table, [None]) == unplaced
-    assert tuples(vault.tables().satellite.where("is_active"), "sales") == [(10,), (30,)]
+    assert tuples(vault.tables().satellite.where("is_active"), "sales") == [(10,), (20,), (30,)]
 
 
 def test_the_legacy_rule_loses_unchanged_members_in_a_table_of_its_own(vault, reloads):
