@@ -35,7 +35,8 @@ def near_duplicates(
     fingerprint 0, which links like any other. ``max_bucket`` doesn't affect the result.
     """
     prints = settle(fingerprints(docs, shingle_words).distinct())
-    classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    extent = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    classes = settle(prints.groupBy("fingerprint").agg(*extent))
     links = fingerprint_links(classes.select("fingerprint"), max_distance, max_bucket)
 
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
@@ -45,10 +46,12 @@ def near_duplicates(
         "fingerprint",
         {"least_id": ("min", "first_id")},
     )
+    # Most documents are alone in their class, and need no label to be looked up.
     labels = classes.join(linked.select("fingerprint", "least_id"), "fingerprint", "left")
-    labels = labels.select("fingerprint", F.coalesce("least_id", "first_id").alias("component_id"))
-    labelled = lookup_join(prints, labels, ["fingerprint"], "doc_id")
-    return labelled.select("doc_id", "fingerprint", "component_id")
+    labels = labels.where("copies > 1 OR least_id IS NOT NULL").drop("copies")
+    return lookup_join(prints, labels, ["fingerprint"], "doc_id", "left").selectExpr(
+        "doc_id", "fingerprint", "coalesce(least_id, first_id, doc_id) AS component_id"
+    )
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
