@@ -124,7 +124,7 @@ class KneserNeyModel:
         ``words_per_task`` words is copied to several lanes. Neither affects the result.
         """
         texts, waves = id_and_text(docs), min(waves, self.shards)
-        router = _Router(self.coding, self._lanes(texts, words_per_task), waves)
+        all_lanes = self._lanes(texts, words_per_task)
         buckets = shuffle_partitions(docs.sparkSession)
         scorer = _Scorer(self.coding, self.discounts, self.unigrams, buckets)
         copied = self.counts.withColumn(
@@ -132,10 +132,12 @@ class KneserNeyModel:
         )
         sums = []
         for wave in range(waves):
-            requests = texts.mapInArrow(partial(router.send_words, wave=wave), _PACKED)
+            lanes = np.where(np.arange(self.shards) % waves == wave, all_lanes, 0)
+            requests = texts.mapInArrow(partial(_send_words, self.coding, lanes), _PACKED)
             counts = copied.where(F.col("shard") % waves == wave)
-            counts = counts.mapInArrow(partial(_send_counts, lanes=router.lanes), _PACKED)
-            met = counts.union(requests).repartition("lane").sortWithinPartitions("lane", "kind")
+            met = requests.union(counts.mapInArrow(partial(_send_counts, lanes), _PACKED))
+            met = met.repartitionById(min(int(lanes.sum()), buckets), F.col("lane").cast("int"))
+            met = met.sortWithinPartitions("lane", "kind")
             answers = met.mapInArrow(scorer.answer, "bucket long, records binary")
             answers = answers.repartition("bucket").sortWithinPartitions("bucket")
             sums.append(settle(answers.mapInArrow(_add_up, _SUMS)))
@@ -173,32 +175,26 @@ def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
     return (counts - taken + taken.sum() * uniform) / total if total else uniform
 
 
-@dataclass(frozen=True)
-class _Router:
-    coding: Shared
-    lanes: np.ndarray
-    waves: int
-
-    def send_words(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
-        vocabulary, layout = self.coding.get()
-        first_lanes = offsets_of(self.lanes)
-        is_due = np.arange(len(self.lanes)) % self.waves == wave
-        for block in blocks(batches):
-            n_words, ngrams = vocabulary.ngrams(block["text"], layout.order)
-            shards = layout.shard_of(ngrams)
-            due = np.flatnonzero(is_due[shards])
-            shards, rows = shards[due], owners(n_words + 1)[due]
-            doc_ids = block["doc_id"].to_numpy()
-            spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
-            lanes, blobs = pack(
-                first_lanes[shards] + spread[rows] % self.lanes[shards],
-                [doc_ids[rows], *(ids[due] for ids in ngrams)],
-            )
-            kinds = np.full_like(lanes, _REQUESTS)
-            yield pa.record_batch({"lane": lanes, "kind": kinds, "records": blobs})
-
-
-def _send_counts(batches: Iterator[pa.RecordBatch], lanes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send_words(
+    coding: Shared, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each word to one of its shard's ``lanes``. A shard of another wave has none."""
+    (vocabulary, layout), first_lanes = coding.get(), offsets_of(lanes)
+    for block in blocks(batches):
+        n_words, ngrams = vocabulary.ngrams(block["text"], layout.order)
+        shards, doc_ids = layout.shard_of(ngrams), block["doc_id"].to_numpy()
+        due = np.flatnonzero(lanes[shards] > 0)
+        shards, rows = shards[due], owners(n_words + 1)[due]
+        spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
+        used, blobs = pack(
+            first_lanes[shards] + spread[rows] % lanes[shards],
+            [doc_ids[rows], *(ids[due] for ids in ngrams)],
+        )
+        kinds = np.full_like(used, _REQUESTS)
+        yield pa.record_batch({"lane": used, "kind": kinds, "records": blobs})
+
+
+def _send_counts(lanes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     first_lanes = offsets_of(lanes)
     for (shard,), rows in slices_by(batches, "shard"):
         for lane in range(first_lanes[shard], first_lanes[shard + 1]):
