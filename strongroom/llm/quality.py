@@ -5,13 +5,14 @@ language, is the threshold. So about that share of good documents passes, howeve
 corpus holds. Compare Wenzek and others, "CCNet" (LREC 2020).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.frames import id_and_text, lookup_join, only_documents, settle
 from strongroom.llm.kneser_ney import KneserNeyModel
 
-# Thresholds are rounded up to a grid of about a thousandth, so that they come from a histogram.
+# Perplexities are rounded up to a grid of about a thousandth. An exact quantile of the steps then
+# needs only their histogram, which Spark adds up before the shuffle.
 _STEPS_PER_NAT = 1024
 
 
@@ -42,10 +43,15 @@ def judge_quality(
     scored = settle(model.perplexities(docs).join(languages, "doc_id"))
     held_out = only_documents(scored, trusted.where(is_held_out)).where("n_words > 0")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
-    histogram = settle(held_out.groupBy("lang", step.alias("step")).count())
+    top_step = F.expr(f"bigint(percentile_disc({quantile}D) WITHIN GROUP (ORDER BY step))")
+    quantiles = settle(
+        held_out.withColumn("step", step)
+        .rollup("lang")
+        .agg(top_step.alias("top_step"), F.count("*").alias("size"), F.grouping_id().alias("pool"))
+    )
 
-    pooled = _quantile_steps(histogram.withColumn("lang", F.lit("")), quantile, 1).first()
-    by_language = _quantile_steps(histogram, quantile, min_held_out)
+    pooled = quantiles.where("pool = 1").first()
+    by_language = quantiles.where(f"pool = 0 AND size >= {min_held_out}").select("lang", "top_step")
     limit = F.coalesce("top_step", F.lit(pooled["top_step"] if pooled else None).cast("long"))
     return lookup_join(scored, by_language, ["lang"], "doc_id", "left").select(
         "doc_id",
@@ -55,17 +61,3 @@ def judge_quality(
         F.exp(limit / _STEPS_PER_NAT).alias("threshold"),
         ((F.col("n_words") > 0) & F.coalesce(step <= limit, F.lit(True))).alias("accepted"),
     )
-
-
-def _quantile_steps(histogram: DataFrame, quantile: float, min_docs: int) -> DataFrame:
-    """For each language with enough documents, the least step that has the quantile's share."""
-    language = Window.partitionBy("lang")
-    steps = histogram.groupBy("lang", "step").agg(F.sum("count").alias("count"))
-    running = steps.withColumns(
-        {
-            "below": F.sum("count").over(language.orderBy("step")),
-            "total": F.sum("count").over(language),
-        }
-    )
-    enough = running.where(f"below >= total * {quantile} AND total >= {min_docs}")
-    return enough.groupBy("lang").agg(F.min("step").alias("top_step"))
