@@ -5,8 +5,8 @@ otherwise, these rules hold for all of them:
 
 * A null text is an empty text, and every text is read whole.
 * A row without a ``doc_id`` can't be reported on and is skipped.
-* Rows that repeat a ``doc_id`` are taken to be copies of one document. Operators that compare
-  documents count it once and return it once; those that map rows return a row for each.
+* Rows that share a ``doc_id`` are one document, with the greatest of their texts. Operators that
+  compare documents count it once and return it once; those that map rows return a row for each.
 * Other columns are never read, so their names can't clash with anything.
 * An empty table gives an empty result with the usual columns.
 """

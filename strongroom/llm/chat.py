@@ -60,7 +60,7 @@ def format_conversations(
 
     A null role or text is empty, and null parts are none. Turns without a number come last. Equal
     numbers are ordered by role and then by content, and repeated rows are repeated turns. Rows
-    without a ``conv_id`` are skipped, and other columns are ignored.
+    without a ``conv_id`` are skipped, other columns are ignored, and an empty table gives no rows.
     """
     template, rates = template or ChatTemplate(), rates or TokenRates()
 

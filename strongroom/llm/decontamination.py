@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import GOLDEN, owners, ranges
-from strongroom.llm.frames import id_and_text, salt, settle
+from strongroom.llm.frames import distinct_documents, salt, settle
 from strongroom.llm.texts import ALPHANUMERIC, Words, blocks
 
 _ABSENT = 255
@@ -54,13 +54,17 @@ def contamination(
     (a null one isn't listed), and ``contaminated``: whether any words, and at least ``min_share``
     of them, are hit. The broadcast sieve has at most ``2 ** max_sieve_bits`` bytes; if it is too
     small for the benchmark, more is shuffled but the result is the same.
+
+    A null text has no words, and a repeated item counts once. Of the documents, rows without an id
+    are skipped, and rows that share one count once with the greatest text. Other columns are
+    ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
     if not (1 <= shingle_words <= window_words < _ABSENT and 0 < min_containment <= 1):
         raise ValueError("needs 1 <= shingle_words <= window_words < 255, and 0 < containment <= 1")
     windows = settle(_item_windows(benchmark, window_words, shingle_words, min_containment))
     sieve = _Sieve.of(windows, window_words, max_sieve_bits)
     schema = ", ".join(f"{name} long" for name in _SIGHTING.names[:-1]) + ", context string"
-    seen = settle(id_and_text(docs).mapInArrow(sieve.sightings, schema))
+    seen = settle(distinct_documents(docs).mapInArrow(sieve.sightings, schema))
 
     sightings = seen.where("shingle IS NOT NULL").withColumn("salt", salt(docs, "doc_id"))
     matches = _verified(sightings.join(_prefixes(windows, sightings), ["shingle", "salt"]))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import id_and_text, only_documents, settle, without_documents
+from strongroom.llm.frames import distinct_documents, one_row_per_id, settle, without_documents
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -24,16 +24,18 @@ def exact_duplicates(
 ) -> DataFrame:
     """Group the documents whose texts are equal once all matches of ``ignore`` are deleted.
 
-    Returns ``doc_id, keep_id, group_size, kept, digest`` for every document, and the ``n_rows``
-    that hold it. Of each group, the document with the most code points in its original text stays,
-    and of those the smallest id. ``digest`` is the SHA-256 of the normalised text. Null, empty and
-    blank texts are one group. At most ``counters`` rows are ever broadcast.
+    Returns ``doc_id, keep_id, group_size, kept, digest`` for every document. Of each group, the one
+    with the most code points in its original text stays, and of those the smallest id. ``digest``
+    is the SHA-256 of the normalised text. Null, empty and blank texts are one group. At most
+    ``counters`` digests are ever broadcast.
+
+    Rows without an id are skipped, rows that share one count once with the greatest text, other
+    columns are ignored, and an empty table gives no rows.
     """
     normalised = F.regexp_replace("text", ignore, "") if ignore else F.col("text")
     digest = F.unhex(F.sha2(normalised, 256)).alias("digest")
-    sizes = F.max(F.length("text")).alias("n_chars"), F.count("*").alias("n_rows")
-    rows = settle(id_and_text(docs).groupBy("doc_id", digest).agg(*sizes))
-    rank = F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")
+    rows = settle(distinct_documents(docs).select("doc_id", digest, F.length("text").alias("size")))
+    rank = F.struct((-F.col("size")).alias("shortness"), "doc_id")
 
     candidates = frequent_digests(rows, counters)
     winners = (
@@ -50,17 +52,14 @@ def exact_duplicates(
     )
     heavy = rows.join(winners, "digest")
     return heavy.unionByName(light).selectExpr(
-        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest", "n_rows"
+        "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "digest"
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, *, ignore: str | None = WHITE_SPACE) -> DataFrame:
     """One row, with all its columns, for each document that stays."""
-    judged = settle(exact_duplicates(docs, ignore=ignore).where("NOT kept OR n_rows > 1"))
-    single, repeated = without_documents(docs, judged), judged.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(only_documents(docs, repeated).dropDuplicates(["doc_id"]))
+    docs = one_row_per_id(docs)
+    return without_documents(docs, exact_duplicates(docs, ignore=ignore).where("NOT kept"))
 
 
 def frequent_digests(rows: DataFrame, counters: int) -> DataFrame:

@@ -36,6 +36,21 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     ).where("doc_id IS NOT NULL")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """``id_and_text`` with each id once."""
+    return one_row_per_id(id_and_text(docs))
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of the rows that share an id, one with the greatest text. Only such rows are shuffled."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return docs
+    greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    chosen = only_documents(docs, repeated).groupBy("doc_id").agg(greatest).select("row.*")
+    return without_documents(docs, repeated).union(settle(chosen))
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder, and release the shuffles that made them.
 

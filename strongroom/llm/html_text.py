@@ -26,7 +26,7 @@ def extract_text(pages: DataFrame, *, keep: Sequence[str] = ("page_id",)) -> Dat
 
     Every row gives one row, without a shuffle. Null or empty markup gives an empty text, broken
     markup is read as a browser would, and bytes that aren't UTF-8 become U+FFFD. A ``text`` column
-    of the input is ignored.
+    of the input is ignored, nulls in ``keep`` stay, and an empty table gives no rows.
     """
     keep = [name for name in keep if name != "text"]
     rows = pages.select(*keep, F.col("html").cast("binary").alias("text"))

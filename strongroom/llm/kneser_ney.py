@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import find, mix, offsets_of, owners, runs, sum_by_key
-from strongroom.llm.frames import Shared, id_and_text, settle
+from strongroom.llm.frames import Shared, distinct_documents, settle
 from strongroom.llm.ngram_counts import (
     BEGIN,
-    END,
     FIRST_WORD,
     UNKNOWN,
     NgramLayout,
@@ -42,7 +41,7 @@ _LOAD_SAMPLE = 50
 # A blob's kind is the order of its counts, or this, which sorts after them, for words to score.
 _REQUESTS = 99
 _PACKED = "lane long, kind long, records binary"
-_SUMS = "doc_id long, cost long, events long, ends long"
+_SUMS = "doc_id long, cost long, events long"
 
 
 def estimate_discounts(rare: np.ndarray) -> np.ndarray:
@@ -100,7 +99,7 @@ class KneserNeyModel:
         two million at 3, 32,000 at 4 and 4,000 at 5."""
         if not 2 <= order <= 5:
             raise ValueError("the order must be from 2 to 5")
-        texts = id_and_text(trusted).select("text")
+        texts = distinct_documents(trusted).select("text")
         vocabulary = count_vocabulary(texts, min(max_words, (1 << 63 // order) - FIRST_WORD))
         layout = NgramLayout.balanced(order, vocabulary.frequencies, words_per_shard)
         coding = Shared(trusted.sparkSession, (vocabulary, layout))
@@ -123,7 +122,7 @@ class KneserNeyModel:
         of the words, so more waves need less disk. A shard that is asked for more than
         ``words_per_task`` words is copied to several lanes. Neither affects the result.
         """
-        texts, waves = id_and_text(docs), min(waves, self.shards)
+        texts, waves = distinct_documents(docs), min(waves, self.shards)
         all_lanes = self._lanes(texts, words_per_task)
         buckets = shuffle_partitions(docs.sparkSession)
         scorer = _Scorer(self.coding, self.discounts, self.unigrams, buckets)
@@ -142,8 +141,7 @@ class KneserNeyModel:
             answers = answers.repartition("bucket").sortWithinPartitions("bucket")
             sums.append(settle(answers.mapInArrow(_add_up, _SUMS)))
 
-        # Every copy of a repeated row brings one end mark, and as much cost as any other copy.
-        n_words = F.expr("sum(events) div sum(ends) - 1 AS n_words")
+        n_words = F.expr("sum(events) - 1 AS n_words")
         perplexity = F.expr(f"exp(sum(cost) / sum(events) / {_UNITS_PER_NAT}) AS perplexity")
         return stacked(sums).groupBy("doc_id").agg(n_words, perplexity)
 
@@ -224,13 +222,13 @@ class _Scorer:
                 keys, inverse = np.unique(layout.keys(ngrams), return_inverse=True)
                 costs = -np.log(_interpolated(keys, layout, orders, unigrams))
                 costs = costs[inverse] + (ngrams[0] == UNKNOWN) * np.log1p(vocabulary.unknown_types)
-                yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int), ngrams[0])
+                yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int))
 
-    def _sums(self, doc_ids: np.ndarray, costs: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+    def _sums(self, doc_ids: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
         starts, events = runs(doc_ids)
-        doc_ids, ends = doc_ids[starts], np.add.reduceat(words == END, starts, dtype=int)
+        doc_ids = doc_ids[starts]
         buckets = (mix(doc_ids.view(np.uint64)) % np.uint64(self.buckets)).view(np.int64)
-        packed = pack(buckets, [doc_ids, np.add.reduceat(costs, starts), events, ends])
+        packed = pack(buckets, [doc_ids, np.add.reduceat(costs, starts), events])
         return pa.record_batch(list(packed), ["bucket", "records"])
 
 
@@ -249,6 +247,6 @@ def _interpolated(
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "records", limit=4 << 20):
-        doc_ids, *figures = unpack(block["records"], 4)
+        doc_ids, *figures = unpack(block["records"], 3)
         doc_ids, sums = sum_by_key(doc_ids, np.column_stack(figures))
-        yield pa.record_batch([doc_ids, *sums.T], ["doc_id", "cost", "events", "ends"])
+        yield pa.record_batch([doc_ids, *sums.T], ["doc_id", "cost", "events"])

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import id_and_text, lookup_join
+from strongroom.llm.frames import distinct_documents, lookup_join
 from strongroom.sources.filesystem import FileSystem
 from strongroom.sources.scratch import scratch_folder
 
@@ -72,7 +72,7 @@ class LineIndex:
 
     def add(self, docs: DataFrame, batch: int) -> None:
         """Count a batch of documents. Numbers ascend from 0; a repeated one changes nothing."""
-        self.add_lines(hashed_lines(docs, self.min_chars), batch)
+        self.add_lines(hashed_lines(distinct_documents(docs), self.min_chars), batch)
 
     def add_lines(self, lines: DataFrame, batch: int) -> None:
         """The same for lines that ``hashed_lines`` has made."""
@@ -91,21 +91,18 @@ class LineIndex:
         """The hashes of the lines found in at least ``min_docs`` documents so far."""
         return self._merged(self.runs()).where(F.col("n_docs") >= self.min_docs).select(HASH)
 
-    def strip(self, docs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-        """Return ``doc_id, n_lines, n_dropped`` and the ``text`` without the frequent lines.
+    def strip(self, docs: DataFrame) -> DataFrame:
+        """Return ``doc_id, n_lines, n_dropped`` and the ``text`` without the frequent lines."""
+        texts = distinct_documents(docs)
+        return self.strip_lines(texts, hashed_lines(texts, self.min_chars))
 
-        ``lines`` saves hashing the documents again, if that has been done.
-        """
-        lines = hashed_lines(docs, self.min_chars) if lines is None else lines
+    def strip_lines(self, texts: DataFrame, lines: DataFrame) -> DataFrame:
+        """The same for ``distinct_documents`` whose ``hashed_lines`` are at hand."""
         dropped = lookup_join(lines, self.frequent(), HASH, "doc_id")
         gaps = F.sort_array(F.collect_set("line_no")).alias("gaps")
         dropped = dropped.groupBy("doc_id").agg(gaps)
-        split = (
-            id_and_text(docs)
-            .repartition("doc_id")
-            .dropDuplicates(["doc_id"])
-            .join(dropped, "doc_id", "left")
-            .selectExpr("doc_id", r"split(text, '\n') AS lines", "coalesce(gaps, array()) AS gaps")
+        split = texts.join(dropped, "doc_id", "left").selectExpr(
+            "doc_id", r"split(text, '\n') AS lines", "coalesce(gaps, array()) AS gaps"
         )
         after_gap = "if(i = 0, 0, gaps[i - 1] + 1)"
         stretches = f"""transform(array_append(gaps, size(lines)),
@@ -139,11 +136,9 @@ class LineIndex:
         self._files.create_whole(f"{self.folder}/entries", run.name, table)
 
 
-def hashed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+def hashed_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
     """``doc_id``, ``line_no`` from 0 and a 128-bit hash of each line's key."""
-    lines = id_and_text(docs).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     is_ascii = F.length("line") == F.octet_length("line")
@@ -162,10 +157,13 @@ def drop_frequent_lines(
     All documents are indexed in ``batches`` steps before any is stripped, so the number of steps
     doesn't affect the result. Returns ``doc_id, n_lines, n_dropped, text``. A null or empty text is
     one empty line, and a line that repeats within a document counts once.
+
+    Rows without an id are skipped, rows that share one count once with the greatest text, other
+    columns are ignored, and an empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, distinct_documents(docs)
     folder = scratch_folder(spark, "lines")
-    lines = hashed_lines(docs, min_chars).withColumn(
+    lines = hashed_lines(texts, min_chars).withColumn(
         "batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     )
     lines.write.partitionBy("batch").parquet(f"{folder}/lines")
@@ -174,4 +172,4 @@ def drop_frequent_lines(
     index = LineIndex(spark, f"{folder}/index", min_docs=min_docs, min_chars=min_chars)
     for batch in range(batches):
         index.add_lines(lines.where(F.col("batch") == batch), batch)
-    return index.strip(docs, lines.drop("batch"))
+    return index.strip_lines(texts, lines.drop("batch"))

@@ -39,6 +39,9 @@ def encode_documents(
     Returns ``doc_id``, ``n_tokens`` and the chosen ``outputs``: ``ids``, the same as
     ``packed_ids`` (little-endian 32-bit integers), and the text ``decoded`` from them.
     A null or empty text has no ids but its frame. Control strings in a text are ordinary text.
+
+    Rows without an id are skipped, repeated rows come back as often, other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

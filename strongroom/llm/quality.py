@@ -8,7 +8,7 @@ corpus holds. Compare Wenzek and others, "CCNet" (LREC 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.frames import id_and_text, lookup_join, only_documents, settle
+from strongroom.llm.frames import id_and_text, lookup_join, one_row_per_id, only_documents, settle
 from strongroom.llm.kneser_ney import KneserNeyModel
 
 # Perplexities are rounded up to a grid of about a thousandth. An exact quantile of the steps then
@@ -28,24 +28,28 @@ def judge_quality(
     """Return ``doc_id, lang, n_words, perplexity, threshold, accepted`` for every document.
 
     ``docs`` also has ``lang``, and ``trusted_ids`` has the ``doc_id`` of those known to be good.
-    They are held out by their text, so all copies of one fall on the same side. A null language,
+    They are held out by their text, so copies fall on one side and count once. A null language,
     or one with fewer than ``min_held_out`` such documents, gets the threshold of all together.
     A document is accepted if it has words and its perplexity is at most the threshold. If nothing
     is held out, the threshold is null and every document with words is accepted.
+
+    Rows without an id are skipped, rows that share one count once with the greatest text, other
+    columns are ignored, and an empty table gives no rows.
     """
+    docs = one_row_per_id(
+        docs.selectExpr("bigint(doc_id) AS doc_id", "text", "string(lang) AS lang")
+    )
     trusted = only_documents(id_and_text(docs), trusted_ids)
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(held_out_one_in)) == 0
     model = KneserNeyModel.train(trusted.where(~is_held_out), order=order)
 
-    languages = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.min(F.col("lang").cast("string")).alias("lang")
-    )
-    scored = settle(model.perplexities(docs).join(languages, "doc_id"))
+    scored = settle(model.perplexities(docs).join(docs.drop("text"), "doc_id"))
     held_out = only_documents(scored, trusted.where(is_held_out)).where("n_words > 0")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
     top_step = F.expr(f"bigint(percentile_disc({quantile}D) WITHIN GROUP (ORDER BY step))")
     quantiles = settle(
-        held_out.withColumn("step", step)
+        held_out.select("lang", "perplexity", step.alias("step"))
+        .distinct()
         .rollup("lang")
         .agg(top_step.alias("top_step"), F.count("*").alias("size"), F.grouping_id().alias("pool"))
     )

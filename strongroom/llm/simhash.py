@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strongroom.llm.arrays import owners, ranges
-from strongroom.llm.frames import id_and_text, lookup_join, settle
+from strongroom.llm.frames import distinct_documents, id_and_text, lookup_join, settle
 from strongroom.llm.golay import TOLERATED_ERRORS, fuzzy_keys
 from strongroom.llm.texts import NON_SPACE, Words, blocks
 from strongroom.operators.combine import with_group_figures
@@ -31,10 +31,13 @@ def near_duplicates(
     """Return ``doc_id, fingerprint, component_id`` for every document.
 
     Fingerprints link if they differ in at most ``max_distance`` bits (0, 1 or 2), and
-    ``component_id`` is the smallest id that links lead to. Texts without words have the
+    ``component_id`` is the smallest id that links lead to. Null and wordless texts have the
     fingerprint 0, which links like any other. ``max_bucket`` doesn't affect the result.
+
+    Rows without an id are skipped, rows that share one count once with the greatest text, other
+    columns are ignored, and an empty table gives no rows.
     """
-    prints = settle(fingerprints(docs, shingle_words).distinct())
+    prints = settle(fingerprints(distinct_documents(docs), shingle_words))
     extent = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
     classes = settle(prints.groupBy("fingerprint").agg(*extent))
     links = fingerprint_links(classes.select("fingerprint"), max_distance, max_bucket)

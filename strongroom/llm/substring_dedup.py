@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.anchors import COMPARE, REFINE, REPEAT, AnchorSearch
 from strongroom.llm.arrays import offsets_of, owners, ranges, runs
-from strongroom.llm.frames import id_and_text, only_documents, settle
+from strongroom.llm.frames import distinct_documents, only_documents, settle
 from strongroom.llm.suffix_array import suffix_arrays
 from strongroom.llm.texts import blocks, cuts_by_size, flat_bytes
 from strongroom.operators.combine import stacked
@@ -37,12 +37,15 @@ def remove_repeated_substrings(
     Earlier means in a document with a smaller id, or further up in the same one. Strings may
     overlap but never cross documents, and are judged on the input. Returns ``doc_id, n_bytes,
     n_removed``, the longest removed ``spans`` as byte offsets, and the ``kept`` bytes, which may
-    have been cut inside a character. Texts shorter than ``min_bytes`` stay whole. A passage with
-    more than ``crowd`` copies is thinned by hashes first, which doesn't affect the result.
+    have been cut inside a character. A null text is empty, and short ones stay whole. A passage
+    with more than ``crowd`` copies is thinned by hashes first, which doesn't affect the result.
+
+    Rows without an id are skipped, rows that share one count once with the greatest text, other
+    columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1 or crowd < 1:
         raise ValueError("min_bytes and crowd must be at least 1")
-    texts = id_and_text(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
+    texts = distinct_documents(docs).select("doc_id", F.col("text").cast("binary").alias("data"))
 
     repeats, unsearched = [], texts.withColumn("start", F.lit(0).cast("long"))
     for last in (False, True):
@@ -58,8 +61,7 @@ def remove_repeated_substrings(
 
     covered = F.struct("start", (F.col("start") + F.col("windows") + min_bytes - 1).alias("stop"))
     spans = settle(stacked(repeats).groupBy("doc_id").agg(F.collect_list(covered).alias("spans")))
-    whole = texts.repartition("doc_id").dropDuplicates(["doc_id"]).join(spans, "doc_id", "left")
-    return whole.mapInArrow(_remove_spans, _RESULT)
+    return texts.join(spans, "doc_id", "left").mapInArrow(_remove_spans, _RESULT)
 
 
 def _cut_pieces(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:

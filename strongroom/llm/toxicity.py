@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.measures import sums
 from strongroom.llm import pu_learning
 from strongroom.llm.arrays import KeyIndex, changes, mix, offsets_of, owners
-from strongroom.llm.frames import id_and_text, only_documents, settle
+from strongroom.llm.frames import distinct_documents, id_and_text, only_documents, settle
 from strongroom.llm.texts import ALPHANUMERIC, Words, blocks, eight_byte_words
 
 _STEM_BYTES = 4
@@ -51,7 +51,7 @@ class ToxicityModel:
         if not 0 <= prior <= 1:
             raise ValueError("the prior must be from 0 to 1")
         prior = min(max(prior, _LEAST_PRIOR), 1 - _LEAST_PRIOR)
-        texts = id_and_text(docs)
+        texts = distinct_documents(docs)
         ids = texts.select("doc_id")
         confirmed = _sample(only_documents(ids, confirmed_ids), max_confirmed, "is_positive")
         roles = confirmed.join(_sample(ids, max_unlabelled, "is_unlabelled"), "doc_id", "full")
@@ -62,7 +62,11 @@ class ToxicityModel:
         return ToxicityModel(features, weights, float(bias))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` with a ``score`` from 0 to 1. An empty text has the least."""
+        """Each ``doc_id`` with a ``score`` from 0 to 1. A null or empty text has the least.
+
+        Rows without an id are skipped, repeated rows come back as often, other columns are ignored,
+        and an empty table gives no rows.
+        """
         index, weights, bias = KeyIndex(self.features), self.weights, self.bias
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +104,7 @@ def _present(texts: pa.Array, index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
 def _sample(ids: DataFrame, size: int, role: str) -> DataFrame:
     """The ids with the least hashes. A filter comes first, so that few rows meet in one task."""
     lottery = F.pmod(F.xxhash64(F.lit(role), "doc_id"), F.lit(1 << 53)) / (1 << 53)
-    likely = ids.where(lottery < (2 * size + 100) / max(ids.count(), 1)).distinct()
+    likely = ids.where(lottery < (2 * size + 100) / max(ids.count(), 1))
     return likely.orderBy(lottery, "doc_id").limit(size).withColumn(role, F.lit(True))
 
 
@@ -143,8 +147,7 @@ def _examples(sample: DataFrame, features: np.ndarray) -> pu_learning.Examples:
             yield block.drop_columns("text").append_column("has", lists)
 
     schema = "doc_id long, is_positive boolean, is_unlabelled boolean, has array<int>"
-    table = sample.mapInArrow(list_features, schema).dropDuplicates(["doc_id"]).toArrow()
-    table = table.sort_by("doc_id")
+    table = sample.mapInArrow(list_features, schema).toArrow().sort_by("doc_id")
     lists = table["has"].combine_chunks()
     return pu_learning.Examples(
         owners(lists.value_lengths().to_numpy()),

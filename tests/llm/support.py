@@ -24,7 +24,8 @@ ODD_TEXTS = {
 }
 # Names that the operators use for columns of their own.
 CLASHING = """n_chars digest keep_id kept fingerprint component_id score lines line key batch start
-    data spans n_words shingle salt _salt ids perplexity accepted is_positive""".split()
+    data spans n_words shingle salt _salt ids perplexity accepted is_positive row count
+    size""".split()
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 300) -> str:
@@ -39,9 +40,10 @@ def documents(spark: SparkSession, texts: dict, name: str = "doc_id") -> DataFra
 
 
 def untidy(spark: SparkSession, texts: dict) -> DataFrame:
-    """The documents with some rows repeated, one without an id, and columns with awkward names."""
-    repeats = documents(spark, dict(list(texts.items())[::3]) | {None: "no id"}).coalesce(1)
-    return documents(spark, texts).union(repeats).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    """The documents with repeated rows, emptied twins, a row without an id, and awkward columns."""
+    repeats = dict(list(texts.items())[::3]) | dict.fromkeys(list(texts)[5::6]) | {None: "no id"}
+    rows = documents(spark, texts).union(documents(spark, repeats).coalesce(1))
+    return rows.withColumns(dict.fromkeys(CLASHING, F.lit("x")))
 
 
 def stored_texts(folder: str, table: str = "documents", key: str = "doc_id") -> dict:

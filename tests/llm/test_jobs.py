@@ -156,7 +156,7 @@ def test_every_stage_of_the_pipeline_acts_on_what_the_one_before_kept(
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, sample))
         assert docs.columns == ["doc_id", "text", *CLASHING, "lang"]
-        kept.append(dict(tuples(docs, "doc_id", "text")))
+        kept.append(dict(tuples(docs.where("text IS NOT NULL"), "doc_id", "text")))
     fluent, distinct, distant, clean = kept
     assert len(texts) > len(fluent) > len(distinct) > len(distant) > len(clean) > len(texts) / 2
 
