@@ -2,8 +2,9 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with
 the ``labels`` and ``benchmark`` tables. All but the last return the rows that they keep, with all
-their columns. Rows without a ``doc_id`` go at any stage, empty texts at the first, and repeated
-rows at the second.
+their columns, whatever those are called. Rows without a ``doc_id`` go at any stage, null and empty
+texts at the first, and repeated rows at the second. Long texts are read whole, ties go to the
+smaller id, and an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
