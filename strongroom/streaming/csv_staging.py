@@ -1,13 +1,20 @@
 """Staging delivered CSV text continuously, with quarantine and a control record per file."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.operators.csv_lines import parse_lines
 from strongroom.retail.model import CSV_SCHEMA
-from strongroom.retail.staging import STAGED_PARTS, parse_files, stamp_newly_listed, write_lines
+from strongroom.retail.staging import (
+    STAGED_PARTS,
+    UNLISTED_DELIVERIES,
+    parse_files,
+    stamp_newly_listed,
+    write_lines,
+)
 from strongroom.sources.csv_files import PART, scan_lines
 from strongroom.sources.scratch import materialize
 from strongroom.sources.warehouse import Transaction, Warehouse
@@ -31,7 +38,9 @@ def stream_files(
         tx.append(STAGED_PARTS, lines.select(PART).distinct())
 
     files = scan_lines(warehouse.spark.readStream, folder)
-    return start_transactions(files, warehouse, "csv_files", stage, every)
+    return start_transactions(
+        files, warehouse, "csv_files", stage, every, partial(_catch_up, deliveries)
+    )
 
 
 def stream_lines(
@@ -45,9 +54,16 @@ def stream_lines(
     def stage(tx: Transaction, batch: DataFrame) -> None:
         _stage(tx, materialize(parse_lines(batch, CSV_SCHEMA)), deliveries())
 
-    return start_transactions(lines, warehouse, "csv_lines", stage, every)
+    return start_transactions(
+        lines, warehouse, "csv_lines", stage, every, partial(_catch_up, deliveries)
+    )
 
 
 def _stage(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
     stamp_newly_listed(tx, deliveries)
     write_lines(tx, lines, deliveries)
+
+
+def _catch_up(deliveries: Callable[[], DataFrame], tx: Transaction) -> None:
+    if tx.before.has_files(UNLISTED_DELIVERIES):
+        stamp_newly_listed(tx, deliveries())

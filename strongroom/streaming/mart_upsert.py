@@ -52,7 +52,7 @@ def stream_mart(
 
     Only a combination's newest delivery counts: more rows of it are added, a newer one takes its
     figures back, and an older one is ignored. ``deliveries`` reads the current list. The totals of
-    an unlisted delivery are parked until the first batch or start of the stream after its listing.
+    an unlisted delivery are parked, and count once it is listed, whether or not more rows come.
     Rows with a null key column are set aside.
     """
     is_unusable = has_null(RETAIL.key_columns)
@@ -64,10 +64,11 @@ def stream_mart(
         take_in = partial(_take_in, tx, usable.agg(*profit_sums()), listed)
         run_together(tx.spark, [take_in, partial(tx.append, null_key_table(RETAIL), unusable)])
 
-    with warehouse.transaction() as tx:
+    def release_parked(tx: Transaction) -> None:
         if tx.before.has_files(PARKED_TOTALS):
             _take_in(tx, tx.read(PARKED_TOTALS, partitions=[]), deliveries())
-    return start_transactions(staged, warehouse, PROFIT_MART.name, write, every)
+
+    return start_transactions(staged, warehouse, PROFIT_MART.name, write, every, release_parked)
 
 
 def regrouped(stored: DataFrame, totals: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def _take_in(tx: Transaction, arrived: DataFrame, listed: DataFrame) -> None:
     portions = totals.select("delivery_id", "report_period", is_listed.alias("due"))
     found = to_records(portions.distinct())
     due = [part for part in found if part["due"]]
-    if len(due) < len(found) or tx.before.has_files(PARKED_TOTALS):
+    if len(due) < len(found) or due and tx.before.has_files(PARKED_TOTALS):
         tx.replace(PARKED_TOTALS, totals.where(~is_listed), {part["delivery_id"] for part in due})
     if not due:
         return

@@ -1,9 +1,10 @@
 """Running a stream into a warehouse, so that every batch takes effect exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from strongroom.session import configure
 from strongroom.sources.table import Table
@@ -55,18 +56,51 @@ def start_transactions(
     name: str,
     write: Callable[[Transaction, DataFrame], None],
     every: str | None,
+    catch_up: Callable[[Transaction], None] | None = None,
 ) -> StreamingQuery:
     """Like ``start_batches``, with each batch written in one transaction.
 
     The batch's number is committed with its rows, so a batch that Spark replays is skipped.
+    ``catch_up`` is for work that falls due without any new row. It runs when the stream starts,
+    and whenever Spark reports it to be idle.
     """
+    one_writer = Lock()
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as tx:
+        with one_writer, warehouse.transaction() as tx:
             if is_first_attempt(tx, name, batch_id):
                 write(tx, batch)
 
-    return start_batches(stream, warehouse, name, write_once, every)
+    def catch_up_now() -> None:
+        with one_writer, warehouse.transaction() as tx:
+            catch_up(tx)
+        renew_views(warehouse)
+
+    if catch_up:
+        catch_up_now()
+    query = start_batches(stream, warehouse, name, write_once, every)
+    if catch_up and every:
+        stream.sparkSession.streams.addListener(_WhenIdle(stream.sparkSession, query, catch_up_now))
+    return query
+
+
+class _WhenIdle(StreamingQueryListener):
+    def __init__(self, spark: SparkSession, query: StreamingQuery, action: Callable[[], None]):
+        self._streams, self._run_id, self._action = spark.streams, query.runId, action
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._action()
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._streams.removeListener(self)
 
 
 def is_first_attempt(tx: Transaction, stream: str, batch_id: int) -> bool:

@@ -1,5 +1,6 @@
 """Streams resume from saved progress, and a batch that Spark replays changes nothing."""
 
+import time
 from collections.abc import Callable
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -13,6 +14,7 @@ from strongroom import Vault, Warehouse
 from strongroom.retail.mart import PROFIT_MART
 from strongroom.retail.model import DELIVERY_LINES, RETAIL, STAGED_SALES
 from strongroom.retail.staging import FILE_CONTROL, REJECTED_LINES, STAGED_LINES
+from strongroom.session import settings
 from strongroom.sources.records import from_records
 from strongroom.streaming.csv_staging import stream_files, stream_lines
 from strongroom.streaming.mart_upsert import stream_mart
@@ -20,7 +22,7 @@ from strongroom.streaming.monitoring import WEEKLY_TOTALS, stream_weekly_totals
 from strongroom.streaming.sink import landing_stream
 from strongroom.streaming.vault_load import new_links_table, stream_deliveries, stream_new_links
 from strongroom.vault.quarantine import null_key_table
-from tests.sales import HEADER, NOVEMBER, OCTOBER, csv_line, deliver, listed, sale
+from tests.sales import HEADER, NOVEMBER, OCTOBER, csv_line, deliver, listed, sale, staged
 from tests.support import assert_same_rows, tuples
 
 
@@ -124,6 +126,23 @@ def test_rows_that_come_before_their_listing_reach_the_mart_after_it(spark, ware
     assert tuples(warehouse.read(PROFIT_MART), "sales") == [(537,)]
 
 
+def test_a_running_stream_notices_a_listing_without_further_rows(spark, warehouse, tmp_path):
+    ids, folder = [], str(tmp_path / "landing")
+    staged(spark, [sale(1, sales=500)]).write.parquet(folder)
+    rows = landing_stream(spark, folder, STAGED_SALES)
+    with settings(spark, {"spark.sql.streaming.noDataProgressEventInterval": "500"}):
+        query = stream_mart(rows, lambda: listed(spark, ids), warehouse, every="1 second")
+    try:
+        query.processAllAvailable()
+        ids.append(1)
+        deadline = time.monotonic() + 90
+        while not warehouse.snapshot().has_files(PROFIT_MART) and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert tuples(warehouse.read(PROFIT_MART), "sales") == [(500,)]
+
+
 def test_weekly_totals_count_every_row_once(warehouse, deliveries):
     feed = Feed(warehouse, lambda rows: stream_weekly_totals(rows, deliveries, warehouse))
     feed.send(sale(7), sale(6, city=None))
