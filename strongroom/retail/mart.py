@@ -139,7 +139,8 @@ def refresh_mart(vault: Vault, strict: bool = False) -> Months | None:
     """
     with vault.warehouse.transaction() as tx:
         tables = VaultTables(vault.model, tx.read, tx.before.has_files)
-        if tx.marks.get(MART_BUILT, -1) < tx.marks.get(REWRITTEN, 0):
+        is_rewritten = tx.marks.get(MART_BUILT, -1) < tx.marks.get(REWRITTEN, 0)
+        if is_rewritten or not tables.has(AWAITED_KEYS):
             months = None
             keys = hub_references(with_shard(tables.link, vault.model), vault.model, "shard")
         else:

@@ -147,6 +147,8 @@ class Vault:
         optional = [each.table for each in model.hub_satellites if each.hub.table in copies]
         if model.satellite_table in copies:
             optional += [model.archive_table, *control_tables(model)]
+            if self.tables().has(model.archive_table):
+                copies[model.archive_table] = copies[model.satellite_table].limit(0)
         copies |= {table: source.read(table) for table in optional if source.has(table)}
         if model.shard_by is not None and model.link_table in copies:
             # An edited link row may name another shard than deliveries of its hash go to.

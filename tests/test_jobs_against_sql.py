@@ -19,7 +19,7 @@ AS_IF_HUGE = {ROWS_PER_TASK: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def runs(request, spark, awkward_dir, empty_dir, tmp_path_factory):
-    """A folder, and the coming results of the selected jobs on it. Four jobs run at a time.
+    """A folder, and the coming results of the selected jobs on it. Eight jobs run at a time.
 
     A job that writes is run twice into one warehouse, and gives both results.
     """
@@ -38,7 +38,7 @@ def runs(request, spark, awkward_dir, empty_dir, tmp_path_factory):
             return [job(spark, folder).toArrow()]
         return [job(spark, folder, str(outputs / name)).toArrow() for _ in range(2)]
 
-    with settings(spark, values), ThreadPoolExecutor(4) as pool:
+    with settings(spark, values), ThreadPoolExecutor(8) as pool:
         yield folder, {name: pool.submit(run, name) for name in EXACT_JOBS if name in names}
 
 
