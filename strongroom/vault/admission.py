@@ -1,15 +1,17 @@
 """Deciding which loads a satellite on its own schedule takes, so that no row goes unaccounted."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.times import micros
 from strongroom.model import LOAD_COLUMNS
 from strongroom.operators.combine import stacked
 from strongroom.session import run_together
-from strongroom.sources.scratch import materialize
+from strongroom.sources.records import from_records, to_records
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction
 from strongroom.vault.load_log import LATE, satellite_log_table
@@ -18,10 +20,15 @@ from strongroom.vault.quarantine import set_aside_table
 logger = logging.getLogger(__name__)
 
 
-def admit_loads(
-    tx: Transaction, rows: DataFrame, satellite: Table, mark: str, *other_logs: Table
-) -> DataFrame | None:
-    """The stamped rows of the loads that are due, or None if there are none.
+def merge_due_loads(
+    tx: Transaction,
+    rows: DataFrame,
+    merge: Callable[[DataFrame], None],
+    satellite: Table,
+    mark: str,
+    *other_logs: Table,
+) -> None:
+    """Pass the stamped rows of the loads that are due to ``merge``, if there are any.
 
     A load that a log has is skipped. Every other is logged: as late, with its rows set aside, if
     the satellite's ``mark`` has passed its time, and otherwise as loaded.
@@ -30,20 +37,19 @@ def admit_loads(
     if logs := [table for table in (log, *other_logs) if tx.before.has_files(table)]:
         done = stacked(tx.read(table).select("s_load_dts") for table in logs)
         rows = rows.join(done, "s_load_dts", "left_anti")
-    time = F.unix_micros("s_load_dts")
-    is_late = time <= tx.marks[mark] if mark in tx.marks else F.lit(False)
-    loads = rows.groupBy(LOAD_COLUMNS).agg(F.count("*").alias("staged_rows"))
-    loads = materialize(loads.withColumn("status", F.when(is_late, LATE).otherwise("loaded")))
-    late_loads, latest = loads.agg(F.count_if(is_late), F.max(F.when(~is_late, time))).first()
-
-    writes = [partial(tx.append, log, loads)] if late_loads or latest is not None else []
-    if late_loads:
+    is_late = F.unix_micros("s_load_dts") <= tx.marks[mark] if mark in tx.marks else F.lit(False)
+    sizes = rows.groupBy(LOAD_COLUMNS).agg(F.count("*").alias("staged_rows"))
+    entries = to_records(sizes.withColumn("status", F.when(is_late, LATE).otherwise("loaded")))
+    if not entries:
+        return
+
+    due = [micros(entry["s_load_dts"]) for entry in entries if entry["status"] != LATE]
+    if late := len(entries) - len(due):
         aside = set_aside_table(satellite)
-        logger.warning("%d loads came too late; their rows are in %s", late_loads, aside.name)
-        late_rows = rows.where(is_late).withColumn("reason", F.lit(LATE))
-        writes.append(partial(tx.append, aside, late_rows))
+        logger.warning("%d loads came too late; their rows are in %s", late, aside.name)
+        tx.append(aside, rows.where(is_late).withColumn("reason", F.lit(LATE)))
+    writes = [partial(tx.append, log, from_records(tx.spark, entries, log.schema).coalesce(1))]
+    if due:
+        tx.marks[mark] = max(due)
+        writes.append(partial(merge, rows.where(~is_late)))
     run_together(tx.spark, writes)
-    if latest is None:
-        return None
-    tx.marks[mark] = latest
-    return rows.where(~is_late)

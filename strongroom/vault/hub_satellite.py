@@ -12,7 +12,8 @@ from strongroom.operators.keys import has_null
 from strongroom.operators.ranking import first_per_key
 from strongroom.session import run_together
 from strongroom.sources.scratch import materialize
-from strongroom.vault.admission import admit_loads
+from strongroom.sources.warehouse import Transaction
+from strongroom.vault.admission import merge_due_loads
 from strongroom.vault.loader import Vault
 from strongroom.vault.merge import merge_hubs
 from strongroom.vault.quarantine import NULL_KEY, set_aside_table
@@ -34,10 +35,8 @@ def load_hub_satellite(
     as it is. Records with a null key, and exports that come too late, are set aside.
     """
     hub, table = satellite.hub, satellite.table
-    with vault.loading() as tx:
-        due = admit_loads(tx, records, table, latest_export_mark(satellite))
-        if due is None:
-            return
+
+    def merge(tx: Transaction, due: DataFrame) -> None:
         lacks_key = has_null(hub.columns)
         hub_hash = F.unhex(vault.model.hashing.key_hex(hub.columns))
         keyed = due.where(~lacks_key).withColumn(hub.hash_key, hub_hash)
@@ -50,6 +49,9 @@ def load_hub_satellite(
         ]
         run_together(tx.spark, writes)
 
+    with vault.loading() as tx:
+        merge_due_loads(tx, records, partial(merge, tx), table, latest_export_mark(satellite))
+
 
 def chained(versions: DataFrame, satellite: HubSatellite) -> DataFrame:
     """Let each version last until its key's next, and the last one stay open."""

@@ -1,7 +1,7 @@
 """The record of a vault's finished loads. It tells what each changed, and makes reruns safe."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -41,7 +41,7 @@ def log_table(model: VaultModel) -> Table:
             column("status", StringType(), "loaded, empty, rejected, late or undone"),
             *counters,
             column("shard_keys", ArrayType(StringType()), "Keys of the sharding hub it loaded"),
-            column("shards", ArrayType(StringType()), "The hashes that its links are stored under"),
+            column("shards", ArrayType(StringType()), "Shards of the links that its commit holds"),
             column("commit", LongType(), "The warehouse version that made the load visible"),
         ),
     )
@@ -66,7 +66,7 @@ def log_loads(
     intake: Intake,
     refused: Mapping[datetime, str],
     changes: Counts,
-    shards: Collection[tuple[datetime, str]],
+    shards: Sequence[str],
 ) -> None:
     """Append an entry for each load: what it brought, and its ``changes`` or its refusal."""
     counts = Counter(changes)
@@ -89,7 +89,7 @@ def log_loads(
             "status": refused.get(time, status),
             **{name: counts[time, name] for name in _counters(intake.model)},
             "shard_keys": sorted(shard_keys[time]),
-            "shards": sorted(shard for load_time, shard in shards if load_time == time),
+            "shards": shards,
             "commit": tx.version,
         }
 

@@ -34,13 +34,7 @@ from strongroom.vault.load_log import (
     log_table,
     satellite_log_table,
 )
-from strongroom.vault.merge import (
-    HASH_COLLISIONS,
-    by_shard,
-    merge_keys,
-    merge_satellite,
-    stored_shards,
-)
+from strongroom.vault.merge import HASH_COLLISIONS, by_shard, merge_keys, merge_satellite
 from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
 from strongroom.vault.tables import VaultTables
 
@@ -237,9 +231,7 @@ class Vault:
             raise NullKeyError(f"null key columns in the load of {min(faulty)}")
         rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else ()
         refused = dict.fromkeys(rejected, REJECTED) | dict.fromkeys(late, LATE)
-        taken = intake.without(refused)
-        steps = [partial(self._write, tx, taken), partial(stored_shards, tx, taken)]
-        log_loads(tx, loads, intake, refused, *run_together(tx.spark, steps))
+        log_loads(tx, loads, intake, refused, *self._write(tx, intake.without(refused)))
         for time in sorted(faulty):
             logger.info("the load of %s has bad keys; the policy is %s", time, bad_keys.value)
         for time in late:
@@ -254,20 +246,18 @@ class Vault:
         tx.marks[mark] = max(passed, micros(times[-1]))
         return [time for time in times if micros(time) <= passed]
 
-    def _write(self, tx: Transaction, intake: Intake) -> Counts:
-        """Write all tables at once. No table's new rows depend on another's.
+    def _write(self, tx: Transaction, intake: Intake) -> tuple[Counts, list[str]]:
+        """Write all tables at once, and return the changes and the shards of delivered links.
 
         Keys and satellite each scan the rows. Parquet holds key columns as small dictionary codes,
         so reading them twice costs less than writing out a hashed copy of the rows to share.
         """
-
-        def set_aside() -> Counts:
-            tx.append(quarantine_table(self.model), intake.held_rows)
-            return Counter()
-
-        writes = []
+        writes = {}
         if intake.sound_portions:
-            writes += [partial(merge, tx, intake) for merge in (merge_satellite, merge_keys)]
+            writes["members"] = partial(merge_satellite, tx, intake)
+            writes["keys"] = partial(merge_keys, tx, intake)
         if intake.faulty_loads:
-            writes.append(set_aside)
-        return sum(run_together(tx.spark, writes), Counter())
+            writes["held"] = partial(tx.append, quarantine_table(self.model), intake.held_rows)
+        results = dict(zip(writes, run_together(tx.spark, writes.values()), strict=True))
+        keys_added, shards = results.get("keys", (Counter(), []))
+        return keys_added + results.get("members", Counter()), shards

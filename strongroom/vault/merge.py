@@ -9,7 +9,6 @@ Each merge returns the numbers of rows that it added or closed, for the load log
 
 from collections import Counter
 from collections.abc import Collection, Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -89,15 +88,20 @@ def merge_link(
     return _count_by_load(added, links_added="count(*)")
 
 
-def merge_keys(tx: Transaction, intake: Intake) -> Counts:
-    """Merge all hubs and the link, from one scan of the rows' key columns."""
+def merge_keys(tx: Transaction, intake: Intake) -> tuple[Counts, list[str]]:
+    """Merge all hubs and the link, from one scan of the rows' key columns.
+
+    Also returns the sharding hub's hashes that the delivered links' rows have.
+    """
     model = intake.model
     combinations = materialize(key_combinations(intake.sound_rows, model))
-    merges = [
+    steps = [
         partial(merge_hubs, tx, model, combinations, model.hubs),
         partial(merge_link, tx, model, combinations, intake.shards),
+        partial(_named_shards, tx, intake, combinations),
     ]
-    return sum(run_together(tx.spark, merges), Counter())
+    hubs_added, links_added, shards = run_together(tx.spark, steps)
+    return hubs_added + links_added, sorted(filter(None, shards))
 
 
 def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
@@ -136,24 +140,6 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     return counts
 
 
-def stored_shards(tx: Transaction, intake: Intake) -> list[tuple[datetime, str]]:
-    """For each load, the sharding hub's hashes that the link rows of its delivered links have.
-
-    They are the delivered ones, but for imported link rows that were edited to name another.
-    """
-    model = intake.model
-    if model.shard_by is None:
-        return []
-    if not (intake.sound_portions and tx.before.has_files(model.link_table, [None])):
-        return [(portion.s_load_dts, portion.shard) for portion in intake.sound_portions]
-    edited = with_shard(tx.read(model.link_table, [None]), model)
-    edited = edited.selectExpr(model.link_hash, "shard AS named")
-    keys = intake.sound_rows.select(*model.key_columns, "s_load_dts").distinct()
-    links = with_shard(keyed_rows(keys, model), model).join(edited, model.link_hash, "left")
-    pairs = links.selectExpr("s_load_dts", "coalesce(named, shard) AS shard").distinct()
-    return [(pair["s_load_dts"], pair["shard"]) for pair in to_records(pairs)]
-
-
 def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> DataFrame:
     """Link or satellite rows ``arranged`` for their ``shards``. A huge link is split by members."""
     if "shard" not in rows.columns:
@@ -163,6 +149,17 @@ def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> D
     return arranged(rows, "shard", partitions=shards)
 
 
+def _named_shards(tx: Transaction, intake: Intake, keys: DataFrame) -> Collection[str | None]:
+    """The delivered shards, but for imported link rows that were edited to name another."""
+    model = intake.model
+    if model.shard_by is None or not tx.before.has_files(model.link_table, [None]):
+        return intake.shards
+    edited = with_shard(tx.read(model.link_table, [None]), model)
+    edited = edited.selectExpr(model.link_hash, "shard AS named")
+    links = with_shard(keyed_rows(keys, model), model).join(edited, model.link_hash, "left")
+    return partition_values(links.selectExpr("coalesce(named, shard) AS shard"), "shard")
+
+
 def _placed_members(tx: Transaction, intake: Intake) -> DataFrame:
     """The delivered members, with a null shard for those whose link row lies in that partition."""
     model, largest = intake.model, max(portion.rows for portion in intake.sound_portions)

@@ -15,7 +15,7 @@ from strongroom.operators.satellite import delivered_members
 from strongroom.session import run_together
 from strongroom.sources.table import Table
 from strongroom.sources.warehouse import Transaction, Warehouse
-from strongroom.vault.admission import admit_loads
+from strongroom.vault.admission import merge_due_loads
 from strongroom.vault.intake import Intake
 from strongroom.vault.load_log import REWRITTEN, Counts, latest_load_mark, log_table
 from strongroom.vault.loader import Vault
@@ -53,11 +53,13 @@ def load_satellite(vault: Vault, rows: DataFrame) -> None:
     A load that is older than one it has seen is logged as late, and its rows are set aside.
     """
     model, mark = vault.model, latest_load_mark(vault.model)
+
+    def merge(tx: Transaction, due: DataFrame) -> None:
+        intake = Intake.screen(model, due)
+        _merge_beside_null_keys(tx, intake, partial(merge_satellite, tx, intake))
+
     with vault.loading() as tx:
-        due = admit_loads(tx, rows, model.satellite_table, mark, log_table(model))
-        if due is not None:
-            intake = Intake.screen(model, due)
-            _merge_beside_null_keys(tx, intake, partial(merge_satellite, tx, intake))
+        merge_due_loads(tx, rows, partial(merge, tx), model.satellite_table, mark, log_table(model))
 
 
 def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFrame) -> DataFrame:
