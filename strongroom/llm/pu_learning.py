@@ -50,19 +50,24 @@ def fit(
     steps: int = 300,
     rate: float = 0.1,
     shrinkage: float = 1e-5,
+    dropout: float = 0.3,
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias, by Adam on all examples at once, with a squared penalty.
 
-    No weight is negative, so adding features to an example can't lower its score.
+    No weight is negative, so adding features to an example can't lower its score. Each step hides
+    a share ``dropout`` of the features present, so that rare ones count without the common ones.
     """
     parameters = np.append(np.zeros(examples.n_features), np.log(prior / (1 - prior)))
-    if not (examples.is_positive.any() and examples.is_unlabelled.any()):
+    if not (examples.n_features and examples.is_positive.any() and examples.is_unlabelled.any()):
         return parameters[:-1], parameters[-1]
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    lottery = np.random.default_rng(0)
     for step in range(1, steps + 1):
-        sums = np.bincount(examples.rows, parameters[examples.columns], len(examples.is_positive))
+        shown = lottery.random(len(examples.rows)) >= dropout
+        rows, columns = examples.rows[shown], examples.columns[shown]
+        sums = np.bincount(rows, parameters[columns], len(examples.is_positive))
         _, by_margin = risk_gradient(sums + parameters[-1], examples, prior)
-        by_weight = np.bincount(examples.columns, by_margin[examples.rows], examples.n_features)
+        by_weight = np.bincount(columns, by_margin[rows], examples.n_features)
         gradient = np.append(by_weight + shrinkage * parameters[:-1], by_margin.sum())
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SCALE_MEMORY) * (gradient**2 - square)

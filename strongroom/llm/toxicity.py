@@ -39,7 +39,7 @@ class ToxicityModel:
         max_confirmed: int = 10_000,
         max_unlabelled: int = 40_000,
         max_features: int = 2048,
-        min_evidence: float = 10.0,
+        min_evidence: float = 6.0,
     ) -> "ToxicityModel":
         """Learn from ``docs``, of which a share ``prior`` is toxic, among them ``confirmed_ids``.
 
