@@ -18,12 +18,14 @@ REQUIRED_SETTINGS = {
     # Other Parquet readers misread the year 9999 in the default INT96 encoding.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-# Only speed depends on these, so a value that the session has already stays.
+# Only speed and memory depend on these, so a value that the session has already stays.
 PREFERRED_SETTINGS = {
     # Lookup joins leave it to adaptive execution to split a hot key, whatever follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash keys have no useful order, so partitions measured to be this small aren't sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch for Python is held several times over outside the heap, so long texts need small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -31,6 +33,11 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to a running session. Opening a dataset or warehouse calls this."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    return tune(spark)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply only the preferred settings."""
     for key, value in PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
