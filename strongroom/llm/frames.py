@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.session import settings, shuffle_partitions
+from strongroom.session import settings, shuffle_partitions, tune
 from strongroom.sources.scratch import materialize
 
 BROADCAST_ROWS = "spark.strongroom.broadcastRows"
@@ -30,6 +30,7 @@ class Shared:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The documents that have an id, as ``doc_id`` and a ``text`` that is never null."""
+    tune(docs.sparkSession)
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -217,7 +217,7 @@ class _Scorer:
             if kind != _REQUESTS:
                 orders[kind] = _Order(*unpacked_counts(rows), self.discounts[kind], layout.bits)
                 continue
-            for block in blocks(rows, "records", limit=2 << 20):
+            for block in blocks(rows, "records"):
                 doc_ids, *ngrams = unpack(block["records"], layout.order + 1)
                 keys, inverse = np.unique(layout.keys(ngrams), return_inverse=True)
                 costs = -np.log(_interpolated(keys, layout, orders, unigrams))
@@ -246,7 +246,7 @@ def _interpolated(
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "records", limit=4 << 20):
+    for block in blocks(batches, "records", limit=2 << 20):
         doc_ids, *figures = unpack(block["records"], 3)
         doc_ids, sums = sum_by_key(doc_ids, np.column_stack(figures))
         yield pa.record_batch([doc_ids, *sums.T], ["doc_id", "cost", "events"])

@@ -172,11 +172,15 @@ def _counted(parts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial frequencies of words; that of the null word is the number of texts."""
-    for batch in batches:
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "frequency": [len(batch)]})
-        cut = (Words.of(block["text"], WORDS_AND_PUNCTUATION) for block in blocks([batch]))
-        for words, counts in _counted(map(Words.hashes, cut)):
-            yield pa.record_batch({"word": words.view(np.int64), "frequency": counts})
+    sizes = []
+
+    def hashes_of(block: pa.RecordBatch) -> np.ndarray:
+        sizes.append(len(block))
+        return Words.of(block["text"], WORDS_AND_PUNCTUATION).hashes()
+
+    for words, counts in _counted(map(hashes_of, blocks(batches))):
+        yield pa.record_batch({"word": words.view(np.int64), "frequency": counts})
+    yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "frequency": [sum(sizes)]})
 
 
 def _merged(partials: DataFrame) -> DataFrame:
@@ -189,7 +193,7 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for (shard, copies), slices in groupby(slices_by(batches, "shard", "copies"), itemgetter(0)):
         # A hot context's n-grams come from every task, so they are added up as they arrive.
         keys = counts = np.empty(0, np.int64)
-        for block in blocks(map(itemgetter(1), slices), "records", limit=4 << 20):
+        for block in blocks(map(itemgetter(1), slices), "records", limit=2 << 20):
             keys, counts = sum_by_key(*np.hstack([(keys, counts), unpack(block["records"], 2)]))
         for low in range(0, len(keys), row_keys):
             own = slice(low, low + row_keys)
