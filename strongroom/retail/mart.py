@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from strongroom.errors import MartBlockedError
-from strongroom.functions.display import as_hex
 from strongroom.functions.measures import (
     PROFIT_MEASURES,
     overflowing_measures,
@@ -31,7 +30,7 @@ from strongroom.sources.table import Table, column
 from strongroom.sources.views import renew_views
 from strongroom.sources.warehouse import Transaction, Warehouse
 from strongroom.vault.audit import hub_hashes
-from strongroom.vault.load_log import REWRITTEN, log_table
+from strongroom.vault.load_log import REWRITTEN, shards_delivered_since
 from strongroom.vault.loader import Vault
 from strongroom.vault.tables import VaultTables
 from strongroom.vault.time_travel import spans_in_force
@@ -133,7 +132,7 @@ def refresh_mart(vault: Vault, strict: bool = False) -> Months | None:
     """Bring the mart beside a vault, and its published views, up to date. Returns the stale months.
 
     These are the months of links that were delivered, or that have gained a missing hub row. Both
-    are told by stored tables, so none is missed if a run stopped between loading and refreshing.
+    are committed with the load, so none is missed if a run stopped before refreshing.
     Only their shards are read and only their files replaced. Returns None if the whole mart had to
     be built: the first time, or after a change that wasn't a logged load.
     """
@@ -197,23 +196,22 @@ def _full_discount_members(vault: VaultTables) -> DataFrame:
 
 
 def _stale_months(tx: Transaction, vault: VaultTables) -> Months:
-    log = log_table(vault.model)
-    loads = tx.read(log).to(log.schema).where(F.col("commit") > tx.marks[MART_BUILT])
     arrived = tx.read(AWAITED_KEYS).join(hub_hashes(vault), HUB_KEY)
     # Links that gain their calendar row also leave the null month.
-    gained = f"explode(array(shard, if(hub_name = '{CALENDAR.name}', NULL, shard)))"
-    shards = loads.selectExpr("explode(shards) AS shard").union(arrived.selectExpr(gained))
-    months = partition_values(shards.join(_calendar(tx), "shard", "left"), "report_period")
-    return sorted(months, key=lambda month: month or date.max)
+    gained = f"explode(array(shard, if(hub_name = '{CALENDAR.name}', NULL, shard))) AS shard"
+    shards = partition_values(arrived.selectExpr(gained), "shard")
+    shards += shards_delivered_since(tx.marks, vault.model, tx.marks[MART_BUILT])
+    return sorted(set(map(_months_by_shard(tx).get, shards)), key=lambda month: month or date.max)
 
 
-def _calendar(tx: Transaction) -> DataFrame:
-    return tx.read(CALENDAR.table).select(as_hex(CALENDAR.hash_key).alias("shard"), "report_period")
+def _months_by_shard(tx: Transaction) -> dict[str, date]:
+    calendar = to_records(tx.read(CALENDAR.table))
+    return {row[CALENDAR.hash_key].hex(): row["report_period"] for row in calendar}
 
 
 def _shards(tx: Transaction, months: Months) -> list[str | None]:
     """The partitions that may hold rows of these months. Hubs lie in the null one."""
-    month_of = {row["shard"]: row["report_period"] for row in to_records(_calendar(tx))}
+    month_of = _months_by_shard(tx)
     stored = set(tx.before.tables[RETAIL.link_table.name].folders.values())
     return [*(shard for shard in stored if month_of.get(shard) in months), None]
 

@@ -30,6 +30,17 @@ def latest_load_mark(model: VaultModel) -> str:
     return f"latest_load_{model.link.name}"
 
 
+def shard_mark(model: VaultModel, shard: str) -> str:
+    """The mark that holds the last commit to deliver a link with this hash of the sharding hub."""
+    return f"delivered_{model.link.name}/{shard}"
+
+
+def shards_delivered_since(marks: Mapping[str, int], model: VaultModel, commit: int) -> list[str]:
+    prefix = shard_mark(model, "")
+    later = (name for name, version in marks.items() if version > commit)
+    return [name.removeprefix(prefix) for name in later if name.startswith(prefix)]
+
+
 def log_table(model: VaultModel) -> Table:
     counters = (column(name, LongType(), comment) for name, comment in _counters(model).items())
     return Table(
@@ -41,7 +52,6 @@ def log_table(model: VaultModel) -> Table:
             column("status", StringType(), "loaded, empty, rejected, late or undone"),
             *counters,
             column("shard_keys", ArrayType(StringType()), "Keys of the sharding hub it loaded"),
-            column("shards", ArrayType(StringType()), "Shards of the links that its commit holds"),
             column("commit", LongType(), "The warehouse version that made the load visible"),
         ),
     )
@@ -66,7 +76,6 @@ def log_loads(
     intake: Intake,
     refused: Mapping[datetime, str],
     changes: Counts,
-    shards: Sequence[str],
 ) -> None:
     """Append an entry for each load: what it brought, and its ``changes`` or its refusal."""
     counts = Counter(changes)
@@ -89,7 +98,6 @@ def log_loads(
             "status": refused.get(time, status),
             **{name: counts[time, name] for name in _counters(intake.model)},
             "shard_keys": sorted(shard_keys[time]),
-            "shards": shards,
             "commit": tx.version,
         }
 

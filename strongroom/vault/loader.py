@@ -33,6 +33,7 @@ from strongroom.vault.load_log import (
     log_loads,
     log_table,
     satellite_log_table,
+    shard_mark,
 )
 from strongroom.vault.merge import HASH_COLLISIONS, by_shard, merge_keys, merge_satellite
 from strongroom.vault.quarantine import ambiguous_keys, quarantine_table
@@ -231,7 +232,7 @@ class Vault:
             raise NullKeyError(f"null key columns in the load of {min(faulty)}")
         rejected = faulty if bad_keys is BadKeys.REJECT_DELIVERY else ()
         refused = dict.fromkeys(rejected, REJECTED) | dict.fromkeys(late, LATE)
-        log_loads(tx, loads, intake, refused, *self._write(tx, intake.without(refused)))
+        log_loads(tx, loads, intake, refused, self._write(tx, intake.without(refused)))
         for time in sorted(faulty):
             logger.info("the load of %s has bad keys; the policy is %s", time, bad_keys.value)
         for time in late:
@@ -246,8 +247,8 @@ class Vault:
         tx.marks[mark] = max(passed, micros(times[-1]))
         return [time for time in times if micros(time) <= passed]
 
-    def _write(self, tx: Transaction, intake: Intake) -> tuple[Counts, list[str]]:
-        """Write all tables at once, and return the changes and the shards of delivered links.
+    def _write(self, tx: Transaction, intake: Intake) -> Counts:
+        """Write all tables at once. No table's new rows depend on another's.
 
         Keys and satellite each scan the rows. Parquet holds key columns as small dictionary codes,
         so reading them twice costs less than writing out a hashed copy of the rows to share.
@@ -260,4 +261,5 @@ class Vault:
             writes["held"] = partial(tx.append, quarantine_table(self.model), intake.held_rows)
         results = dict(zip(writes, run_together(tx.spark, writes.values()), strict=True))
         keys_added, shards = results.get("keys", (Counter(), []))
-        return keys_added + results.get("members", Counter()), shards
+        tx.marks.update({shard_mark(self.model, shard): tx.version for shard in shards})
+        return keys_added + results.get("members", Counter())
