@@ -23,8 +23,7 @@ from strongroom.llm.piece_model import SPACE_MARK, PieceModel, pair_keys
 from strongroom.llm.texts import binary_array, blocks, cuts_by_size, flat_bytes
 
 OUTPUT_TYPES = {"ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
-_BLOCK_BYTES = 2 << 20
-_DECODE_BLOCK_IDS = 1 << 20
+_DECODE_BLOCK_IDS = 1 << 19
 # Rounds take quadratic time in a word's length, so longer words keep their pairs in a heap.
 _LONGEST_IN_ROUNDS = 1024
 _POSITION_BITS = 32
@@ -45,7 +44,7 @@ def encode_documents(
     """
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, limit=_BLOCK_BYTES):
+        for block in blocks(batches):
             ids = encode(model, block["text"], framed)
             offsets = ids.offsets.to_numpy().astype(np.int64)
             columns = {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets), "ids": ids}

@@ -45,6 +45,8 @@ def blocks(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_overhead
         for start, end in cuts_by_size(sizes, limit):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and Arrow would keep the task's peak for it.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
