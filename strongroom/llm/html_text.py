@@ -15,8 +15,9 @@ from strongroom.llm.texts import blocks
 def visible_text(html: str) -> str:
     """All visible text, with blank lines between blocks, marked lists and aligned table cells.
 
-    Nothing is judged to be boilerplate. Visibility follows element names, the ``hidden`` attribute
-    and inline styles; style sheets and scripts aren't run. No-break spaces become plain ones.
+    Nothing is judged to be boilerplate. Visibility follows element names, the ``hidden``
+    attribute, inline styles and the page's own style sheets. Linked sheets aren't fetched, and
+    scripts aren't run. No-break spaces become plain ones.
     """
     return render(parse(html)).replace("\xa0", " ")
 

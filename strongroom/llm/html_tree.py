@@ -11,6 +11,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from strongroom.llm.html_styles import StyleSheet, bears_on_text
+
 # Element names, by the part that they play in parsing and default rendering.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -30,6 +32,8 @@ NEVER_SHOWN = RAW_TEXT - {"textarea", "xmp"} | frozenset(
 )
 SCOPE_LIMITS = CELLS | {"caption", "object", "table", "template"}
 IGNORED = frozenset("body colgroup frameset head html".split())
+# The values of ``display`` with which any element starts a line.
+BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
 
 # Boxes nested deeper than this still break lines, but add no more indentation or alignment.
 MAX_DEPTH = 100
@@ -43,14 +47,17 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.ASCII | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_DECLARATION = re.compile(r"(?:^|;)\s*+([a-z-]+)\s*:\s*([a-z-]+)")
+_UNSTYLED = NEVER_SHOWN | VOID - BOXES
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.ASCII | re.IGNORECASE) for tag in RAW_TEXT}
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
 
 @dataclass
 class Box:
-    """An element that starts a line. Children are boxes, flowing text and ``Verbatim`` text."""
+    """An element that starts a line. Children are boxes, flowing text and ``Verbatim`` text.
+
+    The keyword that a style gives a property is among the attributes, as ``style:NAME``.
+    """
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -71,9 +78,16 @@ class _Open:
 
 
 def parse(html: str) -> Box:
-    """The tree of any string, in time proportional to its length."""
+    """The tree of any string. Only a style sheet that follows content costs a second pass."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, at = _TreeBuilder(), 0
+    first = _build(html, _TreeBuilder())
+    if not first.has_late_sheet:
+        return first.root
+    return _build(html, _TreeBuilder(StyleSheet(first.sheets))).root
+
+
+def _build(html: str, builder: "_TreeBuilder") -> "_TreeBuilder":
+    at = 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             builder.text(_decoded(html[at : markup.start()]))
@@ -91,9 +105,11 @@ def parse(html: str) -> Box:
             end_tag = tag in RAW_TEXT and _RAW_ENDS[tag].search(html, at)
             raw = html[at : end_tag.start() if end_tag else None]
             builder.text(_decoded(raw) if tag == "textarea" else raw)
+            if tag == "style":
+                builder.add_sheet(raw, _attributes(attributes).get("media", ""))
             at += len(raw)
     builder.text(_decoded(html[at:]))
-    return builder.root
+    return builder
 
 
 def _decoded(text: str) -> str:
@@ -102,13 +118,9 @@ def _decoded(text: str) -> str:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    """The first value of each attribute, and of ``style:NAME`` the last keyword declared."""
+    """The first value of each attribute."""
     found = reversed(_ATTRIBUTE.findall(source))
-    attributes = {name.lower(): double or single or bare for name, double, single, bare in found}
-    if "style" in attributes:
-        declarations = _DECLARATION.findall(attributes["style"].lower())
-        attributes.update((f"style:{name}", keyword) for name, keyword in declarations)
-    return attributes
+    return {name.lower(): double or single or bare for name, double, single, bare in found}
 
 
 def _is_removed(tag: str, attributes: dict[str, str]) -> bool:
@@ -122,8 +134,11 @@ def _is_removed(tag: str, attributes: dict[str, str]) -> bool:
 class _TreeBuilder:
     """The stack of open elements, with the places of each name in it, so that no search is long."""
 
-    def __init__(self):
+    def __init__(self, styles: StyleSheet | None = None):
+        """Without ``styles``, the sheets that precede the first styled element are applied."""
         self.root = Box("body")
+        self.sheets: list[str] = []
+        self._styles, self.has_late_sheet = styles, False
         self._stack = [_Open("body", self.root.children, 0, True, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._boxes = [0]
@@ -131,6 +146,12 @@ class _TreeBuilder:
     def is_open(self, tag: str) -> bool:
         return bool(self._places[tag])
 
+    def add_sheet(self, sheet: str, media: str) -> None:
+        if bears_on_text(sheet) and not self.is_open("template"):
+            always = media.strip().lower() in ("", "all", "screen")
+            self.sheets.append(sheet if always else f"@media {{{sheet}}}")
+            self.has_late_sheet |= self._styles is not None
+
     def text(self, text: str) -> None:
         top = self._stack[-1]
         if top.is_visible and text:
@@ -199,6 +220,10 @@ class _TreeBuilder:
         return True
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag not in _UNSTYLED:
+            self._styles = self._styles or StyleSheet(self.sheets)
+            for name, keyword in self._styles.style_of(tag, attributes).items():
+                attributes[f"style:{name}"] = keyword
         parent = self._stack[-1]
         own = _Open(tag, parent.children, parent.depth, parent.is_visible, parent.is_verbatim)
         if visibility := attributes.get("style:visibility"):
@@ -209,6 +234,7 @@ class _TreeBuilder:
             own.children = []
         if tag in BOXES:
             self._boxes.append(len(self._stack))
+        if tag in BOXES or attributes.get("style:display") in BLOCK_DISPLAYS:
             own.depth += 1
             box = Box(tag, attributes) if own.depth <= MAX_DEPTH else Box("div")
             own.children.append(box)
@@ -232,5 +258,5 @@ class _TreeBuilder:
             self._places[closed.tag].pop()
             if closed.tag in BOXES:
                 self._boxes.pop()
-                if closed.depth > MAX_DEPTH:
-                    closed.children.append(Box("div"))
+            if closed.depth > max(MAX_DEPTH, self._stack[-1].depth):
+                closed.children.append(Box("div"))

@@ -37,6 +37,30 @@ PAGES = {
         "a\n\nb",
     ),
     "shown again": ("<i style=visibility:hidden>x<b style='visibility:visible'>a</b>x</i>b", "ab"),
+    "style sheet": (
+        "<style>/* p{} */ .ad, P#top, i.x.y {DISPLAY: none} .code {white-space: pre}</style>"
+        "<p id=top>x<p class='big ad'>x<p><i class=x>a</i><i class='y x'>x</i><b class=code>  b",
+        "a  b",
+    ),
+    "cascade": (
+        "<style>#a {display: inline} .h {display: none} b {display: inline}"
+        ".i {display: none !important} .j {display: none} .j {display: inline}</style>"
+        "<b class=h>x</b><b class=h id=a>a</b><b class=h style=display:inline>b</b>"
+        "<b class=i style=display:inline>x</b><b class=j>c</b>",
+        "abc",
+    ),
+    "rules in doubt": (
+        "<style>.tab {display: none} .open > .tab {display: block} nav b {display: none}"
+        "@media print {.p {display: none}} .q::after {content: '}'; display: none}</style>"
+        "<style media=print>b {display: none}</style><template><style>b {display: none}</style>"
+        "</template><b class=tab>a</b><b class=tab hidden>x</b><b class='p q'>b</b>",
+        "ab",
+    ),
+    "late style sheet": ("<b class=h>x</b>a<style>.h {visibility: hidden", "a"),
+    "styled blocks": (
+        "<style>a {display: block}</style><a>a</a><a>b</a>c<b style=display:flex>d</b>",
+        "a\nb\nc\nd",
+    ),
     "drawings": ("<svg><defs/><desc>x</desc><title/><text>a</text></svg>b", "ab"),
     "nested lists": (
         "<ul><li>a<br>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>",
@@ -91,6 +115,16 @@ def test_endless_nesting_keeps_all_text_in_bounded_time_and_space(unit):
     assert time.process_time() - started < 10
 
 
+@pytest.mark.parametrize(
+    "rule", [".a.b%d{display:none}", "i%d .a{display:inline}", "(%d", "{%d", "'%d", "/*%d"]
+)
+def test_a_huge_or_broken_style_sheet_takes_bounded_time(rule):
+    started, sheet = time.process_time(), "".join(rule % number for number in range(20_000))
+    page = f"<style>{sheet} u{{display:none}}</style>" + "<b class=a>x</b>" * 20_000
+    assert visible_text(page) == "x" * 20_000
+    assert time.process_time() - started < 10
+
+
 def test_every_row_gives_one_text(spark):
     rows = [
         (1, b"<p>a", "old"),
