@@ -45,8 +45,8 @@ class ToxicityModel:
 
         The fit uses repeatable samples of at most ``max_confirmed`` of those and
         ``max_unlabelled`` of all documents, with at most ``max_features`` features. A feature needs
-        a log-likelihood ratio of ``min_evidence``. With no confirmed document, or no such feature,
-        every score is the prior.
+        a log-likelihood ratio of ``min_evidence``, to which copies of a text add nothing. With no
+        confirmed document, or no such feature, every score is the prior.
         """
         if not 0 <= prior <= 1:
             raise ValueError("the prior must be from 0 to 1")
@@ -57,7 +57,7 @@ class ToxicityModel:
         roles = confirmed.join(_sample(ids, max_unlabelled, "is_unlabelled"), "doc_id", "full")
         sample = settle(texts.join(F.broadcast(settle(roles.fillna(False))), "doc_id"))
 
-        features = _telling_features(sample, max_features, min_evidence)
+        features = _telling_features(_one_of_each_text(sample), max_features, min_evidence)
         weights, bias = pu_learning.fit(_examples(sample, features), prior)
         return ToxicityModel(features, weights, float(bias))
 
@@ -108,6 +108,13 @@ def _sample(ids: DataFrame, size: int, role: str) -> DataFrame:
     return likely.orderBy(lottery, "doc_id").limit(size).withColumn(role, F.lit(True))
 
 
+def _one_of_each_text(sample: DataFrame) -> DataFrame:
+    """One row for each text, confirmed if any is. Copies would make all its words look telling."""
+    best = F.max(F.struct("is_positive", "doc_id"))["doc_id"].alias("doc_id")
+    chosen = sample.groupBy(F.xxhash64("text")).agg(best).select("doc_id")
+    return only_documents(sample, chosen)
+
+
 def _telling_features(sample: DataFrame, limit: int, min_evidence: float) -> np.ndarray:
     """The features whose documents are confirmed far more often than the sample's on the whole."""
 

@@ -49,6 +49,16 @@ def test_unconfirmed_and_unseen_toxic_documents_are_found(spark, rng, as_if_huge
     assert flagged == {doc_id for doc_id in texts | unseen if doc_id % 8 == 0}
 
 
+def test_copies_of_one_toxic_text_do_not_crowd_out_the_other_insults(spark, rng):
+    copied = " ".join(f"h{number:x}" for number in range(200))
+    texts = {n: prose(rng, 40) + (f" {rng.choice(INSULTS)}" * (n % 8 == 0)) for n in range(1600)}
+    texts |= dict.fromkeys(range(1600, 8000, 8), f"{copied} {INSULTS[0]}")
+    confirmed = spark.range(0, 8000, 16).toDF("doc_id")
+    model = ToxicityModel.train(documents(spark, texts), confirmed, 1000 / 2400, max_features=100)
+    scores = tuples(model.score(documents(spark, dict(enumerate([copied, *INSULTS])))))
+    assert [score >= 0.5 for _, score in scores] == [False, True, True, True, True]
+
+
 def test_without_a_confirmed_document_every_score_is_the_prior(spark):
     docs, nobody = documents(spark, {1: "some words", 2: None}), spark.range(0).toDF("doc_id")
     scores = tuples(ToxicityModel.train(docs, nobody, prior=0.2).score(docs))
