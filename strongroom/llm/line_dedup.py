@@ -1,11 +1,13 @@
 """Removing boilerplate lines with an index of levelled, sorted runs, in DataFrame operations only.
 
-A run is a Parquet table of line hashes in sorted order, each with a number of documents. A new
+A run is a bucketed table of line hashes in sorted order, each with a number of documents. A new
 batch merge-anti-joins the hashes that the runs already show to be frequent, and adds the rest as a
 run of level 0. When a level is full, its runs are compacted into one of the next level. So a hash
 is rewritten a logarithmic number of times, and a hot line stops costing anything once it is known.
+Only a batch's own hashes are shuffled: runs are joined and compacted bucket by bucket.
 """
 
+import json
 import re
 from dataclasses import dataclass
 from uuid import uuid4
@@ -14,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm.frames import distinct_documents, lookup_join
+from strongroom.llm.sorted_runs import RunLayout
+from strongroom.operators.combine import stacked
+from strongroom.session import shuffle_partitions
 from strongroom.sources.filesystem import FileSystem
 from strongroom.sources.scratch import scratch_folder
 
 HASH = ["hash_high", "hash_low"]
 _RUN_SCHEMA = "hash_high long, hash_low long, n_docs long"
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)")
+_SETTINGS = "settings.json"
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -41,8 +47,11 @@ class LineIndex:
 
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased; keys
     under ``min_chars`` code points aren't counted. A document must come in one batch only. A run
-    counts once its entry exists, so a batch that failed can be offered again. Reopen a folder with
-    the same ``min_docs`` and ``min_chars``. Compacted runs are no longer read, but aren't deleted.
+    counts once its entry exists, so a batch that failed can be offered again. Compacted runs are
+    no longer read, but aren't deleted.
+
+    A folder refuses other ``min_docs`` or ``min_chars`` than it was made with. It also keeps its
+    number of ``buckets``, by default the shuffle partitions, so choose that for its final size.
     """
 
     def __init__(
@@ -53,12 +62,15 @@ class LineIndex:
         min_docs: int = 10,
         min_chars: int = 1,
         runs_per_level: int = 4,
+        buckets: int | None = None,
     ):
         if min_docs < 1 or runs_per_level < 2:
             raise ValueError("min_docs must be at least 1, and runs_per_level at least 2")
-        self.spark, self.folder = spark, folder.rstrip("/")
-        self.min_docs, self.min_chars, self.runs_per_level = min_docs, min_chars, runs_per_level
         self._files = FileSystem(spark, folder)
+        self.spark, self.folder = spark, self._files.qualified(folder)
+        self.min_docs, self.min_chars, self.runs_per_level = min_docs, min_chars, runs_per_level
+        self._layout = self._stored_layout(buckets or shuffle_partitions(spark))
+        self._opened: dict[Run, DataFrame] = {}
 
     def runs(self) -> list[Run]:
         """The runs that haven't been compacted into another, oldest first."""
@@ -81,8 +93,8 @@ class LineIndex:
             if batch <= (runs[-1].last if runs else -1):
                 raise ValueError(f"batch {batch} doesn't follow those in the index")
             counts = lines.groupBy(HASH).agg(F.count_distinct("doc_id").alias("n_docs"))
-            if runs:
-                known = self._read(runs).where(F.col("n_docs") >= self.min_docs)
+            for run in runs:
+                known = self._read(run).where(F.col("n_docs") >= self.min_docs)
                 counts = counts.join(known.hint("merge"), HASH, "left_anti")
             self._write(own, counts)
         self._compact()
@@ -123,18 +135,34 @@ class LineIndex:
             self._write(merged, self._merged(newest))
 
     def _merged(self, runs: list[Run]) -> DataFrame:
-        return self._read(runs).groupBy(HASH).agg(F.sum("n_docs").alias("n_docs"))
-
-    def _read(self, runs: list[Run]) -> DataFrame:
-        tables = [self._files.read_text(f"{self.folder}/entries/{run.name}") for run in runs]
-        reader = self.spark.read.schema(_RUN_SCHEMA)
-        return reader.parquet(*(f"{self.folder}/{table}" for table in tables))
+        if not runs:
+            return self.spark.read.schema(_RUN_SCHEMA).parquet()
+        # The filter drops nothing, but makes the union work on rows. Spark 4.1's union of bare
+        # columnar scans claims to keep their buckets and doesn't, which would split the sums.
+        counts = stacked(self._read(run).where("n_docs > 0") for run in runs)
+        return counts.groupBy(HASH).agg(F.sum("n_docs").alias("n_docs"))
+
+    def _read(self, run: Run) -> DataFrame:
+        if run not in self._opened:
+            table = self._files.read_text(f"{self.folder}/entries/{run.name}")
+            self._opened[run] = self._layout.read(self.spark, f"{self.folder}/{table}")
+        return self._opened[run]
 
     def _write(self, run: Run, counts: DataFrame) -> None:
         table = f"runs/{run.name}-{uuid4().hex}"
-        counts.sortWithinPartitions(HASH).write.parquet(f"{self.folder}/{table}")
+        self._layout.write(counts, f"{self.folder}/{table}")
         self._files.create_whole(f"{self.folder}/entries", run.name, table)
 
+    def _stored_layout(self, buckets: int) -> RunLayout:
+        rule = {"min_docs": self.min_docs, "min_chars": self.min_chars}
+        if _SETTINGS not in self._files.names(self.folder):
+            chosen = json.dumps({"rule": rule, "buckets": buckets})
+            self._files.create_whole(self.folder, _SETTINGS, chosen)
+        stored = json.loads(self._files.read_text(f"{self.folder}/{_SETTINGS}"))
+        if stored["rule"] != rule:
+            raise ValueError(f"the index in {self.folder} was made with {stored['rule']}")
+        return RunLayout(_RUN_SCHEMA, HASH, stored["buckets"])
+
 
 def hashed_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
     """``doc_id``, ``line_no`` from 0 and a 128-bit hash of each line's key."""

@@ -57,3 +57,22 @@ def test_an_index_grows_in_levels_across_sessions(spark, tmp_path):
     assert opened().runs() == [Run(2, 0, 5)]
     with pytest.raises(ValueError, match="batch 4"):
         opened().add(batch(4), 4)
+
+
+def test_stored_runs_are_merged_without_a_shuffle(spark, tmp_path, as_if_huge):
+    folder, tables = tmp_path / "the crawl's lines", spark.catalog.listTables()
+    for number, buckets in enumerate((3, 5, None)):
+        index = LineIndex(spark, str(folder), min_docs=3, buckets=buckets)
+        index.add(documents(spark, {number: "\n".join(map(str, range(number, 50)))}), number)
+    assert [len(list(run.glob("*.parquet"))) for run in folder.glob("runs/*")] == [3, 3, 3]
+    assert spark.catalog.listTables() == tables
+
+    frequent = index.frequent()
+    assert len(tuples(frequent)) == 48
+    assert "Exchange" not in frequent._jdf.queryExecution().executedPlan().toString()
+
+
+def test_an_index_refuses_another_rule_than_it_has_counted_by(spark, tmp_path):
+    LineIndex(spark, str(tmp_path), min_docs=2)
+    with pytest.raises(ValueError, match="was made with"):
+        LineIndex(spark, str(tmp_path), min_docs=3)
