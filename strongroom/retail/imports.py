@@ -43,8 +43,8 @@ def import_export(
     with vault.warehouse.transaction() as tx:
         if tx.read(DELIVERIES).where(F.col("delivery_id") == delivery_id).isEmpty():
             if lenient:
-                lines = parse_files(scan_lines(spark.read, csv_path), delivery_id)
-                write_lines(tx, lines, delivery)
+                parsed = parse_files(scan_lines(spark.read, csv_path), delivery_id)
+                write_lines(tx, parsed, delivery)
             else:
                 rows = stamp_period(read_csv(spark, csv_path, CSV_SCHEMA), month)
                 staged = tx.append(STAGED_LINES, rows.withColumn("delivery_id", F.lit(delivery_id)))

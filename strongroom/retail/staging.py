@@ -1,6 +1,6 @@
 """From delivered CSV files to the typed staging table, with a quarantine for bad lines."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DecimalType, LongType, StringType
 from strongroom.functions.measures import sums
 from strongroom.model import CONTROL_LAYER
 from strongroom.operators.combine import stacked
-from strongroom.operators.csv_lines import IS_ACCEPTED, IS_DATA, IS_REJECTED, parse_lines
+from strongroom.operators.csv_lines import IS_ACCEPTED, IS_REJECTED, parse_lines
 from strongroom.operators.staging import stamp_months
 from strongroom.retail.model import (
     CSV_SCHEMA,
@@ -21,7 +21,14 @@ from strongroom.retail.model import (
     STAGED_SALES,
 )
 from strongroom.session import run_together
-from strongroom.sources.csv_files import PART, list_parts, number_lines, scan_lines, with_position
+from strongroom.sources.csv_files import (
+    PART,
+    count_splits,
+    list_parts,
+    number_lines,
+    scan_lines,
+    with_position,
+)
 from strongroom.sources.records import partition_values, to_records
 from strongroom.sources.scratch import materialize
 from strongroom.sources.table import Table, column
@@ -48,11 +55,6 @@ REFUSED_LINES = replace(
     name="refused_lines",
     description="The bad lines for which the last strict run refused whole deliveries",
 )
-LINE_COUNTS = {
-    "ignored_lines": f"NOT {IS_DATA}",
-    "staged_lines": IS_ACCEPTED,
-    "rejected_lines": IS_REJECTED,
-}
 FILE_CONTROL = Table(
     CONTROL_LAYER,
     "file_control",
@@ -81,6 +83,23 @@ UNLISTED_DELIVERIES = Table(
 )
 
 
+@dataclass(frozen=True)
+class ParsedLines:
+    """Parsed and numbered ``lines``, and ``sizes`` that add up to each file's number of them."""
+
+    lines: DataFrame
+    sizes: DataFrame
+
+    @staticmethod
+    def counted(lines: DataFrame) -> "ParsedLines":
+        sizes = lines.groupBy("file_id", "delivery_id").agg(F.count("*").alias("lines"))
+        return ParsedLines(lines, sizes)
+
+    def without_deliveries(self, ids: list[int]) -> "ParsedLines":
+        is_kept = ~F.col("delivery_id").isin(ids)
+        return ParsedLines(self.lines.where(is_kept), self.sizes.where(is_kept))
+
+
 def stage_files(
     warehouse: Warehouse,
     folder: str,
@@ -105,15 +124,14 @@ def stage_files(
         if not paths:
             return []
 
-        lines = parse_files(scan_lines(tx.spark.read, paths))
+        parsed = parse_files(scan_lines(tx.spark.read, paths))
         refused = []
         if strict:
-            bad = tx.replace(REFUSED_LINES, lines.where(IS_REJECTED))
+            bad = tx.replace(REFUSED_LINES, parsed.lines.where(IS_REJECTED))
             refused = sorted(partition_values(bad, "delivery_id"))
-            lines = lines.where(~F.col("delivery_id").isin(refused))
         done = pending.where(~F.col("delivery_id").isin(refused))
-        writes = partial(write_lines, tx, lines, deliveries), partial(tx.append, STAGED_PARTS, done)
-        run_together(tx.spark, writes)
+        stage = partial(write_lines, tx, parsed.without_deliveries(refused), deliveries)
+        run_together(tx.spark, [stage, partial(tx.append, STAGED_PARTS, done)])
         return refused
 
 
@@ -127,37 +145,45 @@ def stamp_newly_listed(tx: Transaction, deliveries: DataFrame) -> None:
         tx.replace(UNLISTED_DELIVERIES, waiting.join(deliveries, "delivery_id", "left_anti"))
 
 
-def parse_files(scanned: DataFrame, delivery_id: int | None = None) -> DataFrame:
+def parse_files(
+    scanned: DataFrame, delivery_id: int | None = None, skipped_parts: DataFrame | None = None
+) -> ParsedLines:
     """Parse and number the lines of whole files, reading them once."""
-    return number_lines(materialize(parse_lines(with_position(scanned), CSV_SCHEMA)), delivery_id)
+    lines = materialize(parse_lines(with_position(scanned), CSV_SCHEMA))
+    splits = count_splits(lines, delivery_id)
+    if skipped_parts is not None:
+        splits = splits.join(skipped_parts, PART, "left_anti")
+    splits = materialize(splits)
+    return ParsedLines(number_lines(lines, splits), splits)
 
 
-def write_lines(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
+def write_lines(tx: Transaction, parsed: ParsedLines, deliveries: DataFrame) -> None:
     """Send each parsed data line to staging or to quarantine, and update the files' records."""
-    accepted = stamp_months(lines.where(IS_ACCEPTED), deliveries)
-
-    def keep_records() -> None:
-        tx.replace(FILE_CONTROL, _file_records(lines, tx.read(FILE_CONTROL)))
-
-    def note_unlisted() -> None:
-        seen = tx.read(UNLISTED_DELIVERIES).union(lines.select("delivery_id")).distinct()
-        tx.replace(UNLISTED_DELIVERIES, seen.join(deliveries, "delivery_id", "left_anti"))
-
+    accepted = stamp_months(parsed.lines.where(IS_ACCEPTED), deliveries)
+    seen = tx.read(UNLISTED_DELIVERIES).union(parsed.sizes.select("delivery_id")).distinct()
     writes = [
         partial(tx.append, STAGED_LINES, accepted),
-        partial(tx.append, REJECTED_LINES, lines.where(IS_REJECTED)),
+        partial(tx.append, REJECTED_LINES, parsed.lines.where(IS_REJECTED)),
+        partial(tx.replace, UNLISTED_DELIVERIES, seen.join(deliveries, "delivery_id", "left_anti")),
+    ]
+    staged, rejected, _ = run_together(tx.spark, writes)
+    tx.replace(FILE_CONTROL, _file_records(parsed.sizes, staged, rejected, tx.read(FILE_CONTROL)))
+
+
+def _file_records(
+    sizes: DataFrame, staged: DataFrame, rejected: DataFrame, so_far: DataFrame
+) -> DataFrame:
+    """Totals of the rows as they were written. Every other line of a file counts as ignored."""
+    file = ["file_id", "delivery_id"]
+    entries = [
+        sizes.selectExpr(*file, "lines AS ignored_lines"),
+        staged.selectExpr(*file, "-1L AS ignored_lines", "1L AS staged_lines", "sales"),
+        rejected.selectExpr(*file, "-1L AS ignored_lines", "1L AS rejected_lines"),
     ]
-    run_together(tx.spark, [*writes, keep_records, note_unlisted])
-
-
-def _file_records(lines: DataFrame, so_far: DataFrame) -> DataFrame:
-    counts = lines.groupBy("file_id", "delivery_id").agg(
-        *(F.expr(f"count_if({test}) AS {name}") for name, test in LINE_COUNTS.items()),
-        F.expr(f"sum(if({IS_ACCEPTED}, sales, NULL)) AS sales"),
-    )
     return (
-        stacked([counts, so_far])
-        .groupBy("file_id", "delivery_id")
-        .agg(*sums(*LINE_COUNTS, "sales"))
+        stacked([*entries, so_far])
+        .groupBy(file)
+        .agg(*sums("ignored_lines", "staged_lines", "rejected_lines", "sales"))
+        .fillna(0, ["staged_lines", "rejected_lines"])
         .withColumn("is_clean", F.expr("rejected_lines = 0"))
     )

@@ -42,25 +42,29 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 
 
 def with_position(lines: DataFrame) -> DataFrame:
-    """Record the order of ``scan_lines``. Materialize the result for ``number_lines``."""
+    """Record the order of ``scan_lines``. Materialize the result for ``count_splits``."""
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_lines(lines: DataFrame, delivery_id: int | None = None) -> DataFrame:
-    """Replace path, split and position by the file's ``PART`` and the ``line_no``.
+def count_splits(lines: DataFrame, delivery_id: int | None = None) -> DataFrame:
+    """Each split's ``PART``, its number of ``lines``, and the ``shift`` from position to line.
 
-    Lines are counted per split, and only these counts are put in order: a line's number is its
-    place in its split plus the lines of the splits before. Given their ``delivery_id``, files may
-    have any name; one that doesn't tell its ``file_id`` is known by a hash of its path.
+    Only these counts are put in order: a line's number is its place in its split plus the lines of
+    the splits before. Given their ``delivery_id``, files may have any name; one that doesn't tell
+    its ``file_id`` is known by a hash of its path.
     """
     earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    return (
         _with_part(lines.groupBy("path", "split").agg(F.count("*"), F.min("position")), delivery_id)
         .toDF("path", "split", "lines", "start", *PART)
         .withColumn("lines_before", F.sum("lines").over(earlier))
-        .selectExpr("path", "split", *PART, "coalesce(lines_before, 0) - start AS shift")
+        .selectExpr("path", "split", *PART, "lines", "coalesce(lines_before, 0) - start AS shift")
     )
-    numbered = lines.join(materialize(splits), ["path", "split"])
+
+
+def number_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """The lines of these counted ``splits``, with their ``PART`` and ``line_no``."""
+    numbered = lines.join(splits.drop("lines"), ["path", "split"])
     numbered = numbered.withColumn("line_no", F.expr("first_line + position + shift"))
     return numbered.drop("path", "split", "position", "shift")
 

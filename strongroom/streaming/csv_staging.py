@@ -11,6 +11,7 @@ from strongroom.retail.model import CSV_SCHEMA
 from strongroom.retail.staging import (
     STAGED_PARTS,
     UNLISTED_DELIVERIES,
+    ParsedLines,
     parse_files,
     stamp_newly_listed,
     write_lines,
@@ -33,9 +34,9 @@ def stream_files(
     """
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
-        lines = parse_files(batch).join(tx.read(STAGED_PARTS), PART, "left_anti")
-        _stage(tx, lines, deliveries())
-        tx.append(STAGED_PARTS, lines.select(PART).distinct())
+        parsed = parse_files(batch, skipped_parts=tx.read(STAGED_PARTS))
+        _stage(tx, parsed, deliveries())
+        tx.append(STAGED_PARTS, parsed.sizes.select(PART).distinct())
 
     files = scan_lines(warehouse.spark.readStream, folder)
     return start_transactions(
@@ -52,16 +53,16 @@ def stream_lines(
     """Stage lines that a shipper has numbered, and that may so arrive in any order and batching."""
 
     def stage(tx: Transaction, batch: DataFrame) -> None:
-        _stage(tx, materialize(parse_lines(batch, CSV_SCHEMA)), deliveries())
+        _stage(tx, ParsedLines.counted(materialize(parse_lines(batch, CSV_SCHEMA))), deliveries())
 
     return start_transactions(
         lines, warehouse, "csv_lines", stage, every, partial(_catch_up, deliveries)
     )
 
 
-def _stage(tx: Transaction, lines: DataFrame, deliveries: DataFrame) -> None:
+def _stage(tx: Transaction, parsed: ParsedLines, deliveries: DataFrame) -> None:
     stamp_newly_listed(tx, deliveries)
-    write_lines(tx, lines, deliveries)
+    write_lines(tx, parsed, deliveries)
 
 
 def _catch_up(deliveries: Callable[[], DataFrame], tx: Transaction) -> None:

@@ -99,6 +99,17 @@ def test_every_data_line_is_staged_or_quarantined(spark, warehouse, landing):
     assert tuples(warehouse.read(FILE_CONTROL)) == [(7, 1, 2, 2, 1, 20, False)]
 
 
+def test_control_totals_add_up_over_splits_and_runs_without_the_header(spark, warehouse, landing):
+    land(landing, "delivery_id=1/file_id=1/first_line=1/head", *[csv_line()] * 101)
+    land(landing, "delivery_id=1/file_id=2.csv", csv_line())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        stage_files(warehouse, str(landing), listed(spark, [1]))
+    land(landing, "delivery_id=1/file_id=1/first_line=102/tail", csv_line(), "", "cut,off")
+    stage_files(warehouse, str(landing), listed(spark, [1]))
+    records = tuples(warehouse.read(FILE_CONTROL))
+    assert records == [(1, 1, 2, 101, 1, 1010, False), (2, 1, 1, 0, 0, None, True)]
+
+
 def test_a_rerun_stages_only_new_files_and_restamps_nothing(spark, warehouse, landing):
     land(landing, "delivery_id=1/file_id=1.csv", HEADER, csv_line())
     stage_files(warehouse, str(landing), listed(spark, [1], report_period=OCTOBER))
