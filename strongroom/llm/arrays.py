@@ -62,12 +62,20 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[starts], np.add.reduceat(values[order], starts)
 
 
-def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted key, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == wanted, at, -1)
+def sum_by_row(columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sum_by_key`` for keys that have several columns of non-negative integers."""
+    keys, small = np.zeros(len(values), np.int64), 1 << 20
+    for column in columns:
+        # Ranks take the place of numbers that are too large, which keeps order and equality.
+        column, large = column.copy(), np.flatnonzero(column >= small)
+        column[large] = small + np.unique(column[large], return_inverse=True)[1]
+        width = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * width >= 1 << 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * width + column
+    order = np.argsort(keys)
+    starts = np.flatnonzero(changes(keys[order]))
+    return columns.take(order[starts], axis=1), np.add.reduceat(values[order], starts)
 
 
 class KeyIndex:
@@ -101,3 +109,21 @@ class KeyIndex:
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * GOLDEN) >> np.uint64(64 - self._bits)).view(np.int64)
+
+
+class PrefixIndex:
+    """A trie over rows of 64-bit integers, which are given as columns."""
+
+    def __init__(self, columns: np.ndarray):
+        self._levels, nodes = [], np.int64(0)
+        for column in columns:
+            values, ranks = np.unique(column, return_inverse=True)
+            edges, nodes = np.unique(nodes << 32 | ranks, return_inverse=True)
+            self._levels.append((KeyIndex(values), KeyIndex(edges)))
+
+    def find(self, columns: np.ndarray) -> list[np.ndarray]:
+        """For each length, the rank of each row's prefix among the distinct ones held, or -1."""
+        path = [np.int64(0)]
+        for (values, edges), column in zip(self._levels, columns, strict=True):
+            path.append(edges.find(path[-1] << 32 | values.find(column)).astype(np.int64))
+        return path[1:]

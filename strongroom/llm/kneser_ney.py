@@ -1,9 +1,10 @@
 """An interpolated modified Kneser-Ney language model whose counts stay sharded.
 
 To score a corpus, each word is sent with its context to the shard that holds their counts. The
-shard works out the probabilities and returns one sum for each document. Only the vocabulary, the
-unigrams and the discounts are ever held in one place. See Chen and Goodman, "An empirical study of
-smoothing techniques for language modeling" (1998).
+shard works out the probabilities and returns one sum for each document. Only the discounts and the
+unigrams of the most frequent words are held in one place; any other word goes on to the shard of
+its unigram. See Chen and Goodman, "An empirical study of smoothing techniques for language
+modeling" (1998).
 """
 
 from collections.abc import Iterator
@@ -17,16 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import find, mix, offsets_of, owners, runs, sum_by_key
+from strongroom.llm.arrays import KeyIndex, PrefixIndex, mix, offsets_of, owners, runs, sum_by_key
 from strongroom.llm.frames import Shared, distinct_documents, settle
 from strongroom.llm.ngram_counts import (
-    BEGIN,
-    FIRST_WORD,
-    UNKNOWN,
     NgramLayout,
     count_ngrams,
-    count_rare,
     count_vocabulary,
+    head_counts,
+    shortened,
     unpacked_counts,
 )
 from strongroom.llm.packing import pack, slices_by, unpack
@@ -38,8 +37,8 @@ from strongroom.session import shuffle_partitions
 _UNITS_PER_NAT = 1 << 20
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _LOAD_SAMPLE = 50
-# A blob's kind is the order of its counts, or this, which sorts after them, for words to score.
-_REQUESTS = 99
+# A blob's kind is the order of its counts or, sorting after them, words to score or summed costs.
+_REQUESTS, _COSTS = 99, 100
 _PACKED = "lane long, kind long, records binary"
 _SUMS = "doc_id long, cost long, events long"
 
@@ -59,26 +58,45 @@ def estimate_discounts(rare: np.ndarray) -> np.ndarray:
 class _Order:
     """One shard's n-grams of one order, with their discounted shares and backoff weights."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, bits: int):
-        order = np.argsort(keys, kind="stable")
-        self.keys, counts, self.bits = keys[order], counts[order], bits
-        starts, lengths = runs(self.keys >> bits)
+    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        self.index = PrefixIndex(ngrams)
+        *_, contexts, ranks = self.index.find(ngrams)
+        order = np.argsort(ranks, kind="stable")
+        counts, (starts, lengths) = counts[order], runs(contexts[order])
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self.contexts = self.keys[starts] >> bits
         self.shares = np.append((counts - taken) / np.repeat(totals, lengths), 0)
         self.backoffs = np.append(np.add.reduceat(taken, starts) / totals, 1)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        backoffs = self.backoffs[find(self.contexts, keys >> self.bits)]
-        return self.shares[find(self.keys, keys)] + backoffs * lower
+    def terms(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's own share, and the weight that its context leaves to the order below."""
+        *_, contexts, ranks = self.index.find(ngrams)
+        return self.shares[ranks], self.backoffs[contexts]
+
+
+@dataclass(frozen=True)
+class _Unigrams:
+    """The head's counts by id, and the totals that turn any word's count into a probability."""
+
+    head: np.ndarray
+    spectrum: np.ndarray
+    total: int
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        # The end mark is an outcome even without any text, and so is the word never seen.
+        uniform = 1 / (max(self.spectrum.sum(), 1) + 1)
+        if not self.total:
+            return np.full(len(counts), uniform)
+        discounts = estimate_discounts(self.spectrum[:4])
+        freed = self.spectrum @ discounts[[1, 2, 3, 3, 3]]
+        return (counts - discounts[np.minimum(counts, 3)] + freed * uniform) / self.total
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """Words are runs of letters and digits, or of punctuation, with A-Z lower-cased.
 
-    A text is one sequence between begin and end marks. The words that the vocabulary leaves out
-    share the probability of the unknown word equally, with one more share for those never seen.
+    A text is one sequence between begin and end marks. Every word of the training text has counts
+    of its own, and only a word that never occurs there is unknown.
     """
 
     coding: Shared
@@ -86,32 +104,39 @@ class KneserNeyModel:
     counts: DataFrame
     discounts: dict[int, np.ndarray]
     unigrams: Shared
+    tail_counts: DataFrame
 
     @staticmethod
     def train(
         trusted: DataFrame,
         *,
         order: int = 3,
-        max_words: int = 500_000,
+        head_words: int = 500_000,
         words_per_shard: int = 500_000,
     ) -> "KneserNeyModel":
-        """Count all of ``trusted``. Keys have 63 bits, so a higher order allows fewer words:
-        two million at 3, 32,000 at 4 and 4,000 at 5."""
+        """Count all of ``trusted``. At most ``head_words`` frequent words are broadcast, and the
+        others are joined, which doesn't affect the result."""
         if not 2 <= order <= 5:
             raise ValueError("the order must be from 2 to 5")
         texts = distinct_documents(trusted).select("text")
-        vocabulary = count_vocabulary(texts, min(max_words, (1 << 63 // order) - FIRST_WORD))
+        vocabulary = count_vocabulary(texts, head_words)
         layout = NgramLayout.balanced(order, vocabulary.frequencies, words_per_shard)
         coding = Shared(trusted.sparkSession, (vocabulary, layout))
-        tables, unigram_counts = count_ngrams(texts, coding)
+        tables = count_ngrams(texts, coding)
         counts = stacked(table.selectExpr("*", f"{n}L AS kind") for n, table in tables.items())
 
-        discounts = dict.fromkeys(tables, _FALLBACK_DISCOUNTS)
-        rare = counts.groupBy("kind").agg(*(F.sum(F.col("rare")[i]) for i in range(4)))
-        discounts |= {n: estimate_discounts(np.array(sums)) for n, *sums in rare.collect()}
-        unigrams = _unigram_probabilities(unigram_counts)
-        unigrams = Shared(trusted.sparkSession, unigrams)
-        return KneserNeyModel(coding, layout.shards, counts.drop("rare"), discounts, unigrams)
+        spectra = dict.fromkeys(tables, np.zeros(5, np.int64))
+        summed = counts.groupBy("kind").agg(*(F.sum(F.col("spectrum")[i]) for i in range(5)))
+        spectra |= {n: np.array(sums) for n, *sums in summed.collect()}
+        discounts = {n: estimate_discounts(spectra[n][:4]) for n in range(2, order + 1)}
+        # Each distinct bigram adds one to the count of its last word.
+        head, total = head_counts(tables[1], vocabulary.head_size), int(spectra[2].sum())
+        unigrams = Shared(trusted.sparkSession, _Unigrams(head, spectra[1], total))
+        counts, tail = counts.drop("spectrum"), layout.tail_shards
+        tail_counts = counts.where(f"kind = 1 AND shard BETWEEN {tail[0]} AND {tail[-1]}")
+        return KneserNeyModel(
+            coding, layout.shards, counts.where("kind > 1"), discounts, unigrams, tail_counts
+        )
 
     def perplexities(
         self, docs: DataFrame, *, waves: int = 4, words_per_task: int = 4_000_000
@@ -123,9 +148,10 @@ class KneserNeyModel:
         ``words_per_task`` words is copied to several lanes. Neither affects the result.
         """
         texts, waves = distinct_documents(docs), min(waves, self.shards)
-        all_lanes = self._lanes(texts, words_per_task)
+        all_lanes, tail_lanes = self._lanes(texts, words_per_task)
         buckets = shuffle_partitions(docs.sparkSession)
-        scorer = _Scorer(self.coding, self.discounts, self.unigrams, buckets)
+        scorer = _Scorer(self.coding, self.discounts, self.unigrams, tail_lanes, buckets)
+        tail_counts = self.tail_counts.mapInArrow(partial(_send_counts, tail_lanes), _PACKED)
         copied = self.counts.withColumn(
             "shard", F.expr("explode(sequence(shard, shard + copies - 1))")
         )
@@ -137,59 +163,62 @@ class KneserNeyModel:
             met = requests.union(counts.mapInArrow(partial(_send_counts, lanes), _PACKED))
             met = met.repartitionById(min(int(lanes.sum()), buckets), F.col("lane").cast("int"))
             met = met.sortWithinPartitions("lane", "kind")
-            answers = met.mapInArrow(scorer.answer, "bucket long, records binary")
-            answers = answers.repartition("bucket").sortWithinPartitions("bucket")
-            sums.append(settle(answers.mapInArrow(_add_up, _SUMS)))
+            answers = met.mapInArrow(scorer.answer, _PACKED).union(tail_counts)
+            answers = answers.repartition("lane").sortWithinPartitions("lane", "kind")
+            sums.append(settle(answers.mapInArrow(scorer.add_up, _SUMS)))
 
         n_words = F.expr("sum(events) - 1 AS n_words")
         perplexity = F.expr(f"exp(sum(cost) / sum(events) / {_UNITS_PER_NAT}) AS perplexity")
         return stacked(sums).groupBy("doc_id").agg(n_words, perplexity)
 
     def _lanes(self, texts: DataFrame, words_per_task: int) -> np.ndarray:
-        """How many tasks each shard needs, estimated from a sample of the documents."""
+        """How many tasks each shard needs for its contexts, and how many for its tail unigrams,
+        estimated from a sample of the documents."""
         coding = self.coding
 
         def count_requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary, layout = coding.get()
-            loads = np.zeros(layout.shards, np.int64)
+            loads = np.zeros(2 * layout.shards, np.int64)
             for block in blocks(batches):
                 _, ngrams = vocabulary.ngrams(block["text"], layout.order)
                 np.add.at(loads, layout.shard_of(ngrams), _LOAD_SAMPLE)
+                tail = ngrams[-1:, ngrams[-1] >= vocabulary.head_size]
+                np.add.at(loads, layout.shards + layout.shard_of(tail), _LOAD_SAMPLE)
             yield pa.record_batch({"shard": np.flatnonzero(loads), "load": loads[loads > 0]})
 
         sample = texts.sample(1 / _LOAD_SAMPLE, seed=0)
         loads = sample.mapInArrow(count_requests, "shard long, load long")
         loads = loads.groupBy("shard").agg(F.sum("load").alias("load"))
-        lanes = np.ones(self.shards, np.int64)
+        lanes = np.ones(2 * self.shards, np.int64)
         for shard, load in loads.where(F.col("load") > words_per_task).collect():
             lanes[shard] = -(-load // words_per_task)
-        return lanes
+        return lanes.reshape(2, -1)
+
+
+def _blobs(kind: int, lanes: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    used, blobs = pack(lanes, columns)
+    return pa.record_batch({"lane": used, "kind": np.full_like(used, kind), "records": blobs})
 
 
-def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    taken = estimate_discounts(count_rare(counts))[np.minimum(counts, 3)]
-    uniform = (np.arange(len(counts)) != BEGIN) / (len(counts) - 1)
-    total = counts.sum()
-    return (counts - taken + taken.sum() * uniform) / total if total else uniform
+def _requests(
+    lanes: np.ndarray, shards: np.ndarray, doc_ids: np.ndarray, *columns: np.ndarray
+) -> pa.RecordBatch:
+    """Each record packed for one of its shard's ``lanes``, which the document chooses."""
+    spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
+    chosen = offsets_of(lanes)[shards] + spread % lanes[shards]
+    return _blobs(_REQUESTS, chosen, [doc_ids, *columns])
 
 
 def _send_words(
     coding: Shared, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each word to one of its shard's ``lanes``. A shard of another wave has none."""
-    (vocabulary, layout), first_lanes = coding.get(), offsets_of(lanes)
+    vocabulary, layout = coding.get()
     for block in blocks(batches):
         n_words, ngrams = vocabulary.ngrams(block["text"], layout.order)
         shards, doc_ids = layout.shard_of(ngrams), block["doc_id"].to_numpy()
         due = np.flatnonzero(lanes[shards] > 0)
-        shards, rows = shards[due], owners(n_words + 1)[due]
-        spread = (mix(doc_ids.view(np.uint64)) >> np.uint64(33)).view(np.int64)
-        used, blobs = pack(
-            first_lanes[shards] + spread[rows] % lanes[shards],
-            [doc_ids[rows], *(ids[due] for ids in ngrams)],
-        )
-        kinds = np.full_like(used, _REQUESTS)
-        yield pa.record_batch({"lane": used, "kind": kinds, "records": blobs})
+        yield _requests(lanes, shards[due], doc_ids[owners(n_words + 1)[due]], *ngrams[:, due])
 
 
 def _send_counts(lanes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,49 +233,72 @@ class _Scorer:
     coding: Shared
     discounts: dict[int, np.ndarray]
     unigrams: Shared
+    tail_lanes: np.ndarray
     buckets: int
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A merge join: each lane's counts come first and are held, and its words stream past."""
-        (vocabulary, layout), unigrams = self.coding.get(), self.unigrams.get()
+        """A merge join: each lane's counts come first and are held, and its words stream past.
+
+        Words of the head get their costs here. The others go on with what their context gives.
+        """
+        (_, layout), unigrams = self.coding.get(), self.unigrams.get()
+        head = unigrams.probabilities(unigrams.head)
         held_lane, orders = None, {}
         for (lane, kind), slices in groupby(slices_by(batches, "lane", "kind"), itemgetter(0)):
             rows = map(itemgetter(1), slices)
             if lane != held_lane:
                 held_lane, orders = lane, {}
             if kind != _REQUESTS:
-                orders[kind] = _Order(*unpacked_counts(rows), self.discounts[kind], layout.bits)
+                orders[kind] = _Order(*unpacked_counts(rows, kind), self.discounts[kind])
                 continue
             for block in blocks(rows, "records"):
                 doc_ids, *ngrams = unpack(block["records"], layout.order + 1)
-                keys, inverse = np.unique(layout.keys(ngrams), return_inverse=True)
-                costs = -np.log(_interpolated(keys, layout, orders, unigrams))
-                costs = costs[inverse] + (ngrams[0] == UNKNOWN) * np.log1p(vocabulary.unknown_types)
-                yield self._sums(doc_ids, np.rint(costs * _UNITS_PER_NAT).astype(int))
+                words, terms = ngrams[-1], _interpolated(np.stack(ngrams), orders)
+                if len(own := np.flatnonzero(words < len(head))):
+                    yield self._sums(doc_ids[own], _costs(*terms[:, own], head[words[own]]))
+                if len(own := np.flatnonzero(words >= len(head))):
+                    shards, bits = layout.shard_of(words[None, own]), terms.view(np.int64)[:, own]
+                    yield _requests(self.tail_lanes, shards, doc_ids[own], words[own], *bits)
+
+    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Partial sums for the documents, after a like join of the tail with its unigrams."""
+        unigrams, held_lane = self.unigrams.get(), None
+        for (lane, kind), slices in groupby(slices_by(batches, "lane", "kind"), itemgetter(0)):
+            rows = map(itemgetter(1), slices)
+            if lane != held_lane:
+                (known,), counts = unpacked_counts(rows if kind == 1 else [], 1)
+                held_lane, index = lane, KeyIndex(known)
+                tail = unigrams.probabilities(np.append(counts, 0))
+            if kind == 1:
+                continue
+            for block in blocks(rows, "records", limit=2 << 20):
+                if kind == _COSTS:
+                    doc_ids, costs, events = unpack(block["records"], 3)
+                else:
+                    doc_ids, words, *bits = unpack(block["records"], 4)
+                    costs = _costs(*np.stack(bits).view(np.float64), tail[index.find(words)])
+                    events = np.ones_like(costs)
+                doc_ids, sums = sum_by_key(doc_ids, np.column_stack([costs, events]))
+                yield pa.record_batch([doc_ids, *sums.T], ["doc_id", "cost", "events"])
 
     def _sums(self, doc_ids: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        """Costs by document, in negative lanes, which keeps them apart from the tail's."""
         starts, events = runs(doc_ids)
         doc_ids = doc_ids[starts]
         buckets = (mix(doc_ids.view(np.uint64)) % np.uint64(self.buckets)).view(np.int64)
-        packed = pack(buckets, [doc_ids, np.add.reduceat(costs, starts), events])
-        return pa.record_batch(list(packed), ["bucket", "records"])
-
-
-def _interpolated(
-    keys: np.ndarray, layout: NgramLayout, orders: dict[int, _Order], unigrams: np.ndarray
-) -> np.ndarray:
-    """The probability of each n-gram's last word, built up from the unigram's."""
-    by_order = {layout.order: keys}
-    for order in range(layout.order - 1, 0, -1):
-        by_order[order] = layout.shortened(by_order[order + 1])
-    probabilities = unigrams[by_order[1]]
-    for order in sorted(orders):
-        probabilities = orders[order].interpolate(by_order[order], probabilities)
-    return probabilities
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "records", limit=2 << 20):
-        doc_ids, *figures = unpack(block["records"], 3)
-        doc_ids, sums = sum_by_key(doc_ids, np.column_stack(figures))
-        yield pa.record_batch([doc_ids, *sums.T], ["doc_id", "cost", "events"])
+        return _blobs(_COSTS, -1 - buckets, [doc_ids, np.add.reduceat(costs, starts), events])
+
+
+def _interpolated(ngrams: np.ndarray, orders: dict[int, _Order]) -> np.ndarray:
+    """For each n-gram's last word, what the orders from 2 give it, and its unigram's weight."""
+    shares, weights = np.zeros(ngrams.shape[1]), np.ones(ngrams.shape[1])
+    for order in range(len(ngrams), 1, -1):
+        if order in orders:
+            own, backoffs = orders[order].terms(ngrams)
+            shares, weights = shares + weights * own, weights * backoffs
+        ngrams = shortened(ngrams)
+    return np.stack([shares, weights])
+
+
+def _costs(shares: np.ndarray, weights: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(shares + weights * unigrams) * _UNITS_PER_NAT).astype(np.int64)

@@ -1,9 +1,12 @@
-"""Counting n-grams into shards, such that one shard has all that a word's probability needs.
+"""Counting n-grams into shards, such that one shard has all that is known about a context.
 
 Every n-gram and context that bears on a word ends in the same last word of context, so that word
 chooses the shard. A word too frequent for one shard is split over several by the word before it,
-and its bigrams, which are bounded by the vocabulary, are copied to each. Unigrams go to all tasks.
+and its bigrams are copied to each. A unigram lies in the first shard of its own word.
 See Brants and others, "Large language models in machine translation" (EMNLP 2007).
+
+N-grams are columns of word ids: those of the context, nearest first, and then the word's. Sorting
+thus keeps all continuations of a context together.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,94 +20,88 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import KeyIndex, offsets_of, ranges, sum_by_key
+from strongroom.llm.arrays import KeyIndex, changes, offsets_of, ranges, runs, sum_by_row
 from strongroom.llm.frames import Shared, settle
 from strongroom.llm.packing import pack, slices_by, unpack
 from strongroom.llm.texts import WORDS_AND_PUNCTUATION, Words, blocks
 
-BEGIN, END, UNKNOWN, FIRST_WORD = range(4)
+BEGIN, END, TAIL, FIRST_WORD = range(4)
 _HELD_KEYS = 750_000
 _PARTIAL = "shard long, copies long, records binary"
 
 
 class Vocabulary:
-    """Ids for the most frequent words, most frequent first. All others share the unknown id."""
+    """An id for every word. The most frequent ones, the head, have small ids, which pack well.
+
+    Any other word belongs to the tail, and its id is 63 bits of its hash, so it needs no entry.
+    """
 
-    def __init__(self, hashes: np.ndarray, frequencies: np.ndarray, unknown_types: int):
-        """``frequencies`` is by id, and ``unknown_types`` counts the words that were left out."""
+    def __init__(self, hashes: np.ndarray, frequencies: np.ndarray):
+        """``frequencies`` is by id for the head, and has the sum of all others at ``TAIL``."""
         self._index = KeyIndex(hashes)
-        self.frequencies, self.unknown_types = frequencies, unknown_types
-        self.size = len(frequencies)
+        self.frequencies, self.head_size = frequencies, len(frequencies)
 
-    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each text's number of words; and for each word and end, the ids 0, 1, ... places back."""
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of words, and the n-gram of each word and end."""
         words = Words.of(texts, WORDS_AND_PUNCTUATION)
-        found = self._index.find(words.hashes())
+        hashes = words.hashes()
+        found = self._index.find(hashes)
+        tail_ids = np.maximum((hashes >> np.uint64(1)).view(np.int64), self.head_size)
         bounds = offsets_of(words.counts + order)
         ids = np.full(bounds[-1], BEGIN)
         places = ranges(bounds[:-1] + order - 1, words.counts)
-        ids[places] = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
+        ids[places] = np.where(found < 0, tail_ids, found + FIRST_WORD)
         ids[bounds[1:] - 1] = END
         predicted = np.flatnonzero(ids != BEGIN)
-        return words.counts, [ids[predicted - back] for back in range(order)]
+        return words.counts, np.stack([ids[predicted - back] for back in (*range(1, order), 0)])
 
 
 @dataclass(frozen=True)
 class NgramLayout:
-    """How n-grams become 63-bit keys, and which shard holds each.
-
-    A key has the context's ids, nearest first, and then the word's. Sorted keys thus keep all
-    continuations of a context together.
-    """
+    """Which shard holds each n-gram. The words of the tail are dealt over ``tail_shards``."""
 
     order: int
     shards: int
     first_shard: np.ndarray
     splits: np.ndarray
+    tail_shards: range
 
     @staticmethod
     def balanced(order: int, frequencies: np.ndarray, words_per_shard: int) -> "NgramLayout":
         """Lay the words' frequencies end to end, and cut that line into equal shards."""
         line = offsets_of(frequencies)
-        first = line[:-1] // words_per_shard
-        last = np.maximum(line[1:] - 1, line[:-1]) // words_per_shard
+        first = (line[:-1] // words_per_shard).astype(np.int32)
+        last = (np.maximum(line[1:] - 1, line[:-1]) // words_per_shard).astype(np.int32)
         splits = last - first + 1 if order > 2 else np.ones_like(first)
-        shards = int(last[-1]) + 1
-        return NgramLayout(order, shards, first.astype(np.int32), splits.astype(np.int32))
-
-    @property
-    def bits(self) -> int:
-        return 63 // self.order
-
-    def keys(self, ngrams: list[np.ndarray]) -> np.ndarray:
-        keys = np.zeros(len(ngrams[0]), np.int64)
-        for ids in [*ngrams[1:], ngrams[0]]:
-            keys = keys << self.bits | ids
-        return keys
-
-    def shortened(self, keys: np.ndarray) -> np.ndarray:
-        """The keys without the farthest word of their context."""
-        return keys >> 2 * self.bits << self.bits | keys & (1 << self.bits) - 1
-
-    def shard_of(self, ngrams: list[np.ndarray]) -> np.ndarray:
-        nearest = ngrams[1]
-        if len(ngrams) == 2:
-            return self.first_shard[nearest].astype(np.int64)
-        return self.first_shard[nearest] + ngrams[2] % self.splits[nearest]
-
-    def packed(self, order: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        splits[TAIL] = 1
+        tail_shards = range(first[TAIL], last[TAIL] + 1)
+        return NgramLayout(order, int(last[-1]) + 1, first, splits, tail_shards)
+
+    def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
+        entries = self._entries(ngrams[0])
+        shards, tail = self.first_shard[entries].astype(np.int64), np.flatnonzero(entries == TAIL)
+        shards[tail] += ngrams[0][tail] % len(self.tail_shards)
+        return shards + ngrams[1] % self.splits[entries] if len(ngrams) > 2 else shards
+
+    def packed(self, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """Sorted counts as one blob for each shard and number of shards that need them."""
-        mask = (1 << self.bits) - 1
-        ngrams = [keys >> self.bits * field & mask for field in (0, *range(order - 1, 0, -1))]
-        copies = self.splits[ngrams[1]].astype(np.int64) if order == 2 else 1
-        routes, blobs = pack(self.shard_of(ngrams) + self.shards * (copies - 1), [keys, counts])
+        copies = self.splits[self._entries(ngrams[0])].astype(np.int64) if len(ngrams) == 2 else 1
+        routes, blobs = pack(self.shard_of(ngrams) + self.shards * (copies - 1), [*ngrams, counts])
         return pa.record_batch(
             {"shard": routes % self.shards, "copies": routes // self.shards + 1, "records": blobs}
         )
 
+    def _entries(self, ids: np.ndarray) -> np.ndarray:
+        return np.where(ids < len(self.splits), ids, TAIL)
+
+
+def shortened(ngrams: np.ndarray) -> np.ndarray:
+    """The n-grams without the farthest word of their context."""
+    return np.delete(ngrams, -2, axis=0)
 
-def count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
-    """Keep the words above the least frequency that leaves at most ``max_words``."""
+
+def count_vocabulary(texts: DataFrame, head_words: int) -> Vocabulary:
+    """The head has the words above the least frequency that leaves at most ``head_words``."""
     partials = texts.mapInArrow(_count_words, "word long, frequency long")
     words = settle(partials.groupBy("word").agg(F.sum("frequency").alias("frequency")))
     n_texts = words.where("word IS NULL").agg(F.sum("frequency")).first()[0] or 0
@@ -113,61 +110,70 @@ def count_vocabulary(texts: DataFrame, max_words: int) -> Vocabulary:
     # Frequencies that add up to n take fewer than sqrt(2n) distinct values.
     spectrum = words.groupBy("frequency").count().toArrow().sort_by([("frequency", "descending")])
     frequency, types = spectrum["frequency"].to_numpy(), spectrum["count"].to_numpy()
-    is_left_out = np.cumsum(types) > max_words
-    kept = words.where(F.col("frequency") > int(frequency[is_left_out].max(initial=0)))
-    kept = kept.toArrow().sort_by([("frequency", "descending"), ("word", "ascending")])
-    specials = [n_texts, n_texts, (frequency * types)[is_left_out].sum()]
-    frequencies = np.concatenate([specials, kept["frequency"].to_numpy()])
-    return Vocabulary(kept["word"].to_numpy(), frequencies, int(types[is_left_out].sum()))
+    is_tail = np.cumsum(types) > head_words
+    head = words.where(F.col("frequency") > int(frequency[is_tail].max(initial=0)))
+    head = head.toArrow().sort_by([("frequency", "descending"), ("word", "ascending")])
+    specials = [n_texts, n_texts, (frequency * types)[is_tail].sum()]
+    frequencies = np.concatenate([specials, head["frequency"].to_numpy()])
+    return Vocabulary(head["word"].to_numpy(), frequencies)
 
 
-def count_ngrams(texts: DataFrame, coding: Shared) -> tuple[dict[int, DataFrame], np.ndarray]:
-    """Kneser-Ney counts: a sharded table for each order from 2, and the unigrams by id.
+def count_ngrams(texts: DataFrame, coding: Shared) -> dict[int, DataFrame]:
+    """Kneser-Ney counts: a sharded table for each order from 1.
 
     ``coding`` holds the ``Vocabulary`` and the ``NgramLayout``.
     The highest order counts occurrences. Lower ones count the different words that precede.
-    A table row has packed ``records`` of keys and counts, and how many of those are 1, 2, 3 and 4.
+    A table row has packed ``records`` of n-grams and counts, and their ``spectrum``: how many of
+    the counts are 1, 2, 3, 4 and more.
     """
 
     def count_highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, layout = coding.get()
         ngrams = (vocabulary.ngrams(block["text"], layout.order)[1] for block in blocks(batches))
-        for keys, counts in _counted(map(layout.keys, ngrams)):
-            yield layout.packed(layout.order, keys, counts)
+        return _counted(ngrams, layout)
 
     def count_lower(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-        vocabulary, layout = coding.get()
-        longer = (unpack(block["records"], 2)[0] for block in blocks(batches, "records"))
-        for keys, counts in _counted(map(layout.shortened, longer)):
-            if order > 1:
-                yield layout.packed(order, keys, counts)
-            else:
-                shards, blobs = pack(keys * layout.shards // vocabulary.size, [keys, counts])
-                copies = np.ones_like(shards)
-                yield pa.record_batch({"shard": shards, "copies": copies, "records": blobs})
-
-    vocabulary, layout = coding.get()
-    tables = {layout.order: _merged(texts.mapInArrow(count_highest, _PARTIAL))}
-    for order in range(layout.order - 1, 0, -1):
+        _, layout = coding.get()
+        longer = (ngrams for ngrams, _ in _table_rows(batches, order + 1))
+        return _counted(map(shortened, longer), layout)
+
+    highest = coding.get()[1].order
+    tables = {highest: _merged(texts.mapInArrow(count_highest, _PARTIAL), highest)}
+    for order in range(highest - 1, 0, -1):
         partials = tables[order + 1].mapInArrow(partial(count_lower, order=order), _PARTIAL)
-        tables[order] = _merged(partials)
+        tables[order] = _merged(partials, order)
+    return tables
+
+
+def head_counts(unigrams: DataFrame, head_size: int) -> np.ndarray:
+    """The counts that a table of unigrams has for the head, by id."""
 
-    words, counts = unpack(tables.pop(1).select("records").toArrow()["records"].combine_chunks(), 2)
-    unigrams = np.zeros(vocabulary.size, np.int64)
-    unigrams[words] = counts
-    return tables, unigrams
+    def of_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "records"):
+            ids, counts = unpack(block["records"], 2)
+            yield pa.record_batch({"id": ids[ids < head_size], "count": counts[ids < head_size]})
 
+    head = unigrams.mapInArrow(of_head, "id long, count long").toArrow()
+    by_id = np.zeros(head_size, np.int64)
+    by_id[head["id"].to_numpy()] = head["count"].to_numpy()
+    return by_id
 
-def _counted(parts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct keys and their counts, for as many parts at a time as a task can hold."""
+
+def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Words or n-grams end to end, from as many parts at a time as a task can hold."""
     held = []
     for part in parts:
         held.append(part)
-        if sum(map(len, held)) >= _HELD_KEYS:
-            yield np.unique(np.concatenate(held), return_counts=True)
-            held = []
+        if sum(own.size for own in held) >= _HELD_KEYS:
+            whole, held = np.hstack(held), []
+            yield whole
     if held:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield np.hstack(held)
+
+
+def _counted(parts: Iterable[np.ndarray], layout: NgramLayout) -> Iterator[pa.RecordBatch]:
+    for ngrams in _gathered(parts):
+        yield layout.packed(*sum_by_row(ngrams, np.ones_like(ngrams[0])))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,39 +184,62 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes.append(len(block))
         return Words.of(block["text"], WORDS_AND_PUNCTUATION).hashes()
 
-    for words, counts in _counted(map(hashes_of, blocks(batches))):
+    for hashes in _gathered(map(hashes_of, blocks(batches))):
+        words, counts = np.unique(hashes, return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "frequency": counts})
     yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "frequency": [sum(sizes)]})
 
 
-def _merged(partials: DataFrame) -> DataFrame:
+def _merged(partials: DataFrame, order: int) -> DataFrame:
     by_shard = partials.repartition("shard").sortWithinPartitions("shard", "copies")
-    return settle(by_shard.mapInArrow(_merge_shards, f"{_PARTIAL}, rare array<long>"))
+    merge = partial(_merge_shards, order=order)
+    return settle(by_shard.mapInArrow(merge, f"{_PARTIAL}, spectrum array<long>"))
 
 
-def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     row_keys = _HELD_KEYS // 8
     for (shard, copies), slices in groupby(slices_by(batches, "shard", "copies"), itemgetter(0)):
         # A hot context's n-grams come from every task, so they are added up as they arrive.
-        keys = counts = np.empty(0, np.int64)
+        ngrams, counts = np.empty((order, 0), np.int64), np.empty(0, np.int64)
         for block in blocks(map(itemgetter(1), slices), "records", limit=2 << 20):
-            keys, counts = sum_by_key(*np.hstack([(keys, counts), unpack(block["records"], 2)]))
-        for low in range(0, len(keys), row_keys):
+            more, added = _counts_in(block, order)
+            ngrams, counts = sum_by_row(np.hstack([ngrams, more]), np.append(counts, added))
+        for low in range(0, len(counts), row_keys):
             own = slice(low, low + row_keys)
-            _, blob = pack(np.zeros_like(keys[own]), [keys[own], counts[own]])
-            rare = [count_rare(counts[own])]
+            _, blob = pack(np.zeros_like(counts[own]), [*_steps(ngrams[:, own]), counts[own]])
+            spectrum = [np.bincount(np.minimum(counts[own], 5), minlength=6)[1:]]
             yield pa.record_batch(
-                {"shard": [shard], "copies": [copies], "records": blob, "rare": rare}
+                {"shard": [shard], "copies": [copies], "records": blob, "spectrum": spectrum}
             )
 
 
-def unpacked_counts(rows: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and counts in all these rows."""
-    parts = [np.stack(unpack(block["records"], 2)) for block in blocks(rows, "records")]
-    keys, counts = np.hstack([np.empty((2, 0), np.int64), *parts])
-    return keys, counts
+def _counts_in(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    *ngrams, counts = unpack(block["records"], order + 1)
+    return np.stack(ngrams), counts.copy()
+
+
+def _steps(ngrams: np.ndarray) -> np.ndarray:
+    """Sorted n-grams in less room: after an unchanged prefix, an id is stored as a difference."""
+    steps = ngrams.copy()
+    for n in range(1, len(ngrams)):
+        steps[n, 1:] -= ngrams[n, :-1] * ~changes(*ngrams[:n])[1:]
+    return steps
+
+
+def _table_rows(
+    rows: Iterable[pa.RecordBatch], order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The n-grams and counts of one table row at a time, with ``_steps`` undone."""
+    for row in blocks(rows, "records", limit=0):
+        ngrams, counts = _counts_in(row, order)
+        for n in range(1, order):
+            (starts, lengths), totals = runs(*ngrams[:n]), offsets_of(ngrams[n])
+            ngrams[n] = totals[1:] - np.repeat(totals[starts], lengths)
+        yield ngrams, counts
 
 
-def count_rare(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+def unpacked_counts(rows: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and counts in all these table rows."""
+    empty = np.empty((order, 0), np.int64), np.empty(0, np.int64)
+    ngrams, counts = map(np.hstack, zip(empty, *_table_rows(rows, order), strict=True))
+    return ngrams, counts

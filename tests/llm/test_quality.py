@@ -19,23 +19,38 @@ def test_the_textbook_model_is_a_distribution_in_every_context(rng):
         assert total == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "max_words", "waves"), [(3, 150, 2), (2, 10_000, 1), (5, 40, 1)])
-def test_split_shards_and_lanes_give_the_textbook_perplexities(spark, rng, order, max_words, waves):
+@pytest.mark.parametrize(
+    ("order", "head", "waves"), [(3, 150, 2), (2, 10_000, 1), (5, 40, 1), (2, 0, 1)]
+)
+def test_split_shards_and_lanes_give_the_textbook_perplexities(spark, rng, order, head, waves):
     trusted = ODD_TEXTS | {n: prose(rng, 90) + ". The END!" for n in range(60)}
     texts = ODD_TEXTS | {n: prose(rng, 40, vocabulary=500) for n in range(30)}
     texts |= {30: trusted[0], 31: "w1 " * 700}
     model = KneserNeyModel.train(
-        documents(spark, trusted), order=order, max_words=max_words, words_per_shard=250
+        documents(spark, trusted), order=order, head_words=head, words_per_shard=250
     )
     assert model.shards > 20
     found = tuples(model.perplexities(untidy(spark, texts), waves=waves, words_per_task=40))
-    textbook = brute_force.KneserNey(list(trusted.values()), order, max_words)
+    textbook = brute_force.KneserNey(list(trusted.values()), order)
     assert found == [
         (doc_id, len(textbook.words(text)), pytest.approx(textbook.perplexity(text), rel=1e-5))
         for doc_id, text in sorted(texts.items())
     ]
 
 
+@pytest.mark.parametrize(("order", "n_words"), [(3, 501_000), (5, 5_000)])
+def test_every_word_of_a_large_vocabulary_keeps_its_own_counts(spark, order, n_words):
+    starts = range(0, n_words, 1_000)
+    trusted = {start: " ".join(f"w{n}" for n in range(start, start + 1_000)) for start in starts}
+    texts = {0: "w7 w8 w9", 1: "w9 w8 w7", 2: "x7 x8 x9"}
+    model = KneserNeyModel.train(documents(spark, trusted), order=order)
+    found = [row[-1] for row in tuples(model.perplexities(documents(spark, texts)))]
+    in_order, reordered, unseen = found
+    assert in_order < min(reordered, unseen)
+    textbook = brute_force.KneserNey(list(trusted.values()), order)
+    assert found == pytest.approx(list(map(textbook.perplexity, texts.values())), rel=1e-5)
+
+
 def test_each_language_is_cut_at_its_own_quantile_of_held_out_text(spark, rng, as_if_huge):
     texts = {n: prose(rng, 60, vocabulary=20 if n % 2 else 400) for n in range(400)}
     # The junk is made up for the test.
