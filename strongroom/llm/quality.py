@@ -28,8 +28,9 @@ def judge_quality(
     """Return ``doc_id, lang, n_words, perplexity, threshold, accepted`` for every document.
 
     ``docs`` also has ``lang``, and ``trusted_ids`` has the ``doc_id`` of those known to be good.
-    They are held out by their text, so copies fall on one side and count once. A null language,
-    or one with fewer than ``min_held_out`` such documents, gets the threshold of all together.
+    They are held out by their text, so copies fall on one side and count once. A language with
+    fewer than ``min_held_out`` such documents gets the greater of its own quantile and that of all
+    together. A null language, or one with no such document, gets the latter.
     A document is accepted if it has words and its perplexity is at most the threshold. If nothing
     is held out, the threshold is null and every document with words is accepted.
 
@@ -55,8 +56,12 @@ def judge_quality(
     )
 
     pooled = quantiles.where("pool = 1").first()
-    by_language = quantiles.where(f"pool = 0 AND size >= {min_held_out}").select("lang", "top_step")
-    limit = F.coalesce("top_step", F.lit(pooled["top_step"] if pooled else None).cast("long"))
+    pooled_step = F.lit(pooled["top_step"] if pooled else None).cast("long")
+    # A high quantile of a few documents tends to be too low, so the pooled one is its floor.
+    floor = F.when(F.col("size") < min_held_out, pooled_step)
+    own_step = F.greatest("top_step", floor).alias("top_step")
+    by_language = quantiles.where("pool = 0").select("lang", own_step)
+    limit = F.coalesce("top_step", pooled_step)
     return lookup_join(scored, by_language, ["lang"], "doc_id", "left").select(
         "doc_id",
         "lang",

@@ -87,6 +87,27 @@ def test_each_language_is_cut_at_its_own_quantile_of_held_out_text(spark, rng, a
     assert verdicts.perplexity[505] == verdicts.perplexity[0]
 
 
+def test_a_rare_language_gets_the_greater_of_its_own_and_the_pooled_quantile(spark, rng):
+    vocabularies = [60] * 600 + [5_000] * 40 + [4] * 40
+    texts = {n: prose(rng, 60, vocabulary=size) for n, size in enumerate(vocabularies)}
+    language = F.expr(
+        "CASE WHEN doc_id < 600 THEN 'common' WHEN doc_id < 640 THEN 'rich' ELSE 'plain' END"
+    )
+    docs = documents(spark, texts).withColumn("lang", language)
+    verdicts = judge_quality(docs, docs.select("doc_id"), quantile=0.8).toPandas()
+    verdicts = verdicts.set_index("doc_id")
+
+    held_ids = tuples(docs.where("pmod(xxhash64(text), 5) = 0"), "doc_id")
+    held_out = verdicts.loc[[doc_id for (doc_id,) in held_ids]]
+    plain, pooled, rich = (
+        sorted(group.perplexity)[math.ceil(0.8 * len(group)) - 1]
+        for group in (held_out.query("lang == 'plain'"), held_out, held_out.query("lang == 'rich'"))
+    )
+    assert plain < pooled < rich
+    assert rich <= verdicts.threshold[600] < rich * 1.001
+    assert pooled <= verdicts.threshold[640] < pooled * 1.001
+
+
 def test_without_trusted_text_only_wordless_documents_go(spark):
     docs = documents(spark, {1: "any words", 2: ""}).withColumn("lang", F.lit("en"))
     nobody = spark.range(0).toDF("doc_id")
