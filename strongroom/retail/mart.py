@@ -21,7 +21,15 @@ from strongroom.model import CONTROL_LAYER, SHARD_FIELD
 from strongroom.operators.intervals import at_snapshots
 from strongroom.operators.keys import HUB_KEY, has_null, hub_references, with_shard
 from strongroom.operators.satellite import current_members
-from strongroom.retail.model import CALENDAR, MART_LAYER, MONEY, REPORT_PERIOD, RETAIL, csv_fields
+from strongroom.retail.model import (
+    CALENDAR,
+    LOCATION,
+    MART_LAYER,
+    MONEY,
+    REPORT_PERIOD,
+    RETAIL,
+    csv_fields,
+)
 from strongroom.session import run_together
 from strongroom.sources.layout import arranged
 from strongroom.sources.records import partition_values, to_records
@@ -122,7 +130,7 @@ def rebuild_mart(vault: VaultTables, target: Warehouse, strict: bool = False) ->
     If ``strict``, a row in either report raises ``MartBlockedError`` and the old mart stays.
     """
     with target.transaction() as tx:
-        _publish(tx, vault, None, strict)
+        _publish(tx, vault, None, [], strict)
         tx.marks.pop(MART_BUILT, None)
     renew_views(target)
     return read_mart(target)
@@ -135,20 +143,23 @@ def refresh_mart(vault: Vault, strict: bool = False) -> Months | None:
     are committed with the load, so none is missed if a run stopped before refreshing.
     Only their shards are read and only their files replaced. Returns None if the whole mart had to
     be built: the first time, or after a change that wasn't a logged load.
+
+    One late location may have links in every month. So a month that gained nothing but locations
+    has only the postal codes concerned summed anew.
     """
     with vault.warehouse.transaction() as tx:
         tables = VaultTables(vault.model, tx.read, tx.before.has_files)
         is_rewritten = tx.marks.get(MART_BUILT, -1) < tx.marks.get(REWRITTEN, 0)
         if is_rewritten or not tables.has(AWAITED_KEYS):
-            months = None
+            months, relocated = None, []
             keys = hub_references(with_shard(tables.link, vault.model), vault.model, "shard")
         else:
-            months, keys = _stale_months(tx, tables), tx.read(AWAITED_KEYS)
+            (months, relocated), keys = _stale_months(tx, tables), tx.read(AWAITED_KEYS)
             if months:
-                tables = replace(tables, read=partial(tx.read, partitions=_shards(tx, months)))
+                tables = _of_months(tx, tables, months)
         if months != []:
             awaited = keys.distinct().join(hub_hashes(tables), HUB_KEY, "left_anti")
-            publish = partial(_publish, tx, tables, months, strict)
+            publish = partial(_publish, tx, tables, months, relocated, strict)
             run_together(tx.spark, [publish, partial(tx.replace, AWAITED_KEYS, awaited)])
             tx.marks[MART_BUILT] = tx.version
     renew_views(vault.warehouse)
@@ -195,13 +206,37 @@ def _full_discount_members(vault: VaultTables) -> DataFrame:
     return vault.resolve(vault.with_hub_hashes(members), CALENDAR)
 
 
-def _stale_months(tx: Transaction, vault: VaultTables) -> Months:
+def _relocated_rows(tx: Transaction, vault: VaultTables, months: Months) -> DataFrame:
+    """The mart in months whose only change is that links have gained their location row.
+
+    Such links leave the null postal code for their own. All other codes keep their rows.
+    """
+    vault, place = _of_months(tx, vault, months), LOCATION.hash_key
+    awaited = tx.read(AWAITED_KEYS).where(F.col("hub_name") == LOCATION.name)
+    awaited = awaited.selectExpr(f"hub_hash AS {place}")
+    codes = vault.hub(LOCATION).join(awaited, place, "left_semi")
+    codes = materialize(codes.selectExpr("explode(array(postal_code, NULL)) AS code").distinct())
+    is_changed = F.expr("postal_code <=> code")
+
+    places = vault.hub(LOCATION).join(codes, is_changed, "left_semi").select(place).union(awaited)
+    links = vault.link.join(materialize(places.distinct()), place, "left_semi")
+    summed = _current_rows(vault.of_links(links)).where(in_months(months))
+    kept = tx.read(PROFIT_MART, months).join(codes, is_changed, "left_anti")
+    return kept.unionByName(summed.join(codes, is_changed, "left_semi"))
+
+
+def _stale_months(tx: Transaction, vault: VaultTables) -> tuple[Months, Months]:
+    """All stale months, and those among them that have gained nothing but location rows."""
     arrived = tx.read(AWAITED_KEYS).join(hub_hashes(vault), HUB_KEY)
     # Links that gain their calendar row also leave the null month.
     gained = f"explode(array(shard, if(hub_name = '{CALENDAR.name}', NULL, shard))) AS shard"
-    shards = partition_values(arrived.selectExpr(gained), "shard")
+    gains = to_records(arrived.selectExpr("hub_name", gained).distinct())
+    shards = [gain["shard"] for gain in gains if gain["hub_name"] != LOCATION.name]
     shards += shards_delivered_since(tx.marks, vault.model, tx.marks[MART_BUILT])
-    return sorted(set(map(_months_by_shard(tx).get, shards)), key=lambda month: month or date.max)
+    month_of = _months_by_shard(tx).get
+    changed = set(map(month_of, shards))
+    stale = changed | {month_of(gain["shard"]) for gain in gains}
+    return sorted(stale, key=lambda month: month or date.max), list(stale - changed)
 
 
 def _months_by_shard(tx: Transaction) -> dict[str, date]:
@@ -216,8 +251,17 @@ def _shards(tx: Transaction, months: Months) -> list[str | None]:
     return [*(shard for shard in stored if month_of.get(shard) in months), None]
 
 
-def _publish(tx: Transaction, vault: VaultTables, months: Months | None, strict: bool) -> None:
-    """Replace some months, or all, in the mart and its two reports."""
+def _of_months(tx: Transaction, vault: VaultTables, months: Months) -> VaultTables:
+    return replace(vault, read=partial(tx.read, partitions=_shards(tx, months)))
+
+
+def _publish(
+    tx: Transaction, vault: VaultTables, months: Months | None, relocated: Months, strict: bool
+) -> None:
+    """Replace some months, or all, in the mart and its two reports.
+
+    The ``relocated`` ones among them have gained nothing but location rows.
+    """
     is_due = F.lit(True) if months is None else in_months(months)
 
     def report(table: Table, found: DataFrame) -> None:
@@ -227,7 +271,13 @@ def _publish(tx: Transaction, vault: VaultTables, months: Months | None, strict:
             raise MartBlockedError(f"{table.name} would list {example}")
 
     def write_figures() -> None:
-        rows = arranged(_current_rows(vault).where(is_due), "report_period", partitions=months)
+        if relocated:
+            whole = [month for month in months if month not in relocated]
+            rows = _current_rows(_of_months(tx, vault, whole)).where(in_months(whole))
+            rows = arranged(rows, "report_period", partitions=whole)
+            rows = rows.unionByName(_relocated_rows(tx, vault, relocated))
+        else:
+            rows = arranged(_current_rows(vault).where(is_due), "report_period", partitions=months)
         written = tx.replace(PROFIT_MART, rows, months)
         report(MART_OVERFLOWS, written.where(F.col(OVERFLOWS.name).isNotNull()))
 

@@ -28,6 +28,8 @@ logger = logging.getLogger(__name__)
 COMMITS = "_commits"
 # Spark's folder name for a null partition value. An unpartitioned table lies wholly in it.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Packs amounts and recurring hashes tighter than Spark's default, Snappy.
+CODEC = "zstd"
 
 # Values of a table's partition column, or None for the whole table.
 type Partitions = Iterable[object] | None
@@ -193,7 +195,7 @@ class Warehouse:
         # The letter keeps Spark from taking an id like 1e999 for a number.
         folder = f"write=w{uuid4().hex}"
         path = f"{self.root}/{table.layer}/{table.name}/{folder}"
-        rows.write.parquet(path, partitionBy=table.partition_by)
+        rows.write.parquet(path, partitionBy=table.partition_by, compression=CODEC)
         if table.partition_by is None:
             return {folder: NULL_PARTITION}
         names = self.files.names(path)
