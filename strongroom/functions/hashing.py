@@ -25,12 +25,20 @@ class HashScheme:
 
     def key_hex(self, columns: Sequence[str]) -> Column:
         """The hex hash of a business key, null if any part is. Dates read ``yyyy-MM-dd``."""
+        return F.expr(self.key_sql(columns))
+
+    def key_sql(self, columns: Sequence[str]) -> str:
+        """``key_hex`` as SQL."""
         parts = [_escaped(_text(name)) if self.escapes else _text(name) for name in columns]
-        return F.expr(self.digest.format(_joined(parts)))
+        return self.joined_sql(parts)
+
+    def joined_sql(self, parts: Sequence[str]) -> str:
+        """SQL for the hex hash of these SQL expressions, with the separator between them."""
+        return self.digest.format(_joined(parts))
 
     def link_hex(self, hub_hex_columns: Sequence[str]) -> Column:
         """The hex hash of a link, from columns with its hubs' lower-case hex hashes."""
-        return F.expr(self.digest.format(_joined([f"`{name}`" for name in hub_hex_columns])))
+        return F.expr(self.joined_sql([f"`{name}`" for name in hub_hex_columns]))
 
     def listed_key_hex(self, values: str) -> Column:
         """``key_hex`` of a key given as an array of texts; null if it is empty or has a null."""

@@ -69,15 +69,35 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: str, *order: str) ->
 
 
 def key_combinations(rows: DataFrame, model: VaultModel) -> DataFrame:
-    """The distinct values of all key columns in stamped rows, with each source's earliest load."""
-    return rows.groupBy(*model.key_columns, "s_load_source").agg(_earliest_load())
+    """The distinct combinations of whole keys in stamped rows, with each source's earliest load.
+
+    To keep them short, a key of several columns is given by its hash, and any other by its value.
+    """
+    keys = [
+        _hub_hash(model, hub).alias(hub.hash_key) if hub in model.composite_hubs else hub.columns[0]
+        for hub in model.hubs
+    ]
+    whole = rows.where(~has_null(model.key_columns))
+    return whole.groupBy(*keys, "s_load_source").agg(_earliest_load())
+
+
+def hashed_combinations(combinations: DataFrame, model: VaultModel) -> DataFrame:
+    """``key_combinations`` with the link hash and all hub hashes."""
+    linked = combinations.withColumn(model.link_hash, _combination_hash(model))
+    return _with_remaining_hub_hashes(linked, model)
 
 
 def new_link_rows(combinations: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
-    """A row for each hash of ``key_combinations`` that the link lacks, from its earliest load."""
-    offered = keyed_rows(combinations, model)
-    offered = offered.select(model.link_hash, *model.hub_hashes, *LOAD_COLUMNS)
-    return absent_rows(offered, stored, model.link_hash, "s_load_dts")
+    """A row for each hash of ``key_combinations`` that the link lacks, from its earliest load.
+
+    Hashes don't compress, so the rows are dealt out by their link hash without carrying it, and
+    are given their hashes where they arrive.
+    """
+    link_hash = _combination_hash(model)
+    offered = combinations.repartition(link_hash).withColumn(model.link_hash, link_hash)
+    absent = absent_rows(offered, stored, model.link_hash, "s_load_dts")
+    hashed = _with_remaining_hub_hashes(absent, model)
+    return hashed.select(model.link_hash, *model.hub_hashes, *LOAD_COLUMNS)
 
 
 def offered_keys(rows: DataFrame, model: VaultModel, hubs: Sequence[Hub]) -> DataFrame:
@@ -119,15 +139,34 @@ def unstored_keys(rows: DataFrame, model: VaultModel, hubs: Mapping[Hub, DataFra
 
     ranking = ", ".join(["is_stored DESC", "s_load_dts", *key_columns])
     by_right = f"OVER (PARTITION BY hub_name, hub_hash ORDER BY {ranking})"
-    key = f"array_compact(array({', '.join(f'string({name})' for name in key_columns)}))"
-    settled = claims.selectExpr(
+    ranked = claims.selectExpr(
         "* EXCEPT (is_stored)",
         f"row_number() {by_right} = 1 AND NOT is_stored AS is_new",
-        f"{key} AS dropped_key",
-        f"first({key}) {by_right} AS kept_key",
+        f"{_texts([f'first({name}) {by_right}' for name in key_columns])} AS kept_key",
     )
+    settled = ranked.withColumn("dropped_key", F.expr(_texts(key_columns)))
     unstored = settled.where("is_new OR dropped_key != kept_key")
-    return first_per_key(unstored, [*HUB_KEY, "dropped_key"], "s_load_dts")
+    reports = {name: F.expr(f"if(is_new, NULL, {name})") for name in ("dropped_key", "kept_key")}
+    return first_per_key(unstored, [*HUB_KEY, "dropped_key"], "s_load_dts").withColumns(reports)
+
+
+def _texts(values: Sequence[str]) -> str:
+    return f"array_compact(array({', '.join(f'string({value})' for value in values)}))"
+
+
+def _hub_hash(model: VaultModel, hub: Hub) -> Column:
+    return F.unhex(model.hashing.key_hex(hub.columns))
+
+
+def _combination_hash(model: VaultModel) -> Column:
+    hashed = {hub: f"lower(hex({hub.hash_key}))" for hub in model.composite_hubs}
+    hexes = [hashed.get(hub, model.hashing.key_sql(hub.columns)) for hub in model.hubs]
+    return F.unhex(F.expr(model.hashing.joined_sql(hexes)))
+
+
+def _with_remaining_hub_hashes(combinations: DataFrame, model: VaultModel) -> DataFrame:
+    by_value = [hub for hub in model.hubs if hub not in model.composite_hubs]
+    return combinations.withColumns({hub.hash_key: _hub_hash(model, hub) for hub in by_value})
 
 
 def _earliest_load() -> Column:

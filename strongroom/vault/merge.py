@@ -13,10 +13,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, Hub, VaultModel
 from strongroom.operators.keys import (
+    hashed_combinations,
     key_combinations,
     keyed_rows,
     new_link_rows,
@@ -79,25 +80,36 @@ def merge_hubs(tx: Transaction, model: VaultModel, rows: DataFrame, hubs: Sequen
 
 
 def merge_link(
-    tx: Transaction, model: VaultModel, combinations: DataFrame, shards: Collection[str | None]
+    tx: Transaction,
+    model: VaultModel,
+    combinations: DataFrame,
+    shards: Collection[str | None],
+    may_repeat: bool = True,
 ) -> Counts:
-    """Insert the link hashes of ``key_combinations`` that the link lacks."""
-    stored = tx.read(model.link_table, [*shards, None])
-    new_rows = with_shard(new_link_rows(combinations, stored, model), model)
-    added = tx.append(model.link_table, by_shard(new_rows, shards))
+    """Insert the link hashes of ``key_combinations`` that the link lacks.
+
+    Unless a hash ``may_repeat`` among them, an empty link takes them without a shuffle.
+    """
+    if may_repeat or tx.before.has_files(model.link_table, [*shards, None]):
+        new_rows = new_link_rows(combinations, tx.read(model.link_table, [*shards, None]), model)
+    else:
+        new_rows = hashed_combinations(combinations, model)
+    added = tx.append(model.link_table, by_shard(with_shard(new_rows, model), shards))
     return _count_by_load(added, links_added="count(*)")
 
 
 def merge_keys(tx: Transaction, intake: Intake) -> tuple[Counts, list[str]]:
-    """Merge all hubs and the link, from one scan of the rows' key columns.
+    """Merge all hubs and the link, from the rows' key columns.
 
     Also returns the sharding hub's hashes that the delivered links' rows have.
     """
     model = intake.model
-    combinations = materialize(key_combinations(intake.sound_rows, model))
+    combinations = key_combinations(intake.sound_rows, model)
+    if model.shard_by is not None:
+        combinations = materialize(combinations)
     steps = [
-        partial(merge_hubs, tx, model, combinations, model.hubs),
-        partial(merge_link, tx, model, combinations, intake.shards),
+        partial(merge_hubs, tx, model, intake.sound_rows, model.hubs),
+        partial(merge_link, tx, model, combinations, intake.shards, _links_may_repeat(intake)),
         partial(_named_shards, tx, intake, combinations),
     ]
     hubs_added, links_added, shards = run_together(tx.spark, steps)
@@ -149,6 +161,13 @@ def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> D
     return arranged(rows, "shard", partitions=shards)
 
 
+def _links_may_repeat(intake: Intake) -> bool:
+    """Whether two ``key_combinations`` can share a hash: by two loads, or by colliding keys."""
+    keys = (hub.key for hub in intake.model.hubs)
+    are_numbers = all(len(key) == 1 and isinstance(key[0].dataType, NumericType) for key in keys)
+    return not are_numbers or len({portion.s_load_dts for portion in intake.sound_portions}) > 1
+
+
 def _named_shards(tx: Transaction, intake: Intake, keys: DataFrame) -> Collection[str | None]:
     """The delivered shards, but for imported link rows that were edited to name another."""
     model = intake.model
@@ -156,7 +175,8 @@ def _named_shards(tx: Transaction, intake: Intake, keys: DataFrame) -> Collectio
         return intake.shards
     edited = with_shard(tx.read(model.link_table, [None]), model)
     edited = edited.selectExpr(model.link_hash, "shard AS named")
-    links = with_shard(keyed_rows(keys, model), model).join(edited, model.link_hash, "left")
+    links = with_shard(hashed_combinations(keys, model), model)
+    links = links.join(edited, model.link_hash, "left")
     return partition_values(links.selectExpr("coalesce(named, shard) AS shard"), "shard")
 
 

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from strongroom.plans.order_lines import ORDER_LINES
 from strongroom.retail import mart
 from strongroom.retail.model import LOCATION, RETAIL
-from tests.sales import NOVEMBER, OCTOBER, deliver, sale
+from strongroom.vault.loader import Vault
+from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale
 from tests.support import assert_same_rows, tuples
 from tests.test_scale import shuffled_rows
 
@@ -58,3 +60,24 @@ def test_a_late_location_has_only_its_postal_code_summed_anew(vault, watch):
     assert_same_rows(published, mart.profit_mart(vault.tables()))
     moved = published.where("postal_code IS NULL OR postal_code = '97301'")
     assert tuples(moved, "postal_code", "sales") == [("97301", 10), ("97301", 20), (None, 10)]
+
+
+def test_a_link_of_plain_keys_is_shuffled_without_its_hashes(spark, warehouse, watch):
+    lines = spark.range(60, numPartitions=2).selectExpr(
+        "id DIV 2 AS l_orderkey",
+        "id DIV 4 AS l_partkey",
+        "id DIV 6 AS l_suppkey",
+        "int(id % 2) AS l_linenumber",
+        "DATE '2025-01-01' AS l_shipdate",
+        "'N' AS l_returnflag",
+        "'O' AS l_linestatus",
+    )
+    vault, writes = Vault(warehouse, ORDER_LINES), watch()
+    vault.load(lines.where("l_orderkey < 20"), arrival(1), "SRC1")
+    vault.load(lines, arrival(2), "SRC1")
+
+    first, second = (write for write in writes if "/lnk_order_line/" in write.path)
+    assert first.rows == 20 and ORDER_LINES.link_hash not in first.columns
+    assert not (first.columns | second.columns) & set(ORDER_LINES.hub_hashes)
+    assert tuples(vault.tables().link, "s_load_dts") == [(arrival(1),)] * 20 + [(arrival(2),)] * 10
+    assert not any("dropped_key" in write.columns for write in writes)
