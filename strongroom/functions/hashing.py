@@ -73,12 +73,13 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.expr(_row_hash(columns, seed))
 
 
-def set_fingerprint(columns: Sequence[str]) -> Column:
+def set_fingerprint(columns: Sequence[str], over: str = "") -> Column:
     """Aggregate rows that are all different into 128 bits that don't depend on their order.
 
     It is combined before the shuffle, so a set of any size is compared without being gathered.
+    Given an SQL ``over`` clause, it is a window function.
     """
-    low, high = (f"bit_xor({_row_hash(columns, seed)})" for seed in (1, 2))
+    low, high = (f"bit_xor({_row_hash(columns, seed)}) {over}" for seed in (1, 2))
     return F.expr(f"struct({low} AS low, {high} AS high)")
 
 

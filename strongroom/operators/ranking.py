@@ -117,6 +117,12 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     )
 
 
+def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the rows of groups that are too large for one task; None if there are none."""
+    groups = _large_groups(rows, keys)
+    return None if groups is None else groups.contain
+
+
 def _large_groups(rows: DataFrame, keys: Sequence[str]) -> _LargeGroups | None:
     """The groups that are too large for one task, or None if there are none.
 

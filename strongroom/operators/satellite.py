@@ -1,8 +1,8 @@
 """Members and versions of a multi-active satellite.
 
-One link may hold any share of all members, so no step here groups a link's members in one task.
-Members are reduced to one summary row per version, decisions are taken on the summaries, and
-``join_members`` carries them back in slices of ``sub_id``.
+One link may hold any share of all members, so its members aren't grouped in one task. They are
+reduced to one summary row per version, decisions are taken on the summaries, and ``join_members``
+carries them back in slices of ``sub_id``. Only ``first_history`` is for links known to be small.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,9 @@ from strongroom.operators.keys import keyed_rows, link_tag, with_shard
 from strongroom.operators.ranking import number_rows
 from strongroom.session import rows_per_task
 
+# Stands for ``hash_diff`` in a shuffle. It is null wherever the payload gives that hash.
+EDITED_DIFF = "_edited_diff"
+
 
 def delivered_members(
     rows: DataFrame, model: VaultModel, *keep: str, size_bound: int | None = None
@@ -28,9 +31,53 @@ def delivered_members(
     are separate members, and rows with a null key column are none. Members have their payload,
     load columns and those in ``keep``. ``size_bound`` is as in ``number_rows``.
     """
+    return _numbered(_unnumbered(rows, model, *keep), model, size_bound)
+
+
+def first_history(rows: DataFrame, model: VaultModel) -> DataFrame:
+    """The satellite that any number of loads make of links that have no members yet.
+
+    A link's rows meet in one task, so it must be small enough for that. They are numbered, compared
+    and closed there, by the rule of ``changed_versions``, and are shuffled only once.
+    """
+    by_link = _unnumbered(rows, model).repartition(model.link_hash)
+    members = _numbered(by_link, model, size_bound=rows_per_task(rows.sparkSession))
+    of_link = f"PARTITION BY {model.link_hash}"
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING"
+    previous = f"last(_fingerprint) OVER ({of_link} ORDER BY s_load_dts {earlier})"
+    fingerprint = set_fingerprint(["sub_id", "hash_diff"], f"OVER ({of_link}, s_load_dts)")
+    changed = (
+        members.withColumn("_fingerprint", fingerprint)
+        .withColumn("_is_repeat", F.expr(f"_fingerprint <=> {previous}"))
+        .where("NOT _is_repeat")
+        .withColumn("_loads", F.expr(f"collect_set(s_load_dts) OVER ({of_link})"))
+        .withColumn("_next", F.expr("array_min(filter(_loads, load -> load > s_load_dts))"))
+    )
+    return open_members(changed, "_next").drop("_fingerprint", "_is_repeat", "_loads", "_next")
+
+
+def shed_hash_diff(members: DataFrame, model: VaultModel) -> DataFrame:
+    """Lighten members for a shuffle, in which a hash doesn't compress: see ``EDITED_DIFF``."""
+    is_edited = ~F.col("hash_diff").eqNullSafe(hash_diff(model.payload))
+    edited = F.when(is_edited, F.struct("hash_diff"))
+    return members.withColumn(EDITED_DIFF, edited).drop("hash_diff")
+
+
+def restore_hash_diff(members: DataFrame, model: VaultModel) -> DataFrame:
+    """Undo ``shed_hash_diff``."""
+    edited = F.col(EDITED_DIFF)
+    restored = F.when(edited.isNull(), hash_diff(model.payload)).otherwise(edited["hash_diff"])
+    return members.withColumn("hash_diff", restored).drop(EDITED_DIFF)
+
+
+def _unnumbered(rows: DataFrame, model: VaultModel, *keep: str) -> DataFrame:
     hashed = with_shard(keyed_rows(rows, model), model).withColumn("_tag", link_tag(model))
+    return hashed.select(model.link_hash, "_tag", "shard", *model.payload, *LOAD_COLUMNS, *keep)
+
+
+def _numbered(members: DataFrame, model: VaultModel, size_bound: int | None) -> DataFrame:
     numbered = number_rows(
-        hashed.select(model.link_hash, "_tag", "shard", *model.payload, *LOAD_COLUMNS, *keep),
+        members,
         keys=[model.link_hash, "s_load_dts"],
         order=[F.asc_nulls_last(name) for name in model.payload],
         name="sub_id",

@@ -11,29 +11,36 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType
 
+from strongroom.functions.hashing import hash_diff, key_text
 from strongroom.model import CONTROL_LAYER, LOAD_FIELDS, Hub, VaultModel
 from strongroom.operators.keys import (
     hashed_combinations,
     key_combinations,
     keyed_rows,
+    link_tag,
     new_link_rows,
     unstored_keys,
     with_shard,
 )
+from strongroom.operators.ranking import in_large_group
 from strongroom.operators.satellite import (
+    EDITED_DIFF,
     apply_versions,
     changed_versions,
     delivered_members,
+    first_history,
     join_members,
     open_members,
+    restore_hash_diff,
+    shed_hash_diff,
     sub_id_span,
     with_slice,
 )
-from strongroom.session import run_together
+from strongroom.session import rows_per_task, run_together
 from strongroom.sources.layout import arranged
 from strongroom.sources.records import partition_values, to_records
 from strongroom.sources.scratch import materialize
@@ -120,36 +127,30 @@ def merge_satellite(tx: Transaction, intake: Intake) -> Counts:
     """Add the versions that differ from their link's active members, and close those.
 
     A shard is rewritten only if members are closed in it. A reload that changes nothing writes
-    nothing, and a month that comes for the first time is appended without any comparison.
+    nothing, and a month that comes for the first time is appended without reading the satellite.
     """
-    model = intake.model
-    table, link_hash = model.satellite_table, model.link_hash
-    members = _placed_members(tx, intake)
+    model, new_shards = intake.model, _new_shards(tx, intake)
+    if not new_shards:
+        return _merge_versions(tx, intake, intake.sound_rows)
 
-    if _all_links_are_new(tx, intake):
-        tx.append(table, by_shard(open_members(members), intake.shards))
+    if len(intake.sound_portions) == len(new_shards):
+        members = _placed_members(tx, intake, intake.sound_rows)
+        tx.append(model.satellite_table, by_shard(open_members(members), intake.shards))
         counts = Counter()
         for portion in intake.sound_portions:
             counts[portion.s_load_dts, "members_added"] += portion.rows
         return counts
 
-    members = materialize(members)
-    stored = tx.read(table, [*intake.shards, None])
-    versions = materialize(changed_versions(members, stored, link_hash))
-    tallies = {"members_added": "sum(members)", "members_closed": "sum(members_closed)"}
-    closing = versions.where("stored_sub_ids IS NOT NULL").selectExpr("explode(stored_shards) AS s")
-    counts, rewritten = run_together(
-        tx.spark,
-        [partial(_count_by_load, versions, **tallies), partial(partition_values, closing, "s")],
-    )
-    if counts:
-        kept = tx.read(table, rewritten)
-        if None in rewritten and model.shard_by is not None:
-            unplaced = _moved_home(tx.read(table, [None]), members, link_hash)
-            kept = tx.read(table, set(rewritten) - {None}).unionByName(unplaced)
-        merged = apply_versions(members, kept, versions, link_hash)
-        tx.replace(table, by_shard(merged, intake.shards), rewritten)
-    return counts
+    rows = intake.sound_rows.withColumn("_tag", link_tag(model))
+    is_new, is_large = _in_shards(intake, new_shards), None
+    if sum(portion.rows for portion in intake.sound_portions) > rows_per_task(tx.spark):
+        is_large = in_large_group(rows.where(is_new), ["_tag"])
+    is_plain = is_new if is_large is None else is_new & ~is_large
+    counts = Counter()
+    # This comes first, since it replaces partitions that the append may add to.
+    if is_large is not None or new_shards != intake.shards:
+        counts = _merge_versions(tx, intake, rows.where(~is_plain))
+    return counts + _append_history(tx, model, rows.where(is_plain), new_shards)
 
 
 def by_shard(rows: DataFrame, shards: Collection[str | None] | None = None) -> DataFrame:
@@ -180,10 +181,50 @@ def _named_shards(tx: Transaction, intake: Intake, keys: DataFrame) -> Collectio
     return partition_values(links.selectExpr("coalesce(named, shard) AS shard"), "shard")
 
 
-def _placed_members(tx: Transaction, intake: Intake) -> DataFrame:
-    """The delivered members, with a null shard for those whose link row lies in that partition."""
+def _merge_versions(tx: Transaction, intake: Intake, rows: DataFrame) -> Counts:
+    """Version links of any size, stored or not, by their ``rows`` of the intake."""
+    model = intake.model
+    table, link_hash = model.satellite_table, model.link_hash
+    members = materialize(_placed_members(tx, intake, rows).drop("hash_diff"))
+    hashed = members.withColumn("hash_diff", hash_diff(model.payload))
+    stored = tx.read(table, [*intake.shards, None])
+    versions = materialize(changed_versions(hashed, stored, link_hash))
+    tallies = {"members_added": "sum(members)", "members_closed": "sum(members_closed)"}
+    closing = versions.where("stored_sub_ids IS NOT NULL").selectExpr("explode(stored_shards) AS s")
+    counts, rewritten = run_together(
+        tx.spark,
+        [partial(_count_by_load, versions, **tallies), partial(partition_values, closing, "s")],
+    )
+    if counts:
+        kept = tx.read(table, rewritten)
+        if None in rewritten and model.shard_by is not None:
+            unplaced = _moved_home(tx.read(table, [None]), members, link_hash)
+            kept = tx.read(table, set(rewritten) - {None}).unionByName(unplaced)
+        members = members.withColumn(EDITED_DIFF, F.lit(None))
+        merged = apply_versions(members, shed_hash_diff(kept, model), versions, link_hash)
+        tx.replace(table, restore_hash_diff(by_shard(merged, intake.shards), model), rewritten)
+    return counts
+
+
+def _append_history(
+    tx: Transaction, model: VaultModel, rows: DataFrame, shards: Collection[str | None]
+) -> Counts:
+    """Add the ``first_history`` of small links that have no members yet."""
+    history = _placed(tx, model, first_history(rows, model))
+    added = tx.append(model.satellite_table, by_shard(history, shards))
+    closed = added.where("NOT is_active").selectExpr("valid_to", "true")
+    events = added.selectExpr("s_load_dts", "false AS closes").union(closed)
+    tallies = {"members_added": "count_if(NOT closes)", "members_closed": "count_if(closes)"}
+    return _count_by_load(events, **tallies)
+
+
+def _placed_members(tx: Transaction, intake: Intake, rows: DataFrame) -> DataFrame:
     model, largest = intake.model, max(portion.rows for portion in intake.sound_portions)
-    members = delivered_members(intake.sound_rows, model, size_bound=largest)
+    return _placed(tx, model, delivered_members(rows, model, size_bound=largest))
+
+
+def _placed(tx: Transaction, model: VaultModel, members: DataFrame) -> DataFrame:
+    """The members, with a null shard for those whose link row lies in that partition."""
     if model.shard_by is None or not tx.before.has_files(model.link_table, [None]):
         return members
     unplaced = tx.read(model.link_table, [None]).selectExpr(model.link_hash, "true AS _unplaced")
@@ -198,16 +239,23 @@ def _moved_home(unplaced: DataFrame, members: DataFrame, link_hash: str) -> Data
     return moved.withColumn("shard", F.col("_home")).drop("_home")
 
 
-def _all_links_are_new(tx: Transaction, intake: Intake) -> bool:
-    """Whether there is nothing to compare, as when a month is delivered for the first time."""
-    table = intake.model.satellite_table
-    has_reloads = len(intake.sound_portions) > len(intake.shards)
-    if has_reloads or tx.before.has_files(table, intake.shards):
-        return False
-    if not tx.before.has_files(table, [None]):
-        return True
-    delivered = keyed_rows(intake.sound_rows, intake.model)
-    return delivered.join(tx.read(table, [None]), intake.model.link_hash, "left_semi").isEmpty()
+def _new_shards(tx: Transaction, intake: Intake) -> set[str | None]:
+    """The delivered shards in which no link has members yet, such as that of a new month."""
+    model, table = intake.model, intake.model.satellite_table
+    empty = {shard for shard in intake.shards if not tx.before.has_files(table, [shard])}
+    if not empty or not tx.before.has_files(table, [None]):
+        return empty
+    delivered = keyed_rows(intake.sound_rows.where(_in_shards(intake, empty)), model)
+    known = delivered.join(tx.read(table, [None]), model.link_hash, "left_semi")
+    return empty - set(partition_values(with_shard(known, model), "shard"))
+
+
+def _in_shards(intake: Intake, shards: Collection[str | None]) -> Column:
+    """Whether a sound row goes to one of the shards, told without hashing it."""
+    if intake.model.shard_by is None:
+        return F.lit(None in shards)
+    keys = {portion.shard_key for portion in intake.sound_portions if portion.shard in shards}
+    return key_text(intake.model.shard_by.columns).isin(sorted(keys))
 
 
 def _count_by_load(rows: DataFrame, **aggregates: str) -> Counts:

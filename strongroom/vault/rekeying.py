@@ -10,6 +10,8 @@ from strongroom.functions.hashing import SHA256, HashScheme
 from strongroom.model import CONTROL_LAYER, HubSatellite
 from strongroom.operators.combine import stacked
 from strongroom.operators.keys import with_expected_link_hash, with_shard
+from strongroom.operators.satellite import restore_hash_diff, shed_hash_diff
+from strongroom.sources.records import partition_values
 from strongroom.sources.scratch import materialize, scratch_scope
 from strongroom.sources.table import Table, column
 from strongroom.sources.warehouse import Warehouse
@@ -71,13 +73,20 @@ def rekey(source: VaultTables, target: Warehouse, hashing: HashScheme = SHA256)
         link = materialize(with_shard(with_expected_link_hash(link, model, "new_hash"), model))
         keyed = link.where("new_hash IS NOT NULL")
         hashes = keyed.select(link_hash, "new_hash", "shard")
+        shards = partition_values(keyed, "shard")
         for tier in (model.satellite_table, *filter(source.has, [model.archive_table])):
-            members = source.read(tier).drop("shard").join(hashes, link_hash)
-            contents[tier] = by_shard(_adopt_new_hash(members, link_hash))
+            members = shed_hash_diff(source.read(tier).drop("shard"), model).join(hashes, link_hash)
+            members = by_shard(_adopt_new_hash(members, link_hash), shards)
+            contents[tier] = restore_hash_diff(members, model)
+        # Once Spark knows how few these are, it finds their rows without shuffling the tables.
+        unkeyed = materialize(link.where("new_hash IS NULL").select(link_hash))
+        strays = source.history.select(link_hash).distinct().join(keyed, link_hash, "left_anti")
+        strays = materialize(strays.withColumnRenamed(link_hash, "_stray"))
+        is_stray = F.expr(f"{link_hash} <=> _stray")
         contents |= {
-            model.link_table: by_shard(_adopt_new_hash(keyed, link_hash)),
-            UNKEYED_LINKS: source.link.join(link.where("new_hash IS NULL"), link_hash, "left_semi"),
-            UNKEYED_MEMBERS: source.history.join(keyed, link_hash, "left_anti"),
+            model.link_table: by_shard(_adopt_new_hash(keyed, link_hash), shards),
+            UNKEYED_LINKS: source.link.join(unkeyed, link_hash, "left_semi"),
+            UNKEYED_MEMBERS: source.history.join(strays, is_stray, "left_semi"),
             KEY_MAP: stacked([*maps, _key_map(link, model.link_table, link_hash)]),
         }
         vault.overwrite(contents)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrameWriter
 from strongroom.plans.order_lines import ORDER_LINES
 from strongroom.retail import mart
 from strongroom.retail.model import LOCATION, RETAIL
+from strongroom.session import ROWS_PER_TASK, settings
+from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import Vault
+from strongroom.vault.rekeying import rekey_in_place
 from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale
 from tests.support import assert_same_rows, tuples
 from tests.test_scale import shuffled_rows
@@ -81,3 +84,41 @@ def test_a_link_of_plain_keys_is_shuffled_without_its_hashes(spark, warehouse, w
     assert not (first.columns | second.columns) & set(ORDER_LINES.hub_hashes)
     assert tuples(vault.tables().link, "s_load_dts") == [(arrival(1),)] * 20 + [(arrival(2),)] * 10
     assert not any("dropped_key" in write.columns for write in writes)
+
+
+def reloaded_sales(loads: int = 4) -> list:
+    """Three stores with 50 sales a load. They change never, every load, and every second load."""
+    return [
+        sale(load, city=city, sales=number, quantity=1 if number else version)
+        for load in range(1, loads + 1)
+        for city, version in {"Same": 1, "Swing": load % 2, "Step": load // 2}.items()
+        for number in range(50)
+    ]
+
+
+def test_a_new_month_with_reloads_is_shuffled_once(vault, watch):
+    sales, writes = reloaded_sales(), watch()
+    deliver(vault, sales)
+    assert [write.rows for write in writes if "sales" in write.columns] == [len(sales)]
+    assert sum("/rows-" in write.path for write in writes) == 2, "only keys go to scratch"
+
+
+@pytest.mark.parametrize("task_rows", ["20", "1000"])
+def test_a_backlog_of_a_new_month_equals_its_loads_one_by_one(spark, vault, tmp_path, task_rows):
+    sales = [*reloaded_sales(), sale(1), sale(3), sale(4, sales=None), sale(4, sales=None)]
+    singly = Vault(Warehouse(spark, str(tmp_path / "singly")), RETAIL)
+    deliver(singly, sales, per_commit=1)
+    with settings(spark, {ROWS_PER_TASK: task_rows}):
+        deliver(vault, sales)
+    assert_same_rows(vault.tables().satellite, singly.tables().satellite)
+    assert_same_rows(vault.log().drop("commit"), singly.log().drop("commit"))
+
+
+def test_rekeying_shuffles_the_members_once(vault, watch):
+    deliver(vault, [sale(sales=number) for number in range(300)])
+    writes = watch()
+    with settings(vault.warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rekey_in_place(vault)
+    (members,) = (write for write in writes if f"/{RETAIL.satellite_table.name}/" in write.path)
+    assert members.rows < 2 * 300
+    assert "hash_diff" not in members.columns
