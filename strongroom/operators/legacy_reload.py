@@ -5,18 +5,29 @@ were closed already. It is here so that a migrated warehouse can be compared wit
 loaded this way; regular loads use ``changed_versions``.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import hash_diff
+from strongroom.model import VaultModel
+from strongroom.operators.combine import stacked
 from strongroom.operators.satellite import (
     close_members,
     join_members,
     latest_load,
     open_members,
+    restore_hash_diff,
+    shed_hash_diff,
     sub_id_span,
 )
+from strongroom.session import rows_per_task
 from strongroom.sources.scratch import materialize
 
+# Each load of a link that is replayed within one task adds two windows to the plan.
+MAX_TURNS_IN_PLACE = 8
+
 
 def close_delivered(satellite: DataFrame, delivered: DataFrame, link_hash: str) -> DataFrame:
     """End every row, even a closed one, at the last load after its own that delivers its link."""
@@ -33,29 +44,78 @@ def member_delta(members: DataFrame, satellite: DataFrame, link_hash: str) -> Da
     return members.join(latest_load(satellite, link_hash), identity, "left_anti")
 
 
-def legacy_reload(members: DataFrame, stored: DataFrame, link_hash: str) -> DataFrame:
+def legacy_reload(members: DataFrame, stored: DataFrame, model: VaultModel) -> DataFrame:
     """The satellite after all loads in ``members``, which must be later than the stored ones.
 
     What a load inserts depends on what the link's previous load inserted. So the loads are taken
-    in turns, every link's first together, then every link's second, and so on. The number of
-    passes is the most loads of any one link, not the number of deliveries.
+    in turns, every link's first together, then every link's second, and so on. A link that fits
+    one task takes all its turns there. The others take one pass for each turn.
     """
-    members = materialize(members)
+    link_hash = model.link_hash
+    members = materialize(members.drop("hash_diff"))
+    links = stacked([members.select(link_hash, "s_load_dts"), stored.select(link_hash)])
+    links = links.groupBy(link_hash).agg(
+        F.count("*").alias("size"),
+        F.size(F.collect_set("s_load_dts")).alias("turns"),
+        F.max("s_load_dts").alias("s_load_dts"),
+    )
+    fits = F.expr(f"size <= {rows_per_task(links.sparkSession)} AND turns <= {MAX_TURNS_IN_PLACE}")
+    links = materialize(links.where(F.expr("turns > 0") | ~fits))
+    large = materialize(links.where(~fits).select(link_hash))
+    turns = links.where(fits).agg(F.max("turns")).first()[0] or 0
+
+    def split(how: str) -> tuple[DataFrame, DataFrame]:
+        return members.join(large, link_hash, how), stored.join(large, link_hash, how)
+
+    added = [_added_in_place(*split("left_anti"), model, turns)]
+    if not large.isEmpty():
+        added += _added_in_passes(*split("left_semi"), model)
+    closed = close_delivered(shed_hash_diff(stored, model), links, link_hash)
+    parts = [open_members(rows, closed_at="nullif(last_load, s_load_dts)") for rows in added]
+    parts.append(restore_hash_diff(closed, model))
+    return stacked(rows.select(stored.columns) for rows in parts)
+
+
+def _added_in_place(
+    members: DataFrame, stored: DataFrame, model: VaultModel, turns: int
+) -> DataFrame:
+    """Each turn's ``member_delta``, from one shuffle that brings a link's rows together."""
+    identity = [model.link_hash, "sub_id", "hash_diff"]
+    of_link, of_member = Window.partitionBy(model.link_hash), Window.partitionBy(*identity)
+    load, written_at = F.col("s_load_dts"), F.col("_written_at")
+    diff = F.when(load.isNotNull(), hash_diff(model.payload)).otherwise(F.col("hash_diff"))
+    rows = (
+        stacked([members, stored.selectExpr(*identity, "s_load_dts AS _written_at")])
+        .repartition(model.link_hash)
+        .withColumn("hash_diff", diff)
+        .sortWithinPartitions(*identity)
+        .withColumn("_loads", F.sort_array(F.collect_set(load).over(of_link)))
+    )
+    for turn in range(turns):
+        is_held = F.max(written_at).over(of_member) == F.max(written_at).over(of_link)
+        is_added = (load == F.get("_loads", turn)) & ~F.coalesce(is_held, F.lit(False))
+        rows = rows.withColumn("_written_at", F.when(is_added, load).otherwise(written_at))
+    return rows.where(written_at == load).withColumn("last_load", F.array_max("_loads"))
+
+
+def _added_in_passes(
+    members: DataFrame, stored: DataFrame, model: VaultModel
+) -> Iterator[DataFrame]:
+    """Each turn's ``member_delta``, for links with any number of members and loads."""
+    link_hash = model.link_hash
     schedule = materialize(_schedule(members, link_hash))
     turns = schedule.agg(F.max("turn")).first()[0] or 0
     scheduled = materialize(join_members(members, schedule, [link_hash, "s_load_dts"]))
+    scheduled = scheduled.withColumn("hash_diff", hash_diff(model.payload))
 
     compared = [link_hash, "sub_id", "hash_diff", "s_load_dts", "turns"]
     delivered_links = schedule.where("turn = 1").select(link_hash, "turns")
     written = materialize(stored.join(delivered_links, link_hash).select(compared))
-    satellite = close_delivered(stored, schedule, link_hash)
     for turn in range(1, turns + 1):
         due, before = scheduled.where(f"turn = {turn}"), written.where(f"turns >= {turn}")
         added = materialize(member_delta(due, before, link_hash))
         written = written.union(added.select(compared))
-        opened = open_members(added, closed_at="nullif(last_load, s_load_dts)")
-        satellite = satellite.union(opened.select(stored.columns))
-    return satellite
+        yield added
 
 
 def _schedule(members: DataFrame, link_hash: str) -> DataFrame:

@@ -67,7 +67,7 @@ def load_legacy_satellite(target: Warehouse, source: VaultTables, rows: DataFram
     model = source.model
     with target.transaction() as tx:
         members = delivered_members(rows, model).drop("shard")
-        reloaded = legacy_reload(members, source.history, model.link_hash)
+        reloaded = legacy_reload(members, source.history, model)
         return tx.replace(legacy_table(model), reloaded)
 
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from strongroom.operators.legacy_reload import MAX_TURNS_IN_PLACE
+from strongroom.operators.staging import stamp_deliveries
 from strongroom.plans.order_lines import ORDER_LINES
 from strongroom.retail import mart
 from strongroom.retail.model import LOCATION, RETAIL
@@ -13,7 +15,8 @@ from strongroom.session import ROWS_PER_TASK, settings
 from strongroom.sources.warehouse import Warehouse
 from strongroom.vault.loader import Vault
 from strongroom.vault.rekeying import rekey_in_place
-from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, sale
+from strongroom.vault.single_table import load_legacy_satellite
+from tests.sales import NOVEMBER, OCTOBER, arrival, deliver, listed, sale, staged
 from tests.support import assert_same_rows, tuples
 from tests.test_scale import shuffled_rows
 
@@ -122,3 +125,28 @@ def test_rekeying_shuffles_the_members_once(vault, watch):
     (members,) = (write for write in writes if f"/{RETAIL.satellite_table.name}/" in write.path)
     assert members.rows < 2 * 300
     assert "hash_diff" not in members.columns
+
+
+def legacy_satellite(vault, loads: int):
+    spark = vault.warehouse.spark
+    deliveries = listed(spark, range(1, loads + 1))
+    rows = stamp_deliveries(staged(spark, reloaded_sales(loads)), deliveries)
+    return load_legacy_satellite(vault.warehouse, vault.tables(), rows)
+
+
+def test_the_legacy_rule_replays_small_links_in_one_shuffle_like_large_ones(spark, vault, watch):
+    deliver(vault, [sale(0, city="Same", sales=0), sale(0, city="Undelivered")])
+    with settings(spark, {ROWS_PER_TASK: "20"}):
+        in_passes = legacy_satellite(vault, 4).toArrow()
+    writes = watch()
+    assert_same_rows(legacy_satellite(vault, 4), in_passes)
+    assert sum(write.rows for write in writes) < 2.2 * len(reloaded_sales(4))
+    assert len(writes) == 4, "no turn has a write of its own"
+
+
+@pytest.mark.parametrize("loads", [MAX_TURNS_IN_PLACE, MAX_TURNS_IN_PLACE + 1])
+def test_the_legacy_rule_replays_any_number_of_loads(vault, loads):
+    unchanging = legacy_satellite(vault, loads).where("sales = 49").groupBy(RETAIL.link_hash)
+    written = unchanging.agg({"s_load_dts": "collect_list"}).toDF("link", "loads")
+    every_other = [arrival(load) for load in range(1, loads + 1, 2)]
+    assert (every_other,) in tuples(written, "sort_array(loads)")
