@@ -17,6 +17,7 @@ from strongroom.functions.times import as_utc, micros
 from strongroom.model import VaultModel
 from strongroom.operators.combine import stacked
 from strongroom.operators.keys import has_null, with_expected_link_hash, with_shard
+from strongroom.operators.satellite import restore_hash_diff, shed_hash_diff
 from strongroom.session import run_together
 from strongroom.sources.records import Record, from_records, to_records
 from strongroom.sources.table import Table
@@ -152,8 +153,9 @@ class Vault:
             copies[model.link_table] = by_shard(link)
             shards = link.select(model.link_hash, "shard")
             for tier in copies.keys() & {model.satellite_table, model.archive_table}:
-                members = copies[tier].drop("shard")
-                copies[tier] = by_shard(members.join(shards, model.link_hash, "left"))
+                members = shed_hash_diff(copies[tier].drop("shard"), model)
+                members = by_shard(members.join(shards, model.link_hash, "left"))
+                copies[tier] = restore_hash_diff(members, model)
         self.overwrite(copies)
 
     def overwrite(self, contents: Mapping[Table, DataFrame]) -> None:

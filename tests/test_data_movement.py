@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from strongroom.operators.legacy_reload import MAX_TURNS_IN_PLACE
 from strongroom.operators.staging import stamp_deliveries
@@ -150,3 +151,15 @@ def test_the_legacy_rule_replays_any_number_of_loads(vault, loads):
     written = unchanging.agg({"s_load_dts": "collect_list"}).toDF("link", "loads")
     every_other = [arrival(load) for load in range(1, loads + 1, 2)]
     assert (every_other,) in tuples(written, "sort_array(loads)")
+
+
+def test_an_import_shuffles_only_the_change_hashes_that_were_edited(spark, vault, tmp_path, watch):
+    deliver(vault, [sale(sales=1), sale(sales=2), sale(sales=3), sale(sales=None)])
+    edits = F.expr("CASE sales WHEN 1 THEN X'00' WHEN 2 THEN NULL ELSE hash_diff END")
+    members = vault.warehouse.read(RETAIL.satellite_table).withColumn("hash_diff", edits)
+    vault.overwrite({RETAIL.satellite_table: members})
+
+    copy, writes = Vault(Warehouse(spark, str(tmp_path / "copy")), RETAIL), watch()
+    copy.import_tables(vault.tables())
+    assert not any("hash_diff" in write.columns for write in writes)
+    assert_same_rows(copy.tables().satellite, vault.tables().satellite)
