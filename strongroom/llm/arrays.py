@@ -5,6 +5,12 @@ import numpy as np
 # The multipliers of the SplitMix64 finaliser, and 2**64 divided by the golden ratio.
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_CHUNK_ROWS = 1 << 15
+
+
+def chunks(size: int) -> list[slice]:
+    """Slices that cover ``size`` rows, so that a step's temporary arrays needn't be that long."""
+    return [slice(low, low + _CHUNK_ROWS) for low in range(0, size, _CHUNK_ROWS)]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -64,7 +70,14 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def sum_by_row(columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``sum_by_key`` for keys that have several columns of non-negative integers."""
-    keys, small = np.zeros(len(values), np.int64), 1 << 20
+    order, starts = _sorted_runs(columns)
+    sums, order = np.add.reduceat(values[order], starts), order[starts]
+    return columns.take(order, axis=1), sums
+
+
+def _sorted_runs(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the rows, and where each run of equal rows starts in that order."""
+    keys, small = np.zeros(columns.shape[1], np.int64), 1 << 20
     for column in columns:
         # Ranks take the place of numbers that are too large, which keeps order and equality.
         column, large = column.copy(), np.flatnonzero(column >= small)
@@ -74,8 +87,7 @@ def sum_by_row(columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.
             keys = np.unique(keys, return_inverse=True)[1]
         keys = keys * width + column
     order = np.argsort(keys)
-    starts = np.flatnonzero(changes(keys[order]))
-    return columns.take(order[starts], axis=1), np.add.reduceat(values[order], starts)
+    return order, np.flatnonzero(changes(keys[order]))
 
 
 class KeyIndex:
@@ -111,19 +123,49 @@ class KeyIndex:
         return ((keys * GOLDEN) >> np.uint64(64 - self._bits)).view(np.int64)
 
 
-class PrefixIndex:
-    """A trie over rows of 64-bit integers, which are given as columns."""
+class RowIndex:
+    """The positions of rows of 64-bit integers, which are given as columns and aren't copied.
+
+    It is an open-addressing table of positions, at most half full. Of equal rows, one stands for
+    all. Rows are compared in full, so equal hashes never confuse two of them.
+    """
 
     def __init__(self, columns: np.ndarray):
-        self._levels, nodes = [], np.int64(0)
+        self._columns, is_new = columns, changes(*columns)
+        self._bits = max(2 * int(is_new.sum()) - 1, 1).bit_length()
+        self._slots = np.full(1 << self._bits, -1, np.int32)
+        for own in chunks(len(is_new)):
+            waiting = own.start + np.flatnonzero(is_new[own])
+            slot = self._home(columns[:, own])[is_new[own]]
+            while len(waiting):
+                free = self._slots[slot] < 0
+                self._slots[slot[free]] = waiting[free]
+                waiting, slot = self._displaced(columns, waiting, slot)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted row, or -1."""
+        found = np.empty(wanted.shape[1], np.int64)
+        for own in chunks(len(found)):
+            slot = self._home(wanted[:, own])
+            pending = own.start + np.arange(len(slot))
+            while len(pending):
+                found[pending] = probed = self._slots[slot]
+                taken = np.flatnonzero(probed >= 0)
+                pending, slot = self._displaced(wanted, pending[taken], slot[taken])
+        return found
+
+    def _displaced(
+        self, columns: np.ndarray, rows: np.ndarray, slot: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Those ``rows`` of ``columns`` whose slot holds a different row, and their next slots."""
+        held, differs = self._slots[slot].astype(np.int64), np.zeros(len(rows), bool)
+        for known, column in zip(self._columns, columns, strict=True):
+            differs |= known[held] != column[rows]
+        moved = np.flatnonzero(differs)
+        return rows[moved], (slot[moved] + 1) & (len(self._slots) - 1)
+
+    def _home(self, columns: np.ndarray) -> np.ndarray:
+        keys = np.zeros(columns.shape[1], np.uint64)
         for column in columns:
-            values, ranks = np.unique(column, return_inverse=True)
-            edges, nodes = np.unique(nodes << 32 | ranks, return_inverse=True)
-            self._levels.append((KeyIndex(values), KeyIndex(edges)))
-
-    def find(self, columns: np.ndarray) -> list[np.ndarray]:
-        """For each length, the rank of each row's prefix among the distinct ones held, or -1."""
-        path = [np.int64(0)]
-        for (values, edges), column in zip(self._levels, columns, strict=True):
-            path.append(edges.find(path[-1] << 32 | values.find(column)).astype(np.int64))
-        return path[1:]
+            keys = keys * GOLDEN + column.view(np.uint64)
+        return (mix(keys) >> np.uint64(64 - self._bits)).view(np.int64)

@@ -19,13 +19,24 @@ class Shared:
     """A value of bounded size that is broadcast once, however many stages use it.
 
     Spark would broadcast it anew, and keep a copy on every disk, for each function that holds it.
+    A worker holds it once for all its tasks, so they must not change it.
     """
 
     def __init__(self, spark: SparkSession, value: object):
-        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._broadcast = spark.sparkContext.broadcast(_WithCode(value))
 
     def get(self):
-        return pickle.loads(self._pickled.value)
+        return self._broadcast.value
+
+
+class _WithCode:
+    """Is unpickled as the value itself, even where the value's classes aren't installed."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -18,9 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.arrays import KeyIndex, PrefixIndex, mix, offsets_of, owners, runs, sum_by_key
+from strongroom.llm.arrays import (
+    KeyIndex,
+    RowIndex,
+    chunks,
+    mix,
+    offsets_of,
+    owners,
+    runs,
+    sum_by_key,
+)
 from strongroom.llm.frames import Shared, distinct_documents, settle
 from strongroom.llm.ngram_counts import (
+    Coding,
     NgramLayout,
     count_ngrams,
     count_vocabulary,
@@ -28,7 +38,7 @@ from strongroom.llm.ngram_counts import (
     shortened,
     unpacked_counts,
 )
-from strongroom.llm.packing import pack, slices_by, unpack
+from strongroom.llm.packing import PACKED_BLOCK_BYTES, pack, slices_by, unpack
 from strongroom.llm.texts import blocks
 from strongroom.operators.combine import stacked
 from strongroom.session import shuffle_partitions
@@ -59,18 +69,22 @@ class _Order:
     """One shard's n-grams of one order, with their discounted shares and backoff weights."""
 
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self.index = PrefixIndex(ngrams)
-        *_, contexts, ranks = self.index.find(ngrams)
-        order = np.argsort(ranks, kind="stable")
-        counts, (starts, lengths) = counts[order], runs(contexts[order])
-        taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self.shares = np.append((counts - taken) / np.repeat(totals, lengths), 0)
-        self.backoffs = np.append(np.add.reduceat(taken, starts) / totals, 1)
+        self.ngrams, self.contexts = RowIndex(ngrams), RowIndex(ngrams[:-1])
+        # A context's figures lie at one of its n-grams. The last place is for what isn't found.
+        contexts, size = self.contexts.find(ngrams[:-1]), len(counts) + 1
+        totals = np.bincount(contexts, counts, size)
+        levels = np.minimum(counts, 3).astype(np.uint8)
+        self.backoffs = np.zeros(size)
+        for level in (1, 2, 3):
+            self.backoffs += discounts[level] * np.bincount(contexts[levels == level], None, size)
+        np.divide(self.backoffs, totals, out=self.backoffs, where=totals > 0)
+        self.backoffs[-1], self.shares = 1, np.zeros(size)
+        for own in chunks(len(counts)):
+            self.shares[:-1][own] = (counts[own] - discounts[levels[own]]) / totals[contexts[own]]
 
     def terms(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's own share, and the weight that its context leaves to the order below."""
-        *_, contexts, ranks = self.index.find(ngrams)
-        return self.shares[ranks], self.backoffs[contexts]
+        return self.shares[self.ngrams.find(ngrams)], self.backoffs[self.contexts.find(ngrams[:-1])]
 
 
 @dataclass(frozen=True)
@@ -99,7 +113,7 @@ class KneserNeyModel:
     of its own, and only a word that never occurs there is unknown.
     """
 
-    coding: Shared
+    coding: Coding
     shards: int
     counts: DataFrame
     discounts: dict[int, np.ndarray]
@@ -121,7 +135,7 @@ class KneserNeyModel:
         texts = distinct_documents(trusted).select("text")
         vocabulary = count_vocabulary(texts, head_words)
         layout = NgramLayout.balanced(order, vocabulary.frequencies, words_per_shard)
-        coding = Shared(trusted.sparkSession, (vocabulary, layout))
+        coding = Coding(*(Shared(trusted.sparkSession, part) for part in (vocabulary, layout)))
         tables = count_ngrams(texts, coding)
         counts = stacked(table.selectExpr("*", f"{n}L AS kind") for n, table in tables.items())
 
@@ -150,7 +164,7 @@ class KneserNeyModel:
         texts, waves = distinct_documents(docs), min(waves, self.shards)
         all_lanes, tail_lanes = self._lanes(texts, words_per_task)
         buckets = shuffle_partitions(docs.sparkSession)
-        scorer = _Scorer(self.coding, self.discounts, self.unigrams, tail_lanes, buckets)
+        scorer = _Scorer(self.coding.layout, self.discounts, self.unigrams, tail_lanes, buckets)
         tail_counts = self.tail_counts.mapInArrow(partial(_send_counts, tail_lanes), _PACKED)
         copied = self.counts.withColumn(
             "shard", F.expr("explode(sequence(shard, shard + copies - 1))")
@@ -210,7 +224,7 @@ def _requests(
 
 
 def _send_words(
-    coding: Shared, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
+    coding: Coding, lanes: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each word to one of its shard's ``lanes``. A shard of another wave has none."""
     vocabulary, layout = coding.get()
@@ -230,7 +244,7 @@ def _send_counts(lanes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 @dataclass(frozen=True)
 class _Scorer:
-    coding: Shared
+    layout: Shared
     discounts: dict[int, np.ndarray]
     unigrams: Shared
     tail_lanes: np.ndarray
@@ -241,7 +255,7 @@ class _Scorer:
 
         Words of the head get their costs here. The others go on with what their context gives.
         """
-        (_, layout), unigrams = self.coding.get(), self.unigrams.get()
+        layout, unigrams = self.layout.get(), self.unigrams.get()
         head = unigrams.probabilities(unigrams.head)
         held_lane, orders = None, {}
         for (lane, kind), slices in groupby(slices_by(batches, "lane", "kind"), itemgetter(0)):
@@ -251,7 +265,7 @@ class _Scorer:
             if kind != _REQUESTS:
                 orders[kind] = _Order(*unpacked_counts(rows, kind), self.discounts[kind])
                 continue
-            for block in blocks(rows, "records"):
+            for block in blocks(rows, "records", PACKED_BLOCK_BYTES):
                 doc_ids, *ngrams = unpack(block["records"], layout.order + 1)
                 words, terms = ngrams[-1], _interpolated(np.stack(ngrams), orders)
                 if len(own := np.flatnonzero(words < len(head))):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm.arrays import KeyIndex, changes, offsets_of, ranges, runs, sum_by_row
 from strongroom.llm.frames import Shared, settle
-from strongroom.llm.packing import pack, slices_by, unpack
+from strongroom.llm.packing import PACKED_BLOCK_BYTES, count_records, pack, slices_by, unpack
 from strongroom.llm.texts import WORDS_AND_PUNCTUATION, Words, blocks
 
 BEGIN, END, TAIL, FIRST_WORD = range(4)
@@ -95,6 +95,17 @@ class NgramLayout:
         return np.where(ids < len(self.splits), ids, TAIL)
 
 
+@dataclass(frozen=True)
+class Coding:
+    """A ``Vocabulary`` and its ``NgramLayout``, shared apart: only reading text takes both."""
+
+    vocabulary: Shared
+    layout: Shared
+
+    def get(self) -> tuple[Vocabulary, NgramLayout]:
+        return self.vocabulary.get(), self.layout.get()
+
+
 def shortened(ngrams: np.ndarray) -> np.ndarray:
     """The n-grams without the farthest word of their context."""
     return np.delete(ngrams, -2, axis=0)
@@ -118,10 +129,9 @@ def count_vocabulary(texts: DataFrame, head_words: int) -> Vocabulary:
     return Vocabulary(head["word"].to_numpy(), frequencies)
 
 
-def count_ngrams(texts: DataFrame, coding: Shared) -> dict[int, DataFrame]:
+def count_ngrams(texts: DataFrame, coding: Coding) -> dict[int, DataFrame]:
     """Kneser-Ney counts: a sharded table for each order from 1.
 
-    ``coding`` holds the ``Vocabulary`` and the ``NgramLayout``.
     The highest order counts occurrences. Lower ones count the different words that precede.
     A table row has packed ``records`` of n-grams and counts, and their ``spectrum``: how many of
     the counts are 1, 2, 3, 4 and more.
@@ -132,16 +142,11 @@ def count_ngrams(texts: DataFrame, coding: Shared) -> dict[int, DataFrame]:
         ngrams = (vocabulary.ngrams(block["text"], layout.order)[1] for block in blocks(batches))
         return _counted(ngrams, layout)
 
-    def count_lower(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-        _, layout = coding.get()
-        longer = (ngrams for ngrams, _ in _table_rows(batches, order + 1))
-        return _counted(map(shortened, longer), layout)
-
-    highest = coding.get()[1].order
+    highest = coding.layout.get().order
     tables = {highest: _merged(texts.mapInArrow(count_highest, _PARTIAL), highest)}
     for order in range(highest - 1, 0, -1):
-        partials = tables[order + 1].mapInArrow(partial(count_lower, order=order), _PARTIAL)
-        tables[order] = _merged(partials, order)
+        count_lower = partial(_count_lower, coding.layout, order)
+        tables[order] = _merged(tables[order + 1].mapInArrow(count_lower, _PARTIAL), order)
     return tables
 
 
@@ -168,7 +173,8 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
             whole, held = np.hstack(held), []
             yield whole
     if held:
-        yield np.hstack(held)
+        whole, held = np.hstack(held), []
+        yield whole
 
 
 def _counted(parts: Iterable[np.ndarray], layout: NgramLayout) -> Iterator[pa.RecordBatch]:
@@ -176,6 +182,13 @@ def _counted(parts: Iterable[np.ndarray], layout: NgramLayout) -> Iterator[pa.Re
         yield layout.packed(*sum_by_row(ngrams, np.ones_like(ngrams[0])))
 
 
+def _count_lower(
+    layout: Shared, order: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    longer = (ngrams for ngrams, _ in _table_rows(batches, order + 1))
+    return _counted(map(shortened, longer), layout.get())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial frequencies of words; that of the null word is the number of texts."""
     sizes = []
@@ -201,9 +214,10 @@ def _merge_shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
     for (shard, copies), slices in groupby(slices_by(batches, "shard", "copies"), itemgetter(0)):
         # A hot context's n-grams come from every task, so they are added up as they arrive.
         ngrams, counts = np.empty((order, 0), np.int64), np.empty(0, np.int64)
-        for block in blocks(map(itemgetter(1), slices), "records", limit=2 << 20):
-            more, added = _counts_in(block, order)
-            ngrams, counts = sum_by_row(np.hstack([ngrams, more]), np.append(counts, added))
+        packed = blocks(map(itemgetter(1), slices), "records", PACKED_BLOCK_BYTES)
+        for more in _gathered(np.stack(unpack(block["records"], order + 1)) for block in packed):
+            ngrams, counts = np.hstack([ngrams, more[:-1]]), np.append(counts, more[-1])
+            ngrams, counts = sum_by_row(ngrams, counts)
         for low in range(0, len(counts), row_keys):
             own = slice(low, low + row_keys)
             _, blob = pack(np.zeros_like(counts[own]), [*_steps(ngrams[:, own]), counts[own]])
@@ -240,6 +254,10 @@ def _table_rows(
 
 def unpacked_counts(rows: Iterable[pa.RecordBatch], order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and counts in all these table rows."""
-    empty = np.empty((order, 0), np.int64), np.empty(0, np.int64)
-    ngrams, counts = map(np.hstack, zip(empty, *_table_rows(rows, order), strict=True))
+    rows = list(rows)
+    size = sum(count_records(batch["records"], order + 1) for batch in rows)
+    ngrams, counts, end = np.empty((order, size), np.int64), np.empty(size, np.int64), 0
+    for more, added in _table_rows(rows, order):
+        own = slice(end, end := end + len(added))
+        ngrams[:, own], counts[own] = more, added
     return ngrams, counts

@@ -9,9 +9,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from strongroom.llm.arrays import offsets_of, runs
+from strongroom.llm.arrays import chunks, offsets_of, runs
 from strongroom.llm.texts import binary_array, flat_bytes
 
+# Unpacking takes some twenty times the size of the blobs, so their blocks are smaller than texts'.
+PACKED_BLOCK_BYTES = 1 << 18
 _MORE, _SEVEN = np.uint8(0x80), np.uint64(7)
 
 
@@ -23,14 +25,17 @@ def pack(shards: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray,
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards = shards[order]
     starts, _ = runs(shards)
-    records = np.empty((len(order), len(columns)), np.uint64)
-    for number, column in enumerate(columns):
-        records[:, number] = column[order]
-    firsts = records[starts, 0]
-    records[1:, 0] = np.diff(records[:, 0])
-    records[starts, 0] = firsts
-    data, offsets = _to_varints(records.ravel())
-    return shards[starts], binary_array(data, offsets[np.append(starts, len(order)) * len(columns)])
+    shards, steps = shards[starts], columns[0][order].astype(np.uint64)
+    firsts = steps[starts]
+    steps[1:] = np.diff(steps)
+    steps[starts] = firsts
+    pieces, bounds = [np.empty(0, np.uint8)], np.zeros(len(order) + 1, np.int64)
+    for own in chunks(len(order)):
+        fields = [steps[own], *(column[order[own]].astype(np.uint64) for column in columns[1:])]
+        data, offsets = _to_varints(np.column_stack(fields).ravel())
+        pieces.append(data)
+        bounds[1:][own] = bounds[own.start] + offsets[len(columns) :: len(columns)]
+    return shards, binary_array(np.concatenate(pieces), bounds[np.append(starts, len(order))])
 
 
 def unpack(blobs: pa.Array, width: int) -> list[np.ndarray]:
@@ -44,6 +49,11 @@ def unpack(blobs: pa.Array, width: int) -> list[np.ndarray]:
     return columns
 
 
+def count_records(blobs: pa.Array, width: int) -> int:
+    """How many records ``unpack`` would return."""
+    return int(np.count_nonzero(flat_bytes(blobs)[0] < _MORE)) // width
+
+
 def slices_by(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[tuple, pa.RecordBatch]]:

@@ -1,6 +1,8 @@
 """Texts inside a task: blocks of bounded size, their UTF-8 bytes, and the words in them."""
 
+import ctypes
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -45,8 +47,14 @@ def blocks(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_overhead
         for start, end in cuts_by_size(sizes, limit):
             yield batch.slice(start, end - start)
-    # A worker outlives its task, and Arrow would keep the task's peak for it.
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its task, and both Arrow and glibc would keep the task's peak for it."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from strongroom import session
-from strongroom.llm.arrays import KeyIndex
+from strongroom.llm.arrays import KeyIndex, RowIndex
 from strongroom.llm.frames import lookup_join, only_documents, without_documents
 from strongroom.llm.packing import pack, unpack
 from strongroom.llm.texts import ALPHANUMERIC, Words, blocks
@@ -17,6 +17,7 @@ from tests.llm.support import UNMERGED, largest_task_share, untidy
 from tests.support import tuples
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
+ROWS = st.lists(st.tuples(st.integers(0, 3) | LONGS, st.integers(0, 3) | LONGS))
 quick = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -27,6 +28,16 @@ def test_an_index_finds_its_keys_and_no_others(keys, others):
     assert list(found) == [keys.index(key) if key in keys else -1 for key in (*keys, *others, 0)]
 
 
+@quick
+@given(ROWS, ROWS)
+def test_a_row_index_finds_one_of_equal_rows_and_no_others(rows, others):
+    held, wanted = (np.array(part, np.int64).reshape(-1, 2).T for part in (rows, rows + others))
+    found = RowIndex(held).find(wanted)
+    expected = [row if row in rows else None for row in rows + others]
+    assert [rows[at] if at >= 0 else None for at in found] == expected
+    assert len(set(found)) == len(set(expected))
+
+
 @quick
 @given(st.lists(st.tuples(st.sampled_from([0, 3, 70_000]), LONGS, LONGS)))
 def test_packed_records_come_back_by_shard_in_their_order(records):
